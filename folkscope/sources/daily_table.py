@@ -1,0 +1,56 @@
+"""An append-only Parquet table that takes each row once, however late or often it is delivered."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from folkscope.functions.clock import utc_date
+from folkscope.workspace import find_paths
+
+
+@dataclass(frozen=True)
+class DailyTable:
+    """Rows identified by ``key``, in one ``day=`` partition per UTC date of the column ``time``.
+
+    Copies of a row have the same time, so a batch is only compared with the days that it mentions. That
+    does the work of a streaming deduplication without a watermark, which would drop late rows, and
+    without state that grows for ever. Repeating an interrupted append adds just what it had left out.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: str
+    time: str
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._scan(self._partitions())
+
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """The rows of ``batch`` whose key is not in the table, once each."""
+        partitions = self._partitions()
+        if partitions:
+            days = {day for (day,) in batch.select(self._day().cast("string")).distinct().collect()}
+            partitions = [path for path in partitions if path.rpartition("day=")[2] in days]
+        return batch.dropDuplicates([self.key]).join(self._scan(partitions), self.key, "left_anti")
+
+    def append(self, unseen: DataFrame) -> None:
+        """Store the table's columns of rows that came from :meth:`unseen`."""
+        rows = unseen.select(*self._scan([]).columns, self._day().alias("day"))
+        rows.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(self.path)
+
+    def add(self, batch: DataFrame) -> None:
+        """Store the rows of ``batch`` that are new."""
+        self.append(self.unseen(batch))
+
+    def _day(self) -> Column:
+        return utc_date(F.col(self.time))
+
+    def _partitions(self) -> list[str]:
+        return find_paths(self.spark, f"{self.path}/day=*")
+
+    def _scan(self, partitions: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*partitions)
+        return rows if partitions else rows.limit(0)

@@ -1,0 +1,115 @@
+"""Flat tables from landed API responses: members, friends, albums, photos and reviews.
+
+Responses are reduced to their newest usable fetch while they are still one row each, and only then
+exploded. A page holds at most 1,000 items, so a giant community or album is spread over many tasks.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from folkscope.operators.ranking import latest
+
+# The most friends that one request to the social network returns.
+FRIEND_LIST_LIMIT = 10_000
+
+ALBUM = ["owner_id", "album_id"]
+
+
+def current_pages(pages: DataFrame, listing: Sequence[str]) -> DataFrame:
+    """The newest fetch that did not fail, for each page of each ``listing``."""
+    landed = pages.where(F.col("items").isNotNull()).select(*listing, "page_offset", "fetch_id", "items")
+    return latest(landed, [*listing, "page_offset"], "fetch_id")
+
+
+def failed_pages(pages: DataFrame) -> DataFrame:
+    """Each fetch that brought no items, once."""
+    return pages.where(F.col("items").isNull()).drop("items").distinct()
+
+
+def _listed_items(pages: DataFrame, listing: Sequence[str]) -> DataFrame:
+    items = current_pages(pages, listing).select("*", F.posexplode("items").alias("index", "item"))
+    return items.select(*listing, (F.col("page_offset").cast("long") + F.col("index")).alias("pos"), "item")
+
+
+def member_items(member_pages: DataFrame) -> DataFrame:
+    """Every listed item, with or without an id: ``group_id, pos, id, sex, bdate, city_title``."""
+    return _listed_items(member_pages, ["group_id"]).select(
+        "group_id", "pos", "item.id", "item.sex", "item.bdate", F.col("item.city.title").alias("city_title")
+    )
+
+
+def members(member_pages: DataFrame) -> DataFrame:
+    """The :func:`member_items` that have an id. An id listed twice gives two rows."""
+    return member_items(member_pages).where(F.col("id").isNotNull())
+
+
+def member_id_pages(member_pages: DataFrame) -> DataFrame:
+    """The current member pages with ids as their items. The profile fields are never read."""
+    return current_pages(member_pages.withColumn("items", F.col("items.id")), ["group_id"])
+
+
+def member_ids(member_pages: DataFrame) -> DataFrame:
+    """``group_id, id`` of every member, repeats included."""
+    return member_id_pages(member_pages).select("group_id", F.explode("items").alias("id")).dropna()
+
+
+def memberships(member_pages: DataFrame) -> DataFrame:
+    """``group_id, id`` of every member, once."""
+    return member_ids(member_pages).distinct()
+
+
+def _current_lists(friend_lists: DataFrame, limit: int) -> DataFrame:
+    items = F.when(F.col("error").isNull(), F.slice("items", 1, limit))
+    return latest(friend_lists.select("user_id", "fetch_id", "error", items.alias("items")), ["user_id"], "fetch_id")
+
+
+def friend_entries(friend_lists: DataFrame, limit: int = FRIEND_LIST_LIMIT) -> DataFrame:
+    """``user_id, pos, friend_id, error`` for each entry of everybody's newest list, repeats included.
+
+    Somebody whose list is empty or unreadable keeps one row with null ``pos`` and ``friend_id``.
+    """
+    usable = F.when(F.array_max("items").isNotNull(), F.col("items"))
+    return (
+        _current_lists(friend_lists, limit)
+        .select("user_id", F.posexplode_outer(usable).alias("pos", "friend_id"), "error")
+        .where(F.col("friend_id").isNotNull() | F.col("pos").isNull())
+    )
+
+
+def friend_sets(friend_lists: DataFrame, limit: int = FRIEND_LIST_LIMIT) -> DataFrame:
+    """``id, error, friends`` from everybody's newest list. ``friends`` is distinct, and empty after an error."""
+    friends = F.array_except(F.coalesce("items", F.array()), F.array(F.lit(None).cast("long")))
+    return _current_lists(friend_lists, limit).select(F.col("user_id").alias("id"), "error", friends.alias("friends"))
+
+
+def albums(album_pages: DataFrame) -> DataFrame:
+    """``owner_id, album_id, size`` of every album ever listed, with the size that was declared last."""
+    listed = album_pages.select("owner_id", "fetch_id", F.posexplode("items").alias("index", "item"))
+    newest_then_first = F.struct("fetch_id", -F.col("index"))
+    return (
+        listed.where(F.col("item.id").isNotNull())
+        .groupBy("owner_id", F.col("item.id").alias("album_id"))
+        .agg(F.max_by("item.size", newest_then_first).alias("size"))
+    )
+
+
+def photos(photo_pages: DataFrame) -> DataFrame:
+    """``owner_id, album_id, pos, variants, first_url, last_url`` of every listed photo.
+
+    Size variants are picked by their position alone; their dimensions are never compared.
+    """
+    urls = F.col("item.sizes.url")
+    return _listed_items(photo_pages, ALBUM).select(
+        *ALBUM,
+        "pos",
+        F.coalesce(F.array_size(urls), F.lit(0)).alias("variants"),
+        F.try_element_at(urls, F.lit(1)).alias("first_url"),
+        F.try_element_at(urls, F.lit(-1)).alias("last_url"),
+    )
+
+
+def current_reviews(review_feed: DataFrame) -> DataFrame:
+    """The highest revision of every review."""
+    return latest(review_feed, ["review_id"], "revision")
