@@ -15,7 +15,8 @@ CANONICAL = "M{0,3}(?:C[MD]|D?C{0,3})(?:X[CL]|L?X{0,3})(?:I[XV]|V?I{0,3})"
 
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 WORD = f"{WORD_CHARACTER}+"
-NUMERAL_WORD = f"(?=[{''.join(LETTER_VALUES)}])(?<!{WORD_CHARACTER}){CANONICAL}(?!{WORD_CHARACTER})"
+# Java looks behind in UTF-16 units, and a letter outside the basic plane takes two of them.
+NUMERAL_WORD = f"(?=[{''.join(LETTER_VALUES)}])(?<!{WORD_CHARACTER}{{1,2}}){CANONICAL}(?!{WORD_CHARACTER})"
 
 
 def is_numeral(word: Column) -> Column:

@@ -23,7 +23,7 @@ def estimate_ages(people: DataFrame, known: DataFrame, network: Network, members
     friends. Votes are for whole years up to ``MAX_AGE``, so a median never holds more values than that.
     """
     ages = known.select("id", F.least("age", F.lit(MAX_AGE)).alias("vote"))
-    friends = network.attach(friendships.arcs(network.edges, []), "neighbor", ages)
+    friends = network.attach(friendships.arcs(network.edges, []), "neighbor", ages, ["id"])
     friend_votes = friends.select("id", "vote", F.lit(FRIEND_VOTES).alias("votes"))
 
     members = skew_join(memberships, ages, ["id"], spread_by=["group_id"])

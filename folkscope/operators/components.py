@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from folkscope.operators import friendships
 from folkscope.operators.multilevel import MAX_TASK_EDGES, GraphProblem, solve_graphs
 from folkscope.operators.skew import skew_join
-from folkscope.workspace import checkpoint
+from folkscope.workspace import stage
 
 
 def _find_roots(vertices: pd.DataFrame, one_end: np.ndarray, other_end: np.ndarray) -> pd.DataFrame:
@@ -31,12 +31,12 @@ def _inherit_roots(children: DataFrame, _edges: DataFrame) -> DataFrame:
 def components(edge_rows: DataFrame, by: Sequence[str], max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """``id, component, component_size`` of every vertex, where ``component`` is the smallest id it can reach.
 
-    ``edge_rows`` are read several times, so they should be stored or checkpointed.
+    ``edge_rows`` are read several times, so they should be stored or staged.
     """
     problem = GraphProblem(by, "root bigint", _find_roots, _inherit_roots)
     roots = solve_graphs(friendships.between_two(edge_rows), problem, max_task_edges)
     everybody = friendships.vertices(edge_rows, by).join(roots, [*by, "id"], "left")
-    rooted = checkpoint(everybody.withColumn("root", F.coalesce("root", "id")))
+    rooted = stage(everybody.withColumn("root", F.coalesce("root", "id")))
     trees = rooted.groupBy(*by, "root").agg(F.min("id").alias("component"), F.count("*").alias("load"))
     return skew_join(rooted, trees, [*by, "root"], spread_by=["id"], loads=trees).select(
         *by, "id", "component", F.col("load").alias("component_size")

@@ -72,7 +72,9 @@ def photo_page_plan(albums: DataFrame, photo_pages: DataFrame) -> DataFrame:
     return plan.select(*ALBUM, "page_offset", expected.alias("expected"), "status")
 
 
-def review_page_plan(films: DataFrame, totals: DataFrame, review_pages: DataFrame, extra_page: bool = False) -> DataFrame:
+def review_page_plan(
+    films: DataFrame, totals: DataFrame, review_pages: DataFrame, extra_page: bool = False
+) -> DataFrame:
     """``film_id, page, url, status``. A first page that came without a readable total counts as failed."""
     films = films.join(totals.select("film_id", "total"), "film_id", "left")
     plan = page_plan(films, F.coalesce("total", F.lit(1)), REVIEW_PAGE_SIZE, extra_page)
@@ -111,9 +113,29 @@ def member_audit(member_pages: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def review_audit(totals: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per film: the reviews ``advertised`` and ``extracted``, and how many are ``broken`` or ``repeated``.
+
+    A review that slid onto the next page during the crawl shows up as a repeated title and text. The
+    crawl is ``complete`` if the others are as many as advertised.
+    """
+    wording = F.when(F.col("text").isNotNull(), F.sha2(F.to_json(F.struct("title", "text")), 256))
+    found = reviews.groupBy("film_id").agg(
+        F.count("*").alias("extracted"),
+        F.count_if("broken").alias("broken"),
+        (F.count("text") - F.count_distinct(wording)).alias("repeated"),
+    )
+    return (
+        totals.select("film_id", F.col("total").alias("advertised"))
+        .join(found, "film_id", "left")
+        .fillna(0, ["extracted", "broken", "repeated"])
+        .withColumn("complete", (F.col("extracted") - F.col("repeated")).eqNullSafe(F.col("advertised")))
+    )
+
+
 def friend_backlog(overlaps: Overlaps, friend_lists: DataFrame) -> DataFrame:
     """``id, requests, attempts, last_error`` of the overlap members whose friend list is still unread."""
-    needed = overlaps.per_request(overlaps.ids(), ["id"]).groupBy("id").agg(F.count("*").alias("requests"))
+    needed = overlaps.per_request(overlaps.ids()).groupBy("id").agg(F.count("*").alias("requests"))
     tried = friend_lists.groupBy(F.col("user_id").alias("id")).agg(
         F.count_distinct("fetch_id").alias("attempts"), F.max_by("error", "fetch_id").alias("last_error")
     )

@@ -56,7 +56,8 @@ def latency(fetches: DataFrame) -> DataFrame:
 
 def transfers(fetches: DataFrame) -> DataFrame:
     """``fetch_id, started_at, host, size``, where ``size`` is null for a download that failed."""
-    return fetches.select("fetch_id", "started_at", urls.host(F.col("url")).alias("host"), F.length("content").alias("size"))
+    host = urls.host(F.col("url")).alias("host")
+    return fetches.select("fetch_id", "started_at", host, F.length("content").alias("size"))
 
 
 def hourly_load(distinct_transfers: DataFrame) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.functions.numeric import pairs_among, whole_quotient
-from folkscope.operators import skew
 from folkscope.operators.ranking import top_per_group
-from folkscope.operators.skew import heaviest, key_loads, skew_join
+from folkscope.operators.skew import HotKeys, heaviest, key_loads, skew_join
 
 EDGE = ["user_id", "friend_id"]
 
@@ -58,11 +57,10 @@ def induced_edges(audiences: DataFrame, by: Sequence[str], lists: DataFrame) ->
     first end is one that lists it, since lists are bounded while being listed is not, unless the lister
     is in a great many audiences and the friend in fewer.
     """
-    loads = key_loads(audiences, ["id"])
-    busy = heaviest(loads, AUDIENCES_PER_SHARD)
+    busy = HotKeys(key_loads(audiences, ["id"]), AUDIENCES_PER_SHARD)
     edges = undirected_edges(lists)
     for end in EDGE:
-        edges = edges.join(busy.toDF(end, f"{end}_load"), end, "left").fillna(0, [f"{end}_load"])
+        edges = edges.join(busy.loads.toDF(end, f"{end}_load"), end, "left").fillna(0, [f"{end}_load"])
     lead = F.col("friend_id_load") - F.col("user_id_load")
     user_first = (lead > 0) | ((lead == 0) & (F.col("lister") == F.col("user_id")))
     oriented = edges.select(
@@ -70,7 +68,7 @@ def induced_edges(audiences: DataFrame, by: Sequence[str], lists: DataFrame) ->
         F.when(user_first, F.col("friend_id")).otherwise(F.col("user_id")).alias("other"),
         "mutual",
     )
-    tried = skew_join(audiences, oriented, ["id"], spread_by=by, loads=loads, rows_per_shard=AUDIENCES_PER_SHARD)
+    tried = busy.join(audiences, oriented, ["id"], spread_by=by)
 
     others = audiences.withColumnRenamed("id", "other")
     found = skew_join(tried, others, [*by, "other"], "left_semi", spread_by=["id"], loads=_lookups(others, by, lists))
@@ -80,16 +78,16 @@ def induced_edges(audiences: DataFrame, by: Sequence[str], lists: DataFrame) ->
 def _lookups(others: DataFrame, by: Sequence[str], lists: DataFrame) -> DataFrame:
     """About how often a much-listed member of a large audience is looked up in it."""
     listed = key_loads(lists.select(F.explode("friends").alias("other")), ["other"])
-    popular = heaviest(listed, skew.ROWS_PER_SHARD).withColumnRenamed("load", "listers")
-    large = heaviest(key_loads(others, by), skew.ROWS_PER_SHARD)
+    popular = heaviest(listed).withColumnRenamed("load", "listers")
+    large = heaviest(key_loads(others, by))
     return others.join(popular, "other").join(large, list(by)).withColumn("load", F.least("load", "listers"))
 
 
 def with_readability(audiences: DataFrame, by: Sequence[str], lists: DataFrame) -> DataFrame:
     """Add ``readable``, the ``error`` if a fetch failed, and the number of people ``listed``."""
-    outcomes = lists.select("id", "error", F.size("friends").cast("long").alias("listed"))
-    people = skew_join(audiences, outcomes.withColumn("readable", F.col("error").isNull()), ["id"], "left", spread_by=by)
-    return people.fillna(False, ["readable"])
+    readable = F.col("error").isNull().alias("readable")
+    outcomes = lists.select("id", readable, "error", F.size("friends").cast("long").alias("listed"))
+    return skew_join(audiences, outcomes, ["id"], "left", spread_by=by).fillna(False, ["readable"])
 
 
 def arcs(edge_rows: DataFrame, by: Sequence[str]) -> DataFrame:

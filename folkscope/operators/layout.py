@@ -18,7 +18,7 @@ from folkscope.operators.components import components
 from folkscope.operators.multilevel import MAX_TASK_EDGES, GraphProblem, solve_graphs
 from folkscope.operators.ranking import running_total
 from folkscope.operators.skew import key_loads, skew_join, with_group_size
-from folkscope.workspace import checkpoint
+from folkscope.workspace import stage
 
 FORCE_STEPS = 120
 REPELLERS = 8
@@ -28,7 +28,9 @@ SMOOTHING = 0.5
 TILE_FILL = 0.9
 
 
-def _place_by_forces(graph: list[str], vertices: pd.DataFrame, one_end: np.ndarray, other_end: np.ndarray) -> pd.DataFrame:
+def _place_by_forces(
+    graph: list[str], vertices: pd.DataFrame, one_end: np.ndarray, other_end: np.ndarray
+) -> pd.DataFrame:
     """Lay out a batch of connected graphs at once, each within the square from -1 to 1.
 
     Positions are complex numbers. At each step a vertex is pushed by ``REPELLERS`` others of its graph,
@@ -65,14 +67,14 @@ def _uniform(*seed: Column | str) -> Column:
 
 def _unfold(graph: list[str], children: DataFrame, edges: DataFrame) -> DataFrame:
     """Scatter merged vertices over a disc around their parent, then draw each towards its neighbours."""
-    children = checkpoint(children.fillna(0.0, ["x", "y"]))
+    children = stage(children.fillna(0.0, ["x", "y"]))
     sized = with_group_size(children, [*graph, "parent"], "siblings", ["id"])
     totals = key_loads(children, graph)
     sized = skew_join(sized, totals, graph, spread_by=["id"], loads=totals)
     radius = F.sqrt(F.col("siblings") / F.col("load"))
     distance = radius * F.sqrt(_uniform("id", "load"))
     angle = 2 * math.pi * _uniform("load", "id")
-    scattered = checkpoint(
+    scattered = stage(
         sized.select(
             *graph,
             "id",
@@ -99,21 +101,21 @@ def _tiles(vertices: DataFrame, by: Sequence[str]) -> DataFrame:
     running total of their areas is all it takes to pack them.
     """
     side = F.pow(2, F.ceil(F.log2("component_size") / 2)).cast("long")
-    squares = vertices.where(F.col("id") == F.col("component")).drop("id").withColumns({"side": side, "area": side * side})
+    squares = vertices.where(F.col("id") == F.col("component")).withColumns({"side": side, "area": side * side})
     packed = running_total(squares, by, [F.desc("component_size"), "component"], "area")
-    centres = ((_alternate_bits(F.col("before"), bit) + F.col("side") / 2).alias(f"tile_{a}") for bit, a in enumerate("xy"))
-    return packed.select(*by, "component", "side", *centres)
+    x, y = (_alternate_bits(F.col("before"), lowest) + F.col("side") / 2 for lowest in (0, 1))
+    return packed.select(*by, "component", "side", x.alias("tile_x"), y.alias("tile_y"))
 
 
 def layout(edge_rows: DataFrame, by: Sequence[str], max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """``id, component, x, y`` of every vertex of stored or checkpointed ``edge_rows``.
+    """``id, component, x, y`` of every vertex of stored or staged ``edge_rows``.
 
     Friends lie close together, components never overlap, and the largest one lies next to the origin.
     """
     graph = [*by, "component"]
-    vertices = checkpoint(components(edge_rows, by, max_task_edges))
+    vertices = stage(components(edge_rows, by, max_task_edges))
     ends = vertices.select(*graph, F.col("id").alias("user_id"))
-    edges = checkpoint(skew_join(friendships.between_two(edge_rows), ends, [*by, "user_id"], spread_by=["friend_id"]))
+    edges = stage(skew_join(friendships.between_two(edge_rows), ends, [*by, "user_id"], spread_by=["friend_id"]))
     problem = GraphProblem(graph, "x double, y double", partial(_place_by_forces, graph), partial(_unfold, graph))
     drawn = vertices.join(solve_graphs(edges, problem, max_task_edges), [*graph, "id"], "left").fillna(0.0, ["x", "y"])
 

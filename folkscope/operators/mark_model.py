@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from folkscope.functions import text
 from folkscope.operators.sentiment import CLASSES, LABELS, label
 from folkscope.operators.skew import skew_join
-from folkscope.workspace import checkpoint
+from folkscope.workspace import stage
 
 # No word is empty, so this token can stand for the review itself: its weights are the classes' priors.
 PRIOR_TOKEN = ""
@@ -30,7 +30,7 @@ def train(reviews: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
     The table can also be used as a :class:`folkscope.operators.sentiment.WordWeights` model.
     """
-    counts = checkpoint(
+    counts = stage(
         reviews.where(F.col("mark").isNotNull())
         .select("mark", _features())
         .groupBy("token")

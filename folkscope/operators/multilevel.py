@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from folkscope.operators import friendships
 from folkscope.operators.friendships import EDGE
 from folkscope.operators.skew import key_loads, skew_join
-from folkscope.workspace import stage_table
+from folkscope.workspace import stage
 
 MAX_TASK_EDGES = 200_000
 
@@ -27,7 +27,8 @@ class GraphProblem:
     """How to give every vertex on an edge the ``columns`` named in a DDL string.
 
     ``solve(vertices, one_end, other_end)`` gets a batch of small graphs: their vertices sorted by graph
-    and id, and each edge as two row numbers. It returns the vertices with the new columns.
+    and id, and each edge as two row numbers, in a fixed order. It returns the vertices with the new columns.
+
     ``refine(children, edges)`` gets the vertices of large graphs, each with the ``parent`` it was merged
     into and that parent's columns, which are null if the parent had no edge left.
     """
@@ -39,7 +40,7 @@ class GraphProblem:
 
 
 def solve_graphs(edges: DataFrame, problem: GraphProblem, max_edges: int = MAX_TASK_EDGES, level: int = 0) -> DataFrame:
-    """Solve ``problem`` for checkpointed ``edges`` between two people. No task gets a graph over ``max_edges``."""
+    """Solve ``problem`` for staged ``edges`` between two people. No task gets a graph over ``max_edges``."""
     by = list(problem.by)
     sizes = key_loads(edges, by)
     oversized = F.col("load") > max_edges
@@ -50,13 +51,13 @@ def solve_graphs(edges: DataFrame, problem: GraphProblem, max_edges: int = MAX_T
     def among_oversized(how: str) -> DataFrame:
         return skew_join(edges, sizes.where(oversized), by, how, spread_by=EDGE, loads=sizes)
 
-    large = stage_table(among_oversized("left_semi")) if small_edges else edges
-    parents = stage_table(_choose_parents(large, by, level))
-    coarse = solve_graphs(stage_table(_contract(large, parents, by)), problem, max_edges, level + 1)
+    large = stage(among_oversized("left_semi")) if small_edges else edges
+    parents = stage(_choose_parents(large, by, level))
+    coarse = solve_graphs(stage(_contract(large, parents, by)), problem, max_edges, level + 1)
     children = skew_join(
         parents.drop("load"), coarse.withColumnRenamed("id", "parent"), [*by, "parent"], "left", spread_by=["id"]
     )
-    solved = stage_table(problem.refine(children, large))
+    solved = stage(problem.refine(children, large))
     if small_edges:
         solved = solved.unionByName(_solve_in_tasks(among_oversized("left_anti"), problem, small_edges / max_edges))
     return solved
@@ -87,6 +88,7 @@ def _solve_in_tasks(edges: DataFrame, problem: GraphProblem, full_batches: float
     schema = StructType([*keys.toNullable(), *StructType.fromDDL(problem.columns)])
 
     def solve_batch(batch: pd.DataFrame) -> pd.DataFrame:
+        batch = batch.sort_values([*by, *EDGE])
         ends = pd.concat([batch[by].assign(id=batch[end]) for end in EDGE], ignore_index=True)
         row_numbers = ends.groupby([*by, "id"]).ngroup().to_numpy()
         vertices = ends.iloc[np.unique(row_numbers, return_index=True)[1]].reset_index(drop=True)

@@ -1,6 +1,6 @@
 """Measures of the whole crawled friendship network."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
@@ -12,10 +12,10 @@ from folkscope.functions.profiles import FEMALE, MALE, UNKNOWN_AGE, UNKNOWN_CITY
 from folkscope.operators import friendships
 from folkscope.operators.friendships import EDGE
 from folkscope.operators.ranking import running_total
-from folkscope.operators.skew import SALT, HotKeys, skew_join, with_group_size
-from folkscope.workspace import checkpoint
+from folkscope.operators.skew import SALT, HotKeys, with_group_size
+from folkscope.workspace import stage
 
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_STAGE = 5
 LEVELS_PER_PRUNING = 8
 SIMILAR_AGE_YEARS = 2
 
@@ -35,30 +35,31 @@ def degree_distribution(lists: DataFrame) -> DataFrame:
 
 
 class Network:
-    """The checkpointed ``edges`` of the network and the ``degrees`` of all its vertices."""
+    """The staged ``edges`` of the network, the ``degrees`` of all its vertices, and its ``hubs``."""
 
     def __init__(self, lists: DataFrame):
-        rows = checkpoint(edge_rows(lists))
+        rows = stage(edge_rows(lists))
         self.edges = friendships.between_two(rows)
-        self.degrees = checkpoint(friendships.degrees(rows, []))
+        self.degrees = stage(friendships.degrees(rows, []))
+        self.hubs = HotKeys(self.degrees.withColumnRenamed("degree", "load"))
 
-    def attach(self, rows: DataFrame, end: str, values: DataFrame, how: str = "inner") -> DataFrame:
+    def attach(self, rows: DataFrame, end: str, values: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Join per-person ``values`` to the column ``end`` of rows made from edges, splitting up the hubs."""
-        spread_by = rows.drop(end).columns[:1]
-        loads = self.degrees.toDF(end, "load")
-        return skew_join(rows, values.withColumnRenamed("id", end), [end], how, spread_by=spread_by, loads=loads)
+        return self.hubs.join(rows, values.withColumnRenamed("id", end), [end], spread_by=spread_by)
 
     def with_both_ends(self, values: DataFrame) -> DataFrame:
         """The edges with the ``values`` of their two people, as the structs ``user`` and ``friend``."""
         edges = self.edges
         for end, name in zip(EDGE, ("user", "friend")):
-            edges = self.attach(edges, end, values.select("id", F.struct(*values.drop("id").columns).alias(name)))
+            packed = values.select("id", F.struct(*values.drop("id").columns).alias(name))
+            edges = self.attach(edges, end, packed, EDGE)
         return edges
 
     @contextmanager
-    def routes(self) -> Iterator["Routes"]:
-        """The arcs, cached for the length of an iterative computation."""
-        routes = Routes(self)
+    def routes(self, to_self: bool = False) -> Iterator["Routes"]:
+        """The arcs, and with ``to_self`` one from everybody to themselves, cached for an iterative computation."""
+        arcs = friendships.arcs(self.edges, [])
+        routes = Routes(arcs.union(self.degrees.select("id", "id")) if to_self else arcs, self.hubs)
         try:
             yield routes
         finally:
@@ -68,12 +69,13 @@ class Network:
 class Routes:
     """Arcs partitioned and sorted once by their source, so that a step shuffles only per-vertex values.
 
-    A hub's arcs are salted over many partitions. A lost partition is rebuilt from the checkpointed edges.
+    A hub's arcs are salted over many partitions. A lost partition is rebuilt from the staged edges.
     """
 
-    def __init__(self, network: Network):
-        self._hubs = HotKeys(network.degrees.withColumnRenamed("degree", "load")).settled()
-        self._arcs = self._cached(self._hubs.split(friendships.arcs(network.edges, []), ["neighbor"]))
+    def __init__(self, arcs: DataFrame, hubs: HotKeys):
+        self._hubs = hubs
+        self._keys = ["id", *hubs.salts()]
+        self._arcs = self._cached(hubs.split(arcs, ["id"], ["neighbor"]))
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each row of ``values`` once for every neighbour of its ``id``, readdressed to that neighbour."""
@@ -81,7 +83,7 @@ class Routes:
 
     def drop_sources(self, ids: DataFrame) -> None:
         """Forget the arcs from ``ids``, which will send nothing more."""
-        remaining = checkpoint(self._join(ids, "left_anti"))
+        remaining = stage(self._join(ids, "left_anti"))
         self.close()
         self._arcs = self._cached(remaining)
 
@@ -90,18 +92,17 @@ class Routes:
         self._arcs.unpersist()
 
     def _join(self, values: DataFrame, how: str) -> DataFrame:
-        return self._arcs.join(self._hubs.replicate(values).hint("merge"), self._hubs.salted_keys, how)
+        return self._arcs.join(self._hubs.replicate(values, ["id"]).hint("merge"), self._keys, how)
 
     def _cached(self, arcs: DataFrame) -> DataFrame:
-        keys = self._hubs.salted_keys
         partitions = int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        cached = arcs.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+        cached = arcs.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys).persist()
         cached.count()
         return cached
 
 
 def _after_step(state: DataFrame, step: int, steps: int) -> DataFrame:
-    return checkpoint(state) if step == steps or step % STEPS_PER_CHECKPOINT == 0 else state
+    return stage(state) if step == steps or step % STEPS_PER_STAGE == 0 else state
 
 
 def clustering(network: Network) -> DataFrame:
@@ -116,11 +117,11 @@ def clustering(network: Network) -> DataFrame:
         F.when(upward, F.col("friend_id")).otherwise(F.col("user_id")).alias("id"),
         F.when(upward, F.col("user_id")).otherwise(F.col("friend_id")).alias("upper"),
     )
-    above = checkpoint(pointed.groupBy("id").agg(F.collect_list("upper").alias("above")))
+    above = stage(pointed.groupBy("id").agg(F.collect_list("upper").alias("above")))
     wedges = above.where(F.size("above") > 1).select(
         F.col("id").alias("lowest"), F.col("above").alias("above_lowest"), F.explode("above").alias("middle")
     )
-    closed = network.attach(wedges, "middle", above).select(
+    closed = network.attach(wedges, "middle", above, ["lowest"]).select(
         "lowest", "middle", F.explode(F.array_intersect("above_lowest", "above")).alias("highest")
     )
     corners = closed.select(F.explode(F.array("lowest", "middle", "highest")).alias("id"))
@@ -152,7 +153,7 @@ def homophily(network: Network, people: DataFrame) -> DataFrame:
         F.struct(F.lit(trait).alias("trait"), F.count(same).alias("edges"), F.count_if(same).alias("alike"))
         for trait, same in alike.items()
     )
-    traits = network.with_both_ends(checkpoint(known)).agg(F.array(*counts).alias("traits"))
+    traits = network.with_both_ends(stage(known)).agg(F.array(*counts).alias("traits"))
     return traits.select(F.inline("traits")).withColumn("share", F.try_divide("alike", "edges"))
 
 
@@ -184,11 +185,11 @@ def circles(network: Network, steps: int = 10) -> DataFrame:
     At each step everybody takes the commonest label among their friends and themselves, the smallest on a tie.
     """
     labels = network.degrees.select("id", F.col("id").alias("circle"))
-    with network.routes() as routes:
-        for _ in range(steps):
-            votes = routes.send(labels).unionByName(labels).groupBy("id", "circle").count()
-            winner = F.min_by("circle", F.struct(-F.col("count"), "circle"))
-            labels = checkpoint(votes.groupBy("id").agg(winner.alias("circle")))
+    winner = F.min_by("circle", F.struct(-F.col("count"), "circle")).alias("circle")
+    with network.routes(to_self=True) as routes:
+        for step in range(1, steps + 1):
+            votes = routes.send(labels).groupBy("id", "circle").count()
+            labels = _after_step(votes.groupBy("id").agg(winner), step, steps)
     return with_group_size(labels, ["circle"], "circle_size", ["id"]).select("id", "circle", "circle_size")
 
 
@@ -207,11 +208,11 @@ def hops(network: Network, source_id: int | None = None) -> DataFrame:
     with network.routes() as routes:
         for distance in count(1):
             found = routes.send(level).distinct().join(level.union(previous), "id", "left_anti")
-            level, previous = checkpoint(found), level
+            level, previous = stage(found), level
             if level.isEmpty():
                 break
             if distance % LEVELS_PER_PRUNING == 0:
-                reached = checkpoint(reached.hint("rebalance"))
+                reached = stage(reached.hint("rebalance"))
                 routes.drop_sources(reached.select("id"))
             reached = reached.union(level.withColumn("hops", F.lit(distance)))
     return network.degrees.join(reached, "id", "left").select("id", source.alias("source_id"), "hops")

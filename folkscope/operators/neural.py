@@ -51,8 +51,8 @@ class OnnxClassifier:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        model, vocabulary = (SparkFiles.get(posixpath.basename(path)) for path in (self.model_path, self.tokenizer_path))
-        tokenizer = Tokenizer.from_file(vocabulary)
+        model = SparkFiles.get(posixpath.basename(self.model_path))
+        tokenizer = Tokenizer.from_file(SparkFiles.get(posixpath.basename(self.tokenizer_path)))
         tokenizer.enable_truncation(self.max_tokens)
         tokenizer.no_padding()
         options = onnxruntime.SessionOptions()

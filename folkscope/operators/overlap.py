@@ -5,18 +5,21 @@ community of a pair is looked up in the larger, so a giant named by many request
 """
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.functions.profiles import city_name
 from folkscope.operators import audience
-from folkscope.operators.skew import heaviest, key_loads, skew_join
+from folkscope.operators.skew import HotKeys, grid_join, key_loads, skew_join, with_group_total
 from folkscope.sources import responses
 from folkscope.sources.schemas import API_PAGE_SIZE
-from folkscope.workspace import checkpoint
+from folkscope.workspace import stage
 
 PAIR = ["group_a", "group_b"]
+# The three cohorts of a request, and the communities whose common members each of them is.
+COHORTS = {"a": ["group_a"], "b": ["group_b"], "overlap": PAIR}
 PROFILE = ["sex", "bdate", "city_title"]
 
 
@@ -30,17 +33,6 @@ def community_pairs(requests: DataFrame) -> DataFrame:
     return comparisons(requests).select(*PAIR).distinct()
 
 
-def community_loads(member_pages: DataFrame) -> DataFrame:
-    """An upper bound on every community's size, from its number of fetches. No items are read."""
-    return key_loads(member_pages, ["group_id"], API_PAGE_SIZE)
-
-
-def per_request(rows: DataFrame, requests: DataFrame, spread_by: list[str], loads: DataFrame | None = None) -> DataFrame:
-    """Replace the pair of ``rows`` by the ``request_id`` of every request that names it."""
-    joined = skew_join(rows, comparisons(requests), PAIR, spread_by=spread_by, loads=loads)
-    return joined.select("request_id", *rows.drop(*PAIR).columns)
-
-
 def attach_to_sides(pairs: DataFrame, communities: DataFrame, column: str) -> DataFrame:
     """Add ``column`` of each of a pair's communities as ``a_{column}`` and ``b_{column}``; null if unknown."""
     attached = pairs
@@ -50,10 +42,13 @@ def attach_to_sides(pairs: DataFrame, communities: DataFrame, column: str) -> Da
     return attached
 
 
-def _probes(pairs: DataFrame, loads: DataFrame) -> DataFrame:
-    """Each pair with its smaller community as ``group_id``, that one's ``load``, and the ``larger``."""
-    large = heaviest(loads, API_PAGE_SIZE)
-    sized = pairs.join(large.toDF("group_a", "load_a"), "group_a", "left")
+def smaller_first(pairs: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each pair with its smaller community as ``group_id``, that one's ``load``, and the ``larger``.
+
+    ``loads`` gives the rough size of every community. Between two small ones the order does not matter.
+    """
+    large = HotKeys(loads, API_PAGE_SIZE).loads
+    sized = pairs.select(*PAIR).join(large.toDF("group_a", "load_a"), "group_a", "left")
     sized = sized.join(large.toDF("group_b", "load_b"), "group_b", "left").fillna(API_PAGE_SIZE)
     a_is_smaller = F.col("load_a") <= F.col("load_b")
     return sized.select(
@@ -64,17 +59,21 @@ def _probes(pairs: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
-def shared_ids(pairs: DataFrame, listings: DataFrame, loads: DataFrame) -> DataFrame:
-    """``group_a, group_b, id, copies`` for each id in both communities of a pair.
+def shared_ids(ordered_pairs: DataFrame, listings: DataFrame, loads: DataFrame) -> DataFrame:
+    """``group_a, group_b, id`` for each id that both communities of a pair list.
 
-    ``listings`` has one row per ``group_id, id`` with the number of ``copies`` listed; the result carries
-    that of ``group_b``. ``loads`` gives the rough size of every community.
+    ``ordered_pairs`` come from :func:`smaller_first`. ``listings`` has one row per ``group_id, id``; any
+    other column of it is returned for both sides, as ``a_{column}`` and ``b_{column}``.
     """
-    probes = _probes(pairs, loads).drop("load")
-    candidates = skew_join(listings, probes, ["group_id"], spread_by=["id"], loads=loads)
-    larger = listings.select(F.col("group_id").alias("larger"), "id", F.col("copies").alias("larger_copies"))
-    copies = F.when(F.col("larger") == F.col("group_b"), F.col("larger_copies")).otherwise(F.col("copies"))
-    return candidates.join(larger, ["larger", "id"]).select(*PAIR, "id", copies.alias("copies"))
+    details = [name for name in listings.columns if name not in ("group_id", "id")]
+    candidates = grid_join(listings, ordered_pairs.drop("load"), ["group_id"], loads)
+    larger = listings.withColumnsRenamed({"group_id": "larger", **{name: f"larger_{name}" for name in details}})
+    both_sides = (
+        F.when(F.col("larger") == F.col(group), F.col(f"larger_{name}")).otherwise(F.col(name)).alias(f"{side}_{name}")
+        for side, group in zip("ab", PAIR)
+        for name in details
+    )
+    return candidates.join(larger.hint("merge"), ["larger", "id"]).select(*PAIR, "id", *both_sides)
 
 
 class Overlaps:
@@ -83,33 +82,36 @@ class Overlaps:
     def __init__(self, requests: DataFrame, member_pages: DataFrame):
         self.requests = comparisons(requests)
         self.pairs = community_pairs(requests)
-        self.loads = community_loads(member_pages)
+        # Counting fetches bounds every community's size without reading a single member.
+        self._loads = key_loads(member_pages, ["group_id"], API_PAGE_SIZE)
         named = self.pairs.select(F.explode(F.array(*PAIR)).alias("group_id")).distinct()
-        self.pages = skew_join(member_pages, named, ["group_id"], "left_semi", spread_by=["fetch_id"], loads=self.loads)
+        self.pages = HotKeys(self._loads).join(member_pages, named, ["group_id"], "left_semi", spread_by=["fetch_id"])
 
     def ids(self) -> DataFrame:
         """``group_a, group_b, id``: each shared person once."""
-        return self._shared().drop("copies")
+        return self._shared.select(*PAIR, "id")
 
     def members(self) -> DataFrame:
         """Each shared member of ``group_a`` with the profile listed there, and its ``copies`` in ``group_b``."""
-        in_a = responses.members(self.pages).select(F.col("group_id").alias("group_a"), "id", *PROFILE)
-        return in_a.join(self._shared(), ["group_a", "id"]).select(*PAIR, "id", *PROFILE, "copies")
+        in_a = responses.members(self.pages).select(F.col("group_id").alias("group_a"), "pos", "id", *PROFILE)
+        loads = self._shared.groupBy("group_a", "id").agg(F.max("a_copies").alias("load"))
+        members = grid_join(in_a, self._shared, ["group_a", "id"], loads)
+        return members.select(*PAIR, "id", *PROFILE, F.col("b_copies").alias("copies"))
 
     def pairings(self) -> DataFrame:
         """Per request, one row for every pairing of equal ids, so ids that are listed twice multiply."""
-        members = self.per_request(self.members(), ["id"])
+        members = self.per_request(self.members())
         return members.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
-    def per_request(self, rows: DataFrame, spread_by: list[str]) -> DataFrame:
-        """:func:`per_request` for rows whose number follows the size of their overlap."""
-        return per_request(rows, self.requests, spread_by, _probes(self.pairs, self.loads))
+    def per_request(self, rows: DataFrame) -> DataFrame:
+        """Replace the pair of ``rows`` by the ``request_id`` of every request that names it."""
+        values = [name for name in rows.columns if name not in PAIR]
+        return grid_join(rows, self.requests, PAIR, self._ordered_pairs).select("request_id", *values)
 
     def top_cities(self, k: int = audience.TOP_VALUES) -> DataFrame:
         """``request_id, city_name, place, n``: where the pairings of each overlap live."""
-        cities = self.members().select(*PAIR, city_name(F.col("city_title")).alias("city_name"), F.col("copies").alias("n"))
-        top = audience.top_values(cities, PAIR, "city_name", k)
-        return skew_join(self.requests, top, PAIR, spread_by=["request_id"]).drop(*PAIR)
+        cities = self.members().withColumns({"city_name": city_name(F.col("city_title")), "n": F.col("copies")})
+        return self.per_request(audience.top_values(cities, PAIR, "city_name", k))
 
     def city_lift(self) -> DataFrame:
         """``request_id, city_name, members, shared, lift``.
@@ -118,21 +120,22 @@ class Overlaps:
         """
         city = city_name(F.col("city_title")).alias("city_name")
         in_a = responses.members(self.pages).groupBy(F.col("group_id").alias("group_a"), city)
-        in_a = in_a.agg(F.count("*").alias("members"))
-        shared = checkpoint(self.members().groupBy(*PAIR, city).agg(F.count("*").alias("shared")))
-        all_shared = shared.groupBy(*PAIR).agg(F.sum("shared").alias("all_shared"))
-        all_members = in_a.groupBy("group_a").agg(F.sum("members").alias("all_members"))
-        totals = skew_join(all_shared, all_members, ["group_a"], spread_by=["group_b"])
-        loads = key_loads(shared, PAIR)
-        cities = skew_join(shared, in_a, ["group_a", "city_name"], spread_by=["group_b"])
-        cities = skew_join(cities, totals, PAIR, spread_by=["city_name"], loads=loads)
-        lift = (F.col("shared") / F.col("all_shared")) / (F.col("members") / F.col("all_members"))
-        lifts = cities.select(*PAIR, "city_name", "members", "shared", lift.alias("lift"))
-        return per_request(lifts, self.requests, ["city_name"], loads)
-
+        in_a = with_group_total(stage(in_a.agg(F.count("*").alias("members"))), ["group_a"], "members", ["city_name"])
+        shared = stage(self.members().groupBy(*PAIR, city).agg(F.count("*").alias("shared")))
+        cities = with_group_total(shared, PAIR, "shared", ["city_name"])
+        in_city = ["group_a", "city_name"]
+        cities = skew_join(cities, in_a, in_city, spread_by=["group_b"], loads=key_loads(shared, in_city))
+        lift = (F.col("shared") / F.col("total_shared")) / (F.col("members") / F.col("total_members"))
+        return self.per_request(cities.select(*PAIR, "city_name", "members", "shared", lift.alias("lift")))
+
+    @cached_property
+    def _ordered_pairs(self) -> DataFrame:
+        return smaller_first(self.pairs, self._loads)
+
+    @cached_property
     def _shared(self) -> DataFrame:
         listings = responses.member_ids(self.pages).groupBy("group_id", "id").agg(F.count("*").alias("copies"))
-        return shared_ids(self.pairs, listings, self.loads)
+        return stage(shared_ids(self._ordered_pairs, listings, self._loads))
 
 
 def _audience_key(group: str, shared_with: str | None = None) -> Column:
@@ -150,14 +153,14 @@ def cohort_reports(overlaps: Overlaps, as_of: date) -> dict[str, DataFrame]:
     shared = overlaps.members().select(_audience_key(*PAIR), *PROFILE, F.col("copies").alias("n"))
     by = ["audience"]
     members = audience.enrich(whole.unionByName(shared), as_of)
-    tally = checkpoint(audience.value_counts(members, by, "sex", "age", "city_name"))
+    tally = stage(audience.value_counts(members, by, "sex", "age", "city_name"))
 
-    keys = {"a": _audience_key("group_a"), "b": _audience_key("group_b"), "overlap": _audience_key(*PAIR)}
-    named = F.array(*(F.struct(F.lit(cohort).alias("cohort"), key) for cohort, key in keys.items()))
+    named = F.array(*(F.struct(F.lit(name).alias("cohort"), _audience_key(*of)) for name, of in COHORTS.items()))
     cohorts = overlaps.requests.select("request_id", F.inline(named))
+    much_requested = HotKeys(key_loads(cohorts, by))
 
     def per_cohort(rows: DataFrame, how: str = "inner") -> DataFrame:
-        return skew_join(cohorts, rows, by, how, spread_by=["request_id"]).drop(*by)
+        return much_requested.join(cohorts, rows, by, how, spread_by=["request_id"]).drop(*by)
 
     report = per_cohort(audience.summary(tally, by), "left").fillna(0, ["n", "female", "male"])
     return {

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from folkscope.functions import urls
 from folkscope.functions.numeric import percent
-from folkscope.operators import skew
 from folkscope.operators.ranking import latest
-from folkscope.operators.skew import heaviest, key_loads, skew_join
+from folkscope.operators.skew import HotKeys, key_loads, skew_join
 from folkscope.sources import responses
 from folkscope.sources.responses import ALBUM
 from folkscope.sources.schemas import API_PAGE_SIZE
@@ -78,11 +77,10 @@ def stored_files(fetched_manifest: DataFrame, fetches: DataFrame) -> DataFrame:
     """
     files = latest(fetched_manifest.where(F.col("fetch_id").isNotNull()), [*ALBUM, "file_name"], "pos")
     images = _successful(fetches).select("fetch_id", "content").dropDuplicates(["fetch_id"])
-    loads = key_loads(fetched_manifest, ["fetch_id"])
-    popular = heaviest(loads, skew.ROWS_PER_SHARD)
-    ordinary = images.hint("merge").join(files.join(popular, "fetch_id", "left_anti"), "fetch_id")
-    shared_files, shared_images = (rows.join(popular, "fetch_id", "left_semi") for rows in (files, images))
-    shared = skew_join(shared_files, shared_images, ["fetch_id"], spread_by=["path"], loads=loads)
+    popular = HotKeys(key_loads(fetched_manifest, ["fetch_id"]))
+    ordinary = images.hint("merge").join(files.join(popular.loads, "fetch_id", "left_anti"), "fetch_id")
+    shared_files, shared_images = (rows.join(popular.loads, "fetch_id", "left_semi") for rows in (files, images))
+    shared = popular.join(shared_files, shared_images, ["fetch_id"], spread_by=["path"])
     return (
         ordinary.unionByName(shared)
         .select(*ALBUM, "file_name", "path", "url", F.length("content").cast("long").alias("bytes"), "content")

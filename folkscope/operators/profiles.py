@@ -32,7 +32,8 @@ def merge_sightings(rows: DataFrame) -> DataFrame:
 
     Merging is associative, commutative and idempotent: batches may come in any order, or twice.
     """
-    newest = F.max(F.struct("last_seen", "fetch_id", (-F.col("index")).alias("earliness"), "sex", "bdate", "city_title"))
+    recency = ["last_seen", "fetch_id", (-F.col("index")).alias("earliness")]
+    newest = F.max(F.struct(*recency, "sex", "bdate", "city_title"))
     return (
         rows.groupBy("id")
         .agg(newest.alias("newest"), F.min("first_seen").alias("first_seen"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folkscope.workspace import checkpoint
+from folkscope.workspace import stage
 
 SLICE = "_slice"
 
@@ -29,7 +29,7 @@ def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut ``rows`` into consecutive ranges of about equal size, numbered in the column ``SLICE``.
 
     A window over a group and its slice stays small however the group's values crowd together. The cuts
-    are chosen anew for each evaluation, so checkpoint the result before using it twice.
+    are chosen anew for each evaluation, so stage the result before using it twice.
     """
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
@@ -39,7 +39,7 @@ def running_total(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
 
     Slices are summed in parallel; only one subtotal per slice is ever brought together.
     """
-    sliced = checkpoint(ordered_slices(rows, [*by, *order]))
+    sliced = stage(ordered_slices(rows, [*by, *order]))
     group = Window.partitionBy(*by)
     offsets = (
         sliced.groupBy(*by, SLICE)

@@ -1,5 +1,7 @@
 """How many different people a set of communities reaches."""
 
+from operator import add
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from folkscope.functions.profiles import city_name
 from folkscope.operators.overlap import PAIR, attach_to_sides, community_pairs, comparisons
 from folkscope.operators.skew import skew_join
-from folkscope.workspace import checkpoint
+from folkscope.workspace import stage
 
 # Sketches of 2^14 entries have a standard error under 1%, and take at most 8 KiB (HLL) or 256 KiB (theta).
 SKETCH_BITS = 14
@@ -52,7 +54,7 @@ def greedy_cover(memberships: DataFrame, picks: int = 10) -> DataFrame:
     would gain most and counts people by which of them they are in. Gains only ever fall, so picks made
     from those counts are exact for as long as they beat the best community left off the shortlist.
     """
-    everybody = uncovered = checkpoint(memberships)
+    everybody = uncovered = stage(memberships)
     chosen: dict[str, int] = {}
     while True:
         gains = uncovered.groupBy("group_id").count().orderBy(F.desc("count"), "group_id").take(SHORTLIST + 1)
@@ -66,17 +68,17 @@ def greedy_cover(memberships: DataFrame, picks: int = 10) -> DataFrame:
         if len(chosen) == picks:
             break
         covered = uncovered.where(F.col("group_id").isin(*settled)).select("id")
-        uncovered = checkpoint(skew_join(uncovered, covered, ["id"], "left_anti", spread_by=["group_id"]))
+        uncovered = stage(skew_join(uncovered, covered, ["id"], "left_anti", spread_by=["group_id"]))
 
     order = F.lit(list(chosen)).cast("array<string>")
     gained = F.lit(list(chosen.values())).cast("array<bigint>")
     pick = F.array_position(order, F.col("group_id")).cast("int")
     return (
-        everybody.where(pick > 0)
+        everybody.where(F.col("group_id").isin(list(chosen)))
         .groupBy(pick.alias("pick"), "group_id")
         .agg(F.count("*").alias("members"))
         .withColumn("gained", F.element_at(gained, F.col("pick")))
-        .withColumn("reached", F.aggregate(F.slice(gained, 1, F.col("pick")), F.lit(0).cast("long"), Column.__add__))
+        .withColumn("reached", F.aggregate(F.slice(gained, 1, F.col("pick")), F.lit(0).cast("long"), add))
     )
 
 

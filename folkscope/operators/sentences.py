@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from folkscope.functions import text
 from folkscope.operators.skew import skew_join
-from folkscope.workspace import checkpoint
+from folkscope.workspace import stage
 
 Splitter = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -22,6 +22,8 @@ SENTENCE_END = f"[.!?…][{CLOSERS}]{{0,3}}"
 POSSIBLE_BREAK = rf"(?U)(?=\s)(?<={SENTENCE_END})"
 # A word may hold inner periods, as some abbreviations do.
 WORD = r"(?<![\p{L}\p{N}])\p{L}++(?:\.\p{L}++)*+(?!\p{N})"
+# The first word of a piece of text, unless it is an initial.
+OPENING_WORD = r"(?U)\A[\s\p{P}]*+(?!\p{Lu}\.)(\p{L}+)"
 
 # An abbreviation is modelled as taking its period this often, and must be seen with it nearly as often.
 ABBREVIATION_PERIOD_RATE = 0.99
@@ -65,7 +67,7 @@ class LearnedSplitter:
         """Learn both lists from one count of the corpus's words. No labelled sentences are needed."""
         pieces = texts.select(F.explode(F.split("text", POSSIBLE_BREAK)).alias("piece"))
         written = pieces.select(F.posexplode(text.matches(F.col("piece"), rf"{WORD}\.*+")).alias("index", "written"))
-        usage = checkpoint(
+        usage = stage(
             written.groupBy("written", (F.col("index") > 0).alias("inside"))
             .count()
             .withColumn("word", F.rtrim("written", F.lit(".")))
@@ -93,8 +95,8 @@ class LearnedSplitter:
     def _false_breaks(self, cut: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The number of each ``piece`` that continues the sentence of the piece before it."""
         before, after = F.col("before"), F.get("_pieces", F.col("index") + 1)
-        opening = F.regexp_extract(after, rf"(?U)\A[\s\p{{P}}]*+({text.TOKEN})", 1)
-        breaks = checkpoint(
+        opening = F.regexp_extract(after, OPENING_WORD, 1)
+        breaks = stage(
             cut.select("*", F.posexplode("_pieces").alias("index", "before"))
             .where(after.isNotNull())
             .select(
@@ -142,5 +144,6 @@ def _learn_abbreviations(usage: DataFrame) -> DataFrame:
 
 def _learn_starters(usage: DataFrame) -> DataFrame:
     evidence = F.col("count") * F.when(_is_capitalised(F.col("word")), -LOWER_CASE_ODDS).otherwise(1)
-    words = usage.where("inside").groupBy(F.lower("word").alias("starter")).agg(F.sum(evidence).alias("evidence"))
+    running_text = usage.where(F.col("inside") & (F.col("periods") == 0))
+    words = running_text.groupBy(F.lower("word").alias("starter")).agg(F.sum(evidence).alias("evidence"))
     return words.where(F.col("evidence") > 0).select("starter")

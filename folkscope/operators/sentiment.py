@@ -61,8 +61,18 @@ def class_probabilities(scored: DataFrame, class_order: Sequence[str]) -> DataFr
 def label(scores: Sequence[Column]) -> Column:
     """The label of the largest of three scores given in the order of ``CLASSES``; null without scores."""
     best = F.round(F.greatest(*scores), COMPARED_DECIMALS)
-    winners = (F.when(F.round(score, COMPARED_DECIMALS) == best, value) for score, value in zip(scores, LABELS.values()))
-    return F.coalesce(*winners)
+    is_best = (F.round(score, COMPARED_DECIMALS) == best for score in scores)
+    return F.coalesce(*map(F.when, is_best, LABELS.values()))
+
+
+def label_reviews(reviews: DataFrame, sentence_scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each class's median over a review's sentences, and the label ``result``.
+
+    The medians are taken separately and need not add up to 1. A review without sentences gets nulls.
+    """
+    medians = sentence_scores.groupBy(*keys).agg(*(F.median(name).alias(name) for name in CLASSES))
+    scored = reviews.join(medians.hint("merge"), list(keys), "left")
+    return scored.withColumn("result", label([F.col(name) for name in CLASSES]))
 
 
 @dataclass(frozen=True)
@@ -79,10 +89,5 @@ class Scorer:
         return class_probabilities(self.model.logits(sentences, [*keys, "sentence_pos"]), self.class_order)
 
     def reviews(self, reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add each class's median over a review's sentences, and the label ``result``.
-
-        The medians are taken separately and need not add up to 1. A review without sentences gets nulls.
-        """
-        medians = self.sentences(reviews, keys).groupBy(*keys).agg(*(F.median(name).alias(name) for name in CLASSES))
-        scored = reviews.join(medians.hint("merge"), list(keys), "left")
-        return scored.withColumn("result", label([F.col(name) for name in CLASSES]))
+        """``reviews`` with the scores and the label of :func:`label_reviews`."""
+        return label_reviews(reviews, self.sentences(reviews, keys), keys)

@@ -9,16 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.functions.numeric import jaccard
-from folkscope.operators.overlap import PAIR, attach_to_sides, shared_ids
+from folkscope.operators.overlap import PAIR, attach_to_sides, shared_ids, smaller_first
 from folkscope.operators.ranking import running_total, top_per_group
-from folkscope.operators.skew import key_loads, skew_join, with_group_size
-from folkscope.workspace import checkpoint
+from folkscope.operators.skew import grid_join, key_loads, skew_join, with_group_size
+from folkscope.workspace import stage
 
 # Above these sizes, a person's communities and a hash bucket's communities are never paired off.
 BUSY_ABOVE = 200
 CROWDED_ABOVE = 32
-# Rows per shard in the joins where each row meets many others.
-FAN_OUT_SHARD = 100
 # The most busy members that a community leaves out of its search. Leaving out fewer only costs time.
 MAX_LEFT_OUT = 500
 HASHES_PER_BAND = 2
@@ -31,7 +29,7 @@ def _fingerprint() -> Column:
 
 
 def _count_shared(pairs: DataFrame, memberships: DataFrame, loads: DataFrame) -> DataFrame:
-    shared = shared_ids(pairs.select(*PAIR), memberships.select("group_id", "id", F.lit(1).alias("copies")), loads)
+    shared = shared_ids(smaller_first(pairs, loads), memberships.select("group_id", "id"), loads)
     return shared.groupBy(*PAIR).agg(F.count("*").alias("shared"))
 
 
@@ -46,17 +44,17 @@ def nearest_communities(memberships: DataFrame, k: int = 10, busy_above: int = B
     Busier people would cost the square of their communities, so they are counted only for the pairs
     that can still reach a top list.
     """
-    memberships = checkpoint(memberships)
-    busy = checkpoint(key_loads(memberships, ["id"]).where(F.col("load") > busy_above))
+    memberships = stage(memberships)
+    busy = stage(key_loads(memberships, ["id"]).where(F.col("load") > busy_above))
     if busy.isEmpty():
         shared = _link_communities(memberships)
     else:
         marked = skew_join(memberships, busy, ["id"], "left", spread_by=["group_id"], loads=busy)
-        ordinary = checkpoint(_link_communities(marked.where(F.col("load").isNull())))
-        shared = _add_busy_people(ordinary, checkpoint(marked.where(F.col("load").isNotNull())), k)
+        ordinary = stage(_link_communities(marked.where(F.col("load").isNull())))
+        shared = _add_busy_people(ordinary, stage(marked.where(F.col("load").isNotNull())), k)
 
     sizes = memberships.groupBy("group_id").agg(F.count("*").alias("size"))
-    return attach_to_sides(checkpoint(_best_neighbors(shared, k)), sizes, "size").select(
+    return attach_to_sides(stage(_best_neighbors(shared, k)), sizes, "size").select(
         F.col("group_a").alias("group_id"),
         F.col("group_b").alias("other_group_id"),
         "place",
@@ -84,17 +82,17 @@ def _add_busy_people(ordinary: DataFrame, busy: DataFrame, k: int) -> DataFrame:
     A community's ``bar`` is its k-th best ordinary count, which no final neighbour can fall short of.
     """
     bars = _best_neighbors(ordinary, k).where(F.col("place") == k)
-    communities = checkpoint(
+    communities = stage(
         busy.groupBy("group_id")
         .agg(F.count("*").alias("load"), _fingerprint())
         .join(bars.select(F.col("group_a").alias("group_id"), F.col("shared").alias("bar")), "group_id", "left")
         .fillna(0, ["bar"])
     )
-    least_needed = communities.select(F.col("group_id").alias("group_a"), (F.col("bar") - F.col("load")).alias("needed"))
+    least_needed = communities.select("group_id", F.col("bar") - F.col("load")).toDF("group_a", "needed")
     contenders = skew_join(ordinary, least_needed, ["group_a"], "left", spread_by=["group_b"])
     contenders = contenders.where(F.col("shared") >= F.coalesce("needed", F.lit(0))).drop("needed")
     newcomers = _linked_by_busy_people(busy, communities, k).withColumn("shared", F.lit(0))
-    candidates = checkpoint(contenders.unionByName(newcomers).groupBy(*PAIR).agg(F.max("shared").alias("shared")))
+    candidates = stage(contenders.unionByName(newcomers).groupBy(*PAIR).agg(F.max("shared").alias("shared")))
     counts = candidates.unionByName(_count_shared(candidates, busy, communities.select("group_id", "load")))
     return counts.groupBy(*PAIR).agg(F.sum("shared").alias("shared"))
 
@@ -117,8 +115,7 @@ def _linked_by_busy_people(busy: DataFrame, communities: DataFrame, k: int) -> D
     def meet(askers: DataFrame, answers: DataFrame) -> DataFrame:
         askers = askers.select(F.col("group_id").alias("group_a"), "id")
         answers = answers.select(F.col("group_id").alias("group_b"), "id")
-        met = skew_join(askers, answers, ["id"], spread_by=["group_a"], loads=people, rows_per_shard=FAN_OUT_SHARD)
-        return met.where(F.col("group_a") != F.col("group_b")).select(*PAIR)
+        return grid_join(askers, answers, ["id"], people).where(F.col("group_a") != F.col("group_b")).select(*PAIR)
 
     through_the_busiest = meet(left_out.where(F.col("place") == 1), top_per_group(busy, ["id"], ["group_id"], k + 1))
     through_the_others = meet(
@@ -143,13 +140,13 @@ def mirror_communities(
     minima = [F.min(F.xxhash64(F.lit(seed), "id")) for seed in range(bands * HASHES_PER_BAND)]
     buckets = F.array(*(F.xxhash64(*minima[band::bands]) for band in range(bands)))
 
-    memberships = checkpoint(memberships)
-    communities = checkpoint(
+    memberships = stage(memberships)
+    communities = stage(
         memberships.groupBy("group_id").agg(F.count("*").alias("load"), _fingerprint(), buckets.alias("buckets"))
     )
     audiences = communities.groupBy("fingerprint", "load", "buckets").agg(F.min("group_id").alias("group_id"))
     loads = communities.select("group_id", "load")
-    candidates = checkpoint(_candidate_mirrors(audiences, memberships, loads, threshold, crowded_above))
+    candidates = stage(_candidate_mirrors(audiences, memberships, loads, threshold, crowded_above))
 
     similarity = jaccard(F.col("shared"), F.col("a.load"), F.col("b.load"))
     named = candidates.withColumns({"group_a": F.col("a.group_id"), "group_b": F.col("b.group_id")})
@@ -158,7 +155,7 @@ def mirror_communities(
         .where(similarity >= threshold)
         .select("a.fingerprint", F.col("b.fingerprint").alias("mirror"), "shared", similarity.alias("jaccard"))
     )
-    return _name_mirrors(alike, communities)
+    return _name_mirrors(stage(alike), communities)
 
 
 def _candidate_mirrors(
@@ -169,8 +166,8 @@ def _candidate_mirrors(
     A popular member can put very many audiences in one bucket. Those are searched exactly instead.
     """
     audience = F.struct("load", "group_id", "fingerprint").alias("a")
-    entries = checkpoint(audiences.select(audience, F.explode("buckets").alias("bucket")))
-    crowded = checkpoint(key_loads(entries, ["bucket"]).where(F.col("load") > crowded_above))
+    entries = stage(audiences.select(audience, F.explode("buckets").alias("bucket")))
+    crowded = stage(key_loads(entries, ["bucket"]).where(F.col("load") > crowded_above))
 
     def among_crowded(how: str) -> DataFrame:
         return skew_join(entries, crowded, ["bucket"], how, spread_by=["a"], loads=crowded)
@@ -180,14 +177,14 @@ def _candidate_mirrors(
     if not crowded.isEmpty():
         searched = among_crowded("left_semi").select("a", "a.group_id").distinct()
         members = skew_join(memberships, searched, ["group_id"], spread_by=["id"], loads=loads)
-        pairs = pairs.unionByName(_sharing_a_rare_member(checkpoint(members), threshold))
+        pairs = pairs.unionByName(_sharing_a_rare_member(stage(members), threshold))
     return pairs.where((F.col("a") < F.col("b")) & (F.col("a.load") / F.col("b.load") >= threshold)).distinct()
 
 
 def _sharing_a_rare_member(members: DataFrame, threshold: float) -> DataFrame:
     """Prefix filtering (Xiao et al., 2008): similar sets must meet among the rarest members of both."""
     counted = with_group_size(members, ["id"], "popularity", ["group_id"]).withColumn("one", F.lit(1))
-    ranked = running_total(counted, ["group_id"], ["popularity", "id"], "one")
+    ranked = stage(running_total(counted, ["group_id"], ["popularity", "id"], "one"))
 
     def rarest(overlap: float) -> DataFrame:
         must_share = F.ceil(F.round(F.col("total") * overlap, 6))
@@ -195,24 +192,24 @@ def _sharing_a_rare_member(members: DataFrame, threshold: float) -> DataFrame:
 
     smaller = rarest(2 * threshold / (1 + threshold))
     larger = rarest(threshold).withColumnRenamed("a", "b")
-    loads = key_loads(members, ["id"])
-    return skew_join(larger, smaller, ["id"], spread_by=["b"], loads=loads, rows_per_shard=FAN_OUT_SHARD).select("a", "b")
+    return grid_join(larger, smaller, ["id"]).select("a", "b")
 
 
 def _name_mirrors(alike: DataFrame, communities: DataFrame) -> DataFrame:
     """Turn pairs of audiences into pairs of the communities that have them, and add the identical ones."""
-    copies = communities.groupBy("fingerprint", F.col("load").alias("shared")).agg(F.count("*").alias("load"))
-    identical = copies.where(F.col("load") > 1).select(
+    copies = communities.groupBy("fingerprint", F.col("load").alias("shared")).count()
+    identical = copies.where(F.col("count") > 1).select(
         "fingerprint", F.col("fingerprint").alias("mirror"), "shared", F.lit(1.0).alias("jaccard")
     )
 
     def name(pairs: DataFrame, column: str) -> DataFrame:
         names = communities.select("fingerprint", F.col("group_id").alias(column))
-        return skew_join(names, pairs, ["fingerprint"], spread_by=[column], loads=copies, rows_per_shard=FAN_OUT_SHARD)
+        return grid_join(pairs, names, ["fingerprint"])
 
-    half_named = name(alike.unionByName(identical), "one").withColumn("identical", F.col("fingerprint") == F.col("mirror"))
+    half_named = name(alike.unionByName(identical), "one")
     return (
         name(half_named.withColumn("fingerprint", F.col("mirror")), "other")
-        .where(~F.col("identical") | (F.col("one") < F.col("other")))
-        .select(F.least("one", "other").alias("group_a"), F.greatest("one", "other").alias("group_b"), "shared", "jaccard")
+        .where((F.col("jaccard") < 1) | (F.col("one") < F.col("other")))
+        .select(F.least("one", "other"), F.greatest("one", "other"), "shared", "jaccard")
+        .toDF(*PAIR, "shared", "jaccard")
     )

@@ -1,19 +1,49 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folkscope.workspace import checkpoint
-
 ROWS_PER_SHARD = 20_000
+# Where both sides repeat a key, a task makes the product of two shards, so shards are smaller.
+ROWS_PER_GRID_SHARD = 1_000
 MAX_HOT_KEYS = 10_000
+# More shards than a stage has tasks would only add copies.
+MAX_SHARDS = 100_000
 SALT = "_salt"
-# How many times larger than their compressed files rows are assumed to be in memory.
-UNPACKING_FACTOR = 8
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the largest table that ``rows`` are made from.
+
+    This is measured, unlike the optimizer's estimate of ``rows`` themselves, which takes an exploded page
+    for one row and a join for the product of its sides.
+    """
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether everything that ``rows`` are made from lies within the session's broadcast threshold."""
+    return input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def shuffled_if_large(rows: DataFrame) -> DataFrame:
+    """Keep the optimizer from broadcasting a large side of a join that it takes for small."""
+    return rows if fits_broadcast(rows) else rows.hint("merge")
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a table that is stored in too few pieces to keep the cores busy. A large one is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = input_bytes(scan) / _settings(scan).filesMaxPartitionBytes()
+    return scan.repartition(cores) if splits < cores / 2 else scan
 
 
 def key_loads(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame:
@@ -21,64 +51,69 @@ def key_loads(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) ->
     return rows.groupBy(*keys).agg(F.sum(F.lit(weight)).alias("load"))
 
 
-def heaviest(loads: DataFrame, above: int) -> DataFrame:
-    """The keys whose load exceeds ``above``, marked for broadcast.
+def heaviest(loads: DataFrame, above: int | None = None) -> DataFrame:
+    """The keys whose load exceeds ``above``, by default one shard's, marked for broadcast.
 
     At most ``MAX_HOT_KEYS`` are listed, which bounds the broadcast. The list only steers where rows are
     processed: a key that misses it holds under one part in ``MAX_HOT_KEYS`` of the load, and is joined whole.
     """
-    keys = loads.drop("load").columns
-    return F.broadcast(loads.where(F.col("load") > above).orderBy(F.desc("load"), *keys).limit(MAX_HOT_KEYS))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``, which starts from the sizes of the files read."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows``, once unpacked, stay within the session's own broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) * UNPACKING_FACTOR <= threshold
+    keys = [name for name in loads.columns if name != "load"]
+    heavy = loads.where(F.col("load") > (above or ROWS_PER_SHARD)).select(*keys, "load")
+    return F.broadcast(heavy.orderBy(F.desc("load"), *keys).limit(MAX_HOT_KEYS))
 
 
 class HotKeys:
-    """Salts the two sides of a join so that each hot key becomes as many keys as its load needs.
+    """The :func:`heaviest` keys, found once when first needed, and the salting that cuts each into shards.
 
-    Other keys get a single salt value, so their rows are never copied.
+    A hot key gets as many shards as its load needs. Other keys get one, so their rows are never copied.
+    Methods take the ``keys`` under the names they have in the rows at hand.
     """
 
     def __init__(self, loads: DataFrame, rows_per_shard: int | None = None):
-        rows_per_shard = rows_per_shard or ROWS_PER_SHARD
-        self.keys = loads.drop("load").columns
-        self.salted_keys = [*self.keys, SALT]
-        shards = F.ceil(F.col("load") / rows_per_shard).cast("int")
-        self._shards = heaviest(loads, rows_per_shard).select(*self.keys, shards.alias("_shards"))
-
-    def settled(self) -> "HotKeys":
-        """Work out the hot keys now, for use in many joins."""
-        self._shards = F.broadcast(checkpoint(self._shards))
-        return self
-
-    def split(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Give each row one shard of its key, by a hash of ``spread_by`` so that a retried task agrees.
-
-        Rows with a null key match nothing, so they are spread freely.
-        """
-        spread = F.hash(*spread_by)
-        keyless = reduce(or_, (F.col(key).isNull() for key in self.keys))
-        return self._salt(rows, F.when(keyless, spread).otherwise(F.pmod(spread, self._shard_count())))
-
-    def replicate(self, rows: DataFrame) -> DataFrame:
-        """Give every shard of a key a copy of that key's rows."""
-        return self._salt(rows, F.explode(F.sequence(F.lit(0), self._shard_count() - 1)))
+        self._all_loads = loads
+        self._rows_per_shard = rows_per_shard or ROWS_PER_SHARD
+
+    @cached_property
+    def _listed(self):
+        return heaviest(self._all_loads, self._rows_per_shard).toArrow()
 
-    @staticmethod
-    def _shard_count() -> Column:
-        return F.coalesce("_shards", F.lit(1))
+    @cached_property
+    def loads(self) -> DataFrame:
+        """The hot keys and their ``load``, marked for broadcast."""
+        return F.broadcast(self._all_loads.sparkSession.createDataFrame(self._listed))
 
-    def _salt(self, rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(self._shards, self.keys, "left").withColumn(SALT, salt).drop("_shards")
+    def salts(self, salt: str = SALT) -> list[str]:
+        """The column that salting adds to the join keys; none if no key is hot."""
+        return [salt] if self._listed.num_rows else []
+
+    def split(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], salt: str = SALT) -> DataFrame:
+        """Give each row one shard of its key, by a hash of ``spread_by`` so that a retried task agrees."""
+        return self._salted(rows, keys, salt, F.pmod(F.xxhash64(*spread_by), self._shards()))
+
+    def replicate(self, rows: DataFrame, keys: Sequence[str], salt: str = SALT) -> DataFrame:
+        """Give every shard of a key a copy of that key's rows."""
+        return self._salted(rows, keys, salt, F.explode(F.sequence(F.lit(0), self._shards() - 1)))
+
+    def join(
+        self, rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    ) -> DataFrame:
+        """:func:`skew_join` with these hot keys."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"A salted join cannot keep unmatched rows of its copied side: {how!r}")
+        if fits_broadcast(other):
+            return rows.join(other, list(keys), how)
+        copies = self.replicate(other, keys).hint("merge")
+        return self.split(rows, keys, spread_by).join(copies, [*keys, *self.salts()], how).drop(SALT)
+
+    def _shards(self) -> Column:
+        return F.least(F.ceil(F.coalesce("_load", F.lit(1)) / self._rows_per_shard), F.lit(MAX_SHARDS))
+
+    def _salted(self, rows: DataFrame, keys: Sequence[str], salt: str, shard: Column) -> DataFrame:
+        if not self.salts():
+            return rows
+        hot = self.loads.toDF(*(f"_hot_{key}" for key in keys), "_load")
+        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+        return rows.join(hot, same_key, "left").withColumn(salt, shard).drop(*hot.columns)
 
 
 def skew_join(
@@ -89,32 +124,39 @@ def skew_join(
     *,
     spread_by: Sequence[str],
     loads: DataFrame | None = None,
-    rows_per_shard: int | None = None,
 ) -> DataFrame:
-    """``rows.join(other, keys, how)`` for ``rows`` that may have hot keys.
+    """``rows.join(other, keys, how)`` where ``rows`` may have hot keys, null included, and ``other`` has none.
 
     If ``other`` is small enough for Spark to broadcast, ``rows`` do not move and nothing more is needed.
-    Otherwise hot keys are salted by the columns ``spread_by``, which should vary within a key. ``loads``
-    (see :func:`key_loads`) saves a pass over ``rows`` where a cheaper table tells which keys are hot; a
-    rough one costs balance, never rows. Both sides are then shuffled afresh, which also lets adaptive
-    execution split a key that is hot in ``other``.
+    Otherwise the keys are counted, and hot ones are salted by the columns ``spread_by``, which should vary
+    within a key. ``loads`` saves that pass over ``rows`` where a cheaper table tells which keys are hot;
+    a rough one costs balance, never rows.
+    """
+    hot = HotKeys(key_loads(rows, keys) if loads is None else loads.select(*keys, "load"))
+    return hot.join(rows, other, keys, how, spread_by=spread_by)
+
+
+def grid_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], loads: DataFrame | None = None) -> DataFrame:
+    """An inner :func:`skew_join` in which a key may be hot on either side, or on both.
+
+    Each side is split by its own hot keys and copied for those of the other, so the matches of one key
+    are made by a grid of tasks.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A salted join cannot keep unmatched rows of its copied side: {how!r}")
     if fits_broadcast(other):
-        return rows.join(other, list(keys), how)
-    hot = HotKeys(key_loads(rows, keys) if loads is None else loads.select(*keys, "load"), rows_per_shard)
-    return hot.split(rows, spread_by).join(hot.replicate(other), hot.salted_keys, how).drop(SALT)
+        return rows.join(other, list(keys))
+    down = HotKeys(key_loads(rows, keys) if loads is None else loads.select(*keys, "load"), ROWS_PER_GRID_SHARD)
+    across = HotKeys(key_loads(other, keys), ROWS_PER_GRID_SHARD)
+    left = across.replicate(down.split(rows, keys, rows.columns, "_row"), keys, "_column")
+    right = down.replicate(across.split(other, keys, other.columns, "_column"), keys, "_row")
+    salts = [*down.salts("_row"), *across.salts("_column")]
+    return left.join(right.hint("merge"), [*keys, *salts]).drop(*salts)
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, spread_by: Sequence[str]) -> DataFrame:
     """Add the number of rows that share each row's ``keys``, without gathering a group in one task."""
-    loads = key_loads(rows, keys)
-    return skew_join(rows, loads.withColumnRenamed("load", name), keys, spread_by=spread_by, loads=loads)
+    return skew_join(rows, key_loads(rows, keys).withColumnRenamed("load", name), keys, spread_by=spread_by)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a table that is stored in too few pieces to keep the cores busy. A large one is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    split_bytes = scan.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return scan.repartition(cores) if estimated_bytes(scan) < cores * split_bytes / 2 else scan
+def with_group_total(rows: DataFrame, keys: Sequence[str], column: str, spread_by: Sequence[str]) -> DataFrame:
+    """Like :func:`with_group_size`, but add the group's sum of ``column`` as ``total_{column}``."""
+    return skew_join(rows, rows.groupBy(*keys).agg(F.sum(column).alias(f"total_{column}")), keys, spread_by=spread_by)

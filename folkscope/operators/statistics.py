@@ -13,14 +13,10 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 COLLINEAR_BELOW = 1e-12
 
 
-def _stacked(rows: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    doubles = rows.select(*ids, *(F.col(name).cast("double") for name in columns))
-    return doubles.unpivot(list(ids), list(columns), "field", "value")
-
-
-def _with_null_row(rows: DataFrame) -> DataFrame:
-    """Aggregates skip the extra row, but it makes every column appear in the result of an empty table."""
-    return rows.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
+def _as_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns``, with one row of nulls: aggregates skip it, but even an empty table then reports every column."""
+    doubles = rows.select(*(F.col(name).cast("double") for name in columns))
+    return doubles.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
 
 
 def _varies(value: Column | str) -> Column:
@@ -33,7 +29,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Quartiles are exact and interpolated. The values are counted and ranked across many tasks, and only
     the two on either side of each quartile are picked out, so no task holds a whole column.
     """
-    values = _stacked(_with_null_row(rows.select(*columns)), [], columns)
+    values = _as_doubles(rows, columns).unpivot([], list(columns), "field", "value")
     counted = values.groupBy("field", "value").agg(F.count("value").alias("rows"))
     ranked = running_total(counted, ["field"], ["value"], "rows")
     value, rows_with_it = F.col("value"), F.col("rows")
@@ -46,6 +42,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         below, above = at(F.floor(position)), at(F.ceil(position))
         return below + (above - below) * F.max(position % 1)
 
+    # One row per column, so the broadcast is bounded.
     means = ranked.groupBy("field").agg(F.try_divide(F.sum(value * rows_with_it), F.sum(rows_with_it)).alias("mean"))
     squares, n = F.sum((value - F.col("mean")) ** 2 * rows_with_it), F.sum(rows_with_it)
     return (
@@ -80,16 +77,14 @@ def approximate_quartiles(rows: DataFrame, by: str, columns: Sequence[str], accu
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``col_a, col_b, n, r``: Pearson's matrix over the rows where both are known; null for a constant."""
     pairs = (
-        F.struct(
-            F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")
-        )
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y"))
         for a, b in combinations_with_replacement(columns, 2)
     )
     x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
     bounded = F.when((F.col("a") == F.col("b")) | (r > 1), 1.0).when(r < -1, -1.0).otherwise(r)
     upper_half = (
-        _with_null_row(rows.select(*columns))
+        _as_doubles(rows, columns)
         .select(F.inline(F.array(*pairs)))
         .groupBy("a", "b")
         .agg(F.count(x).alias("n"), F.when(_varies(x) & _varies(y), bounded).alias("r"))
@@ -119,8 +114,9 @@ def least_squares(rows: DataFrame, target: str, features: Sequence[str]) -> Data
     )
     for p in range(last):
         pivot = F.when(cell(p, p) > COLLINEAR_BELOW * F.col(f"variance_{p}"), cell(p, p))
+        scaled = [cell(p, j) / pivot for j in range(len(names))]
         system = system.withColumns(
-            {f"cell_{i}_{j}": cell(p, j) / pivot if i == p else cell(i, j) - cell(i, p) * cell(p, j) / pivot for i, j in cells}
+            {f"cell_{i}_{j}": scaled[j] if i == p else cell(i, j) - cell(i, p) * scaled[j] for i, j in cells}
         )
     intercept = F.col(f"mean_{last}") - sum(cell(i, last) * F.col(f"mean_{i}") for i in range(last))
     return system.select(

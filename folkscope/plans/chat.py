@@ -14,7 +14,10 @@ def _texts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def message_route_backfill(
-    spark: SparkSession, source: str, rules: Sequence[Rule] = HOROSCOPE_BOT.rules, fallback: Rule = HOROSCOPE_BOT.fallback
+    spark: SparkSession,
+    source: str,
+    rules: Sequence[Rule] = HOROSCOPE_BOT.rules,
+    fallback: Rule = HOROSCOPE_BOT.fallback,
 ) -> DataFrame:
     """Show per sender which rules fired, and how often the hint to ask for help was followed."""
     return messages.sender_history(_texts(spark, source), Router(rules, fallback))

@@ -22,7 +22,9 @@ def _memberships(spark: SparkSession, source: str) -> DataFrame:
     return responses.memberships(Tables(spark, source).read("member_pages"))
 
 
-def audience_report(spark: SparkSession, source: str, output: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def audience_report(
+    spark: SparkSession, source: str, output: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Profile both communities of every request and their overlap.
 
     Saves ``report``, which is returned, and the data for charts: ``sex_split``, ``age_histogram`` and

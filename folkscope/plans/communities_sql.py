@@ -16,7 +16,9 @@ AUDIENCE_REPORT = f"""
 WITH {OVERLAPS},
 cohorts AS (SELECT request_id, unnest(['a', 'b', 'overlap']) AS cohort FROM comparisons),
 people AS (
-    SELECT 'a' AS cohort, * FROM side_a UNION ALL SELECT 'b', * FROM side_b UNION ALL SELECT 'overlap', * FROM pairings),
+    SELECT 'a' AS cohort, * FROM side_a
+    UNION ALL SELECT 'b', * FROM side_b
+    UNION ALL SELECT 'overlap', * FROM pairings),
 sizes AS (
     SELECT request_id, cohort, count(id) AS n, count(*) FILTER (sex = 1) AS female
     FROM cohorts LEFT JOIN people USING (request_id, cohort) GROUP BY request_id, cohort),

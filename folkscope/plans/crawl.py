@@ -10,7 +10,7 @@ from folkscope.plans.communities import requested_overlaps
 from folkscope.plans.photos import requested_manifest
 from folkscope.sources import responses
 from folkscope.sources.output import Output
-from folkscope.sources.review_pages import advertised_totals
+from folkscope.sources.review_pages import advertised_totals, extract_reviews
 from folkscope.sources.tables import Tables
 
 
@@ -27,7 +27,16 @@ def member_crawl_audit(spark: SparkSession, source: str, as_of: date = DEFAULT_A
     return crawl.member_audit(Tables(spark, source).read("member_pages"), as_of)
 
 
-def member_page_plan(spark: SparkSession, source: str, output: str | None = None, extra_page: bool = False) -> DataFrame:
+def review_crawl_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Check each film's extracted reviews against its advertised total, and count broken and repeated ones."""
+    tables = Tables(spark, source)
+    pages = tables.read("review_pages")
+    return crawl.review_audit(advertised_totals(tables.read("films"), pages), extract_reviews(pages))
+
+
+def member_page_plan(
+    spark: SparkSession, source: str, output: str | None = None, extra_page: bool = False
+) -> DataFrame:
     """List the pages that cover each community, and save those not landed as ``member_pages_to_fetch``."""
     tables = Tables(spark, source)
     plan = crawl.member_page_plan(tables.read("run_requests"), tables.read("member_pages"), extra_page)
@@ -41,7 +50,9 @@ def photo_page_plan(spark: SparkSession, source: str, output: str | None = None)
     return _save_plan(plan, "photo_page", output)
 
 
-def review_page_plan(spark: SparkSession, source: str, output: str | None = None, extra_page: bool = False) -> DataFrame:
+def review_page_plan(
+    spark: SparkSession, source: str, output: str | None = None, extra_page: bool = False
+) -> DataFrame:
     """List the pages that cover each film's reviews, and save those not landed as ``review_pages_to_fetch``."""
     tables = Tables(spark, source)
     films, pages = tables.read("films"), tables.read("review_pages")

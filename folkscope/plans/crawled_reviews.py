@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from folkscope.operators import statistics, verdicts
+from folkscope.operators.ranking import top_per_group
 from folkscope.operators.sentiment import CLASSES, Scorer, SentenceModel, WordWeights
 from folkscope.operators.skew import key_loads, skew_join
 from folkscope.operators.verdicts import NUMERIC_COLUMNS
@@ -12,14 +13,14 @@ from folkscope.sources import review_csv
 from folkscope.sources.output import Output
 from folkscope.sources.review_pages import REVIEW_KEY, advertised_totals, extract_reviews
 from folkscope.sources.tables import Tables
-from folkscope.workspace import checkpoint
+from folkscope.workspace import stage
 
 SCORED_REVIEWS = "scored_reviews"
 
 
 def _extract(pages: DataFrame, output: Output) -> DataFrame:
     """Parse the pages once, and save what each incomplete review lacks as ``broken_reviews``."""
-    reviews = checkpoint(extract_reviews(pages))
+    reviews = stage(extract_reviews(pages))
     output.write("broken_reviews", reviews.where("broken").select(*REVIEW_KEY, "missing"))
     return reviews.drop("missing")
 
@@ -42,6 +43,13 @@ def reviews_extract(spark: SparkSession, source: str, output: str | None = None)
     return _extract(Tables(spark, source).read("review_pages"), Output.at(spark, output))
 
 
+def reviews_head(spark: SparkSession, source: str, rows: int = 5) -> DataFrame:
+    """Preview every film by its first reviews in page order."""
+    reviews = extract_reviews(Tables(spark, source).read("review_pages"))
+    first = top_per_group(reviews, ["film_id"], ["page", "pos"], rows)
+    return first.select("film_id", "place", "title", "text", "mark")
+
+
 def review_totals(spark: SparkSession, source: str) -> DataFrame:
     """Read each film's advertised number of reviews from its first page."""
     tables = Tables(spark, source)
@@ -59,7 +67,7 @@ def review_crawl_scoring(
 
 def report_saved_reviews(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """From the scored CSV files in ``source``, save ``label_counts`` per film title and ``correlations``."""
-    scored = checkpoint(review_csv.read_reviews(spark, source).select("film", *NUMERIC_COLUMNS))
+    scored = stage(review_csv.read_reviews(spark, source).select("film", *NUMERIC_COLUMNS))
     datasets = {
         "label_counts": verdicts.label_counts(scored, ["film"]),
         "correlations": statistics.correlations(scored, NUMERIC_COLUMNS),

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from folkscope.operators import friendships
 from folkscope.operators.components import components
-from folkscope.operators.friendships import EDGE
 from folkscope.operators.layout import layout
-from folkscope.operators.overlap import PAIR, Overlaps, cohort_reports
+from folkscope.operators.overlap import COHORTS, PAIR, Overlaps, cohort_reports
 from folkscope.plans import DEFAULT_AS_OF
 from folkscope.plans.communities import requested_overlaps
+from folkscope.session import concurrently
 from folkscope.sources import graph_files, responses
 from folkscope.sources.output import Output
 from folkscope.sources.tables import Tables
-from folkscope.workspace import checkpoint
+from folkscope.workspace import stage
 
 REQUEST = ["request_id"]
 COMMUNITY = ["group_id"]
@@ -28,13 +28,13 @@ class OverlapGraphs:
 
     def __init__(self, overlaps: Overlaps, friend_lists: DataFrame):
         self.per_request = overlaps.per_request
-        self.audiences = checkpoint(overlaps.ids())
-        self.lists = checkpoint(responses.friend_sets(friendships.fetched_for(friend_lists, self.audiences)))
+        self.audiences = overlaps.ids()
+        self.lists = stage(responses.friend_sets(friendships.fetched_for(friend_lists, self.audiences)))
 
     @cached_property
     def edges(self) -> DataFrame:
         """Each friendship once, with ``mutual``."""
-        return checkpoint(friendships.induced_edges(self.audiences, PAIR, self.lists))
+        return stage(friendships.induced_edges(self.audiences, PAIR, self.lists))
 
     @cached_property
     def people(self) -> DataFrame:
@@ -47,8 +47,12 @@ class OverlapGraphs:
 
     def save(self, output: Output) -> None:
         """Save the CSV ``edge_list``, and ``audience``: everybody, with the ``error`` of the unreadable."""
-        output.write("audience", self.per_request(self.people.drop("listed"), ["id"]))
-        graph_files.write_edges(self.per_request(self.edge_rows(), EDGE), REQUEST, output.path(EDGE_LIST), "overwrite")
+        path = output.path(EDGE_LIST)
+        concurrently(
+            output.spark,
+            lambda: output.write("audience", self.per_request(self.people.drop("listed"))),
+            lambda: graph_files.write_edges(self.per_request(self.edge_rows()), REQUEST, path, "overwrite"),
+        )
 
 
 def requested_graphs(spark: SparkSession, source: str) -> OverlapGraphs:
@@ -91,17 +95,25 @@ def community_comparison_run(
         raise ValueError("reuse_edges needs the output folder of an earlier run")
     tables, folder = Tables(spark, source), Output.at(spark, output)
     overlaps = Overlaps(tables.read("run_requests") if requests is None else requests, tables.read("member_pages"))
-    report = folder.write_all(cohort_reports(overlaps, as_of))["report"]
-    if not reuse_edges:
-        OverlapGraphs(overlaps, tables.read("friend_lists")).save(folder)
-    graph = graph_files.publish_graph(graph_files.read_edges(spark, REQUEST, folder.path(EDGE_LIST)), REQUEST, folder)
+    graphs = None if reuse_edges else OverlapGraphs(overlaps, tables.read("friend_lists"))
 
-    sizes = (F.max(F.when(F.col("cohort") == name, F.col("n"))).alias(f"{name}_members") for name in ("a", "b", "overlap"))
+    def publish() -> dict[str, DataFrame]:
+        if graphs:
+            graphs.save(folder)
+        edge_rows = graph_files.read_edges(spark, REQUEST, folder.path(EDGE_LIST))
+        return graph_files.publish_graph(edge_rows, REQUEST, folder)
+
+    reports, graph = concurrently(spark, lambda: folder.write_all(cohort_reports(overlaps, as_of)), publish)
+    return _run_summary(reports["report"], folder.read("audience"), **graph)
+
+
+def _run_summary(report: DataFrame, audience: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    sizes = (F.max(F.when(F.col("cohort") == name, F.col("n"))).alias(f"{name}_members") for name in COHORTS)
     summary = report.groupBy(*REQUEST).agg(*sizes)
     for rows, counts in (
-        (folder.read("audience"), [F.count("*").alias("audience"), F.count_if(~F.col("readable")).alias("unread")]),
-        (graph["edges"], [F.count("*").alias("edges")]),
-        (graph["nodes"], [F.count("*").alias("vertices")]),
+        (audience, [F.count("*").alias("audience"), F.count_if(~F.col("readable")).alias("unread")]),
+        (edges, [F.count("*").alias("edges")]),
+        (nodes, [F.count("*").alias("vertices")]),
     ):
         summary = summary.join(rows.groupBy(*REQUEST).agg(*counts), REQUEST, "left")
     return summary.fillna(0)
@@ -110,32 +122,35 @@ def community_comparison_run(
 def overlap_friend_edges(spark: SparkSession, source: str) -> DataFrame:
     """List each friendship inside an overlap once, and whether both sides confirm it."""
     graphs = requested_graphs(spark, source)
-    return graphs.per_request(graphs.edges, EDGE)
+    return graphs.per_request(graphs.edges)
 
 
 def isolated_members(spark: SparkSession, source: str) -> DataFrame:
     """Find the readable overlap members who have no friend inside the overlap."""
     graphs = requested_graphs(spark, source)
     alone = friendships.isolated(graphs.people, graphs.edges, PAIR)
-    return graphs.per_request(alone.select(*PAIR, "id", F.col("listed").alias("outside_friends")), ["id"])
+    return graphs.per_request(alone.select(*PAIR, "id", F.col("listed").alias("outside_friends")))
 
 
 def overlap_components(spark: SparkSession, source: str) -> DataFrame:
     """Split each overlap's friendship graph into its connected groups of friends."""
     graphs = requested_graphs(spark, source)
-    return graphs.per_request(components(checkpoint(graphs.edge_rows()), PAIR), ["id"])
+    return graphs.per_request(components(stage(graphs.edge_rows()), PAIR))
 
 
 def friend_graph_layout(spark: SparkSession, source: str) -> DataFrame:
     """Give every vertex of each overlap's friendship graph the coordinates at which to draw it."""
     graphs = requested_graphs(spark, source)
-    return graphs.per_request(layout(checkpoint(graphs.edge_rows()), PAIR), ["id"])
+    return graphs.per_request(layout(stage(graphs.edge_rows()), PAIR))
 
 
-def _members_and_lists(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+def _members_and_lists(spark: SparkSession, source: str) -> list[DataFrame]:
     tables = Tables(spark, source)
-    memberships = checkpoint(responses.memberships(tables.read("member_pages")))
-    return memberships, checkpoint(responses.friend_sets(tables.read("friend_lists")))
+    return concurrently(
+        spark,
+        lambda: stage(responses.memberships(tables.read("member_pages"))),
+        lambda: stage(responses.friend_sets(tables.read("friend_lists"))),
+    )
 
 
 def community_cohesion(spark: SparkSession, source: str) -> DataFrame:

@@ -13,7 +13,7 @@ from folkscope.sources import responses
 from folkscope.sources.output import Output
 from folkscope.sources.stores import ProfileStore
 from folkscope.sources.tables import Tables
-from folkscope.workspace import checkpoint
+from folkscope.workspace import stage
 
 COMMUNITY = ["group_id"]
 
@@ -24,7 +24,7 @@ def _members(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> D
 
 def load_members(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Flatten member pages into ``members``, setting aside ``failed_pages`` and ``items_without_id``."""
-    pages = checkpoint(Tables(spark, source).read("member_pages"))
+    pages = stage(Tables(spark, source).read("member_pages"))
     datasets = {
         "members": responses.members(pages),
         "failed_pages": responses.failed_pages(pages),

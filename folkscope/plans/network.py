@@ -9,10 +9,11 @@ from folkscope.functions.profiles import UNKNOWN_AGE
 from folkscope.operators import age_model, audience, network, profiles
 from folkscope.operators.network import Network
 from folkscope.plans import DEFAULT_AS_OF
+from folkscope.session import concurrently
 from folkscope.sources import responses
 from folkscope.sources.output import Output
 from folkscope.sources.tables import Tables
-from folkscope.workspace import checkpoint
+from folkscope.workspace import stage
 
 
 def _lists(spark: SparkSession, source: str) -> DataFrame:
@@ -61,10 +62,13 @@ def member_age_model(
     People whose id is a multiple of ``hold_out_every`` are estimated too instead of being learned from,
     and ``held_out_error`` says how far off their estimates are.
     """
-    people = checkpoint(_people(spark, source, as_of).select("id", "age"))
+    people, memberships, friends = concurrently(
+        spark,
+        lambda: stage(_people(spark, source, as_of).select("id", "age")),
+        lambda: stage(responses.memberships(Tables(spark, source).read("member_pages"))),
+        lambda: Network(_lists(spark, source)),
+    )
     teaches = (F.col("age") != UNKNOWN_AGE) & (F.col("id") % hold_out_every != 0)
-    memberships = checkpoint(responses.memberships(Tables(spark, source).read("member_pages")))
-    friends = Network(_lists(spark, source))
     folder = Output.at(spark, output)
     estimates = age_model.estimate_ages(people.where(~teaches), people.where(teaches), friends, memberships)
     saved = folder.write("estimated_ages", estimates)

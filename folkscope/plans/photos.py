@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from folkscope.functions.urls import album_folder
 from folkscope.operators import downloads, photos
 from folkscope.operators.photos import PHOTO, SINGLE_ALBUM, WHOLE_OWNER, Flow
-from folkscope.sources import responses
+from folkscope.sources import image_files, responses
 from folkscope.sources.output import Output
 from folkscope.sources.responses import ALBUM
 from folkscope.sources.tables import Tables
-from folkscope.workspace import checkpoint
+from folkscope.workspace import stage
 
 
 def _refs(tables: Tables, links: DataFrame | None = None) -> DataFrame:
@@ -19,15 +19,17 @@ def _refs(tables: Tables, links: DataFrame | None = None) -> DataFrame:
 
 def archive(tables: Tables, refs: DataFrame, flow: Flow, output: Output) -> DataFrame:
     """Store the selected albums' images as ``files``, list the others in ``failed_photos``, and total each album."""
-    albums = checkpoint(photos.selected_albums(refs, responses.albums(tables.read("album_pages")), flow))
+    albums = stage(photos.selected_albums(refs, responses.albums(tables.read("album_pages")), flow))
     fetches = tables.read("photo_fetches")
-    manifest = checkpoint(photos.with_fetches(photos.manifest(albums, tables.read("photo_pages"), flow), fetches))
+    manifest = stage(photos.with_fetches(photos.manifest(albums, tables.read("photo_pages"), flow), fetches))
     failed = manifest.where(F.col("fetch_id").isNull()).select(*PHOTO, "url")
     saved = output.write_all({"files": photos.stored_files(manifest, fetches), "failed_photos": failed})
     return photos.archive_totals(albums, manifest, saved["files"])
 
 
-def album_download(spark: SparkSession, source: str, output: str | None = None, links: DataFrame | None = None) -> DataFrame:
+def album_download(
+    spark: SparkSession, source: str, output: str | None = None, links: DataFrame | None = None
+) -> DataFrame:
     """Archive each linked album in its first size. The queue is taken to be as long as the album declares.
 
     ``links`` is any table with an ``album_url``, by default the folder's ``run_requests``.
@@ -63,6 +65,12 @@ def owner_photo_archive(
     return refs.select("owner_id").dropna().distinct().join(totals, "owner_id", "left").fillna(0)
 
 
+def unpack_archive(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write the archive in ``source`` out as image files in album folders, and log each file in ``unpacked``."""
+    folder = Output.at(spark, output)
+    return folder.write("unpacked", image_files.write_images(Output(spark, source).read("files"), folder.folder))
+
+
 def album_refs(spark: SparkSession, source: str) -> DataFrame:
     """Turn the requests' album links into owner and album ids."""
     return _refs(Tables(spark, source)).select("request_id", *ALBUM)

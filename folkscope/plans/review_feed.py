@@ -9,7 +9,7 @@ from folkscope.functions.text import text_clean
 from folkscope.operators import mark_model, statistics, verdicts
 from folkscope.operators.neural import OnnxClassifier
 from folkscope.operators.sentences import LearnedSplitter, split_by_punctuation
-from folkscope.operators.sentiment import CLASSES, Scorer, WordWeights
+from folkscope.operators.sentiment import CLASSES, Scorer, WordWeights, label_reviews
 from folkscope.operators.skew import key_loads, skew_join
 from folkscope.sources import responses, review_csv
 from folkscope.sources.output import Output
@@ -17,6 +17,7 @@ from folkscope.sources.stores import ScoreStore
 from folkscope.sources.tables import Tables
 
 REVIEW = ["review_id"]
+SENTIMENT_COLUMNS = [*REVIEW, "film_id", *verdicts.NUMERIC_COLUMNS]
 
 
 def word_weight_scorer(spark: SparkSession, source: str, class_order: Sequence[str] = CLASSES) -> Scorer:
@@ -32,10 +33,6 @@ def _clean_texts(spark: SparkSession, source: str) -> DataFrame:
     return _reviews(spark, source).select(*REVIEW, text_clean(F.col("text")).alias("text"))
 
 
-def _label_reviews(spark: SparkSession, source: str, scorer: Scorer) -> DataFrame:
-    return scorer.reviews(_reviews(spark, source), REVIEW).select(*REVIEW, "film_id", *verdicts.NUMERIC_COLUMNS)
-
-
 def reviews_csv_roundtrip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the reviews as the CSV dataset ``reviews`` and load them again. Missing strings become empty."""
     tables, path = Tables(spark, source), Output.at(spark, output).path("reviews")
@@ -71,15 +68,24 @@ def sentence_scores(spark: SparkSession, source: str, class_order: Sequence[str]
 
 def review_sentiment(spark: SparkSession, source: str) -> DataFrame:
     """Give every review its median sentence scores and a positive, neutral or negative label."""
-    return _label_reviews(spark, source, word_weight_scorer(spark, source))
+    labelled = word_weight_scorer(spark, source).reviews(_reviews(spark, source), REVIEW)
+    return labelled.select(*SENTIMENT_COLUMNS)
 
 
-def neural_review_sentiment(
+def neural_sentiment(
     spark: SparkSession, source: str, model: str, tokenizer: str, class_order: Sequence[str], output: str | None = None
 ) -> DataFrame:
-    """Label every review with a pretrained ONNX classifier, and save the result as ``neural_sentiment``."""
-    labelled = _label_reviews(spark, source, Scorer(OnnxClassifier(model, tokenizer), class_order))
-    return Output.at(spark, output).write("neural_sentiment", labelled)
+    """Score every sentence with a pretrained ONNX classifier, and label every review.
+
+    The model runs once: its scores are saved as ``neural_sentences`` and the labels made from them as
+    ``neural_reviews``. Returns each sentence's scores with its review's label as ``review_result``; a
+    review without sentences has one row of nulls.
+    """
+    reviews, folder = _reviews(spark, source), Output.at(spark, output)
+    scores = Scorer(OnnxClassifier(model, tokenizer), class_order).sentences(reviews, REVIEW)
+    sentences = folder.write("neural_sentences", scores.withColumnRenamed("sentence_pos", "pos"))
+    labelled = folder.write("neural_reviews", label_reviews(reviews, sentences, REVIEW).select(*SENTIMENT_COLUMNS))
+    return sentences.join(labelled.select(*REVIEW, F.col("result").alias("review_result")), REVIEW, "right")
 
 
 def merge_review_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -72,7 +72,8 @@ photos AS (
            item.sizes[1].url AS first_url, item.sizes[-1].url AS last_url
     FROM (SELECT owner_id, album_id, page_offset, unnest(items) AS item, generate_subscripts(items, 1) AS number
           FROM (SELECT * FROM photo_pages WHERE items IS NOT NULL
-                QUALIFY row_number() OVER (PARTITION BY owner_id, album_id, page_offset ORDER BY fetch_id DESC) = 1)))"""
+                QUALIFY row_number() OVER (PARTITION BY owner_id, album_id, page_offset
+                                           ORDER BY fetch_id DESC) = 1)))"""
 
 ROUTED = """
 routed AS (

@@ -2,7 +2,7 @@
 
 Each processes what has landed in ``source`` and returns its table; called again with the same ``output``,
 it resumes where it stopped. With an interval in ``every``, such as ``1 minute``, it keeps running instead.
-Progress is recorded in ``checkpoint_path``, by default a folder under ``output``.
+Progress is recorded in ``checkpoint``, by default a folder under ``output``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,57 +17,57 @@ from folkscope.streaming.reviews import FilmSentiment
 
 
 def ingest_messages(
-    spark: SparkSession, source: str, output: str | None = None, checkpoint_path: str | None = None, every: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, checkpoint: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Land the text messages of the chat stream in ``messages``, once each."""
     job = MessageIngest(Output.at(spark, output))
-    return job.run(Tables(spark, source).stream("bot_messages"), checkpoint_path, every)
+    return job.run(Tables(spark, source).stream("bot_messages"), checkpoint, every)
 
 
 def bot_reply_outbox(
-    spark: SparkSession, source: str, output: str | None = None, checkpoint_path: str | None = None, every: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, checkpoint: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Answer the chat stream by rule, with exactly one reply per text message in ``outbox``."""
     job = ReplyOutbox(Output.at(spark, output))
-    return job.run(Tables(spark, source).stream("bot_messages"), checkpoint_path, every)
+    return job.run(Tables(spark, source).stream("bot_messages"), checkpoint, every)
 
 
 def reply_counts_stream(
-    spark: SparkSession, source: str, output: str | None = None, checkpoint_path: str | None = None, every: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, checkpoint: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Count the bot's replies per hour and rule as messages arrive."""
     job = ReplyCounts(Output.at(spark, output))
-    return job.run(Tables(spark, source).stream("bot_messages"), checkpoint_path, every)
+    return job.run(Tables(spark, source).stream("bot_messages"), checkpoint, every)
 
 
 def chat_sessions_stream(
-    spark: SparkSession, source: str, output: str | None = None, checkpoint_path: str | None = None, every: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, checkpoint: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Group each sender's messages into conversations as they arrive."""
     job = ChatSessions(Output.at(spark, output))
-    return job.run(Tables(spark, source).stream("bot_messages"), checkpoint_path, every)
+    return job.run(Tables(spark, source).stream("bot_messages"), checkpoint, every)
 
 
 def download_monitor_stream(
-    spark: SparkSession, source: str, output: str | None = None, checkpoint_path: str | None = None, every: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, checkpoint: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Count download attempts, failures and bytes per host and hour as the log grows."""
     job = DownloadMonitor(Output.at(spark, output))
-    return job.run(Tables(spark, source).stream("photo_fetches"), checkpoint_path, every)
+    return job.run(Tables(spark, source).stream("photo_fetches"), checkpoint, every)
 
 
 def film_sentiment_stream(
-    spark: SparkSession, source: str, output: str | None = None, checkpoint_path: str | None = None, every: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, checkpoint: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Score reviews as they arrive, and keep each film's sentiment counts current through edits."""
     job = FilmSentiment(Output.at(spark, output), word_weight_scorer(spark, source))
-    return job.run(Tables(spark, source).stream("review_feed"), checkpoint_path, every)
+    return job.run(Tables(spark, source).stream("review_feed"), checkpoint, every)
 
 
 def overlap_size_stream(
-    spark: SparkSession, source: str, output: str | None = None, checkpoint_path: str | None = None, every: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, checkpoint: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the sizes of the requested communities and their overlaps current while member pages land."""
     tables = Tables(spark, source)
     job = OverlapSizes(Output.at(spark, output), tables.read("run_requests"))
-    return job.run(tables.stream("member_pages"), checkpoint_path, every)
+    return job.run(tables.stream("member_pages"), checkpoint, every)

@@ -1,15 +1,20 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""Starting a session, and sharing one between independent actions. The library works with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs repeat the same stages, whose generated code can then be compiled just once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -18,3 +23,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("folkscope").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent actions side by side, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [run.result() for run in runs]

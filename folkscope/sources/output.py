@@ -1,11 +1,11 @@
 """The folder in which a job leaves its results."""
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from folkscope.session import concurrently
 from folkscope.workspace import new_folder
 
 
@@ -35,10 +35,6 @@ class Output:
         return self.spark.read.schema(rows.schema).format(file_format).load(self.path(name))
 
     def write_all(self, datasets: dict[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:
-        """Save independent datasets side by side, so that one's last tasks do not leave the cluster idle."""
-        with ThreadPoolExecutor(len(datasets)) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self.write), name, rows, file_format)
-                for name, rows in datasets.items()
-            }
-        return {name: done.result() for name, done in writes.items()}
+        """:meth:`write` several datasets side by side."""
+        writes = (partial(self.write, name, rows, file_format) for name, rows in datasets.items())
+        return dict(zip(datasets, concurrently(self.spark, *writes)))

@@ -9,7 +9,7 @@ from folkscope.sources.change_table import ChangeTable, summed
 from folkscope.sources.daily_table import DailyTable
 from folkscope.sources.output import Output
 from folkscope.streaming.job import StreamJob
-from folkscope.workspace import checkpoint
+from folkscope.workspace import stage
 
 TEXT_MESSAGE = "message_id bigint, chat_id bigint, from_user_id bigint, text string, sent_at timestamp"
 REPLY = "message_id bigint, to_user_id bigint, reply string, sent_at timestamp"
@@ -73,7 +73,7 @@ class ReplyCounts(StreamJob):
         return messages.routed(messages.text_messages(source), self.router)
 
     def apply(self, batch: DataFrame, batch_key: str) -> None:
-        new = checkpoint(self.counted.unseen(batch))
+        new = stage(self.counted.unseen(batch))
         self.counts.merge(messages.hourly_replies(new), batch_key)
         self.counted.append(new)
 
@@ -100,7 +100,7 @@ class ChatSessions(StreamJob):
         return messages.routed(messages.text_messages(source), self.router)
 
     def apply(self, batch: DataFrame, batch_key: str) -> None:
-        new = checkpoint(self.grouped.unseen(batch))
+        new = stage(self.grouped.unseen(batch))
         before = self.sessions.read(matching=new.select("user_id")).drop("weight")
         pieces = messages.session_pieces(new, self.router, self.gap_seconds)
         after = messages.merge_sessions(before.unionByName(pieces), self.gap_seconds)

@@ -7,7 +7,7 @@ from folkscope.sources.change_table import ChangeTable, summed
 from folkscope.sources.daily_table import DailyTable
 from folkscope.sources.output import Output
 from folkscope.streaming.job import StreamJob
-from folkscope.workspace import checkpoint
+from folkscope.workspace import stage
 
 HOURLY_LOAD = "host string, hour_start timestamp, attempts bigint, failed bigint, bytes bigint"
 
@@ -25,7 +25,7 @@ class DownloadMonitor(StreamJob):
         return downloads.transfers(source)
 
     def apply(self, batch: DataFrame, batch_key: str) -> None:
-        new = checkpoint(self.counted.unseen(batch))
+        new = stage(self.counted.unseen(batch))
         self.load.merge(downloads.hourly_load(new), batch_key)
         self.counted.append(new)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from folkscope.sources.output import Output
+from folkscope.workspace import temporary_stages
 
 
 class StreamJob(ABC):
@@ -31,19 +32,20 @@ class StreamJob(ABC):
         """Filter and narrow the source. Done on the stream itself, this reaches the file scan."""
         return source
 
-    def start(self, source: DataFrame, checkpoint_path: str | None = None, every: str | None = None) -> StreamingQuery:
+    def start(self, source: DataFrame, checkpoint: str | None = None, every: str | None = None) -> StreamingQuery:
         """Start or resume. Runs a batch ``every`` interval, or else stops when it has caught up."""
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.apply(batch, f"{query_id}-{batch_id}")
+            with temporary_stages(batch.sparkSession):
+                self.apply(batch, f"{query_id}-{batch_id}")
 
-        checkpoint_path = checkpoint_path or self.output.path(f"checkpoints/{type(self).__name__}")
+        checkpoint = checkpoint or self.output.path(f"checkpoints/{type(self).__name__}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(source).writeStream.foreachBatch(apply_batch)
-        return writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
-    def run(self, source: DataFrame, checkpoint_path: str | None = None, every: str | None = None) -> DataFrame:
+    def run(self, source: DataFrame, checkpoint: str | None = None, every: str | None = None) -> DataFrame:
         """:meth:`start`, wait until the stream ends, and return :meth:`result`."""
-        self.start(source, checkpoint_path, every).awaitTermination()
+        self.start(source, checkpoint, every).awaitTermination()
         return self.result()

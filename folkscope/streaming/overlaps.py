@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folkscope.operators.overlap import PAIR, Overlaps, attach_to_sides, shared_ids
+from folkscope.operators.overlap import PAIR, Overlaps, attach_to_sides, shared_ids, smaller_first
 from folkscope.operators.ranking import latest
 from folkscope.operators.skew import key_loads, skew_join
 from folkscope.sources import responses
 from folkscope.sources.change_table import ChangeTable, summed
 from folkscope.sources.output import Output
 from folkscope.streaming.job import StreamJob
-from folkscope.workspace import checkpoint
+from folkscope.workspace import stage
 
 PAGE_KEY = ["group_id", "page_offset"]
 MEMBER_KEY = ["group_id", "id"]
@@ -31,8 +31,8 @@ class OverlapSizes(StreamJob):
 
     def __init__(self, output: Output, requests: DataFrame):
         super().__init__(output)
-        spark = output.spark
-        self.pages = ChangeTable(spark, output.path("id_pages"), ID_PAGE, partial(latest, keys=PAGE_KEY, version="fetch_id"))
+        spark, newest = output.spark, partial(latest, keys=PAGE_KEY, version="fetch_id")
+        self.pages = ChangeTable(spark, output.path("id_pages"), ID_PAGE, newest)
         self.listings = ChangeTable(spark, output.path("listings"), LISTING, summed(MEMBER_KEY))
         fold = summed(["request_id"], keep_zeros=True)
         self.sizes = ChangeTable(spark, output.path("overlap_sizes"), SIZES, fold, max_deltas=0)
@@ -43,12 +43,12 @@ class OverlapSizes(StreamJob):
 
     def apply(self, batch: DataFrame, batch_key: str) -> None:
         overlaps = Overlaps(self.requests, batch)
-        pages = checkpoint(self._newer_pages(overlaps.pages))
+        pages = stage(self._newer_pages(overlaps.pages))
         added, removed = (
             pages.select("group_id", F.explode(items).alias("id"), F.lit(sign).alias("copies"))
             for items, sign in (("items", 1), ("replaced", -1))
         )
-        moves = checkpoint(self.listings.fold(added.union(removed).dropna()))
+        moves = stage(self.listings.fold(added.union(removed).dropna()))
         self.sizes.merge(self._size_changes(overlaps, moves), batch_key)
         self.listings.merge(moves, batch_key)
         self.pages.merge(pages.drop("replaced"), batch_key)
@@ -71,12 +71,12 @@ class OverlapSizes(StreamJob):
         """Count each moved person twice, as they are now with sign 1 and as they were with sign -1."""
         before = self.listings.read(matching=moves.select("id"))
         after = self.listings.fold(before.unionByName(moves))
-        now, then = (
-            rows.withColumn("id", F.struct("id", F.lit(sign).alias("sign"))) for rows, sign in ((after, 1), (before, -1))
-        )
-        signed = checkpoint(now.unionByName(then))
+        now = after.withColumn("id", F.struct("id", F.lit(1).alias("sign")))
+        then = before.withColumn("id", F.struct("id", F.lit(-1).alias("sign")))
+        signed = stage(now.unionByName(then))
         people = signed.groupBy("group_id").agg(F.sum("id.sign").alias("people"))
-        shared = shared_ids(overlaps.pairs, signed, key_loads(signed, ["group_id"]))
+        loads = key_loads(signed, ["group_id"])
+        shared = shared_ids(smaller_first(overlaps.pairs, loads), signed, loads)
         shared = shared.groupBy(*PAIR).agg(F.sum("id.sign").alias("shared"))
         pairs = attach_to_sides(overlaps.pairs, people, "people").join(shared, PAIR, "left").fillna(0)
         return skew_join(overlaps.requests, pairs, PAIR, spread_by=["request_id"]).drop(*PAIR)

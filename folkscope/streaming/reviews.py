@@ -8,14 +8,18 @@ from folkscope.sources.change_table import ChangeTable, summed
 from folkscope.sources.output import Output
 from folkscope.sources.stores import ScoreStore
 from folkscope.streaming.job import StreamJob
-from folkscope.workspace import checkpoint
+from folkscope.workspace import stage
 
-FILM_COUNTS = "film_id bigint, reviews bigint, n_positive bigint, n_neutral bigint, n_negative bigint, n_unscored bigint"
+FILM_COUNTS = (
+    "film_id bigint, reviews bigint, n_positive bigint, n_neutral bigint, n_negative bigint, n_unscored bigint"
+)
 
 
 def _contributions(scored: DataFrame, sign: int) -> DataFrame:
-    outcomes = {**LABELS, "unscored": None}
-    counts = (F.when(F.col("result").eqNullSafe(label), sign).otherwise(0).alias(f"n_{name}") for name, label in outcomes.items())
+    counts = (
+        F.when(F.col("result").eqNullSafe(label), sign).otherwise(0).alias(f"n_{name}")
+        for name, label in {**LABELS, "unscored": None}.items()
+    )
     return scored.select("film_id", F.lit(sign).alias("reviews"), *counts)
 
 
@@ -32,7 +36,7 @@ class FilmSentiment(StreamJob):
         return source.select("review_id", "revision", "film_id", "text", "mark")
 
     def apply(self, batch: DataFrame, batch_key: str) -> None:
-        changes = checkpoint(self.scores.score_changes(batch))
+        changes = stage(self.scores.score_changes(batch))
         withdrawn = changes.where(F.col("replaced").isNotNull()).select("replaced.*")
         self.counts.merge(_contributions(changes, 1).unionByName(_contributions(withdrawn, -1)), batch_key)
         self.scores.save(changes, batch_key)

@@ -1,10 +1,15 @@
 """Working storage that outlives an executor: the folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_temporary: ContextVar[list[str]] = ContextVar("temporary_stages")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one falls back on a temporary folder."""
@@ -13,9 +18,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="folkscope-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="folkscope-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -24,24 +28,38 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, cutting their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them as a Parquet table in the shared folder.
 
-def stage_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so later plans start from the rows' measured size.
-
-    A checkpoint inherits its plan's size estimate, which a loop of self-joins squares at every step.
+    That cuts their lineage in a way that survives a lost executor. Unlike a checkpoint, the table is
+    compressed, can be read column by column, and tells later joins its true size.
     """
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
+    _temporary.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that :func:`stage` wrote inside it."""
+    written: list[str] = []
+    token = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in written:
+            file_system, folder = _locate(spark, path)
+            file_system.delete(folder, True)
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob, on any file system that the session can read."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return sorted(match.getPath().toString() for match in matches or [])
+    file_system, glob = _locate(spark, pattern)
+    return sorted(match.getPath().toString() for match in file_system.globStatus(glob) or [])
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
