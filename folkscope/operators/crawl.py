@@ -135,12 +135,12 @@ def review_audit(totals: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def friend_backlog(overlaps: Overlaps, friend_lists: DataFrame) -> DataFrame:
     """``id, requests, attempts, last_error`` of the overlap members whose friend list is still unread."""
-    needed = overlaps.per_request(overlaps.ids()).groupBy("id").agg(F.count("*").alias("requests"))
     tried = friend_lists.groupBy(F.col("user_id").alias("id")).agg(
         F.count_distinct("fetch_id").alias("attempts"), F.max_by("error", "fetch_id").alias("last_error")
     )
     return (
-        needed.join(tried, "id", "left")
+        overlaps.demand()
+        .join(tried, "id", "left")
         .where(F.col("attempts").isNull() | F.col("last_error").isNotNull())
         .fillna(0, ["attempts"])
     )

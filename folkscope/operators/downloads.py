@@ -20,13 +20,14 @@ def audit(fetches: DataFrame) -> DataFrame:
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
     )
-    return images.groupingSets([ALBUM, []], *ALBUM).agg(
-        F.sum("attempts").alias("attempts"),
+    totals = [
+        F.coalesce(F.sum("attempts"), F.lit(0)).alias("attempts"),
         F.count("*").alias("queued"),
         F.count_if("ok").alias("ok"),
         F.count_if(~F.col("ok")).alias("failed"),
         F.bround(micros_between(F.min("started_at"), F.max("ended_at")) / 1e6, 1).alias("elapsed_s"),
-    )
+    ]
+    return images.groupBy(*ALBUM).agg(*totals).unionByName(images.agg(*totals), allowMissingColumns=True)
 
 
 def outstanding(manifest: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from folkscope.functions.profiles import FEMALE, MALE, UNKNOWN_AGE, UNKNOWN_CITY
 from folkscope.operators import friendships
 from folkscope.operators.friendships import EDGE
 from folkscope.operators.ranking import running_total
-from folkscope.operators.skew import SALT, HotKeys, with_group_size
+from folkscope.operators.skew import SALT, HotKeys, task_count, with_group_size
 from folkscope.workspace import stage
 
+EDGE_BYTES_PER_TASK = 4 * 2**20
 STEPS_PER_STAGE = 5
 LEVELS_PER_PRUNING = 8
 SIMILAR_AGE_YEARS = 2
@@ -74,6 +75,7 @@ class Routes:
 
     def __init__(self, arcs: DataFrame, hubs: HotKeys):
         self._hubs = hubs
+        self._partitions = task_count(arcs, EDGE_BYTES_PER_TASK)
         self._keys = ["id", *hubs.salts()]
         self._arcs = self._cached(hubs.split(arcs, ["id"], ["neighbor"]))
 
@@ -92,11 +94,11 @@ class Routes:
         self._arcs.unpersist()
 
     def _join(self, values: DataFrame, how: str) -> DataFrame:
-        return self._arcs.join(self._hubs.replicate(values, ["id"]).hint("merge"), self._keys, how)
+        placed = self._hubs.replicate(values, ["id"]).repartition(self._partitions, *self._keys)
+        return self._arcs.join(placed.hint("merge"), self._keys, how)
 
     def _cached(self, arcs: DataFrame) -> DataFrame:
-        partitions = int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        cached = arcs.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys).persist()
+        cached = arcs.repartition(self._partitions, *self._keys).sortWithinPartitions(*self._keys).persist()
         cached.count()
         return cached
 

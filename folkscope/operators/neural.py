@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.operators.sentiment import CLASSES, MAX_TOKENS
+from folkscope.operators.skew import task_count
 
+TEXT_BYTES_PER_TASK = 2**20
 # The usual input names of an exported classifier, with the field of a tokenizer's encoding that fills each.
 MODEL_INPUTS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
@@ -43,7 +45,7 @@ class OnnxClassifier:
             for batch in batches:
                 yield self._classify(tokenizer, session, batch.tolist())
 
-        partitions = self.partitions or int(sentences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = self.partitions or task_count(sentences, TEXT_BYTES_PER_TASK)
         scored = sentences.repartition(partitions, *keys).select(*keys, classify("sentence").alias("scored"))
         return scored.select(*keys, "scored.*")
 

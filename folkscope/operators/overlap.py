@@ -33,6 +33,17 @@ def community_pairs(requests: DataFrame) -> DataFrame:
     return comparisons(requests).select(*PAIR).distinct()
 
 
+def community_loads(member_pages: DataFrame) -> DataFrame:
+    """An upper bound on every community's size, from its number of fetches. No member is read."""
+    return key_loads(member_pages, ["group_id"], API_PAGE_SIZE)
+
+
+def requested_pages(member_pages: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The fetches of the communities that some pair names."""
+    named, loads = pairs.select(F.explode(F.array(*PAIR)).alias("group_id")).distinct(), community_loads(member_pages)
+    return skew_join(member_pages, named, ["group_id"], "left_semi", spread_by=["fetch_id"], loads=loads)
+
+
 def attach_to_sides(pairs: DataFrame, communities: DataFrame, column: str) -> DataFrame:
     """Add ``column`` of each of a pair's communities as ``a_{column}`` and ``b_{column}``; null if unknown."""
     attached = pairs
@@ -45,18 +56,17 @@ def attach_to_sides(pairs: DataFrame, communities: DataFrame, column: str) -> Da
 def smaller_first(pairs: DataFrame, loads: DataFrame) -> DataFrame:
     """Each pair with its smaller community as ``group_id``, that one's ``load``, and the ``larger``.
 
-    ``loads`` gives the rough size of every community. Between two small ones the order does not matter.
+    ``loads`` gives the rough size of every community. The result is staged, so joins know how small it is.
     """
-    large = HotKeys(loads, API_PAGE_SIZE).loads
-    sized = pairs.select(*PAIR).join(large.toDF("group_a", "load_a"), "group_a", "left")
-    sized = sized.join(large.toDF("group_b", "load_b"), "group_b", "left").fillna(API_PAGE_SIZE)
-    a_is_smaller = F.col("load_a") <= F.col("load_b")
-    return sized.select(
+    sized = attach_to_sides(pairs.select(*PAIR), loads, "load").fillna(0)
+    a_is_smaller = F.col("a_load") <= F.col("b_load")
+    ordered = sized.select(
         *PAIR,
         F.when(a_is_smaller, F.col("group_a")).otherwise(F.col("group_b")).alias("group_id"),
         F.when(a_is_smaller, F.col("group_b")).otherwise(F.col("group_a")).alias("larger"),
-        F.least("load_a", "load_b").alias("load"),
+        F.least("a_load", "b_load").alias("load"),
     )
+    return stage(ordered)
 
 
 def shared_ids(ordered_pairs: DataFrame, listings: DataFrame, loads: DataFrame) -> DataFrame:
@@ -81,16 +91,24 @@ class Overlaps:
 
     def __init__(self, requests: DataFrame, member_pages: DataFrame):
         self.requests = comparisons(requests)
-        self.pairs = community_pairs(requests)
-        # Counting fetches bounds every community's size without reading a single member.
-        self._loads = key_loads(member_pages, ["group_id"], API_PAGE_SIZE)
-        named = self.pairs.select(F.explode(F.array(*PAIR)).alias("group_id")).distinct()
-        self.pages = HotKeys(self._loads).join(member_pages, named, ["group_id"], "left_semi", spread_by=["fetch_id"])
+        self._loads = community_loads(member_pages)
+        self.pairs = smaller_first(community_pairs(requests), self._loads)
+        self.pages = requested_pages(member_pages, self.pairs)
 
     def ids(self) -> DataFrame:
         """``group_a, group_b, id``: each shared person once."""
         return self._shared.select(*PAIR, "id")
 
+    def sizes(self) -> DataFrame:
+        """``request_id, audience``: the number of different people in each overlap that has any."""
+        return self.per_request(self._shared.groupBy(*PAIR).agg(F.count("*").alias("audience")))
+
+    def demand(self) -> DataFrame:
+        """``id, requests``: in how many requests' overlaps each shared person is."""
+        asked = self.requests.groupBy(*PAIR).agg(F.count("*").alias("requests"))
+        people = skew_join(self.ids(), asked, PAIR, spread_by=["id"], loads=self.pairs)
+        return people.groupBy("id").agg(F.sum("requests").alias("requests"))
+
     def members(self) -> DataFrame:
         """Each shared member of ``group_a`` with the profile listed there, and its ``copies`` in ``group_b``."""
         in_a = responses.members(self.pages).select(F.col("group_id").alias("group_a"), "pos", "id", *PROFILE)
@@ -106,7 +124,7 @@ class Overlaps:
     def per_request(self, rows: DataFrame) -> DataFrame:
         """Replace the pair of ``rows`` by the ``request_id`` of every request that names it."""
         values = [name for name in rows.columns if name not in PAIR]
-        return grid_join(rows, self.requests, PAIR, self._ordered_pairs).select("request_id", *values)
+        return grid_join(rows, self.requests, PAIR, self.pairs).select("request_id", *values)
 
     def top_cities(self, k: int = audience.TOP_VALUES) -> DataFrame:
         """``request_id, city_name, place, n``: where the pairings of each overlap live."""
@@ -128,14 +146,10 @@ class Overlaps:
         lift = (F.col("shared") / F.col("total_shared")) / (F.col("members") / F.col("total_members"))
         return self.per_request(cities.select(*PAIR, "city_name", "members", "shared", lift.alias("lift")))
 
-    @cached_property
-    def _ordered_pairs(self) -> DataFrame:
-        return smaller_first(self.pairs, self._loads)
-
     @cached_property
     def _shared(self) -> DataFrame:
-        listings = responses.member_ids(self.pages).groupBy("group_id", "id").agg(F.count("*").alias("copies"))
-        return stage(shared_ids(self._ordered_pairs, listings, self._loads))
+        listings = responses.members(self.pages).groupBy("group_id", "id").agg(F.count("*").alias("copies"))
+        return stage(shared_ids(self.pairs, listings, self._loads))
 
 
 def _audience_key(group: str, shared_with: str | None = None) -> Column:

@@ -104,15 +104,15 @@ def progress(albums: DataFrame, photo_pages: DataFrame) -> DataFrame:
     The running count is taken over pages, not photos, and pages are spread out again before they expand.
     """
     page = [*ALBUM, "page_offset"]
-    lengths = responses.current_pages(photo_pages.withColumn("items", F.array_size("items")), ALBUM)
-    earlier = F.sum("items").over(Window.partitionBy(*ALBUM).orderBy("page_offset")) - F.col("items")
+    lengths = responses.current_pages(photo_pages, ALBUM, photos=F.array_size("items"))
+    earlier = F.sum("photos").over(Window.partitionBy(*ALBUM).orderBy("page_offset")) - F.col("photos")
     n, size = F.col("earlier") + F.col("index") + 1, F.col("size")
     return (
-        lengths.where(F.col("items") > 0)
+        lengths.where(F.col("photos") > 0)
         .withColumn("earlier", earlier)
         .join(albums, ALBUM)
         .repartition(*page)
-        .withColumn("index", F.explode(F.sequence(F.lit(0).cast("long"), F.col("items") - 1)))
+        .withColumn("index", F.explode(F.sequence(F.lit(0).cast("long"), F.col("photos") - 1)))
         .select(
             *ALBUM,
             (F.col("page_offset") + F.col("index")).alias("pos"),

@@ -39,6 +39,8 @@ def running_total(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
 
     Slices are summed in parallel; only one subtotal per slice is ever brought together.
     """
+    if not by:
+        return running_total(rows.withColumn("_all", F.lit(0)), ["_all"], order, weight).drop("_all")
     sliced = stage(ordered_slices(rows, [*by, *order]))
     group = Window.partitionBy(*by)
     offsets = (

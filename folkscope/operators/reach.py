@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.functions.profiles import city_name
-from folkscope.operators.overlap import PAIR, attach_to_sides, community_pairs, comparisons
-from folkscope.operators.skew import skew_join
+from folkscope.operators.overlap import PAIR, community_pairs, comparisons, smaller_first
+from folkscope.operators.skew import key_loads, skew_join
 from folkscope.workspace import stage
 
 # Sketches of 2^14 entries have a standard error under 1%, and take at most 8 KiB (HLL) or 256 KiB (theta).
@@ -22,29 +22,34 @@ def reach_by_city(members: DataFrame) -> DataFrame:
     cities = members.groupBy(city_name(F.col("city_title")).alias("city_name")).agg(
         F.count("*").alias("memberships"), F.hll_sketch_agg("id", SKETCH_BITS).alias("sketch")
     )
-    return cities.rollup("city_name").agg(
-        F.sum("memberships").alias("memberships"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("people")
-    )
+    overall = cities.agg(F.sum("memberships").alias("memberships"), F.hll_union_agg("sketch").alias("sketch"))
+    both = cities.unionByName(overall.fillna(0), allowMissingColumns=True)
+    return both.select("city_name", "memberships", F.hll_sketch_estimate("sketch").alias("people"))
 
 
-def community_sketches(member_ids: DataFrame) -> DataFrame:
+def community_sketches(members: DataFrame) -> DataFrame:
     """``group_id, sketch``: a theta sketch of each community, exact until it outgrows its fixed size."""
-    return member_ids.groupBy("group_id").agg(F.theta_sketch_agg("id", SKETCH_BITS).alias("sketch"))
+    return members.groupBy("group_id").agg(F.theta_sketch_agg("id", SKETCH_BITS).alias("sketch"))
 
 
 def estimate_overlaps(requests: DataFrame, sketches: DataFrame) -> DataFrame:
-    """``request_id, reach, shared``: the people in either and in both communities, from sketches alone."""
+    """``request_id, reach, shared``: the people in either and in both communities, from sketches alone.
+
+    A pair carries its smaller sketch to the larger, so a much-requested giant's is never shuffled per pair.
+    """
+    sizes = sketches.select("group_id", F.length("sketch").alias("load"))
+    pairs = sketched = smaller_first(community_pairs(requests), sizes)
+    for side, name in (("group_id", "one"), ("larger", "other")):
+        named = sketches.select("group_id", "sketch").toDF(side, name)
+        sketched = skew_join(sketched, named, [side], "left", spread_by=PAIR, loads=key_loads(pairs, [side]))
 
-    def size(sketch: Column) -> Column:
+    def size(sketch: Column | str) -> Column:
         return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0))
 
-    either = F.coalesce(F.theta_union("a_sketch", "b_sketch", SKETCH_BITS), "a_sketch", "b_sketch")
-    both = F.theta_intersection("a_sketch", "b_sketch")
-    estimates = attach_to_sides(community_pairs(requests), sketches, "sketch")
-    estimates = estimates.select(*PAIR, size(either).alias("reach"), size(both).alias("shared"))
-    return skew_join(comparisons(requests), estimates, PAIR, spread_by=["request_id"]).select(
-        "request_id", "reach", F.least("shared", "reach").alias("shared")
-    )
+    shared = F.least(size(F.theta_intersection("one", "other")), size("one"), size("other"))
+    estimates = sketched.select(*PAIR, (size("one") + size("other")).alias("listed"), shared.alias("shared"))
+    answered = skew_join(comparisons(requests), estimates, PAIR, spread_by=["request_id"])
+    return answered.select("request_id", (F.col("listed") - F.col("shared")).alias("reach"), "shared")
 
 
 def greedy_cover(memberships: DataFrame, picks: int = 10) -> DataFrame:

@@ -34,9 +34,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def shuffled_if_large(rows: DataFrame) -> DataFrame:
-    """Keep the optimizer from broadcasting a large side of a join that it takes for small."""
-    return rows if fits_broadcast(rows) else rows.hint("merge")
+def _join_small(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Broadcast a side that :func:`fits_broadcast`, unless ``rows`` are smaller still: then Spark chooses."""
+    return rows.join(F.broadcast(small) if input_bytes(small) < input_bytes(rows) else small, list(keys), how)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -46,6 +46,12 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if splits < cores / 2 else scan
 
 
+def task_count(rows: DataFrame, input_bytes_each: int) -> int:
+    """How many tasks ``rows`` deserve: at least one per core, and at most the session's shuffle partitions."""
+    wanted = max(input_bytes(rows) // input_bytes_each, rows.sparkSession.sparkContext.defaultParallelism)
+    return min(wanted, _settings(rows).numShufflePartitions())
+
+
 def key_loads(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame:
     """``keys`` and ``load``: the total ``weight`` of each key's rows."""
     return rows.groupBy(*keys).agg(F.sum(F.lit(weight)).alias("load"))
@@ -101,7 +107,7 @@ class HotKeys:
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A salted join cannot keep unmatched rows of its copied side: {how!r}")
         if fits_broadcast(other):
-            return rows.join(other, list(keys), how)
+            return _join_small(rows, other, keys, how)
         copies = self.replicate(other, keys).hint("merge")
         return self.split(rows, keys, spread_by).join(copies, [*keys, *self.salts()], how).drop(SALT)
 
@@ -143,7 +149,7 @@ def grid_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], loads: Dat
     are made by a grid of tasks.
     """
     if fits_broadcast(other):
-        return rows.join(other, list(keys))
+        return _join_small(rows, other, keys, "inner")
     down = HotKeys(key_loads(rows, keys) if loads is None else loads.select(*keys, "load"), ROWS_PER_GRID_SHARD)
     across = HotKeys(key_loads(other, keys), ROWS_PER_GRID_SHARD)
     left = across.replicate(down.split(rows, keys, rows.columns, "_row"), keys, "_column")

@@ -51,7 +51,7 @@ def overlap_city_lift(spark: SparkSession, source: str) -> DataFrame:
 def overlap_size_approx(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save a small sketch of every community as ``sketches``, and answer the requests from those alone."""
     tables = Tables(spark, source)
-    sketches = reach.community_sketches(responses.member_ids(tables.read("member_pages")))
+    sketches = reach.community_sketches(responses.members(tables.read("member_pages")))
     return reach.estimate_overlaps(tables.read("run_requests"), Output.at(spark, output).write("sketches", sketches))
 
 

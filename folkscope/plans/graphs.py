@@ -46,11 +46,12 @@ class OverlapGraphs:
         return friendships.with_isolated(self.people, self.edges, PAIR)
 
     def save(self, output: Output) -> None:
-        """Save the CSV ``edge_list``, and ``audience``: everybody, with the ``error`` of the unreadable."""
+        """Save the CSV ``edge_list``, and the ``unreadable`` people with their ``error``, null if never tried."""
+        unreadable = self.people.where(~F.col("readable")).select(*PAIR, "id", "error")
         path = output.path(EDGE_LIST)
         concurrently(
             output.spark,
-            lambda: output.write("audience", self.per_request(self.people.drop("listed"))),
+            lambda: output.write("unreadable", self.per_request(unreadable)),
             lambda: graph_files.write_edges(self.per_request(self.edge_rows()), REQUEST, path, "overwrite"),
         )
 
@@ -104,18 +105,15 @@ def community_comparison_run(
         return graph_files.publish_graph(edge_rows, REQUEST, folder)
 
     reports, graph = concurrently(spark, lambda: folder.write_all(cohort_reports(overlaps, as_of)), publish)
-    return _run_summary(reports["report"], folder.read("audience"), **graph)
+    counted = {"unread": folder.read("unreadable"), "edges": graph["edges"], "vertices": graph["nodes"]}
+    return _run_summary(reports["report"], overlaps, counted)
 
 
-def _run_summary(report: DataFrame, audience: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def _run_summary(report: DataFrame, overlaps: Overlaps, counted: dict[str, DataFrame]) -> DataFrame:
     sizes = (F.max(F.when(F.col("cohort") == name, F.col("n"))).alias(f"{name}_members") for name in COHORTS)
-    summary = report.groupBy(*REQUEST).agg(*sizes)
-    for rows, counts in (
-        (audience, [F.count("*").alias("audience"), F.count_if(~F.col("readable")).alias("unread")]),
-        (edges, [F.count("*").alias("edges")]),
-        (nodes, [F.count("*").alias("vertices")]),
-    ):
-        summary = summary.join(rows.groupBy(*REQUEST).agg(*counts), REQUEST, "left")
+    summary = report.groupBy(*REQUEST).agg(*sizes).join(overlaps.sizes(), REQUEST, "left")
+    for name, rows in counted.items():
+        summary = summary.join(rows.groupBy(*REQUEST).agg(F.count("*").alias(name)), REQUEST, "left")
     return summary.fillna(0)
 
 

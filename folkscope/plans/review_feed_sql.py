@@ -22,10 +22,10 @@ WITH {SCORED},
 stacked AS (
     SELECT review_id, unnest(['mark', 'positive', 'neutral', 'negative', 'result']) AS name,
            unnest([mark, positive, neutral, negative, result]) AS value
-    FROM scored)
+    FROM (SELECT * FROM scored UNION ALL BY NAME SELECT NULL AS review_id))
 SELECT a.name AS col_a, b.name AS col_b, count(a.value + b.value) AS n,
        nullif(corr(a.value, b.value), 'NaN'::DOUBLE) AS r
-FROM stacked a JOIN stacked b USING (review_id) GROUP BY a.name, b.name"""
+FROM stacked a JOIN stacked b ON a.review_id IS NOT DISTINCT FROM b.review_id GROUP BY a.name, b.name"""
 
 CONFUSION = f"""
 WITH {SCORED},

@@ -8,7 +8,7 @@ from operator import or_
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folkscope.operators.skew import skew_join
@@ -54,10 +54,13 @@ class ChangeTable:
     fold: Fold
     max_deltas: int = 16
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose key columns equal a row of ``matching``, picked before folding."""
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or those whose key columns equal a row of ``matching`` and meet ``where``.
+
+        Rows are picked before they are folded, and ``where`` also skips the files that it rules out.
+        """
         live = self._live(self._commits())
-        rows = self._scan(live)
+        rows = self._scan(live) if where is None else self._scan(live).where(where)
         if live and matching is not None:
             spread_by = rows.drop(*matching.columns).columns[:1]
             rows = skew_join(rows, matching.distinct(), matching.columns, "left_semi", spread_by=spread_by)

@@ -6,7 +6,7 @@ exploded. A page holds at most 1,000 items, so a giant community or album is spr
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.operators.ranking import latest
@@ -17,10 +17,11 @@ FRIEND_LIST_LIMIT = 10_000
 ALBUM = ["owner_id", "album_id"]
 
 
-def current_pages(pages: DataFrame, listing: Sequence[str]) -> DataFrame:
-    """The newest fetch that did not fail, for each page of each ``listing``."""
-    landed = pages.where(F.col("items").isNotNull()).select(*listing, "page_offset", "fetch_id", "items")
-    return latest(landed, [*listing, "page_offset"], "fetch_id")
+def current_pages(pages: DataFrame, listing: Sequence[str], **contents: Column) -> DataFrame:
+    """The newest fetch that did not fail, for each page of each ``listing``, with the named ``contents``."""
+    page = [*listing, "page_offset"]
+    landed = pages.where(F.col("items").isNotNull()).withColumns(contents)
+    return latest(landed.select(*page, "fetch_id", *contents), page, "fetch_id")
 
 
 def failed_pages(pages: DataFrame) -> DataFrame:
@@ -28,15 +29,30 @@ def failed_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("items").isNull()).drop("items").distinct()
 
 
-def _listed_items(pages: DataFrame, listing: Sequence[str]) -> DataFrame:
-    items = current_pages(pages, listing).select("*", F.posexplode("items").alias("index", "item"))
-    return items.select(*listing, (F.col("page_offset").cast("long") + F.col("index")).alias("pos"), "item")
+def _listed_items(pages: DataFrame, listing: Sequence[str], **fields: Column) -> DataFrame:
+    """One row per item with its ``pos`` in the listing. Each field is given as an array over a page's items.
+
+    Fields cross the shuffle as separate arrays, so one that a query does not use is never even read.
+    """
+    first, *others = fields
+    items = current_pages(pages, listing, **fields).select("*", F.posexplode(first).alias("index", "value"))
+    return items.select(
+        *listing,
+        (F.col("page_offset").cast("long") + F.col("index")).alias("pos"),
+        F.col("value").alias(first),
+        *(F.get(name, "index").alias(name) for name in others),
+    )
 
 
 def member_items(member_pages: DataFrame) -> DataFrame:
     """Every listed item, with or without an id: ``group_id, pos, id, sex, bdate, city_title``."""
-    return _listed_items(member_pages, ["group_id"]).select(
-        "group_id", "pos", "item.id", "item.sex", "item.bdate", F.col("item.city.title").alias("city_title")
+    return _listed_items(
+        member_pages,
+        ["group_id"],
+        id=F.col("items.id"),
+        sex=F.col("items.sex"),
+        bdate=F.col("items.bdate"),
+        city_title=F.col("items.city.title"),
     )
 
 
@@ -45,19 +61,9 @@ def members(member_pages: DataFrame) -> DataFrame:
     return member_items(member_pages).where(F.col("id").isNotNull())
 
 
-def member_id_pages(member_pages: DataFrame) -> DataFrame:
-    """The current member pages with ids as their items. The profile fields are never read."""
-    return current_pages(member_pages.withColumn("items", F.col("items.id")), ["group_id"])
-
-
-def member_ids(member_pages: DataFrame) -> DataFrame:
-    """``group_id, id`` of every member, repeats included."""
-    return member_id_pages(member_pages).select("group_id", F.explode("items").alias("id")).dropna()
-
-
 def memberships(member_pages: DataFrame) -> DataFrame:
     """``group_id, id`` of every member, once."""
-    return member_ids(member_pages).distinct()
+    return members(member_pages).select("group_id", "id").distinct()
 
 
 def _current_lists(friend_lists: DataFrame, limit: int) -> DataFrame:
@@ -100,13 +106,12 @@ def photos(photo_pages: DataFrame) -> DataFrame:
 
     Size variants are picked by their position alone; their dimensions are never compared.
     """
-    urls = F.col("item.sizes.url")
-    return _listed_items(photo_pages, ALBUM).select(
-        *ALBUM,
-        "pos",
-        F.coalesce(F.array_size(urls), F.lit(0)).alias("variants"),
-        F.try_element_at(urls, F.lit(1)).alias("first_url"),
-        F.try_element_at(urls, F.lit(-1)).alias("last_url"),
+    return _listed_items(
+        photo_pages,
+        ALBUM,
+        variants=F.transform("items", lambda photo: F.coalesce(F.array_size(photo.sizes), F.lit(0))),
+        first_url=F.transform("items", lambda photo: F.try_element_at(photo.sizes, F.lit(1)).url),
+        last_url=F.transform("items", lambda photo: F.try_element_at(photo.sizes, F.lit(-1)).url),
     )
 
 

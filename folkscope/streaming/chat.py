@@ -1,6 +1,6 @@
 """Jobs over the stream of chat messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.operators import messages
@@ -101,7 +101,7 @@ class ChatSessions(StreamJob):
 
     def apply(self, batch: DataFrame, batch_key: str) -> None:
         new = stage(self.grouped.unseen(batch))
-        before = self.sessions.read(matching=new.select("user_id")).drop("weight")
+        before = self.sessions.read(matching=new.select("user_id"), where=self._within_reach(new)).drop("weight")
         pieces = messages.session_pieces(new, self.router, self.gap_seconds)
         after = messages.merge_sessions(before.unionByName(pieces), self.gap_seconds)
         changes = after.withColumn("weight", F.lit(1)).unionByName(before.withColumn("weight", F.lit(-1)))
@@ -110,3 +110,8 @@ class ChatSessions(StreamJob):
 
     def result(self) -> DataFrame:
         return messages.session_report(self.sessions.read())
+
+    def _within_reach(self, new: DataFrame) -> Column:
+        """Rules out the sessions that ended too long before the batch's earliest message to be extended."""
+        (earliest,) = new.agg(F.min(F.unix_seconds("sent_at")) - self.gap_seconds).first()
+        return F.col("last.sent_at") >= F.timestamp_seconds(F.lit(earliest).cast("long"))

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folkscope.operators.overlap import PAIR, Overlaps, attach_to_sides, shared_ids, smaller_first
+from folkscope.operators import overlap
+from folkscope.operators.overlap import PAIR
 from folkscope.operators.ranking import latest
 from folkscope.operators.skew import key_loads, skew_join
 from folkscope.sources import responses
@@ -36,20 +37,20 @@ class OverlapSizes(StreamJob):
         self.listings = ChangeTable(spark, output.path("listings"), LISTING, summed(MEMBER_KEY))
         fold = summed(["request_id"], keep_zeros=True)
         self.sizes = ChangeTable(spark, output.path("overlap_sizes"), SIZES, fold, max_deltas=0)
-        self.requests = requests
+        self.requests = overlap.comparisons(requests)
+        self.pairs = overlap.community_pairs(requests)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.select(*PAGE_KEY, "fetch_id", F.col("items.id").alias("items"))
 
     def apply(self, batch: DataFrame, batch_key: str) -> None:
-        overlaps = Overlaps(self.requests, batch)
-        pages = stage(self._newer_pages(overlaps.pages))
+        pages = stage(self._newer_pages(overlap.requested_pages(batch, self.pairs)))
         added, removed = (
             pages.select("group_id", F.explode(items).alias("id"), F.lit(sign).alias("copies"))
             for items, sign in (("items", 1), ("replaced", -1))
         )
         moves = stage(self.listings.fold(added.union(removed).dropna()))
-        self.sizes.merge(self._size_changes(overlaps, moves), batch_key)
+        self.sizes.merge(self._size_changes(moves), batch_key)
         self.listings.merge(moves, batch_key)
         self.pages.merge(pages.drop("replaced"), batch_key)
 
@@ -61,13 +62,13 @@ class OverlapSizes(StreamJob):
         stored = self.pages.read(matching=fetches.select(*PAGE_KEY))
         stored = stored.withColumnsRenamed({"fetch_id": "stored_fetch_id", "items": "replaced"})
         return (
-            responses.current_pages(fetches, ["group_id"])
+            responses.current_pages(fetches, ["group_id"], items=F.col("items"))
             .join(stored, PAGE_KEY, "left")
             .where(F.col("stored_fetch_id").isNull() | (F.col("fetch_id") > F.col("stored_fetch_id")))
             .drop("stored_fetch_id")
         )
 
-    def _size_changes(self, overlaps: Overlaps, moves: DataFrame) -> DataFrame:
+    def _size_changes(self, moves: DataFrame) -> DataFrame:
         """Count each moved person twice, as they are now with sign 1 and as they were with sign -1."""
         before = self.listings.read(matching=moves.select("id"))
         after = self.listings.fold(before.unionByName(moves))
@@ -76,7 +77,7 @@ class OverlapSizes(StreamJob):
         signed = stage(now.unionByName(then))
         people = signed.groupBy("group_id").agg(F.sum("id.sign").alias("people"))
         loads = key_loads(signed, ["group_id"])
-        shared = shared_ids(smaller_first(overlaps.pairs, loads), signed, loads)
+        shared = overlap.shared_ids(overlap.smaller_first(self.pairs, loads), signed, loads)
         shared = shared.groupBy(*PAIR).agg(F.sum("id.sign").alias("shared"))
-        pairs = attach_to_sides(overlaps.pairs, people, "people").join(shared, PAIR, "left").fillna(0)
-        return skew_join(overlaps.requests, pairs, PAIR, spread_by=["request_id"]).drop(*PAIR)
+        pairs = overlap.attach_to_sides(self.pairs, people, "people").join(shared, PAIR, "left").fillna(0)
+        return skew_join(self.requests, pairs, PAIR, spread_by=["request_id"]).drop(*PAIR)

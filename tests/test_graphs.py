@@ -68,7 +68,7 @@ def test_second_run_reuses_saved_edges_and_doubles_nothing(spark, made_up_tables
     assert saved.columns == ["request_id", "user_id", "friend_id"]
     assert saved.where("user_id < friend_id").isEmpty()
     assert saved.where("friend_id = -1").count() == sum(value == 0 for *_, value in published["nodes"]) > 0
-    assert ("profile is closed",) in rows_of(output.read("audience").where("NOT readable"), "error")
+    assert ("profile is closed",) in rows_of(output.read("unreadable"), "error")
 
     shutil.copy(Path(made_up_tables, "member_pages.parquet"), tmp_path)
     second = graphs.community_comparison_run(spark, str(tmp_path), output.folder, reuse_edges=True, requests=requests)
