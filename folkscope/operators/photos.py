@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from folkscope.functions import urls
 from folkscope.functions.numeric import percent
 from folkscope.operators.ranking import latest
-from folkscope.operators.skew import HotKeys, key_loads, skew_join
+from folkscope.operators.skew import HotKeys, fits_broadcast, key_loads, skew_join
 from folkscope.sources import responses
 from folkscope.sources.responses import ALBUM
 from folkscope.sources.schemas import API_PAGE_SIZE
 
 PHOTO = [*ALBUM, "pos"]
+FILE = [*ALBUM, "file_name"]
 
 
 @dataclass(frozen=True)
@@ -64,35 +65,37 @@ def _successful(fetches: DataFrame) -> DataFrame:
 
 
 def with_fetches(photos: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add the ``fetch_id`` of the newest download of each ``url`` that brought bytes; null if none did."""
-    newest = _successful(fetches).groupBy("url").agg(F.max("fetch_id").alias("fetch_id"))
-    return skew_join(photos, newest, ["url"], "left", spread_by=PHOTO)
+    """Add ``fetch_id`` and ``bytes`` of the newest download of each ``url`` that succeeded; null if none did."""
+    sizes = _successful(fetches).select("url", "fetch_id", F.length("content").cast("long").alias("bytes"))
+    return skew_join(photos, latest(sizes, ["url"], "fetch_id"), ["url"], "left", spread_by=PHOTO)
 
 
-def stored_files(fetched_manifest: DataFrame, fetches: DataFrame) -> DataFrame:
-    """One row per path with its ``bytes`` and ``content``; of photos with one path, the last wins.
+def files_to_store(fetched_manifest: DataFrame) -> DataFrame:
+    """The photos that end up as files: of the successful ones with the same path, the last."""
+    return latest(fetched_manifest.where(F.col("fetch_id").isNotNull()), FILE, "pos")
 
-    Which download becomes which file is settled on narrow rows, so the images are shuffled just once.
+
+def with_content(files: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Add the ``content`` of each file's ``fetch_id``.
+
+    Which download becomes which file was settled on narrow rows, so the images are shuffled just once.
     Only an image that very many files share, such as a placeholder, is copied to several tasks.
     """
-    files = latest(fetched_manifest.where(F.col("fetch_id").isNotNull()), [*ALBUM, "file_name"], "pos")
-    images = _successful(fetches).select("fetch_id", "content").dropDuplicates(["fetch_id"])
-    popular = HotKeys(key_loads(fetched_manifest, ["fetch_id"]))
+    if fits_broadcast(files):
+        fetches = fetches.join(F.broadcast(files), "fetch_id", "left_semi")
+    images = fetches.select("fetch_id", "content").dropna().dropDuplicates(["fetch_id"])
+    popular = HotKeys(key_loads(files, ["fetch_id"]))
     ordinary = images.hint("merge").join(files.join(popular.loads, "fetch_id", "left_anti"), "fetch_id")
     shared_files, shared_images = (rows.join(popular.loads, "fetch_id", "left_semi") for rows in (files, images))
-    shared = popular.join(shared_files, shared_images, ["fetch_id"], spread_by=["path"])
-    return (
-        ordinary.unionByName(shared)
-        .select(*ALBUM, "file_name", "path", "url", F.length("content").cast("long").alias("bytes"), "content")
-        .sortWithinPartitions(*ALBUM, "file_name")
-    )
+    return ordinary.unionByName(popular.join(shared_files, shared_images, ["fetch_id"], spread_by=FILE))
 
 
-def archive_totals(albums: DataFrame, fetched_manifest: DataFrame, files: DataFrame) -> DataFrame:
+def archive_totals(albums: DataFrame, fetched_manifest: DataFrame) -> DataFrame:
     """Per album: its ``declared`` size, the photos ``listed`` and ``failed``, and its ``files`` and ``bytes``."""
     photos = fetched_manifest.groupBy(*ALBUM).agg(
         F.count("*").alias("listed"), F.count_if(F.col("fetch_id").isNull()).alias("failed")
     )
+    files = files_to_store(fetched_manifest)
     stored = files.groupBy(*ALBUM).agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
     declared = albums.select(*ALBUM, F.col("size").cast("long").alias("declared"))
     return declared.join(photos, ALBUM, "left").join(stored, ALBUM, "left").fillna(0)

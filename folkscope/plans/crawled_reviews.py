@@ -34,7 +34,7 @@ def score_crawl(
     titles, loads = films.select("film_id", "film"), key_loads(reviews, ["film_id"])
     titled = skew_join(scored, titles, ["film_id"], spread_by=REVIEW_KEY, loads=loads)
     columns = [*REVIEW_KEY, "film", "title", "text", *NUMERIC_COLUMNS]
-    review_csv.write_reviews(titled.select(*columns), output.path(SCORED_REVIEWS), "overwrite")
+    review_csv.write_reviews(titled.select(*columns), output.next_version(SCORED_REVIEWS))
     return review_csv.read_reviews(output.spark, output.path(SCORED_REVIEWS))
 
 

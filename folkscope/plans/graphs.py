@@ -48,11 +48,11 @@ class OverlapGraphs:
     def save(self, output: Output) -> None:
         """Save the CSV ``edge_list``, and the ``unreadable`` people with their ``error``, null if never tried."""
         unreadable = self.people.where(~F.col("readable")).select(*PAIR, "id", "error")
-        path = output.path(EDGE_LIST)
+        path = output.next_version(EDGE_LIST)
         concurrently(
             output.spark,
             lambda: output.write("unreadable", self.per_request(unreadable)),
-            lambda: graph_files.write_edges(self.per_request(self.edge_rows()), REQUEST, path, "overwrite"),
+            lambda: graph_files.write_edges(self.per_request(self.edge_rows()), REQUEST, path),
         )
 
 

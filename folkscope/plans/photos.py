@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from folkscope.functions.urls import album_folder
 from folkscope.operators import downloads, photos
 from folkscope.operators.photos import PHOTO, SINGLE_ALBUM, WHOLE_OWNER, Flow
+from folkscope.session import concurrently
 from folkscope.sources import image_files, responses
 from folkscope.sources.output import Output
 from folkscope.sources.responses import ALBUM
+from folkscope.sources.stores import ImageArchive
 from folkscope.sources.tables import Tables
 from folkscope.workspace import stage
 
+FILES = "files"
+
 
 def _refs(tables: Tables, links: DataFrame | None = None) -> DataFrame:
     return photos.album_refs(tables.read("run_requests") if links is None else links)
@@ -23,8 +27,12 @@ def archive(tables: Tables, refs: DataFrame, flow: Flow, output: Output) -> Data
     fetches = tables.read("photo_fetches")
     manifest = stage(photos.with_fetches(photos.manifest(albums, tables.read("photo_pages"), flow), fetches))
     failed = manifest.where(F.col("fetch_id").isNull()).select(*PHOTO, "url")
-    saved = output.write_all({"files": photos.stored_files(manifest, fetches), "failed_photos": failed})
-    return photos.archive_totals(albums, manifest, saved["files"])
+    concurrently(
+        output.spark,
+        lambda: ImageArchive(output.spark, output.path(FILES)).add(photos.files_to_store(manifest), fetches),
+        lambda: output.write("failed_photos", failed),
+    )
+    return photos.archive_totals(albums, manifest)
 
 
 def album_download(
@@ -67,8 +75,8 @@ def owner_photo_archive(
 
 def unpack_archive(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the archive in ``source`` out as image files in album folders, and log each file in ``unpacked``."""
-    folder = Output.at(spark, output)
-    return folder.write("unpacked", image_files.write_images(Output(spark, source).read("files"), folder.folder))
+    files, folder = ImageArchive(spark, Output(spark, source).path(FILES)).read(), Output.at(spark, output)
+    return folder.write("unpacked", image_files.write_images(files, folder.folder))
 
 
 def album_refs(spark: SparkSession, source: str) -> DataFrame:

@@ -35,11 +35,11 @@ def _clean_texts(spark: SparkSession, source: str) -> DataFrame:
 
 def reviews_csv_roundtrip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the reviews as the CSV dataset ``reviews`` and load them again. Missing strings become empty."""
-    tables, path = Tables(spark, source), Output.at(spark, output).path("reviews")
+    tables, folder = Tables(spark, source), Output.at(spark, output)
     titles, loads = tables.read("films").select("film_id", "film"), key_loads(tables.read("review_feed"), ["film_id"])
     titled = skew_join(_reviews(spark, source), titles, ["film_id"], "left", spread_by=REVIEW, loads=loads)
-    review_csv.write_reviews(titled.select(*REVIEW, "film", "title", "text", "mark"), path, "overwrite")
-    return review_csv.read_reviews(spark, path, review_csv.EXPORTED_REVIEWS).fillna("")
+    review_csv.write_reviews(titled.select(*REVIEW, "film", "title", "text", "mark"), folder.next_version("reviews"))
+    return review_csv.read_reviews(spark, folder.path("reviews"), review_csv.EXPORTED_REVIEWS).fillna("")
 
 
 def review_text_clean(spark: SparkSession, source: str) -> DataFrame:

@@ -1,32 +1,22 @@
 """Upserts into plain Parquet, which cannot change a row in place."""
 
-import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folkscope.operators.skew import skew_join
-from folkscope.workspace import find_paths
+from folkscope.sources import versions
+from folkscope.workspace import read_folders
 
 Fold = Callable[[DataFrame], DataFrame]
 
 SNAPSHOT, DELTA = "snapshot", "delta"
 
 
-class _Commit(NamedTuple):
-    path: str
-    number: str
-    kind: str
-    batch_key: str
-    attempt: str
-
-
 def summed(keys: Sequence[str], keep_zeros: bool = False) -> Fold:
     """A fold that adds up all other columns per key, and forgets a key once they are all zero."""
 
@@ -42,10 +32,9 @@ def summed(keys: Sequence[str], keep_zeros: bool = False) -> Fold:
 class ChangeTable:
     """A table kept as a snapshot and the batches of changes since, which ``fold`` reduces to current rows.
 
-    Every merge writes a new numbered folder that counts only once it is complete, so a stopped run leaves
-    the table as it was. A merge costs as much as its batch, until ``max_deltas`` have piled up and are
-    folded into a new snapshot. With ``max_deltas`` 0 the newest folder is always the whole table, which
-    any Parquet reader can open. There must be one writer at a time. Nothing is deleted: see :meth:`superseded`.
+    Every merge writes one of :mod:`folkscope.sources.versions`, so a stopped run leaves the table as it
+    was. A merge writes only its batch, until ``max_deltas`` have piled up and are folded into a new
+    snapshot. With ``max_deltas`` 0 the current version is always the whole table, for any Parquet reader.
     """
 
     spark: SparkSession
@@ -59,8 +48,10 @@ class ChangeTable:
 
         Rows are picked before they are folded, and ``where`` also skips the files that it rules out.
         """
-        live = self._live(self._commits())
-        rows = self._scan(live) if where is None else self._scan(live).where(where)
+        live = self._live()
+        rows = read_folders(self.spark, self.schema, live)
+        if where is not None:
+            rows = rows.where(where)
         if live and matching is not None:
             spread_by = rows.drop(*matching.columns).columns[:1]
             rows = skew_join(rows, matching.distinct(), matching.columns, "left_semi", spread_by=spread_by)
@@ -68,31 +59,16 @@ class ChangeTable:
 
     def merge(self, changes: DataFrame, batch_key: str | None = None) -> None:
         """Apply ``changes``, unless the last merge already did so under the same ``batch_key``."""
-        commits = self._commits()
-        if commits and commits[-1].batch_key == batch_key:
+        live = self._live()
+        if live and batch_key in versions.labels_of(live[-1]):
             return
-        live = self._live(commits)
         kind = DELTA if 0 < len(live) <= self.max_deltas else SNAPSHOT
-        stored = self._scan(live if kind == SNAPSHOT else [])
-        number = int(commits[-1].number) + 1 if commits else 0
-        writer = self.fold(stored.unionByName(changes)).to(stored.schema).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.path}/{number:012d}.{kind}.{batch_key or 'batch'}.{uuid4().hex}"
-        )
-
-    def superseded(self) -> list[str]:
-        """The folders that a newer snapshot has replaced, which a retention job may remove."""
-        commits = self._commits()
-        return [commit.path for commit in commits[: len(commits) - len(self._live(commits))]]
-
-    def _commits(self) -> list[_Commit]:
-        folders = map(posixpath.dirname, find_paths(self.spark, f"{self.path}/*/_SUCCESS"))
-        return [_Commit(folder, *posixpath.basename(folder).split(".")) for folder in folders]
-
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
-        return commits[max((i for i, commit in enumerate(commits) if commit.kind == SNAPSHOT), default=0) :]
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
-        return rows if commits else rows.limit(0)
+        stored = read_folders(self.spark, self.schema, live if kind == SNAPSHOT else [])
+        rows = self.fold(stored.unionByName(changes)).to(stored.schema)
+        versions.writer(rows).parquet(versions.upcoming(self.spark, self.path, kind, batch_key or "batch"))
+
+    def _live(self) -> list[str]:
+        """The newest snapshot and the deltas after it."""
+        folders = versions.complete(self.spark, self.path)
+        snapshots = [index for index, folder in enumerate(folders) if SNAPSHOT in versions.labels_of(folder)]
+        return folders[max(snapshots, default=0) :]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folkscope.functions.clock import utc_date
-from folkscope.workspace import find_paths
+from folkscope.workspace import find_paths, read_folders
 
 
 @dataclass(frozen=True)
@@ -52,5 +52,4 @@ class DailyTable:
         return find_paths(self.spark, f"{self.path}/day=*")
 
     def _scan(self, partitions: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*partitions)
-        return rows if partitions else rows.limit(0)
+        return read_folders(self.spark, self.schema, partitions)

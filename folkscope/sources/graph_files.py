@@ -9,15 +9,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from folkscope.operators import friendships
 from folkscope.operators.friendships import EDGE
+from folkscope.sources import versions
 from folkscope.sources.output import Output
 
 # In an edge file, a row (id, -1) only declares a vertex, and a row (-1, -1) means nothing.
 PLACEHOLDER = -1
 
 
-def write_edges(edge_rows: DataFrame, by: Sequence[str], path: str, mode: str = "errorifexists") -> None:
-    """Save edge rows as CSV with a header."""
-    edge_rows.select(*by, *EDGE).fillna(PLACEHOLDER, ["friend_id"]).write.mode(mode).csv(path, header=True)
+def write_edges(edge_rows: DataFrame, by: Sequence[str], path: str) -> None:
+    """Save edge rows in a new folder, as CSV with a header."""
+    versions.writer(edge_rows.select(*by, *EDGE).fillna(PLACEHOLDER, ["friend_id"])).csv(path, header=True)
 
 
 def read_edges(spark: SparkSession, by: Sequence[str], *paths: str) -> DataFrame:
@@ -28,7 +29,8 @@ def read_edges(spark: SparkSession, by: Sequence[str], *paths: str) -> DataFrame
     """
     wanted = [*by, *EDGE]
 
-    def read(path: str) -> DataFrame:
+    def read(dataset: str) -> DataFrame:
+        path = versions.current(spark, dataset)
         header = spark.read.csv(path, header=True, inferSchema=False).schema
         schema = StructType([StructField(c.name, LongType()) if c.name in wanted else c for c in header])
         return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST").select(*wanted)

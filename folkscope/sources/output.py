@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from folkscope.session import concurrently
+from folkscope.sources import versions
 from folkscope.workspace import new_folder
 
 
 @dataclass(frozen=True)
 class Output:
-    """Named datasets under ``folder``. A rerun replaces the datasets it writes and touches nothing else."""
+    """Named datasets under ``folder``. A rerun replaces a dataset by publishing its next version."""
 
     spark: SparkSession
     folder: str
@@ -22,17 +23,22 @@ class Output:
         return cls(spark, folder or new_folder(spark, "output"))
 
     def path(self, name: str) -> str:
-        """Where the dataset ``name`` lies."""
+        """The folder of the dataset ``name``, which holds its versions."""
         return f"{self.folder}/{name}"
 
-    def read(self, name: str) -> DataFrame:
-        """A Parquet dataset that an earlier run wrote."""
-        return self.spark.read.parquet(self.path(name))
+    def next_version(self, name: str) -> str:
+        """Where to write what will replace the dataset."""
+        return versions.upcoming(self.spark, self.path(name))
+
+    def read(self, name: str, file_format: str = "parquet") -> DataFrame:
+        """The current version of a dataset."""
+        return self.spark.read.load(versions.current(self.spark, self.path(name)), file_format)
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Save ``rows`` and return the saved dataset."""
-        rows.write.format(file_format).mode("overwrite").save(self.path(name))
-        return self.spark.read.schema(rows.schema).format(file_format).load(self.path(name))
+        version = self.next_version(name)
+        versions.writer(rows).save(version, file_format)
+        return self.spark.read.load(version, file_format, rows.schema)
 
     def write_all(self, datasets: dict[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:
         """:meth:`write` several datasets side by side."""

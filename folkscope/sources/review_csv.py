@@ -4,6 +4,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folkscope.sources import versions
+
 SCORED_REVIEWS = (
     "film_id bigint, page int, pos int, film string, title string, text string, mark int, "
     "positive double, neutral double, negative double, result int"
@@ -24,9 +26,9 @@ DIALECT = {
 ROWS_PER_FILE = 100_000
 
 
-def write_reviews(reviews: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Save reviews with a header and no index column."""
-    reviews.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).mode(mode).csv(path)
+def write_reviews(reviews: DataFrame, path: str) -> None:
+    """Save reviews in a new folder, with a header and no index column."""
+    versions.writer(reviews).options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_reviews(spark: SparkSession, path: str, schema: str = SCORED_REVIEWS) -> DataFrame:
@@ -36,4 +38,4 @@ def read_reviews(spark: SparkSession, path: str, schema: str = SCORED_REVIEWS) -
     given a spelling of its own, so it gets one that no text has.
     """
     options = {**DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": uuid4().hex}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**options).csv(versions.current(spark, path))

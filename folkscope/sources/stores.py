@@ -1,21 +1,26 @@
-"""The stored tables that batches of new responses keep current: profiles and review scores."""
+"""The stored tables that batches of new responses keep current: profiles, review scores and images."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folkscope.operators import profiles
+from folkscope.operators import photos, profiles
 from folkscope.operators.ranking import latest
 from folkscope.operators.sentiment import CLASSES, Scorer
 from folkscope.sources import responses
 from folkscope.sources.change_table import ChangeTable
+from folkscope.workspace import find_paths, read_folders, stage
 
 SCORE_COLUMNS = ["review_id", "revision", "film_id", "mark", *CLASSES, "result"]
 SCORE_SCHEMA = (
     "review_id bigint, revision int, film_id bigint, mark int, "
     "positive double, neutral double, negative double, result int"
 )
+FILE_SCHEMA = (
+    "owner_id bigint, album_id bigint, file_name string, path string, url string, fetch_id bigint, "
+    "bytes bigint, stored_at timestamp, content binary"
+)
 
 
 class ProfileStore:
@@ -60,3 +65,27 @@ class ScoreStore:
     def read(self) -> DataFrame:
         """``review_id, revision, film_id, mark, positive, neutral, negative, result``."""
         return self.table.read()
+
+
+class ImageArchive:
+    """Image bytes by owner, album and file name, in a Parquet table that grows with every run.
+
+    A run adds only the files that are new or have a newer download, so repeating it, or an interrupted
+    one, stores nothing twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def add(self, files: DataFrame, fetches: DataFrame) -> None:
+        """Store the rows of :func:`folkscope.operators.photos.files_to_store` with their bytes."""
+        stored = self.read()
+        missing = stage(files.join(stored, [*photos.FILE, "fetch_id"], "left_anti"))
+        rows = photos.with_content(missing, fetches).withColumn("stored_at", F.current_timestamp())
+        rows.select(*stored.columns).sortWithinPartitions(*photos.FILE).write.mode("append").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """One row per file, with the bytes that were stored last."""
+        rows = read_folders(self.spark, FILE_SCHEMA, find_paths(self.spark, self.path))
+        return latest(rows, photos.FILE, "stored_at")

@@ -60,6 +60,12 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(glob) or [])
 
 
+def read_folders(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
+    """The rows of some Parquet folders. With none, the optimizer knows the result to be empty."""
+    rows = spark.read.schema(schema).parquet(*folders)
+    return rows if folders else rows.limit(0)
+
+
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -12,7 +12,7 @@ from folkscope.operators import friendships
 from folkscope.operators.components import components
 from folkscope.operators.layout import layout
 from folkscope.plans import graphs
-from folkscope.sources import graph_files
+from folkscope.sources import graph_files, versions
 from folkscope.sources.tables import Tables
 from tests.frames import frame, rows_of
 
@@ -62,9 +62,9 @@ def test_files_that_disagree_under_one_path_fail_instead_of_shifting_columns(spa
 def test_second_run_reuses_saved_edges_and_doubles_nothing(spark, made_up_tables, output, tmp_path):
     requests = Tables(spark, made_up_tables).read("run_requests").where("group_a = 'giant'")
     first = rows_of(graphs.community_comparison_run(spark, made_up_tables, output.folder, requests=requests))
-    published = {name: rows_of(spark.read.json(output.path(name))) for name in ("nodes", "edges")}
+    published = {name: rows_of(output.read(name, "json")) for name in ("nodes", "edges")}
 
-    saved = spark.read.csv(output.path("edge_list"), header=True, inferSchema=True)
+    saved = spark.read.csv(versions.current(spark, output.path("edge_list")), header=True, inferSchema=True)
     assert saved.columns == ["request_id", "user_id", "friend_id"]
     assert saved.where("user_id < friend_id").isEmpty()
     assert saved.where("friend_id = -1").count() == sum(value == 0 for *_, value in published["nodes"]) > 0
@@ -73,7 +73,7 @@ def test_second_run_reuses_saved_edges_and_doubles_nothing(spark, made_up_tables
     shutil.copy(Path(made_up_tables, "member_pages.parquet"), tmp_path)
     second = graphs.community_comparison_run(spark, str(tmp_path), output.folder, reuse_edges=True, requests=requests)
     assert rows_of(second) == first
-    assert {name: rows_of(spark.read.json(output.path(name))) for name in published} == published
+    assert {name: rows_of(output.read(name, "json")) for name in published} == published
     assert output.read("report").count() == 3 * len(first)
 
 

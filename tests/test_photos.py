@@ -8,6 +8,7 @@ from folkscope.plans import crawl as crawl_jobs
 from folkscope.plans import photos as photo_jobs
 from folkscope.plans import photos_sql
 from folkscope.sources import image_files
+from folkscope.sources.stores import FILE_SCHEMA, ImageArchive
 from folkscope.sources.tables import Tables
 from tests.compare import run_sql
 from tests.frames import frame, rows_of
@@ -35,7 +36,7 @@ def test_last_successful_photo_of_a_name_is_stored_with_its_newest_bytes(spark,
     log += [(4, "y/a.jpg", None), (5, "z/a.jpg", None), (6, "x/empty.jpg", b"")]
     fetches = frame(spark, "fetch_id bigint, url string, content binary", log)
     manifest = photos.with_fetches(photos.manifest(album, pages, photos.SINGLE_ALBUM), fetches)
-    assert rows_of(photos.stored_files(manifest, fetches), "path", "content") == [
+    assert rows_of(photos.with_content(photos.files_to_store(manifest), fetches), "path", "content") == [
         ("saved/album-7_42/a.jpg", b"new"),
         ("saved/album-7_42/empty.jpg", b""),
     ]
@@ -54,6 +55,15 @@ def test_rerun_leaves_one_copy_and_the_archive_unpacks_into_folders(spark, made_
     assert all(Path(tmp_path, "images", file.path).read_bytes() == file.content for file in stored if file.file_name)
 
 
+def test_archive_keeps_earlier_files_and_takes_newer_downloads(spark, as_if_large, output):
+    archive = ImageArchive(spark, output.path("files"))
+    fetches = frame(spark, "fetch_id bigint, content binary", [(1, b"blank"), (1, b"blank"), (2, b"real")])
+    for files in ({f"{number}.jpg": 1 for number in range(30)}, {"0.jpg": 2, "1.jpg": 1}):
+        rows = [{"owner_id": 1, "album_id": 1, "file_name": name, "fetch_id": fetch} for name, fetch in files.items()]
+        archive.add(frame(spark, FILE_SCHEMA, rows).drop("content"), fetches)
+    assert rows_of(archive.read().groupBy("content").count()) == [(b"blank", 29), (b"real", 1)]
+
+
 def test_image_files_stay_inside_their_folder_and_read_back(spark, tmp_path):
     files = [("saved/album-7_42/a b.jpg.gz", b"1"), ("saved/album-7_42/..", b"2")]
     files += [("saved/album1_1/" + "long" * 100, b"3")]

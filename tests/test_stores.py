@@ -49,6 +49,14 @@ def test_stored_revisions_are_not_scored_again(spark, made_up_tables, output):
     assert [seen > 0 for seen in model.sentences_seen] == [True, True, False, True]
 
 
+def test_rerun_replaces_a_dataset_and_a_failed_one_leaves_it_readable(spark, output):
+    output.write("numbers", spark.range(5))
+    output.write("numbers", spark.range(2))
+    with pytest.raises(SparkRuntimeException, match="lost midway"):
+        output.write("numbers", spark.range(3).select(F.raise_error("lost midway").cast("long").alias("id")))
+    assert rows_of(output.read("numbers")) == [(0,), (1,)]
+
+
 @pytest.fixture
 def counters(spark, output):
     return ChangeTable(spark, output.path("counters"), "key string, n bigint", summed(["key"]), max_deltas=2)
@@ -60,9 +68,8 @@ def test_deltas_are_folded_into_a_snapshot(spark, counters):
         counters.merge(frame(spark, counters.schema, [change]))
     assert rows_of(counters.read()) == [("b", 5), ("c", 1)]
     assert rows_of(counters.read(matching=frame(spark, "key string", [("b",), ("b",)]))) == [("b", 5)]
-    superseded = {Path(path).name for path in counters.superseded()}
-    assert len(superseded) == 3
-    assert superseded.isdisjoint(Path(file).parent.name for file in counters.read().inputFiles())
+    in_use = {tuple(Path(file).parent.name.split(".")[:2]) for file in counters.read().inputFiles()}
+    assert in_use == {("v000000004", "snapshot"), ("v000000005", "delta")}
 
 
 def test_failed_merge_changes_nothing_and_a_repeated_one_counts_once(spark, counters):
