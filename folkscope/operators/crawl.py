@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from folkscope.functions.numeric import whole_quotient
 from folkscope.functions.profiles import FEMALE, MALE, UNKNOWN_CITY, birth_date, city_name
+from folkscope.operators import responses
 from folkscope.operators.overlap import PAIR, Overlaps
-from folkscope.sources import responses
-from folkscope.sources.responses import ALBUM
-from folkscope.sources.schemas import API_PAGE_SIZE, REVIEW_PAGE_SIZE
+from folkscope.operators.responses import ALBUM, API_PAGE_SIZE, REVIEW_PAGE_SIZE
 
 LANDED, FAILED, MISSING = "landed", "failed", "missing"
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from folkscope.functions import urls
 from folkscope.functions.clock import micros_between, utc_hour
-from folkscope.sources.responses import ALBUM
+from folkscope.operators.responses import ALBUM
 
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 # An estimated quantile is off by at most one part in this many of the ranks.

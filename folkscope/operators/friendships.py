@@ -2,7 +2,7 @@
 
 Many graphs share one table, told apart by the columns ``by``. A graph is held as *edge rows*
 ``user_id, friend_id``: each friendship once with the larger id first, and a null ``friend_id`` to declare
-a vertex. ``lists`` are the rows of :func:`folkscope.sources.responses.friend_sets`.
+a vertex. ``lists`` are the rows of :func:`folkscope.operators.responses.friend_sets`.
 """
 
 from collections.abc import Sequence
@@ -113,10 +113,10 @@ def isolated(people: DataFrame, edges: DataFrame, by: Sequence[str]) -> DataFram
     return people.where("readable").join(vertices(edges, by), [*by, "id"], "left_anti")
 
 
-def with_isolated(people: DataFrame, edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The edge rows of the whole graph: its ``edges`` and its friendless readable people."""
-    friendless = isolated(people, edges, by).select(*by, F.col("id").alias("user_id"))
-    return edges.select(*by, *EDGE).unionByName(friendless, allowMissingColumns=True)
+def with_vertices(edges: DataFrame, people: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Edge rows that hold ``edges`` and declare each ``id`` of ``people``."""
+    declared = people.select(*by, F.col("id").alias("user_id"))
+    return edges.select(*by, *EDGE).unionByName(declared, allowMissingColumns=True)
 
 
 def adjacency(edge_rows: DataFrame, by: Sequence[str]) -> DataFrame:

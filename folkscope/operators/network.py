@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from folkscope.functions.numeric import pairs_among
 from folkscope.functions.profiles import FEMALE, MALE, UNKNOWN_AGE, UNKNOWN_CITY
 from folkscope.operators import friendships
 from folkscope.operators.friendships import EDGE
+from folkscope.operators.multilevel import MAX_TASK_EDGES
 from folkscope.operators.ranking import running_total
 from folkscope.operators.skew import SALT, HotKeys, task_count, with_group_size
 from folkscope.workspace import stage
@@ -89,6 +91,10 @@ class Routes:
         self.close()
         self._arcs = self._cached(remaining)
 
+    def from_sources(self, values: DataFrame) -> DataFrame:
+        """Every arc ``id, neighbor``, with the ``values`` of its source where it has any."""
+        return self._join(values, "left").drop(SALT)
+
     def close(self) -> None:
         """Release the cache."""
         self._arcs.unpersist()
@@ -99,7 +105,7 @@ class Routes:
 
     def _cached(self, arcs: DataFrame) -> DataFrame:
         cached = arcs.repartition(self._partitions, *self._keys).sortWithinPartitions(*self._keys).persist()
-        cached.count()
+        self.size = cached.count()
         return cached
 
 
@@ -199,7 +205,9 @@ def hops(network: Network, source_id: int | None = None) -> DataFrame:
     """``id, source_id, hops``: everybody's distance from one person, by default the best connected.
 
     The search goes level by level. In an undirected graph a new level can only repeat the two before it,
-    so it is never compared with everybody reached so far. ``hops`` is null where there is no path.
+    so it is never compared with everybody reached so far. Every few levels the arcs already crossed are
+    dropped, and once the rest is small, its long thin chains are walked in a task instead of by one job
+    per step. ``hops`` is null where there is no path.
     """
     if source_id is None:
         best = F.min_by("id", F.struct(-F.col("degree"), "id"))
@@ -213,8 +221,29 @@ def hops(network: Network, source_id: int | None = None) -> DataFrame:
             level, previous = stage(found), level
             if level.isEmpty():
                 break
+            numbered = level.withColumn("hops", F.lit(distance))
             if distance % LEVELS_PER_PRUNING == 0:
                 reached = stage(reached.hint("rebalance"))
                 routes.drop_sources(reached.select("id"))
-            reached = reached.union(level.withColumn("hops", F.lit(distance)))
+                if routes.size <= MAX_TASK_EDGES:
+                    rest = routes.from_sources(numbered).groupBy().applyInArrow(_walk_on, reached.schema)
+                    reached = reached.union(stage(rest))
+                    break
+            reached = reached.union(numbered)
     return network.degrees.join(reached, "id", "left").select("id", source.alias("source_id"), "hops")
+
+
+def _walk_on(arcs: pa.Table) -> pa.Table:
+    """Continue a search through a small remainder of arcs, from the sources that already have ``hops``."""
+    neighbors, distances = {}, {}
+    for arc in arcs.to_pylist():
+        neighbors.setdefault(arc["id"], []).append(arc["neighbor"])
+        if arc["hops"] is not None:
+            distances[arc["id"]] = arc["hops"]
+    queue = list(distances)
+    for person in queue:
+        for friend in neighbors[person]:
+            if friend in neighbors and friend not in distances:
+                distances[friend] = distances[person] + 1
+                queue.append(friend)
+    return pa.table({"id": pa.array(distances.keys(), pa.int64()), "hops": pa.array(distances.values(), pa.int32())})

@@ -5,16 +5,14 @@ community of a pair is looked up in the larger, so a giant named by many request
 """
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.functions.profiles import city_name
-from folkscope.operators import audience
+from folkscope.operators import audience, responses
+from folkscope.operators.responses import API_PAGE_SIZE
 from folkscope.operators.skew import HotKeys, grid_join, key_loads, skew_join, with_group_total
-from folkscope.sources import responses
-from folkscope.sources.schemas import API_PAGE_SIZE
 from folkscope.workspace import stage
 
 PAIR = ["group_a", "group_b"]
@@ -87,13 +85,15 @@ def shared_ids(ordered_pairs: DataFrame, listings: DataFrame, loads: DataFrame)
 
 
 class Overlaps:
-    """The overlaps that ``requests`` ask for, among the communities of ``member_pages``."""
+    """The overlaps that ``requests`` ask for, found once on ids alone and staged."""
 
     def __init__(self, requests: DataFrame, member_pages: DataFrame):
+        loads = community_loads(member_pages)
+        pairs = smaller_first(community_pairs(requests), loads)
         self.requests = comparisons(requests)
-        self._loads = community_loads(member_pages)
-        self.pairs = smaller_first(community_pairs(requests), self._loads)
-        self.pages = requested_pages(member_pages, self.pairs)
+        self.pages = requested_pages(member_pages, pairs)
+        listings = responses.members(self.pages).groupBy("group_id", "id").agg(F.count("*").alias("copies"))
+        self._shared = stage(shared_ids(pairs, listings, loads))
 
     def ids(self) -> DataFrame:
         """``group_a, group_b, id``: each shared person once."""
@@ -101,12 +101,12 @@ class Overlaps:
 
     def sizes(self) -> DataFrame:
         """``request_id, audience``: the number of different people in each overlap that has any."""
-        return self.per_request(self._shared.groupBy(*PAIR).agg(F.count("*").alias("audience")))
+        return self._summary_per_request(self.ids().groupBy(*PAIR).agg(F.count("*").alias("audience")))
 
     def demand(self) -> DataFrame:
         """``id, requests``: in how many requests' overlaps each shared person is."""
         asked = self.requests.groupBy(*PAIR).agg(F.count("*").alias("requests"))
-        people = skew_join(self.ids(), asked, PAIR, spread_by=["id"], loads=self.pairs)
+        people = skew_join(self.ids(), asked, PAIR, spread_by=["id"])
         return people.groupBy("id").agg(F.sum("requests").alias("requests"))
 
     def members(self) -> DataFrame:
@@ -121,15 +121,19 @@ class Overlaps:
         members = self.per_request(self.members())
         return members.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
-    def per_request(self, rows: DataFrame) -> DataFrame:
-        """Replace the pair of ``rows`` by the ``request_id`` of every request that names it."""
+    def per_request(self, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+        """Replace the pair of ``rows`` by the ``request_id`` of every request that names it.
+
+        A pair is taken to have about as many rows as in ``sized_like``, by default one per shared person.
+        """
+        loads = key_loads(self.ids() if sized_like is None else sized_like, PAIR)
         values = [name for name in rows.columns if name not in PAIR]
-        return grid_join(rows, self.requests, PAIR, self.pairs).select("request_id", *values)
+        return grid_join(rows, self.requests, PAIR, loads).select("request_id", *values)
 
     def top_cities(self, k: int = audience.TOP_VALUES) -> DataFrame:
         """``request_id, city_name, place, n``: where the pairings of each overlap live."""
         cities = self.members().withColumns({"city_name": city_name(F.col("city_title")), "n": F.col("copies")})
-        return self.per_request(audience.top_values(cities, PAIR, "city_name", k))
+        return self._summary_per_request(audience.top_values(cities, PAIR, "city_name", k))
 
     def city_lift(self) -> DataFrame:
         """``request_id, city_name, members, shared, lift``.
@@ -144,12 +148,11 @@ class Overlaps:
         in_city = ["group_a", "city_name"]
         cities = skew_join(cities, in_a, in_city, spread_by=["group_b"], loads=key_loads(shared, in_city))
         lift = (F.col("shared") / F.col("total_shared")) / (F.col("members") / F.col("total_members"))
-        return self.per_request(cities.select(*PAIR, "city_name", "members", "shared", lift.alias("lift")))
+        return self.per_request(cities.select(*PAIR, "city_name", "members", "shared", lift.alias("lift")), shared)
 
-    @cached_property
-    def _shared(self) -> DataFrame:
-        listings = responses.members(self.pages).groupBy("group_id", "id").agg(F.count("*").alias("copies"))
-        return stage(shared_ids(self.pairs, listings, self._loads))
+    def _summary_per_request(self, rows: DataFrame) -> DataFrame:
+        """:meth:`per_request` for just a few rows per pair."""
+        return skew_join(self.requests, rows, PAIR, spread_by=["request_id"]).drop(*PAIR)
 
 
 def _audience_key(group: str, shared_with: str | None = None) -> Column:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from folkscope.functions import urls
 from folkscope.functions.numeric import percent
+from folkscope.operators import responses
 from folkscope.operators.ranking import latest
+from folkscope.operators.responses import ALBUM, API_PAGE_SIZE
 from folkscope.operators.skew import HotKeys, fits_broadcast, key_loads, skew_join
-from folkscope.sources import responses
-from folkscope.sources.responses import ALBUM
-from folkscope.sources.schemas import API_PAGE_SIZE
 
 PHOTO = [*ALBUM, "pos"]
 FILE = [*ALBUM, "file_name"]

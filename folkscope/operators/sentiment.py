@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.functions import text
-from folkscope.functions.numeric import softmax
+from folkscope.functions.numeric import median_of_few, softmax
 from folkscope.operators.sentences import Splitter, split_by_punctuation
 from folkscope.operators.skew import skew_join
 
@@ -69,8 +69,9 @@ def label_reviews(reviews: DataFrame, sentence_scores: DataFrame, keys: Sequence
     """Add each class's median over a review's sentences, and the label ``result``.
 
     The medians are taken separately and need not add up to 1. A review without sentences gets nulls.
+    A group is the sentences of one text, so it is never larger than the row it came from.
     """
-    medians = sentence_scores.groupBy(*keys).agg(*(F.median(name).alias(name) for name in CLASSES))
+    medians = sentence_scores.groupBy(*keys).agg(*(median_of_few(F.col(name)).alias(name) for name in CLASSES))
     scored = reviews.join(medians.hint("merge"), list(keys), "left")
     return scored.withColumn("result", label([F.col(name) for name in CLASSES]))
 

@@ -110,12 +110,11 @@ def _linked_by_busy_people(busy: DataFrame, communities: DataFrame, k: int) -> D
     left_out = top_per_group(asking, ["group_id"], [F.desc("load"), "id"], MAX_LEFT_OUT)
     left_out = left_out.where(F.col("place") < F.greatest("bar", F.lit(2)))
     first_alike = top_per_group(communities, ["fingerprint"], ["group_id"], k + 1).select("group_id")
-    people = key_loads(busy, ["id"])
 
     def meet(askers: DataFrame, answers: DataFrame) -> DataFrame:
         askers = askers.select(F.col("group_id").alias("group_a"), "id")
         answers = answers.select(F.col("group_id").alias("group_b"), "id")
-        return grid_join(askers, answers, ["id"], people).where(F.col("group_a") != F.col("group_b")).select(*PAIR)
+        return grid_join(askers, answers, ["id"]).where(F.col("group_a") != F.col("group_b")).select(*PAIR)
 
     through_the_busiest = meet(left_out.where(F.col("place") == 1), top_per_group(busy, ["id"], ["group_id"], k + 1))
     through_the_others = meet(

@@ -146,7 +146,7 @@ def grid_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], loads: Dat
     """An inner :func:`skew_join` in which a key may be hot on either side, or on both.
 
     Each side is split by its own hot keys and copied for those of the other, so the matches of one key
-    are made by a grid of tasks.
+    are made by a grid of tasks. With true ``loads``, the copies are a small fraction of the matches.
     """
     if fits_broadcast(other):
         return _join_small(rows, other, keys, "inner")

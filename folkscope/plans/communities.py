@@ -4,10 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folkscope.operators import reach, similarity
+from folkscope.operators import reach, responses, similarity
 from folkscope.operators.overlap import Overlaps, cohort_reports
 from folkscope.plans import DEFAULT_AS_OF
-from folkscope.sources import responses
 from folkscope.sources.output import Output
 from folkscope.sources.tables import Tables
 

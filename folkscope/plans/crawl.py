@@ -4,11 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folkscope.operators import crawl, downloads
+from folkscope.operators import crawl, downloads, responses
 from folkscope.plans import DEFAULT_AS_OF
 from folkscope.plans.communities import requested_overlaps
 from folkscope.plans.photos import requested_manifest
-from folkscope.sources import responses
 from folkscope.sources.output import Output
 from folkscope.sources.review_pages import advertised_totals, extract_reviews
 from folkscope.sources.tables import Tables

@@ -1,19 +1,18 @@
 """Friendship graphs inside overlaps and inside communities, and the whole comparison run."""
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folkscope.operators import friendships
+from folkscope.operators import friendships, responses
 from folkscope.operators.components import components
 from folkscope.operators.layout import layout
 from folkscope.operators.overlap import COHORTS, PAIR, Overlaps, cohort_reports
 from folkscope.plans import DEFAULT_AS_OF
 from folkscope.plans.communities import requested_overlaps
 from folkscope.session import concurrently
-from folkscope.sources import graph_files, responses
+from folkscope.sources import graph_files
 from folkscope.sources.output import Output
 from folkscope.sources.tables import Tables
 from folkscope.workspace import stage
@@ -24,36 +23,45 @@ EDGE_LIST = "edge_list"
 
 
 class OverlapGraphs:
-    """The friendships among the people whom each requested pair of communities shares, keyed by pair."""
+    """The friendships among the people whom each requested pair of communities shares, keyed by pair.
+
+    ``edges`` has each friendship once, with ``mutual``. ``people`` has everybody in an overlap, with
+    whether their friend list could be read.
+    """
 
     def __init__(self, overlaps: Overlaps, friend_lists: DataFrame):
+        audiences = overlaps.ids()
+        lists = stage(responses.friend_sets(friendships.fetched_for(friend_lists, audiences)))
+        self.edges = stage(friendships.induced_edges(audiences, PAIR, lists))
+        self.people = friendships.with_readability(audiences, PAIR, lists)
         self.per_request = overlaps.per_request
-        self.audiences = overlaps.ids()
-        self.lists = stage(responses.friend_sets(friendships.fetched_for(friend_lists, self.audiences)))
 
-    @cached_property
-    def edges(self) -> DataFrame:
-        """Each friendship once, with ``mutual``."""
-        return stage(friendships.induced_edges(self.audiences, PAIR, self.lists))
+    def edge_rows(self) -> DataFrame:
+        """The whole graphs. Somebody unreadable is a vertex only if somebody readable lists them."""
+        return friendships.with_vertices(self.edges, self.people.where("readable"), PAIR)
 
-    @cached_property
-    def people(self) -> DataFrame:
-        """Everybody in an overlap, with whether their friend list could be read."""
-        return friendships.with_readability(self.audiences, PAIR, self.lists)
+    def isolated(self) -> DataFrame:
+        """The readable people who are on no edge."""
+        return friendships.isolated(self.people, self.edges, PAIR)
 
-    def edge_rows(self) -> DataFrame:
-        """The edges together with the readable people who are on none."""
-        return friendships.with_isolated(self.people, self.edges, PAIR)
+    def save(self, output: Output) -> dict[str, DataFrame]:
+        """Save ``edge_list`` and ``unreadable``, and publish and return ``nodes`` and ``edges``.
 
-    def save(self, output: Output) -> None:
-        """Save the CSV ``edge_list``, and the ``unreadable`` people with their ``error``, null if never tried."""
+        An unreadable person has the ``error`` of their last fetch, or null if there never was one.
+        """
+        edge_list = friendships.with_vertices(self.edges, self.isolated(), PAIR)
         unreadable = self.people.where(~F.col("readable")).select(*PAIR, "id", "error")
-        path = output.next_version(EDGE_LIST)
-        concurrently(
+        published, *_ = concurrently(
             output.spark,
+            lambda: graph_files.publish_graph(self.per_request(self.edge_rows()), REQUEST, output),
+            lambda: graph_files.write_edges(self.per_request(edge_list), REQUEST, output.next_version(EDGE_LIST)),
             lambda: output.write("unreadable", self.per_request(unreadable)),
-            lambda: graph_files.write_edges(self.per_request(self.edge_rows()), REQUEST, path),
         )
+        return published
+
+
+def _republish(edge_files: str, output: Output) -> dict[str, DataFrame]:
+    return graph_files.publish_graph(stage(graph_files.read_edges(output.spark, REQUEST, edge_files)), REQUEST, output)
 
 
 def requested_graphs(spark: SparkSession, source: str) -> OverlapGraphs:
@@ -68,15 +76,12 @@ def load_friends(spark: SparkSession, source: str) -> DataFrame:
 
 def publish_saved_graph(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish ``nodes`` and ``edges`` from the saved edge files in ``source``, without reading friend lists."""
-    edge_rows = graph_files.read_edges(spark, REQUEST, source)
-    return graph_files.publish_graph(edge_rows, REQUEST, Output.at(spark, output))["nodes"]
+    return _republish(source, Output.at(spark, output))["nodes"]
 
 
 def friend_graph_build(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build each request's friendship graph, save its ``edge_list``, and publish ``nodes`` and ``edges``."""
-    folder = Output.at(spark, output)
-    requested_graphs(spark, source).save(folder)
-    return publish_saved_graph(spark, folder.path(EDGE_LIST), folder.folder)
+    return requested_graphs(spark, source).save(Output.at(spark, output))["nodes"]
 
 
 def community_comparison_run(
@@ -96,13 +101,11 @@ def community_comparison_run(
         raise ValueError("reuse_edges needs the output folder of an earlier run")
     tables, folder = Tables(spark, source), Output.at(spark, output)
     overlaps = Overlaps(tables.read("run_requests") if requests is None else requests, tables.read("member_pages"))
-    graphs = None if reuse_edges else OverlapGraphs(overlaps, tables.read("friend_lists"))
 
     def publish() -> dict[str, DataFrame]:
-        if graphs:
-            graphs.save(folder)
-        edge_rows = graph_files.read_edges(spark, REQUEST, folder.path(EDGE_LIST))
-        return graph_files.publish_graph(edge_rows, REQUEST, folder)
+        if reuse_edges:
+            return _republish(folder.path(EDGE_LIST), folder)
+        return OverlapGraphs(overlaps, tables.read("friend_lists")).save(folder)
 
     reports, graph = concurrently(spark, lambda: folder.write_all(cohort_reports(overlaps, as_of)), publish)
     counted = {"unread": folder.read("unreadable"), "edges": graph["edges"], "vertices": graph["nodes"]}
@@ -126,20 +129,19 @@ def overlap_friend_edges(spark: SparkSession, source: str) -> DataFrame:
 def isolated_members(spark: SparkSession, source: str) -> DataFrame:
     """Find the readable overlap members who have no friend inside the overlap."""
     graphs = requested_graphs(spark, source)
-    alone = friendships.isolated(graphs.people, graphs.edges, PAIR)
-    return graphs.per_request(alone.select(*PAIR, "id", F.col("listed").alias("outside_friends")))
+    return graphs.per_request(graphs.isolated().select(*PAIR, "id", F.col("listed").alias("outside_friends")))
 
 
 def overlap_components(spark: SparkSession, source: str) -> DataFrame:
     """Split each overlap's friendship graph into its connected groups of friends."""
     graphs = requested_graphs(spark, source)
-    return graphs.per_request(components(stage(graphs.edge_rows()), PAIR))
+    return graphs.per_request(components(graphs.edge_rows(), PAIR))
 
 
 def friend_graph_layout(spark: SparkSession, source: str) -> DataFrame:
     """Give every vertex of each overlap's friendship graph the coordinates at which to draw it."""
     graphs = requested_graphs(spark, source)
-    return graphs.per_request(layout(stage(graphs.edge_rows()), PAIR))
+    return graphs.per_request(layout(graphs.edge_rows(), PAIR))
 
 
 def _members_and_lists(spark: SparkSession, source: str) -> list[DataFrame]:

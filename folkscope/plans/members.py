@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folkscope.functions.profiles import FEMALE
-from folkscope.operators import audience
+from folkscope.operators import audience, responses
 from folkscope.plans import DEFAULT_AS_OF
-from folkscope.sources import responses
 from folkscope.sources.output import Output
 from folkscope.sources.stores import ProfileStore
 from folkscope.sources.tables import Tables

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folkscope.functions.profiles import UNKNOWN_AGE
-from folkscope.operators import age_model, audience, network, profiles
+from folkscope.operators import age_model, audience, network, profiles, responses
 from folkscope.operators.network import Network
 from folkscope.plans import DEFAULT_AS_OF
 from folkscope.session import concurrently
-from folkscope.sources import responses
 from folkscope.sources.output import Output
 from folkscope.sources.tables import Tables
 from folkscope.workspace import stage

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folkscope.functions.urls import album_folder
-from folkscope.operators import downloads, photos
+from folkscope.operators import downloads, photos, responses
 from folkscope.operators.photos import PHOTO, SINGLE_ALBUM, WHOLE_OWNER, Flow
+from folkscope.operators.responses import ALBUM
 from folkscope.session import concurrently
-from folkscope.sources import image_files, responses
+from folkscope.sources import image_files
 from folkscope.sources.output import Output
-from folkscope.sources.responses import ALBUM
 from folkscope.sources.stores import ImageArchive
 from folkscope.sources.tables import Tables
 from folkscope.workspace import stage

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folkscope.functions.text import text_clean
-from folkscope.operators import mark_model, statistics, verdicts
+from folkscope.operators import mark_model, responses, statistics, verdicts
 from folkscope.operators.neural import OnnxClassifier
 from folkscope.operators.sentences import LearnedSplitter, split_by_punctuation
 from folkscope.operators.sentiment import CLASSES, Scorer, WordWeights, label_reviews
 from folkscope.operators.skew import key_loads, skew_join
-from folkscope.sources import responses, review_csv
+from folkscope.sources import review_csv
 from folkscope.sources.output import Output
 from folkscope.sources.stores import ScoreStore
 from folkscope.sources.tables import Tables

@@ -60,7 +60,7 @@ class ChangeTable:
     def merge(self, changes: DataFrame, batch_key: str | None = None) -> None:
         """Apply ``changes``, unless the last merge already did so under the same ``batch_key``."""
         live = self._live()
-        if live and batch_key in versions.labels_of(live[-1]):
+        if live and versions.labels_of(live[-1])[-1] == batch_key:
             return
         kind = DELTA if 0 < len(live) <= self.max_deltas else SNAPSHOT
         stored = read_folders(self.spark, self.schema, live if kind == SNAPSHOT else [])

@@ -12,12 +12,13 @@ SCORED_REVIEWS = (
 )
 EXPORTED_REVIEWS = "review_id bigint, film string, title string, text string, mark int"
 
-# RFC 4180 quoting. A fixed line separator keeps the parser from rewriting line breaks inside fields.
+# RFC 4180 quoting. Left to itself, the parser rewrites line breaks inside fields and takes NUL for an escape.
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

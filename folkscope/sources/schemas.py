@@ -4,10 +4,6 @@ In tables that start with ``fetch_id``, a later fetch of the same thing has a hi
 same id are copies. Null ``items``, ``html`` or ``content`` mean that the fetch failed.
 """
 
-# Items on a full page of the social network's listings, and on a full page of film reviews.
-API_PAGE_SIZE = 1_000
-REVIEW_PAGE_SIZE = 200
-
 SCHEMAS = {
     "run_requests": "request_id bigint, group_a string, group_b string, album_url string",
     "member_pages": (

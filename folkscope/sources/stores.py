@@ -5,10 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folkscope.operators import photos, profiles
+from folkscope.operators import photos, profiles, responses
 from folkscope.operators.ranking import latest
 from folkscope.operators.sentiment import CLASSES, Scorer
-from folkscope.sources import responses
 from folkscope.sources.change_table import ChangeTable
 from folkscope.workspace import find_paths, read_folders, stage
 

@@ -5,11 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folkscope.operators import overlap
+from folkscope.operators import overlap, responses
 from folkscope.operators.overlap import PAIR
 from folkscope.operators.ranking import latest
 from folkscope.operators.skew import key_loads, skew_join
-from folkscope.sources import responses
 from folkscope.sources.change_table import ChangeTable, summed
 from folkscope.sources.output import Output
 from folkscope.streaming.job import StreamJob

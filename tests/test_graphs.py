@@ -36,7 +36,8 @@ def test_unreadable_people_appear_only_when_a_readable_one_lists_them(spark):
     edges = friendships.induced_edges(audience, BY, lists)
     assert rows_of(edges.drop(*BY)) == [(2, 1, True), (3, 1, False), (6, 6, True)]
 
-    whole = friendships.with_isolated(friendships.with_readability(audience, BY, lists), edges, BY)
+    alone = friendships.isolated(friendships.with_readability(audience, BY, lists), edges, BY)
+    whole = friendships.with_vertices(edges, alone, BY)
     assert rows_of(friendships.degrees(whole, BY).drop(*BY)) == [(1, 2), (2, 1), (3, 1), (4, 0), (6, 1)]
 
 

@@ -26,10 +26,12 @@ def test_triangles_equal_checking_every_two_friends(spark):
     assert rows_of(network.clustering(network_of(spark, edges)), "id", "triangles") == expected
 
 
-def test_hops_follow_a_path_past_several_prunings(spark, monkeypatch):
+@pytest.mark.parametrize("length, task_edges", [(10, 0), (10, 12), (2_000, 10_000)])
+def test_hops_follow_a_long_path_by_levels_and_in_a_task(spark, monkeypatch, length, task_edges):
     monkeypatch.setattr(network, "LEVELS_PER_PRUNING", 3)
-    found = network.hops(network_of(spark, [*pairwise(range(10)), (0, 2), (50, 51)], alone=[60]), source_id=1)
-    assert dict(rows_of(found, "id", "hops")) == {n: abs(n - 1) for n in range(10)} | {50: None, 51: None, 60: None}
+    monkeypatch.setattr(network, "MAX_TASK_EDGES", task_edges)
+    found = network.hops(network_of(spark, [*pairwise(range(length)), (0, 2), (-1, -2)], alone=[-3]), source_id=1)
+    assert rows_of(found, "id", "hops") == [(n, abs(n - 1) if n >= 0 else None) for n in range(-3, length)]
 
 
 def test_scores_add_up_to_one_with_friendless_people(spark):

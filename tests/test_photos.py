@@ -4,9 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from folkscope.operators import crawl, photos
-from folkscope.plans import crawl as crawl_jobs
-from folkscope.plans import photos as photo_jobs
-from folkscope.plans import photos_sql
+from folkscope.plans import crawl, photos, photos_sql
 from folkscope.sources import image_files
 from folkscope.sources.stores import FILE_SCHEMA, ImageArchive
 from folkscope.sources.tables import Tables

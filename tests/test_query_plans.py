@@ -4,9 +4,8 @@ import re
 
 import pytest
 
-from folkscope.operators import numerals
+from folkscope.operators import numerals, responses
 from folkscope.plans import chat, members, photos, review_feed
-from folkscope.sources import responses
 from folkscope.sources.tables import Tables
 from tests.frames import plan_of
 

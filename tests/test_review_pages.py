@@ -136,12 +136,12 @@ def test_crawl_is_scored_saved_and_reported_from_the_files(spark, tables, output
 
 def test_free_text_survives_csv_for_spark_and_for_pandas(spark, tmp_path):
     dice = random.Random(1)
-    characters = ',"\\\r\n\t #a\N{ZERO WIDTH NO-BREAK SPACE}\N{LINE SEPARATOR}\N{GRINNING FACE}'
+    characters = ',"\\\r\n\t\0 #a\N{ZERO WIDTH NO-BREAK SPACE}\N{LINE SEPARATOR}\N{GRINNING FACE}'
     texts = [*odd_tables.TEXTS, *("".join(dice.choices(characters, k=dice.randrange(7))) for _ in range(3_000))]
     rows = [(number, *dice.choices(texts, k=3), dice.choice([None, -1])) for number in range(5_000)]
     path = tmp_path / "reviews"
     review_csv.write_reviews(frame(spark, review_csv.EXPORTED_REVIEWS, rows), str(path))
 
     assert rows_of(review_csv.read_reviews(spark, str(path), review_csv.EXPORTED_REVIEWS)) == rows
-    by_pandas = pd.concat(pd.read_csv(file, keep_default_na=False) for file in path.glob("*.csv"))
+    by_pandas = pd.concat(pd.read_csv(file, keep_default_na=False, engine="python") for file in path.glob("*.csv"))
     assert by_pandas.sort_values("review_id")["text"].tolist() == [row[3] or "" for row in rows]

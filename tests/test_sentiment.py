@@ -4,12 +4,11 @@ import random
 
 import pytest
 
-from folkscope.operators import mark_model
+from folkscope.operators import mark_model, responses
 from folkscope.operators.neural import OnnxClassifier
 from folkscope.operators.sentences import LearnedSplitter
 from folkscope.operators.sentiment import CLASSES, Scorer, WordWeights, label_reviews
 from folkscope.plans import review_feed
-from folkscope.sources import responses
 from folkscope.sources.tables import Tables
 from tests import by_hand, odd_tables, tiny_model
 from tests.frames import frame, rows_of
