@@ -79,7 +79,7 @@ class Routes:
         self._hubs = hubs
         self._partitions = task_count(arcs, EDGE_BYTES_PER_TASK)
         self._keys = ["id", *hubs.salts()]
-        self._arcs = self._cached(hubs.split(arcs, ["id"], ["neighbor"]))
+        self._arcs, self.size = self._cached(hubs.split(arcs, ["id"], ["neighbor"]))
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each row of ``values`` once for every neighbour of its ``id``, readdressed to that neighbour."""
@@ -89,7 +89,7 @@ class Routes:
         """Forget the arcs from ``ids``, which will send nothing more."""
         remaining = stage(self._join(ids, "left_anti"))
         self.close()
-        self._arcs = self._cached(remaining)
+        self._arcs, self.size = self._cached(remaining)
 
     def from_sources(self, values: DataFrame) -> DataFrame:
         """Every arc ``id, neighbor``, with the ``values`` of its source where it has any."""
@@ -103,10 +103,9 @@ class Routes:
         placed = self._hubs.replicate(values, ["id"]).repartition(self._partitions, *self._keys)
         return self._arcs.join(placed.hint("merge"), self._keys, how)
 
-    def _cached(self, arcs: DataFrame) -> DataFrame:
+    def _cached(self, arcs: DataFrame) -> tuple[DataFrame, int]:
         cached = arcs.repartition(self._partitions, *self._keys).sortWithinPartitions(*self._keys).persist()
-        self.size = cached.count()
-        return cached
+        return cached, cached.count()
 
 
 def _after_step(state: DataFrame, step: int, steps: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from folkscope.functions.profiles import city_name
 from folkscope.operators import audience, responses
 from folkscope.operators.responses import API_PAGE_SIZE
-from folkscope.operators.skew import HotKeys, grid_join, key_loads, skew_join, with_group_total
+from folkscope.operators.skew import HotKeys, grid_join, key_loads, shuffled, skew_join, with_group_total
 from folkscope.workspace import stage
 
 PAIR = ["group_a", "group_b"]
@@ -81,7 +81,7 @@ def shared_ids(ordered_pairs: DataFrame, listings: DataFrame, loads: DataFrame)
         for side, group in zip("ab", PAIR)
         for name in details
     )
-    return candidates.join(larger.hint("merge"), ["larger", "id"]).select(*PAIR, "id", *both_sides)
+    return candidates.join(shuffled(larger), ["larger", "id"]).select(*PAIR, "id", *both_sides)
 
 
 class Overlaps:

@@ -59,13 +59,9 @@ def manifest(albums: DataFrame, photo_pages: DataFrame, flow: Flow) -> DataFrame
     )
 
 
-def _successful(fetches: DataFrame) -> DataFrame:
-    return fetches.where(F.col("content").isNotNull())
-
-
 def with_fetches(photos: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add ``fetch_id`` and ``bytes`` of the newest download of each ``url`` that succeeded; null if none did."""
-    sizes = _successful(fetches).select("url", "fetch_id", F.length("content").cast("long").alias("bytes"))
+    sizes = fetches.select("url", "fetch_id", F.length("content").cast("long").alias("bytes")).dropna()
     return skew_join(photos, latest(sizes, ["url"], "fetch_id"), ["url"], "left", spread_by=PHOTO)
 
 

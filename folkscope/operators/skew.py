@@ -34,6 +34,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """Keep a join side from being broadcast on the optimizer's guess alone.
+
+    Where the guess is large anyway, no hint is given, so adaptive execution may still act on real sizes.
+    """
+    guess = int(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return side.hint("merge") if guess <= _settings(side).autoBroadcastJoinThreshold() else side
+
+
 def _join_small(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Broadcast a side that :func:`fits_broadcast`, unless ``rows`` are smaller still: then Spark chooses."""
     return rows.join(F.broadcast(small) if input_bytes(small) < input_bytes(rows) else small, list(keys), how)
@@ -108,7 +117,7 @@ class HotKeys:
             raise ValueError(f"A salted join cannot keep unmatched rows of its copied side: {how!r}")
         if fits_broadcast(other):
             return _join_small(rows, other, keys, how)
-        copies = self.replicate(other, keys).hint("merge")
+        copies = shuffled(self.replicate(other, keys))
         return self.split(rows, keys, spread_by).join(copies, [*keys, *self.salts()], how).drop(SALT)
 
     def _shards(self) -> Column:
@@ -155,7 +164,7 @@ def grid_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], loads: Dat
     left = across.replicate(down.split(rows, keys, rows.columns, "_row"), keys, "_column")
     right = down.replicate(across.split(other, keys, other.columns, "_column"), keys, "_row")
     salts = [*down.salts("_row"), *across.salts("_column")]
-    return left.join(right.hint("merge"), [*keys, *salts]).drop(*salts)
+    return left.join(shuffled(right), [*keys, *salts]).drop(*salts)
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, spread_by: Sequence[str]) -> DataFrame:

@@ -78,17 +78,3 @@ def report_saved_reviews(spark: SparkSession, source: str, output: str | None =
 def describe_saved_reviews(spark: SparkSession, source: str) -> DataFrame:
     """From the scored CSV files in ``source``, describe the mark, the three scores and the result."""
     return statistics.describe(review_csv.read_reviews(spark, source), NUMERIC_COLUMNS)
-
-
-def saved_reviews_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Score and save the crawled reviews, then count them by mark and by label from the saved files."""
-    folder = Output.at(spark, output)
-    review_crawl_scoring(spark, source, folder.folder)
-    return report_saved_reviews(spark, folder.path(SCORED_REVIEWS), folder.folder)
-
-
-def saved_reviews_describe(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Score and save the crawled reviews, then describe their numeric columns from the saved files."""
-    folder = Output.at(spark, output)
-    review_crawl_scoring(spark, source, folder.folder)
-    return describe_saved_reviews(spark, folder.path(SCORED_REVIEWS))

@@ -8,7 +8,8 @@ WITH {LISTINGS} SELECT user_id, pos::INT AS pos, friend_id, error FROM lists LEF
 _OVERLAP_GRAPHS = f"""{OVERLAPS}, {LISTINGS},
 inside AS (
     SELECT a.request_id, a.id, neighbor
-    FROM audience a JOIN links USING (id) JOIN audience b ON b.request_id = a.request_id AND b.id = neighbor),
+    FROM audience a JOIN links USING (id)
+    WHERE EXISTS (FROM audience b WHERE b.request_id = a.request_id AND b.id = neighbor)),
 vertices AS (SELECT request_id, id FROM audience JOIN readable USING (id) UNION SELECT request_id, id FROM inside)"""
 
 GRAPH_NODES = f"""

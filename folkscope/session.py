@@ -11,6 +11,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Shuffled pages and texts expand many times over, so even small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Iterative jobs repeat the same stages, whose generated code can then be compiled just once.

@@ -22,7 +22,7 @@ def write_edges(edge_rows: DataFrame, by: Sequence[str], path: str) -> None:
 
 
 def read_edges(spark: SparkSession, by: Sequence[str], *paths: str) -> DataFrame:
-    """The edge rows of saved files, each edge once whichever way round and however often it was saved.
+    """The edge rows of saved files, each edge once in whichever direction and however often it was saved.
 
     Columns are found by name, so an index column does no harm. Each path may have its own layout; files
     under one path must agree with each other, and reading fails if they do not.

@@ -84,8 +84,9 @@ class _Page(HTMLParser):
             self._pieces.append(data)
 
     def _offer(self, part: str, element: _Element) -> None:
-        for review in self._open_reviews:
-            review.parts.setdefault(part, element)
+        for review in reversed(self._open_reviews):
+            if review.parts.setdefault(part, element) is not element:
+                break
 
 
 def review_parts(html: str) -> list[dict]:

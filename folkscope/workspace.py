@@ -60,6 +60,12 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(glob) or [])
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark understands it, with the scheme and working folder that it may leave out."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString()
+
+
 def read_folders(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
     """The rows of some Parquet folders. With none, the optimizer knows the result to be empty."""
     rows = spark.read.schema(schema).parquet(*folders)

@@ -47,6 +47,14 @@ def test_a_hub_sends_from_many_tasks_and_the_cache_is_released(spark, as_if_larg
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
+def test_lost_cache_is_rebuilt_from_the_staged_edges(spark, as_if_large):
+    star = network_of(spark, [(leaf, 0) for leaf in range(1, 40)])
+    with star.routes() as routes:
+        before = rows_of(routes.send(star.degrees))
+        spark.catalog.clearCache()
+        assert rows_of(routes.send(star.degrees)) == before
+
+
 def test_age_comes_from_friends_then_communities_then_everybody(spark):
     known = frame(spark, "id bigint, age int", [(1, 20), (2, 22), (3, 70), (4, 40), (5, 900)])
     people = frame(spark, "id bigint, age int", [(10, 99), (11, 0), (12, 0), (13, 0)])

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pytest
@@ -65,9 +66,10 @@ def test_archive_keeps_earlier_files_and_takes_newer_downloads(spark, as_if_larg
 def test_image_files_stay_inside_their_folder_and_read_back(spark, tmp_path):
     files = [("saved/album-7_42/a b.jpg.gz", b"1"), ("saved/album-7_42/..", b"2")]
     files += [("saved/album1_1/" + "long" * 100, b"3")]
-    written = image_files.write_images(frame(spark, "path string, content binary", files), str(tmp_path))
+    root = os.path.relpath(tmp_path / "my images")
+    written = image_files.write_images(frame(spark, "path string, content binary", files), root)
     assert [error is None for _, error in written.collect()] == [True, False, False]
-    assert rows_of(image_files.read_images(spark, str(tmp_path))) == [(-7, 42, "a b.jpg.gz", b"1")]
+    assert rows_of(image_files.read_images(spark, root)) == [(-7, 42, "a b.jpg.gz", b"1")]
 
 
 def test_latency_estimates_lie_within_their_rank_error(spark, large_tables):

@@ -115,8 +115,10 @@ def test_crawl_is_scored_saved_and_reported_from_the_files(spark, tables, output
     extracted = [row for row in rows_of(crawled_reviews.reviews_extract(spark, tables)) if row[0] in titles]
     expected = [(*row[:3], titles[row[0]], *row[3:6], *by_hand.score_review(row[4], weights)) for row in extracted]
 
-    counts = rows_of(crawled_reviews.saved_reviews_report(spark, tables, output.folder))
-    described = crawled_reviews.saved_reviews_describe(spark, tables, output.folder)
+    for _ in range(2):
+        crawled_reviews.review_crawl_scoring(spark, tables, output.folder)
+    counts = rows_of(crawled_reviews.report_saved_reviews(spark, output.path("scored_reviews"), output.folder))
+    described = crawled_reviews.describe_saved_reviews(spark, output.path("scored_reviews"))
 
     saved = review_csv.read_reviews(spark, output.path("scored_reviews"))
     assert rows_of(saved) == [pytest.approx(row) for row in expected]
