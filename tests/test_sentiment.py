@@ -85,6 +85,12 @@ def test_learned_splitter_recovers_the_sentences_of_unseen_texts(spark, request,
     assert rows_of(found) == [(n, *sentence) for n, text in enumerate(unseen) for sentence in enumerate(text)]
 
 
+def test_learned_splitter_can_feed_a_neural_model(spark, model_files):
+    posts = texts(spark, *["Так хорошо, см. ниже так и так хорошо. И так плохо!"] * 5).toDF("post_id", "text")
+    scorer = Scorer(OnnxClassifier(*model_files), CLASSES, LearnedSplitter.learn(posts))
+    assert set(rows_of(scorer.sentences(posts, ["post_id"]), "sentence_pos", "tokens")) == {(0, 8), (1, 3)}
+
+
 def test_learned_split_loses_no_character(spark, tables):
     rebuilt = {}
     for review_id, _, sentence in rows_of(review_feed.sentence_split_learned(spark, tables)):
