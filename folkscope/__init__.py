@@ -1,10 +1,3 @@
 """Spark jobs for community audiences, friendship graphs, photo archives, film reviews and chat logs."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# The few helpers that run in Python workers travel with their tasks, so executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

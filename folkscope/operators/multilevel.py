@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from folkscope.operators import friendships
 from folkscope.operators.friendships import EDGE
 from folkscope.operators.skew import key_loads, skew_join
+from folkscope.session import ship_package
 from folkscope.workspace import stage
 
 MAX_TASK_EDGES = 200_000
@@ -82,6 +83,7 @@ def _contract(edges: DataFrame, parents: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _solve_in_tasks(edges: DataFrame, problem: GraphProblem, full_batches: float) -> DataFrame:
+    ship_package(edges.sparkSession)
     by, solve = list(problem.by), problem.solve
     batches = max(math.ceil(full_batches), edges.sparkSession.sparkContext.defaultParallelism)
     keys = edges.select(*by, F.col("user_id").alias("id")).schema

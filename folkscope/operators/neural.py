@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from folkscope.operators.sentiment import CLASSES, MAX_TOKENS
 from folkscope.operators.skew import task_count
+from folkscope.session import ship_package
 
 TEXT_BYTES_PER_TASK = 2**20
 # The usual input names of an exported classifier, with the field of a tokenizer's encoding that fills each.
@@ -35,6 +36,7 @@ class OnnxClassifier:
 
     def logits(self, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Run the model over Arrow batches of sentences, loading it once per task."""
+        ship_package(sentences.sparkSession)
         context = sentences.sparkSession.sparkContext
         context.addFile(self.model_path)
         context.addFile(self.tokenizer_path)

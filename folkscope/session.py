@@ -3,8 +3,11 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from pathlib import Path
+from threading import Lock
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -21,6 +24,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_shipping = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -28,6 +33,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the application's Python workers. Only the first call does anything."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), f"{package.name}-workers.zip")
+    with _shipping:
+        # A package that is not a folder came from an archive given to spark-submit, which ships that itself.
+        if package.is_dir() and not archive.exists():
+            with ZipFile(archive, "w", strict_timestamps=False) as zipped:
+                for module in sorted(package.rglob("*.py")):
+                    zipped.write(module, module.relative_to(package.parent))
+            spark.sparkContext.addPyFile(str(archive))
+
+
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent actions side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folkscope.functions import urls
+from folkscope.session import ship_package
 from folkscope.workspace import full_uri
 
 UNUSABLE_NAMES = ("", ".", "..")
@@ -20,6 +21,7 @@ def write_images(files: DataFrame, root: str) -> DataFrame:
     The files are written when the result is computed. One that cannot be written is reported and
     skipped, and a retried task only writes the same bytes again.
     """
+    ship_package(files.sparkSession)
     uri = full_uri(files.sparkSession, root).replace("s3a://", "s3://", 1)
 
     def write_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

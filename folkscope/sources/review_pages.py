@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from folkscope.functions.text import strip, text_clean
 from folkscope.operators.ranking import latest
+from folkscope.session import ship_package
 from folkscope.sources import markup
 
 PAGE = ["film_id", "page"]
@@ -39,6 +40,7 @@ def extract_reviews(review_pages: DataFrame) -> DataFrame:
 
     A review that lacks an element keeps its row, with nulls, and ``missing`` names what it lacks.
     """
+    ship_package(review_pages.sparkSession)
     parts = F.arrow_udf(_review_parts, PARTS_TYPE)("html")
     good, bad = F.col("review.good_styled"), F.col("review.bad_styled")
     lacks = {
@@ -67,6 +69,7 @@ def advertised_totals(films: DataFrame, review_pages: DataFrame) -> DataFrame:
 
     ``status`` is ``ok``, or says why there is no total: ``no_page``, ``no_counter`` or ``bad_number``.
     """
+    ship_package(review_pages.sparkSession)
     counters = _current_pages(review_pages.where(F.col("page") == 1)).select(
         *PAGE, F.arrow_udf(_counter_texts, "string")("html").alias("counter")
     )
