@@ -1,13 +1,19 @@
 """Each corpus operator applied to a whole table of a folder, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folkscope.llm import inputs
 from folkscope.llm.language import LanguageModel, identify_languages
+from folkscope.llm.minhash import near_duplicate_groups
 from folkscope.llm.mixing import mix_sources, repetition_rates
+from folkscope.llm.neighbors import VectorIndex
 from folkscope.llm.packing import BestFit, pack_documents
+from folkscope.llm.pii import PiiModel, find_personal_data
+from folkscope.llm.pii_examples import annotated_examples
 from folkscope.llm.quality import QualityModel, judge_quality
+from folkscope.llm.substrings import remove_repeated_passages
+from folkscope.llm.suffixes import remove_repeated_bytes
 from folkscope.llm.tokens import TokenLookup, count_tokens
 
 CONTEXT_TOKENS = 1024
@@ -25,6 +31,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(docs, QualityModel.fit(docs, inputs.labels(spark, folder))).drop("text")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in a repeated run of 35, and a digest of the others."""
+    cleaned = remove_repeated_passages(inputs.documents(spark, folder).select("doc_id", "text"), window=35)
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, by a model that has not seen the fifth of them that is ``held_out``."""
     docs = inputs.documents(spark, folder).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
@@ -32,6 +45,31 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.select("doc_id", "held_out", "lang_pred", "score", F.size("lang_spans").alias("n_spans"))
 
 
+def nearest_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings found for each one whose id is divisible by 50."""
+    vectors = inputs.embeddings(spark, folder)
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those that their format proves."""
+    found = find_personal_data(inputs.documents(spark, folder), PiiModel.fit(annotated_examples(spark)))
+    proven = F.filter("pii_spans", lambda span: span["proven"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(proven, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(written(proven), 256).alias("base_sha256"),
+        written(F.col("pii_spans")).alias("spans"),
+    )
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's bytes and tokens, and whether it is longer than a training sequence."""
     docs = inputs.documents(spark, folder)
@@ -39,6 +77,23 @@ def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document lie in any copy of a repeated string of 200, and a digest of the others."""
+    docs = inputs.documents(spark, folder).select("doc_id", "text")
+    return remove_repeated_bytes(docs, length=200, keep_first=False).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, at a similarity of 0.85 on five-word shingles."""
+    return near_duplicate_groups(inputs.documents(spark, folder).select("doc_id", "text"), threshold=0.85).drop("text")
+
+
 def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of every document lies in the training sequences, with a checksum of its token ids."""
     docs = inputs.documents(spark, folder)
