@@ -1,25 +1,31 @@
 """Working storage that outlives an executor: the folder named by ``spark.checkpoint.dir``."""
 
-import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+import os
+import posixpath
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+LOCAL_FOLDER_VARIABLE = "FOLKSCOPE_LOCAL_DIR"
+
 _temporary: ContextVar[list[str]] = ContextVar("temporary_stages")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one falls back on a temporary folder."""
+    """The session's checkpoint folder, which a cluster must have.
+
+    A session on one machine may instead name a folder in ``FOLKSCOPE_LOCAL_DIR``, or else uses its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="folkscope-"))
-        folder = context.getCheckpointDir()
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/folkscope-work"
     return folder.rstrip("/")
 
 
@@ -28,16 +34,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them as a Parquet table in the shared folder.
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and keep them as a Parquet table in the shared folder, for their session or ``reader``.
 
     That cuts their lineage in a way that survives a lost executor. Unlike a checkpoint, the table is
     compressed, can be read column by column, and tells later joins its true size.
     """
     path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
     _temporary.get([]).append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -54,12 +60,46 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             file_system.delete(folder, True)
 
 
+def releases_stages(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job whose result reads only what it saved, so that its staged tables can go when it returns."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with temporary_stages(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
+def ship_file(spark: SparkSession, path: str) -> str:
+    """Have Spark copy a file to every executor, and return the name under which ``SparkFiles.get`` finds it.
+
+    Spark ships each name only once, so the name is a hash of the content: a replaced file is shipped anew,
+    and files of the same name in different folders do not collide.
+    """
+    file_system, original = _locate(spark, path)
+    with closing(file_system.open(original)) as content:
+        name = spark._jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex(content) + posixpath.splitext(path)[1]
+    if not any(shipped.endswith(name) for shipped in spark.sparkContext.listFiles):
+        copy = f"{new_folder(spark, 'shipped')}/{name}"
+        files = spark._jvm.org.apache.hadoop.fs.FileUtil
+        files.copy(file_system, original, *_locate(spark, copy), False, spark._jsc.hadoopConfiguration())
+        spark.sparkContext.addFile(full_uri(spark, copy))
+    return name
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob, on any file system that the session can read."""
     file_system, glob = _locate(spark, pattern)
     return sorted(match.getPath().toString() for match in file_system.globStatus(glob) or [])
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under ``path``."""
+    file_system, folder = _locate(spark, path)
+    return file_system.getContentSummary(folder).getLength()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` as Spark understands it, with the scheme and working folder that it may leave out."""
     file_system, located = _locate(spark, path)
@@ -67,8 +107,8 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 
 def read_folders(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
-    """The rows of some Parquet folders. With none, the optimizer knows the result to be empty."""
-    rows = spark.read.schema(schema).parquet(*folders)
+    """The rows in and below some Parquet folders. With none, the optimizer knows the result to be empty."""
+    rows = spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
     return rows if folders else rows.limit(0)
 
 

@@ -10,8 +10,9 @@ from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
-def session():
+def session(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
