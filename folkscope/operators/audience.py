@@ -82,30 +82,37 @@ def top_values(members: DataFrame, by: Sequence[str], column: str, k: int = TOP_
     return top.where(F.col(column) != UNKNOWN[column]).select(*by, column, "place", "n")
 
 
-def sex_share(members: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each audience's size ``n`` and its two-way split, in which everybody not female counts as male."""
+def _head_counts(members: DataFrame) -> list[Column]:
     weight = _weight(members)
+    return [F.sum(weight).alias("n"), F.sum(F.when(F.col("sex") == FEMALE, weight).otherwise(0)).alias("female")]
+
+
+def _two_way_split() -> list[Column]:
     n, female = F.col("n"), F.col("female")
-    return (
-        members.groupBy(*by)
-        .agg(F.sum(weight).alias("n"), F.sum(F.when(F.col("sex") == FEMALE, weight).otherwise(0)).alias("female"))
-        .select(
-            "*",
-            percent(female, n, 3).alias("female_pct"),
-            (n - female).alias("male"),
-            percent(n - female, n, 3).alias("male_pct"),
-        )
-    )
+    women = [female, percent(female, n, 3).alias("female_pct")]
+    return [n, *women, (n - female).alias("male"), percent(n - female, n, 3).alias("male_pct")]
+
+
+def sex_share(members: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each audience's size ``n`` and its two-way split, in which everybody not female counts as male."""
+    return members.groupBy(*by).agg(*_head_counts(members)).select(*by, *_two_way_split())
 
 
 def summary(members: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per audience: :func:`sex_share` and the lists ``top_cities`` and ``top_ages``."""
-    report = sex_share(members, by)
-    for name, column in (("top_cities", "city_name"), ("top_ages", "age")):
-        in_order = F.sort_array(F.collect_list(F.struct("place", column)))[column]
-        listed = top_values(members, by, column).groupBy(*by).agg(in_order.alias(name))
-        report = report.join(listed, list(by), "left").withColumn(name, F.coalesce(name, F.array()))
-    return report
+    """One row per audience: :func:`sex_share` and the lists ``top_cities`` and ``top_ages`` of :func:`top_values`.
+
+    Totals, cities and ages are counted and ranked together, stacked as three grouping sets.
+    """
+    stacked = members.groupingSets([list(by), [*by, "city_name"], [*by, "age"]], *by, "city_name", "age")
+    counts = stacked.agg(F.grouping_id().alias("level"), *_head_counts(members))
+    top = top_per_group(counts, [*by, "level"], [F.desc("n"), "city_name", "age"], TOP_VALUES)
+
+    def listed(column: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col(column) != UNKNOWN[column], F.struct("place", column))))[column]
+
+    totals = (F.max(name).alias(name) for name in ("n", "female"))
+    report = top.groupBy(*by).agg(*totals, listed("city_name").alias("top_cities"), listed("age").alias("top_ages"))
+    return report.select(*by, *_two_way_split(), "top_cities", "top_ages")
 
 
 def sex_distribution(members: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from folkscope.functions.numeric import pairs_among, whole_quotient
 from folkscope.operators.ranking import top_per_group
-from folkscope.operators.skew import HotKeys, heaviest, key_loads, skew_join
+from folkscope.operators.skew import HotKeys, grid_join, key_loads
 
 EDGE = ["user_id", "friend_id"]
 
@@ -36,8 +36,12 @@ def between_two(edge_rows: DataFrame) -> DataFrame:
 
 def fetched_for(friend_lists: DataFrame, audiences: DataFrame) -> DataFrame:
     """The fetches of the friend lists of people who are in some audience."""
-    people = audiences.select(F.col("id").alias("user_id")).distinct()
-    return skew_join(friend_lists, people, ["user_id"], "left_semi", spread_by=["fetch_id"])
+    return friend_lists.join(audiences.select(F.col("id").alias("user_id")).distinct(), "user_id", "left_semi")
+
+
+def busy_people(audiences: DataFrame) -> HotKeys:
+    """The people who are in very many audiences."""
+    return HotKeys(key_loads(audiences, ["id"]), AUDIENCES_PER_SHARD)
 
 
 def undirected_edges(lists: DataFrame) -> DataFrame:
@@ -50,44 +54,51 @@ def undirected_edges(lists: DataFrame) -> DataFrame:
     )
 
 
-def induced_edges(audiences: DataFrame, by: Sequence[str], lists: DataFrame) -> DataFrame:
+def induced_edges(
+    audiences: DataFrame, by: Sequence[str], lists: DataFrame, busy: HotKeys | None = None, large: HotKeys | None = None
+) -> DataFrame:
     """The friendships with both ends in an audience, with ``mutual``. ``audiences`` lists each ``id`` once.
 
     A friendship is tried in every audience of one end and kept where the other end is found too. That
     first end is one that lists it, since lists are bounded while being listed is not, unless the lister
-    is in a great many audiences and the friend in fewer.
+    is in a great many audiences and the friend in fewer. A caller that already knows the :func:`busy_people`
+    or the ``large`` audiences saves counting them again.
     """
-    busy = HotKeys(key_loads(audiences, ["id"]), AUDIENCES_PER_SHARD)
-    edges = undirected_edges(lists)
-    for end in EDGE:
-        edges = edges.join(busy.loads.toDF(end, f"{end}_load"), end, "left").fillna(0, [f"{end}_load"])
-    lead = F.col("friend_id_load") - F.col("user_id_load")
-    user_first = (lead > 0) | ((lead == 0) & (F.col("lister") == F.col("user_id")))
+    busy, large = busy or busy_people(audiences), large or HotKeys(key_loads(audiences, by))
+    edges, user_first = undirected_edges(lists), F.col("lister") == F.col("user_id")
+    if busy.loads is not None:
+        for end in EDGE:
+            edges = edges.join(busy.loads.toDF(end, f"{end}_load"), end, "left").fillna(0, [f"{end}_load"])
+        lead = F.col("friend_id_load") - F.col("user_id_load")
+        user_first = (lead > 0) | ((lead == 0) & user_first)
     oriented = edges.select(
         F.when(user_first, F.col("user_id")).otherwise(F.col("friend_id")).alias("id"),
         F.when(user_first, F.col("friend_id")).otherwise(F.col("user_id")).alias("other"),
         "mutual",
     )
     tried = busy.join(audiences, oriented, ["id"], spread_by=by)
-
-    others = audiences.withColumnRenamed("id", "other")
-    found = skew_join(tried, others, [*by, "other"], "left_semi", spread_by=["id"], loads=_lookups(others, by, lists))
+    found = _look_up(tried, audiences.withColumnRenamed("id", "other"), by, lists, large)
     return found.select(*by, *larger_first(F.col("id"), F.col("other")), "mutual")
 
 
-def _lookups(others: DataFrame, by: Sequence[str], lists: DataFrame) -> DataFrame:
-    """About how often a much-listed member of a large audience is looked up in it."""
-    listed = key_loads(lists.select(F.explode("friends").alias("other")), ["other"])
-    popular = heaviest(listed).withColumnRenamed("load", "listers")
-    large = heaviest(key_loads(others, by))
-    return others.join(popular, "other").join(large, list(by)).withColumn("load", F.least("load", "listers"))
+def _look_up(tried: DataFrame, others: DataFrame, by: Sequence[str], lists: DataFrame, large: HotKeys) -> DataFrame:
+    """The tries whose ``other`` is in the audience. Only a much-listed member of a large one is looked up often."""
+    popular = HotKeys(key_loads(lists.select(F.explode("friends").alias("other")), ["other"]))
+    if large.loads is None or popular.loads is None:
+        return tried.join(others, [*by, "other"], "left_semi")
+    bounds = others.join(popular.loads.toDF("other", "listers"), "other").join(large.loads, list(by))
+    lookups = HotKeys(bounds.select(*by, "other", F.least("load", "listers").alias("load")))
+    return lookups.join(tried, others, [*by, "other"], "left_semi", spread_by=["id"])
 
 
-def with_readability(audiences: DataFrame, by: Sequence[str], lists: DataFrame) -> DataFrame:
+def with_readability(
+    audiences: DataFrame, by: Sequence[str], lists: DataFrame, busy: HotKeys | None = None
+) -> DataFrame:
     """Add ``readable``, the ``error`` if a fetch failed, and the number of people ``listed``."""
     readable = F.col("error").isNull().alias("readable")
     outcomes = lists.select("id", readable, "error", F.size("friends").cast("long").alias("listed"))
-    return skew_join(audiences, outcomes, ["id"], "left", spread_by=by).fillna(False, ["readable"])
+    joined = (busy or busy_people(audiences)).join(audiences, outcomes, ["id"], "left", spread_by=by)
+    return joined.fillna(False, ["readable"])
 
 
 def arcs(edge_rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -153,3 +164,11 @@ def hubs(audiences: DataFrame, by: Sequence[str], lists: DataFrame, k: int = 10)
     """``id, place, degree`` of the ``k`` members with most friends inside each audience."""
     linked = degrees(between_two(induced_edges(audiences, by, lists)), by)
     return top_per_group(linked, by, [F.desc("degree"), "id"], k).select(*by, "id", "place", "degree")
+
+
+def prospects(audiences: DataFrame, by: Sequence[str], lists: DataFrame, k: int = 10) -> DataFrame:
+    """``id, place, friends_inside`` of the ``k`` people outside each audience who have most friends in it."""
+    links = arcs(between_two(undirected_edges(lists)), [])
+    friends = grid_join(links, audiences, ["id"]).groupBy(*by, F.col("neighbor").alias("id"))
+    outside = friends.agg(F.count("*").alias("friends_inside")).join(audiences, [*by, "id"], "left_anti")
+    return top_per_group(outside, by, [F.desc("friends_inside"), "id"], k).select(*by, "id", "place", "friends_inside")

@@ -4,15 +4,17 @@ Work is done once per distinct pair of communities and handed to the requests at
 community of a pair is looked up in the larger, so a giant named by many requests is never copied.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folkscope.functions.profiles import city_name
+from folkscope.functions.profiles import age_on, city_name
 from folkscope.operators import audience, responses
 from folkscope.operators.responses import API_PAGE_SIZE
-from folkscope.operators.skew import HotKeys, grid_join, key_loads, shuffled, skew_join, with_group_total
+from folkscope.operators.sizes import guard_expanded
+from folkscope.operators.skew import HotKeys, grid_join, key_loads, skew_join, with_group_total
 from folkscope.workspace import stage
 
 PAIR = ["group_a", "group_b"]
@@ -38,25 +40,29 @@ def community_loads(member_pages: DataFrame) -> DataFrame:
 
 def requested_pages(member_pages: DataFrame, pairs: DataFrame) -> DataFrame:
     """The fetches of the communities that some pair names."""
-    named, loads = pairs.select(F.explode(F.array(*PAIR)).alias("group_id")).distinct(), community_loads(member_pages)
-    return skew_join(member_pages, named, ["group_id"], "left_semi", spread_by=["fetch_id"], loads=loads)
+    named = stage(pairs.select(F.explode(F.array(*PAIR)).alias("group_id")).distinct())
+    return member_pages.join(named, "group_id", "left_semi")
 
 
-def attach_to_sides(pairs: DataFrame, communities: DataFrame, column: str) -> DataFrame:
+def attach_to_sides(pairs: DataFrame, communities: DataFrame, column: str, hot: HotKeys | None = None) -> DataFrame:
     """Add ``column`` of each of a pair's communities as ``a_{column}`` and ``b_{column}``; null if unknown."""
-    attached = pairs
+    hot = hot or _much_named(pairs)
     for side, group in zip("ab", PAIR):
         values = communities.select(F.col("group_id").alias(group), F.col(column).alias(f"{side}_{column}"))
-        attached = skew_join(attached, values, [group], "left", spread_by=PAIR, loads=key_loads(pairs, [group]))
-    return attached
+        pairs = hot.join(pairs, values, [group], "left", spread_by=PAIR)
+    return pairs
 
 
-def smaller_first(pairs: DataFrame, loads: DataFrame) -> DataFrame:
+def _much_named(pairs: DataFrame) -> HotKeys:
+    return HotKeys.for_grid(key_loads(pairs.select(F.explode(F.array(*PAIR)).alias("group_id")), ["group_id"]))
+
+
+def smaller_first(pairs: DataFrame, loads: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each pair with its smaller community as ``group_id``, that one's ``load``, and the ``larger``.
 
     ``loads`` gives the rough size of every community. The result is staged, so joins know how small it is.
     """
-    sized = attach_to_sides(pairs.select(*PAIR), loads, "load").fillna(0)
+    sized = attach_to_sides(pairs.select(*PAIR), loads, "load", hot).fillna(0)
     a_is_smaller = F.col("a_load") <= F.col("b_load")
     ordered = sized.select(
         *PAIR,
@@ -67,41 +73,51 @@ def smaller_first(pairs: DataFrame, loads: DataFrame) -> DataFrame:
     return stage(ordered)
 
 
-def shared_ids(ordered_pairs: DataFrame, listings: DataFrame, loads: DataFrame) -> DataFrame:
+def shared_ids(pairs: DataFrame, listings: DataFrame, loads: DataFrame) -> DataFrame:
     """``group_a, group_b, id`` for each id that both communities of a pair list.
 
-    ``ordered_pairs`` come from :func:`smaller_first`. ``listings`` has one row per ``group_id, id``; any
+    ``loads`` gives the rough size of every community. ``listings`` has one row per ``group_id, id``; any
     other column of it is returned for both sides, as ``a_{column}`` and ``b_{column}``.
     """
+    much_named = _much_named(pairs)
+    ordered = smaller_first(pairs, loads, much_named).drop("load")
+    giants = HotKeys.for_grid(loads.select("group_id", "load"))
+    candidates = giants.grid_join(listings, ordered, ["group_id"], much_named)
     details = [name for name in listings.columns if name not in ("group_id", "id")]
-    candidates = grid_join(listings, ordered_pairs.drop("load"), ["group_id"], loads)
     larger = listings.withColumnsRenamed({"group_id": "larger", **{name: f"larger_{name}" for name in details}})
     both_sides = (
         F.when(F.col("larger") == F.col(group), F.col(f"larger_{name}")).otherwise(F.col(name)).alias(f"{side}_{name}")
         for side, group in zip("ab", PAIR)
         for name in details
     )
-    return candidates.join(shuffled(larger), ["larger", "id"]).select(*PAIR, "id", *both_sides)
+    return candidates.join(guard_expanded(larger), ["larger", "id"]).select(*PAIR, "id", *both_sides)
 
 
 class Overlaps:
-    """The overlaps that ``requests`` ask for, found once on ids alone and staged."""
+    """The overlaps that ``requests`` ask for, found once on ids alone and staged.
+
+    With ``profiles``, for a caller that will look at more than ids, the members are staged too, so that
+    their pages are read and reduced only once. ``large`` are the pairs that share very many people.
+    """
 
-    def __init__(self, requests: DataFrame, member_pages: DataFrame):
-        loads = community_loads(member_pages)
-        pairs = smaller_first(community_pairs(requests), loads)
+    def __init__(self, requests: DataFrame, member_pages: DataFrame, profiles: bool = False):
+        pairs = community_pairs(requests)
+        listed = responses.members(requested_pages(member_pages, comparisons(requests)))
         self.requests = comparisons(requests)
-        self.pages = requested_pages(member_pages, pairs)
-        listings = responses.members(self.pages).groupBy("group_id", "id").agg(F.count("*").alias("copies"))
-        self._shared = stage(shared_ids(pairs, listings, loads))
+        self.listed = stage(listed) if profiles else listed
+        listings = self.listed.groupBy("group_id", "id").agg(F.count("*").alias("copies"))
+        self._shared = stage(shared_ids(pairs, listings, community_loads(member_pages)))
+        self.large = HotKeys.for_grid(key_loads(self._shared, PAIR))
+        self._much_requested = HotKeys.for_grid(key_loads(self.requests, PAIR))
 
     def ids(self) -> DataFrame:
         """``group_a, group_b, id``: each shared person once."""
         return self._shared.select(*PAIR, "id")
 
-    def sizes(self) -> DataFrame:
-        """``request_id, audience``: the number of different people in each overlap that has any."""
-        return self._summary_per_request(self.ids().groupBy(*PAIR).agg(F.count("*").alias("audience")))
+    def audiences(self) -> DataFrame:
+        """Each request and its pair, with the ``audience`` of different people shared and a ``digest`` of their ids."""
+        sizes = self.ids().groupBy(*PAIR).agg(F.count("*").alias("audience"), F.bit_xor(F.xxhash64("id")).alias("digest"))
+        return self._much_requested.join(self.requests, sizes, PAIR, "left", spread_by=["request_id"]).fillna(0)
 
     def demand(self) -> DataFrame:
         """``id, requests``: in how many requests' overlaps each shared person is."""
@@ -111,7 +127,7 @@ class Overlaps:
 
     def members(self) -> DataFrame:
         """Each shared member of ``group_a`` with the profile listed there, and its ``copies`` in ``group_b``."""
-        in_a = responses.members(self.pages).select(F.col("group_id").alias("group_a"), "pos", "id", *PROFILE)
+        in_a = self.listed.select(F.col("group_id").alias("group_a"), "pos", "id", *PROFILE)
         loads = self._shared.groupBy("group_a", "id").agg(F.max("a_copies").alias("load"))
         members = grid_join(in_a, self._shared, ["group_a", "id"], loads)
         return members.select(*PAIR, "id", *PROFILE, F.col("b_copies").alias("copies"))
@@ -126,14 +142,17 @@ class Overlaps:
 
         A pair is taken to have about as many rows as in ``sized_like``, by default one per shared person.
         """
-        loads = key_loads(self.ids() if sized_like is None else sized_like, PAIR)
+        large = self.large if sized_like is None else HotKeys.for_grid(key_loads(sized_like, PAIR))
         values = [name for name in rows.columns if name not in PAIR]
-        return grid_join(rows, self.requests, PAIR, loads).select("request_id", *values)
+        return large.grid_join(rows, self.requests, PAIR, self._much_requested).select("request_id", *values)
 
     def top_cities(self, k: int = audience.TOP_VALUES) -> DataFrame:
         """``request_id, city_name, place, n``: where the pairings of each overlap live."""
-        cities = self.members().withColumns({"city_name": city_name(F.col("city_title")), "n": F.col("copies")})
-        return self._summary_per_request(audience.top_values(cities, PAIR, "city_name", k))
+        return self._top_values("city_name", city_name(F.col("city_title")), k)
+
+    def top_ages(self, as_of: date, k: int = audience.TOP_VALUES) -> DataFrame:
+        """``request_id, age, place, n``: how old the pairings of each overlap are."""
+        return self._top_values("age", age_on(F.col("bdate"), as_of), k)
 
     def city_lift(self) -> DataFrame:
         """``request_id, city_name, members, shared, lift``.
@@ -141,7 +160,7 @@ class Overlaps:
         ``lift`` is a city's share of the members that ``group_a`` shares, over its share of all of them.
         """
         city = city_name(F.col("city_title")).alias("city_name")
-        in_a = responses.members(self.pages).groupBy(F.col("group_id").alias("group_a"), city)
+        in_a = self.listed.groupBy(F.col("group_id").alias("group_a"), city)
         in_a = with_group_total(stage(in_a.agg(F.count("*").alias("members"))), ["group_a"], "members", ["city_name"])
         shared = stage(self.members().groupBy(*PAIR, city).agg(F.count("*").alias("shared")))
         cities = with_group_total(shared, PAIR, "shared", ["city_name"])
@@ -150,9 +169,9 @@ class Overlaps:
         lift = (F.col("shared") / F.col("total_shared")) / (F.col("members") / F.col("total_members"))
         return self.per_request(cities.select(*PAIR, "city_name", "members", "shared", lift.alias("lift")), shared)
 
-    def _summary_per_request(self, rows: DataFrame) -> DataFrame:
-        """:meth:`per_request` for just a few rows per pair."""
-        return skew_join(self.requests, rows, PAIR, spread_by=["request_id"]).drop(*PAIR)
+    def _top_values(self, name: str, value: Column, k: int) -> DataFrame:
+        top = audience.top_values(self.members().withColumns({name: value, "n": F.col("copies")}), PAIR, name, k)
+        return self._much_requested.join(self.requests, top, PAIR, spread_by=["request_id"]).drop(*PAIR)
 
 
 def _audience_key(group: str, shared_with: str | None = None) -> Column:
@@ -160,29 +179,33 @@ def _audience_key(group: str, shared_with: str | None = None) -> Column:
     return F.struct(F.col(group).alias("group_id"), other.alias("shared_with")).alias("audience")
 
 
-def cohort_reports(overlaps: Overlaps, as_of: date) -> dict[str, DataFrame]:
-    """The tables ``report``, ``sex_split``, ``age_histogram`` and ``city_shares``, by name.
+class Cohorts:
+    """Reports keyed by ``request_id`` and ``cohort``: ``a``, ``b`` or ``overlap``.
 
-    Each is keyed by ``request_id`` and ``cohort``: ``a``, ``b`` or ``overlap``. Members are tallied once
-    for all four, and a community is profiled once however many requests name it.
+    Members are tallied once for all reports, and a community is profiled once however many requests name it.
     """
-    whole = responses.members(overlaps.pages).select(_audience_key("group_id"), *PROFILE, F.lit(1).alias("n"))
-    shared = overlaps.members().select(_audience_key(*PAIR), *PROFILE, F.col("copies").alias("n"))
-    by = ["audience"]
-    members = audience.enrich(whole.unionByName(shared), as_of)
-    tally = stage(audience.value_counts(members, by, "sex", "age", "city_name"))
-
-    named = F.array(*(F.struct(F.lit(name).alias("cohort"), _audience_key(*of)) for name, of in COHORTS.items()))
-    cohorts = overlaps.requests.select("request_id", F.inline(named))
-    much_requested = HotKeys(key_loads(cohorts, by))
-
-    def per_cohort(rows: DataFrame, how: str = "inner") -> DataFrame:
-        return much_requested.join(cohorts, rows, by, how, spread_by=["request_id"]).drop(*by)
-
-    report = per_cohort(audience.summary(tally, by), "left").fillna(0, ["n", "female", "male"])
-    return {
-        "report": report.withColumns({name: F.coalesce(name, F.array()) for name in ("top_cities", "top_ages")}),
-        "sex_split": per_cohort(audience.sex_distribution(tally, by)),
-        "age_histogram": per_cohort(audience.age_histogram(tally, by)),
-        "city_shares": per_cohort(audience.city_shares(tally, by)),
-    }
+
+    def __init__(self, overlaps: Overlaps, as_of: date):
+        whole = overlaps.listed.select(_audience_key("group_id"), *PROFILE, F.lit(1).alias("n"))
+        shared = overlaps.members().select(_audience_key(*PAIR), *PROFILE, F.col("copies").alias("n"))
+        members = audience.enrich(whole.unionByName(shared), as_of)
+        self._tally = stage(audience.value_counts(members, ["audience"], "sex", "age", "city_name"))
+        named = F.array(*(F.struct(F.lit(name).alias("cohort"), _audience_key(*of)) for name, of in COHORTS.items()))
+        self._cohorts = overlaps.requests.select("request_id", F.inline(named))
+        self._much_requested = HotKeys(key_loads(self._cohorts, ["audience"]))
+
+    def table(self, report: Callable[[DataFrame, list[str]], DataFrame], how: str = "inner") -> DataFrame:
+        """One of the reports of :mod:`folkscope.operators.audience`, for every cohort."""
+        rows = report(self._tally, ["audience"])
+        joined = self._much_requested.join(self._cohorts, rows, ["audience"], how, spread_by=["request_id"])
+        return joined.drop("audience")
+
+    def all_tables(self) -> dict[str, DataFrame]:
+        """``report``, which has a row even for an empty cohort, and the three tables for charts, by name."""
+        report = self.table(audience.summary, "left").fillna(0, ["n", "female", "male"])
+        return {
+            "report": report.withColumns({name: F.coalesce(name, F.array()) for name in ("top_cities", "top_ages")}),
+            "sex_split": self.table(audience.sex_distribution),
+            "age_histogram": self.table(audience.age_histogram),
+            "city_shares": self.table(audience.city_shares),
+        }

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.functions.numeric import jaccard
-from folkscope.operators.overlap import PAIR, attach_to_sides, shared_ids, smaller_first
+from folkscope.operators.overlap import PAIR, attach_to_sides, shared_ids
 from folkscope.operators.ranking import running_total, top_per_group
 from folkscope.operators.skew import grid_join, key_loads, skew_join, with_group_size
 from folkscope.workspace import stage
@@ -29,7 +29,7 @@ def _fingerprint() -> Column:
 
 
 def _count_shared(pairs: DataFrame, memberships: DataFrame, loads: DataFrame) -> DataFrame:
-    shared = shared_ids(smaller_first(pairs, loads), memberships.select("group_id", "id"), loads)
+    shared = shared_ids(pairs, memberships.select("group_id", "id"), loads)
     return shared.groupBy(*PAIR).agg(F.count("*").alias("shared"))
 
 

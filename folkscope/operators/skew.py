@@ -6,6 +6,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folkscope.operators.sizes import guard_expanded, has_small_inputs, is_small_table
+
 ROWS_PER_SHARD = 20_000
 # Where both sides repeat a key, a task makes the product of two shards, so shards are smaller.
 ROWS_PER_GRID_SHARD = 1_000
@@ -15,91 +17,43 @@ MAX_SHARDS = 100_000
 SALT = "_salt"
 
 
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of the largest table that ``rows`` are made from.
-
-    This is measured, unlike the optimizer's estimate of ``rows`` themselves, which takes an exploded page
-    for one row and a join for the product of its sides.
-    """
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` are made from lies within the session's broadcast threshold."""
-    return input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
-
-
-def shuffled(side: DataFrame) -> DataFrame:
-    """Keep a join side from being broadcast on the optimizer's guess alone.
-
-    Where the guess is large anyway, no hint is given, so adaptive execution may still act on real sizes.
-    """
-    guess = int(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return side.hint("merge") if guess <= _settings(side).autoBroadcastJoinThreshold() else side
-
-
-def _join_small(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Broadcast a side that :func:`fits_broadcast`, unless ``rows`` are smaller still: then Spark chooses."""
-    return rows.join(F.broadcast(small) if input_bytes(small) < input_bytes(rows) else small, list(keys), how)
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a table that is stored in too few pieces to keep the cores busy. A large one is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = input_bytes(scan) / _settings(scan).filesMaxPartitionBytes()
-    return scan.repartition(cores) if splits < cores / 2 else scan
-
-
-def task_count(rows: DataFrame, input_bytes_each: int) -> int:
-    """How many tasks ``rows`` deserve: at least one per core, and at most the session's shuffle partitions."""
-    wanted = max(input_bytes(rows) // input_bytes_each, rows.sparkSession.sparkContext.defaultParallelism)
-    return min(wanted, _settings(rows).numShufflePartitions())
-
-
 def key_loads(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame:
     """``keys`` and ``load``: the total ``weight`` of each key's rows."""
     return rows.groupBy(*keys).agg(F.sum(F.lit(weight)).alias("load"))
 
 
-def heaviest(loads: DataFrame, above: int | None = None) -> DataFrame:
-    """The keys whose load exceeds ``above``, by default one shard's, marked for broadcast.
-
-    At most ``MAX_HOT_KEYS`` are listed, which bounds the broadcast. The list only steers where rows are
-    processed: a key that misses it holds under one part in ``MAX_HOT_KEYS`` of the load, and is joined whole.
-    """
-    keys = [name for name in loads.columns if name != "load"]
-    heavy = loads.where(F.col("load") > (above or ROWS_PER_SHARD)).select(*keys, "load")
-    return F.broadcast(heavy.orderBy(F.desc("load"), *keys).limit(MAX_HOT_KEYS))
-
-
 class HotKeys:
-    """The :func:`heaviest` keys, found once when first needed, and the salting that cuts each into shards.
+    """The keys whose load exceeds a shard's, found once when first needed, and the salting that cuts them up.
 
     A hot key gets as many shards as its load needs. Other keys get one, so their rows are never copied.
     Methods take the ``keys`` under the names they have in the rows at hand.
+
+    At most ``MAX_HOT_KEYS`` are listed, which bounds their broadcast, and small inputs are not counted at all.
+    The list only steers where rows are processed: a key that is not on it is joined whole.
     """
 
     def __init__(self, loads: DataFrame, rows_per_shard: int | None = None):
         self._all_loads = loads
         self._rows_per_shard = rows_per_shard or ROWS_PER_SHARD
 
-    @cached_property
-    def _listed(self):
-        return heaviest(self._all_loads, self._rows_per_shard).toArrow()
+    @classmethod
+    def for_grid(cls, loads: DataFrame) -> "HotKeys":
+        """Hot keys for either side of :meth:`grid_join`."""
+        return cls(loads, ROWS_PER_GRID_SHARD)
 
     @cached_property
-    def loads(self) -> DataFrame:
-        """The hot keys and their ``load``, marked for broadcast."""
-        return F.broadcast(self._all_loads.sparkSession.createDataFrame(self._listed))
+    def loads(self) -> DataFrame | None:
+        """The hot keys and their ``load``, marked for broadcast; None if no key is hot."""
+        if has_small_inputs(self._all_loads):
+            return None
+        keys = self._all_loads.drop("load").columns
+        heavy = self._all_loads.where(F.col("load") > self._rows_per_shard).select(*keys, "load")
+        listed = heavy.orderBy(F.desc("load"), *keys).limit(MAX_HOT_KEYS).toArrow()
+        return F.broadcast(heavy.sparkSession.createDataFrame(listed)) if listed.num_rows else None
 
     def salts(self, salt: str = SALT) -> list[str]:
         """The column that salting adds to the join keys; none if no key is hot."""
-        return [salt] if self._listed.num_rows else []
+        return [] if self.loads is None else [salt]
 
     def split(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], salt: str = SALT) -> DataFrame:
         """Give each row one shard of its key, by a hash of ``spread_by`` so that a retried task agrees."""
@@ -115,11 +69,20 @@ class HotKeys:
         """:func:`skew_join` with these hot keys."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A salted join cannot keep unmatched rows of its copied side: {how!r}")
-        if fits_broadcast(other):
-            return _join_small(rows, other, keys, how)
-        copies = shuffled(self.replicate(other, keys))
+        if is_small_table(other):
+            return rows.join(other, list(keys), how)
+        copies = guard_expanded(self.replicate(other, keys))
         return self.split(rows, keys, spread_by).join(copies, [*keys, *self.salts()], how).drop(SALT)
 
+    def grid_join(self, rows: DataFrame, other: DataFrame, keys: Sequence[str], across: "HotKeys") -> DataFrame:
+        """:func:`grid_join` with these as the hot keys of ``rows``, and ``across`` as those of ``other``."""
+        if is_small_table(other):
+            return rows.join(other, list(keys))
+        left = across.replicate(self.split(rows, keys, rows.columns, "_row"), keys, "_column")
+        right = self.replicate(across.split(other, keys, other.columns, "_column"), keys, "_row")
+        salts = [*self.salts("_row"), *across.salts("_column")]
+        return left.join(guard_expanded(right), [*keys, *salts]).drop(*salts)
+
     def _shards(self) -> Column:
         return F.least(F.ceil(F.coalesce("_load", F.lit(1)) / self._rows_per_shard), F.lit(MAX_SHARDS))
 
@@ -142,7 +105,7 @@ def skew_join(
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` where ``rows`` may have hot keys, null included, and ``other`` has none.
 
-    If ``other`` is small enough for Spark to broadcast, ``rows`` do not move and nothing more is needed.
+    If ``other`` is a stored table that Spark will broadcast, ``rows`` do not move and nothing more is needed.
     Otherwise the keys are counted, and hot ones are salted by the columns ``spread_by``, which should vary
     within a key. ``loads`` saves that pass over ``rows`` where a cheaper table tells which keys are hot;
     a rough one costs balance, never rows.
@@ -157,14 +120,8 @@ def grid_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], loads: Dat
     Each side is split by its own hot keys and copied for those of the other, so the matches of one key
     are made by a grid of tasks. With true ``loads``, the copies are a small fraction of the matches.
     """
-    if fits_broadcast(other):
-        return _join_small(rows, other, keys, "inner")
-    down = HotKeys(key_loads(rows, keys) if loads is None else loads.select(*keys, "load"), ROWS_PER_GRID_SHARD)
-    across = HotKeys(key_loads(other, keys), ROWS_PER_GRID_SHARD)
-    left = across.replicate(down.split(rows, keys, rows.columns, "_row"), keys, "_column")
-    right = down.replicate(across.split(other, keys, other.columns, "_column"), keys, "_row")
-    salts = [*down.salts("_row"), *across.salts("_column")]
-    return left.join(shuffled(right), [*keys, *salts]).drop(*salts)
+    down = HotKeys.for_grid(key_loads(rows, keys) if loads is None else loads.select(*keys, "load"))
+    return down.grid_join(rows, other, keys, HotKeys.for_grid(key_loads(other, keys)))
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, spread_by: Sequence[str]) -> DataFrame:

@@ -4,23 +4,29 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folkscope.operators import reach, responses, similarity
-from folkscope.operators.overlap import Overlaps, cohort_reports
+from folkscope.operators import audience, reach, responses, similarity
+from folkscope.operators.overlap import Cohorts, Overlaps
 from folkscope.plans import DEFAULT_AS_OF
 from folkscope.sources.output import Output
 from folkscope.sources.tables import Tables
+from folkscope.workspace import releases_stages
 
 
-def requested_overlaps(spark: SparkSession, source: str) -> Overlaps:
+def requested_overlaps(spark: SparkSession, source: str, profiles: bool = False) -> Overlaps:
     """The overlaps that the folder's ``run_requests`` ask for."""
     tables = Tables(spark, source)
-    return Overlaps(tables.read("run_requests"), tables.read("member_pages"))
+    return Overlaps(tables.read("run_requests"), tables.read("member_pages"), profiles)
+
+
+def _cohorts(spark: SparkSession, source: str, as_of: date) -> Cohorts:
+    return Cohorts(requested_overlaps(spark, source, profiles=True), as_of)
 
 
 def _memberships(spark: SparkSession, source: str) -> DataFrame:
     return responses.memberships(Tables(spark, source).read("member_pages"))
 
 
+@releases_stages
 def audience_report(
     spark: SparkSession, source: str, output: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -29,22 +35,42 @@ def audience_report(
     Saves ``report``, which is returned, and the data for charts: ``sex_split``, ``age_histogram`` and
     ``city_shares``.
     """
-    return Output.at(spark, output).write_all(cohort_reports(requested_overlaps(spark, source), as_of))["report"]
+    return Output.at(spark, output).write_all(_cohorts(spark, source, as_of).all_tables())["report"]
+
+
+def cohort_sex_split(spark: SparkSession, source: str) -> DataFrame:
+    """Give the true split by sex of both communities of every request and of their overlap."""
+    return _cohorts(spark, source, DEFAULT_AS_OF).table(audience.sex_distribution)
+
+
+def cohort_age_histogram(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Give a histogram of ages by sex of both communities of every request and of their overlap."""
+    return _cohorts(spark, source, as_of).table(audience.age_histogram)
+
+
+def cohort_city_shares(spark: SparkSession, source: str) -> DataFrame:
+    """Give the five biggest cities, and the rest, of both communities of every request and of their overlap."""
+    return _cohorts(spark, source, DEFAULT_AS_OF).table(audience.city_shares)
 
 
 def audience_overlap(spark: SparkSession, source: str) -> DataFrame:
     """List the people in both communities of each request, with the profile from the first."""
-    return requested_overlaps(spark, source).pairings()
+    return requested_overlaps(spark, source, profiles=True).pairings()
 
 
 def overlap_top_cities(spark: SparkSession, source: str) -> DataFrame:
     """Find the cities where the people shared by two communities live."""
-    return requested_overlaps(spark, source).top_cities()
+    return requested_overlaps(spark, source, profiles=True).top_cities()
+
+
+def overlap_top_ages(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Find the commonest ages, with their counts, among the people shared by two communities."""
+    return requested_overlaps(spark, source, profiles=True).top_ages(as_of)
 
 
 def overlap_city_lift(spark: SparkSession, source: str) -> DataFrame:
     """Show which cities are over- or under-represented among the members that a community shares."""
-    return requested_overlaps(spark, source).city_lift()
+    return requested_overlaps(spark, source, profiles=True).city_lift()
 
 
 def overlap_size_approx(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

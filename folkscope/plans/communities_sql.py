@@ -1,6 +1,6 @@
 """The results of :mod:`folkscope.plans.communities` in DuckDB SQL. ``EXACT_*`` are what the estimates aim at."""
 
-from folkscope.plans.shared_sql import MEMBERS, OVERLAPS, percent
+from folkscope.plans.shared_sql import MEMBERS, OVERLAPS, age_bins, city_slices, percent, sex_split
 
 
 def _top_list(column: str, unknown: str) -> str:
@@ -12,13 +12,21 @@ def _top_list(column: str, unknown: str) -> str:
     WHERE place <= 6 AND {column} <> {unknown} GROUP BY request_id, cohort"""
 
 
-AUDIENCE_REPORT = f"""
-WITH {OVERLAPS},
-cohorts AS (SELECT request_id, unnest(['a', 'b', 'overlap']) AS cohort FROM comparisons),
+_COHORT_MEMBERS = f"""{OVERLAPS},
 people AS (
     SELECT 'a' AS cohort, * FROM side_a
     UNION ALL SELECT 'b', * FROM side_b
-    UNION ALL SELECT 'overlap', * FROM pairings),
+    UNION ALL SELECT 'overlap', * FROM pairings)"""
+
+COHORT_SEX_SPLIT = f"WITH {_COHORT_MEMBERS} FROM ({sex_split('people', 'request_id, cohort')})"
+
+COHORT_AGE_HISTOGRAM = f"WITH {_COHORT_MEMBERS} FROM ({age_bins('people', 'request_id, cohort')})"
+
+COHORT_CITY_SHARES = f"WITH {_COHORT_MEMBERS} FROM ({city_slices('people', 'request_id, cohort')})"
+
+AUDIENCE_REPORT = f"""
+WITH {_COHORT_MEMBERS},
+cohorts AS (SELECT request_id, unnest(['a', 'b', 'overlap']) AS cohort FROM comparisons),
 sizes AS (
     SELECT request_id, cohort, count(id) AS n, count(*) FILTER (sex = 1) AS female
     FROM cohorts LEFT JOIN people USING (request_id, cohort) GROUP BY request_id, cohort),
@@ -37,6 +45,12 @@ SELECT request_id, city_name,
        row_number() OVER (PARTITION BY request_id ORDER BY count(*) DESC, city_name)::INT AS place, count(*) AS n
 FROM pairings GROUP BY request_id, city_name QUALIFY place <= 6 AND city_name <> ''"""
 
+OVERLAP_TOP_AGES = f"""
+WITH {OVERLAPS}
+SELECT request_id, age,
+       row_number() OVER (PARTITION BY request_id ORDER BY count(*) DESC, age)::INT AS place, count(*) AS n
+FROM pairings GROUP BY request_id, age QUALIFY place <= 6 AND age <> 0"""
+
 CITY_LIFT = f"""
 WITH {OVERLAPS},
 cities AS (

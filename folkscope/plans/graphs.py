@@ -1,5 +1,6 @@
 """Friendship graphs inside overlaps and inside communities, and the whole comparison run."""
 
+import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,18 +9,19 @@ from pyspark.sql import functions as F
 from folkscope.operators import friendships, responses
 from folkscope.operators.components import components
 from folkscope.operators.layout import layout
-from folkscope.operators.overlap import COHORTS, PAIR, Overlaps, cohort_reports
+from folkscope.operators.overlap import COHORTS, PAIR, Cohorts, Overlaps
 from folkscope.plans import DEFAULT_AS_OF
 from folkscope.plans.communities import requested_overlaps
 from folkscope.session import concurrently
-from folkscope.sources import graph_files
+from folkscope.sources import graph_files, versions
 from folkscope.sources.output import Output
 from folkscope.sources.tables import Tables
-from folkscope.workspace import stage
+from folkscope.workspace import find_paths, releases_stages, stage
 
 REQUEST = ["request_id"]
 COMMUNITY = ["group_id"]
 EDGE_LIST = "edge_list"
+COVERAGE = "edge_list_requests"
 
 
 class OverlapGraphs:
@@ -32,9 +34,11 @@ class OverlapGraphs:
     def __init__(self, overlaps: Overlaps, friend_lists: DataFrame):
         audiences = overlaps.ids()
         lists = stage(responses.friend_sets(friendships.fetched_for(friend_lists, audiences)))
-        self.edges = stage(friendships.induced_edges(audiences, PAIR, lists))
-        self.people = friendships.with_readability(audiences, PAIR, lists)
+        busy = friendships.busy_people(audiences)
+        self.edges = stage(friendships.induced_edges(audiences, PAIR, lists, busy, overlaps.large))
+        self.people = friendships.with_readability(audiences, PAIR, lists, busy)
         self.per_request = overlaps.per_request
+        self._overlaps = overlaps
 
     def edge_rows(self) -> DataFrame:
         """The whole graphs. Somebody unreadable is a vertex only if somebody readable lists them."""
@@ -45,23 +49,53 @@ class OverlapGraphs:
         return friendships.isolated(self.people, self.edges, PAIR)
 
     def save(self, output: Output) -> dict[str, DataFrame]:
-        """Save ``edge_list`` and ``unreadable``, and publish and return ``nodes`` and ``edges``.
+        """Save ``edge_list``, and save and return ``nodes``, ``edges``, ``unreadable`` and ``edge_list_requests``.
 
-        An unreadable person has the ``error`` of their last fetch, or null if there never was one.
+        An unreadable person has the ``error`` of their last fetch, or null if there never was one. The last
+        dataset says for which requests and audiences which version of the edge list was made.
         """
-        edge_list = friendships.with_vertices(self.edges, self.isolated(), PAIR)
-        unreadable = self.people.where(~F.col("readable")).select(*PAIR, "id", "error")
-        published, *_ = concurrently(
-            output.spark,
-            lambda: graph_files.publish_graph(self.per_request(self.edge_rows()), REQUEST, output),
-            lambda: graph_files.write_edges(self.per_request(edge_list), REQUEST, output.next_version(EDGE_LIST)),
-            lambda: output.write("unreadable", self.per_request(unreadable)),
+        people = self.people.select(*PAIR, F.col("id").alias("user_id"), "readable", "error")
+        rows = stage(self.per_request(self.edges.drop("mutual").unionByName(people, allowMissingColumns=True)))
+        edge_rows = rows.where(F.coalesce("readable", F.lit(True))).select(*REQUEST, *friendships.EDGE)
+        version = output.next_version(EDGE_LIST)
+        records = {
+            "unreadable": rows.where(~F.col("readable")).select(*REQUEST, F.col("user_id").alias("id"), "error"),
+            COVERAGE: self._overlaps.audiences().withColumn("version", F.lit(posixpath.basename(version))),
+        }
+
+        def publish() -> dict[str, DataFrame]:
+            graph = graph_files.publish_graph(edge_rows, REQUEST, output)
+            friendless = graph["nodes"].where(F.col("value") == 0)
+            graph_files.write_edges(friendships.with_vertices(edge_rows.dropna(), friendless, REQUEST), REQUEST, version)
+            return graph
+
+        graph, saved = concurrently(output.spark, publish, lambda: output.write_all(records))
+        return graph | saved
+
+
+def _covered_requests(overlaps: Overlaps, output: Output) -> DataFrame:
+    """The requests with their audiences, once it is certain that the saved edge list was made for all of them."""
+    if not find_paths(output.spark, output.path(COVERAGE)):
+        raise ValueError(f"{output.folder} holds no edges of an earlier run; run without reuse_edges")
+    version = posixpath.basename(versions.current(output.spark, output.path(EDGE_LIST)))
+    wanted = stage(overlaps.audiences().withColumn("version", F.lit(version)))
+    if uncovered := wanted.join(output.read(COVERAGE), wanted.columns, "left_anti").first():
+        raise ValueError(
+            f"The saved edges do not cover request {uncovered.request_id} with its present communities and members; "
+            "run without reuse_edges"
         )
-        return published
+    return wanted
 
 
-def _republish(edge_files: str, output: Output) -> dict[str, DataFrame]:
-    return graph_files.publish_graph(stage(graph_files.read_edges(output.spark, REQUEST, edge_files)), REQUEST, output)
+def _republish(requests: DataFrame, output: Output) -> dict[str, DataFrame]:
+    """What :meth:`OverlapGraphs.save` returns, from the saved edges of ``requests``."""
+    saved = graph_files.read_edges(output.spark, REQUEST, output.path(EDGE_LIST))
+    graph = graph_files.publish_graph(stage(saved.join(requests, REQUEST, "left_semi")), REQUEST, output)
+    return graph | {"unreadable": output.read("unreadable"), COVERAGE: requests}
+
+
+def _publish_files(edge_files: str, by: list[str], output: Output) -> DataFrame:
+    return graph_files.publish_graph(stage(graph_files.read_edges(output.spark, by, edge_files)), by, output)["nodes"]
 
 
 def requested_graphs(spark: SparkSession, source: str) -> OverlapGraphs:
@@ -74,16 +108,25 @@ def load_friends(spark: SparkSession, source: str) -> DataFrame:
     return responses.friend_entries(Tables(spark, source).read("friend_lists"))
 
 
+@releases_stages
 def publish_saved_graph(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish ``nodes`` and ``edges`` from the saved edge files in ``source``, without reading friend lists."""
-    return _republish(source, Output.at(spark, output))["nodes"]
+    return _publish_files(source, REQUEST, Output.at(spark, output))
+
+
+@releases_stages
+def import_edge_file(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Publish ``nodes`` and ``edges`` of one graph from the CSV in ``source``, which needs only its two id columns."""
+    return _publish_files(source, [], Output.at(spark, output))
 
 
+@releases_stages
 def friend_graph_build(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build each request's friendship graph, save its ``edge_list``, and publish ``nodes`` and ``edges``."""
     return requested_graphs(spark, source).save(Output.at(spark, output))["nodes"]
 
 
+@releases_stages
 def community_comparison_run(
     spark: SparkSession,
     source: str,
@@ -95,29 +138,34 @@ def community_comparison_run(
     """Run the whole comparison, from members to reports and friendship graph, and sum up what was saved.
 
     ``requests`` stands in for the folder's ``run_requests``. With ``reuse_edges``, the graph comes from
-    the edge list that an earlier run left in ``output``, and friend lists are not read.
+    the edge list that an earlier run left in ``output``, and friend lists are not read. That is refused,
+    before anything is written, unless the list was made for each of the requests and its present audience.
     """
     if reuse_edges and output is None:
         raise ValueError("reuse_edges needs the output folder of an earlier run")
     tables, folder = Tables(spark, source), Output.at(spark, output)
-    overlaps = Overlaps(tables.read("run_requests") if requests is None else requests, tables.read("member_pages"))
+    requests = tables.read("run_requests") if requests is None else requests
+    overlaps = Overlaps(requests, tables.read("member_pages"), profiles=True)
+    covered = _covered_requests(overlaps, folder) if reuse_edges else None
 
     def publish() -> dict[str, DataFrame]:
         if reuse_edges:
-            return _republish(folder.path(EDGE_LIST), folder)
+            return _republish(covered, folder)
         return OverlapGraphs(overlaps, tables.read("friend_lists")).save(folder)
 
-    reports, graph = concurrently(spark, lambda: folder.write_all(cohort_reports(overlaps, as_of)), publish)
-    counted = {"unread": folder.read("unreadable"), "edges": graph["edges"], "vertices": graph["nodes"]}
-    return _run_summary(reports["report"], overlaps, counted)
+    reports, graph = concurrently(spark, lambda: folder.write_all(Cohorts(overlaps, as_of).all_tables()), publish)
+    return folder.write("summary", _run_summary(reports["report"], graph))
 
 
-def _run_summary(report: DataFrame, overlaps: Overlaps, counted: dict[str, DataFrame]) -> DataFrame:
-    sizes = (F.max(F.when(F.col("cohort") == name, F.col("n"))).alias(f"{name}_members") for name in COHORTS)
-    summary = report.groupBy(*REQUEST).agg(*sizes).join(overlaps.sizes(), REQUEST, "left")
-    for name, rows in counted.items():
-        summary = summary.join(rows.groupBy(*REQUEST).agg(F.count("*").alias(name)), REQUEST, "left")
-    return summary.fillna(0)
+def _run_summary(report: DataFrame, graph: dict[str, DataFrame]) -> DataFrame:
+    """Every saved row is counted under the name of its figure, and one pivot puts the figures side by side."""
+    counted = {"unread": "unreadable", "edges": "edges", "vertices": "nodes"}
+    figures = report.select(*REQUEST, F.concat("cohort", F.lit("_members")).alias("figure"), "n")
+    figures = figures.union(graph[COVERAGE].select(*REQUEST, F.lit("audience"), "audience"))
+    for figure, dataset in counted.items():
+        figures = figures.union(graph[dataset].select(*REQUEST, F.lit(figure), F.lit(1)))
+    names = [*(f"{cohort}_members" for cohort in COHORTS), "audience", *counted]
+    return figures.groupBy(*REQUEST).pivot("figure", names).sum("n").dropna(subset=["audience"]).fillna(0)
 
 
 def overlap_friend_edges(spark: SparkSession, source: str) -> DataFrame:
@@ -163,3 +211,9 @@ def community_hubs(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     """Find the best-connected members inside every community."""
     memberships, lists = _members_and_lists(spark, source)
     return friendships.hubs(memberships, COMMUNITY, lists, k)
+
+
+def community_prospects(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """Find the people outside every community who have most friends in it, as its likeliest new members."""
+    memberships, lists = _members_and_lists(spark, source)
+    return friendships.prospects(memberships, COMMUNITY, lists, k)

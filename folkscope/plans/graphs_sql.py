@@ -73,3 +73,9 @@ COMMUNITY_HUBS = f"""
 WITH {_COMMUNITY_DEGREES}
 SELECT group_id, id, row_number() OVER (PARTITION BY group_id ORDER BY degree DESC, id)::INT AS place, degree
 FROM degrees QUALIFY place <= 10"""
+
+COMMUNITY_PROSPECTS = f"""
+WITH {MEMBERS}, {LISTINGS},
+friends AS (SELECT group_id, neighbor AS id, count(*) AS n FROM memberships JOIN links USING (id) GROUP BY ALL)
+SELECT group_id, id, row_number() OVER (PARTITION BY group_id ORDER BY n DESC, id)::INT AS place, n AS friends_inside
+FROM friends ANTI JOIN memberships USING (group_id, id) QUALIFY place <= 10"""

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folkscope.functions.profiles import FEMALE
-from folkscope.operators import audience, responses
+from folkscope.operators import audience, churn, responses
 from folkscope.plans import DEFAULT_AS_OF
 from folkscope.sources.output import Output
 from folkscope.sources.stores import ProfileStore
 from folkscope.sources.tables import Tables
-from folkscope.workspace import stage
+from folkscope.workspace import releases_stages, stage
 
 COMMUNITY = ["group_id"]
 
@@ -21,6 +21,7 @@ def _members(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> D
     return audience.enrich(responses.members(Tables(spark, source).read("member_pages")), as_of)
 
 
+@releases_stages
 def load_members(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Flatten member pages into ``members``, setting aside ``failed_pages`` and ``items_without_id``."""
     pages = stage(Tables(spark, source).read("member_pages"))
@@ -39,6 +40,15 @@ def merge_profiles(spark: SparkSession, source: str, output: str | None = None)
     return store.read()
 
 
+@releases_stages
+def audience_churn(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Compare each community's first crawl with its latest as ``churn``, and list who came and went in ``moves``."""
+    pages = stage(churn.first_and_last_pages(Tables(spark, source).read("member_pages")))
+    people = stage(churn.presence(pages))
+    datasets = {"churn": churn.totals(pages, people), "moves": churn.changes(people)}
+    return Output.at(spark, output).write_all(datasets)["churn"]
+
+
 def member_enrich(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Give every member a flat city name, an age and a sex label."""
     return _members(spark, source, as_of).select("group_id", "pos", "id", "city_name", "age", "sex_label")

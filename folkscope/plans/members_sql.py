@@ -1,6 +1,6 @@
 """The results of :mod:`folkscope.plans.members` in DuckDB SQL."""
 
-from folkscope.plans.shared_sql import MEMBERS, PROFILES, percent
+from folkscope.plans.shared_sql import MEMBERS, PROFILES, age_bins, city_slices, percent, sex_split
 
 MEMBER_TABLE = f"WITH {MEMBERS} SELECT group_id, pos, id, sex, bdate, city_title FROM members"
 
@@ -42,36 +42,23 @@ SELECT group_id, n, female, {percent("female", "n", 3)} AS female_pct,
        n - female AS male, {percent("n - female", "n", 3)} AS male_pct
 FROM (SELECT group_id, count(*) AS n, count(*) FILTER (sex = 1) AS female FROM members GROUP BY group_id)"""
 
-SEX_DISTRIBUTION = f"""
-WITH {MEMBERS}
-SELECT group_id, sex_label, n, {percent("n", "total")}::INT AS pct
-FROM (SELECT group_id, sex_label, count(*) AS n, sum(count(*)) OVER (PARTITION BY group_id) AS total
-      FROM members WHERE sex IS NOT NULL GROUP BY group_id, sex_label)"""
+SEX_DISTRIBUTION = f"WITH {MEMBERS} FROM ({sex_split('members', 'group_id')})"
+
+AGE_HISTOGRAM = f"WITH {MEMBERS} FROM ({age_bins('members', 'group_id')})"
 
-AGE_HISTOGRAM = f"""
-WITH {MEMBERS},
-panels AS (
-    SELECT group_id, sex_label, min(age) AS a, max(age) AS b FROM members WHERE sex IS NOT NULL GROUP BY ALL),
-binned AS (
-    SELECT group_id, sex_label, id, CASE WHEN a = b THEN 12 ELSE least(25 * (age - a) // (b - a), 24) END AS bin
-    FROM members JOIN panels USING (group_id, sex_label)),
-bins AS (
-    SELECT group_id, sex_label, unnest(range(25))::INT AS bin,
-           a - (a = b)::INT / 2 AS lowest, b + (a = b)::INT / 2 AS highest
-    FROM panels)
-SELECT group_id, sex_label, bin, lowest + bin * (highest - lowest) / 25 AS lo,
-       lowest + (bin + 1) * (highest - lowest) / 25 AS hi, count(id) AS n
-FROM bins LEFT JOIN binned USING (group_id, sex_label, bin) GROUP BY ALL"""
+CITY_SHARES = f"WITH {MEMBERS} FROM ({city_slices('members', 'group_id')})"
 
-CITY_SHARES = f"""
-WITH {MEMBERS},
-biggest AS (
-    SELECT group_id, city_name, count(*) AS n FROM members WHERE city_name <> '' GROUP BY group_id, city_name
-    QUALIFY row_number() OVER (PARTITION BY group_id ORDER BY count(*) DESC, city_name) <= 5),
-totals AS (SELECT group_id, count(*) AS total FROM members GROUP BY group_id),
-slices AS (
-    SELECT group_id, city_name, false AS is_other, n FROM biggest
-    UNION ALL
-    SELECT group_id, 'Other', true, (total - coalesce(sum(n), 0))::BIGINT
-    FROM totals LEFT JOIN biggest USING (group_id) GROUP BY group_id, total)
-SELECT slices.*, {percent("n", "total")}::INT AS pct FROM slices JOIN totals USING (group_id)"""
+CHURN = """
+WITH landed AS (
+    SELECT *, min(fetch_id) OVER page AS first, max(fetch_id) OVER page AS last
+    FROM member_pages WHERE items IS NOT NULL WINDOW page AS (PARTITION BY group_id, page_offset)),
+people AS (
+    SELECT group_id, item.id, bool_or(fetch_id = first) AS was_in, bool_or(fetch_id = last) AS is_in
+    FROM (SELECT *, unnest(items) AS item FROM landed) WHERE item.id IS NOT NULL GROUP BY ALL),
+communities AS (
+    SELECT group_id, count(DISTINCT page_offset) FILTER (first < last) AS refetched_pages FROM landed GROUP BY ALL)
+SELECT *, departed / nullif(members_before, 0) AS churn
+FROM (SELECT group_id, refetched_pages, count(*) FILTER (was_in) AS members_before,
+             count(*) FILTER (is_in) AS members_now, count(*) FILTER (is_in AND NOT was_in) AS joined,
+             count(*) FILTER (was_in AND NOT is_in) AS departed
+      FROM communities LEFT JOIN people USING (group_id) GROUP BY ALL)"""

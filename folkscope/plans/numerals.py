@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from folkscope.operators import numerals
-from folkscope.operators.skew import use_all_cores
+from folkscope.operators.sizes import use_all_cores
 from folkscope.sources.output import Output
 from folkscope.sources.tables import Tables
 

@@ -12,6 +12,46 @@ def percent(part: str, whole: str, decimals: int = 0) -> str:
     return f"(({scaled} // {divisor} + ({round_up})::INT)::DOUBLE / {10**decimals})"
 
 
+def sex_split(people: str, by: str) -> str:
+    """The count and share of each sex among the ``people`` of each audience ``by``."""
+    return f"""
+    SELECT {by}, sex_label, n, {percent("n", "total")}::INT AS pct
+    FROM (SELECT {by}, sex_label, count(*) AS n, sum(count(*)) OVER (PARTITION BY {by}) AS total
+          FROM {people} WHERE sex IS NOT NULL GROUP BY {by}, sex_label)"""
+
+
+def age_bins(people: str, by: str) -> str:
+    """The histogram of ages by sex among the ``people`` of each audience ``by``."""
+    return f"""
+    WITH panels AS (
+        SELECT {by}, sex_label, min(age) AS a, max(age) AS b FROM {people} WHERE sex IS NOT NULL GROUP BY ALL),
+    binned AS (
+        SELECT {by}, sex_label, id, CASE WHEN a = b THEN 12 ELSE least(25 * (age - a) // (b - a), 24) END AS bin
+        FROM {people} JOIN panels USING ({by}, sex_label)),
+    bins AS (
+        SELECT {by}, sex_label, unnest(range(25))::INT AS bin,
+               a - (a = b)::INT / 2 AS lowest, b + (a = b)::INT / 2 AS highest
+        FROM panels)
+    SELECT {by}, sex_label, bin, lowest + bin * (highest - lowest) / 25 AS lo,
+           lowest + (bin + 1) * (highest - lowest) / 25 AS hi, count(id) AS n
+    FROM bins LEFT JOIN binned USING ({by}, sex_label, bin) GROUP BY ALL"""
+
+
+def city_slices(people: str, by: str) -> str:
+    """The five biggest cities and the rest among the ``people`` of each audience ``by``."""
+    return f"""
+    WITH biggest AS (
+        SELECT {by}, city_name, count(*) AS n FROM {people} WHERE city_name <> '' GROUP BY {by}, city_name
+        QUALIFY row_number() OVER (PARTITION BY {by} ORDER BY count(*) DESC, city_name) <= 5),
+    totals AS (SELECT {by}, count(*) AS total FROM {people} GROUP BY {by}),
+    slices AS (
+        SELECT {by}, city_name, false AS is_other, n FROM biggest
+        UNION ALL
+        SELECT {by}, 'Other', true, (total - coalesce(sum(n), 0))::BIGINT
+        FROM totals LEFT JOIN biggest USING ({by}) GROUP BY {by}, total)
+    SELECT slices.*, {percent("n", "total")}::INT AS pct FROM slices JOIN totals USING ({by})"""
+
+
 BIRTH_DATE = r"""
     CASE WHEN regexp_full_match(bdate, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}') AND bdate NOT LIKE '%.0000'
          THEN try_strptime(bdate, '%d.%m.%Y')::DATE END"""

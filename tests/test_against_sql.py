@@ -37,7 +37,12 @@ STATEMENTS = {
     members.city_share_other: members_sql.CITY_SHARES,
     members.load_members: members_sql.MEMBER_TABLE,
     members.merge_profiles: members_sql.CURRENT_PROFILES,
+    members.audience_churn: members_sql.CHURN,
     communities.audience_report: communities_sql.AUDIENCE_REPORT,
+    communities.cohort_sex_split: communities_sql.COHORT_SEX_SPLIT,
+    communities.cohort_age_histogram: communities_sql.COHORT_AGE_HISTOGRAM,
+    communities.cohort_city_shares: communities_sql.COHORT_CITY_SHARES,
+    communities.overlap_top_ages: communities_sql.OVERLAP_TOP_AGES,
     communities.audience_overlap: communities_sql.OVERLAP_MEMBERS,
     communities.overlap_top_cities: communities_sql.OVERLAP_TOP_CITIES,
     communities.overlap_city_lift: communities_sql.CITY_LIFT,
@@ -54,6 +59,7 @@ STATEMENTS = {
     graphs.overlap_components: graphs_sql.OVERLAP_COMPONENTS,
     graphs.community_cohesion: graphs_sql.COMMUNITY_COHESION,
     graphs.community_hubs: graphs_sql.COMMUNITY_HUBS,
+    graphs.community_prospects: graphs_sql.COMMUNITY_PROSPECTS,
     graphs.load_friends: graphs_sql.FRIEND_ENTRIES,
     network.friend_degree_distribution: network_sql.DEGREE_DISTRIBUTION,
     network.friend_clustering: network_sql.CLUSTERING,

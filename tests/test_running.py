@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from folkscope import cli, workspace
+from folkscope.plans.graphs import friend_graph_build
 from folkscope.session import concurrently
 from tests.frames import rows_of
 
@@ -35,7 +36,15 @@ def test_stages_go_to_the_shared_folder_and_only_they_are_removed(spark, configu
     assert [folder.name for folder in tmp_path.iterdir()] == [Path(kept.inputFiles()[0]).parent.name]
 
 
-def test_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_job_that_saves_its_result_leaves_no_stages(spark, made_up_tables, output):
+    stages = f"{workspace.shared_folder(spark)}/stage-*"
+    before = workspace.find_paths(spark, stages)
+    nodes = friend_graph_build(spark, made_up_tables, output.folder)
+    assert workspace.find_paths(spark, stages) == before and nodes.count() > 0
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from folkscope.operators import skew
+from folkscope.operators import sizes, skew
 from folkscope.operators.ranking import latest, running_total, top_per_group
 from folkscope.workspace import stage
 from tests.frames import frame, largest_share, plan_of, rows_of
@@ -59,10 +59,18 @@ def test_broadcast_depends_on_the_measured_size(spark, configure, lopsided):
         return "SortMergeJoin" in plan_of(skew.skew_join(lopsided, table, ["key"], "left", spread_by=["serial"]))
 
     assert not joins_by_shuffle()
-    configure("spark.sql.autoBroadcastJoinThreshold", skew.input_bytes(table) - 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", sizes.input_bytes(table) - 1)
     assert joins_by_shuffle()
 
 
+def test_side_that_explodes_out_of_a_small_table_is_not_broadcast(spark):
+    huge = stage(spark.range(1_000)).select(F.explode(F.sequence("id", F.col("id") + 400_000)).alias("key"))
+    rows = spark.range(10**10).withColumn("key", F.col("id"))
+    loads = frame(spark, "key bigint, load bigint", [])
+    assert "Broadcast" not in plan_of(skew.skew_join(rows, huge, ["key"], spread_by=["id"], loads=loads))
+    assert "Broadcast" not in plan_of(skew.grid_join(rows, huge, ["key"], loads))
+
+
 def test_latest_keeps_the_nulls_of_the_newest_row(spark):
     rows = frame(spark, "key int, version int, value string", [(1, 2, None), (1, 1, "old"), (1, 2, None)])
     assert rows_of(latest(rows, ["key"], "version")) == [(1, 2, None)]
