@@ -1,91 +1,135 @@
 """Drawing coordinates for friendship graphs that are too large for a browser to lay out.
 
-Each connected component is laid out by forces (Fruchterman and Reingold, 1991), a giant one through its
-contractions (Walshaw, 2000), and then put on a square tile of its own.
+All connected components, of whatever size, are drawn together by the same joins and aggregates. Each round pulls
+vertices towards their neighbours, stretches every component back to full size (Koren, 2005), and pushes the
+vertices of crowded grid cells apart. A component is then put on a square tile of its own.
 """
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.operators import friendships
 from folkscope.operators.components import components
-from folkscope.operators.multilevel import MAX_TASK_EDGES, GraphProblem, solve_graphs
 from folkscope.operators.ranking import running_total
-from folkscope.operators.skew import key_loads, skew_join, with_group_size
+from folkscope.operators.skew import HotKeys, key_loads
 from folkscope.workspace import stage
 
-FORCE_STEPS = 120
-REPELLERS = 8
-# The part of its way towards the middle of its neighbours that a vertex moves when a contraction is undone.
-SMOOTHING = 0.5
+ROUNDS = 6
+PULLS_PER_ROUND = 4
+# The part of its way towards the middle of its neighbours that a vertex moves in one pull.
+PULL = 0.7
 # The part of a tile's width that its drawing may use.
 TILE_FILL = 0.9
 
+# The area over which points with a variance of 1 on each axis lie evenly.
+_AREA = 12.0
+_FIXED_POINT = 2**28
 
-def _place_by_forces(
-    graph: list[str], vertices: pd.DataFrame, one_end: np.ndarray, other_end: np.ndarray
-) -> pd.DataFrame:
-    """Lay out a batch of connected graphs at once, each within the square from -1 to 1.
 
-    Positions are complex numbers. At each step a vertex is pushed by ``REPELLERS`` others of its graph,
-    different ones each time, so a step is linear in the size of the batch.
+def layout(edge_rows: DataFrame, by: Sequence[str], rounds: int = ROUNDS) -> DataFrame:
+    """``id, component, x, y`` of every vertex of stored or staged ``edge_rows``.
+
+    Friends lie close together, components never overlap, and the largest one lies next to the origin.
+    More ``rounds`` untangle long, thin graphs further.
     """
-    graphs = vertices.groupby(graph)
-    member, rank = graphs.ngroup().to_numpy(), graphs.cumcount().to_numpy()
-    size = np.bincount(member)[member]
-    first = np.arange(len(vertices)) - rank
-    seed = pd.util.hash_array(vertices["id"].to_numpy())
-    position = np.sqrt(size) * ((seed >> 32) + 1j * (seed & 0xFFFFFFFF)) / 2**32
-    offsets = np.random.default_rng(0).integers(2**31, size=(FORCE_STEPS, 1)) + np.arange(REPELLERS)
-
-    for step, step_offsets in enumerate(offsets):
-        force = np.zeros_like(position)
-        for offset in step_offsets:
-            away = position - position[first + (rank + 1 + offset % (size - 1)) % size]
-            force += away * ((size - 1) / REPELLERS / (np.abs(away) ** 2 + 0.01))
-        along = position[other_end] - position[one_end]
-        pull = along * np.abs(along)
-        np.add.at(force, one_end, pull)
-        np.add.at(force, other_end, -pull)
-        longest_move = 0.3 * np.sqrt(size) * (1 - step / FORCE_STEPS) ** 2
-        position += force * (longest_move / np.maximum(np.abs(force), longest_move))
-
-    points = pd.DataFrame({"x": position.real, "y": position.imag})
-    low, high = (points.groupby(member).transform(extreme) for extreme in ("min", "max"))
-    return vertices.join((2 * points - low - high).div((high - low).max(axis=1), axis=0))
-
-
-def _uniform(*seed: Column | str) -> Column:
-    return F.xxhash64(*seed) / float(2**64) + 0.5
-
-
-def _unfold(graph: list[str], children: DataFrame, edges: DataFrame) -> DataFrame:
-    """Scatter merged vertices over a disc around their parent, then draw each towards its neighbours."""
-    children = stage(children.fillna(0.0, ["x", "y"]))
-    sized = with_group_size(children, [*graph, "parent"], "siblings", ["id"])
-    totals = key_loads(children, graph)
-    sized = skew_join(sized, totals, graph, spread_by=["id"], loads=totals)
-    radius = F.sqrt(F.col("siblings") / F.col("load"))
-    distance = radius * F.sqrt(_uniform("id", "load"))
-    angle = 2 * math.pi * _uniform("load", "id")
-    scattered = stage(
-        sized.select(
-            *graph,
-            "id",
-            (F.col("x") * (1 - radius) + distance * F.cos(angle)).alias("x"),
-            (F.col("y") * (1 - radius) + distance * F.sin(angle)).alias("y"),
-        )
-    )
-    sent = skew_join(friendships.arcs(edges, graph), scattered, [*graph, "id"], spread_by=["neighbor"])
-    middles = sent.groupBy(*graph, F.col("neighbor").alias("id")).agg(*(F.avg(a).alias(f"middle_{a}") for a in "xy"))
-    moved = ((F.col(a) + SMOOTHING * (F.col(f"middle_{a}") - F.col(a))).alias(a) for a in "xy")
-    return scattered.join(middles, [*graph, "id"]).select(*graph, "id", *moved)
+    vertices = stage(components(edge_rows, by))
+    drawing = _Drawing(vertices, edge_rows, by)
+    points = vertices.withColumns({axis: _noise(axis) for axis in "xy"})
+    for done in range(1, rounds + 1):
+        for _ in range(PULLS_PER_ROUND):
+            points = drawing.pull(points)
+        points = drawing.push(stage(drawing.stretch(stage(points))), done / rounds)
+    return drawing.fit(stage(points), _tiles(vertices, by))
+
+
+class _Drawing:
+    """The steps of :func:`layout`. Points are vertices with their ``component``, its size, and ``x`` and ``y``."""
+
+    def __init__(self, vertices: DataFrame, edge_rows: DataFrame, by: Sequence[str]):
+        self._by, self._graph = list(by), [*by, "component"]
+        self._identity = [*self._graph, "component_size", "id"]
+        arcs = friendships.arcs(friendships.between_two(edge_rows), by)
+        self._arcs = stage(arcs.union(vertices.select(*by, "id", "id")))
+        self._hubs = HotKeys(key_loads(self._arcs, [*by, "id"]))
+        self._giants = HotKeys(key_loads(vertices, self._graph))
+
+    def pull(self, points: DataFrame) -> DataFrame:
+        """Attraction along edges. Each vertex also has an arc to itself, which brings it its own position."""
+        sent = self._hubs.join(self._arcs, points, [*self._by, "id"], spread_by=["neighbor"])
+        own = F.col("id") == F.col("neighbor")
+
+        def moved(axis: str) -> Column:
+            here = F.max(F.when(own, F.col(axis)))
+            return (here + PULL * F.coalesce(_mean(F.when(~own, F.col(axis))) - here, F.lit(0))).alias(axis)
+
+        received = sent.groupBy(*self._graph, "component_size", "neighbor").agg(moved("x"), moved("y"))
+        return received.withColumnRenamed("neighbor", "id")
+
+    def stretch(self, points: DataFrame) -> DataFrame:
+        """Centre each component and give it unit variance in every direction, so it shrinks to no point or line.
+
+        A little noise parts vertices that have the same neighbours.
+        """
+        x, y = F.col("x"), F.col("y")
+        slope = F.coalesce(F.try_divide(_covariance(x, y), _covariance(x, x)), F.lit(0))
+        spreads = {"var_x": _covariance(x, x), "var_y": _covariance(y, y) - slope * _covariance(x, y)}
+        measured = self._with_totals(points, [], mid_x=_mean(x), mid_y=_mean(y), slope=slope, **spreads)
+        along = x - F.col("mid_x")
+        offsets = {"x": along, "y": y - F.col("mid_y") - F.col("slope") * along}
+        scaled = {axis: offsets[axis] / F.sqrt(F.greatest(f"var_{axis}", F.lit(1e-7))) for axis in "xy"}
+        return measured.select(*self._identity, *((scaled[a] + _spacing() * _noise(a) / 4).alias(a) for a in "xy"))
+
+    def push(self, points: DataFrame, progress: float) -> DataFrame:
+        """Repulsion: the vertices of a cell move away from their middle until they have their share of the area.
+
+        Cells shrink with ``progress`` from half the drawing to a few vertices, and shift so that no border lasts.
+        """
+        x, y = F.col("x"), F.col("y")
+        side = 2 * F.pow(_spacing(), progress)
+        cells = points.withColumns({f"cell_{axis}": F.floor(F.col(axis) / side + math.e * progress) for axis in "xy"})
+        spread = _covariance(x, x) + _covariance(y, y)
+        totals = {"mid_x": _mean(x), "mid_y": _mean(y), "spread": spread, "crowd": F.count("*")}
+        due = (F.col("crowd") - 1) * _spacing() ** 2 / (2 * math.pi)
+        factor = F.greatest(F.sqrt(due / F.greatest("spread", F.lit(1e-7))), F.lit(1))
+        pushed = ((F.col(f"mid_{a}") + factor * (F.col(a) - F.col(f"mid_{a}"))).alias(a) for a in "xy")
+        return self._with_totals(cells, ["cell_x", "cell_y"], **totals).select(*self._identity, *pushed)
+
+    def fit(self, points: DataFrame, tiles: DataFrame) -> DataFrame:
+        """Scale each component into its tile."""
+        middles = {f"mid_{axis}": (F.min(axis) + F.max(axis)) / 2 for axis in "xy"}
+        extent = F.greatest(*(F.max(axis) - F.min(axis) for axis in "xy"), F.lit(1e-9))
+        boxed = self._with_totals(points, [], extent=extent, **middles)
+        scale = F.col("side") * TILE_FILL / F.col("extent")
+        placed = ((F.col(f"tile_{a}") + scale * (F.col(a) - F.col(f"mid_{a}"))).alias(a) for a in "xy")
+        tiled = self._giants.join(boxed, tiles, self._graph, spread_by=["id"])
+        return tiled.select(*self._by, "id", "component", *placed)
+
+    def _with_totals(self, points: DataFrame, within: list[str], **totals: Column) -> DataFrame:
+        """Add aggregates over each component, or over its parts ``within``. Staged, they let a hot key be split."""
+        keys = [*self._graph, *within]
+        return points.join(stage(points.groupBy(*keys).agg(*(of.alias(name) for name, of in totals.items()))), keys)
+
+
+def _mean(value: Column) -> Column:
+    """A mean that is added up in whole numbers, so that the order of the rows cannot change it."""
+    return F.try_divide(F.sum((value * _FIXED_POINT).cast("long")), F.count(value)) / _FIXED_POINT
+
+
+def _covariance(one: Column, other: Column) -> Column:
+    return _mean(one * other) - _mean(one) * _mean(other)
+
+
+def _spacing() -> Column:
+    """The distance between the vertices of a component if they lay evenly."""
+    return F.sqrt(_AREA / F.col("component_size"))
+
+
+def _noise(axis: str) -> Column:
+    """A number between -1 and 1 that depends on the vertex alone."""
+    return F.xxhash64("id", F.lit(axis)) / float(2**63)
 
 
 def _alternate_bits(number: Column, lowest: int) -> Column:
@@ -105,20 +149,3 @@ def _tiles(vertices: DataFrame, by: Sequence[str]) -> DataFrame:
     packed = running_total(squares, by, [F.desc("component_size"), "component"], "area")
     x, y = (_alternate_bits(F.col("before"), lowest) + F.col("side") / 2 for lowest in (0, 1))
     return packed.select(*by, "component", "side", x.alias("tile_x"), y.alias("tile_y"))
-
-
-def layout(edge_rows: DataFrame, by: Sequence[str], max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """``id, component, x, y`` of every vertex of stored or staged ``edge_rows``.
-
-    Friends lie close together, components never overlap, and the largest one lies next to the origin.
-    """
-    graph = [*by, "component"]
-    vertices = stage(components(edge_rows, by, max_task_edges))
-    ends = vertices.select(*graph, F.col("id").alias("user_id"))
-    edges = stage(skew_join(friendships.between_two(edge_rows), ends, [*by, "user_id"], spread_by=["friend_id"]))
-    problem = GraphProblem(graph, "x double, y double", partial(_place_by_forces, graph), partial(_unfold, graph))
-    drawn = vertices.join(solve_graphs(edges, problem, max_task_edges), [*graph, "id"], "left").fillna(0.0, ["x", "y"])
-
-    tiled = skew_join(drawn, _tiles(vertices, by), graph, spread_by=["id"], loads=key_loads(vertices, graph))
-    coordinates = ((F.col(f"tile_{a}") + F.col(a) * F.col("side") * TILE_FILL / 2).alias(a) for a in "xy")
-    return tiled.select(*by, "id", "component", *coordinates)

@@ -1,10 +1,8 @@
 """Measures of the whole crawled friendship network."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from itertools import count
+from contextlib import closing, contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +10,15 @@ from folkscope.functions.numeric import pairs_among
 from folkscope.functions.profiles import FEMALE, MALE, UNKNOWN_AGE, UNKNOWN_CITY
 from folkscope.operators import friendships
 from folkscope.operators.friendships import EDGE
-from folkscope.operators.multilevel import MAX_TASK_EDGES
 from folkscope.operators.ranking import running_total
-from folkscope.operators.skew import SALT, HotKeys, task_count, with_group_size
+from folkscope.operators.sizes import task_count
+from folkscope.operators.skew import SALT, HotKeys, with_group_size
 from folkscope.workspace import stage
 
 EDGE_BYTES_PER_TASK = 4 * 2**20
 STEPS_PER_STAGE = 5
-LEVELS_PER_PRUNING = 8
+# A frontier of a search that is counted to have at most this many people is broadcast.
+BROADCAST_FRONTIER = 100_000
 SIMILAR_AGE_YEARS = 2
 
 
@@ -79,34 +78,23 @@ class Routes:
         self._hubs = hubs
         self._partitions = task_count(arcs, EDGE_BYTES_PER_TASK)
         self._keys = ["id", *hubs.salts()]
-        self._arcs, self.size = self._cached(hubs.split(arcs, ["id"], ["neighbor"]))
+        placed = hubs.split(arcs, ["id"], ["neighbor"]).repartition(self._partitions, *self._keys)
+        self._arcs = placed.sortWithinPartitions(*self._keys).persist()
+        self._arcs.count()
 
-    def send(self, values: DataFrame) -> DataFrame:
+    def send(self, values: DataFrame, broadcast: bool = False) -> DataFrame:
         """Each row of ``values`` once for every neighbour of its ``id``, readdressed to that neighbour."""
-        return self._join(values, "inner").drop("id", SALT).withColumnRenamed("neighbor", "id")
-
-    def drop_sources(self, ids: DataFrame) -> None:
-        """Forget the arcs from ``ids``, which will send nothing more."""
-        remaining = stage(self._join(ids, "left_anti"))
-        self.close()
-        self._arcs, self.size = self._cached(remaining)
-
-    def from_sources(self, values: DataFrame) -> DataFrame:
-        """Every arc ``id, neighbor``, with the ``values`` of its source where it has any."""
-        return self._join(values, "left").drop(SALT)
+        if broadcast:
+            sent = self._arcs.join(F.broadcast(values), "id")
+        else:
+            placed = self._hubs.replicate(values, ["id"]).repartition(self._partitions, *self._keys)
+            sent = self._arcs.join(placed.hint("merge"), self._keys)
+        return sent.drop("id", SALT).withColumnRenamed("neighbor", "id")
 
     def close(self) -> None:
         """Release the cache."""
         self._arcs.unpersist()
 
-    def _join(self, values: DataFrame, how: str) -> DataFrame:
-        placed = self._hubs.replicate(values, ["id"]).repartition(self._partitions, *self._keys)
-        return self._arcs.join(placed.hint("merge"), self._keys, how)
-
-    def _cached(self, arcs: DataFrame) -> tuple[DataFrame, int]:
-        cached = arcs.repartition(self._partitions, *self._keys).sortWithinPartitions(*self._keys).persist()
-        return cached, cached.count()
-
 
 def _after_step(state: DataFrame, step: int, steps: int) -> DataFrame:
     return stage(state) if step == steps or step % STEPS_PER_STAGE == 0 else state
@@ -203,46 +191,65 @@ def circles(network: Network, steps: int = 10) -> DataFrame:
 def hops(network: Network, source_id: int | None = None) -> DataFrame:
     """``id, source_id, hops``: everybody's distance from one person, by default the best connected.
 
-    The search goes level by level. In an undirected graph a new level can only repeat the two before it,
-    so it is never compared with everybody reached so far. Every few levels the arcs already crossed are
-    dropped, and once the rest is small, its long thin chains are walked in a task instead of by one job
-    per step. ``hops`` is null where there is no path.
+    A search costs one step per level, so chains of people with exactly two friends are first replaced by single
+    arcs of their length. Distances then spread from whoever has just got a shorter one, until nobody does, and
+    the people on a chain take theirs from its ends. ``hops`` is null where there is no path.
     """
     if source_id is None:
         best = F.min_by("id", F.struct(-F.col("degree"), "id"))
         source_id = network.degrees.agg(best).first()[0]
     source = F.lit(source_id).cast("long")
-    level = previous = network.degrees.where(F.col("id") == source).select("id")
-    reached = level.withColumn("hops", F.lit(0))
-    with network.routes() as routes:
-        for distance in count(1):
-            found = routes.send(level).distinct().join(level.union(previous), "id", "left_anti")
-            level, previous = stage(found), level
-            if level.isEmpty():
-                break
-            numbered = level.withColumn("hops", F.lit(distance))
-            if distance % LEVELS_PER_PRUNING == 0:
-                reached = stage(reached.hint("rebalance"))
-                routes.drop_sources(reached.select("id"))
-                if routes.size <= MAX_TASK_EDGES:
-                    rest = routes.from_sources(numbered).groupBy().applyInArrow(_walk_on, reached.schema)
-                    reached = reached.union(stage(rest))
-                    break
-            reached = reached.union(numbered)
-    return network.degrees.join(reached, "id", "left").select("id", source.alias("source_id"), "hops")
-
-
-def _walk_on(arcs: pa.Table) -> pa.Table:
-    """Continue a search through a small remainder of arcs, from the sources that already have ``hops``."""
-    neighbors, distances = {}, {}
-    for arc in arcs.to_pylist():
-        neighbors.setdefault(arc["id"], []).append(arc["neighbor"])
-        if arc["hops"] is not None:
-            distances[arc["id"]] = arc["hops"]
-    queue = list(distances)
-    for person in queue:
-        for friend in neighbors[person]:
-            if friend in neighbors and friend not in distances:
-                distances[friend] = distances[person] + 1
-                queue.append(friend)
-    return pa.table({"id": pa.array(distances.keys(), pa.int64()), "hops": pa.array(distances.values(), pa.int32())})
+    on_chain = (F.col("degree") == 2) & (F.col("id") != source)
+    walks = _walk_chains(network, network.degrees.where(on_chain).select("id"))
+
+    direct = network.with_both_ends(network.degrees.where(~on_chain))
+    # The walks of somebody next to a junction tell where the whole chain leads from there.
+    onward = walks.withColumn("way", F.explode(F.array(F.lit(0), F.lit(1))))
+    back, ahead = F.col("walks")[F.col("way")], F.col("walks")[1 - F.col("way")]
+    bridges = onward.where(back["length"] == 1).select(back["end"], ahead["end"], ahead["length"] + 1)
+    arcs = friendships.arcs(direct, []).withColumn("length", F.lit(1).cast("long")).union(bridges)
+    with closing(Routes(arcs, network.hubs)) as routes:
+        junctions = _shortest_paths(routes, network.degrees.where(F.col("id") == source).select("id"))
+
+    via_ends = network.attach(walks.select("id", F.inline("walks")), "end", junctions, ["id"])
+    reached = junctions.union(via_ends.groupBy("id").agg(F.min(F.col("hops") + F.col("length"))))
+    everybody = network.degrees.join(reached, "id", "left")
+    return everybody.select("id", source.alias("source_id"), F.col("hops").cast("int"))
+
+
+def _walk_chains(network: Network, inner: DataFrame) -> DataFrame:
+    """The two ``walks`` of each ``inner`` person: ``via`` a friend and lastly ``last``, ``length`` steps to an ``end``.
+
+    Every step joins a walk to the one that goes on from its end, which doubles its reach. A step in which
+    no further walk ends leaves only rings, which no search can enter.
+    """
+    walk_type = "struct<via: long, end: long, last: long, length: long>"
+    first_step = F.struct("neighbor", "neighbor", "id", F.lit(1)).cast(walk_type)
+    own_arcs = network.attach(friendships.arcs(network.edges, []), "id", inner, ["neighbor"])
+    walks, were_moving = stage(own_arcs.groupBy("id").agg(F.collect_list(first_step).alias("walks"))), None
+    while True:
+        each, beyond = walks.select("id", F.inline("walks")), walks.select(F.col("id").alias("end"), "walks")
+        further = F.get(F.filter("walks", lambda walk: walk["via"] != F.col("last")), 0)
+        joined = network.hubs.join(each, beyond, ["end"], "left", spread_by=["id"]).withColumn("further", further)
+        longer = F.struct(
+            "via",
+            *(F.coalesce(f"further.{name}", name).alias(name) for name in ("end", "last")),
+            (F.col("length") + F.coalesce("further.length", F.lit(0))).alias("length"),
+        )
+        walks = stage(joined.groupBy("id").agg(F.collect_list(longer).alias("walks"), F.count("further").alias("moved")))
+        (moving,) = walks.agg(F.sum("moved")).first()
+        if not moving or moving == were_moving:
+            return walks.where(F.col("moved") == 0).drop("moved")
+        were_moving = moving
+
+
+def _shortest_paths(routes: Routes, start: DataFrame) -> DataFrame:
+    """``id, hops`` of everybody whom arcs with a ``length`` lead to from ``start``."""
+    known = start.select("id", F.lit(0).cast("long").alias("hops"), F.lit(True).alias("improved"))
+    while size := (frontier := known.where("improved").drop("improved")).count():
+        offers = routes.send(frontier, broadcast=size <= BROADCAST_FRONTIER)
+        offers = offers.select("id", (F.col("hops") + F.col("length")).alias("offer"))
+        held, offered = F.min("hops"), F.min("offer")
+        both = known.unionByName(offers, allowMissingColumns=True).groupBy("id")
+        known = stage(both.agg(F.least(held, offered).alias("hops"), (held.isNull() | (offered < held)).alias("improved")))
+    return known.drop("improved")

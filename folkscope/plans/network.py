@@ -12,7 +12,7 @@ from folkscope.plans import DEFAULT_AS_OF
 from folkscope.session import concurrently
 from folkscope.sources.output import Output
 from folkscope.sources.tables import Tables
-from folkscope.workspace import stage
+from folkscope.workspace import releases_stages, stage
 
 
 def _lists(spark: SparkSession, source: str) -> DataFrame:
@@ -53,6 +53,7 @@ def friend_circles(spark: SparkSession, source: str, steps: int = 10) -> DataFra
     return network.circles(Network(_lists(spark, source)), steps)
 
 
+@releases_stages
 def member_age_model(
     spark: SparkSession, source: str, output: str | None = None, as_of: date = DEFAULT_AS_OF, hold_out_every: int = 5
 ) -> DataFrame:

@@ -78,6 +78,40 @@ def test_second_run_reuses_saved_edges_and_doubles_nothing(spark, made_up_tables
     assert output.read("report").count() == 3 * len(first)
 
 
+def test_saved_edges_serve_some_of_their_requests_but_no_other(spark, made_up_tables, output):
+    def run(*requests: tuple, reuse_edges: bool = True) -> list[tuple]:
+        asked = frame(spark, "request_id bigint, group_a string, group_b string", requests)
+        options = {"reuse_edges": reuse_edges, "requests": asked}
+        return rows_of(graphs.community_comparison_run(spark, made_up_tables, output.folder, **options))
+
+    with pytest.raises(ValueError, match="no edges"):
+        run((1, "giant", "giant"))
+    first = run((1, "giant", "giant"), (2, "twin_a", "twin_b"), reuse_edges=False)
+    for other in ((3, "giant", "club_1"), (2, "giant", "club_1")):
+        with pytest.raises(ValueError, match=f"do not cover request {other[0]}"):
+            run((1, "giant", "giant"), other)
+    assert rows_of(output.read("summary")) == first
+    assert run((2, "twin_a", "twin_b")) == first[1:]
+    assert set(rows_of(output.read("nodes", "json"), "request_id")) == {(2,)}
+
+
+def test_graphs_are_published_from_edge_files_with_or_without_requests(spark, tmp_path, output):
+    (tmp_path / "net.csv").write_bytes(b",user_id,friend_id\r\n0,2,1\r\n1,1,2\r\n2,-1,-1\r\n3,4,-1\r\n4,2,2\r\n")
+    nodes = graphs.import_edge_file(spark, str(tmp_path / "net.csv"), output.folder)
+    assert rows_of(nodes) == [(1, "1 Neighbors:<br>2", 1), (2, "2 Neighbors:<br>1<br>2", 2), (4, "4 Neighbors:<br>", 0)]
+    assert rows_of(output.read("edges", "json"), "user_id", "friend_id") == [(2, 1), (2, 2)]
+
+    (tmp_path / "saved.csv").write_text("request_id,user_id,friend_id\n7,2,1\n8,2,-1\n")
+    nodes = graphs.publish_saved_graph(spark, str(tmp_path / "saved.csv"))
+    assert rows_of(nodes, "request_id", "id", "value") == [(7, 1, 1), (7, 2, 1), (8, 2, 0)]
+
+
+def test_prospects_are_outsiders_ranked_by_their_distinct_friends_inside(spark):
+    audience = frame(spark, "graph string, id bigint", [("g", 1), ("g", 2)])
+    lists = frame(spark, LISTS, [(1, None, [1, 2, 8, 9]), (9, None, [1, 2]), (7, None, [2]), (6, None, [9])])
+    assert rows_of(friendships.prospects(audience, BY, lists, k=2)) == [("g", 7, 2, 1), ("g", 9, 1, 2)]
+
+
 def tangled_graphs() -> dict[str, list[tuple]]:
     dice = random.Random(1)
     return {
@@ -109,11 +143,10 @@ def test_components_are_the_same_in_a_task_and_by_contraction(spark, request, ma
     assert rows_of(components(edge_rows(spark, tangled_graphs()), BY, max_task_edges)) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_task_edges", [10_000, 150])
-def test_layout_keeps_friends_close_and_components_apart(spark, max_task_edges):
+def test_layout_keeps_friends_close_and_components_apart(spark):
     mesh = [(100 * x + y, 100 * x + y + step) for x in range(12) for y in range(12) for step in (1, 100)]
     edges = [*mesh, *combinations(range(5_000, 5_005), 2), (6_000, 6_001), (7_000, None), (7_001, 7_001)]
-    drawn = layout(edge_rows(spark, {"g": edges}), BY, max_task_edges).collect()
+    drawn = layout(edge_rows(spark, {"g": edges}), BY).collect()
     at = {row.id: (row.x, row.y) for row in drawn}
     groups = components_by_merging(edges)
     assert len(drawn) == len(set(at.values())) == sum(map(len, groups))
@@ -121,6 +154,8 @@ def test_layout_keeps_friends_close_and_components_apart(spark, max_task_edges):
     along_edges = mean(math.dist(at[a], at[b]) for a, b in mesh)
     between_any = mean(math.dist(at[a], at[b]) for a, b in combinations(max(groups, key=len), 2))
     assert along_edges < between_any / 3
+    to_nearest = mean(min(math.dist(at[a], at[b]) for b in at if b != a) for a in max(groups, key=len))
+    assert to_nearest > along_edges / 4
 
     def lies_before(one: set[int], other: set[int]) -> bool:
         return any(max(at[p][axis] for p in one) < min(at[p][axis] for p in other) for axis in (0, 1))

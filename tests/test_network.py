@@ -1,5 +1,5 @@
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, count, islice, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,12 +26,30 @@ def test_triangles_equal_checking_every_two_friends(spark):
     assert rows_of(network.clustering(network_of(spark, edges)), "id", "triangles") == expected
 
 
-@pytest.mark.parametrize("length, task_edges", [(10, 0), (10, 12), (2_000, 10_000)])
-def test_hops_follow_a_long_path_by_levels_and_in_a_task(spark, monkeypatch, length, task_edges):
-    monkeypatch.setattr(network, "LEVELS_PER_PRUNING", 3)
-    monkeypatch.setattr(network, "MAX_TASK_EDGES", task_edges)
-    found = network.hops(network_of(spark, [*pairwise(range(length)), (0, 2), (-1, -2)], alone=[-3]), source_id=1)
-    assert rows_of(found, "id", "hops") == [(n, abs(n - 1) if n >= 0 else None) for n in range(-3, length)]
+def test_hops_follow_a_long_path_in_a_few_steps(spark, monkeypatch):
+    staged, stage = [], network.stage
+    monkeypatch.setattr(network, "stage", lambda rows: staged.append(rows) or stage(rows))
+    found = network.hops(network_of(spark, [*pairwise(range(2_000)), (0, 2), (-1, -2)], alone=[-3]), source_id=1)
+    assert rows_of(found, "id", "hops") == [(n, abs(n - 1) if n >= 0 else None) for n in range(-3, 2_000)]
+    assert len(staged) < 20
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_hops_through_chains_loops_and_rings_equal_a_plain_search(spark, request, monkeypatch, salted):
+    if salted:
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(network, "BROADCAST_FRONTIER", 0)
+    dice, fresh = random.Random(3), count(100)
+    edges = list(pairwise([50, 51, 52, 53, 54, 50]))
+    for _ in range(24):
+        edges += pairwise([dice.choice([0, dice.randrange(12)]), *islice(fresh, dice.randrange(7)), dice.randrange(12)])
+    distances, queue = {0: 0}, [0]
+    for person in queue:
+        for friend in {sum(edge) - person for edge in edges if person in edge} - set(distances):
+            distances[friend] = distances[person] + 1
+            queue.append(friend)
+    expected = [(person, distances.get(person)) for person in sorted({end for edge in edges for end in edge})]
+    assert rows_of(network.hops(network_of(spark, edges), source_id=0), "id", "hops") == expected
 
 
 def test_scores_add_up_to_one_with_friendless_people(spark):
