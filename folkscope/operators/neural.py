@@ -1,6 +1,5 @@
 """A pretrained transformer classifier as a sentence model. Needs ``onnxruntime`` and ``tokenizers``."""
 
-import posixpath
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -11,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.operators.sentiment import CLASSES, MAX_TOKENS
-from folkscope.operators.skew import task_count
+from folkscope.operators.sizes import task_count
 from folkscope.session import ship_package
+from folkscope.workspace import ship_file
 
 TEXT_BYTES_PER_TASK = 2**20
 # The usual input names of an exported classifier, with the field of a tokenizer's encoding that fills each.
@@ -23,7 +23,7 @@ MODEL_INPUTS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_t
 class OnnxClassifier:
     """An ONNX model whose first output is three logits, with its ``tokenizer.json``.
 
-    Spark copies both files to every executor once, under their file names. ``partitions`` sets how finely
+    Spark copies both files to every executor once for each content. ``partitions`` sets how finely
     the sentences are spread, since inference costs far more per byte than the steps before it.
     """
 
@@ -36,27 +36,25 @@ class OnnxClassifier:
 
     def logits(self, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Run the model over Arrow batches of sentences, loading it once per task."""
-        ship_package(sentences.sparkSession)
-        context = sentences.sparkSession.sparkContext
-        context.addFile(self.model_path)
-        context.addFile(self.tokenizer_path)
+        spark = sentences.sparkSession
+        ship_package(spark)
+        shipped = [ship_file(spark, path) for path in (self.model_path, self.tokenizer_path)]
 
         @F.pandas_udf("tokens int, logits array<double>")
         def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            tokenizer, session = self._load()
+            tokenizer, session = self._load(*map(SparkFiles.get, shipped))
             for batch in batches:
-                yield self._classify(tokenizer, session, batch.tolist())
+                yield self._classify(tokenizer, session, batch.fillna("").tolist())
 
         partitions = self.partitions or task_count(sentences, TEXT_BYTES_PER_TASK)
         scored = sentences.repartition(partitions, *keys).select(*keys, classify("sentence").alias("scored"))
         return scored.select(*keys, "scored.*")
 
-    def _load(self):
+    def _load(self, model: str, tokenizer_file: str):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        model = SparkFiles.get(posixpath.basename(self.model_path))
-        tokenizer = Tokenizer.from_file(SparkFiles.get(posixpath.basename(self.tokenizer_path)))
+        tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.enable_truncation(self.max_tokens)
         tokenizer.no_padding()
         options = onnxruntime.SessionOptions()

@@ -1,7 +1,7 @@
 """Splitting texts into sentences, by punctuation alone or with abbreviations learned from the corpus.
 
-A splitter takes rows with a ``text`` and the ``keys`` that identify one, and returns the keys with
-``sentence_pos``, counting from 0, and ``sentence``.
+A splitter takes rows with a ``text`` and the ``keys`` that identify one. In place of the text it returns each
+``sentence`` with its ``sentence_pos``, counting from 0. With ``outer``, a text without any keeps a row of nulls.
 """
 
 import math
@@ -15,7 +15,7 @@ from folkscope.functions import text
 from folkscope.operators.skew import skew_join
 from folkscope.workspace import stage
 
-Splitter = Callable[[DataFrame, Sequence[str]], DataFrame]
+Splitter = Callable[[DataFrame, Sequence[str], bool], DataFrame]
 
 CLOSERS = "\"'»”’)\\]"
 SENTENCE_END = f"[.!?…][{CLOSERS}]{{0,3}}"
@@ -33,13 +33,13 @@ MIN_ABBREVIATION_SCORE = 0.3
 LOWER_CASE_ODDS = 10
 
 
-def _numbered(texts: DataFrame, keys: Sequence[str], pieces: Column) -> DataFrame:
-    return texts.select(*keys, F.posexplode(pieces).alias("sentence_pos", "sentence"))
+def _numbered(pieces: Column, outer: bool) -> Column:
+    return (F.posexplode_outer if outer else F.posexplode)(pieces).alias("sentence_pos", "sentence")
 
 
-def split_by_punctuation(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def split_by_punctuation(texts: DataFrame, keys: Sequence[str], outer: bool = False) -> DataFrame:
     """End a sentence at every run of ``.``, ``!`` or ``?``, inside initials and decimals too."""
-    return _numbered(texts, keys, text.sentences(F.col("text")))
+    return texts.select(*texts.drop("text").columns, _numbered(text.sentences(F.col("text")), outer))
 
 
 def _is_capitalised(word: Column) -> Column:
@@ -75,13 +75,13 @@ class LearnedSplitter:
         )
         return cls(_learn_abbreviations(usage), _learn_starters(usage))
 
-    def __call__(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def __call__(self, texts: DataFrame, keys: Sequence[str], outer: bool = False) -> DataFrame:
         """Cut at every possible break, then undo the cuts that do not end a sentence.
 
         Only the words on both sides of a doubtful cut are shuffled, never the pieces of text.
         """
-        pieces = F.col("_pieces")
-        cut = texts.select(*keys, F.split("text", POSSIBLE_BREAK).alias("_pieces")).where(pieces.isNotNull())
+        pieces, carried = F.col("_pieces"), texts.drop("text").columns
+        cut = texts.select(*carried, F.split(F.coalesce("text", F.lit("")), POSSIBLE_BREAK).alias("_pieces"))
         undone = self._false_breaks(cut, keys).groupBy(*keys).agg(F.collect_list("piece").alias("_undone"))
         bounds = F.array_except(F.sequence(F.lit(0), F.size(pieces)), F.coalesce("_undone", F.array()))
 
@@ -90,7 +90,7 @@ class LearnedSplitter:
 
         ends = F.slice("_bounds", 2, F.size("_bounds"))
         bounded = cut.join(undone, list(keys), "left").withColumn("_bounds", bounds)
-        return _numbered(bounded, keys, text.non_blank(F.zip_with("_bounds", ends, sentence)))
+        return bounded.select(*carried, _numbered(text.non_blank(F.zip_with("_bounds", ends, sentence)), outer))
 
     def _false_breaks(self, cut: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The number of each ``piece`` that continues the sentence of the piece before it."""

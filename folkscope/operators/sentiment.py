@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from folkscope.functions import text
 from folkscope.functions.numeric import median_of_few, softmax
 from folkscope.operators.sentences import Splitter, split_by_punctuation
-from folkscope.operators.skew import skew_join
+from folkscope.operators.skew import key_loads, skew_join
 
 # The three classes with their labels, in the order that breaks ties.
 LABELS = {"positive": 1, "neutral": 0, "negative": -1}
@@ -18,13 +18,15 @@ CLASSES = tuple(LABELS)
 # The input length of a sentence model. Scores are compared at this many decimals, so rounding decides nothing.
 MAX_TOKENS = 512
 COMPARED_DECIMALS = 9
+# The share of the sentences from which the tokens that need salting are told.
+HOT_TOKEN_SAMPLE = 0.02
 
 
 class SentenceModel(Protocol):
     """Anything that gives sentences three logits."""
 
     def logits(self, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``keys``, the number of ``tokens`` read and the array ``logits``, for each ``sentence``."""
+        """``keys``, the number of ``tokens`` read and the array ``logits``, for each ``sentence``, null too."""
 
 
 @dataclass(frozen=True)
@@ -41,10 +43,14 @@ class WordWeights:
     def logits(self, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Sum the weights of each sentence's tokens. Unknown tokens add nothing."""
         read = F.slice(text.tokens(F.col("sentence")), 1, self.max_tokens)
-        tokens = sentences.select(*keys, F.explode_outer(read).alias("token")).withColumn("token", F.lower("token"))
+
+        def tokens_of(some: DataFrame) -> DataFrame:
+            return some.select(*keys, F.explode_outer(read).alias("token")).withColumn("token", F.lower("token"))
+
+        loads = key_loads(tokens_of(sentences.sample(HOT_TOKEN_SAMPLE, 0)), ["token"], round(1 / HOT_TOKEN_SAMPLE))
         sums = F.array(*(F.coalesce(F.sum(column), F.lit(0.0)) for column in self.columns))
         return (
-            skew_join(tokens, self.weights, ["token"], "left", spread_by=keys)
+            skew_join(tokens_of(sentences), self.weights, ["token"], "left", spread_by=keys, loads=loads)
             .groupBy(*keys)
             .agg(F.count("token").cast("int").alias("tokens"), sums.alias("logits"))
         )
@@ -65,15 +71,18 @@ def label(scores: Sequence[Column]) -> Column:
     return F.coalesce(*map(F.when, is_best, LABELS.values()))
 
 
-def label_reviews(reviews: DataFrame, sentence_scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each class's median over a review's sentences, and the label ``result``.
+def _labels(sentence_scores: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    medians = sentence_scores.groupBy(*keys).agg(*others, *(median_of_few(F.col(name)).alias(name) for name in CLASSES))
+    return medians.withColumn("result", label([F.col(name) for name in CLASSES]))
+
+
+def label_reviews(reviews: DataFrame, sentence_scores: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """Add each class's median over a review's sentences, the label ``result``, and any ``others`` aggregates.
 
     The medians are taken separately and need not add up to 1. A review without sentences gets nulls.
     A group is the sentences of one text, so it is never larger than the row it came from.
     """
-    medians = sentence_scores.groupBy(*keys).agg(*(median_of_few(F.col(name)).alias(name) for name in CLASSES))
-    scored = reviews.join(medians.hint("merge"), list(keys), "left")
-    return scored.withColumn("result", label([F.col(name) for name in CLASSES]))
+    return reviews.join(_labels(sentence_scores, keys, *others).hint("merge"), list(keys), "left")
 
 
 @dataclass(frozen=True)
@@ -84,11 +93,19 @@ class Scorer:
     class_order: Sequence[str]
     splitter: Splitter = split_by_punctuation
 
-    def sentences(self, reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``keys, sentence_pos, tokens, positive, neutral, negative`` for every sentence of each ``text``."""
-        sentences = self.splitter(reviews.select(*keys, text.text_clean(F.col("text")).alias("text")), keys)
-        return class_probabilities(self.model.logits(sentences, [*keys, "sentence_pos"]), self.class_order)
+    def sentences(self, reviews: DataFrame, keys: Sequence[str], with_text: bool = False) -> DataFrame:
+        """``keys, sentence_pos, tokens, positive, neutral, negative``, and ``with_text`` also each ``sentence``."""
+        return self._score(reviews.select(*keys, "text"), keys, outer=False, with_text=with_text)
 
     def reviews(self, reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``reviews`` with the scores and the label of :func:`label_reviews`."""
-        return label_reviews(reviews, self.sentences(reviews, keys), keys)
+        """``reviews`` with the scores and the label of :func:`label_reviews` in place of their ``text``.
+
+        The reviews are read once: their other columns travel with the sentences, so they should be few and short.
+        """
+        return _labels(self._score(reviews, keys, outer=True, with_text=False), reviews.drop("text").columns)
+
+    def _score(self, reviews: DataFrame, keys: Sequence[str], outer: bool, with_text: bool) -> DataFrame:
+        sentences = self.splitter(reviews.withColumn("text", text.text_clean(F.col("text"))), keys, outer)
+        scored = self.model.logits(sentences, (sentences if with_text else sentences.drop("sentence")).columns)
+        real = F.when(F.col("sentence_pos").isNotNull(), F.col("logits"))
+        return class_probabilities(scored.withColumn("logits", real), self.class_order)

@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folkscope.operators import statistics, verdicts
+from folkscope.operators.neural import OnnxClassifier
 from folkscope.operators.ranking import top_per_group
-from folkscope.operators.sentiment import CLASSES, Scorer, SentenceModel, WordWeights
+from folkscope.operators.sentences import LearnedSplitter, Splitter, split_by_punctuation
+from folkscope.operators.sentiment import CLASSES, Scorer, SentenceModel, WordWeights, label_reviews
 from folkscope.operators.skew import key_loads, skew_join
 from folkscope.operators.verdicts import NUMERIC_COLUMNS
 from folkscope.sources import review_csv
 from folkscope.sources.output import Output
 from folkscope.sources.review_pages import REVIEW_KEY, advertised_totals, extract_reviews
 from folkscope.sources.tables import Tables
-from folkscope.workspace import stage
+from folkscope.workspace import releases_stages, stage
 
 SCORED_REVIEWS = "scored_reviews"
 
@@ -26,16 +29,34 @@ def _extract(pages: DataFrame, output: Output) -> DataFrame:
 
 
 def score_crawl(
-    pages: DataFrame, films: DataFrame, model: SentenceModel, class_order: Sequence[str], output: Output
+    pages: DataFrame,
+    films: DataFrame,
+    model: SentenceModel,
+    class_order: Sequence[str],
+    output: Output,
+    splitter: Splitter | None = split_by_punctuation,
+    with_sentences: bool = False,
 ) -> DataFrame:
-    """Extract and score the reviews of ``films``, and save them as the CSV dataset ``scored_reviews``."""
+    """Extract and score the reviews of ``films``, and save them as the CSV dataset ``scored_reviews``.
+
+    A ``splitter`` of None is first learned from all the extracted texts. ``with_sentences`` also saves, and
+    returns, ``review_sentences``: the same rows with their ``sentences`` and the three ``probabilities`` of each.
+    """
     reviews = _extract(skew_join(pages, films, ["film_id"], "left_semi", spread_by=["fetch_id"]), output)
-    scored = Scorer(model, class_order).reviews(reviews, REVIEW_KEY)
+    scorer = Scorer(model, class_order, splitter or LearnedSplitter.learn(reviews))
+    in_order = F.sort_array(F.collect_list(F.struct("sentence_pos", "sentence", F.array(*CLASSES).alias("scores"))))
+    lists = {"sentences": in_order["sentence"], "probabilities": in_order["scores"]} if with_sentences else {}
+    sentences = scorer.sentences(reviews, REVIEW_KEY, with_text=with_sentences)
+    scored = label_reviews(reviews, sentences, REVIEW_KEY, *(of.alias(name) for name, of in lists.items()))
+
     titles, loads = films.select("film_id", "film"), key_loads(reviews, ["film_id"])
     titled = skew_join(scored, titles, ["film_id"], spread_by=REVIEW_KEY, loads=loads)
-    columns = [*REVIEW_KEY, "film", "title", "text", *NUMERIC_COLUMNS]
-    review_csv.write_reviews(titled.select(*columns), output.next_version(SCORED_REVIEWS))
-    return review_csv.read_reviews(output.spark, output.path(SCORED_REVIEWS))
+    never_null = (F.coalesce(name, F.array()).alias(name) for name in lists)
+    rows = titled.select(*REVIEW_KEY, "film", "title", "text", "mark", *never_null, *CLASSES, "result")
+    if with_sentences:
+        rows = output.write("review_sentences", rows)
+    review_csv.write_reviews(rows.drop(*lists), output.next_version(SCORED_REVIEWS))
+    return rows if with_sentences else review_csv.read_reviews(output.spark, output.path(SCORED_REVIEWS))
 
 
 def reviews_extract(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -56,6 +77,7 @@ def review_totals(spark: SparkSession, source: str) -> DataFrame:
     return advertised_totals(tables.read("films"), tables.read("review_pages"))
 
 
+@releases_stages
 def review_crawl_scoring(
     spark: SparkSession, source: str, output: str | None = None, class_order: Sequence[str] = CLASSES
 ) -> DataFrame:
@@ -65,14 +87,46 @@ def review_crawl_scoring(
     return score_crawl(tables.read("review_pages"), tables.read("films"), model, class_order, Output.at(spark, output))
 
 
-def report_saved_reviews(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """From the scored CSV files in ``source``, save ``label_counts`` per film title and ``correlations``."""
-    scored = stage(review_csv.read_reviews(spark, source).select("film", *NUMERIC_COLUMNS))
-    datasets = {
+@releases_stages
+def neural_crawl_scoring(
+    spark: SparkSession,
+    source: str,
+    model: str,
+    tokenizer: str,
+    class_order: Sequence[str],
+    output: str | None = None,
+    splitter: Splitter | None = None,
+) -> DataFrame:
+    """Split the crawled reviews with a learned splitter, score them with an ONNX classifier, and save them."""
+    tables, classifier = Tables(spark, source), OnnxClassifier(model, tokenizer)
+    pages, films = tables.read("review_pages"), tables.read("films")
+    return score_crawl(pages, films, classifier, class_order, Output.at(spark, output), splitter, with_sentences=True)
+
+
+def _reports(scored: DataFrame) -> dict[str, DataFrame]:
+    return {
         "label_counts": verdicts.label_counts(scored, ["film"]),
         "correlations": statistics.correlations(scored, NUMERIC_COLUMNS),
     }
-    return Output.at(spark, output).write_all(datasets)["label_counts"]
+
+
+@releases_stages
+def report_saved_reviews(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """From the scored CSV files in ``source``, save ``label_counts`` per film title and ``correlations``."""
+    scored = stage(review_csv.read_reviews(spark, source).select("film", *NUMERIC_COLUMNS))
+    return Output.at(spark, output).write_all(_reports(scored))["label_counts"]
+
+
+@releases_stages
+def import_review_file(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Load the eight-column CSV of scored reviews in ``source``, which has no ids, and report on it.
+
+    Saves ``imported_reviews``, which is returned, with ``label_counts``, ``correlations`` and ``description``.
+    """
+    folder = Output.at(spark, output)
+    reviews = folder.write("imported_reviews", review_csv.read_plain_reviews(spark, source))
+    folder.write_all(_reports(reviews) | {"description": statistics.describe(reviews, NUMERIC_COLUMNS)})
+    return reviews
 
 
 def describe_saved_reviews(spark: SparkSession, source: str) -> DataFrame:

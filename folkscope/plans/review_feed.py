@@ -15,6 +15,7 @@ from folkscope.sources import review_csv
 from folkscope.sources.output import Output
 from folkscope.sources.stores import ScoreStore
 from folkscope.sources.tables import Tables
+from folkscope.workspace import releases_stages
 
 REVIEW = ["review_id"]
 SENTIMENT_COLUMNS = [*REVIEW, "film_id", *verdicts.NUMERIC_COLUMNS]
@@ -68,8 +69,8 @@ def sentence_scores(spark: SparkSession, source: str, class_order: Sequence[str]
 
 def review_sentiment(spark: SparkSession, source: str) -> DataFrame:
     """Give every review its median sentence scores and a positive, neutral or negative label."""
-    labelled = word_weight_scorer(spark, source).reviews(_reviews(spark, source), REVIEW)
-    return labelled.select(*SENTIMENT_COLUMNS)
+    reviews = _reviews(spark, source).select(*REVIEW, "film_id", "mark", "text")
+    return word_weight_scorer(spark, source).reviews(reviews, REVIEW)
 
 
 def neural_sentiment(
@@ -120,6 +121,7 @@ def mark_regression(spark: SparkSession, source: str) -> DataFrame:
     return statistics.least_squares(review_sentiment(spark, source), "mark", CLASSES)
 
 
+@releases_stages
 def mark_classifier(spark: SparkSession, source: str, output: str | None = None, hold_out_every: int = 5) -> DataFrame:
     """Train and save ``mark_model`` on the authors' marks, and label all other reviews as ``predictions``.
 

@@ -3,6 +3,7 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folkscope.sources import versions
 
@@ -10,6 +11,8 @@ SCORED_REVIEWS = (
     "film_id bigint, page int, pos int, film string, title string, text string, mark int, "
     "positive double, neutral double, negative double, result int"
 )
+# The layout without ids, less its last column, ``result``. Whole numbers may be written like 1.0.
+PLAIN_REVIEWS = "film string, title string, text string, mark double, positive double, neutral double, negative double"
 EXPORTED_REVIEWS = "review_id bigint, film string, title string, text string, mark int"
 
 # RFC 4180 quoting. Left to itself, the parser rewrites line breaks inside fields and takes NUL for an escape.
@@ -40,3 +43,16 @@ def read_reviews(spark: SparkSession, path: str, schema: str = SCORED_REVIEWS) -
     """
     options = {**DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": uuid4().hex}
     return spark.read.schema(schema).options(**options).csv(versions.current(spark, path))
+
+
+def read_plain_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """Load ``film, title, text, mark, positive, neutral, negative, result`` as pandas saves them on any system.
+
+    An empty text is ``''`` and an empty number null. Where records end in CR LF, the CR is read as part of the
+    last field and trimmed there, because letting the parser handle it would also rewrite line breaks in the texts.
+    """
+    header = spark.read.text(versions.current(spark, path), lineSep="\n").first()
+    last = "result\r" if header and header.value.endswith("\r") else "result"
+    rows = read_reviews(spark, path, f"{PLAIN_REVIEWS}, `{last}` string").withColumnRenamed(last, "result").fillna("")
+    result = F.nullif(F.btrim("result", F.lit("\r")), F.lit("")).cast("double")
+    return rows.withColumns({"mark": F.col("mark").cast("int"), "result": result.cast("int")})

@@ -34,6 +34,11 @@ def test_texts_are_shuffled_once_on_their_way_to_scores(spark, small_tables):
     assert "title" not in plan
 
 
+def test_labelling_reads_and_reduces_the_feed_once(spark, small_tables):
+    plan = plan_of(review_feed.review_sentiment(spark, small_tables))
+    assert plan.count("review_feed.parquet") == shuffles(plan) == 1
+
+
 def test_latency_never_reads_the_images(spark, small_tables):
     assert "content" not in plan_of(photos.download_latency_approx(spark, small_tables))
 

@@ -147,3 +147,16 @@ def test_free_text_survives_csv_for_spark_and_for_pandas(spark, tmp_path):
     assert rows_of(review_csv.read_reviews(spark, str(path), review_csv.EXPORTED_REVIEWS)) == rows
     by_pandas = pd.concat(pd.read_csv(file, keep_default_na=False, engine="python") for file in path.glob("*.csv"))
     assert by_pandas.sort_values("review_id")["text"].tolist() == [row[3] or "" for row in rows]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_file_that_pandas_saved_without_ids_is_imported_and_reported_on(spark, tmp_path, output, line_end):
+    rows = [('Один, "два"', "NULL", " a\r\nb\n\\ ", 1, 0.5, 0.25, 0.25, 1)] * 2
+    rows += [("Три", "", "", None, None, None, None, None), ("Три", "\N{GRINNING FACE}", '"', -1, 0.1, 0.2, 0.7, -1)]
+    saved = pd.DataFrame(rows, columns=["film", "title", "text", *NUMERIC_COLUMNS])
+    saved.to_csv(tmp_path / "data.csv", index=False, lineterminator=line_end)
+
+    assert rows_of(crawled_reviews.import_review_file(spark, str(tmp_path / "data.csv"), output.folder)) == rows
+    assert rows_of(output.read("label_counts").where("by_mark > 0")) == [('Один, "два"', 1, 2, 2), ("Три", -1, 1, 1)]
+    assert output.read("correlations").count() == 25
+    assert rows_of(output.read("description"), "n") == [(3,)] * 5

@@ -1,6 +1,7 @@
 """Splitting, scoring and learning from reviews. The review texts here are made up."""
 
 import random
+from statistics import median
 
 import pytest
 
@@ -8,7 +9,8 @@ from folkscope.operators import mark_model, responses
 from folkscope.operators.neural import OnnxClassifier
 from folkscope.operators.sentences import LearnedSplitter
 from folkscope.operators.sentiment import CLASSES, Scorer, WordWeights, label_reviews
-from folkscope.plans import review_feed
+from folkscope.plans import crawled_reviews, review_feed
+from folkscope.sources import review_csv
 from folkscope.sources.tables import Tables
 from tests import by_hand, odd_tables, tiny_model
 from tests.frames import frame, rows_of
@@ -60,6 +62,26 @@ def test_neural_batches_keep_their_rows_apart(spark, model_files):
     assert rows_of(logits) == [(n, read := min(n % 7, 5), [-read, 0, 2 * read]) for n in range(40)]
 
 
+def test_a_replaced_model_and_another_of_the_same_name_each_give_their_own_scores(spark, model_files, tmp_path):
+    sentences = frame(spark, "n int, sentence string", [(0, "хорошо")])
+    for folder, weights in [("one", [1, 0, 0]), ("one", [0, 5, 0]), ("other", [0, 0, 7]), ("one", [1, 0, 0])]:
+        model = tmp_path / folder / "model.onnx"
+        model.parent.mkdir(exist_ok=True)
+        model.write_bytes(tiny_model.embedding_sum_model([weights]))
+        assert OnnxClassifier(str(model), model_files[1]).logits(sentences, ["n"]).first().logits == weights
+
+
+def test_pages_go_through_a_learned_splitter_and_a_neural_model_into_csv(spark, made_up_tables, model_files, output):
+    scored = crawled_reviews.neural_crawl_scoring(spark, made_up_tables, *model_files, CLASSES, output.folder)
+    saved = review_csv.read_reviews(spark, output.path("scored_reviews"))
+    assert rows_of(saved) == rows_of(scored.drop("sentences", "probabilities")) != []
+    for row in scored.collect():
+        assert " ".join(row.sentences).split() == (row.text or "").split()
+        expected = [by_hand.score_sentence(sentence, WEIGHTS) for sentence in row.sentences]
+        assert row.probabilities == [pytest.approx(scores) for scores in expected]
+        assert [row[name] for name in CLASSES] == pytest.approx([*map(median, zip(*expected))] or [None] * 3)
+
+
 def made_up_sentences(dice: random.Random) -> list[str]:
     words = "фильм был в кино мне и очень нет да долгий сюжет конец актёр".split()
     asides = ["см. ниже", "т.е. сюжет", "В. Иванов", "А. С. Петров", "на 7.5 балла", "ну... почти", "г. Тверь", "кино"]
@@ -89,6 +111,8 @@ def test_learned_splitter_can_feed_a_neural_model(spark, model_files):
     posts = texts(spark, *["Так хорошо, см. ниже так и так хорошо. И так плохо!"] * 5).toDF("post_id", "text")
     scorer = Scorer(OnnxClassifier(*model_files), CLASSES, LearnedSplitter.learn(posts))
     assert set(rows_of(scorer.sentences(posts, ["post_id"]), "sentence_pos", "tokens")) == {(0, 8), (1, 3)}
+    odd = frame(spark, "post_id int, mark int, text string", [(1, None, "Хорошо, см. ниже"), (2, 1, None), (3, 0, " ")])
+    assert rows_of(scorer.reviews(odd, ["post_id"]), "mark", "result") == [(None, 1), (0, None), (1, None)]
 
 
 def test_learned_split_loses_no_character(spark, tables):
