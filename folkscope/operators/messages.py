@@ -132,20 +132,16 @@ def session_pieces(distinct_routed: DataFrame, router: Router, gap_seconds: int
     sender with one row per period.
     """
     message = F.struct(*SENDING_ORDER, "rule")
-    return (
-        distinct_routed.groupBy("user_id", time_slot(F.col("sent_at"), gap_seconds).alias("period"))
-        .agg(
-            F.min(message).alias("first"),
-            F.max(message).alias("last"),
-            F.count("*").alias("messages"),
-            F.count_if(F.col("rule") == router.fallback.name).alias("fallbacks"),
-        )
-        .drop("period")
+    return distinct_routed.groupBy("user_id", time_slot(F.col("sent_at"), gap_seconds).alias("period")).agg(
+        F.min(message).alias("first"),
+        F.max(message).alias("last"),
+        F.count("*").alias("messages"),
+        F.count_if(F.col("rule") == router.fallback.name).alias("fallbacks"),
     )
 
 
 def merge_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Join a sender's pieces, or earlier sessions, that overlap or lie at most ``gap_seconds`` apart."""
+    """Join a sender's pieces that lie at most ``gap_seconds`` apart."""
     in_order = Window.partitionBy("user_id").orderBy("first")
     reached = F.max("last.sent_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

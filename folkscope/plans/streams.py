@@ -14,6 +14,7 @@ from folkscope.streaming.chat import ChatSessions, MessageIngest, ReplyCounts, R
 from folkscope.streaming.downloads import DownloadMonitor
 from folkscope.streaming.overlaps import OverlapSizes
 from folkscope.streaming.reviews import FilmSentiment
+from folkscope.workspace import releases_stages
 
 
 def ingest_messages(
@@ -64,6 +65,7 @@ def film_sentiment_stream(
     return job.run(Tables(spark, source).stream("review_feed"), checkpoint, every)
 
 
+@releases_stages
 def overlap_size_stream(
     spark: SparkSession, source: str, output: str | None = None, checkpoint: str | None = None, every: str | None = None
 ) -> DataFrame:

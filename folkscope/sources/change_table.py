@@ -2,19 +2,20 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folkscope.operators.skew import skew_join
 from folkscope.sources import versions
-from folkscope.workspace import read_folders
+from folkscope.workspace import folder_bytes, read_folders
 
 Fold = Callable[[DataFrame], DataFrame]
 
 SNAPSHOT, DELTA = "snapshot", "delta"
+# Opening one more version costs a reader about as much as reading this many bytes.
+VERSION_BYTES = 2**16
 
 
 def summed(keys: Sequence[str], keep_zeros: bool = False) -> Fold:
@@ -33,39 +34,48 @@ class ChangeTable:
     """A table kept as a snapshot and the batches of changes since, which ``fold`` reduces to current rows.
 
     Every merge writes one of :mod:`folkscope.sources.versions`, so a stopped run leaves the table as it
-    was. A merge writes only its batch, until ``max_deltas`` have piled up and are folded into a new
-    snapshot. With ``max_deltas`` 0 the current version is always the whole table, for any Parquet reader.
+    was. A merge writes only its batch, until the batches weigh as much as the snapshot and are folded into a new
+    one. On average, rewriting thus costs no more than the batches themselves, however large the table has grown.
+    A table smaller than ``VERSION_BYTES`` is always one snapshot, for any Parquet reader.
     """
 
     spark: SparkSession
     path: str
     schema: str
     fold: Fold
-    max_deltas: int = 16
 
-    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows, or those whose key columns equal a row of ``matching`` and meet ``where``.
-
-        Rows are picked before they are folded, and ``where`` also skips the files that it rules out.
-        """
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose key columns equal a row of ``matching``, picked before they are folded."""
         live = self._live()
         rows = read_folders(self.spark, self.schema, live)
-        if where is not None:
-            rows = rows.where(where)
-        if live and matching is not None:
-            spread_by = rows.drop(*matching.columns).columns[:1]
-            rows = skew_join(rows, matching.distinct(), matching.columns, "left_semi", spread_by=spread_by)
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         return self.fold(rows) if len(live) > 1 else rows
 
-    def merge(self, changes: DataFrame, batch_key: str | None = None) -> None:
-        """Apply ``changes``, unless the last merge already did so under the same ``batch_key``."""
-        live = self._live()
-        if live and versions.labels_of(live[-1])[-1] == batch_key:
+    def merge(self, changes: DataFrame, batch_key: str | None = None, afresh: bool = False) -> None:
+        """Apply ``changes``, ``afresh`` to an empty table, unless the last merge had the same ``batch_key``."""
+        if self._sizes and versions.labels_of(max(self._sizes))[-1] == batch_key:
+            return
+        if afresh or sum(self._sizes.values()) <= VERSION_BYTES:
+            self._write(SNAPSHOT, batch_key, changes, [] if afresh else list(self._sizes))
             return
-        kind = DELTA if 0 < len(live) <= self.max_deltas else SNAPSHOT
-        stored = read_folders(self.spark, self.schema, live if kind == SNAPSHOT else [])
-        rows = self.fold(stored.unionByName(changes)).to(stored.schema)
-        versions.writer(rows).parquet(versions.upcoming(self.spark, self.path, kind, batch_key or "batch"))
+        self._write(DELTA, batch_key, changes, [])
+        snapshot, *deltas = self._sizes.values()
+        if sum(deltas) + VERSION_BYTES * len(deltas) >= snapshot:
+            self._write(SNAPSHOT, batch_key, changes.limit(0), list(self._sizes))
+
+    def _write(self, kind: str, batch_key: str | None, changes: DataFrame, onto: list[str]) -> None:
+        stored = read_folders(self.spark, self.schema, onto)
+        version = versions.following(self.path, list(self._sizes), kind, batch_key or "batch")
+        versions.writer(self.fold(stored.unionByName(changes)).to(stored.schema)).parquet(version)
+        if kind == SNAPSHOT:
+            self._sizes.clear()
+        self._sizes[version] = folder_bytes(self.spark, version)
+
+    @cached_property
+    def _sizes(self) -> dict[str, int]:
+        """The live versions and their bytes. There is one writer, so it lists them once and then keeps count."""
+        return {version: folder_bytes(self.spark, version) for version in self._live()}
 
     def _live(self) -> list[str]:
         """The newest snapshot and the deltas after it."""

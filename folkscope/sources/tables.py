@@ -10,14 +10,15 @@ from folkscope.workspace import find_paths
 FORMATS = ("parquet", "orc", "json")
 # A stream that starts on a long history takes it in batches of about this size, each a point to resume from.
 BYTES_PER_BATCH = 256 * 2**30
+CORRUPT_LINE = "corrupt_line"
 
 
 @dataclass(frozen=True)
 class Tables:
     """Input tables stored as ``{folder}/{name}.{format}``, each a file or a folder of files.
 
-    JSON tables hold one response per line. A line that does not fit the declared schema stops the job,
-    so that no response is lost unnoticed.
+    JSON tables hold one response per line. A line that does not fit the declared schema stops a batch job,
+    so that no response is lost unnoticed. A stream must go on, so it gives such a line in ``corrupt_line``.
     """
 
     spark: SparkSession
@@ -33,8 +34,9 @@ class Tables:
         file_format = self._format(name)
         # A file stream refuses a plain file, but accepts a glob that matches one.
         glob = f"{self.folder}/{{{name}.{file_format}}}"
-        options = {"mode": "FAILFAST", "maxBytesPerTrigger": bytes_per_batch}
-        return self.spark.readStream.load(glob, file_format, SCHEMAS[name], **options)
+        schema = SCHEMAS[name] + (f", {CORRUPT_LINE} string" if file_format == "json" else "")
+        options = {"columnNameOfCorruptRecord": CORRUPT_LINE, "maxBytesPerTrigger": bytes_per_batch}
+        return self.spark.readStream.load(glob, file_format, schema, **options)
 
     def _format(self, name: str) -> str:
         for file_format in FORMATS:

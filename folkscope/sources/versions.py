@@ -26,7 +26,12 @@ def current(spark: SparkSession, dataset: str) -> str:
 
 def upcoming(spark: SparkSession, dataset: str, *labels: str) -> str:
     """An unused folder for the next version, with ``labels`` in its name."""
-    number = max((int(posixpath.basename(path)[1 : 1 + DIGITS]) for path in complete(spark, dataset)), default=0) + 1
+    return following(dataset, complete(spark, dataset), *labels)
+
+
+def following(dataset: str, known: list[str], *labels: str) -> str:
+    """:func:`upcoming` for a writer that knows the newest versions."""
+    number = max((int(posixpath.basename(path)[1 : 1 + DIGITS]) for path in known), default=0) + 1
     return f"{dataset}/" + ".".join([f"v{number:0{DIGITS}d}", *labels, uuid4().hex[:8]])
 
 

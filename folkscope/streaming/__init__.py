@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current.
 
-None of them may drop a late row, which rules out watermarks, and a state store without a watermark only
-grows. They keep their state in Parquet tables instead, and each micro-batch works on the part it touches.
+None of them may drop a late row, so none has a watermark. What they must remember lies in Spark's RocksDB state
+store and is looked up by key, and a batch writes only what it changed. Its cost does not depend on the history.
 """

@@ -1,25 +1,30 @@
 """Jobs over the stream of chat messages."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.operators import messages
 from folkscope.operators.messages import HOROSCOPE_BOT, SESSION_GAP_SECONDS, Router
-from folkscope.sources.change_table import ChangeTable, summed
-from folkscope.sources.daily_table import DailyTable
+from folkscope.operators.ranking import latest
+from folkscope.sources.append_log import AppendLog
+from folkscope.sources.change_table import ChangeTable
 from folkscope.sources.output import Output
-from folkscope.streaming.job import StreamJob
-from folkscope.workspace import stage
+from folkscope.streaming.job import Batch, Step, StreamJob
+
+MESSAGE = ["message_id"]
 
 TEXT_MESSAGE = "message_id bigint, chat_id bigint, from_user_id bigint, text string, sent_at timestamp"
 REPLY = "message_id bigint, to_user_id bigint, reply string, sent_at timestamp"
 REPLY_COUNT = "hour_start timestamp, rule string, replies bigint"
-SESSION_END = "struct<sent_at: timestamp, message_id: bigint, rule: string>"
-SESSION = f"user_id bigint, first {SESSION_END}, last {SESSION_END}, messages bigint, fallbacks bigint, weight bigint"
+PIECE_END = "struct<sent_at: timestamp, message_id: bigint, rule: string>"
+PIECE = f"user_id bigint, period bigint, first {PIECE_END}, last {PIECE_END}, messages bigint, fallbacks bigint"
 
 
-def _message_table(output: Output, name: str, schema: str = "message_id bigint") -> DailyTable:
-    return DailyTable(output.spark, output.path(name), schema, key="message_id", time="sent_at")
+def _routed_once(source: DataFrame, router: Router) -> DataFrame:
+    return messages.routed(messages.text_messages(source), router).dropDuplicates(MESSAGE)
 
 
 class MessageIngest(StreamJob):
@@ -27,13 +32,11 @@ class MessageIngest(StreamJob):
 
     def __init__(self, output: Output):
         super().__init__(output)
-        self.messages = _message_table(output, "messages", TEXT_MESSAGE)
+        self.messages = AppendLog(self.spark, output.path("messages"), TEXT_MESSAGE, MESSAGE)
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return messages.text_messages(source)
-
-    def apply(self, batch: DataFrame, batch_key: str) -> None:
-        self.messages.add(batch)
+    def steps(self, source: DataFrame, handover: str) -> Iterator[Step]:
+        new = messages.text_messages(source).dropDuplicates(MESSAGE)
+        yield Step("messages", new, lambda batch: batch.append(self.messages, batch.rows))
 
     def result(self) -> DataFrame:
         return self.messages.read()
@@ -44,74 +47,55 @@ class ReplyOutbox(StreamJob):
 
     def __init__(self, output: Output, router: Router = HOROSCOPE_BOT):
         super().__init__(output)
-        self.outbox = _message_table(output, "outbox", REPLY)
-        self.unaddressed = _message_table(output, "unaddressed", TEXT_MESSAGE)
+        self.outbox = AppendLog(self.spark, output.path("outbox"), REPLY, MESSAGE)
+        self.unaddressed = AppendLog(self.spark, output.path("unaddressed"), TEXT_MESSAGE, MESSAGE)
         self.router = router
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return messages.text_messages(source)
-
-    def apply(self, batch: DataFrame, batch_key: str) -> None:
-        self.outbox.add(messages.replies(batch, self.router))
-        self.unaddressed.add(batch.where(F.col("from_user_id").isNull()))
+    def steps(self, source: DataFrame, handover: str) -> Iterator[Step]:
+        yield Step("replies", messages.text_messages(source).dropDuplicates(MESSAGE), self._answer)
 
     def result(self) -> DataFrame:
         return self.outbox.read().drop("sent_at")
 
+    def _answer(self, batch: Batch) -> None:
+        batch.append(self.outbox, messages.replies(batch.rows, self.router))
+        batch.append(self.unaddressed, batch.rows.where(F.col("from_user_id").isNull()))
+
 
 class ReplyCounts(StreamJob):
     """Keeps the number of replies per hour and rule in ``reply_counts``."""
 
     def __init__(self, output: Output, router: Router = HOROSCOPE_BOT):
         super().__init__(output)
-        self.counted = _message_table(output, "counted_messages")
-        fold = summed(["hour_start", "rule"])
-        self.counts = ChangeTable(output.spark, output.path("reply_counts"), REPLY_COUNT, fold, max_deltas=0)
+        highest = partial(latest, keys=["hour_start", "rule"], version="replies")
+        self.counts = ChangeTable(self.spark, output.path("reply_counts"), REPLY_COUNT, highest)
         self.router = router
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return messages.routed(messages.text_messages(source), self.router)
-
-    def apply(self, batch: DataFrame, batch_key: str) -> None:
-        new = stage(self.counted.unseen(batch))
-        self.counts.merge(messages.hourly_replies(new), batch_key)
-        self.counted.append(new)
+    def steps(self, source: DataFrame, handover: str) -> Iterator[Step]:
+        counts = messages.hourly_replies(_routed_once(source, self.router))
+        yield Step("counts", counts, lambda batch: batch.merge(self.counts, batch.rows), "update")
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
 class ChatSessions(StreamJob):
-    """Keeps every sender's conversations in ``sessions``. A late message can extend one, or join two.
+    """Follows every sender's conversations. A late message can extend one, or join two.
 
-    A batch withdraws the sessions of its senders with weight -1 and adds their new ones with weight 1.
-    Those that did not change cancel out before anything is written.
+    ``session_pieces`` sums up each sender's messages per period, and a message changes just its own piece, however
+    long its conversation. Neighbouring pieces are joined into conversations when they are read.
     """
 
     def __init__(self, output: Output, router: Router = HOROSCOPE_BOT, gap_seconds: int = SESSION_GAP_SECONDS):
         super().__init__(output)
-        self.grouped = _message_table(output, "grouped_messages")
-        fold = summed(["user_id", "first", "last", "messages", "fallbacks"])
-        self.sessions = ChangeTable(output.spark, output.path("sessions"), SESSION, fold)
+        fullest = partial(latest, keys=["user_id", "period"], version="messages")
+        self.pieces = ChangeTable(self.spark, output.path("session_pieces"), PIECE, fullest)
         self.router = router
         self.gap_seconds = gap_seconds
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return messages.routed(messages.text_messages(source), self.router)
-
-    def apply(self, batch: DataFrame, batch_key: str) -> None:
-        new = stage(self.grouped.unseen(batch))
-        before = self.sessions.read(matching=new.select("user_id"), where=self._within_reach(new)).drop("weight")
-        pieces = messages.session_pieces(new, self.router, self.gap_seconds)
-        after = messages.merge_sessions(before.unionByName(pieces), self.gap_seconds)
-        changes = after.withColumn("weight", F.lit(1)).unionByName(before.withColumn("weight", F.lit(-1)))
-        self.sessions.merge(changes, batch_key)
-        self.grouped.append(new)
+    def steps(self, source: DataFrame, handover: str) -> Iterator[Step]:
+        pieces = messages.session_pieces(_routed_once(source, self.router), self.router, self.gap_seconds)
+        yield Step("pieces", pieces, lambda batch: batch.merge(self.pieces, batch.rows), "update")
 
     def result(self) -> DataFrame:
-        return messages.session_report(self.sessions.read())
-
-    def _within_reach(self, new: DataFrame) -> Column:
-        """Rules out the sessions that ended too long before the batch's earliest message to be extended."""
-        (earliest,) = new.agg(F.min(F.unix_seconds("sent_at")) - self.gap_seconds).first()
-        return F.col("last.sent_at") >= F.timestamp_seconds(F.lit(earliest).cast("long"))
+        return messages.session_report(messages.merge_sessions(self.pieces.read(), self.gap_seconds))

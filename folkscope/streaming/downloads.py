@@ -1,13 +1,15 @@
 """Watching image downloads while they run."""
 
+from collections.abc import Iterator
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from folkscope.operators import downloads
-from folkscope.sources.change_table import ChangeTable, summed
-from folkscope.sources.daily_table import DailyTable
+from folkscope.operators.ranking import latest
+from folkscope.sources.change_table import ChangeTable
 from folkscope.sources.output import Output
-from folkscope.streaming.job import StreamJob
-from folkscope.workspace import stage
+from folkscope.streaming.job import Step, StreamJob
 
 HOURLY_LOAD = "host string, hour_start timestamp, attempts bigint, failed bigint, bytes bigint"
 
@@ -17,17 +19,12 @@ class DownloadMonitor(StreamJob):
 
     def __init__(self, output: Output):
         super().__init__(output)
-        spark, fold = output.spark, summed(["host", "hour_start"])
-        self.counted = DailyTable(spark, output.path("counted_fetches"), "fetch_id bigint", "fetch_id", "started_at")
-        self.load = ChangeTable(spark, output.path("download_load"), HOURLY_LOAD, fold, max_deltas=0)
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return downloads.transfers(source)
+        highest = partial(latest, keys=["host", "hour_start"], version="attempts")
+        self.load = ChangeTable(self.spark, output.path("download_load"), HOURLY_LOAD, highest)
 
-    def apply(self, batch: DataFrame, batch_key: str) -> None:
-        new = stage(self.counted.unseen(batch))
-        self.load.merge(downloads.hourly_load(new), batch_key)
-        self.counted.append(new)
+    def steps(self, source: DataFrame, handover: str) -> Iterator[Step]:
+        load = downloads.hourly_load(downloads.transfers(source).dropDuplicates(["fetch_id"]))
+        yield Step("load", load, lambda batch: batch.merge(self.load, batch.rows), "update")
 
     def result(self) -> DataFrame:
         return self.load.read()

@@ -1,51 +1,125 @@
 """What all streaming jobs share: how they are started, and how a batch is applied exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from folkscope.session import configured
+from folkscope.sources.append_log import AppendLog
+from folkscope.sources.change_table import ChangeTable
 from folkscope.sources.output import Output
-from folkscope.workspace import temporary_stages
+from folkscope.sources.tables import CORRUPT_LINE
+from folkscope.workspace import stage, temporary_stages
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-class StreamJob(ABC):
-    """A job that applies each micro-batch to stored tables.
 
-    After a stop, Spark replays the last batch under the same ``batch_key``. A job therefore writes its
-    results first and the table that tells new rows from old ones last: whichever write was reached, the
-    replay skips what is done and derives the rest from unchanged state.
-    """
+@dataclass(frozen=True)
+class Batch:
+    """The staged ``rows`` of a micro-batch. After a stop, Spark replays it with the same ``run`` and ``number``."""
+
+    rows: DataFrame
+    run: str
+    number: int
+
+    def append(self, log: AppendLog, rows: DataFrame) -> None:
+        """Add ``rows`` to ``log``, once."""
+        log.append(rows, self.run, self.number)
+
+    def merge(self, table: ChangeTable, changes: DataFrame) -> None:
+        """Apply ``changes`` to ``table``, once. A stream without a checkpoint starts over, and so does its table."""
+        table.merge(changes, f"{self.run}-{self.number}", afresh=self.number == 0)
+
+
+@dataclass(frozen=True)
+class Step:
+    """One streaming query: its ``rows``, their output ``mode``, and what to do with each batch of them."""
+
+    name: str
+    rows: DataFrame
+    apply: Callable[[Batch], None]
+    mode: str = "append"
+
+
+class StreamJob(ABC):
+    """A job of one or more steps. Lines of its source that cannot be parsed are set aside in ``corrupt_lines``."""
 
     def __init__(self, output: Output):
         self.output = output
+        self.spark = output.spark
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_key: str) -> None:
-        """Bring the tables up to date with one batch of :meth:`prepare`'s rows."""
+    def steps(self, source: DataFrame, handover: str) -> Iterator[Step]:
+        """The steps in order. One may leave rows for the next in the folder ``handover``, within the checkpoint."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as of the last completed batch."""
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        """Filter and narrow the source. Done on the stream itself, this reaches the file scan."""
-        return source
+    @contextmanager
+    def started(
+        self, source: DataFrame, checkpoint: str | None = None, every: str | None = None
+    ) -> Iterator[list[StreamingQuery]]:
+        """Start or resume the steps. They run ``every`` interval until the block ends, or else catch up in turn."""
+        checkpoint = checkpoint or self.output.path(f"checkpoints/{type(self).__name__}")
+        queries = []
+        try:
+            for step in self._all_steps(source, f"{checkpoint}/handover"):
+                queries.append(self._start(step, f"{checkpoint}/{step.name}", every))
+                if not every:
+                    queries[-1].awaitTermination()
+            yield queries
+        finally:
+            for query in queries:
+                query.stop()
 
-    def start(self, source: DataFrame, checkpoint: str | None = None, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Runs a batch ``every`` interval, or else stops when it has caught up."""
+    def run(self, source: DataFrame, checkpoint: str | None = None, every: str | None = None) -> DataFrame:
+        """Run until the steps have caught up or, with ``every``, until one is stopped. Returns :meth:`result`."""
+        with self.started(source, checkpoint, every) as queries:
+            while not any(query.awaitTermination(1) for query in queries):
+                continue
+        return self.result()
 
-        def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with temporary_stages(batch.sparkSession):
-                self.apply(batch, f"{query_id}-{batch_id}")
+    def _all_steps(self, source: DataFrame, handover: str) -> Iterator[Step]:
+        if CORRUPT_LINE in source.columns:
+            log = AppendLog(self.spark, self.output.path("corrupt_lines"), f"{CORRUPT_LINE} string", [CORRUPT_LINE])
+            corrupt = F.col(CORRUPT_LINE).isNotNull()
+            yield Step("corrupt_lines", source.where(corrupt), lambda batch: batch.append(log, batch.rows))
+            source = source.where(~corrupt).drop(CORRUPT_LINE)
+        yield from self.steps(source, handover)
+
+    def _start(self, step: Step, checkpoint: str, every: str | None) -> StreamingQuery:
+        def apply(rows: DataFrame, number: int) -> None:
+            run = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with temporary_stages(self.spark):
+                # The state must be updated exactly once, and the stream's own session plans without runtime sizes.
+                step.apply(Batch(stage(rows, self.spark), run, number))
 
-        checkpoint = checkpoint or self.output.path(f"checkpoints/{type(self).__name__}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(source).writeStream.foreachBatch(apply_batch)
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        writer = step.rows.writeStream.outputMode(step.mode).foreachBatch(apply)
+        with configured(self.spark, STATE_STORE):
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
-    def run(self, source: DataFrame, checkpoint: str | None = None, every: str | None = None) -> DataFrame:
-        """:meth:`start`, wait until the stream ends, and return :meth:`result`."""
-        self.start(source, checkpoint, every).awaitTermination()
-        return self.result()
+
+def with_history(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """In update mode: each key that a batch touches, with its rows ``before`` the batch and ``after`` it, as lists.
+
+    The rows are held in the state store, so a key should have few. They are stamped with their batch's time,
+    which Spark keeps for a replay.
+    """
+    values = F.struct(*stream.drop(*keys).columns).alias("values")
+    stamped = stream.select(*keys, F.struct(values, F.current_timestamp().alias("batch_time")).alias("row"))
+    earlier = F.filter("rows", lambda row: row["batch_time"] != F.current_timestamp())
+    histories = stamped.groupBy(*keys).agg(F.collect_list("row").alias("rows"))
+    return histories.select(*keys, earlier["values"].alias("before"), F.col("rows.values").alias("after"))

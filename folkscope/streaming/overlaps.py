@@ -1,82 +1,86 @@
 """Following the sizes of communities and their overlaps while member pages land."""
 
-from functools import partial
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from folkscope.operators import overlap, responses
+from folkscope.operators import overlap
 from folkscope.operators.overlap import PAIR
-from folkscope.operators.ranking import latest
 from folkscope.operators.skew import key_loads, skew_join
+from folkscope.session import ship_package
+from folkscope.sources.append_log import AppendLog
 from folkscope.sources.change_table import ChangeTable, summed
 from folkscope.sources.output import Output
-from folkscope.streaming.job import StreamJob
+from folkscope.streaming.job import Batch, Step, StreamJob, with_history
 from folkscope.workspace import stage
 
 PAGE_KEY = ["group_id", "page_offset"]
 MEMBER_KEY = ["group_id", "id"]
 
-ID_PAGE = "group_id string, page_offset int, fetch_id bigint, items array<bigint>"
-LISTING = "group_id string, id bigint, copies bigint"
+CURRENT_PAGE = "fetch_id bigint, ids array<bigint>"
+MOVE = "group_id string, id bigint, pages bigint"
 SIZES = "request_id bigint, a_people bigint, b_people bigint, shared bigint"
 
 
 class OverlapSizes(StreamJob):
     """Keeps ``a_people``, ``b_people`` and ``shared`` of a fixed table of requests in ``overlap_sizes``.
 
-    A page fetched again replaces its earlier version, so people leave as well as join. Every size is a
-    sum over people; a batch therefore recounts only those whose listings it changed, before and after.
+    A page fetched again replaces its earlier version, so people leave as well as join. The first step turns
+    pages into such moves. Every size is a sum over people, so the second recounts only those who moved, before
+    and after, and only for the requests that name a community in which somebody moved.
     """
 
     def __init__(self, output: Output, requests: DataFrame):
         super().__init__(output)
-        spark, newest = output.spark, partial(latest, keys=PAGE_KEY, version="fetch_id")
-        self.pages = ChangeTable(spark, output.path("id_pages"), ID_PAGE, newest)
-        self.listings = ChangeTable(spark, output.path("listings"), LISTING, summed(MEMBER_KEY))
         fold = summed(["request_id"], keep_zeros=True)
-        self.sizes = ChangeTable(spark, output.path("overlap_sizes"), SIZES, fold, max_deltas=0)
+        self.sizes = ChangeTable(self.spark, output.path("overlap_sizes"), SIZES, fold)
         self.requests = overlap.comparisons(requests)
-        self.pairs = overlap.community_pairs(requests)
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return source.select(*PAGE_KEY, "fetch_id", F.col("items.id").alias("items"))
-
-    def apply(self, batch: DataFrame, batch_key: str) -> None:
-        pages = stage(self._newer_pages(overlap.requested_pages(batch, self.pairs)))
-        added, removed = (
-            pages.select("group_id", F.explode(items).alias("id"), F.lit(sign).alias("copies"))
-            for items, sign in (("items", 1), ("replaced", -1))
-        )
-        moves = stage(self.listings.fold(added.union(removed).dropna()))
-        self.sizes.merge(self._size_changes(moves), batch_key)
-        self.listings.merge(moves, batch_key)
-        self.pages.merge(pages.drop("replaced"), batch_key)
+    def steps(self, source: DataFrame, handover: str) -> Iterator[Step]:
+        ship_package(self.spark)
+        landed = source.where(F.col("items").isNotNull())
+        pages = landed.select(*PAGE_KEY, "fetch_id", F.array_compact("items.id").alias("ids"))
+        by_page = overlap.requested_pages(pages, self.requests).groupBy(*PAGE_KEY)
+        moves = by_page.applyInPandasWithState(_turn_page, MOVE, CURRENT_PAGE, "append", GroupStateTimeout.NoTimeout)
+        log = AppendLog(self.spark, handover, MOVE, MEMBER_KEY)
+        yield Step("moves", moves, lambda batch: batch.append(log, summed(MEMBER_KEY)(batch.rows)))
+        yield Step("sizes", with_history(log.stream(), ["id"]), self._recount, "update")
 
     def result(self) -> DataFrame:
-        return self.sizes.read()
+        return self.requests.drop(*PAIR).join(self.sizes.read(), "request_id", "left").fillna(0)
 
-    def _newer_pages(self, fetches: DataFrame) -> DataFrame:
-        """The batch's pages that are newer than the stored ones, with the items that each ``replaced``."""
-        stored = self.pages.read(matching=fetches.select(*PAGE_KEY))
-        stored = stored.withColumnsRenamed({"fetch_id": "stored_fetch_id", "items": "replaced"})
-        return (
-            responses.current_pages(fetches, ["group_id"], items=F.col("items"))
-            .join(stored, PAGE_KEY, "left")
-            .where(F.col("stored_fetch_id").isNull() | (F.col("fetch_id") > F.col("stored_fetch_id")))
-            .drop("stored_fetch_id")
+    def _recount(self, batch: Batch) -> None:
+        """Count each moved person twice, as they are now with sign 1 and as they were with sign -1."""
+        now, then = (
+            batch.rows.select(F.struct("id", F.lit(sign).alias("sign")).alias("id"), F.inline(moment))
+            for moment, sign in (("after", 1), ("before", -1))
         )
+        signed = stage(summed(MEMBER_KEY)(now.union(then)).where(F.col("pages") > 0).drop("pages"))
+        net = signed.groupBy("group_id", "id.id").agg(F.sum("id.sign").alias("change")).where(F.col("change") != 0)
+        changed = stage(net.groupBy("group_id").agg(F.sum("change").alias("people")))
 
-    def _size_changes(self, moves: DataFrame) -> DataFrame:
-        """Count each moved person twice, as they are now with sign 1 and as they were with sign -1."""
-        before = self.listings.read(matching=moves.select("id"))
-        after = self.listings.fold(before.unionByName(moves))
-        now = after.withColumn("id", F.struct("id", F.lit(1).alias("sign")))
-        then = before.withColumn("id", F.struct("id", F.lit(-1).alias("sign")))
-        signed = stage(now.unionByName(then))
-        people = signed.groupBy("group_id").agg(F.sum("id.sign").alias("people"))
-        loads = key_loads(signed, ["group_id"])
-        shared = overlap.shared_ids(overlap.smaller_first(self.pairs, loads), signed, loads)
+        requests = self.requests
+        for side, group in zip("ab", PAIR):
+            requests = requests.join(changed.toDF(group, f"{side}_people"), group, "left")
+        # The first batch also gives the requests that it does not affect their row of zeros.
+        affected = stage(requests.dropna("all", subset=["a_people", "b_people"]) if batch.number else requests)
+        shared = overlap.shared_ids(affected.select(*PAIR).distinct(), signed, key_loads(signed, ["group_id"]))
         shared = shared.groupBy(*PAIR).agg(F.sum("id.sign").alias("shared"))
-        pairs = overlap.attach_to_sides(self.pairs, people, "people").join(shared, PAIR, "left").fillna(0)
-        return skew_join(self.requests, pairs, PAIR, spread_by=["request_id"]).drop(*PAIR)
+        batch.merge(self.sizes, skew_join(affected, shared, PAIR, "left", spread_by=["request_id"]).drop(*PAIR).fillna(0))
+
+
+def _turn_page(page: tuple[str, int], fetches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a page's newest fetch, and give 1 for everybody who came onto it and -1 for everybody who went."""
+    stored = newest = state.get if state.exists else (None, [])
+    for some in fetches:
+        best = some.loc[some["fetch_id"].idxmax()]
+        if newest[0] is None or best["fetch_id"] > newest[0]:
+            newest = int(best["fetch_id"]), best["ids"].tolist()
+    state.update(newest)
+    before, after = set(stored[1]), set(newest[1])
+    for people, sign in ((after - before, 1), (before - after, -1)):
+        if people:
+            yield pd.DataFrame({"group_id": page[0], "id": sorted(people), "pages": sign})

@@ -1,45 +1,54 @@
 """Following the sentiment of films as reviews arrive and are edited."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.operators.sentiment import LABELS, Scorer
+from folkscope.sources.append_log import AppendLog
 from folkscope.sources.change_table import ChangeTable, summed
 from folkscope.sources.output import Output
-from folkscope.sources.stores import ScoreStore
-from folkscope.streaming.job import StreamJob
-from folkscope.workspace import stage
+from folkscope.streaming.job import Batch, Step, StreamJob, with_history
+
+VERSION = ["review_id", "revision"]
 
+LABELLED = "review_id bigint, revision int, film_id bigint, result int"
 FILM_COUNTS = (
     "film_id bigint, reviews bigint, n_positive bigint, n_neutral bigint, n_negative bigint, n_unscored bigint"
 )
 
 
-def _contributions(scored: DataFrame, sign: int) -> DataFrame:
-    counts = (
-        F.when(F.col("result").eqNullSafe(label), sign).otherwise(0).alias(f"n_{name}")
-        for name, label in {**LABELS, "unscored": None}.items()
-    )
-    return scored.select("film_id", F.lit(sign).alias("reviews"), *counts)
-
-
 class FilmSentiment(StreamJob):
-    """Keeps each film's reviews by label in ``film_sentiment``. An edit withdraws the version before it."""
+    """Keeps each film's reviews by label in ``film_sentiment``. An edit withdraws the version before it.
+
+    The first step labels every version of a review once, and the second compares it with the review's others.
+    """
 
     def __init__(self, output: Output, scorer: Scorer):
         super().__init__(output)
-        spark = output.spark
-        self.scores = ScoreStore(spark, output.path("review_scores"), scorer)
-        self.counts = ChangeTable(spark, output.path("film_sentiment"), FILM_COUNTS, summed(["film_id"]), max_deltas=0)
+        self.counts = ChangeTable(self.spark, output.path("film_sentiment"), FILM_COUNTS, summed(["film_id"]))
+        self.scorer = scorer
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return source.select("review_id", "revision", "film_id", "text", "mark")
-
-    def apply(self, batch: DataFrame, batch_key: str) -> None:
-        changes = stage(self.scores.score_changes(batch))
-        withdrawn = changes.where(F.col("replaced").isNotNull()).select("replaced.*")
-        self.counts.merge(_contributions(changes, 1).unionByName(_contributions(withdrawn, -1)), batch_key)
-        self.scores.save(changes, batch_key)
+    def steps(self, source: DataFrame, handover: str) -> Iterator[Step]:
+        labelled = AppendLog(self.spark, handover, LABELLED, VERSION)
+        new = source.select(*VERSION, "film_id", "text").dropDuplicates(VERSION)
+        yield Step("labels", new, lambda batch: batch.append(labelled, self.scorer.reviews(batch.rows, VERSION)))
+        yield Step("counts", with_history(labelled.stream(), ["review_id"]), self._count, "update")
 
     def result(self) -> DataFrame:
         return self.counts.read()
+
+    def _count(self, batch: Batch) -> None:
+        added, withdrawn = _contributions(batch.rows, "after", 1), _contributions(batch.rows, "before", -1)
+        batch.merge(self.counts, added.unionByName(withdrawn))
+
+
+def _contributions(histories: DataFrame, moment: str, sign: int) -> DataFrame:
+    """What the highest revision of each review at that ``moment`` adds to its film's counts, times ``sign``."""
+    current = histories.where(F.size(moment) > 0).select(F.array_max(moment).alias("version")).select("version.*")
+    counts = (
+        F.when(F.col("result").eqNullSafe(label), sign).otherwise(0).alias(f"n_{name}")
+        for name, label in {**LABELS, "unscored": None}.items()
+    )
+    return current.select("film_id", F.lit(sign).alias("reviews"), *counts)

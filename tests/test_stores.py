@@ -1,5 +1,4 @@
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
@@ -9,8 +8,9 @@ from pyspark.sql import functions as F
 
 from folkscope.operators.sentiment import CLASSES, Scorer, WordWeights
 from folkscope.plans import members, members_sql, review_feed_sql
+from folkscope.sources import change_table
+from folkscope.sources.append_log import AppendLog
 from folkscope.sources.change_table import ChangeTable, summed
-from folkscope.sources.daily_table import DailyTable
 from folkscope.sources.stores import ProfileStore, ScoreStore
 from folkscope.sources.tables import Tables
 from tests.compare import assert_matches_sql
@@ -58,8 +58,11 @@ def test_rerun_replaces_a_dataset_and_a_failed_one_leaves_it_readable(spark, out
 
 
 @pytest.fixture
-def counters(spark, output):
-    return ChangeTable(spark, output.path("counters"), "key string, n bigint", summed(["key"]), max_deltas=2)
+def counters(spark, output, monkeypatch):
+    """A table whose snapshots are taken to weigh as much as three batches."""
+    monkeypatch.setattr(change_table, "VERSION_BYTES", 0)
+    monkeypatch.setattr(change_table, "folder_bytes", lambda _, version: 3 if ".snapshot." in version else 1)
+    return ChangeTable(spark, output.path("counters"), "key string, n bigint", summed(["key"]))
 
 
 def test_deltas_are_folded_into_a_snapshot(spark, counters):
@@ -69,7 +72,7 @@ def test_deltas_are_folded_into_a_snapshot(spark, counters):
     assert rows_of(counters.read()) == [("b", 5), ("c", 1)]
     assert rows_of(counters.read(matching=frame(spark, "key string", [("b",), ("b",)]))) == [("b", 5)]
     in_use = {tuple(Path(file).parent.name.split(".")[:2]) for file in counters.read().inputFiles()}
-    assert in_use == {("v000000004", "snapshot"), ("v000000005", "delta")}
+    assert in_use == {("v000000005", "snapshot"), ("v000000006", "delta")}
 
 
 def test_failed_merge_changes_nothing_and_a_repeated_one_counts_once(spark, counters):
@@ -83,17 +86,11 @@ def test_failed_merge_changes_nothing_and_a_repeated_one_counts_once(spark, coun
     assert rows_of(counters.read()) == [("a", 2)]
 
 
-def test_batch_is_compared_only_with_its_own_days(spark, output):
-    table = DailyTable(spark, output.path("events"), "id int, at timestamp", "id", "at")
-
-    def events(*ids_and_days: tuple[int, int]):
-        rows = [(number, datetime(2024, 6, day, tzinfo=timezone.utc)) for number, day in ids_and_days]
-        return frame(spark, table.schema, rows)
-
-    table.add(events((1, 1), (2, 2), (3, 3)))
-    unseen = table.unseen(events((2, 2), (4, 2), (4, 2), (5, 9)))
-    assert rows_of(unseen, "id") == [(4,), (5,)]
-    assert {Path(file).parent.name for file in unseen.inputFiles()} == {"day=2024-06-02"}
+def test_replayed_batch_and_a_new_run_add_only_what_the_log_lacks(spark, output):
+    log = AppendLog(spark, output.path("events"), "id bigint", ["id"])
+    for ids, run, batch in [((0, 2), "first", 0), ((2, 3), "first", 1), ((2, 5), "first", 1), ((0, 6), "second", 0)]:
+        log.append(spark.range(*ids), run, batch)
+    assert rows_of(log.read()) == [(n,) for n in range(6)]
 
 
 def test_json_lines_are_loaded_and_bad_items_set_aside(spark, tmp_path, output):
