@@ -10,7 +10,8 @@ from folkscope.functions.numeric import percent
 from folkscope.operators import responses
 from folkscope.operators.ranking import latest
 from folkscope.operators.responses import ALBUM, API_PAGE_SIZE
-from folkscope.operators.skew import HotKeys, fits_broadcast, key_loads, skew_join
+from folkscope.operators.sizes import is_small_table
+from folkscope.operators.skew import HotKeys, key_loads, skew_join
 
 PHOTO = [*ALBUM, "pos"]
 FILE = [*ALBUM, "file_name"]
@@ -76,10 +77,12 @@ def with_content(files: DataFrame, fetches: DataFrame) -> DataFrame:
     Which download becomes which file was settled on narrow rows, so the images are shuffled just once.
     Only an image that very many files share, such as a placeholder, is copied to several tasks.
     """
-    if fits_broadcast(files):
-        fetches = fetches.join(F.broadcast(files), "fetch_id", "left_semi")
+    if is_small_table(files):
+        fetches = fetches.join(files, "fetch_id", "left_semi")
     images = fetches.select("fetch_id", "content").dropna().dropDuplicates(["fetch_id"])
     popular = HotKeys(key_loads(files, ["fetch_id"]))
+    if popular.loads is None:
+        return images.hint("merge").join(files, "fetch_id")
     ordinary = images.hint("merge").join(files.join(popular.loads, "fetch_id", "left_anti"), "fetch_id")
     shared_files, shared_images = (rows.join(popular.loads, "fetch_id", "left_semi") for rows in (files, images))
     return ordinary.unionByName(popular.join(shared_files, shared_images, ["fetch_id"], spread_by=FILE))

@@ -12,29 +12,41 @@ from folkscope.sources import image_files
 from folkscope.sources.output import Output
 from folkscope.sources.stores import ImageArchive
 from folkscope.sources.tables import Tables
-from folkscope.workspace import stage
+from folkscope.workspace import releases_stages, stage
 
-FILES = "files"
+
+def _archive_of(flow: str, output: Output) -> ImageArchive:
+    return ImageArchive(output.spark, output.path(f"{flow}_files"))
 
 
 def _refs(tables: Tables, links: DataFrame | None = None) -> DataFrame:
     return photos.album_refs(tables.read("run_requests") if links is None else links)
 
 
-def archive(tables: Tables, refs: DataFrame, flow: Flow, output: Output) -> DataFrame:
-    """Store the selected albums' images as ``files``, list the others in ``failed_photos``, and total each album."""
+def _albums_and_manifest(tables: Tables, refs: DataFrame, flow: Flow) -> tuple[DataFrame, DataFrame]:
     albums = stage(photos.selected_albums(refs, responses.albums(tables.read("album_pages")), flow))
+    listed = photos.manifest(albums, tables.read("photo_pages"), flow)
+    return albums, stage(photos.with_fetches(listed, tables.read("photo_fetches")))
+
+
+def archive(tables: Tables, refs: DataFrame, flow: Flow, output: Output) -> DataFrame:
+    """Store the selected albums' images, list those that failed, and total each album.
+
+    Two flows give the same path different sizes of a photo, so each has its own datasets: ``album_files`` and
+    ``album_failed_photos``, or ``owner_files`` and ``owner_failed_photos``.
+    """
+    albums, manifest = _albums_and_manifest(tables, refs, flow)
     fetches = tables.read("photo_fetches")
-    manifest = stage(photos.with_fetches(photos.manifest(albums, tables.read("photo_pages"), flow), fetches))
     failed = manifest.where(F.col("fetch_id").isNull()).select(*PHOTO, "url")
     concurrently(
         output.spark,
-        lambda: ImageArchive(output.spark, output.path(FILES)).add(photos.files_to_store(manifest), fetches),
-        lambda: output.write("failed_photos", failed),
+        lambda: _archive_of(flow.name, output).add(photos.files_to_store(manifest), fetches),
+        lambda: output.write(f"{flow.name}_failed_photos", failed),
     )
     return photos.archive_totals(albums, manifest)
 
 
+@releases_stages
 def album_download(
     spark: SparkSession, source: str, output: str | None = None, links: DataFrame | None = None
 ) -> DataFrame:
@@ -42,8 +54,8 @@ def album_download(
 
     ``links`` is any table with an ``album_url``, by default the folder's ``run_requests``.
     """
-    tables = Tables(spark, source)
-    return archive(tables, _refs(tables, links), SINGLE_ALBUM, Output.at(spark, output)).select(
+    tables, folder = Tables(spark, source), Output.at(spark, output)
+    totals = archive(tables, _refs(tables, links), SINGLE_ALBUM, folder).select(
         *ALBUM,
         album_folder(F.col("owner_id"), F.col("album_id")).alias("folder"),
         F.col("declared").alias("queued"),
@@ -52,8 +64,10 @@ def album_download(
         "files",
         "bytes",
     )
+    return folder.write("album_totals", totals)
 
 
+@releases_stages
 def owner_photo_archive(
     spark: SparkSession, source: str, output: str | None = None, links: DataFrame | None = None
 ) -> DataFrame:
@@ -61,24 +75,48 @@ def owner_photo_archive(
 
     ``links`` is any table with an ``album_url``, by default the folder's ``run_requests``.
     """
-    tables = Tables(spark, source)
+    tables, folder = Tables(spark, source), Output.at(spark, output)
     refs = _refs(tables, links)
-    albums = archive(tables, refs, WHOLE_OWNER, Output.at(spark, output))
+    albums = archive(tables, refs, WHOLE_OWNER, folder)
     totals = albums.groupBy("owner_id").agg(
         F.count("*").alias("albums"),
         F.sum("listed").alias("queued"),
         F.sum(F.col("listed") - F.col("failed")).alias("ok"),
         *(F.sum(name).alias(name) for name in ("failed", "files", "bytes")),
     )
-    return refs.select("owner_id").dropna().distinct().join(totals, "owner_id", "left").fillna(0)
+    owners = refs.select("owner_id").dropna().distinct()
+    return folder.write("owner_totals", owners.join(totals, "owner_id", "left").fillna(0))
 
 
-def unpack_archive(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the archive in ``source`` out as image files in album folders, and log each file in ``unpacked``."""
-    files, folder = ImageArchive(spark, Output(spark, source).path(FILES)).read(), Output.at(spark, output)
+def unpack_archive(spark: SparkSession, source: str, output: str | None = None, flow: str = "album") -> DataFrame:
+    """Write the ``album`` or ``owner`` archive in ``source`` out as files in album folders, logged in ``unpacked``."""
+    if flow not in (SINGLE_ALBUM.name, WHOLE_OWNER.name):
+        raise ValueError(f"There is no flow called {flow!r}")
+    files, folder = _archive_of(flow, Output(spark, source)).read(), Output.at(spark, output)
     return folder.write("unpacked", image_files.write_images(files, folder.folder))
 
 
+def load_album_folders(spark: SparkSession, source: str) -> DataFrame:
+    """Load the files in the album folders under ``source`` as a table of owner, album, name and content."""
+    return image_files.read_images(spark, source)
+
+
+@releases_stages
+def album_folder_roundtrip(
+    spark: SparkSession, source: str, output: str | None = None, links: DataFrame | None = None
+) -> DataFrame:
+    """Save each linked album as a folder of image files, and list what the folders then hold, with checksums.
+
+    Images that cannot be written are recorded in ``unwritten``. ``links`` is as for :func:`album_download`.
+    """
+    tables, folder = Tables(spark, source), Output.at(spark, output)
+    _, manifest = _albums_and_manifest(tables, _refs(tables, links), SINGLE_ALBUM)
+    files = photos.with_content(stage(photos.files_to_store(manifest)), tables.read("photo_fetches"))
+    folder.write("unwritten", image_files.write_images(files, folder.folder).where(F.col("error").isNotNull()))
+    size, checksum = F.length("content").cast("long"), F.sha2("content", 256)
+    return load_album_folders(spark, folder.folder).withColumns({"bytes": size, "sha256": checksum}).drop("content")
+
+
 def album_refs(spark: SparkSession, source: str) -> DataFrame:
     """Turn the requests' album links into owner and album ids."""
     return _refs(Tables(spark, source)).select("request_id", *ALBUM)

@@ -1,4 +1,8 @@
-"""Images as ordinary files in one folder per album, for people who want to browse an archive."""
+"""Images as ordinary files in one folder per album, for people who want to browse an archive.
+
+Tasks reach the files through Arrow, since Spark's own file source skips empty files and names that begin
+with a dot or an underscore, and cannot name a file with a colon.
+"""
 
 import posixpath
 from collections.abc import Iterator
@@ -13,22 +17,23 @@ from folkscope.session import ship_package
 from folkscope.workspace import full_uri
 
 UNUSABLE_NAMES = ("", ".", "..")
+MAX_NAME_BYTES = 255
+FILES_PER_BATCH = 64
 
 
 def write_images(files: DataFrame, root: str) -> DataFrame:
     """Write each ``content`` to ``{root}/{path}`` from the executors, and give ``path, error`` for every file.
 
     The files are written when the result is computed. One that cannot be written is reported and
-    skipped, and a retried task only writes the same bytes again.
+    skipped, and a rerun or a retried task only writes over what is there.
     """
-    ship_package(files.sparkSession)
-    uri = full_uri(files.sparkSession, root).replace("s3a://", "s3://", 1)
+    uri = _reachable(files.sparkSession, root)
 
     def write_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         file_system, base = fs.FileSystem.from_uri(uri)
 
         def write(path: str, content: bytes) -> str | None:
-            if any(name in UNUSABLE_NAMES for name in path.split("/")):
+            if not all(map(_is_usable, path.split("/"))):
                 return "not a usable file name"
             try:
                 file_system.create_dir(posixpath.dirname(f"{base}/{path}"))
@@ -45,12 +50,46 @@ def write_images(files: DataFrame, root: str) -> DataFrame:
 
 
 def read_images(spark: SparkSession, root: str) -> DataFrame:
-    """``owner_id, album_id, file_name, content`` of the non-empty files in the album folders under ``root``."""
-    files = spark.read.format("binaryFile").load(f"{root}/{urls.ALBUM_FOLDER % ('*', '*')}")
+    """``owner_id, album_id, file_name, content`` of every file in the album folders under ``root``.
+
+    Albums are listed side by side, and their files are dealt out again, so a giant album is read by many tasks.
+    """
+    uri = _reachable(spark, root)
+
+    def entries(folders: DataFrame, kind: fs.FileType) -> DataFrame:
+        def list_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            file_system, base = fs.FileSystem.from_uri(uri)
+            for folder in (folder for batch in batches for folder in batch["path"]):
+                found = file_system.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
+                yield pd.DataFrame({"path": [f"{folder}/{e.base_name}" for e in found if e.type == kind]}, dtype=object)
+
+        return folders.mapInPandas(list_batches, "path string").repartition(spark.sparkContext.defaultParallelism, "path")
+
+    def read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        file_system, base = fs.FileSystem.from_uri(uri)
+
+        def read(path: str) -> bytes:
+            with file_system.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                return stream.read()
+
+        for batch in batches:
+            for _, some in batch.groupby(batch.index // FILES_PER_BATCH):
+                yield some.assign(content=some["path"].map(read))
+
+    top = spark.range(1, numPartitions=1).select(F.lit(posixpath.dirname(urls.ALBUM_FOLDER)).alias("path"))
+    paths = entries(entries(top, fs.FileType.Directory), fs.FileType.File)
     folder = F.regexp_replace("path", r"/[^/]*\z", "")
-    return files.select(
-        urls.linked_owner(folder).alias("owner_id"),
-        urls.linked_album(folder).alias("album_id"),
-        urls.last_segment(F.col("path")).alias("file_name"),
-        "content",
-    )
+    owner, album = urls.linked_owner(folder), urls.linked_album(folder)
+    files = paths.where(owner.isNotNull() & album.isNotNull()).mapInPandas(read_batches, "path string, content binary")
+    name = urls.last_segment(F.col("path"))
+    return files.select(owner.alias("owner_id"), album.alias("album_id"), name.alias("file_name"), "content")
+
+
+def _reachable(spark: SparkSession, root: str) -> str:
+    """``root`` as an address that Arrow understands in the Python workers."""
+    ship_package(spark)
+    return full_uri(spark, root).replace("s3a://", "s3://", 1)
+
+
+def _is_usable(name: str) -> bool:
+    return name not in UNUSABLE_NAMES and "\0" not in name and len(name.encode()) <= MAX_NAME_BYTES

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from folkscope.operators import photos, profiles, responses
 from folkscope.operators.ranking import latest
-from folkscope.operators.sentiment import CLASSES, Scorer
+from folkscope.operators.sentiment import Scorer
+from folkscope.sources import versions
 from folkscope.sources.change_table import ChangeTable
-from folkscope.workspace import find_paths, read_folders, stage
+from folkscope.workspace import read_folders, stage
 
-SCORE_COLUMNS = ["review_id", "revision", "film_id", "mark", *CLASSES, "result"]
 SCORE_SCHEMA = (
     "review_id bigint, revision int, film_id bigint, mark int, "
     "positive double, neutral double, negative double, result int"
 )
 FILE_SCHEMA = (
     "owner_id bigint, album_id bigint, file_name string, path string, url string, fetch_id bigint, "
-    "bytes bigint, stored_at timestamp, content binary"
+    "bytes bigint, content binary"
 )
 
 
@@ -44,22 +44,13 @@ class ScoreStore:
         self.table = ChangeTable(spark, path, SCORE_SCHEMA, partial(latest, keys=["review_id"], version="revision"))
         self.scorer = scorer
 
-    def score_changes(self, review_feed: DataFrame) -> DataFrame:
-        """Score the new and edited reviews of a batch. ``replaced`` holds the stored row that each displaces."""
-        stored = self.table.read(matching=review_feed.select("review_id"))
-        incoming = responses.current_reviews(review_feed).join(
-            stored.select("review_id", F.struct("revision", "film_id", "result").alias("replaced")), "review_id", "left"
-        )
-        newer = incoming.where(F.col("replaced").isNull() | (F.col("revision") > F.col("replaced.revision")))
-        return self.scorer.reviews(newer, ["review_id"]).select(*SCORE_COLUMNS, "replaced")
-
-    def save(self, changes: DataFrame, batch_key: str | None = None) -> None:
-        """Store the rows of :meth:`score_changes`."""
-        self.table.merge(changes.select(*SCORE_COLUMNS), batch_key)
-
     def upsert(self, review_feed: DataFrame) -> None:
-        """Score and store what is new in a batch of review versions."""
-        self.save(self.score_changes(review_feed))
+        """Score and store the reviews of a batch that are new, or have a higher revision than the stored one."""
+        stored = self.table.read(matching=review_feed.select("review_id"))
+        incoming = responses.current_reviews(review_feed.select("review_id", "revision", "film_id", "mark", "text"))
+        compared = incoming.join(stored.select("review_id", F.col("revision").alias("stored")), "review_id", "left")
+        newer = compared.where(F.col("stored").isNull() | (F.col("revision") > F.col("stored"))).drop("stored")
+        self.table.merge(self.scorer.reviews(newer, ["review_id"]))
 
     def read(self) -> DataFrame:
         """``review_id, revision, film_id, mark, positive, neutral, negative, result``."""
@@ -67,10 +58,10 @@ class ScoreStore:
 
 
 class ImageArchive:
-    """Image bytes by owner, album and file name, in a Parquet table that grows with every run.
+    """Image bytes by owner, album and file name. The current version is a Parquet folder with one row per file.
 
-    A run adds only the files that are new or have a newer download, so repeating it, or an interrupted
-    one, stores nothing twice.
+    A run stores only the files that are new or have another download, so repeating it, or an interrupted one,
+    stores nothing twice. New files are added to the current version. Only replacing a file takes a new version.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -79,12 +70,16 @@ class ImageArchive:
 
     def add(self, files: DataFrame, fetches: DataFrame) -> None:
         """Store the rows of :func:`folkscope.operators.photos.files_to_store` with their bytes."""
-        stored = self.read()
+        current = versions.complete(self.spark, self.path)[-1:]
+        stored = read_folders(self.spark, FILE_SCHEMA, current)
         missing = stage(files.join(stored, [*photos.FILE, "fetch_id"], "left_anti"))
-        rows = photos.with_content(missing, fetches).withColumn("stored_at", F.current_timestamp())
-        rows.select(*stored.columns).sortWithinPartitions(*photos.FILE).write.mode("append").parquet(self.path)
+        rows = photos.with_content(missing, fetches).select(*stored.columns).sortWithinPartitions(*photos.FILE)
+        if not current or not stored.join(missing, photos.FILE, "left_semi").isEmpty():
+            whole = stored.join(missing, photos.FILE, "left_anti").unionByName(rows)
+            versions.writer(whole).parquet(versions.following(self.path, current))
+        elif not missing.isEmpty():
+            versions.writer(rows).mode("append").parquet(*current)
 
     def read(self) -> DataFrame:
-        """One row per file, with the bytes that were stored last."""
-        rows = read_folders(self.spark, FILE_SCHEMA, find_paths(self.spark, self.path))
-        return latest(rows, photos.FILE, "stored_at")
+        """One row per file."""
+        return read_folders(self.spark, FILE_SCHEMA, versions.complete(self.spark, self.path)[-1:])

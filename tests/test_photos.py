@@ -1,4 +1,5 @@
 import os
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -8,11 +9,11 @@ from folkscope.operators import crawl, photos
 from folkscope.plans import crawl as crawl_jobs
 from folkscope.plans import photos as photo_jobs
 from folkscope.plans import photos_sql
-from folkscope.sources import image_files
+from folkscope.sources import image_files, versions
 from folkscope.sources.stores import FILE_SCHEMA, ImageArchive
 from folkscope.sources.tables import Tables
 from tests.compare import run_sql
-from tests.frames import frame, rows_of
+from tests.frames import frame, plan_of, rows_of
 
 
 def page(offset: int, *urls: str | None) -> dict:
@@ -46,12 +47,14 @@ def test_last_successful_photo_of_a_name_is_stored_with_its_newest_bytes(spark,
 def test_rerun_leaves_one_copy_and_the_archive_unpacks_into_folders(spark, made_up_tables, output, tmp_path):
     links = frame(spark, "album_url string", [("album-7_1",), ("album-7_2",)])
     for _ in range(2):
+        albums = photo_jobs.album_download(spark, made_up_tables, output.folder, links).collect()
         (totals,) = photo_jobs.owner_photo_archive(spark, made_up_tables, output.folder, links).collect()
-    stored = output.read("files").collect()
+    assert output.read("album_files").count() == sum(album.files for album in albums) > 0
+    stored = output.read("owner_files").collect()
     assert len(stored) == len({file.path for file in stored}) == totals.files
-    assert output.read("failed_photos").count() == totals.failed > 0
+    assert output.read("owner_failed_photos").count() == totals.failed > 0
 
-    errors = dict(rows_of(photo_jobs.unpack_archive(spark, output.folder, str(tmp_path / "images"))))
+    errors = dict(rows_of(photo_jobs.unpack_archive(spark, output.folder, str(tmp_path / "images"), "owner")))
     assert {path for path, error in errors.items() if error} == {file.path for file in stored if not file.file_name}
     assert all(Path(tmp_path, "images", file.path).read_bytes() == file.content for file in stored if file.file_name)
 
@@ -59,10 +62,12 @@ def test_rerun_leaves_one_copy_and_the_archive_unpacks_into_folders(spark, made_
 def test_archive_keeps_earlier_files_and_takes_newer_downloads(spark, as_if_large, output):
     archive = ImageArchive(spark, output.path("files"))
     fetches = frame(spark, "fetch_id bigint, content binary", [(1, b"blank"), (1, b"blank"), (2, b"real")])
-    for files in ({f"{number}.jpg": 1 for number in range(30)}, {"0.jpg": 2, "1.jpg": 1}):
+    for files in ({f"{number}.jpg": 1 for number in range(30)}, {"0.jpg": 2, "1.jpg": 1}, {"new.jpg": 2}):
         rows = [{"owner_id": 1, "album_id": 1, "file_name": name, "fetch_id": fetch} for name, fetch in files.items()]
         archive.add(frame(spark, FILE_SCHEMA, rows).drop("content"), fetches)
-    assert rows_of(archive.read().groupBy("content").count()) == [(b"blank", 29), (b"real", 1)]
+    assert rows_of(output.read("files").groupBy("content").count()) == [(b"blank", 29), (b"real", 2)]
+    assert len(versions.complete(spark, archive.path)) == 2
+    assert "Exchange" not in plan_of(archive.read())
 
 
 def test_image_files_stay_inside_their_folder_and_read_back(spark, tmp_path):
@@ -74,6 +79,24 @@ def test_image_files_stay_inside_their_folder_and_read_back(spark, tmp_path):
     assert rows_of(image_files.read_images(spark, root)) == [(-7, 42, "a b.jpg.gz", b"1")]
 
 
+def test_empty_hidden_and_oddly_named_files_read_back(spark, tmp_path):
+    contents = {".hidden": b"1", "_under": b"2", "a:b*[c]?w=1%2F": b"3", "empty.jpg": b"", "я" * 127: b"4"}
+    files = [(f"saved/album1_2/{name}", content) for name, content in contents.items()]
+    refused = [(f"saved/album1_2/{name}", b"5") for name in ("", ".", "nul\0", "я" * 128)]
+    assert image_files.read_images(spark, str(tmp_path)).collect() == []
+    written = image_files.write_images(frame(spark, "path string, content binary", files + refused), str(tmp_path))
+    assert {path for path, error in written.collect() if error} == set(dict(refused))
+    assert dict(rows_of(image_files.read_images(spark, str(tmp_path)), "file_name", "content")) == contents
+
+
+def test_album_folders_hold_what_the_archive_holds_also_after_a_rerun(spark, small_tables, output):
+    photo_jobs.album_download(spark, small_tables, output.folder)
+    archived = rows_of(output.read("album_files").where("file_name != ''"), *photos.FILE, "bytes", "content")
+    for _ in range(2):
+        listed = rows_of(photo_jobs.album_folder_roundtrip(spark, small_tables, output.folder))
+        assert listed == [(*file, sha256(content).hexdigest()) for *file, content in archived] != []
+
+
 def test_latency_estimates_lie_within_their_rank_error(spark, large_tables):
     durations = dict(row.values() for row in run_sql(photos_sql.DURATIONS_BY_HOST, large_tables).to_pylist())
     estimates = photo_jobs.download_latency_approx(spark, large_tables).collect()
@@ -92,9 +115,11 @@ def test_pages_cover_a_total(spark, extra_page, pages):
     assert [row[1:] for row in rows_of(counts)] == [(n, n, n) for n in pages]
 
 
-def test_work_list_holds_the_pages_that_have_not_landed(spark, made_up_tables, output):
-    plan = crawl_jobs.member_page_plan(spark, made_up_tables, output.folder)
-    assert rows_of(output.read("member_pages_to_fetch")) == rows_of(plan.where("status IN ('failed', 'missing')")) != []
+@pytest.mark.parametrize("kind", ["member", "photo", "review"])
+def test_work_list_holds_the_pages_that_have_not_landed(spark, made_up_tables, output, kind):
+    plan = getattr(crawl_jobs, f"{kind}_page_plan")(spark, made_up_tables, output.folder)
+    outstanding = rows_of(plan.where("status IN ('failed', 'missing')"))
+    assert rows_of(output.read(f"{kind}_pages_to_fetch")) == outstanding != []
 
 
 def test_missing_table_is_named(spark, tmp_path):
