@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from folkscope.llm.texts import SLICE_BYTES, slices
-from folkscope.session import ship_package
+from folkscope.session import configured, ship_package
 from folkscope.workspace import stage
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -21,13 +21,8 @@ def settle(rows: DataFrame) -> DataFrame:
 
     A job of many steps then needs the disk of its largest step, not of all of them.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with configured(rows.sparkSession, _SHUFFLE_CLEANUP):
         return stage(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
