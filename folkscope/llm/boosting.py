@@ -54,7 +54,8 @@ class BoostedTrees:
         grown = []
         for _ in range(trees):
             predicted = sigmoid(margins)
-            grown.append(grow(np.arange(len(labels)), np.array([labels - predicted, predicted * (1 - predicted)]), depth))
+            gradient_and_curvature = np.array([labels - predicted, predicted * (1 - predicted)])
+            grown.append(grow(np.arange(len(labels)), gradient_and_curvature, depth))
         return cls(tuple(grown))
 
     def margins(self, features: np.ndarray) -> np.ndarray:

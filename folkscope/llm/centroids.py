@@ -83,7 +83,7 @@ class CentroidGraph:
         return np.nonzero(chosen)[0], found[chosen]
 
     def probe(self, points: np.ndarray, count: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query's row and one of its ``count`` nearest centroids, up to ``ratio`` times as far as the first."""
+        """Pairs of a query's row and one of its ``count`` nearest centroids, within ``ratio`` of the first."""
         found, apart = self.search(points, count)
         chosen = apart <= ratio * apart[:, :1]
         return np.nonzero(chosen)[0], found[chosen]

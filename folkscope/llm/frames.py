@@ -96,7 +96,7 @@ class Keyed:
         return self.rows.select(F.col(self.key).alias("doc"), *(value.alias(name) for name, value in columns.items()))
 
     def finish(self, findings: DataFrame, add: Callable[[DataFrame, Column], DataFrame] = with_fields) -> DataFrame:
-        """The original rows, extended by ``add`` from the struct of their ``doc``'s findings, null if there are none."""
+        """The original rows, extended by ``add`` from the struct of their ``doc``'s findings, or from null."""
         name = spare_name()
         found = findings.select(F.col("doc").alias(self.key), F.struct(*findings.drop("doc").columns).alias(name))
         return add(self.rows.join(found, self.key, "left"), F.col(name)).drop(self.key, name)

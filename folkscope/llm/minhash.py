@@ -143,7 +143,8 @@ def _possible_pairs(docs: DataFrame, similarity: Fraction) -> DataFrame:
     has come first, so documents that merely share boilerplate run out of possible partners before reaching it.
     Members of the largest group that has a shingle are only looked up, and so never meet each other.
     """
-    held = docs.select("doc", "group", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    size = F.size("shingles").cast("long")
+    held = docs.select("doc", "group", size.alias("size"), F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("group") < F.max("group")).alias("crosses"))
     left = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("n"), "shingle")).cast("long")
     largest_total = F.floor(left * (similarity.denominator + similarity.numerator) / similarity.numerator)

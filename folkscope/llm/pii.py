@@ -91,16 +91,12 @@ def find_personal_data(docs: DataFrame, model: PiiModel, *, text: str = "text")
 
     probability = f"if(found.proven, 1D, {model.probability_sql('found.features')})"
     scored = F.expr(f"transform({spans}, found -> struct(found, {probability} AS probability))")
+    redacted = F.when(F.size(spans) > 0, _redacted(F.col(searched), F.col(spans)))
     return (
         docs.withColumn(searched, _searchable(F.col(text)))
         .withColumn(spans, F.transform(propose(F.col(searched)), with_features))
         .withColumn(spans, _selected(scored, model.thresholds))
-        .withColumns(
-            {
-                "pii_spans": _listed(F.col(spans)),
-                "redacted_text": F.when(F.size(spans) > 0, _redacted(F.col(searched), F.col(spans))).otherwise(F.col(text)),
-            }
-        )
+        .withColumns({"pii_spans": _listed(F.col(spans)), "redacted_text": redacted.otherwise(F.col(text))})
         .drop(searched, spans)
     )
 

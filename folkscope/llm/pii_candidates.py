@@ -60,7 +60,8 @@ def iban_remainder(value: Column) -> Column:
     """The ISO 7064 remainder of an account number, which is 1 if its check digits are right."""
     compact = F.replace(value, F.lit(" "))
     rotated = F.split(F.concat(F.substr(compact, F.lit(5)), F.left(compact, F.lit(4))), "")
-    return F.aggregate(rotated, F.lit(0), lambda rest, c: F.concat(rest.cast("string"), F.conv(c, 36, 10)).cast("int") % 97)
+    numbers = F.transform(rotated, lambda character: F.conv(character, 36, 10))
+    return F.aggregate(numbers, F.lit(0), lambda rest, number: F.concat(rest.cast("string"), number).cast("int") % 97)
 
 
 @dataclass(frozen=True)

@@ -47,8 +47,10 @@ FORMATS = [
     ("ssn", Personal.IF_ANNOUNCED, ["#" * 9, "### ## ####"]),
     ("secret", Personal.ALWAYS, [*(prefix + "*" * 28 for prefix in KEY_PREFIXES), KEY_PREFIXES[0] + "^" * 16]),
     ("secret", Personal.ALWAYS, [KEY_PREFIXES[0] + "^^#^^^^#^^^^^#^^"]),
-    ("secret", Personal.IF_ANNOUNCED, ["%" * 16, "%" * 24, "%" * 40, "%" * 64, "*" * 20, "*" * 32, "^~~~~~##!", "~~~~~~#"]),
-    ("secret", Personal.NEVER, ["~" * 6, "~" * 9, "^~~~~~~", "~~~~-~~~~~~-~~~-20##", "//~~~.~~~~~~.~~~/~~~~", "~~~~.~~~()"]),
+    ("secret", Personal.IF_ANNOUNCED, ["%" * 16, "%" * 24, "%" * 40, "%" * 64, "*" * 20, "*" * 32]),
+    ("secret", Personal.IF_ANNOUNCED, ["^~~~~~##!", "~~~~~~#"]),
+    ("secret", Personal.NEVER, ["~" * 6, "~" * 9, "^~~~~~~", "~~~~-~~~~~~-~~~-20##"]),
+    ("secret", Personal.NEVER, ["//~~~.~~~~~~.~~~/~~~~", "~~~~.~~~()"]),
 ]
 OPENINGS = ("", "and so ", "Here is my ", "It was there. ", "see below\n", "the ")
 JOINTS = (" ", ": ", "=", ' = "', " is ", " number ")

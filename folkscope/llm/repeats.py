@@ -49,7 +49,7 @@ def spans_by_document(spans: DataFrame) -> DataFrame:
 
 
 def unpack_spans(spans: pa.ListArray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The merged starts and ends of each text's ``spans``, null for none, in a slice whose texts begin at ``origins``."""
+    """The merged starts and ends of each text's ``spans``, if any, in a slice whose texts begin at ``origins``."""
     packed = spans.flatten().to_numpy()
     starts = (packed >> 32) + origins[arrays.owners_of(spans.value_lengths().fill_null(0).to_numpy())]
     return arrays.merge_spans(starts, starts + (packed & 0xFFFFFFFF))

@@ -30,7 +30,7 @@ _WINDOWS_PER_STEP = 2**17
 
 @dataclass(frozen=True)
 class Segmenter:
-    """Cuts texts into segments. A window's core is its minimizer: its stretch of a quarter window that hashes lowest."""
+    """Cuts texts into segments. A window's core is its minimizer, the quarter of it that hashes lowest."""
 
     length: int
 
@@ -111,13 +111,14 @@ class SuffixSorter:
             bands, new_leads = np.divmod(np.arange(core_column, -1, -1, dtype=np.int32), self.next_width)
             sharded = np.flatnonzero(block["shard"].to_numpy() >= 0)
             rows, columns, sizes = _runs((windows & ~later)[sharded] * (bands + 1))
-            yield self._narrowed(block.take(sharded[rows]), columns - first_columns[sharded[rows]], sizes, new_leads[columns])
+            rows = sharded[rows]
+            yield self._narrow(block.take(rows), columns - first_columns[rows], sizes, new_leads[columns])
 
     def _match(self, contents: pa.Array, first_columns: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """Which windows have an earlier copy, and which are such copies. Rows are aligned by their cores."""
         width = windows.shape[1] + self.length - 1
-        padded = ((bytes(first) + content).ljust(width) for first, content in zip(first_columns.tolist(), contents.to_pylist()))
-        aligned = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, width)
+        shifted = (bytes(first) + content for first, content in zip(first_columns.tolist(), contents.to_pylist()))
+        aligned = np.frombuffer(b"".join(row.ljust(width) for row in shifted), np.uint8).reshape(-1, width)
         is_window = np.ascontiguousarray(windows.T)
         later, copied = np.zeros((2, *is_window.shape), bool)
         for column, order, common in suffix_arrays(aligned, self.length):
@@ -130,7 +131,7 @@ class SuffixSorter:
             later[column, rows[long_enough]] = copied[column, rows[sources[long_enough]]] = True
         return later.T, copied.T
 
-    def _narrowed(self, old: pa.RecordBatch, skips: np.ndarray, counts: np.ndarray, leads: np.ndarray) -> pa.RecordBatch:
+    def _narrow(self, old: pa.RecordBatch, skips: np.ndarray, counts: np.ndarray, leads: np.ndarray) -> pa.RecordBatch:
         """Of each old segment, ``counts`` windows after the first ``skips``, keyed by all that such windows share."""
         texts = Texts(old["content"])
         starts = texts.starts + skips

@@ -25,7 +25,8 @@ def quality_measures(text):
     words = tuple(words_of(text))
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered_by_repeats([words], 8)[0])
+    (repeated,) = covered_by_repeats([words], 8)
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def shingles(text):

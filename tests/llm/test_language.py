@@ -31,7 +31,8 @@ def test_viterbi_finds_the_best_of_all_paths():
 
     cuts = np.cumsum(lengths)[:-1]
     for path, own in zip(np.split(viterbi(scores, lengths, 1.5), cuts), np.split(scores, cuts, axis=1)):
-        assert worth(path, own) == pytest.approx(max(worth(other, own) for other in product(range(3), repeat=len(path))))
+        best = max(worth(other, own) for other in product(range(3), repeat=len(path)))
+        assert worth(path, own) == pytest.approx(best)
 
 
 def test_mixed_text_is_cut_where_the_language_changes_but_not_at_a_loan_word(spark, rng, model):
@@ -59,6 +60,7 @@ def test_empty_tables(spark, model):
 
 
 def test_held_out_documents_of_the_sample(spark, medium_tables):
-    rows = queries.language_predictions(spark, medium_tables).join(inputs.documents(spark, medium_tables), "doc_id").collect()
+    predictions = queries.language_predictions(spark, medium_tables)
+    rows = predictions.join(inputs.documents(spark, medium_tables), "doc_id").collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) and 0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.98

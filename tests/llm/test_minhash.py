@@ -15,7 +15,8 @@ def test_half_keys_agree_as_often_and_as_independently_as_the_miss_probability_a
     bands = TensoredBands.for_threshold(0.8, 1e-6)
     assert 2 * (1 - 0.8**bands.rows) ** bands.size <= 1e-6
     texts = [prose(rng, 104) for _ in range(1_000)]
-    whole, start = (bands.half_keys(*shingle_sets(pa.array([" ".join(t.split()[:n]) for t in texts]), 5)) for n in (104, 84))
+    starts = [" ".join(text.split()[:84]) for text in texts]
+    whole, start = (bands.half_keys(*shingle_sets(pa.array(some), 5)) for some in (texts, starts))
     agreeing, chance = (whole == start).sum(axis=1), 0.8**bands.rows
     assert agreeing.mean() == pytest.approx(2 * bands.size * chance, rel=0.02)
     assert np.var(agreeing) == pytest.approx(2 * bands.size * chance * (1 - chance), rel=0.15)
@@ -52,10 +53,12 @@ def test_odd_rows_and_clashing_columns(spark, rng):
     docs = frame(spark, rows).withColumns({"group": F.lit("mine"), "kept": F.lit("old")})
     result = near_duplicate_groups(docs).collect()
     assert {row.group for row in result} == {"mine"}
-    kept = [(1, 0, 1), (2, 0, 2), (2, 0, 2), (3, 1, 3), (5, 1, 5), (6, 1, 6), (7, 99_996, 7), (9, 1, 9), (None, 1, None)]
+    kept = [(1, 0, 1), (2, 0, 2), (2, 0, 2), (3, 1, 3), (5, 1, 5), (6, 1, 6), (7, 99_996, 7), (9, 1, 9)]
+    kept += [(None, 1, None)]
     dropped = [(4, 1, 3), (None, 1, 3), (8, 99_997, 7), (9, 1, 9)]
     for verdict, expected in ((True, kept), (False, dropped)):
-        assert in_order((r.doc_id, r.n_shingles, r.component_id) for r in result if r.kept == verdict) == in_order(expected)
+        found = [(row.doc_id, row.n_shingles, row.component_id) for row in result if row.kept == verdict]
+        assert in_order(found) == in_order(expected)
 
 
 def test_an_empty_table(spark):

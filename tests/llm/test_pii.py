@@ -27,7 +27,8 @@ REDACTIONS = {
     "my card 4111 1111 1111 1112 has a typo": "my card [CARD] has a typo",
     "ask bob [at] example [dot] com": "ask [EMAIL]",
     "seen at 2001:db8:85a3::8a2e:370:7334 twice": "seen at [IP] twice",
-    'api_key = "0123456789abcdef0123456789abcdef" and password=Tr0ub4dor!': 'api_key = "[SECRET]" and password=[SECRET]',
+    'api_key = "0123456789abcdef0123456789abcdef"': 'api_key = "[SECRET]"',
+    "log in with password=Tr0ub4dor!": "log in with password=[SECRET]",
 }
 HARMLESS = [
     "Your order 2025550143 ships on 2024-06-15 at 12:30:45.",
@@ -62,14 +63,15 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
 
 
 def test_proven_spans_equal_those_of_the_plain_patterns(spark, rng, model):
-    pieces = ["a", "_", "@", ".", "-", " ", "+", "(", "é", "😀", "1", "25", "256", "007", "x@y.z", "1.2.3", "4111111111111111"]
+    pieces = [*"a_@.- +(é😀1", "25", "256", "007", "x@y.z", "1.2.3", "4111111111111111"]
     texts = ["".join(rng.choices(pieces, k=40)) for _ in range(500)] + ["a@b.c_d@e.f", "1.2.3.999.4.5.6.7"]
     rows = find_personal_data(numbered(spark, texts), model).collect()
     assert {kind for row in rows for kind, *_ in proven(row)} == {"email", "ip", "card", "phone"}
     for row in rows:
         assert proven(row) == proven_spans(row.text)
         hidden = {place for span in row.pii_spans for place in range(span.start, span.end)}
-        assert re.sub(r"\[[A-Z]+]", "", row.redacted_text) == "".join(c for i, c in enumerate(row.text) if i not in hidden)
+        shown = "".join(character for place, character in enumerate(row.text) if place not in hidden)
+        assert re.sub(r"\[[A-Z]+]", "", row.redacted_text) == shown
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
@@ -100,5 +102,6 @@ def test_the_sample_is_searched_without_python(spark, medium_tables, sample_text
         spans = proven_spans(sample_texts[row.doc_id])
         written = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == sha256(",".join(written).encode()).hexdigest()
-        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone"))
+        for kind in ("email", "ip", "card", "phone"):
+            assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
         assert [span for span in row.spans.split(",") if span and not span.startswith("secret")] == written

@@ -31,7 +31,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, rng, folder, toke
     good, junk = [prose(rng, 120) for _ in range(30)], [prose(rng, 60).replace(" ", "### ") for _ in range(21)]
     rows = [document(doc_id, text) for doc_id, text in enumerate(good + junk + ODD_TEXTS)]
     letter, long = prose(rng, 60), prose(rng, 30_000)
-    rows += [rows[0], document(70, edited(rng, good[1], 1)), document(71, f"{letter} ann@example.org"), document(None, long)]
+    rows += [rows[0], document(70, edited(rng, good[1], 1)), document(71, f"{letter} ann@example.org")]
+    rows += [document(None, long)]
     docs, results = frame(spark, rows, WIDE), {}
     for name, apply_stage in corpus_pipeline.STAGES:
         docs = stage(apply_stage(spark, docs, folder))
@@ -43,7 +44,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, rng, folder, toke
 
     assert ids("quality") == [-1, 0, *range(30), 70, 71]
     assert ids("near_duplicates") == ids("personal_data") == [-1, *range(30), 71]
-    assert {row.text: row.n_chars for row in results["personal_data"]} == {t: len(t) for t in [*good, long, f"{letter} [EMAIL]"]}
+    lengths = {row.text: row.n_chars for row in results["personal_data"]}
+    assert lengths == {text: len(text) for text in [*good, long, f"{letter} [EMAIL]"]}
     assert set(results["mixing"]) < set(results["personal_data"]) and len(set(ids("mixing"))) < len(ids("mixing"))
     mixed_tokens = sum(len(tokenizer.encode(row.text)) + 1 for row in results["mixing"])
     assert sum(piece.length for piece in results["packing"]) == mixed_tokens

@@ -18,10 +18,11 @@ from tests.llm.corpus import ODD_TEXTS, edited, frame, in_order, numbered, prose
 def by_hand(rows, length, keep_first):
     """For rows in corpus order: id, bytes, bytes removed, removed runs, and the bytes that are left."""
     contents = [(text or "").encode() for _, text in rows]
-    return [
-        (doc, len(content), len(gone), sum(p - 1 not in gone for p in gone), bytes(np.delete(list(content), list(gone)).astype("u1")))
-        for (doc, _), content, gone in zip(rows, contents, covered_by_repeats(contents, length, keep_first))
-    ]
+    results = []
+    for (doc, _), content, gone in zip(rows, contents, covered_by_repeats(contents, length, keep_first)):
+        kept = bytes(byte for place, byte in enumerate(content) if place not in gone)
+        results.append((doc, len(content), len(gone), sum(place - 1 not in gone for place in gone), kept))
+    return results
 
 
 def summary(result):
