@@ -22,8 +22,8 @@ def presence(pages: DataFrame) -> DataFrame:
         (False, True): F.array_except("now", "before"),
     }
     tagged = F.array(*(F.struct(F.lit(before), F.lit(now), ids) for (before, now), ids in parts.items()))
-    sightings = pages.select("group_id", F.inline(tagged).alias("before", "now", "ids")).withColumn("id", F.explode("ids"))
-    people = sightings.where(F.col("id").isNotNull()).groupBy("group_id", "id")
+    lists = pages.select("group_id", F.inline(tagged).alias("before", "now", "ids"))
+    people = lists.withColumn("id", F.explode("ids")).where(F.col("id").isNotNull()).groupBy("group_id", "id")
     return people.agg(F.bool_or("before").alias("before"), F.bool_or("now").alias("now"))
 
 

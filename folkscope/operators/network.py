@@ -236,7 +236,8 @@ def _walk_chains(network: Network, inner: DataFrame) -> DataFrame:
             *(F.coalesce(f"further.{name}", name).alias(name) for name in ("end", "last")),
             (F.col("length") + F.coalesce("further.length", F.lit(0))).alias("length"),
         )
-        walks = stage(joined.groupBy("id").agg(F.collect_list(longer).alias("walks"), F.count("further").alias("moved")))
+        moved = F.count("further").alias("moved")
+        walks = stage(joined.groupBy("id").agg(F.collect_list(longer).alias("walks"), moved))
         (moving,) = walks.agg(F.sum("moved")).first()
         if not moving or moving == were_moving:
             return walks.where(F.col("moved") == 0).drop("moved")
@@ -251,5 +252,6 @@ def _shortest_paths(routes: Routes, start: DataFrame) -> DataFrame:
         offers = offers.select("id", (F.col("hops") + F.col("length")).alias("offer"))
         held, offered = F.min("hops"), F.min("offer")
         both = known.unionByName(offers, allowMissingColumns=True).groupBy("id")
-        known = stage(both.agg(F.least(held, offered).alias("hops"), (held.isNull() | (offered < held)).alias("improved")))
+        improved = held.isNull() | (offered < held)
+        known = stage(both.agg(F.least(held, offered).alias("hops"), improved.alias("improved")))
     return known.drop("improved")

@@ -116,7 +116,8 @@ class Overlaps:
 
     def audiences(self) -> DataFrame:
         """Each request and its pair, with the ``audience`` of different people shared and a ``digest`` of their ids."""
-        sizes = self.ids().groupBy(*PAIR).agg(F.count("*").alias("audience"), F.bit_xor(F.xxhash64("id")).alias("digest"))
+        digest = F.bit_xor(F.xxhash64("id"))
+        sizes = self.ids().groupBy(*PAIR).agg(F.count("*").alias("audience"), digest.alias("digest"))
         return self._much_requested.join(self.requests, sizes, PAIR, "left", spread_by=["request_id"]).fillna(0)
 
     def demand(self) -> DataFrame:

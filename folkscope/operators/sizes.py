@@ -1,4 +1,4 @@
-"""What is known of a DataFrame's size before it runs. It saves needless work on small inputs; it forces no broadcast."""
+"""What is known of a DataFrame's size before it runs. It saves work on small inputs, and forces no broadcast."""
 
 import re
 

@@ -66,7 +66,8 @@ class OverlapGraphs:
         def publish() -> dict[str, DataFrame]:
             graph = graph_files.publish_graph(edge_rows, REQUEST, output)
             friendless = graph["nodes"].where(F.col("value") == 0)
-            graph_files.write_edges(friendships.with_vertices(edge_rows.dropna(), friendless, REQUEST), REQUEST, version)
+            edge_list = friendships.with_vertices(edge_rows.dropna(), friendless, REQUEST)
+            graph_files.write_edges(edge_list, REQUEST, version)
             return graph
 
         graph, saved = concurrently(output.spark, publish, lambda: output.write_all(records))

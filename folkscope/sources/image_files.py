@@ -63,7 +63,8 @@ def read_images(spark: SparkSession, root: str) -> DataFrame:
                 found = file_system.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
                 yield pd.DataFrame({"path": [f"{folder}/{e.base_name}" for e in found if e.type == kind]}, dtype=object)
 
-        return folders.mapInPandas(list_batches, "path string").repartition(spark.sparkContext.defaultParallelism, "path")
+        listed = folders.mapInPandas(list_batches, "path string")
+        return listed.repartition(spark.sparkContext.defaultParallelism, "path")
 
     def read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         file_system, base = fs.FileSystem.from_uri(uri)

@@ -69,7 +69,8 @@ class OverlapSizes(StreamJob):
         affected = stage(requests.dropna("all", subset=["a_people", "b_people"]) if batch.number else requests)
         shared = overlap.shared_ids(affected.select(*PAIR).distinct(), signed, key_loads(signed, ["group_id"]))
         shared = shared.groupBy(*PAIR).agg(F.sum("id.sign").alias("shared"))
-        batch.merge(self.sizes, skew_join(affected, shared, PAIR, "left", spread_by=["request_id"]).drop(*PAIR).fillna(0))
+        changes = skew_join(affected, shared, PAIR, "left", spread_by=["request_id"])
+        batch.merge(self.sizes, changes.drop(*PAIR).fillna(0))
 
 
 def _turn_page(page: tuple[str, int], fetches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
