@@ -1,15 +1,16 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py SOURCE OUTPUT``.
 
 Each stage takes the documents that the one before it kept, and the folder of input tables. All but the last
 return the columns they were given. Null, empty and repeated rows fare as each operator describes: the first
 stage drops texts that are null or empty, and the second keeps one of any repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folkscope.llm import inputs
-from folkscope.llm.frames import settle
 from folkscope.llm.minhash import near_duplicate_groups
 from folkscope.llm.mixing import mix_sources, repetition_rates
 from folkscope.llm.packing import pack_documents
@@ -17,6 +18,9 @@ from folkscope.llm.pii import PiiModel, find_personal_data
 from folkscope.llm.pii_examples import annotated_examples
 from folkscope.llm.quality import QualityModel, judge_quality
 from folkscope.llm.tokens import TokenLookup
+from folkscope.session import build_session
+from folkscope.sources.output import Output
+from folkscope.workspace import temporary_stages
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,14 +62,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result as Parquet for the next to read."""
-    docs = inputs.documents(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        docs = settle(apply_stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each is saved under its name, as Parquet, for the next."""
+    docs, folder = inputs.documents(spark, sf_dir), Output.at(spark, output)
+    for name, apply_stage in STAGES:
+        with temporary_stages(spark):
+            docs = folder.write(name, apply_stage(spark, docs, sf_dir))
     return docs
 
 
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    run(SparkSession.getActiveSession() or build_session(), options.source, options.output)
+
+
 def _wrap(docs: DataFrame) -> DataFrame:
     """Put all columns but id and text out of the way of those that an operator adds."""
     rest = (_column(name) for name in docs.columns if name not in ("doc_id", "text"))
@@ -78,3 +92,7 @@ def _unwrap(rows: DataFrame, like: DataFrame) -> DataFrame:
 
 def _column(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
+
+
+if __name__ == "__main__":
+    main()

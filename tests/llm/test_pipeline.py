@@ -61,5 +61,6 @@ def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, folder,
         assert set(result) <= set(rows) and (name == "mixing" or len(result) == len(rows))
 
 
-def test_an_empty_corpus_runs_through(spark, folder):
-    assert corpus_pipeline.run(spark, folder).collect() == []
+def test_an_empty_corpus_runs_through_from_the_command_line(spark, folder, output):
+    corpus_pipeline.main([folder, output.folder])
+    assert [output.read(name).count() for name, _ in corpus_pipeline.STAGES] == [0] * 5
