@@ -78,7 +78,8 @@ class QualityModel:
         rows, classes = training.agg(F.count("*"), F.count_distinct("good")).first()
         if classes < 2:
             return cls(np.zeros(2**BUCKET_BITS, np.float32))
-        shares = training.repartition(ceil(rows / ROWS_PER_TRAINER)).sortWithinPartitions("id")
+        trainers = ceil(rows / ROWS_PER_TRAINER)
+        shares = training.repartitionById(trainers, F.pmod(F.hash("id"), F.lit(trainers))).sortWithinPartitions("id")
         fitted = map_batches(shares, _fit_share, "weights binary").collect()
         model = cls(np.mean([np.frombuffer(row.weights, np.float32) for row in fitted], axis=0))
 
