@@ -1,8 +1,9 @@
 """Pre-tokens, the stretches of text that a byte-level BPE tokenizer encodes independently, and tables of them."""
 
 import json
+import re
 import string
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -12,6 +13,11 @@ from folkscope.llm.texts import Texts
 
 # No code point above this one is white space.
 _LAST_SPACE = 0x3000
+# A word of common Latin, Greek or Cyrillic letters, after one space at most, is a single pre-token.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+")
+# Byte-level models spell a visible byte as its Latin-1 character, and the others as U+0100 onwards.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_SPELLINGS = [0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
 
 
 class PreTokenizer:
@@ -51,22 +57,25 @@ class PreTokenizer:
 class Encoder:
     """The tokenizer itself, without truncation, padding or tokens of its own."""
 
-    PIECES_PER_CALL = 256
-
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._words_hide_tokens = any(_PLAIN_WORD.fullmatch(f"{token.content}a") for token in added)
 
     def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The number of tokens of each pre-token, and all their ids end to end."""
-        counts, ids = np.zeros(len(pieces), np.int64), []
-        for first in range(0, len(pieces), self.PIECES_PER_CALL):
-            some = [piece.decode(errors="replace") for piece in pieces[first : first + self.PIECES_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            counts[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-            ids += encoding.ids
-        return counts, np.array(ids, np.uint32)
+        encoded = list(map(self._ids, pieces))
+        return np.fromiter(map(len, encoded), np.int64), np.fromiter(chain.from_iterable(encoded), np.uint32)
+
+    def _ids(self, piece: bytes) -> list[int]:
+        """A plain word needs no splitting, so it goes straight to the BPE model, which takes a third of the time."""
+        text = piece.decode(errors="replace")
+        if _PLAIN_WORD.fullmatch(text) and not self._words_hide_tokens:
+            return [token.id for token in self._merge(piece.decode("latin-1").translate(_SPELLINGS))]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class TokenTable:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from folkscope.llm import inputs, queries, tokens
-from folkscope.llm.pretokens import PreTokenizer, TokenTable
+from folkscope.llm.pretokens import Encoder, PreTokenizer, TokenTable
 from folkscope.llm.texts import Texts
 from folkscope.llm.tokens import TokenLookup, count_tokens
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose
@@ -27,6 +27,12 @@ def test_both_tiers_and_a_cache_that_keeps_filling_up_give_the_tokenizers_ids(sp
         assert [ids.tolist() for ids in lookup.encode(Texts(pa.array(some)))] == expected
 
 
+def test_words_that_go_straight_to_the_model_get_the_tokenizers_ids(tokenizer):
+    words = [f"{space}a{chr(point)}b" for point in range(0x500) for space in ("", " ")]
+    counts, ids = Encoder(tokenizer.to_str()).encode([word.encode() for word in words])
+    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == [tokenizer.encode(w).ids for w in words]
+
+
 def test_a_table_keeps_keys_that_want_the_same_slot_apart():
     table, keys = TokenTable(4, with_ids=False), np.array([7, 15, 23, 31, 39], np.uint64)
     table.add(keys, np.array([1, 2, 3, 4, 5]), np.zeros(15, np.uint32))
