@@ -20,7 +20,7 @@ from folkscope.llm.tokens import TokenLookup
 
 ID_BYTES = 4
 # The windows that this many partitions leave open are merged by one task.
-MERGE_FAN_IN = 64
+MERGE_FAN_IN = 8
 
 _FIELDS = "row_id long, doc_tokens long, start long, token_ids binary, length long, sequence_id long, offset long"
 # Rows and sequences are numbered within their partition, whose own number stands above these bits.
