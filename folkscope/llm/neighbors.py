@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from folkscope.llm.centroids import CentroidGraph, distances, unit
 from folkscope.llm.frames import map_batches, settle
-from folkscope.llm.vector_scan import as_matrix, scan_lists, usable_vectors
+from folkscope.llm.vector_scan import as_matrix, scan_all, scan_lists, usable_vectors
 
 _VECTORS_PER_STEP = 1_024
 
@@ -88,22 +88,20 @@ class VectorIndex:
         lonely = settle(asked.join(answered.toDF("id"), "id", "left_anti"))
         if lonely.isEmpty():
             return found
-        return found.join(answered, "query_id", "left_semi").unionByName(self._scan_all(lonely, k))
+        return found.join(answered, "query_id", "left_semi").unionByName(scan_all(lonely, self.vectors, k))
 
     def exact(self, queries: DataFrame, k: int, *, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
         """What :meth:`search` approximates: every query against every vector, tile by tile."""
-        return self._scan_all(self._comparable(queries, id_column, vector), k)
+        return scan_all(self._comparable(queries, id_column, vector), self.vectors, k)
 
     def _comparable(self, queries: DataFrame, id_column: str, vector: str) -> DataFrame:
         return usable_vectors(queries, id_column, vector).where(F.size("vector") == self.graph.centroids.shape[1])
 
-    def _scan_all(self, asked: DataFrame, k: int) -> DataFrame:
-        return scan_lists(asked.withColumn("list", F.lit(0)), self.vectors.withColumn("list", F.lit(0)), k)
-
     def _tuned(self, trial: pa.Table, settings: IndexSettings) -> "VectorIndex":
         """See how far down and how far off the first list with each true neighbour is, and reach nearly all."""
         asked = self.vectors.sparkSession.createDataFrame(trial, self.vectors.schema)
-        truth = self._scan_all(asked, settings.tuning_neighbors).join(asked.toDF("query_id", "query"), "query_id")
+        truth = scan_all(asked, self.vectors, settings.tuning_neighbors)
+        truth = truth.join(asked.toDF("query_id", "query"), "query_id")
         pairs = self.vectors.join(F.broadcast(truth.withColumnRenamed("vec_id", "id")), "id")
         pairs = pairs.dropDuplicates(["query_id", "id"]).toArrow()
         if not len(pairs):

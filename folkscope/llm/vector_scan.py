@@ -1,10 +1,10 @@
 """Exact cosine comparison of queries with the vectors of the lists that they are sent to."""
 
-from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from folkscope.llm import arrays
@@ -14,6 +14,7 @@ from folkscope.session import ship_package
 VECTORS_PER_TILE = 2_048
 QUERIES_PER_TILE = 512
 
+_FOUND = "query_id long, vec_id long, score double"
 _ROUNDING_SLACK = 1e-12
 _CELLS_PER_STEP = 2**21
 
@@ -38,20 +39,32 @@ def scan_lists(probes: DataFrame, postings: DataFrame, k: int) -> DataFrame:
     A list that is long, or much asked for, is cut into a grid of tiles, so that no task holds or compares more
     than a tile at a time. The grids are broadcast: there is one row for each list of a bounded index.
     """
-    ship_package(probes.sparkSession)
     shards = postings.groupBy("list").agg(F.ceil(F.count("*") / VECTORS_PER_TILE).alias("shards"))
     blocks = probes.groupBy("list").agg(F.ceil(F.count("*") / QUERIES_PER_TILE).alias("blocks"))
     grids = F.broadcast(shards.join(blocks, "list"))
+    return _scan_tiles(probes.join(grids, "list"), postings.join(grids, "list"), k)
 
-    def tiled(side: DataFrame, own: str, opposite: str):
-        placed = side.join(grids, "list").withColumn(own, F.pmod(F.xxhash64("id", "vector"), f"{own}s"))
+
+def scan_all(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """:func:`scan_lists` with all ``vectors`` as one list, to which every query goes."""
+    shards, blocks = ceil(vectors.count() / VECTORS_PER_TILE), ceil(queries.count() / QUERIES_PER_TILE)
+    grid = {"list": F.lit(0), "shards": F.lit(shards or 1).cast("long"), "blocks": F.lit(blocks or 1).cast("long")}
+    return _scan_tiles(queries.withColumns(grid), vectors.withColumns(grid), k)
+
+
+def _scan_tiles(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """Each side is split into its own parts of a list's grid, and copied for those of the other."""
+    ship_package(queries.sparkSession)
+
+    def tiled(side: DataFrame, own: str, opposite: str) -> GroupedData:
+        placed = side.withColumn(own, F.pmod(F.xxhash64("id", "vector"), f"{own}s"))
         copied = placed.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(f"{opposite}s") - 1)))
+        # New aliases keep the sides apart where both come from one table.
         columns = [F.col(name).alias(name) for name in ("list", "shard", "block", "id", "vector")]
         return copied.select(*columns).groupBy("list", "shard", "block")
 
-    tiles = tiled(probes, "block", "shard").cogroup(tiled(postings, "shard", "block"))
-    nearest = partial(_nearest_in_tile, k=k)
-    found = tiles.applyInArrow(lambda asked, held: nearest(asked, held), "query_id long, vec_id long, score double")
+    tiles = tiled(queries, "block", "shard").cogroup(tiled(vectors, "shard", "block"))
+    found = tiles.applyInArrow(lambda asked, held: _nearest_in_tile(asked, held, k), _FOUND)
     distinct = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
