@@ -13,15 +13,19 @@ from folkscope.llm.texts import SLICE_BYTES, slices
 from folkscope.session import configured, ship_package
 from folkscope.workspace import stage
 
-_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """:func:`~folkscope.workspace.stage` a step, and let Spark drop its shuffle files as soon as it is written.
+    """:func:`~folkscope.workspace.stage` a step, splitting the hot keys of its joins even if that adds a shuffle.
 
-    A job of many steps then needs the disk of its largest step, not of all of them.
+    Spark drops the step's shuffle files once it is written, so a job needs the disk of its largest step only.
     """
-    with configured(rows.sparkSession, _SHUFFLE_CLEANUP):
+    with configured(rows.sparkSession, _STEP_SETTINGS):
         return stage(rows)
 
 

@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folkscope.llm import arrays
@@ -126,11 +126,15 @@ def _regroup(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("root", "group")).drop("root")
 
 
+def _spans_groups() -> Column:
+    return (F.min("group") < F.max("group")).alias("mixed")
+
+
 def _undecided(followers: DataFrame, roots: DataFrame) -> DataFrame:
     """``doc, group, group_size`` of the followers that share a bucket with a follower of another group."""
     crowded = followers.where(F.col("members") > 2).select("bucket", "doc", F.col("doc").alias("group"))
     grouped = _regroup(crowded, roots)
-    mixed = grouped.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
+    mixed = grouped.groupBy("bucket").agg(_spans_groups()).where("mixed")
     docs = settle(join_summary(grouped, mixed, "bucket", "left_semi").drop("bucket").distinct())
     return join_summary(docs, docs.groupBy("group").agg(F.count("*").alias("group_size")), "group")
 
@@ -145,11 +149,11 @@ def _possible_pairs(docs: DataFrame, similarity: Fraction) -> DataFrame:
     """
     size = F.size("shingles").cast("long")
     held = docs.select("doc", "group", size.alias("size"), F.explode("shingles").alias("shingle"))
-    spread = held.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("group") < F.max("group")).alias("crosses"))
+    spread = held.groupBy("shingle").agg(F.count("*").alias("n"), _spans_groups())
     left = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("n"), "shingle")).cast("long")
     largest_total = F.floor(left * (similarity.denominator + similarity.numerator) / similarity.numerator)
     prefixes = settle(
-        join_summary(held, spread.where("crosses").drop("crosses"), "shingle")
+        join_summary(held, spread.where("mixed").drop("mixed"), "shingle")
         .withColumns({"left": left, "largest_partner": largest_total - F.col("size")})
         .where(F.col("left") * similarity.denominator >= F.col("size") * similarity.numerator)
         .join(docs.select("doc", "group_size"), "doc")
@@ -159,10 +163,10 @@ def _possible_pairs(docs: DataFrame, similarity: Fraction) -> DataFrame:
         F.min("size").alias("smallest_size"),
         F.max("largest_partner").alias("widest_limit"),
         F.max_by("group", "group_size").alias("largest_group"),
+        _spans_groups(),
     )
-    hopeful = join_summary(prefixes, best_partners, "shingle").where(
-        (F.col("largest_partner") >= F.col("smallest_size")) & (F.col("size") <= F.col("widest_limit"))
-    )
+    has_partner = (F.col("largest_partner") >= F.col("smallest_size")) & (F.col("size") <= F.col("widest_limit"))
+    hopeful = settle(join_summary(prefixes, best_partners.where("mixed"), "shingle").where(has_partner))
     described = ["doc", "group", "size", "largest_partner"]
     seekers = hopeful.where(F.col("group") != F.col("largest_group")).select("shingle", "largest_group", *described)
     others = hopeful.select("shingle", *described).toDF("shingle", "other", "other_group", "other_size", "other_limit")
