@@ -10,6 +10,7 @@ NEAR_LINKS = 24
 FAR_LINKS = 8
 MIN_BEAM = 32
 BISECTION_STEPS = 6
+REFINEMENT_STEPS = 3
 
 _CELLS_PER_BLOCK = 2**21
 
@@ -40,6 +41,14 @@ def balanced_centroids(points: np.ndarray, count: int) -> Iterator[np.ndarray]:
     yield from balanced_centroids(upper, count - lower_count)
 
 
+def _recentred(centroids: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Move each centroid to the middle of the points nearest to it, which an early split may have kept from it."""
+    totals = centroids.copy()
+    for block in np.array_split(points, len(points) * len(centroids) // _CELLS_PER_BLOCK + 1):
+        np.add.at(totals, (block @ centroids.T).argmax(axis=1), block)
+    return unit(totals)
+
+
 @dataclass(frozen=True)
 class CentroidGraph:
     """Unit ``centroids``, and for each the numbers of those it ``links`` to."""
@@ -51,6 +60,8 @@ class CentroidGraph:
     def fit(cls, points: np.ndarray, count: int) -> "CentroidGraph":
         """Cluster at least ``count`` unit vectors, and link each centroid to its nearest and to a few others."""
         centroids = np.unique(list(balanced_centroids(points, count)), axis=0)
+        for _ in range(REFINEMENT_STEPS):
+            centroids = _recentred(centroids, points)
         size = len(centroids)
         strides = np.linspace(1, size, FAR_LINKS, endpoint=False).astype(int)
         degree, links = min(NEAR_LINKS + FAR_LINKS, size), []

@@ -110,9 +110,9 @@ class VectorIndex:
         rows, lists = self.graph.assign(unit(as_matrix(pairs["vector"])), settings.replicas, settings.boundary_ratio)
         first_hit = np.full(len(pairs), np.inf)
         np.minimum.at(first_hit, rows, apart[rows, lists])
-        share = 1 - (1 - settings.target_recall) / 2
-        probes = np.quantile((apart <= first_hit[:, None]).sum(axis=1), share, method="higher")
-        ratio = np.quantile(first_hit / apart.min(axis=1), share, method="higher")
+        misses = 1 - settings.target_recall
+        probes = np.quantile((apart <= first_hit[:, None]).sum(axis=1), 1 - 0.75 * misses, method="higher")
+        ratio = np.quantile(first_hit / apart.min(axis=1), 1 - 0.25 * misses, method="higher")
         return replace(self, max_probes=int(probes), probe_ratio=float(ratio) * 1.001)
 
 
