@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -175,17 +174,12 @@ def _ngram_families(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.concatenate([buckets[start : start + count] for start, count in zip(offsets, counts)]), counts
 
 
-def _sparse_rows(texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
+def _sparse_rows(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct buckets and their frequencies, whose product with the weights is its margin."""
-    cells, shares = [], []
-    for buckets, counts in _ngram_families(texts):
-        cells.append(arrays.owners_of(counts) << BUCKET_BITS | buckets)
-        shares.append(1 / np.repeat(counts, counts))
-    distinct, places = np.unique(np.concatenate(cells), return_inverse=True)
-    values = np.bincount(places, np.concatenate(shares)).astype(np.float32)
-    buckets = (distinct % 2**BUCKET_BITS).astype(np.int32)
-    offsets = np.searchsorted(distinct, np.arange(len(texts) + 1) << BUCKET_BITS)
-    return [(buckets[start:end], values[start:end]) for start, end in pairwise(offsets)]
+    for families in zip(*(np.split(buckets, np.cumsum(counts)[:-1]) for buckets, counts in _ngram_families(texts))):
+        buckets, counts = zip(*(np.unique(family.astype(np.int32), return_counts=True) for family in families))
+        distinct, places = np.unique(np.concatenate(buckets), return_inverse=True)
+        yield distinct, np.bincount(places, np.concatenate([own / own.sum() for own in counts])).astype(np.float32)
 
 
 def _fit_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
