@@ -158,8 +158,11 @@ def _settle_identical(segments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     _, firsts, sizes = np.unique(kinds, return_index=True, return_counts=True)
     yield segments.take(firsts)
     twins = np.flatnonzero(sizes[kinds] > 1)
-    found = {name: segments[name].take(twins) for name in ("doc", "start", "count")}
-    yield _rows(**found, later=twins != firsts[kinds[twins]])
+    docs, starts, counts = (segments[name].to_numpy()[twins] for name in ("doc", "start", "count"))
+    later, passed = twins != firsts[kinds[twins]], arrays.offsets_of(counts)
+    # Findings that follow each other without a gap, as all through a periodic text, are reported as one.
+    heads = np.flatnonzero(arrays.run_heads(docs, later, starts - passed[:-1]))
+    yield _rows(doc=docs[heads], start=starts[heads], count=np.diff(passed[[*heads, -1]]), later=later[heads])
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
