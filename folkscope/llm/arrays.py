@@ -93,6 +93,11 @@ def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
+    """One Arrow list for each row."""
+    return lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Arrow structs with these fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

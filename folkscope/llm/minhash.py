@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from folkscope.llm import arrays
 from folkscope.llm.components import smallest_reachable
 from folkscope.llm.frames import Keyed, join_summary, map_batches, settle, text_slices
-from folkscope.llm.shingles import TensoredBands, shingle_sets
+from folkscope.llm.shingles import PARITY_WORDS, TensoredBands, parities, shingle_sets
+from folkscope.operators.sizes import use_all_cores
 from folkscope.operators.skew import grid_join
 
 _DIGEST = ["digest_a", "digest_b"]
 _SIGNATURE = "doc long, size long, digest_a long, digest_b long, halves array<long>"
+_SET = "doc long, shingles array<long>, parity array<long>"
 
 
 def near_duplicate_groups(
@@ -59,11 +61,12 @@ def near_duplicate_groups(
     candidates = settle(followers.select("doc", F.col("leader").alias("other")).distinct())
     involved = candidates.select(F.explode(F.array("doc", "other")).alias("doc")).distinct()
     wanted_texts = join_summary(texts, involved, "doc", "left_semi")
-    sets = settle(map_batches(wanted_texts, partial(_sets, width=shingle_words), "doc long, shingles array<long>"))
+    sets = settle(map_batches(wanted_texts, partial(_sets, width=shingle_words), _SET))
 
     first_roots = smallest_reachable(_confirmed(candidates, sets, similarity))
     undecided = _undecided(followers, first_roots)
-    late_links = _confirmed(_possible_pairs(sets.join(undecided, "doc"), similarity), sets, similarity)
+    prefixes = _prefixes(sets.join(undecided, "doc"), similarity)
+    late_links = _confirmed(_possible_pairs(prefixes, similarity), sets, similarity)
     final_roots = smallest_reachable(late_links.select("group", "other_group"))
 
     represented = signatures.join(originals.select(*_DIGEST, F.col("doc").alias("group")), _DIGEST, "left")
@@ -77,15 +80,15 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, bands: TensoredBands) -
     for batch in text_slices(batches):
         offsets, hashes = shingle_sets(batch["text"], width)
         digest = (arrays.segment_sums(terms.view(np.int64), offsets) for terms in (hashes, arrays.mix(hashes)))
-        halves = bands.half_keys(offsets, hashes)
-        listed = arrays.lists(np.arange(len(offsets)) * halves.shape[1], halves.ravel())
-        yield pa.record_batch([batch["doc"], np.diff(offsets), *digest, listed], ["doc", "size", *_DIGEST, "halves"])
+        halves = arrays.matrix_rows(bands.half_keys(offsets, hashes))
+        yield pa.record_batch([batch["doc"], np.diff(offsets), *digest, halves], ["doc", "size", *_DIGEST, "halves"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         offsets, hashes = shingle_sets(batch["text"], width)
-        yield pa.record_batch({"doc": batch["doc"], "shingles": arrays.lists(offsets, hashes.view(np.int64))})
+        shingles, parity = arrays.lists(offsets, hashes.view(np.int64)), arrays.matrix_rows(parities(offsets, hashes))
+        yield pa.record_batch({"doc": batch["doc"], "shingles": shingles, "parity": parity})
 
 
 def _bucket_followers(originals: DataFrame) -> DataFrame:
@@ -113,11 +116,15 @@ def _bucket_followers(originals: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The ``pairs`` whose ``doc`` and ``other`` are similar enough on their full sets."""
-    with_sets = pairs.join(sets, "doc").join(sets.toDF("other", "other_shingles"), "other")
+    with_sets = pairs.join(sets, "doc").join(sets.drop("parity").toDF("other", "other_shingles"), "other")
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     total = F.size("shingles").cast("long") + F.size("other_shingles")
-    enough = shared * (similarity.denominator + similarity.numerator) >= total * similarity.numerator
-    return with_sets.where(enough).select(*pairs.columns)
+    return with_sets.where(_is_similar(shared, total, similarity)).select(*pairs.columns)
+
+
+def _is_similar(shared: Column, total: Column, similarity: Fraction) -> Column:
+    """Whether two sets whose sizes add up to ``total`` and that have ``shared`` in common reach ``similarity``."""
+    return shared * (similarity.denominator + similarity.numerator) >= total * similarity.numerator
 
 
 def _regroup(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -126,8 +133,8 @@ def _regroup(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("root", "group")).drop("root")
 
 
-def _spans_groups() -> Column:
-    return (F.min("group") < F.max("group")).alias("mixed")
+def _spans_groups(group: str = "group") -> Column:
+    return (F.min(group) < F.max(group)).alias("mixed")
 
 
 def _undecided(followers: DataFrame, roots: DataFrame) -> DataFrame:
@@ -139,38 +146,49 @@ def _undecided(followers: DataFrame, roots: DataFrame) -> DataFrame:
     return join_summary(docs, docs.groupBy("group").agg(F.count("*").alias("group_size")), "group")
 
 
-def _possible_pairs(docs: DataFrame, similarity: Fraction) -> DataFrame:
-    """``doc, group, other, other_group``: pairs from different groups, among them all that are similar enough.
+def _prefixes(docs: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each ``shingle`` that can be the rarest which a ``holder`` shares with a similar document of another group.
 
-    With shingles ordered from rare to common, two sets can share no more than either has ``left`` from their first
-    common shingle on, which bounds the size of a possible partner (Xiao et al., 2008). Shingles that only one group
-    has come first, so documents that merely share boilerplate run out of possible partners before reaching it.
-    Members of the largest group that has a shingle are only looked up, and so never meet each other.
+    Two sets share no more than either has left from their rarest common shingle on, and that bounds the size of a
+    partner (Xiao et al., 2008). Shingles that only one group has count as the rarest, so documents that merely
+    share boilerplate run out of possible partners before they reach it.
     """
     size = F.size("shingles").cast("long")
     held = docs.select("doc", "group", size.alias("size"), F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg(F.count("*").alias("n"), _spans_groups())
     left = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("n"), "shingle")).cast("long")
     largest_total = F.floor(left * (similarity.denominator + similarity.numerator) / similarity.numerator)
-    prefixes = settle(
-        join_summary(held, spread.where("mixed").drop("mixed"), "shingle")
+    return settle(
+        join_summary(held, spread.where("mixed"), "shingle")
         .withColumns({"left": left, "largest_partner": largest_total - F.col("size")})
         .where(F.col("left") * similarity.denominator >= F.col("size") * similarity.numerator)
-        .join(docs.select("doc", "group_size"), "doc")
+        .join(docs.select("doc", "group_size", "parity"), "doc")
+        .select("shingle", "group_size", F.struct("doc", "group", "size", "largest_partner", "parity").alias("holder"))
     )
 
+
+def _possible_pairs(prefixes: DataFrame, similarity: Fraction) -> DataFrame:
+    """``doc, group, other, other_group``: pairs from different groups, among them all that are similar enough.
+
+    Members of the largest group that has a shingle are only looked up, and so never meet each other. A pair
+    is made only if neither its sizes nor its parities rule it out.
+    """
+    one, other = F.col("holder"), F.col("partner")
     best_partners = prefixes.groupBy("shingle").agg(
-        F.min("size").alias("smallest_size"),
-        F.max("largest_partner").alias("widest_limit"),
-        F.max_by("group", "group_size").alias("largest_group"),
-        _spans_groups(),
+        F.min(one["size"]).alias("smallest_size"),
+        F.max(one["largest_partner"]).alias("widest_limit"),
+        F.max_by(one["group"], "group_size").alias("largest_group"),
+        _spans_groups("holder.group"),
     )
-    has_partner = (F.col("largest_partner") >= F.col("smallest_size")) & (F.col("size") <= F.col("widest_limit"))
+    has_partner = (one["largest_partner"] >= F.col("smallest_size")) & (one["size"] <= F.col("widest_limit"))
     hopeful = settle(join_summary(prefixes, best_partners.where("mixed"), "shingle").where(has_partner))
-    described = ["doc", "group", "size", "largest_partner"]
-    seekers = hopeful.where(F.col("group") != F.col("largest_group")).select("shingle", "largest_group", *described)
-    others = hopeful.select("shingle", *described).toDF("shingle", "other", "other_group", "other_size", "other_limit")
-    fits = (F.col("other_size") <= F.col("largest_partner")) & (F.col("size") <= F.col("other_limit"))
-    once = (F.col("other_group") == F.col("largest_group")) | (F.col("other_group") < F.col("group"))
-    pairs = grid_join(seekers, others, ["shingle"]).where(fits & once)
-    return settle(pairs.select("doc", "group", "other", "other_group").distinct())
+    seekers = hopeful.where(one["group"] != F.col("largest_group")).select("shingle", "largest_group", one)
+
+    once = (other["group"] == F.col("largest_group")) | (other["group"] < one["group"])
+    fits = (other["size"] <= one["largest_partner"]) & (one["size"] <= other["largest_partner"])
+    apart = sum(F.bit_count(one["parity"][word].bitwiseXOR(other["parity"][word])) for word in range(PARITY_WORDS))
+    close = _is_similar((one["size"] + other["size"] - apart) / 2, one["size"] + other["size"], similarity)
+    partners = hopeful.select("shingle", one.alias("partner"))
+    pairs = grid_join(use_all_cores(seekers), partners, ["shingle"]).where(once & fits & close)
+    named = pairs.select(one["doc"], one["group"], other["doc"], other["group"])
+    return settle(named.toDF("doc", "group", "other", "other_group").distinct())

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from folkscope.llm import arrays
 from folkscope.llm.texts import Texts
 
+PARITY_WORDS = 16
+
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Offsets into, and the sorted 64-bit hashes of, each text's distinct runs of ``width`` words.
@@ -28,6 +30,16 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return arrays.offsets_of(arrays.segment_sums(distinct, offsets)), hashes[distinct]
 
 
+def parities(offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """``PARITY_WORDS`` 64-bit words for each set, in which each of its shingles has flipped one bit.
+
+    Two sets differ in at least as many shingles as their words do in bits (Sandes et al., 2020).
+    """
+    words = np.zeros((len(offsets) - 1, PARITY_WORDS), np.uint64)
+    np.bitwise_xor.at(words, (arrays.owners_of(np.diff(offsets)), (hashes >> 6) % PARITY_WORDS), 1 << hashes % 64)
+    return words.view(np.int64)
+
+
 @dataclass(frozen=True)
 class TensoredBands:
     """Two collections of ``size`` half keys, each made of ``rows`` minhashes (Christiani, 2019).

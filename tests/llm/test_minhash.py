@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from folkscope.llm import queries
 from folkscope.llm.components import smallest_reachable
 from folkscope.llm.minhash import near_duplicate_groups
-from folkscope.llm.shingles import TensoredBands, shingle_sets
-from tests.llm.brute_force import near_duplicate_rows, smallest_in_component
+from folkscope.llm.shingles import TensoredBands, parities, shingle_sets
+from tests.llm.brute_force import near_duplicate_rows, shingles, smallest_in_component
 from tests.llm.corpus import edited, frame, in_order, numbered, prose
 
 
@@ -22,6 +22,15 @@ def test_half_keys_agree_as_often_and_as_independently_as_the_miss_probability_a
     assert np.var(agreeing) == pytest.approx(2 * bands.size * chance * (1 - chance), rel=0.15)
 
 
+def test_parities_come_close_to_the_difference_of_two_sets_but_never_exceed_it(rng):
+    original = prose(rng, 300)
+    texts = [original, *(edited(rng, original, edits) for edits in range(12))]
+    words = parities(*shingle_sets(pa.array(texts), 5)).view(np.uint64)
+    for text, bits in zip(texts, np.bitwise_count(words ^ words[0]).sum(axis=1)):
+        difference = len(shingles(text) ^ shingles(original))
+        assert 0.7 * difference <= bits <= difference
+
+
 def test_families_around_the_threshold_and_shared_boilerplate(spark, rng, as_if_large):
     text, boilerplate, exact = prose(rng, 150), prose(rng, 60), prose(rng, 104).split()
     cousins = [edited(rng, text, rng.randint(1, 6)) for _ in range(60)]
