@@ -38,10 +38,9 @@ def community_loads(member_pages: DataFrame) -> DataFrame:
     return key_loads(member_pages, ["group_id"], API_PAGE_SIZE)
 
 
-def requested_pages(member_pages: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The fetches of the communities that some pair names."""
-    named = stage(pairs.select(F.explode(F.array(*PAIR)).alias("group_id")).distinct())
-    return member_pages.join(named, "group_id", "left_semi")
+def named_communities(pairs: DataFrame) -> DataFrame:
+    """The ``group_id`` of both communities of every pair."""
+    return pairs.select(F.explode(F.array(*PAIR)).alias("group_id"))
 
 
 def attach_to_sides(pairs: DataFrame, communities: DataFrame, column: str, hot: HotKeys | None = None) -> DataFrame:
@@ -54,7 +53,7 @@ def attach_to_sides(pairs: DataFrame, communities: DataFrame, column: str, hot:
 
 
 def _much_named(pairs: DataFrame) -> HotKeys:
-    return HotKeys.for_grid(key_loads(pairs.select(F.explode(F.array(*PAIR)).alias("group_id")), ["group_id"]))
+    return HotKeys.for_grid(key_loads(named_communities(pairs), ["group_id"]))
 
 
 def smaller_first(pairs: DataFrame, loads: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -101,12 +100,14 @@ class Overlaps:
     """
 
     def __init__(self, requests: DataFrame, member_pages: DataFrame, profiles: bool = False):
-        pairs = community_pairs(requests)
-        listed = responses.members(requested_pages(member_pages, comparisons(requests)))
+        pairs, loads = community_pairs(requests), community_loads(member_pages)
+        named = stage(named_communities(comparisons(requests)).distinct())
+        pages = skew_join(member_pages, named, ["group_id"], "left_semi", spread_by=["fetch_id"], loads=loads)
+        listed = responses.members(pages)
         self.requests = comparisons(requests)
         self.listed = stage(listed) if profiles else listed
         listings = self.listed.groupBy("group_id", "id").agg(F.count("*").alias("copies"))
-        self._shared = stage(shared_ids(pairs, listings, community_loads(member_pages)))
+        self._shared = stage(shared_ids(pairs, listings, loads))
         self.large = HotKeys.for_grid(key_loads(self._shared, PAIR))
         self._much_requested = HotKeys.for_grid(key_loads(self.requests, PAIR))
 

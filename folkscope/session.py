@@ -50,6 +50,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """For a shuffle that Spark may not coalesce: the partitions that the session has set, or else its cores."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the application's Python workers. Only the first call does anything."""
     package = Path(__file__).parent

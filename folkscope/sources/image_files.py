@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folkscope.functions import urls
-from folkscope.session import ship_package
+from folkscope.session import fixed_partitions, ship_package
 from folkscope.workspace import full_uri
 
 UNUSABLE_NAMES = ("", ".", "..")
@@ -63,8 +63,7 @@ def read_images(spark: SparkSession, root: str) -> DataFrame:
                 found = file_system.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
                 yield pd.DataFrame({"path": [f"{folder}/{e.base_name}" for e in found if e.type == kind]}, dtype=object)
 
-        listed = folders.mapInPandas(list_batches, "path string")
-        return listed.repartition(spark.sparkContext.defaultParallelism, "path")
+        return folders.mapInPandas(list_batches, "path string").repartition(fixed_partitions(spark), "path")
 
     def read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         file_system, base = fs.FileSystem.from_uri(uri)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from folkscope.session import configured
+from folkscope.session import configured, fixed_partitions
 from folkscope.sources.append_log import AppendLog
 from folkscope.sources.change_table import ChangeTable
 from folkscope.sources.output import Output
@@ -108,7 +108,7 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = step.rows.writeStream.outputMode(step.mode).foreachBatch(apply)
-        with configured(self.spark, STATE_STORE):
+        with configured(self.spark, STATE_STORE | {"spark.sql.shuffle.partitions": fixed_partitions(self.spark)}):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

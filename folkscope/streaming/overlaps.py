@@ -43,7 +43,8 @@ class OverlapSizes(StreamJob):
         ship_package(self.spark)
         landed = source.where(F.col("items").isNotNull())
         pages = landed.select(*PAGE_KEY, "fetch_id", F.array_compact("items.id").alias("ids"))
-        by_page = overlap.requested_pages(pages, self.requests).groupBy(*PAGE_KEY)
+        named = stage(overlap.named_communities(self.requests).distinct())
+        by_page = pages.join(named, "group_id", "left_semi").groupBy(*PAGE_KEY)
         moves = by_page.applyInPandasWithState(_turn_page, MOVE, CURRENT_PAGE, "append", GroupStateTimeout.NoTimeout)
         log = AppendLog(self.spark, handover, MOVE, MEMBER_KEY)
         yield Step("moves", moves, lambda batch: batch.append(log, summed(MEMBER_KEY)(batch.rows)))
