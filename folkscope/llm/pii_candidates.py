@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
-from operator import attrgetter, or_
+from operator import add, attrgetter, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -110,11 +110,12 @@ def propose(text: Column) -> Column:
     Each has its ``kind``, ``value``, whether it is ``proven``, the text just ``before`` and ``after`` it, and its
     ``end`` in code points and ``byte_end`` in UTF-8.
     """
-    searches = (
-        F.when(reduce(or_, map(text.contains, hints)), F.concat(*(_matches(text, generator) for generator in group)))
+    hinted = (
+        F.when(reduce(or_, map(text.contains, hints)), F.array(*(_search(text, generator) for generator in group)))
         for hints, group in groupby(GENERATORS, attrgetter("hints"))
     )
-    return F.concat(*(search.otherwise(F.array()) for search in searches))
+    searches = F.concat(*(group.otherwise(F.array()) for group in hinted))
+    return F.flatten(F.transform(F.filter(searches, F.isnotnull), _located))
 
 
 def describe(candidate: Column) -> Column:
@@ -147,30 +148,40 @@ def describe(candidate: Column) -> Column:
     return F.array(*(feature.cast("double") for feature in of_format + of_context))
 
 
-def _matches(text: Column, generator: Generator) -> Column:
-    """Spark gives the matches but not their places, which follow from the lengths of the matches and of the gaps."""
+def _search(text: Column, generator: Generator) -> Column:
+    """A generator's matches as ``values``, their ``proofs`` and the ``gaps`` around them; null without a match."""
 
-    def located(values: Column, gaps: Column) -> Column:
-        def advance(value: Column, place: Column) -> Column:
-            passed = F.concat(gaps[place], value)
-            return F.shiftleft(F.octet_length(passed).cast("long"), 32) + F.length(passed)
+    def outcome(values: Column) -> Column:
+        found = F.struct(
+            F.lit(generator.kind).alias("kind"),
+            F.lit(generator.min_length).alias("min_length"),
+            values.alias("values"),
+            F.transform(values, generator.proof).alias("proofs"),
+            F.split(text, generator.pattern).alias("gaps"),
+        )
+        return F.when(F.size(values) > 0, found)
 
-        def candidate(ends: Column, place: Column) -> Column:
-            return F.struct(
-                F.lit(generator.kind).alias("kind"),
-                values[place].alias("value"),
-                generator.proof(values[place]).alias("proven"),
-                F.right(gaps[place], F.lit(CONTEXT_CHARACTERS)).alias("before"),
-                F.left(gaps[place + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
-                (ends % 2**32).cast("int").alias("end"),
-                F.shiftright(ends, 32).cast("int").alias("byte_end"),
-            )
+    return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), outcome)
 
-        candidates = F.transform(running(F.transform(values, advance), lambda a, b: a + b), candidate)
-        return F.filter(candidates, lambda found: F.length(found["value"]) >= generator.min_length)
 
-    def if_any(values: Column) -> Column:
-        candidates = let(F.split(text, generator.pattern), lambda gaps: located(values, gaps))
-        return F.when(F.size(values) > 0, candidates).otherwise(F.array())
+def _located(search: Column) -> Column:
+    """Spark gives matches but not their places, which follow from the lengths of the matches and of the gaps."""
+    values, gaps = search["values"], search["gaps"]
 
-    return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), if_any)
+    def advance(value: Column, place: Column) -> Column:
+        passed = F.concat(gaps[place], value)
+        return F.shiftleft(F.octet_length(passed).cast("long"), 32) + F.length(passed)
+
+    def candidate(ends: Column, place: Column) -> Column:
+        return F.struct(
+            search["kind"].alias("kind"),
+            values[place].alias("value"),
+            search["proofs"][place].alias("proven"),
+            F.right(gaps[place], F.lit(CONTEXT_CHARACTERS)).alias("before"),
+            F.left(gaps[place + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
+            (ends % 2**32).cast("int").alias("end"),
+            F.shiftright(ends, 32).cast("int").alias("byte_end"),
+        )
+
+    candidates = F.transform(running(F.transform(values, advance), add), candidate)
+    return F.filter(candidates, lambda found: F.length(found["value"]) >= search["min_length"])
