@@ -91,6 +91,7 @@ GENERATORS = (
     Generator("card", r"[0-9](?:[ -]?[0-9])++", _DIGITS, is_card, min_length=12),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", _DIGITS, is_phone),
     Generator("phone", r"(?<!\w)(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ .-]?[0-9]{2,4}){2,4}(?!\w)", _DIGITS, min_length=7),
+    Generator("card", r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])", _DIGITS),
     Generator("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)", _DIGITS),
     Generator("ssn", r"(?<![\w-])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![\w-])", _DIGITS),
     Generator(
@@ -136,7 +137,7 @@ def describe(candidate: Column) -> Column:
         value.rlike(r"\A\p{XDigit}++\z"),
         value.rlike(rf"\A(?:{'|'.join(KEY_PREFIXES)})"),
         value.rlike(r"\A(?:(?:19|20)\d\d[.-][01]\d[.-][0-3]\d|[0-3]\d[.-][0-3]\d[.-](?:19|20)\d\d)"),
-        F.when(kind == "iban", iban_remainder(value) == 1).otherwise(False),
+        F.when(kind == "iban", iban_remainder(value) == 1).when(kind == "card", is_card(value)).otherwise(False),
     ]
     of_context = [
         reduce(or_, ((kind == name) & announced_by(words) for name, words in CUES.items())),

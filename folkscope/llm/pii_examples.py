@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folkscope.llm.expressions import let
-from folkscope.llm.pii_candidates import CUES, HARMLESS_CUES, KEY_PREFIXES, iban_remainder
+from folkscope.llm.pii_candidates import CUES, HARMLESS_CUES, KEY_PREFIXES, iban_remainder, is_card
 
 
 class Personal(IntEnum):
@@ -34,7 +34,8 @@ FORMATS = [
     ("email", Personal.ALWAYS, ["~~~~ [at] ~~~~~ [dot] ~~~", "~~~.~~~~(at)~~~~.~~", "~~~~##[at]~~~~~~.~~~"]),
     ("ip", Personal.ALWAYS, ["2%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%", "2%%%:%%%:%%::#"]),
     ("ip", Personal.NEVER, ["##:##:##", "#:##:##", "#.#.9###.#", "##.#.3####.###"]),
-    ("card", Personal.IF_ANNOUNCED, ["#### #### #### ####", "####-####-####-####", "#" * 16, "#" * 13]),
+    ("card", Personal.ALWAYS, ["4### #### #### ###<", "5###-####-####-###<", "#" * 15 + "<", "#" * 14 + "<"]),
+    ("card", Personal.IF_ANNOUNCED, ["#### #### #### ###>", "####-####-####-###>", "#" * 15 + ">", "#" * 13]),
     ("card", Personal.NEVER, ["978-#-##-######-#", "## ## ## ## ## ## ## ## ## ##", "20##-0#-1# ##", "#" * 24]),
     ("phone", Personal.ALWAYS, ["(###) ###-####", "(0##) #### ####", "+## ### ####"]),
     ("phone", Personal.UNLESS_EXPLAINED, ["###-###-####", "###.###.####", "0# ## ## ## ##", "0## #### ####"]),
@@ -82,12 +83,15 @@ def _any_of(choices: tuple[str, ...] | Column, salt: str | Column) -> Column:
 
 
 def _filled(mask: Column) -> Column:
-    """A random value of a format. ``??`` stands for the check digits of an account number."""
+    """A random value of a format. ``??`` are an account's check digits, ``<`` a card's, and ``>`` a wrong one."""
     alphabets = F.create_map(*(F.lit(part) for pair in ALPHABETS.items() for part in pair))
     drawn = F.transform(F.split(mask, ""), lambda sign, i: F.coalesce(_any_of(F.split(alphabets[sign], ""), i), sign))
 
     def checked(value: Column) -> Column:
         check_digits = F.format_string("%02d", 98 - iban_remainder(F.replace(value, F.lit("??"), F.lit("00"))))
-        return F.when(value.contains("??"), F.replace(value, F.lit("??"), check_digits)).otherwise(value)
+        completions = F.transform(F.lit(list(string.digits)), lambda digit: F.regexp_replace(value, "[<>]", digit))
+        card = F.filter(completions, lambda number: is_card(number) == value.endswith("<"))[0]
+        account = F.replace(value, F.lit("??"), check_digits)
+        return F.when(value.contains("??"), account).when(value.rlike("[<>]"), card).otherwise(value)
 
     return let(F.array_join(drawn, ""), checked)

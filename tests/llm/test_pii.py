@@ -25,6 +25,7 @@ REDACTIONS = {
     "Her SSN is 123456789, his is 078-05-1120": "Her SSN is [SSN], his is [SSN]",
     "Send it to DE89 3704 0044 0532 0130 00 soon": "Send it to [IBAN] soon",
     "my card 4111 1111 1111 1112 has a typo": "my card [CARD] has a typo",
+    "then 4111111111111111 192.0.2.17 came": "then [CARD] [IP] came",
     "ask bob [at] example [dot] com": "ask [EMAIL]",
     "seen at 2001:db8:85a3::8a2e:370:7334 twice": "seen at [IP] twice",
     'api_key = "0123456789abcdef0123456789abcdef"': 'api_key = "[SECRET]"',
@@ -104,4 +105,9 @@ def test_the_sample_is_searched_without_python(spark, medium_tables, sample_text
         assert row.base_sha256 == sha256(",".join(written).encode()).hexdigest()
         for kind in ("email", "ip", "card", "phone"):
             assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
-        assert [span for span in row.spans.split(",") if span and not span.startswith("secret")] == written
+        found = [span for span in row.spans.split(",") if span]
+        assert [span for span in found if span in written] == written
+        # Whatever else is found is a key, or would be proven if it did not touch another number.
+        for kind, start, end in (span.split(":") for span in found if span not in written):
+            value = sample_texts[row.doc_id][int(start) : int(end)]
+            assert kind == "secret" or proven_spans(value) == [(kind, 0, len(value))]
