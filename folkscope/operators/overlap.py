@@ -72,15 +72,15 @@ def smaller_first(pairs: DataFrame, loads: DataFrame, hot: HotKeys | None = None
     return stage(ordered)
 
 
-def shared_ids(pairs: DataFrame, listings: DataFrame, loads: DataFrame) -> DataFrame:
+def shared_ids(pairs: DataFrame, listings: DataFrame, loads: DataFrame, giants: HotKeys | None = None) -> DataFrame:
     """``group_a, group_b, id`` for each id that both communities of a pair list.
 
-    ``loads`` gives the rough size of every community. ``listings`` has one row per ``group_id, id``; any
-    other column of it is returned for both sides, as ``a_{column}`` and ``b_{column}``.
+    ``loads`` gives the rough size of every community, and ``giants`` the hot ones if they are known. ``listings`` has
+    one row per ``group_id, id``; any other column is returned for both sides, as ``a_{column}`` and ``b_{column}``.
     """
     much_named = _much_named(pairs)
     ordered = smaller_first(pairs, loads, much_named).drop("load")
-    giants = HotKeys.for_grid(loads.select("group_id", "load"))
+    giants = giants or HotKeys.for_grid(loads.select("group_id", "load"))
     candidates = giants.grid_join(listings, ordered, ["group_id"], much_named)
     details = [name for name in listings.columns if name not in ("group_id", "id")]
     larger = listings.withColumnsRenamed({"group_id": "larger", **{name: f"larger_{name}" for name in details}})
@@ -101,13 +101,12 @@ class Overlaps:
 
     def __init__(self, requests: DataFrame, member_pages: DataFrame, profiles: bool = False):
         pairs, loads = community_pairs(requests), community_loads(member_pages)
-        named = stage(named_communities(comparisons(requests)).distinct())
-        pages = skew_join(member_pages, named, ["group_id"], "left_semi", spread_by=["fetch_id"], loads=loads)
-        listed = responses.members(pages)
+        named, giants = stage(named_communities(comparisons(requests)).distinct()), HotKeys.for_grid(loads)
+        listed = responses.members(giants.join(member_pages, named, ["group_id"], "left_semi", spread_by=["fetch_id"]))
         self.requests = comparisons(requests)
         self.listed = stage(listed) if profiles else listed
         listings = self.listed.groupBy("group_id", "id").agg(F.count("*").alias("copies"))
-        self._shared = stage(shared_ids(pairs, listings, loads))
+        self._shared = stage(shared_ids(pairs, listings, loads, giants))
         self.large = HotKeys.for_grid(key_loads(self._shared, PAIR))
         self._much_requested = HotKeys.for_grid(key_loads(self.requests, PAIR))
 
