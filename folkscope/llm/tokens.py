@@ -46,18 +46,18 @@ class TokenLookup:
     ) -> "TokenLookup":
         """Load a ``tokenizers`` JSON file, which only this machine needs, and fill the first tier.
 
-        It gets the ``table_entries`` commonest pre-tokens of about ``sample_docs`` documents. A few tasks count
-        them and send their top lists straight back, so no pre-token is shuffled. :meth:`encode` needs ``with_ids``.
+        It gets the ``table_entries`` commonest pre-tokens of about ``sample_docs`` documents. A few tasks count and
+        encode them and send their lists straight back, so no pre-token is shuffled. :meth:`encode` needs ``with_ids``.
         """
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         splitter = PreTokenizer(definition)
         sample = docs.select(F.col(text).alias("text")).sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=0)
-        count_task = partial(_commonest_pieces, splitter=splitter, limit=table_entries)
-        top_lists = map_batches(sample.repartition(SAMPLE_TASKS), count_task, "piece binary, n long").toArrow()
-        totals = top_lists.group_by("piece").aggregate([("n", "sum")])
-        commonest = totals.sort_by([("n_sum", "descending"), ("piece", "ascending")])["piece"][:table_entries]
-        pieces, table = Texts(commonest.combine_chunks()), TokenTable(table_entries, with_ids)
-        table.add(pieces.fingerprints(pieces.starts, pieces.ends), *_encoder(definition).encode(commonest.to_pylist()))
+        count_task = partial(_commonest_pieces, definition=definition, splitter=splitter, limit=table_entries)
+        listed = map_batches(sample.repartition(SAMPLE_TASKS), count_task, "key long, n long, ids array<int>").toArrow()
+        keys, rows, places = np.unique(listed["key"].to_numpy(), return_index=True, return_inverse=True)
+        commonest = np.argsort(-np.bincount(places, listed["n"].to_numpy()), kind="stable")[:table_entries]
+        ids, table = listed["ids"].combine_chunks().take(rows[commonest]), TokenTable(table_entries, with_ids)
+        table.add(keys[commonest].view(np.uint64), ids.value_lengths().to_numpy(), ids.flatten().to_numpy())
         return cls(definition, splitter, table)
 
     def count(self, texts: Texts) -> np.ndarray:
@@ -130,7 +130,7 @@ def _worker_cache(definition: str, with_ids: bool) -> TokenTable:
 
 
 def _commonest_pieces(
-    batches: Iterator[pa.RecordBatch], splitter: PreTokenizer, limit: int
+    batches: Iterator[pa.RecordBatch], definition: str, splitter: PreTokenizer, limit: int
 ) -> Iterator[pa.RecordBatch]:
     seen = Counter()
     for batch in text_slices(batches):
@@ -141,4 +141,11 @@ def _commonest_pieces(
         if len(seen) > 8 * limit:
             seen = Counter(dict(seen.most_common(limit)))
     top = dict(seen.most_common(limit))
-    yield pa.record_batch({"piece": pa.array(list(top), pa.binary()), "n": pa.array(list(top.values()), pa.int64())})
+    pieces, (counts, ids) = Texts(pa.array(list(top), pa.binary())), _encoder(definition).encode(list(top))
+    yield pa.record_batch(
+        {
+            "key": pieces.fingerprints(pieces.starts, pieces.ends).view(np.int64),
+            "n": np.fromiter(top.values(), np.int64),
+            "ids": arrays.lists(arrays.offsets_of(counts), ids.view(np.int32)),
+        }
+    )
