@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage, and the long form is slow to make.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _shipping = Lock()

@@ -17,7 +17,6 @@ def session(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.ui.explainMode": "simple",
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
