@@ -12,7 +12,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element of an array combined with all before it, in passes that double their reach (Hillis and Steele, 1986).
+    """Each element combined with all before it, in passes that double their reach (Hillis and Steele, 1986).
 
     Appending to an accumulator instead would copy it for every element.
     """
