@@ -1,6 +1,7 @@
 """Finding which fingerprinted places of a corpus share their fingerprint, without ever pairing them up.
 
 A *span* is a stretch of window starts in one document, packed into a number as ``start << 32 | length``.
+A negated span is *doubtful*: it shares the first part of its fingerprint with one that differs in another part.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -35,6 +36,9 @@ def shared_spans(rows: DataFrame, find: Callable[[pa.RecordBatch], Iterable[Occu
     Repeats within a slice are settled on the spot, and only one of them is shuffled, as a witness. A passage
     in a third of all documents thus costs one row per slice. After the shuffle, equal fingerprints are
     neighbours, so a task holds one batch at a time however many of them there are.
+
+    Of fingerprints that agree in their first part only, each has an occurrence that is given as doubtful.
+    Such an occurrence may be left at that even if its whole fingerprint is shared too.
     """
     keys = [f"part{number}" for number in range(parts)]
     fields = ", ".join(f"{name} long" for name in [*keys, "doc", "span"])
@@ -63,31 +67,44 @@ def span_lists(starts: np.ndarray, ends: np.ndarray, origins: np.ndarray) -> pa.
 
 
 def _witnesses(batches: Iterator[pa.RecordBatch], find: Callable, keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """One occurrence of each fingerprint in a slice, and with a null fingerprint the spans repeated within it."""
+    """One occurrence of each first part in a slice, and with a null fingerprint the spans settled within it."""
     for batch in text_slices(batches):
         for found in find(batch):
             order = np.argsort(found.fingerprint[0])
-            heads = arrays.run_heads(*(part[order] for part in found.fingerprint))
+            heads = arrays.run_heads(found.fingerprint[0][order])
             distinct, repeated = np.sort(order[heads]), order[arrays.in_long_runs(heads)]
             located = partial(_located, batch["doc"].to_numpy(), found.origins)
 
             fingerprint = {key: part[distinct].view(np.int64) for key, part in zip(keys, found.fingerprint)}
             yield pa.record_batch(fingerprint | located(found.starts[distinct], found.ends[distinct]))
-            settled = located(*arrays.merge_spans(found.starts[repeated], found.ends[repeated]))
-            yield pa.record_batch(dict.fromkeys(keys, pa.nulls(len(settled["doc"]), pa.int64())) | settled)
+            repeated = repeated[np.lexsort([part[repeated] for part in reversed(found.fingerprint)])]
+            for sign, chosen in _by_neighbours([part[repeated] for part in found.fingerprint]):
+                some = repeated[chosen]
+                settled = located(*arrays.merge_spans(found.starts[some], found.ends[some]), sign)
+                yield pa.record_batch(dict.fromkeys(keys, pa.nulls(len(settled["doc"]), pa.int64())) | settled)
 
 
-def _located(docs: np.ndarray, origins: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+def _located(docs: np.ndarray, origins: np.ndarray, starts: np.ndarray, ends: np.ndarray, sign: int = 1) -> dict:
     owners = np.searchsorted(origins, starts, "right") - 1
-    return {"doc": docs[owners], "span": (starts - origins[owners]) << 32 | (ends - starts)}
+    return {"doc": docs[owners], "span": sign * ((starts - origins[owners]) << 32 | (ends - starts))}
+
+
+def _by_neighbours(fingerprint: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Among sorted fingerprints, which are shared and which are doubtful, each with the sign of their spans."""
+    heads = arrays.run_heads(*fingerprint)
+    yield 1, arrays.in_long_runs(heads)
+    diverging = heads & ~arrays.run_heads(fingerprint[0])
+    yield -1, diverging | np.roll(diverging, -1)
 
 
 def _not_alone(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """The settled rows of a sorted partition, and those beside an equal one. A batch's last row may come twice."""
+    """The settled rows of a sorted partition, and those beside a similar one. A batch's last row may come twice."""
     last = []
     for batch in batches:
         settled = batch[keys[0]].null_count
         yield batch[:settled].drop_columns(keys)
         rows = pa.concat_batches([*last, batch[settled:]])
-        yield rows.drop_columns(keys).filter(arrays.in_long_runs(arrays.run_heads(*(rows[k].to_numpy() for k in keys))))
+        docs, spans = rows["doc"].to_numpy(), rows["span"].to_numpy()
+        for sign, chosen in _by_neighbours([rows[key].to_numpy() for key in keys]):
+            yield pa.record_batch({"doc": docs[chosen], "span": sign * spans[chosen]})
         last = [rows[-1:]]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.llm import arrays
-from folkscope.llm.frames import Keyed, annotate
+from folkscope.llm.frames import Keyed, annotate, join_summary, settle
 from folkscope.llm.repeats import Occurrences, shared_spans, span_lists, unpack_spans
 from folkscope.llm.texts import Texts
 
@@ -43,8 +43,10 @@ def remove_repeated_passages(
     text without those words and the white space after them.
 
     1. Anchors are hashed at the positions of a difference cover, about one word in four, and shuffled.
-    2. Each shared anchor is extended to the whole windows around it. Extensions are matched by 128-bit
-       fingerprints rather than pair by pair, so the work is linear in the copies of a passage.
+    2. A shared anchor is extended over all the windows that it stands for at once, by a second hash that travels
+       with it. That settles the inside of every long match, and exact copies altogether.
+    3. Where the extensions of an anchor diverge, as at the ends of a match, one or two of each kind are matched window
+       by window. That is done by 128-bit fingerprints, not in pairs, so the work is linear in the copies of a passage.
 
     A null text is empty, and one shorter than a window stays whole. Every row is a document, also if its id is
     null or repeated, so repeated rows remove each other.
@@ -53,9 +55,7 @@ def remove_repeated_passages(
         raise ValueError("A window has at least two words.")
     cover = _Cover(window, max(period for period in DIFFERENCE_COVERS if 3 * period <= 2 * window))
     keyed = Keyed.by(docs, id_column, F.xxhash64(text))
-    texts = keyed.select(text=F.col(text))
-    anchored = shared_spans(texts, cover.anchors)
-    repeated = shared_spans(texts.join(anchored, "doc"), cover.extensions, parts=2)
+    repeated = _repeated_windows(keyed.select(text=F.col(text)), cover)
     return keyed.finish(repeated, lambda rows, found: annotate(rows, cover.cut, _FIELDS, F.col(text), found["spans"]))
 
 
@@ -74,11 +74,14 @@ class _Cover:
         starts, owners = starts[chosen], owners[chosen]
         first_window = np.maximum(starts - self.period + 1, origins[owners])
         last_window = np.minimum(starts, origins[owners + 1] - self.window)
-        hashes = arrays.RollingHash(texts.word_hashes).at(starts, length)
-        yield Occurrences([hashes], first_window, last_window + 1, origins)
-
-    def extensions(self, batch: pa.RecordBatch) -> Iterator[Occurrences]:
-        """The whole windows around the shared anchors."""
+        hashes = arrays.RollingHash(texts.word_hashes)
+        # The ends of a text cut an extension short, so where the anchor lies in it is part of what must agree.
+        lead = (starts - first_window).astype(np.uint64)
+        extensions = hashes.at(first_window, last_window - first_window + self.window) + lead
+        yield Occurrences([hashes.at(starts, length), extensions], first_window, last_window + 1, origins)
+
+    def windows(self, batch: pa.RecordBatch) -> Iterator[Occurrences]:
+        """Each window within the ``spans`` by itself."""
         texts = Texts(batch["text"])
         firsts, stops = unpack_spans(batch["spans"], texts.words.offsets)
         starts = arrays.ranges(firsts, stops - firsts)
@@ -100,3 +103,13 @@ class _Cover:
             removed_spans=span_lists(firsts, stops, words.offsets),
             kept_text=texts.without(starts, ends).view(pa.string()),
         )
+
+
+def _repeated_windows(texts: DataFrame, cover: _Cover) -> DataFrame:
+    """``doc, spans`` of the windows that also start elsewhere."""
+    extended = shared_spans(texts, cover.anchors, parts=2)
+    diverging = F.transform(F.filter("spans", lambda span: span < 0), F.negative)
+    doubtful = extended.withColumn("spans", diverging).where(F.size("spans") > 0)
+    singly = shared_spans(join_summary(texts, doubtful, "doc"), cover.windows, parts=2)
+    certain = F.collect_list(F.filter("spans", lambda span: span > 0))
+    return settle(extended.union(singly).groupBy("doc").agg(F.flatten(certain).alias("spans")))

@@ -3,7 +3,8 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from folkscope.llm import queries
+from folkscope.llm import queries, substrings
+from folkscope.llm.repeats import shared_spans
 from folkscope.llm.substrings import DIFFERENCE_COVERS, remove_repeated_passages
 from tests.llm.brute_force import covered_by_repeats
 from tests.llm.corpus import ODD_TEXTS, edited, frame, in_order, numbered, prose, words_of
@@ -42,6 +43,31 @@ def test_a_bare_window_is_found_at_every_alignment_and_one_word_less_is_not(spar
     assert {0, 35} <= {row.n_removed for row in result}
 
 
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_a_quote_from_the_inside_of_copied_texts_is_found(spark, rng, tiny_batches, partitions):
+    texts = []
+    for shift in range(63):
+        original = prose(rng, 200)
+        quote = " ".join(original.split(" ")[60 + shift : 95 + shift - shift % 4 // 3])
+        texts += [*[original] * (2 + shift % 3), f"{prose(rng, rng.randrange(45))} {quote} {prose(rng, shift % 30)}"]
+    rng.shuffle(texts)
+    result = remove_repeated_passages(numbered(spark, texts, partitions)).collect()
+    assert_like_by_hand(result, list(enumerate(texts)), 35)
+    assert {0, 35, 200} <= {row.n_removed for row in result}
+
+
+def test_exact_copies_are_settled_by_their_anchors_alone(spark, rng, monkeypatch):
+    texts_read = []
+
+    def counting(rows, *arguments, **options):
+        texts_read.append(rows.count())
+        return shared_spans(rows, *arguments, **options)
+
+    monkeypatch.setattr(substrings, "shared_spans", counting)
+    result = remove_repeated_passages(numbered(spark, [prose(rng, words) for words in range(35, 85)] * 2)).collect()
+    assert texts_read == [100, 0] and all(row.n_removed == row.n_words for row in result)
+
+
 @pytest.mark.parametrize("window", [2, 12])
 def test_odd_rows_and_clashing_columns(spark, rng, window):
     text, long = prose(rng, 200), prose(rng, 120_000)
