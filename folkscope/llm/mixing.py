@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.llm.frames import join_summary, settle, spare_name
+from folkscope.operators.sizes import task_count
+
+STORED_BYTES_PER_PARTITION = 8 * 2**20
 
 
 def repetition_rates(
@@ -45,6 +48,7 @@ def mix_sources(
     rates: DataFrame,
     *,
     seed: int = 0,
+    partitions: int | None = None,
     id_column: str = "doc_id",
     source: str = "source",
     text: str = "text",
@@ -52,7 +56,8 @@ def mix_sources(
     """Repeat each document a Poisson number of times, with its source's ``rate`` as the mean, in random order.
 
     ``rates`` has one row per ``source``, as from :func:`repetition_rates`; a source without one is left out.
-    The result adds ``copy``, counting from 0, and is globally sorted by the added ``shuffle_key``.
+    The result adds ``copy``, counting from 0, and is globally sorted by the added ``shuffle_key``. Its number
+    of ``partitions`` by default follows the stored size of ``docs``; name one if the mix is many times larger.
 
     Counts and order are hashes of ``seed``, id and text, so they survive retries and any repartitioning.
     A null id or text is hashed like any other, and rows equal in both get equal counts and keys.
@@ -65,7 +70,7 @@ def mix_sources(
     count = poisson_quantile(uniform, F.col(rate)["rate"])
     copies = hashed.withColumn(copy, F.explode(F.array_remove(F.sequence(F.lit(-1), count - 1), -1)))
     keyed = copies.withColumns({"copy": F.col(copy), "shuffle_key": F.xxhash64(identity, copy)})
-    return keyed.drop(rate, identity, copy).orderBy("shuffle_key")
+    return _in_key_order(keyed.drop(rate, identity, copy), partitions or task_count(docs, STORED_BYTES_PER_PARTITION))
 
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:
@@ -88,6 +93,13 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
     return F.aggregate(counts, start, add_term)["quantile"]
 
 
+def _in_key_order(rows: DataFrame, partitions: int) -> DataFrame:
+    """Equal ranges of a hash hold equal shares of the rows, so no pass over the corpus has to sample their bounds."""
+    place = F.shiftright("shuffle_key", 32) + 2**31
+    ranges = rows.repartitionById(partitions, F.shiftright(place * partitions, 32).cast("int"))
+    return ranges.sortWithinPartitions("shuffle_key")
+
+
 def _weight_of(source: Column, weights: Mapping[str | None, float]) -> Column:
     named = {name: float(weight) for name, weight in weights.items() if name is not None}
     table = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())))

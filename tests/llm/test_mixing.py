@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from folkscope.llm import queries
 from folkscope.llm.mixing import mix_sources, poisson_quantile, repetition_rates
+from tests.frames import plan_of
 from tests.llm.corpus import ROWS, frame
 
 SOURCED = ROWS.append(pa.field("source", pa.string()))
@@ -38,6 +39,15 @@ def test_sources_reach_their_weights_in_an_order_that_ignores_partitioning(spark
     assert mix_sources(docs, rates, seed=1).collect() != mixed
 
 
+def test_the_mix_is_sorted_over_even_partitions_without_sampling_their_bounds(spark):
+    docs = frame(spark, [(i, "x", "only") for i in range(7_000)], SOURCED)
+    mixed = mix_sources(docs, repetition_rates(docs), partitions=7)
+    keys, partitions = zip(*mixed.select("shuffle_key", F.spark_partition_id()).collect())
+    assert list(keys) == sorted(keys)
+    assert Counter(partitions) == pytest.approx(dict.fromkeys(range(7), 1_000), rel=0.12)
+    assert "rangepartitioning" not in plan_of(mixed)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, "no id", "a"), (1, None, "a"), (2, "y" * 200_000, None), (3, "twice", "a"), (3, "twice", "a")]
     docs = frame(spark, [*rows, (4, "", "sizeless"), (5, "unwanted", "b")], SOURCED)
