@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from folkscope.llm.centroids import CentroidGraph, distances, unit
 from folkscope.llm.frames import map_batches, settle
-from folkscope.llm.vector_scan import as_matrix, scan_all, scan_lists, usable_vectors
+from folkscope.llm.vector_scan import as_matrix, scan_all, scan_lists, usable_vectors, without_spare_copies
 
 _VECTORS_PER_STEP = 1_024
 
@@ -82,13 +82,14 @@ class VectorIndex:
         """
         asked = self._comparable(queries, id_column, vector)
         probes = _to_lists(asked, self.graph, CentroidGraph.probe, self.max_probes, self.probe_ratio)
-        found = settle(scan_lists(probes, self.postings, k))
+        found = settle(scan_lists(probes, without_spare_copies(self.postings, self.vectors, k), k))
         answered = found.where(F.col("rank") == k).select("query_id")
         # The lists of a lonely query may hold fewer than k vectors. It is then compared with all.
         lonely = settle(asked.join(answered.toDF("id"), "id", "left_anti"))
         if lonely.isEmpty():
             return found
-        return found.join(answered, "query_id", "left_semi").unionByName(scan_all(lonely, self.vectors, k))
+        completed = scan_all(lonely, without_spare_copies(self.vectors, self.vectors, k), k)
+        return found.join(answered, "query_id", "left_semi").unionByName(completed)
 
     def exact(self, queries: DataFrame, k: int, *, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
         """What :meth:`search` approximates: every query against every vector, tile by tile."""

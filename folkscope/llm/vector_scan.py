@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from folkscope.llm import arrays
+from folkscope.llm.frames import settle
 from folkscope.session import ship_package
 
 # One task compares about this many vectors of a list with about this many queries at a time.
@@ -33,6 +34,20 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def without_spare_copies(rows: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """The ``rows``, drawn from ``vectors``, that can be among any query's ``k`` nearest.
+
+    Copies of a vector tie and ties go to the smaller id, so only its first ``k`` ids can, and one more in case the
+    query is among them. Queries near a much-copied vector thus cost no more than others, and no result changes.
+    """
+    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    last_needed = vectors.withColumn("place", place).where(F.col("place") == k + 1).select("vector", "id").distinct()
+    crowded = settle(last_needed.toDF("copied", "last_id"))
+    if crowded.isEmpty():
+        return rows
+    return rows.join(crowded, (F.col("vector") == F.col("copied")) & (F.col("id") > F.col("last_id")), "left_anti")
+
+
 def scan_lists(probes: DataFrame, postings: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest in its lists. Both sides are ``list, id, vector``.
 
@@ -65,7 +80,7 @@ def _scan_tiles(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
 
     tiles = tiled(queries, "block", "shard").cogroup(tiled(vectors, "shard", "block"))
     found = tiles.applyInArrow(lambda asked, held: _nearest_in_tile(asked, held, k), _FOUND)
-    distinct = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    distinct = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

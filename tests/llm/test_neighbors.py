@@ -48,6 +48,16 @@ def test_clustered_vectors_need_few_lists_and_a_hot_vector_is_tiled(spark, monke
     assert [row.vec_id for row in found.where("query_id = 30").orderBy("rank").collect()] == [0, 3, 6, 9, 12]
 
 
+def test_only_the_copies_that_can_be_found_are_compared(spark, as_if_large):
+    copies = [(vec_id, [1.0, 2.0]) for vec_id in [10, 10, *range(10, 400)]]
+    others = [(5, [2.0, 4.0]), (11, [1.0, 0.0]), (300, [1.0, 0.1]), *((vec_id, [0.0, 1.0]) for vec_id in (500, 501))]
+    vectors = vector_scan.usable_vectors(frame(spark, copies + others, VECTORS))
+    needed = vector_scan.without_spare_copies(vectors, vectors, 3)
+    assert sorted(map(tuple, needed.collect())) == sorted(copies[:6] + others)
+    from_needed, from_all = (sorted(vector_scan.scan_all(vectors, held, 3).collect()) for held in (needed, vectors))
+    assert from_needed == from_all
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     usable = [(0, [1.0, 0.0]), (5, [1e300, 0.0]), (4, [2.0, 0.0]), (4, [2.0, 0.0]), (3, [-1e-300, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
