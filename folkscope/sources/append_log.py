@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folkscope.sources import versions
 from folkscope.workspace import find_paths, read_folders
 
 
@@ -34,4 +35,4 @@ class AppendLog:
         folder = f"{self.path}/run={run}/batch={batch}"
         other_runs = [path for path in find_paths(self.spark, f"{self.path}/run=*") if not path.endswith(f"={run}")]
         written = read_folders(self.spark, self.schema, other_runs + find_paths(self.spark, folder))
-        rows.join(written, list(self.key), "left_anti").to(written.schema).write.mode("append").parquet(folder)
+        versions.appender(rows.join(written, list(self.key), "left_anti").to(written.schema)).parquet(folder)

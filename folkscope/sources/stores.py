@@ -78,7 +78,7 @@ class ImageArchive:
             whole = stored.join(missing, photos.FILE, "left_anti").unionByName(rows)
             versions.writer(whole).parquet(versions.following(self.path, current))
         elif not missing.isEmpty():
-            versions.writer(rows).mode("append").parquet(*current)
+            versions.appender(rows).parquet(*current)
 
     def read(self) -> DataFrame:
         """One row per file."""

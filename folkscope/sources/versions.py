@@ -43,3 +43,12 @@ def labels_of(version: str) -> list[str]:
 def writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that marks its folder complete even on a cluster that has turned those marks off."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A :func:`writer` that adds ``rows`` to a folder, and nothing else.
+
+    Tasks park their files under an attempt number, by default always 0, and a job publishes all that it finds there.
+    With a number of its own, it does not also publish what a killed run left of the same rows.
+    """
+    return writer(rows).mode("append").option("mapreduce.job.application.attempt.id", 1 + uuid4().int % (2**31 - 1))

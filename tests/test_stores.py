@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from folkscope.operators.sentiment import CLASSES, Scorer, WordWeights
 from folkscope.plans import members, members_sql, review_feed_sql
-from folkscope.sources import change_table
+from folkscope.sources import change_table, versions
 from folkscope.sources.append_log import AppendLog
 from folkscope.sources.change_table import ChangeTable, summed
-from folkscope.sources.stores import ProfileStore, ScoreStore
+from folkscope.sources.stores import FILE_SCHEMA, ImageArchive, ProfileStore, ScoreStore
 from folkscope.sources.tables import Tables
 from tests.compare import assert_matches_sql
 from tests.frames import frame, rows_of
@@ -93,6 +93,29 @@ def test_replayed_batch_and_a_new_run_add_only_what_the_log_lacks(spark, output)
     assert rows_of(log.read()) == [(n,) for n in range(6)]
 
 
+def leave_unfinished_write(rows, folder: str) -> None:
+    """What an application leaves that is killed after a task has committed and before its job has."""
+    rows.write.parquet(f"{folder}/_temporary/0/task_202406010000_0001_m_000000")
+
+
+def test_log_ignores_what_a_killed_writer_left(spark, output):
+    log = AppendLog(spark, output.path("events"), "id bigint", ["id"])
+    leave_unfinished_write(spark.range(2), f"{log.path}/run=first/batch=0")
+    log.append(spark.range(3), "first", 0)
+    assert rows_of(log.read()) == [(0,), (1,), (2,)]
+
+
+def test_archive_ignores_what_a_killed_writer_left(spark, output):
+    archive = ImageArchive(spark, output.path("files"))
+    rows = [{"owner_id": 1, "album_id": 1, "file_name": f"{n}.jpg", "fetch_id": n, "content": b"x"} for n in (1, 2)]
+    files = frame(spark, FILE_SCHEMA, rows)
+    fetches = files.select("fetch_id", "content")
+    archive.add(files.where("fetch_id = 1").drop("content"), fetches)
+    leave_unfinished_write(files.where("fetch_id = 2"), versions.current(spark, archive.path))
+    archive.add(files.drop("content"), fetches)
+    assert rows_of(archive.read(), "file_name") == [("1.jpg",), ("2.jpg",)]
+
+
 def test_json_lines_are_loaded_and_bad_items_set_aside(spark, tmp_path, output):
     # Made-up responses; the field "extra" is not in the declared schema.
     (tmp_path / "member_pages.json").write_text(
