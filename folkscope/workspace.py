@@ -7,12 +7,14 @@ from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_FOLDER_VARIABLE = "FOLKSCOPE_LOCAL_DIR"
 
 _temporary: ContextVar[list[str]] = ContextVar("temporary_stages")
+_staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +45,23 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     path = new_folder(rows.sparkSession, "stage")
     _temporary.get([]).append(path)
     rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    table = (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    _staged[table] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that :func:`stage` returned, once nothing will read it again."""
+    _remove_stage(table.sparkSession, _staged.pop(table))
+
+
+def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The staged table that ``compute`` returns. All others that it staged on the way are removed."""
+    with temporary_stages(spark):
+        table = compute()
+        _temporary.get().remove(_staged[table])
+    _temporary.get([]).append(_staged[table])
+    return table
 
 
 @contextmanager
@@ -56,8 +74,7 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary.reset(token)
         for path in written:
-            file_system, folder = _locate(spark, path)
-            file_system.delete(folder, True)
+            _remove_stage(spark, path)
 
 
 def releases_stages(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -112,6 +129,11 @@ def read_folders(spark: SparkSession, schema: str, folders: list[str]) -> DataFr
     return rows if folders else rows.limit(0)
 
 
+def _remove_stage(spark: SparkSession, path: str) -> None:
+    file_system, folder = _locate(spark, path)
+    file_system.delete(folder, True)
+
+
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
