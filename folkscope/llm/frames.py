@@ -7,7 +7,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from folkscope.llm.texts import SLICE_BYTES, slices
 from folkscope.session import configured, ship_package
@@ -29,6 +29,11 @@ def settle(rows: DataFrame) -> DataFrame:
         return stage(rows)
 
 
+def settle_any(rows: DataFrame) -> DataFrame:
+    """:func:`settle` a caller's columns, whose names Parquet may refuse."""
+    return settle(_by_place(rows)).toDF(*rows.columns)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to an aggregate with one row per key.
 
@@ -63,8 +68,23 @@ def annotate(
     return with_fields(rows, F.arrow_udf(describe_batch, fields)(*inputs))
 
 
+def replace_text(rows: DataFrame, text: str, describe: Callable[[pa.Array], pa.StructArray], fields: str) -> DataFrame:
+    """:func:`annotate` for ``fields`` that outweigh the ``text`` and take its place. Each slice leaves at once."""
+    others, name = rows.drop(text), spare_name()
+    inputs = _by_place(rows.withColumn(name, F.col(text).cast("string")).drop(text))
+    schema = StructType([*inputs.schema[:-1], StructField(name, StructType.fromDDL(fields))])
+
+    def describe_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.columns[-1]):
+                *carried, texts = batch[part].columns
+                yield pa.record_batch([*carried, describe(texts)], schema.names)
+
+    return with_fields(map_batches(inputs, describe_slices, schema).toDF(*others.columns, name), F.col(name)).drop(name)
+
+
 def map_batches(
-    rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a ``task`` that uses this package."""
     ship_package(rows.sparkSession)
@@ -92,8 +112,7 @@ class Keyed:
             if total == distinct:
                 return cls(rows.withColumn(key, F.col(id_column).cast("long")), key)
         numbered = rows.orderBy(F.asc_nulls_last(id_column), tie_break).withColumn(key, F.monotonically_increasing_id())
-        storable = numbered.toDF(*(f"c{place}" for place in range(len(numbered.columns))))
-        return cls(settle(storable).toDF(*numbered.columns), key)
+        return cls(settle_any(numbered), key)
 
     def select(self, **columns: Column) -> DataFrame:
         """The key, as ``doc``, and some named expressions."""
@@ -104,3 +123,7 @@ class Keyed:
         name = spare_name()
         found = findings.select(F.col("doc").alias(self.key), F.struct(*findings.drop("doc").columns).alias(name))
         return add(self.rows.join(found, self.key, "left"), F.col(name)).drop(self.key, name)
+
+
+def _by_place(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))

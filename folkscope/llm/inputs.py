@@ -1,4 +1,4 @@
-"""The corpus tables, and the tokenizer that the corpus jobs use unless they are given another."""
+"""The corpus tables, and the tokenizers that the corpus jobs use unless they are given others."""
 
 import os
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from folkscope.operators.sizes import use_all_cores
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,7 +16,7 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labels(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id`` and ``quality`` (1 or 0) of the documents that somebody has judged."""
+    """``doc_id``, ``quality`` and ``toxic`` (1 or 0) of the documents that somebody has judged."""
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
@@ -24,6 +25,6 @@ def embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return use_all_cores(spark.read.parquet(f"{folder}/embeddings.parquet"))
 
 
-def tokenizer_file(path: str | None = None) -> str:
-    """``path``, or else the default tokenizer in the folder that the variable ``TOKENIZER_DIR`` names."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+def tokenizer_file(path: str | None = None, default: str = DEFAULT_TOKENIZER) -> str:
+    """``path``, or else the file ``default`` in the folder that the variable ``TOKENIZER_DIR`` names."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], default)

@@ -3,6 +3,7 @@
 import json
 import re
 import string
+from collections.abc import Iterable
 from itertools import chain, pairwise
 
 import numpy as np
@@ -25,9 +26,10 @@ class PreTokenizer:
 
     A cut falls where white space begins, and where an ASCII letter meets an ASCII digit or sign. A piece may
     still hold several of the tokenizer's own pre-tokens, which it tells apart when it encodes the piece.
+    No cut falls inside an added token, or inside one of the ``unbroken`` strings.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, unbroken: Iterable[bytes] = ()):
         added = [token["content"].encode() for token in _checked(json.loads(definition))["added_tokens"]]
         spaces, letters, signs = (
             list(characters.encode())
@@ -36,7 +38,7 @@ class PreTokenizer:
         cut_between = np.zeros((256, 256), bool)
         cut_between[np.ix_(np.setdiff1d(np.arange(256), spaces), spaces)] = True
         cut_between[np.ix_(letters, signs)] = True
-        for pair in (pair for token in added for pair in pairwise(token)):
+        for pair in {pair for token in chain(added, unbroken) for pair in pairwise(token)}:
             cut_between[pair] = False
         self._cut_between = cut_between.ravel()
         wide_spaces = (chr(point).encode() for point in range(0x80, _LAST_SPACE + 1) if chr(point).isspace())
@@ -131,6 +133,12 @@ class TokenTable:
         self._keys[:] = self.counts[:] = self.entries = self._ids_used = 0
 
 
+def spelled_bytes(entries: Iterable[str]) -> list[bytes]:
+    """The bytes that entries of a byte-level vocabulary stand for."""
+    meanings = {spelling: byte for byte, spelling in enumerate(_SPELLINGS)}
+    return [entry.translate(meanings).encode("latin-1", errors="replace") for entry in entries]
+
+
 def _checked(settings: dict) -> dict:
     splitter = settings.get("pre_tokenizer") or {}
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)

@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folkscope.llm import inputs
+from folkscope.llm.alignment import count_links, score_alignments
+from folkscope.llm.exact_copies import ascii_lower, exact_duplicate_groups
+from folkscope.llm.filter_audit import audit_filters, mark_later_copies
+from folkscope.llm.frames import settle
 from folkscope.llm.language import LanguageModel, identify_languages
 from folkscope.llm.minhash import near_duplicate_groups
 from folkscope.llm.mixing import mix_sources, repetition_rates
@@ -14,6 +18,7 @@ from folkscope.llm.pii_examples import annotated_examples
 from folkscope.llm.quality import QualityModel, judge_quality
 from folkscope.llm.substrings import remove_repeated_passages
 from folkscope.llm.suffixes import remove_repeated_bytes
+from folkscope.llm.tokenizer_pair import TokenizerPair
 from folkscope.llm.tokens import TokenLookup, count_tokens
 
 CONTEXT_TOKENS = 1024
@@ -101,3 +106,54 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None
     return pack_documents(docs, lookup, BestFit(CONTEXT_TOKENS)).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source in each of their orders, with the good and toxic documents lost.
+
+    A document fails A with under 50 words, B if under 65% of them are distinct, C with over 5% capitals A to Z, D with
+    one of ``#$%&*|``, and E if a smaller id has the same text. A null text is empty.
+    """
+    text, words = F.coalesce("text", F.lit("")), F.col("words")
+    split = F.array_remove(F.split(text, r"[\x20\x09-\x0D]"), "")
+    judged = inputs.documents(spark, folder).select("doc_id", "source", "text", split.alias("words"))
+    judged = judged.select(
+        "doc_id",
+        "source",
+        (F.size(words) < 50).alias("A"),
+        (100 * F.size(F.array_distinct(words)).cast("long") < 65 * F.size(words).cast("long")).alias("B"),
+        (100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 5 * F.length(text).cast("long")).alias("C"),
+        text.rlike("[#$%&*|]").alias("D"),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+    )
+    verdicts = (F.bool_or(F.col(label) == 1).alias(label) for label in ("quality", "toxic"))
+    labels = inputs.labels(spark, folder).groupBy("doc_id").agg(*verdicts)
+    marked = mark_later_copies(settle(judged), "digest").withColumnRenamed("later_copy", "E")
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    failures = {name: F.col(name) for name in "ABCDE"}
+    report = audit_filters(marked.join(labels, "doc_id", "left"), failures, part="source", losses=losses, separator="")
+    counts = "kept", "removed", "redundant", "unique_fails", *losses, "shapley"
+    return report.select("part", "filter_order", "step", *counts, "filter")
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts that are equal but for the case of A to Z. The largest id of each stays."""
+    digest = F.sha2(ascii_lower(F.coalesce("text", F.lit("")).cast("binary")), 256)
+    docs = inputs.documents(spark, folder).select("doc_id", "text", digest.alias("text_sha256"))
+    groups = exact_duplicate_groups(docs, ignore_ascii_case=True, keep_largest_id=True)
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def token_alignment(
+    spark: SparkSession, folder: str, tokenizer: str | None = None, piece_model: str | None = None
+) -> DataFrame:
+    """How every document's tokens of two tokenizers line up, how usual its links are, and a digest of its groups."""
+    docs = inputs.documents(spark, folder).select("doc_id", "text")
+    files = inputs.tokenizer_file(tokenizer), inputs.tokenizer_file(piece_model, inputs.DEFAULT_PIECE_MODEL)
+    pair = TokenizerPair.load(*files)
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    scored = score_alignments(docs, pair, count_links(docs, pair), keep=digest)
+    return scored.withColumnRenamed("groups", "groups_sha256")
