@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from folkscope.functions import urls
 from folkscope.functions.numeric import percent
 from folkscope.operators import responses
+from folkscope.operators.bloom import likely_matches
 from folkscope.operators.ranking import latest
 from folkscope.operators.responses import ALBUM, API_PAGE_SIZE
-from folkscope.operators.sizes import is_small_table
 from folkscope.operators.skew import HotKeys, key_loads, skew_join
 
 PHOTO = [*ALBUM, "pos"]
@@ -72,14 +72,14 @@ def files_to_store(fetched_manifest: DataFrame) -> DataFrame:
 
 
 def with_content(files: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add the ``content`` of each file's ``fetch_id``.
+    """Add the ``content`` of each ``fetch_id`` of the staged ``files``.
 
-    Which download becomes which file was settled on narrow rows, so the images are shuffled just once.
-    Only an image that very many files share, such as a placeholder, is copied to several tasks.
+    Which download becomes which file was settled on narrow rows, and a Bloom filter of those downloads leaves the
+    rest of the log where it lies. So only the images wanted are shuffled, and just once. An image that very many
+    files share, such as a placeholder, is copied to several tasks.
     """
-    if is_small_table(files):
-        fetches = fetches.join(files, "fetch_id", "left_semi")
-    images = fetches.select("fetch_id", "content").dropna().dropDuplicates(["fetch_id"])
+    wanted = likely_matches(fetches.select("fetch_id", "content").dropna(), files.select("fetch_id"))
+    images = wanted.dropDuplicates(["fetch_id"])
     popular = HotKeys(key_loads(files, ["fetch_id"]))
     if popular.loads is None:
         return images.hint("merge").join(files, "fetch_id")

@@ -9,8 +9,8 @@ from folkscope.operators.photos import PHOTO, SINGLE_ALBUM, WHOLE_OWNER, Flow
 from folkscope.operators.responses import ALBUM
 from folkscope.session import concurrently
 from folkscope.sources import image_files
+from folkscope.sources.image_archive import ImageArchive
 from folkscope.sources.output import Output
-from folkscope.sources.stores import ImageArchive
 from folkscope.sources.tables import Tables
 from folkscope.workspace import releases_stages, stage
 

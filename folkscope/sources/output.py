@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folkscope.session import concurrently
 from folkscope.sources import versions
+from folkscope.sources.catalogue import Catalogue
 from folkscope.workspace import new_folder
 
 
@@ -31,7 +32,10 @@ class Output:
         return versions.upcoming(self.spark, self.path(name))
 
     def read(self, name: str, file_format: str = "parquet") -> DataFrame:
-        """The current version of a dataset."""
+        """The current version of a dataset or, if it has a catalogue, the files listed there."""
+        catalogue = Catalogue(self.spark, self.path(name))
+        if (edition := catalogue.current()).number:
+            return catalogue.read(edition.schema, edition.files)
         return self.spark.read.load(versions.current(self.spark, self.path(name)), file_format)
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:

@@ -1,25 +1,19 @@
-"""The stored tables that batches of new responses keep current: profiles, review scores and images."""
+"""The stored tables that batches of new responses keep current: profiles and review scores."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folkscope.operators import photos, profiles, responses
+from folkscope.operators import profiles, responses
 from folkscope.operators.ranking import latest
 from folkscope.operators.sentiment import Scorer
-from folkscope.sources import versions
 from folkscope.sources.change_table import ChangeTable
-from folkscope.workspace import read_folders, stage
 
 SCORE_SCHEMA = (
     "review_id bigint, revision int, film_id bigint, mark int, "
     "positive double, neutral double, negative double, result int"
 )
-FILE_SCHEMA = (
-    "owner_id bigint, album_id bigint, file_name string, path string, url string, fetch_id bigint, "
-    "bytes bigint, content binary"
-)
 
 
 class ProfileStore:
@@ -55,31 +49,3 @@ class ScoreStore:
     def read(self) -> DataFrame:
         """``review_id, revision, film_id, mark, positive, neutral, negative, result``."""
         return self.table.read()
-
-
-class ImageArchive:
-    """Image bytes by owner, album and file name. The current version is a Parquet folder with one row per file.
-
-    A run stores only the files that are new or have another download, so repeating it, or an interrupted one,
-    stores nothing twice. New files are added to the current version. Only replacing a file takes a new version.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def add(self, files: DataFrame, fetches: DataFrame) -> None:
-        """Store the rows of :func:`folkscope.operators.photos.files_to_store` with their bytes."""
-        current = versions.complete(self.spark, self.path)[-1:]
-        stored = read_folders(self.spark, FILE_SCHEMA, current)
-        missing = stage(files.join(stored, [*photos.FILE, "fetch_id"], "left_anti"))
-        rows = photos.with_content(missing, fetches).select(*stored.columns).sortWithinPartitions(*photos.FILE)
-        if not current or not stored.join(missing, photos.FILE, "left_semi").isEmpty():
-            whole = stored.join(missing, photos.FILE, "left_anti").unionByName(rows)
-            versions.writer(whole).parquet(versions.following(self.path, current))
-        elif not missing.isEmpty():
-            versions.appender(rows).parquet(*current)
-
-    def read(self) -> DataFrame:
-        """One row per file."""
-        return read_folders(self.spark, FILE_SCHEMA, versions.complete(self.spark, self.path)[-1:])

@@ -111,6 +111,29 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(glob) or [])
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The files that match a glob, with their bytes."""
+    file_system, glob = _locate(spark, pattern)
+    return {match.getPath().toString(): match.getLen() for match in file_system.globStatus(glob) or [] if match.isFile()}
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, file = _locate(spark, path)
+    with closing(file_system.open(file)) as content:
+        return bytes(content.readAllBytes())
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small file that readers find whole or not at all. It must not exist yet."""
+    file_system, file = _locate(spark, path)
+    _, draft = _locate(spark, f"{posixpath.dirname(path)}/.{uuid4().hex}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(content)
+    if file_system.exists(file) or not file_system.rename(draft, file):
+        raise FileExistsError(path)
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files under ``path``."""
     file_system, folder = _locate(spark, path)

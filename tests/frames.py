@@ -1,6 +1,7 @@
 """Small DataFrames from Python rows, and back."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,3 +45,24 @@ def largest_share(result: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable) -> int:
+    """How many bytes the tasks of ``action`` write for a shuffle, by the local executor's own counter."""
+    source = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    written = source.metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
+    action()
+    return written.getCount() - before
+
+
+def job_count(spark: SparkSession, action: Callable) -> int:
+    """How many jobs ``action`` starts."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

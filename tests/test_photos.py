@@ -9,8 +9,9 @@ from folkscope.operators import crawl, photos
 from folkscope.plans import crawl as crawl_jobs
 from folkscope.plans import photos as photo_jobs
 from folkscope.plans import photos_sql
-from folkscope.sources import image_files, versions
-from folkscope.sources.stores import FILE_SCHEMA, ImageArchive
+from folkscope.sources import image_files
+from folkscope.sources.catalogue import Catalogue
+from folkscope.sources.image_archive import FILE_SCHEMA, ImageArchive
 from folkscope.sources.tables import Tables
 from tests.compare import run_sql
 from tests.frames import frame, plan_of, rows_of
@@ -66,7 +67,7 @@ def test_archive_keeps_earlier_files_and_takes_newer_downloads(spark, as_if_larg
         rows = [{"owner_id": 1, "album_id": 1, "file_name": name, "fetch_id": fetch} for name, fetch in files.items()]
         archive.add(frame(spark, FILE_SCHEMA, rows).drop("content"), fetches)
     assert rows_of(output.read("files").groupBy("content").count()) == [(b"blank", 29), (b"real", 2)]
-    assert len(versions.complete(spark, archive.path)) == 2
+    assert Catalogue(spark, archive.path).current().number == 3
     assert "Exchange" not in plan_of(archive.read())
 
 

@@ -11,7 +11,8 @@ from folkscope.plans import members, members_sql, review_feed_sql
 from folkscope.sources import change_table, versions
 from folkscope.sources.append_log import AppendLog
 from folkscope.sources.change_table import ChangeTable, summed
-from folkscope.sources.stores import FILE_SCHEMA, ImageArchive, ProfileStore, ScoreStore
+from folkscope.sources.image_archive import FILE_SCHEMA, ImageArchive
+from folkscope.sources.stores import ProfileStore, ScoreStore
 from folkscope.sources.tables import Tables
 from tests.compare import assert_matches_sql
 from tests.frames import frame, rows_of
