@@ -1,38 +1,108 @@
 """A Parquet table to which a stream adds each batch once."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from folkscope.sources import versions
+from folkscope.sources.catalogue import Catalogue, Edition
 from folkscope.workspace import find_paths, read_folders
 
+_ALL_BATCHES = "run=*/batch=*"
+
 
 @dataclass(frozen=True)
 class AppendLog:
-    """Rows identified by ``key``, in one partition per ``run`` of a stream and ``batch`` of that run."""
+    """Rows identified by ``key``, in one folder per ``run`` of a stream and ``batch`` of that run.
+
+    The folders are for whoever follows the log as it grows. For those who read all of it, small files are merged as
+    they pile up, and a catalogue lists what counts, so the files to open do not grow with the number of batches.
+    A log that is only ever followed need not be ``compacted``.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    compacted: bool = True
 
     def read(self) -> DataFrame:
-        """All rows."""
-        return read_folders(self.spark, self.schema, find_paths(self.spark, self.path))
+        """All rows of the batches that are complete."""
+        edition = self._catalogue.current()
+        return self._catalogue.read(self.schema, edition.files if edition.number else self._catalogue.find(_ALL_BATCHES))
 
     def stream(self) -> DataFrame:
         """The rows as a stream, for a next step to follow."""
         return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/run=*", recursiveFileLookup=True)
 
+    def recovered(self) -> DataFrame:
+        """For the writer: all rows, also those of a batch that was stopped after its followers could see them."""
+        self._list_new(_ALL_BATCHES)
+        return self.read()
+
     def append(self, rows: DataFrame, run: str, batch: int) -> None:
-        """Add a batch of rows that are new to their ``run``, which lasts as long as the stream's checkpoint.
+        """Add a batch of a ``run``, which lasts as long as the stream's checkpoint.
 
-        Normally nothing is read. A batch that is replayed after a stop skips what it had already written,
-        and a run that began without its checkpoint skips what the runs before it wrote.
+        A run's first batch skips what the runs before it wrote. Its later ones must hold only rows that are new to
+        the log, and read nothing unless they are replayed after a stop, when they skip what they had already written.
         """
-        folder = f"{self.path}/run={run}/batch={batch}"
-        other_runs = [path for path in find_paths(self.spark, f"{self.path}/run=*") if not path.endswith(f"={run}")]
-        written = read_folders(self.spark, self.schema, other_runs + find_paths(self.spark, folder))
-        versions.appender(rows.join(written, list(self.key), "left_anti").to(written.schema)).parquet(folder)
+        edition, folder = self._catalogue.current(), f"run={run}/batch={batch}"
+        if batch and edition.note.get("writer") not in (None, run):
+            raise RuntimeError(f"Another run has written to {self.path} since this checkpoint; start from a new one.")
+        own = read_folders(self.spark, self.schema, find_paths(self.spark, f"{self.path}/{folder}"))
+        written = own if batch else self.recovered()
+        new = rows.join(written, list(self.key), "left_anti").to(written.schema)
+        versions.appender(new).parquet(f"{self.path}/{folder}")
+        if self.compacted:
+            self._merge_light_files()
+            self._list_new(folder if edition.number else _ALL_BATCHES, run)
+
+    def superseded(self) -> list[str]:
+        """The files whose rows were merged into others. A retention job may remove them once followers are past."""
+        edition = self._catalogue.current()
+        reached = edition.note.get("reached", {})
+        earlier = (name for name in self._catalogue.find(_ALL_BATCHES) if _batch(name) < _reached(reached, name)[0])
+        return sorted(f"{self.path}/{name}" for name in {*earlier, *self._catalogue.find("_parts/*")} - {*edition.files})
+
+    @property
+    def _catalogue(self) -> Catalogue:
+        return Catalogue(self.spark, self.path)
+
+    def _list_new(self, folders: str, writer: str | None = None) -> None:
+        """Publish the files in ``folders`` that no edition has had. It notes each run's last batch and its files."""
+        edition, added = self._catalogue.current(), {}
+        reached = dict(edition.note.get("reached", {}))
+        found = self._catalogue.find(folders) if self.compacted else {}
+        for name in sorted(found, key=_batch):
+            if _batch(name) > _reached(reached, name)[0]:
+                reached[_run(name)] = _batch(name), {}
+            last, listed = reached[_run(name)]
+            if _batch(name) == last and name not in listed:
+                added[name] = listed[name] = found[name]
+        if added or writer:
+            self._catalogue.publish(edition, self.schema, added, reached=reached, writer=writer or _writer(edition))
+
+    def _merge_light_files(self) -> None:
+        edition, folder = self._catalogue.current(), self._catalogue.new_folder()
+        if light := edition.crowded():
+            rows = self._catalogue.read(self.schema, light)
+            rows.coalesce(edition.fills(light)).write.parquet(f"{self.path}/{folder}")
+            self._catalogue.publish(edition, self.schema, self._catalogue.find(folder), light, **edition.note)
+
+
+def _writer(edition: Edition) -> str | None:
+    return edition.note.get("writer")
+
+
+def _run(name: str) -> str:
+    return name.partition("/")[0]
+
+
+def _batch(name: str) -> int:
+    return int(re.search(r"/batch=(\d+)/", name)[1])
+
+
+def _reached(reached: dict, name: str) -> tuple[int, dict]:
+    return reached.get(_run(name), (-1, {}))

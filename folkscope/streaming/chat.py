@@ -35,8 +35,8 @@ class MessageIngest(StreamJob):
         self.messages = AppendLog(self.spark, output.path("messages"), TEXT_MESSAGE, MESSAGE)
 
     def steps(self, source: DataFrame, handover: str) -> Iterator[Step]:
-        new = messages.text_messages(source).dropDuplicates(MESSAGE)
-        yield Step("messages", new, lambda batch: batch.append(self.messages, batch.rows))
+        texts = messages.text_messages(source)
+        yield Step("messages", texts, lambda batch: batch.append(self.messages, batch.rows), once_in=[self.messages])
 
     def result(self) -> DataFrame:
         return self.messages.read()
@@ -52,7 +52,7 @@ class ReplyOutbox(StreamJob):
         self.router = router
 
     def steps(self, source: DataFrame, handover: str) -> Iterator[Step]:
-        yield Step("replies", messages.text_messages(source).dropDuplicates(MESSAGE), self._answer)
+        yield Step("replies", messages.text_messages(source), self._answer, once_in=[self.outbox, self.unaddressed])
 
     def result(self) -> DataFrame:
         return self.outbox.read().drop("sent_at")

@@ -4,17 +4,19 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from folkscope.session import configured, fixed_partitions
+from folkscope.sources import versions
 from folkscope.sources.append_log import AppendLog
 from folkscope.sources.change_table import ChangeTable
 from folkscope.sources.output import Output
 from folkscope.sources.tables import CORRUPT_LINE
-from folkscope.workspace import stage, temporary_stages
+from folkscope.workspace import find_paths, stage, temporary_stages
 
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,16 +46,20 @@ class Batch:
 
 @dataclass(frozen=True)
 class Step:
-    """One streaming query: its ``rows``, their output ``mode``, and what to do with each batch of them."""
+    """One streaming query: its ``rows``, their output ``mode``, and what to do with each batch of them.
+
+    A step that fills the logs ``once_in``, which share their key, gets each key just once, even over several runs.
+    """
 
     name: str
     rows: DataFrame
     apply: Callable[[Batch], None]
     mode: str = "append"
+    once_in: Sequence[AppendLog] = ()
 
 
 class StreamJob(ABC):
-    """A job of one or more steps. Lines of its source that cannot be parsed are set aside in ``corrupt_lines``."""
+    """A job of one or more steps. Each line of its source that cannot be parsed is kept in ``corrupt_lines``."""
 
     def __init__(self, output: Output):
         self.output = output
@@ -95,7 +101,7 @@ class StreamJob(ABC):
         if CORRUPT_LINE in source.columns:
             log = AppendLog(self.spark, self.output.path("corrupt_lines"), f"{CORRUPT_LINE} string", [CORRUPT_LINE])
             corrupt = F.col(CORRUPT_LINE).isNotNull()
-            yield Step("corrupt_lines", source.where(corrupt), lambda batch: batch.append(log, batch.rows))
+            yield Step("set_aside", source.where(corrupt), lambda batch: batch.append(log, batch.rows), once_in=[log])
             source = source.where(~corrupt).drop(CORRUPT_LINE)
         yield from self.steps(source, handover)
 
@@ -107,10 +113,28 @@ class StreamJob(ABC):
                 step.apply(Batch(stage(rows, self.spark), run, number))
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = step.rows.writeStream.outputMode(step.mode).foreachBatch(apply)
+        rows = self._first_arrivals(step.rows, step.once_in, checkpoint) if step.once_in else step.rows
+        writer = rows.writeStream.outputMode(step.mode).foreachBatch(apply)
         with configured(self.spark, STATE_STORE | {"spark.sql.shuffle.partitions": fixed_partitions(self.spark)}):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
+    def _first_arrivals(self, rows: DataFrame, logs: Sequence[AppendLog], checkpoint: str) -> DataFrame:
+        """Drop the rows whose key the state holds. A new checkpoint's state is seeded with the keys in the ``logs``.
+
+        Those keys are saved in the checkpoint and read as a second source, which the first batch takes whole. Within
+        that batch a row may still get ahead of its seed, so it alone is also checked against the logs.
+        """
+        key, seeds = list(logs[0].key), f"{checkpoint}/seeds"
+        is_new = not find_paths(self.spark, f"{checkpoint}/offsets") and not versions.complete(self.spark, seeds)
+        if is_new and any(find_paths(self.spark, log.path) for log in logs):
+            stored = reduce(DataFrame.union, (log.recovered().select(*key) for log in logs))
+            versions.writer(stored).parquet(versions.upcoming(self.spark, seeds))
+        if not versions.complete(self.spark, seeds):
+            return rows.dropDuplicates(key)
+        known = self.spark.readStream.schema(rows.select(*key).schema).parquet(versions.current(self.spark, seeds))
+        both = rows.unionByName(known.withColumn("_seed", F.lit(True)), allowMissingColumns=True)
+        return both.dropDuplicates(key).where(F.col("_seed").isNull()).drop("_seed")
+
 
 def with_history(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """In update mode: each key that a batch touches, with its rows ``before`` the batch and ``after`` it, as lists.

@@ -1,5 +1,6 @@
 """Following the sizes of communities and their overlaps while member pages land."""
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -14,7 +15,7 @@ from folkscope.session import ship_package
 from folkscope.sources.append_log import AppendLog
 from folkscope.sources.change_table import ChangeTable, summed
 from folkscope.sources.output import Output
-from folkscope.streaming.job import Batch, Step, StreamJob, with_history
+from folkscope.streaming.job import Batch, Step, StreamJob
 from folkscope.workspace import stage
 
 PAGE_KEY = ["group_id", "page_offset"]
@@ -22,6 +23,8 @@ MEMBER_KEY = ["group_id", "id"]
 
 CURRENT_PAGE = "fetch_id bigint, ids array<bigint>"
 MOVE = "group_id string, id bigint, pages bigint"
+MEMBERSHIPS = "groups array<string>, pages array<bigint>"
+MOVED_PERSON = "id bigint, before array<string>, after array<string>"
 SIZES = "request_id bigint, a_people bigint, b_people bigint, shared bigint"
 
 
@@ -29,8 +32,9 @@ class OverlapSizes(StreamJob):
     """Keeps ``a_people``, ``b_people`` and ``shared`` of a fixed table of requests in ``overlap_sizes``.
 
     A page fetched again replaces its earlier version, so people leave as well as join. The first step turns
-    pages into such moves. Every size is a sum over people, so the second recounts only those who moved, before
-    and after, and only for the requests that name a community in which somebody moved.
+    pages into such moves, and the second keeps each person's net memberships, in which moves cancel. Every size is a
+    sum over people, so it recounts only those who moved, before and after, and only for the requests that name
+    a community in which somebody moved.
     """
 
     def __init__(self, output: Output, requests: DataFrame):
@@ -46,9 +50,11 @@ class OverlapSizes(StreamJob):
         named = stage(overlap.named_communities(self.requests).distinct())
         by_page = pages.join(named, "group_id", "left_semi").groupBy(*PAGE_KEY)
         moves = by_page.applyInPandasWithState(_turn_page, MOVE, CURRENT_PAGE, "append", GroupStateTimeout.NoTimeout)
-        log = AppendLog(self.spark, handover, MOVE, MEMBER_KEY)
+        log = AppendLog(self.spark, handover, MOVE, MEMBER_KEY, compacted=False)
         yield Step("moves", moves, lambda batch: batch.append(log, summed(MEMBER_KEY)(batch.rows)))
-        yield Step("sizes", with_history(log.stream(), ["id"]), self._recount, "update")
+        by_person = log.stream().groupBy("id")
+        moved = by_person.applyInPandasWithState(_move, MOVED_PERSON, MEMBERSHIPS, "append", GroupStateTimeout.NoTimeout)
+        yield Step("memberships", moved, self._recount)
 
     def result(self) -> DataFrame:
         return self.requests.drop(*PAIR).join(self.sizes.read(), "request_id", "left").fillna(0)
@@ -56,10 +62,10 @@ class OverlapSizes(StreamJob):
     def _recount(self, batch: Batch) -> None:
         """Count each moved person twice, as they are now with sign 1 and as they were with sign -1."""
         now, then = (
-            batch.rows.select(F.struct("id", F.lit(sign).alias("sign")).alias("id"), F.inline(moment))
+            batch.rows.select(F.struct("id", F.lit(sign).alias("sign")).alias("id"), F.explode(moment))
             for moment, sign in (("after", 1), ("before", -1))
         )
-        signed = stage(summed(MEMBER_KEY)(now.union(then)).where(F.col("pages") > 0).drop("pages"))
+        signed = stage(now.union(then).toDF("id", "group_id"))
         net = signed.groupBy("group_id", "id.id").agg(F.sum("id.sign").alias("change")).where(F.col("change") != 0)
         changed = stage(net.groupBy("group_id").agg(F.sum("change").alias("people")))
 
@@ -86,3 +92,18 @@ def _turn_page(page: tuple[str, int], fetches: Iterator[pd.DataFrame], state: Gr
     for people, sign in ((after - before, 1), (before - after, -1)):
         if people:
             yield pd.DataFrame({"group_id": page[0], "id": sorted(people), "pages": sign})
+
+
+def _move(person: tuple[int], moves: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep on how many pages of each community a person is, and nothing once they have left all."""
+    pages = Counter(dict(zip(*state.get)) if state.exists else {})
+    before = sorted(+pages)
+    for some in moves:
+        for group, change in zip(some["group_id"].tolist(), some["pages"].tolist()):
+            pages[group] += change
+    if net := {group: count for group, count in pages.items() if count}:
+        state.update((list(net), list(net.values())))
+    else:
+        state.remove()
+    if (after := sorted(+pages)) != before:
+        yield pd.DataFrame({"id": person, "before": [before], "after": [after]})

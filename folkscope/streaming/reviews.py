@@ -31,7 +31,7 @@ class FilmSentiment(StreamJob):
         self.scorer = scorer
 
     def steps(self, source: DataFrame, handover: str) -> Iterator[Step]:
-        labelled = AppendLog(self.spark, handover, LABELLED, VERSION)
+        labelled = AppendLog(self.spark, handover, LABELLED, VERSION, compacted=False)
         new = source.select(*VERSION, "film_id", "text").dropDuplicates(VERSION)
         yield Step("labels", new, lambda batch: batch.append(labelled, self.scorer.reviews(batch.rows, VERSION)))
         yield Step("counts", with_history(labelled.stream(), ["review_id"]), self._count, "update")
