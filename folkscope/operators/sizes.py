@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -13,7 +13,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def has_small_inputs(rows: DataFrame) -> bool:
     """Whether every table that ``rows`` are made from lies within the session's broadcast threshold."""
-    return input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
 def is_small_table(rows: DataFrame) -> bool:
@@ -26,17 +26,22 @@ def guard_expanded(side: DataFrame) -> DataFrame:
     return side.hint("merge") if _has_step(side, "Generate") else side
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that one task reads, if the file can be split."""
+    return _settings(spark).filesMaxPartitionBytes()
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a table that is stored in too few pieces to keep the cores busy. A large one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = input_bytes(scan) / _settings(scan).filesMaxPartitionBytes()
+    splits = input_bytes(scan) / split_bytes(scan.sparkSession)
     return scan.repartition(cores) if splits < cores / 2 else scan
 
 
 def task_count(rows: DataFrame, input_bytes_each: int) -> int:
     """How many tasks ``rows`` deserve: at least one per core, and at most the session's shuffle partitions."""
     wanted = max(input_bytes(rows) // input_bytes_each, rows.sparkSession.sparkContext.defaultParallelism)
-    return min(wanted, _settings(rows).numShufflePartitions())
+    return min(wanted, _settings(rows.sparkSession).numShufflePartitions())
 
 
 def _plan(rows: DataFrame):
@@ -47,5 +52,5 @@ def _has_step(rows: DataFrame, names: str) -> bool:
     return bool(re.search(rf"^[ :+-]*(?:{names})\b", _plan(rows).toString(), re.MULTILINE))
 
 
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+def _settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().conf()

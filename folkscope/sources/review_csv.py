@@ -5,14 +5,20 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folkscope.operators.sizes import split_bytes
 from folkscope.sources import versions
+from folkscope.sources.split_csv import read_split_csv
+from folkscope.workspace import file_sizes
 
 SCORED_REVIEWS = (
     "film_id bigint, page int, pos int, film string, title string, text string, mark int, "
     "positive double, neutral double, negative double, result int"
 )
-# The layout without ids, less its last column, ``result``. Whole numbers may be written like 1.0.
-PLAIN_REVIEWS = "film string, title string, text string, mark double, positive double, neutral double, negative double"
+# The layout without ids. Whole numbers may be written like 1.0.
+PLAIN_REVIEWS = (
+    "film string, title string, text string, mark double, "
+    "positive double, neutral double, negative double, result double"
+)
 EXPORTED_REVIEWS = "review_id bigint, film string, title string, text string, mark int"
 
 # RFC 4180 quoting. Left to itself, the parser rewrites line breaks inside fields and takes NUL for an escape.
@@ -26,7 +32,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A file with line breaks inside fields cannot be split between tasks, so files are kept short.
+# Splitting a file with line breaks inside its fields takes a second pass, so files are kept short.
 ROWS_PER_FILE = 100_000
 
 
@@ -38,21 +44,21 @@ def write_reviews(reviews: DataFrame, path: str) -> None:
 def read_reviews(spark: SparkSession, path: str, schema: str = SCORED_REVIEWS) -> DataFrame:
     """Load saved reviews, and fail on a header or a row that does not fit ``schema``.
 
+    Files that each fit a task are read in one pass, and larger ones by :func:`read_split_csv`, with the same rows.
     An empty field is null and ``""`` is the empty string. Spark tells them apart only when null is
     given a spelling of its own, so it gets one that no text has.
     """
+    path = versions.current(spark, path)
+    if any(size > split_bytes(spark) for glob in (path, f"{path}/*") for size in file_sizes(spark, glob).values()):
+        return read_split_csv(spark, path, schema)
     options = {**DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": uuid4().hex}
-    return spark.read.schema(schema).options(**options).csv(versions.current(spark, path))
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def read_plain_reviews(spark: SparkSession, path: str) -> DataFrame:
     """Load ``film, title, text, mark, positive, neutral, negative, result`` as pandas saves them on any system.
 
-    An empty text is ``''`` and an empty number null. Where records end in CR LF, the CR is read as part of the
-    last field and trimmed there, because letting the parser handle it would also rewrite line breaks in the texts.
+    That is one file however many the reviews, so it is read in splits. An empty text is ``''``, an empty number null.
     """
-    header = spark.read.text(versions.current(spark, path), lineSep="\n").first()
-    last = "result\r" if header and header.value.endswith("\r") else "result"
-    rows = read_reviews(spark, path, f"{PLAIN_REVIEWS}, `{last}` string").withColumnRenamed(last, "result").fillna("")
-    result = F.nullif(F.btrim("result", F.lit("\r")), F.lit("")).cast("double")
-    return rows.withColumns({"mark": F.col("mark").cast("int"), "result": result.cast("int")})
+    rows = read_split_csv(spark, versions.current(spark, path), PLAIN_REVIEWS).fillna("")
+    return rows.withColumns({name: F.col(name).cast("int") for name in ("mark", "result")})
