@@ -1,10 +1,12 @@
 """A pretrained transformer classifier as a sentence model. Needs ``onnxruntime`` and ``tokenizers``."""
 
+import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +17,22 @@ from folkscope.session import ship_package
 from folkscope.workspace import ship_file
 
 TEXT_BYTES_PER_TASK = 2**20
+MODELS_PER_WORKER = 2
 # The usual input names of an exported classifier, with the field of a tokenizer's encoding that fills each.
 MODEL_INPUTS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+INPUT_TYPES = {"tensor(int64)": np.int64, "tensor(int32)": np.int32, "tensor(float)": np.float32, "tensor(bool)": bool}
 
 
 @dataclass(frozen=True)
 class OnnxClassifier:
     """An ONNX model whose first output is three logits, with its ``tokenizer.json``.
 
-    Spark copies both files to every executor once for each content. ``partitions`` sets how finely
-    the sentences are spread, since inference costs far more per byte than the steps before it.
+    A sentence is cut to ``max_tokens`` of the model's own tokens, special ones included, and its score does not depend
+    on the sentences that it is run with. ``with_pieces`` also gives those tokens as ``pieces``, and ``truncated``.
+
+    Spark copies both files to every executor once for each content, and a Python worker loads them once.
+    ``partitions`` sets how finely the sentences are spread, since inference costs far more per byte than the steps
+    before it.
     """
 
     model_path: str
@@ -33,47 +41,81 @@ class OnnxClassifier:
     batch_size: int = 64
     partitions: int | None = None
     providers: Sequence[str] = ("CUDAExecutionProvider", "CPUExecutionProvider")
+    with_pieces: bool = False
 
     def logits(self, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Run the model over Arrow batches of sentences, loading it once per task."""
+        """Run the model over Arrow batches of sentences."""
         spark = sentences.sparkSession
         ship_package(spark)
         shipped = [ship_file(spark, path) for path in (self.model_path, self.tokenizer_path)]
+        fields = "tokens int, logits array<double>" + ", pieces array<string>, truncated boolean" * self.with_pieces
 
-        @F.pandas_udf("tokens int, logits array<double>")
-        def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            tokenizer, session = self._load(*map(SparkFiles.get, shipped))
-            for batch in batches:
-                yield self._classify(tokenizer, session, batch.fillna("").tolist())
+        @F.arrow_udf(fields)
+        def classify(batch: pa.Array) -> pa.Array:
+            settings = self.max_tokens, tuple(self.providers), TaskContext.get().cpus()
+            model = loaded_model(*map(SparkFiles.get, shipped), *settings)
+            return model.classify(batch.fill_null("").to_pylist(), self.batch_size, self.with_pieces)
 
         partitions = self.partitions or task_count(sentences, TEXT_BYTES_PER_TASK)
         scored = sentences.repartition(partitions, *keys).select(*keys, classify("sentence").alias("scored"))
         return scored.select(*keys, "scored.*")
 
-    def _load(self, model: str, tokenizer_file: str):
+
+class LoadedModel:
+    """A tokenizer and an inference session in a Python worker, which together use ``threads`` cores."""
+
+    def __init__(self, model_file: str, tokenizer_file: str, max_tokens: int, providers: Sequence[str], threads: int):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.enable_truncation(self.max_tokens)
-        tokenizer.no_padding()
+        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._padding = {"input_ids": (self._tokenizer.padding or {}).get("pad_id", 0)}
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._room = max_tokens - self._tokenizer.num_special_tokens_to_add(False)
         options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = TaskContext.get().cpus()
-        providers = [name for name in self.providers if name in onnxruntime.get_available_providers()]
-        return tokenizer, onnxruntime.InferenceSession(model, options, providers=providers)
-
-    def _classify(self, tokenizer, session, sentences: list[str]) -> pd.DataFrame:
-        """Sentences of similar length are run together, so little time goes into padding."""
-        encodings = [tokenizer.encode(sentence) for sentence in sentences]
-        lengths = np.array([len(encoding) for encoding in encodings], dtype=np.int32)
-        shortest_first = np.argsort(lengths, kind="stable")
-        inputs = [expected.name for expected in session.get_inputs()]
+        options.intra_op_num_threads = threads
+        available = [name for name in providers if name in onnxruntime.get_available_providers()]
+        self._session = onnxruntime.InferenceSession(model_file, options, providers=available)
+        self._inputs = {expected.name: INPUT_TYPES[expected.type] for expected in self._session.get_inputs()}
+
+    def classify(self, sentences: list[str], batch_size: int, with_pieces: bool) -> pa.StructArray:
+        """The fields that :meth:`OnnxClassifier.logits` adds for these sentences."""
+        encodings = self._tokenizer.encode_batch(sentences, add_special_tokens=False)
+        truncated = [len(encoding) > self._room for encoding in encodings]
+        encodings = [self._framed(encoding) for encoding in encodings]
+        lengths = np.array([len(encoding) for encoding in encodings], np.int32)
         logits = np.empty((len(encodings), len(CLASSES)))
-        for start in range(0, len(encodings), self.batch_size):
-            rows = shortest_first[start : start + self.batch_size]
-            feed = {name: np.zeros((len(rows), max(lengths[rows[-1]], 1)), np.int64) for name in inputs}
-            for name, padded in feed.items():
-                for line, row in enumerate(rows):
-                    padded[line, : lengths[row]] = getattr(encodings[row], MODEL_INPUTS[name])
-            logits[rows] = session.run(None, feed)[0].reshape(len(rows), len(CLASSES))
-        return pd.DataFrame({"tokens": lengths, "logits": list(logits)})
+        for rows in self._batches(lengths, batch_size):
+            logits[rows] = self._run([encodings[row] for row in rows])
+        columns = {"tokens": lengths, "logits": pa.array(logits.tolist(), pa.list_(pa.float64()))}
+        if with_pieces:
+            pieces = pa.array([encoding.tokens for encoding in encodings], pa.list_(pa.string()))
+            columns |= {"pieces": pieces, "truncated": truncated}
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    def _framed(self, encoding):
+        encoding.truncate(self._room)
+        return self._tokenizer.post_process(encoding)
+
+    def _batches(self, lengths: np.ndarray, batch_size: int) -> Iterator[np.ndarray]:
+        """Rows of similar length, so that little is padded; of equal length for a model that cannot mask padding."""
+        order = np.argsort(lengths, kind="stable")
+        borders = [] if "attention_mask" in self._inputs else np.flatnonzero(np.diff(lengths[order])) + 1
+        for alike in np.split(order, borders):
+            yield from (alike[start : start + batch_size] for start in range(0, len(alike), batch_size))
+
+    def _run(self, encodings: list) -> np.ndarray:
+        shape = len(encodings), max(1, *map(len, encodings))
+        feed = {name: np.full(shape, self._padding.get(name, 0), kind) for name, kind in self._inputs.items()}
+        for name, padded in feed.items():
+            for line, encoding in zip(padded, encodings):
+                line[: len(encoding)] = getattr(encoding, MODEL_INPUTS[name])
+        return self._session.run(None, feed)[0].reshape(len(encodings), len(CLASSES))
+
+
+@lru_cache(MODELS_PER_WORKER)
+def loaded_model(*files_and_settings) -> LoadedModel:
+    """This worker's copy of a model. Shipped files are named by their content, so a replaced model is another one."""
+    return LoadedModel(*files_and_settings)

@@ -73,6 +73,14 @@ def review_sentiment(spark: SparkSession, source: str) -> DataFrame:
     return word_weight_scorer(spark, source).reviews(reviews, REVIEW)
 
 
+def save_sentiment(reviews: DataFrame, scorer: Scorer, output: Output, name: str) -> tuple[DataFrame, DataFrame]:
+    """Run a model once: save its scores as ``{name}_sentences``, and the labels made from them as ``{name}_reviews``."""
+    scores = scorer.sentences(reviews, REVIEW).withColumnRenamed("sentence_pos", "pos")
+    sentences = output.write(f"{name}_sentences", scores)
+    labelled = label_reviews(reviews, sentences, REVIEW).select(*SENTIMENT_COLUMNS)
+    return sentences, output.write(f"{name}_reviews", labelled)
+
+
 def neural_sentiment(
     spark: SparkSession, source: str, model: str, tokenizer: str, class_order: Sequence[str], output: str | None = None
 ) -> DataFrame:
@@ -82,13 +90,23 @@ def neural_sentiment(
     ``neural_reviews``. Returns each sentence's scores with its review's label as ``review_result``; a
     review without sentences has one row of nulls.
     """
-    reviews, folder = _reviews(spark, source), Output.at(spark, output)
-    scores = Scorer(OnnxClassifier(model, tokenizer), class_order).sentences(reviews, REVIEW)
-    sentences = folder.write("neural_sentences", scores.withColumnRenamed("sentence_pos", "pos"))
-    labelled = folder.write("neural_reviews", label_reviews(reviews, sentences, REVIEW).select(*SENTIMENT_COLUMNS))
+    scorer = Scorer(OnnxClassifier(model, tokenizer), class_order)
+    sentences, labelled = save_sentiment(_reviews(spark, source), scorer, Output.at(spark, output), "neural")
     return sentences.join(labelled.select(*REVIEW, F.col("result").alias("review_result")), REVIEW, "right")
 
 
+def subword_sentiment(
+    spark: SparkSession, source: str, model: str, tokenizer: str, class_order: Sequence[str], output: str | None = None
+) -> DataFrame:
+    """Score every sentence with an ONNX classifier, and show the subword ``tokens`` that it read.
+
+    Saves ``subword_sentences``, which says which sentences were ``truncated``, and the labels as ``subword_reviews``.
+    """
+    scorer = Scorer(OnnxClassifier(model, tokenizer, with_pieces=True), class_order)
+    sentences, _ = save_sentiment(_reviews(spark, source), scorer, Output.at(spark, output), "subword")
+    return sentences.select(*REVIEW, "pos", F.col("pieces").alias("tokens"), "truncated", *CLASSES)
+
+
 def merge_review_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Score the new and edited reviews of a batch and merge them into ``review_scores``."""
     store = ScoreStore(spark, Output.at(spark, output).path("review_scores"), word_weight_scorer(spark, source))

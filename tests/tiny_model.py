@@ -1,11 +1,11 @@
-"""A small ONNX classifier and its tokenizer, made up for tests: it adds up one embedding per token."""
+"""Small ONNX classifiers and their tokenizers, made up for tests."""
 
 from collections.abc import Sequence
 
 import numpy as np
-from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
 
-FLOAT, INT64 = 1, 7
+FLOAT, INT32, INT64 = 1, 6, 7
 UNKNOWN = "[UNK]"
 
 
@@ -25,8 +25,11 @@ def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
     return encoded
 
 
-def _node(operator: str, inputs: Sequence[str], output: str, **attributes: int) -> tuple[int, bytes]:
-    settings = ((5, _message((1, name), (3, value), (20, 2))) for name, value in attributes.items())
+def _node(operator: str, inputs: Sequence[str], output: str, **attributes: int | str) -> tuple[int, bytes]:
+    def typed(value: int | str) -> list[tuple]:
+        return [(3, value), (20, 2)] if isinstance(value, int) else [(4, value), (20, 3)]
+
+    settings = ((5, _message((1, name), *typed(value))) for name, value in attributes.items())
     return 1, _message(*((1, name) for name in inputs), (2, output), (4, operator), *settings)
 
 
@@ -63,3 +66,66 @@ def word_tokenizer(words: Sequence[str]) -> str:
     tokenizer.normalizer = normalizers.Lowercase()
     tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"[^\p{L}\p{N}]+"), "removed")
     return tokenizer.to_str()
+
+
+class Transformer:
+    """One layer of BERT with random weights: word, position and type embeddings, self-attention, and a pooled head."""
+
+    def __init__(self, vocabulary: int, positions: int, width: int = 8):
+        shapes = {"words": vocabulary, "places": positions, "types": 2, "query": width, "key": width, "value": width}
+        dice = np.random.default_rng(0)
+        self.weights = {name: dice.normal(0, 0.5, (rows, width)).astype("<f4") for name, rows in shapes.items()}
+        self.weights["head"] = dice.normal(size=(width, 3)).astype("<f4")
+
+    def by_hand(self, ids: Sequence[int]) -> list[float]:
+        """The logits of one sentence on its own."""
+        w = self.weights
+        states = w["words"][ids] + w["places"][: len(ids)] + w["types"][0]
+        attention = np.exp(states[0] @ w["query"] @ (states @ w["key"]).T)
+        return (np.tanh(states[0] + attention / attention.sum() @ states @ w["value"]) @ w["head"]).tolist()
+
+    def exported(self, masked: bool = True) -> bytes:
+        """The model file. Unless ``masked``, it takes no attention mask and would attend to padding."""
+        mask = [
+            _node("Cast", ["attention_mask"], "mask", to=FLOAT),
+            _node("Log", ["mask"], "penalty"),
+            _node("Unsqueeze", ["penalty", "one"], "penalties"),
+            _node("Add", ["affinities", "penalties"], "allowed"),
+            (11, _tensor("attention_mask", INT32, "batch", "tokens")),
+        ]
+        graph = _message(
+            _node("Gather", ["words", "input_ids"], "word_vectors"),
+            _node("Gather", ["types", "token_type_ids"], "type_vectors"),
+            _node("Shape", ["input_ids"], "length", start=1),
+            _node("Slice", ["places", "zero", "length"], "place_vectors"),
+            _node("Sum", ["word_vectors", "type_vectors", "place_vectors"], "states"),
+            *(_node("MatMul", ["states", name], f"{name}_vectors") for name in ("query", "key", "value")),
+            _node("Einsum", ["query_vectors", "key_vectors"], "affinities", equation="bqd,bkd->bqk"),
+            *(mask if masked else [_node("Identity", ["affinities"], "allowed")]),
+            _node("Softmax", ["allowed"], "attention"),
+            _node("MatMul", ["attention", "value_vectors"], "context"),
+            _node("Add", ["states", "context"], "mixed"),
+            _node("Gather", ["mixed", "zero"], "first", axis=1),
+            _node("Tanh", ["first"], "pooled"),
+            _node("MatMul", ["pooled", "head"], "scores"),
+            _node("Squeeze", ["scores", "one"], "logits"),
+            (2, "transformer"),
+            *(_constant(name, FLOAT, values) for name, values in self.weights.items()),
+            _constant("zero", INT64, np.array([0], "<i8")),
+            _constant("one", INT64, np.array([1], "<i8")),
+            (11, _tensor("input_ids", INT64, "batch", "tokens")),
+            (11, _tensor("token_type_ids", INT64, "batch", "tokens")),
+            (12, _tensor("logits", FLOAT, "batch", "classes")),
+        )
+        return _message((1, 8), (7, graph), (8, _message((2, 17))))
+
+
+def subword_tokenizer(pieces: Sequence[str]) -> str:
+    """A BERT ``tokenizer.json`` over ``pieces``, saved with padding and truncation of its own, as many are."""
+    ids = {piece: number for number, piece in enumerate(pieces)}
+    tokenizer = Tokenizer(models.WordPiece(ids, unk_token=UNKNOWN))
+    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    tokenizer.post_processor = processors.BertProcessing(("[SEP]", ids["[SEP]"]), ("[CLS]", ids["[CLS]"]))
+    tokenizer.enable_padding(pad_id=ids["[PAD]"], length=128)
+    tokenizer.enable_truncation(128)
+    return tokenizer.to_str()
