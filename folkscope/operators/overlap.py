@@ -6,21 +6,30 @@ community of a pair is looked up in the larger, so a giant named by many request
 
 from collections.abc import Callable
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folkscope.functions.profiles import age_on, city_name
 from folkscope.operators import audience, responses
+from folkscope.operators.bloom import likely_matches
 from folkscope.operators.responses import API_PAGE_SIZE
 from folkscope.operators.sizes import guard_expanded
 from folkscope.operators.skew import HotKeys, grid_join, key_loads, skew_join, with_group_total
+from folkscope.session import configured
 from folkscope.workspace import stage
 
 PAIR = ["group_a", "group_b"]
 # The three cohorts of a request, and the communities whose common members each of them is.
 COHORTS = {"a": ["group_a"], "b": ["group_b"], "overlap": PAIR}
 PROFILE = ["sex", "bdate", "city_title"]
+MEMBERSHIP_SCHEMA = (
+    "group_id string, id bigint, copies bigint, "
+    "profiles array<struct<sex: int, bdate: string, city_title: string, times: bigint>>"
+)
+# Requests that are counted to be at most this many are broadcast to stored members.
+BROADCAST_REQUESTS = 500_000
 
 
 def comparisons(requests: DataFrame) -> DataFrame:
@@ -38,6 +47,13 @@ def community_loads(member_pages: DataFrame) -> DataFrame:
     return key_loads(member_pages, ["group_id"], API_PAGE_SIZE)
 
 
+def memberships_with_profiles(member_pages: DataFrame) -> DataFrame:
+    """Each ``group_id, id`` once: in how many ``copies`` it is listed, and how many ``times`` with each profile."""
+    alike = responses.members(member_pages).groupBy("group_id", "id", *PROFILE).agg(F.count("*").alias("times"))
+    profiles = F.collect_list(F.struct(*PROFILE, "times")).alias("profiles")
+    return alike.groupBy("group_id", "id").agg(F.sum("times").alias("copies"), profiles)
+
+
 def named_communities(pairs: DataFrame) -> DataFrame:
     """The ``group_id`` of both communities of every pair."""
     return pairs.select(F.explode(F.array(*PAIR)).alias("group_id"))
@@ -106,7 +122,10 @@ class Overlaps:
         self.requests = comparisons(requests)
         self.listed = stage(listed) if profiles else listed
         listings = self.listed.groupBy("group_id", "id").agg(F.count("*").alias("copies"))
-        self._shared = stage(shared_ids(pairs, listings, loads, giants))
+        self._keep(shared_ids(pairs, listings, loads, giants))
+
+    def _keep(self, shared: DataFrame) -> None:
+        self._shared = stage(shared)
         self.large = HotKeys.for_grid(key_loads(self._shared, PAIR))
         self._much_requested = HotKeys.for_grid(key_loads(self.requests, PAIR))
 
@@ -175,6 +194,52 @@ class Overlaps:
         return self._much_requested.join(self.requests, top, PAIR, spread_by=["request_id"]).drop(*PAIR)
 
 
+class StoredOverlaps(Overlaps):
+    """:class:`Overlaps` from :func:`memberships_with_profiles` that are bucketed by ``id``, and their ``sizes``.
+
+    The requests go to the buckets and each bucket is joined with itself, so no member is shuffled. More requests
+    than ``BROADCAST_REQUESTS`` are joined as pages would be, with the same result.
+    """
+
+    def __init__(self, requests: DataFrame, memberships: DataFrame, sizes: DataFrame):
+        self.requests, self._memberships = comparisons(requests), memberships
+        self._few = self.requests.count() <= BROADCAST_REQUESTS
+        find = _shared_within_buckets if self._few else shared_ids
+        with configured(requests.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+            self._keep(find(community_pairs(requests), memberships, sizes).select(*PAIR, "id", "a_profiles", "b_copies"))
+
+    @cached_property
+    def listed(self) -> DataFrame:
+        """The members of the requested communities, and of a few others, as often as they are listed."""
+        return _as_listed(likely_matches(self._memberships, named_communities(self.requests)), "profiles")
+
+    def members(self) -> DataFrame:
+        return _as_listed(self._shared, "a_profiles").select(*PAIR, "id", *PROFILE, F.col("b_copies").alias("copies"))
+
+    def per_request(self, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+        if not self._few:
+            return super().per_request(rows, sized_like)
+        return rows.join(F.broadcast(self.requests), PAIR).select("request_id", *rows.drop(*PAIR).columns)
+
+
+def _shared_within_buckets(pairs: DataFrame, memberships: DataFrame, sizes: DataFrame) -> DataFrame:
+    """:func:`shared_ids` for ``pairs`` that are few enough to broadcast."""
+    sides = sizes.join(F.broadcast(pairs.withColumn("group_id", F.explode(F.array(*PAIR)))), "group_id")
+    ordered = sides.groupBy(*PAIR).agg(F.min(F.struct("load", "group_id"))["group_id"].alias("group_id"))
+    a_is_smaller = F.col("group_id") == F.col("group_a")
+    ordered = ordered.withColumn("larger", F.when(a_is_smaller, F.col("group_b")).otherwise(F.col("group_a")))
+    larger = memberships.toDF("larger", "id", "larger_copies", "larger_profiles")
+    both = memberships.join(F.broadcast(ordered), "group_id").hint("merge")
+    both = both.join(larger.join(F.broadcast(ordered.select("larger")), "larger", "left_semi"), ["larger", "id"])
+    a_profiles = F.when(a_is_smaller, F.col("profiles")).otherwise(F.col("larger_profiles"))
+    b_copies = F.when(a_is_smaller, F.col("larger_copies")).otherwise(F.col("copies"))
+    return both.withColumns({"a_profiles": a_profiles, "b_copies": b_copies})
+
+
+def _as_listed(rows: DataFrame, profiles: str) -> DataFrame:
+    return rows.select("*", F.inline(profiles)).withColumn("times", F.explode(F.sequence(F.lit(1), "times")))
+
+
 def _audience_key(group: str, shared_with: str | None = None) -> Column:
     other = F.col(shared_with) if shared_with else F.lit(None).cast("string")
     return F.struct(F.col(group).alias("group_id"), other.alias("shared_with")).alias("audience")

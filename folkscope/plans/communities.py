@@ -1,4 +1,7 @@
-"""Comparing communities: the requested pairs, and each community with all the others."""
+"""Comparing communities: the requested pairs, and each community with all the others.
+
+A job that takes ``store`` reads the members that :func:`store_members` saved in that folder instead of their pages.
+"""
 
 from datetime import date
 
@@ -7,19 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from folkscope.operators import audience, reach, responses, similarity
 from folkscope.operators.overlap import Cohorts, Overlaps
 from folkscope.plans import DEFAULT_AS_OF
+from folkscope.sources.member_store import MemberStore
 from folkscope.sources.output import Output
 from folkscope.sources.tables import Tables
 from folkscope.workspace import releases_stages
 
 
-def requested_overlaps(spark: SparkSession, source: str, profiles: bool = False) -> Overlaps:
+def requested_overlaps(spark: SparkSession, source: str, profiles: bool = False, store: str | None = None) -> Overlaps:
     """The overlaps that the folder's ``run_requests`` ask for."""
     tables = Tables(spark, source)
+    if store:
+        return _member_store(Output(spark, store)).overlaps(tables.read("run_requests"))
     return Overlaps(tables.read("run_requests"), tables.read("member_pages"), profiles)
 
 
-def _cohorts(spark: SparkSession, source: str, as_of: date) -> Cohorts:
-    return Cohorts(requested_overlaps(spark, source, profiles=True), as_of)
+def _member_store(output: Output) -> MemberStore:
+    return MemberStore(output.spark, output.path("member_store"))
+
+
+def _cohorts(spark: SparkSession, source: str, as_of: date, store: str | None = None) -> Cohorts:
+    return Cohorts(requested_overlaps(spark, source, profiles=True, store=store), as_of)
 
 
 def _memberships(spark: SparkSession, source: str) -> DataFrame:
@@ -28,14 +38,14 @@ def _memberships(spark: SparkSession, source: str) -> DataFrame:
 
 @releases_stages
 def audience_report(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: str, output: str | None = None, as_of: date = DEFAULT_AS_OF, store: str | None = None
 ) -> DataFrame:
     """Profile both communities of every request and their overlap.
 
     Saves ``report``, which is returned, and the data for charts: ``sex_split``, ``age_histogram`` and
     ``city_shares``.
     """
-    return Output.at(spark, output).write_all(_cohorts(spark, source, as_of).all_tables())["report"]
+    return Output.at(spark, output).write_all(_cohorts(spark, source, as_of, store).all_tables())["report"]
 
 
 def cohort_sex_split(spark: SparkSession, source: str) -> DataFrame:
@@ -53,24 +63,40 @@ def cohort_city_shares(spark: SparkSession, source: str) -> DataFrame:
     return _cohorts(spark, source, DEFAULT_AS_OF).table(audience.city_shares)
 
 
-def audience_overlap(spark: SparkSession, source: str) -> DataFrame:
+def audience_overlap(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """List the people in both communities of each request, with the profile from the first."""
-    return requested_overlaps(spark, source, profiles=True).pairings()
+    return requested_overlaps(spark, source, profiles=True, store=store).pairings()
+
 
+def store_members(spark: SparkSession, source: str, output: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Save all members as ``member_store``, for comparisons that move none of them, and count each community."""
+    store = _member_store(Output.at(spark, output))
+    store.write(Tables(spark, source).read("member_pages"), buckets)
+    return store.sizes().withColumnRenamed("load", "people")
 
-def overlap_top_cities(spark: SparkSession, source: str) -> DataFrame:
+
+def stored_audience_overlap(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store all members for later comparisons, and list the people in both communities of each request from there."""
+    folder = Output.at(spark, output).folder
+    store_members(spark, source, folder)
+    return audience_overlap(spark, source, store=folder)
+
+
+def overlap_top_cities(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Find the cities where the people shared by two communities live."""
-    return requested_overlaps(spark, source, profiles=True).top_cities()
+    return requested_overlaps(spark, source, profiles=True, store=store).top_cities()
 
 
-def overlap_top_ages(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def overlap_top_ages(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, store: str | None = None
+) -> DataFrame:
     """Find the commonest ages, with their counts, among the people shared by two communities."""
-    return requested_overlaps(spark, source, profiles=True).top_ages(as_of)
+    return requested_overlaps(spark, source, profiles=True, store=store).top_ages(as_of)
 
 
-def overlap_city_lift(spark: SparkSession, source: str) -> DataFrame:
+def overlap_city_lift(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Show which cities are over- or under-represented among the members that a community shares."""
-    return requested_overlaps(spark, source, profiles=True).city_lift()
+    return requested_overlaps(spark, source, profiles=True, store=store).city_lift()
 
 
 def overlap_size_approx(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -140,8 +140,14 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(folder).getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and working folder that it may leave out."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as Spark understands it, with the scheme and working folder that it may leave out."""
+    """The :func:`qualified` path as a URI, with its special characters escaped."""
     file_system, located = _locate(spark, path)
     return file_system.makeQualified(located).toUri().toASCIIString()
 
