@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from folkscope.functions.profiles import UNKNOWN_AGE
 from folkscope.operators import age_model, audience, network, profiles, responses
 from folkscope.operators.network import Network
+from folkscope.operators.network_map import NetworkMap
+from folkscope.operators.suggestions import suggest_friends
 from folkscope.plans import DEFAULT_AS_OF
 from folkscope.session import concurrently
 from folkscope.sources.output import Output
@@ -53,6 +55,29 @@ def friend_circles(spark: SparkSession, source: str, steps: int = 10) -> DataFra
     return network.circles(Network(_lists(spark, source)), steps)
 
 
+def friend_suggestions(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """Suggest to everybody the people who are not yet their friends and share most friends with them."""
+    return suggest_friends(Network(_lists(spark, source)), k)
+
+
+@releases_stages
+def friend_network_map(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Publish a map of the whole network at two zoom levels, as JSON.
+
+    Close up it shows ``map_nodes``, which is returned, and ``map_edges``; from afar ``circle_nodes`` and
+    ``circle_links``.
+    """
+    friends = Network(_lists(spark, source))
+    drawn = NetworkMap(friends)
+    datasets = {
+        "map_nodes": drawn.people.select("id", "degree", "circle", "x", "y"),
+        "map_edges": friends.edges,
+        "circle_nodes": drawn.overview(),
+        "circle_links": drawn.links,
+    }
+    return Output.at(spark, output).write_all(datasets, "json")["map_nodes"]
+
+
 @releases_stages
 def member_age_model(
     spark: SparkSession, source: str, output: str | None = None, as_of: date = DEFAULT_AS_OF, hold_out_every: int = 5

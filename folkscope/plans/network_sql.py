@@ -76,3 +76,12 @@ reached (id, hops) USING KEY (id) AS (
     SELECT DISTINCT neighbor, hops + 1 FROM reached JOIN arcs USING (id)
     WHERE neighbor NOT IN (SELECT id FROM recurring.reached))
 SELECT id, (SELECT id FROM source) AS source_id, hops FROM degrees LEFT JOIN reached USING (id)"""
+
+SUGGESTIONS = f"""
+WITH {_NETWORK},
+shared AS (
+    SELECT a.id, b.id AS neighbor, count(*) AS mutual_friends
+    FROM arcs a JOIN arcs b USING (neighbor) WHERE a.id <> b.id GROUP BY a.id, b.id)
+SELECT id, neighbor AS suggested_id,
+       CAST(row_number() OVER (PARTITION BY id ORDER BY mutual_friends DESC, neighbor) AS INT) AS place, mutual_friends
+FROM shared ANTI JOIN arcs USING (id, neighbor) QUALIFY place <= 10"""

@@ -90,6 +90,8 @@ STATEMENTS = {
     review_feed.sentiment_confusion: review_feed_sql.CONFUSION,
     review_feed.film_sentiment_summary: review_feed_sql.FILM_SUMMARY,
     review_feed.merge_review_scores: review_feed_sql.CURRENT_SCORES,
+    communities.stored_audience_overlap: communities_sql.OVERLAP_MEMBERS,
+    network.friend_suggestions: network_sql.SUGGESTIONS,
     chat.message_route_backfill: chat_sql.SENDER_HISTORY,
     chat.unmatched_texts_approx: chat_sql.FREQUENT_UNMATCHED_TEXTS,
 }
