@@ -41,6 +41,14 @@ def balanced_centroids(points: np.ndarray, count: int) -> Iterator[np.ndarray]:
     yield from balanced_centroids(upper, count - lower_count)
 
 
+def fit_centroids(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` different centroids for at least that many unit vectors."""
+    centroids = np.unique(list(balanced_centroids(points, count)), axis=0)
+    for _ in range(REFINEMENT_STEPS):
+        centroids = _recentred(centroids, points)
+    return centroids
+
+
 def _recentred(centroids: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Move each centroid to the middle of the points nearest to it, which an early split may have kept from it."""
     totals = centroids.copy()
@@ -59,9 +67,7 @@ class CentroidGraph:
     @classmethod
     def fit(cls, points: np.ndarray, count: int) -> "CentroidGraph":
         """Cluster at least ``count`` unit vectors, and link each centroid to its nearest and to a few others."""
-        centroids = np.unique(list(balanced_centroids(points, count)), axis=0)
-        for _ in range(REFINEMENT_STEPS):
-            centroids = _recentred(centroids, points)
+        centroids = fit_centroids(points, count)
         size = len(centroids)
         strides = np.linspace(1, size, FAR_LINKS, endpoint=False).astype(int)
         degree, links = min(NEAR_LINKS + FAR_LINKS, size), []

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from folkscope.llm.centroids import CentroidGraph, distances, unit
 from folkscope.llm.frames import map_batches, settle
-from folkscope.llm.vector_scan import as_matrix, scan_all, scan_lists, usable_vectors, without_spare_copies
+from folkscope.llm.sublists import Sublists
+from folkscope.llm.vector_scan import as_matrix, ranked, scan_all, scan_lists, usable_vectors, without_spare_copies
 
 _VECTORS_PER_STEP = 1_024
 
@@ -20,10 +22,11 @@ _VECTORS_PER_STEP = 1_024
 class IndexSettings:
     """How an index is built.
 
-    There is a list for every ``vectors_per_list`` vectors, up to ``max_lists``, which bounds what is broadcast.
-    Centroids are fitted on ``sample_rows`` vectors at most. Each vector goes to at most ``replicas`` lists, whose
-    centroids are up to ``boundary_ratio`` times as far as its nearest. How many lists a query opens is set so
-    that ``tuning_rows`` indexed vectors find ``target_recall`` of their true ``tuning_neighbors``.
+    There is a list for every ``vectors_per_list`` vectors. At most ``max_lists`` centroids are broadcast; where that
+    is too few, their lists are split by a second level. Each set of centroids is fitted on about ``sample_rows``
+    vectors at most. Each vector goes to at most ``replicas`` lists, whose centroids are up to ``boundary_ratio`` times
+    as far as its nearest. How many lists a query opens on each level is set so that ``tuning_rows`` indexed vectors
+    find ``target_recall`` of their true ``tuning_neighbors`` there.
     """
 
     vectors_per_list: int = 64
@@ -37,17 +40,66 @@ class IndexSettings:
 
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """Staged ``vectors`` and their ``postings``, and the ``graph`` of the lists' centroids.
+class PostingLists:
+    """The staged ``postings`` of the vectors of one length, and the ``graph`` of their lists' centroids.
 
-    A query opens those of its ``max_probes`` nearest lists that are at most ``probe_ratio`` times as far as the first.
+    A query opens those of its ``max_probes`` nearest lists that are at most ``probe_ratio`` times as far as the first
+    or, if they have ``sublists``, the nearest ``sublist_probes`` of each.
     """
 
-    vectors: DataFrame
     postings: DataFrame
     graph: CentroidGraph
     max_probes: int = 1
     probe_ratio: float = 1.0
+    sublists: Sublists | None = None
+    sublist_probes: int = 1
+
+    @classmethod
+    def build(cls, vectors: DataFrame, total: int, settings: IndexSettings) -> "PostingLists":
+        """Index ``total`` vectors of one length."""
+        sample = _sample(vectors, total, settings.sample_rows).toArrow()
+        wanted, possible = ceil(total / settings.vectors_per_list), min(settings.max_lists, len(sample))
+        graph = CentroidGraph.fit(unit(as_matrix(sample["vector"])), min(wanted, possible))
+        lists = cls(_to_lists(vectors, graph, CentroidGraph.assign, settings.replicas, settings.boundary_ratio), graph)
+        if wanted > possible:
+            sublists = Sublists.fit(lists.postings, lists.postings.count() / wanted, settings.sample_rows)
+            lists = replace(lists, postings=sublists.route(lists.postings, 1), sublists=sublists)
+        pairs = _true_pairs(vectors, sample[: settings.tuning_rows], settings.tuning_neighbors)
+        return lists._tuned(pairs, settings) if len(pairs) else lists
+
+    def probes(self, queries: DataFrame) -> DataFrame:
+        """Each query of the right length once for every ``list`` that it opens."""
+        own = queries.where(F.size("vector") == self.graph.centroids.shape[1])
+        probes = _to_lists(own, self.graph, CentroidGraph.probe, self.max_probes, self.probe_ratio)
+        return self.sublists.route(probes, self.sublist_probes) if self.sublists else probes
+
+    def _tuned(self, pairs: pa.Table, settings: IndexSettings) -> "PostingLists":
+        """See how far down and how far off the first list with each true neighbour is, and reach nearly all."""
+        apart = distances(unit(as_matrix(pairs["query"])) @ self.graph.centroids.T)
+        rows, lists = self.graph.assign(unit(as_matrix(pairs["vector"])), settings.replicas, settings.boundary_ratio)
+        first_hit = np.full(len(pairs), np.inf)
+        np.minimum.at(first_hit, rows, apart[rows, lists])
+        misses = 1 - settings.target_recall
+        probes = np.quantile((apart <= first_hit[:, None]).sum(axis=1), 1 - 0.75 * misses, method="higher")
+        ratio = np.quantile(first_hit / apart.min(axis=1), 1 - 0.25 * misses, method="higher") * 1.001
+        tuned = replace(self, max_probes=int(probes), probe_ratio=float(ratio))
+        if not self.sublists:
+            return tuned
+
+        opened = apart[rows, lists] <= np.minimum(np.sort(apart)[:, probes - 1], ratio * apart.min(axis=1))[rows]
+        met = {"pair": rows[opened], "list": lists[opened].astype(np.int64)}
+        met = pa.table(met | {side: pairs[side].take(rows[opened]) for side in ("query", "vector")})
+        depths = self.sublists.depths(self.postings.sparkSession.createDataFrame(met)).groupBy("pair").min("depth")
+        needed = np.quantile([depth for _, depth in depths.collect()], settings.target_recall, method="higher")
+        return replace(tuned, sublist_probes=int(needed))
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """Staged ``vectors``, and posting lists for each length that has more of them than fit one list."""
+
+    vectors: DataFrame
+    by_length: dict[int, PostingLists]
 
     @classmethod
     def build(
@@ -60,61 +112,39 @@ class VectorIndex:
     ) -> "VectorIndex":
         """Index every usable row, whose id is an integer; other columns are ignored.
 
-        A row takes no part if its id or vector is null, or its vector is zero, has a null or non-finite component,
-        or differs in length from most. An index of nothing finds nothing.
+        A row takes no part if its id or vector is null, or its vector is zero or has a null or non-finite component.
+        Vectors of different lengths have no cosine, so each length is indexed on its own. An index of nothing finds
+        nothing.
         """
-        usable = usable_vectors(rows, id_column, vector)
-        commonest = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-        length, total = commonest or (1, 0)
-        vectors = settle(usable.where(F.size("vector") == length))
-        sample = _sample(vectors, total, settings.sample_rows).toArrow()
-        points = unit(as_matrix(sample["vector"])) if total else np.ones((1, length), np.float32)
-        lists = max(min(ceil(total / settings.vectors_per_list), settings.max_lists, len(points)), 1)
-        graph = CentroidGraph.fit(points, lists)
-        postings = _to_lists(vectors, graph, CentroidGraph.assign, settings.replicas, settings.boundary_ratio)
-        return cls(vectors, postings, graph)._tuned(sample[: settings.tuning_rows], settings)
+        vectors, size = settle(usable_vectors(rows, id_column, vector)), F.size("vector")
+        common = vectors.groupBy(size).count().where(F.col("count") > settings.vectors_per_list).collect()
+        return cls(vectors, {n: PostingLists.build(vectors.where(size == n), total, settings) for n, total in common})
 
     def search(self, queries: DataFrame, k: int, *, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
         """``query_id, rank, vec_id, score``: the ``k`` nearest found, by exact cosine in double precision.
 
-        Ties go to the smaller id, and a query never finds its own id. A query that could not be indexed gets no
-        rows. Where rows share an id, on either side, the best of their scores counts.
+        Ties go to the smaller id, and a query finds only vectors of its own length and never its own id. A query that
+        could not be indexed gets no rows. Where rows share an id, on either side, the best of their scores counts.
         """
-        asked = self._comparable(queries, id_column, vector)
-        probes = _to_lists(asked, self.graph, CentroidGraph.probe, self.max_probes, self.probe_ratio)
-        found = settle(scan_lists(probes, without_spare_copies(self.postings, self.vectors, k), k))
-        answered = found.where(F.col("rank") == k).select("query_id")
-        # The lists of a lonely query may hold fewer than k vectors. It is then compared with all.
-        lonely = settle(asked.join(answered.toDF("id"), "id", "left_anti"))
+        asked = usable_vectors(queries, id_column, vector)
+        scans = [
+            scan_lists(lists.probes(asked), without_spare_copies(lists.postings, self.vectors, k), k)
+            for lists in self.by_length.values()
+        ]
+        if not scans:
+            return scan_all(asked, self.vectors, k)
+        found = settle(reduce(lambda some, others: ranked(some.union(others), k), scans))
+        # The lists of a lonely query hold fewer than k vectors, or its length has none. It is then compared with all.
+        answered = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+        listed = F.size("vector").isin(list(self.by_length))
+        lonely = settle(asked.where(listed).join(answered, "id", "left_anti").union(asked.where(~listed)))
         if lonely.isEmpty():
             return found
-        completed = scan_all(lonely, without_spare_copies(self.vectors, self.vectors, k), k)
-        return found.join(answered, "query_id", "left_semi").unionByName(completed)
+        return ranked(found.union(scan_all(lonely, without_spare_copies(self.vectors, self.vectors, k), k)), k)
 
     def exact(self, queries: DataFrame, k: int, *, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
-        """What :meth:`search` approximates: every query against every vector, tile by tile."""
-        return scan_all(self._comparable(queries, id_column, vector), self.vectors, k)
-
-    def _comparable(self, queries: DataFrame, id_column: str, vector: str) -> DataFrame:
-        return usable_vectors(queries, id_column, vector).where(F.size("vector") == self.graph.centroids.shape[1])
-
-    def _tuned(self, trial: pa.Table, settings: IndexSettings) -> "VectorIndex":
-        """See how far down and how far off the first list with each true neighbour is, and reach nearly all."""
-        asked = self.vectors.sparkSession.createDataFrame(trial, self.vectors.schema)
-        truth = scan_all(asked, self.vectors, settings.tuning_neighbors)
-        truth = truth.join(asked.toDF("query_id", "query"), "query_id")
-        pairs = self.vectors.join(F.broadcast(truth.withColumnRenamed("vec_id", "id")), "id")
-        pairs = pairs.dropDuplicates(["query_id", "id"]).toArrow()
-        if not len(pairs):
-            return self
-        apart = distances(unit(as_matrix(pairs["query"])) @ self.graph.centroids.T)
-        rows, lists = self.graph.assign(unit(as_matrix(pairs["vector"])), settings.replicas, settings.boundary_ratio)
-        first_hit = np.full(len(pairs), np.inf)
-        np.minimum.at(first_hit, rows, apart[rows, lists])
-        misses = 1 - settings.target_recall
-        probes = np.quantile((apart <= first_hit[:, None]).sum(axis=1), 1 - 0.75 * misses, method="higher")
-        ratio = np.quantile(first_hit / apart.min(axis=1), 1 - 0.25 * misses, method="higher")
-        return replace(self, max_probes=int(probes), probe_ratio=float(ratio) * 1.001)
+        """What :meth:`search` approximates: every query against every vector of its length, tile by tile."""
+        return scan_all(usable_vectors(queries, id_column, vector), self.vectors, k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -129,6 +159,14 @@ def _sample(vectors: DataFrame, total: int, size: int) -> DataFrame:
     return thinned.orderBy(F.xxhash64("id", "vector")).limit(size)
 
 
+def _true_pairs(vectors: DataFrame, trial: pa.Table, k: int) -> pa.Table:
+    """Each ``query`` of a few with the ``vector`` of each of its ``k`` true neighbours."""
+    asked = vectors.sparkSession.createDataFrame(trial, vectors.schema)
+    truth = scan_all(asked, vectors, k).join(asked.toDF("query_id", "query"), "query_id")
+    pairs = vectors.join(F.broadcast(truth.withColumnRenamed("vec_id", "id")), "id")
+    return pairs.dropDuplicates(["query_id", "id"]).toArrow()
+
+
 def _to_lists(vectors: DataFrame, graph: CentroidGraph, choose: Callable, count: int, ratio: float) -> DataFrame:
     """Stage each vector once for every ``list`` that ``choose``, a method of the graph, picks for it."""
     shared = vectors.sparkSession.sparkContext.broadcast(graph)
@@ -138,7 +176,7 @@ def _to_lists(vectors: DataFrame, graph: CentroidGraph, choose: Callable, count:
             for first in range(0, len(batch), _VECTORS_PER_STEP):
                 some = batch[first : first + _VECTORS_PER_STEP]
                 rows, lists = choose(shared.value, unit(as_matrix(some["vector"])), count, ratio)
-                yield some.take(rows).append_column("list", pa.array(lists, pa.int32()))
+                yield some.take(rows).append_column("list", pa.array(lists, pa.int64()))
 
     vector_type = vectors.schema["vector"].dataType.simpleString()
-    return settle(map_batches(vectors, route, f"id long, vector {vector_type}, list int"))
+    return settle(map_batches(vectors, route, f"id long, vector {vector_type}, list long"))

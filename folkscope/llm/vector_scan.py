@@ -52,21 +52,29 @@ def scan_lists(probes: DataFrame, postings: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest in its lists. Both sides are ``list, id, vector``.
 
     A list that is long, or much asked for, is cut into a grid of tiles, so that no task holds or compares more
-    than a tile at a time. The grids are broadcast: there is one row for each list of a bounded index.
+    than a tile at a time.
     """
     shards = postings.groupBy("list").agg(F.ceil(F.count("*") / VECTORS_PER_TILE).alias("shards"))
     blocks = probes.groupBy("list").agg(F.ceil(F.count("*") / QUERIES_PER_TILE).alias("blocks"))
-    grids = F.broadcast(shards.join(blocks, "list"))
+    grids = settle(shards.join(blocks, "list"))
     return _scan_tiles(probes.join(grids, "list"), postings.join(grids, "list"), k)
 
 
 def scan_all(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """:func:`scan_lists` with all ``vectors`` as one list, to which every query goes."""
+    """:func:`scan_lists` with one list for each length of vector, to which every query of that length goes."""
     shards, blocks = ceil(vectors.count() / VECTORS_PER_TILE), ceil(queries.count() / QUERIES_PER_TILE)
-    grid = {"list": F.lit(0), "shards": F.lit(shards or 1).cast("long"), "blocks": F.lit(blocks or 1).cast("long")}
+    grid = {"shards": F.lit(shards or 1).cast("long"), "blocks": F.lit(blocks or 1).cast("long")}
+    grid["list"] = F.size("vector")
     return _scan_tiles(queries.withColumns(grid), vectors.withColumns(grid), k)
 
 
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best of the scored pairs ``found``, in which a pair may come several times."""
+    distinct = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def _scan_tiles(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """Each side is split into its own parts of a list's grid, and copied for those of the other."""
     ship_package(queries.sparkSession)
@@ -79,10 +87,7 @@ def _scan_tiles(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
         return copied.select(*columns).groupBy("list", "shard", "block")
 
     tiles = tiled(queries, "block", "shard").cogroup(tiled(vectors, "shard", "block"))
-    found = tiles.applyInArrow(lambda asked, held: _nearest_in_tile(asked, held, k), _FOUND)
-    distinct = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return ranked(tiles.applyInArrow(lambda asked, held: _nearest_in_tile(asked, held, k), _FOUND), k)
 
 
 def _nearest_in_tile(asked: pa.Table, held: pa.Table, k: int) -> pa.Table:

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from folkscope.llm import queries, vector_scan
+from folkscope.llm import queries, sublists, vector_scan
 from folkscope.llm.centroids import CentroidGraph, unit
 from folkscope.llm.neighbors import IndexSettings, VectorIndex, recall
 from tests.llm.corpus import frame
@@ -43,11 +43,39 @@ def test_clustered_vectors_need_few_lists_and_a_hot_vector_is_tiled(spark, monke
     rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
     index, asked = VectorIndex.build(rows, IndexSettings(vectors_per_list=30)), rows.where("vec_id % 10 = 0")
     found = index.search(asked, 5)
-    assert index.max_probes < len(index.graph.centroids) / 5
+    assert index.by_length[12].max_probes < len(index.by_length[12].graph.centroids) / 5
     assert recall(found, index.exact(asked, 5)) >= 0.9
     assert [row.vec_id for row in found.where("query_id = 30").orderBy("rank").collect()] == [0, 3, 6, 9, 12]
 
 
+def test_with_few_centroids_to_broadcast_a_second_level_keeps_lists_short(spark, monkeypatch):
+    monkeypatch.setattr(sublists, "ROWS_PER_TASK_GROUP", 500)
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(60, 12))[random.integers(60, size=6_000)] + random.normal(0, 0.3, (6_000, 12))
+    rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    index = VectorIndex.build(rows, IndexSettings(vectors_per_list=30, max_lists=4, replicas=2))
+    lists, asked = index.by_length[12], rows.where("vec_id % 20 = 0")
+    sizes = [size for _, size in lists.postings.groupBy("list").count().collect()]
+    assert len(sizes) >= 190 and max(sizes) < 3 * np.mean(sizes) <= 3 * 2 * 30
+    assert lists.max_probes * lists.sublist_probes < len(sizes) / 10
+    assert recall(index.search(asked, 5), index.exact(asked, 5)) >= 0.9
+
+
+def test_each_length_of_vector_is_searched_on_its_own(spark):
+    random = np.random.default_rng(0)
+    vectors = [random.normal(size=length) for length, count in {2: 90, 3: 40, 4: 3, 5: 1}.items() for _ in range(count)]
+    rows = frame(spark, [(n, vector.tolist()) for n, vector in enumerate(vectors)], VECTORS)
+    found = VectorIndex.build(rows, IndexSettings(vectors_per_list=10)).search(rows, 3).collect()
+
+    def nearest(query: int) -> list[int]:
+        alike = (n for n, vector in enumerate(vectors) if n != query and len(vector) == len(vectors[query]))
+        return sorted(alike, key=lambda n: -vectors[n] @ vectors[query] / np.linalg.norm(vectors[n]))[:3]
+
+    truth = [(query, other) for query in range(len(vectors)) for other in nearest(query)]
+    assert sorted(row.query_id for row in found) == [query for query, _ in truth]
+    assert sum((row.query_id, row.vec_id) in truth for row in found) >= 0.95 * len(truth)
+
+
 def test_only_the_copies_that_can_be_found_are_compared(spark, as_if_large):
     copies = [(vec_id, [1.0, 2.0]) for vec_id in [10, 10, *range(10, 400)]]
     others = [(5, [2.0, 4.0]), (11, [1.0, 0.0]), (300, [1.0, 0.1]), *((vec_id, [0.0, 1.0]) for vec_id in (500, 501))]
@@ -60,8 +88,8 @@ def test_only_the_copies_that_can_be_found_are_compared(spark, as_if_large):
 
 def test_odd_rows_ties_and_clashing_columns(spark):
     usable = [(0, [1.0, 0.0]), (5, [1e300, 0.0]), (4, [2.0, 0.0]), (4, [2.0, 0.0]), (3, [-1e-300, 0.0])]
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
-    rows = frame(spark, [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])], VECTORS)
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
+    rows = frame(spark, [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0]), (99, [1.0, 0.0, 0.0])], VECTORS)
     rows = rows.withColumns({"id": F.lit("mine"), "list": F.lit(1), "score": F.lit(2)})
     found = VectorIndex.build(rows, IndexSettings(vectors_per_list=1)).search(rows, 5).collect()
     assert {row.query_id for row in found} == {0, 3, 4, 5} and len(found) == 12
