@@ -1,8 +1,10 @@
 """Telling the language of a text, and of each stretch of a text that mixes several."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,6 @@ from folkscope.llm.texts import Texts, ngram_buckets, slices
 UNDETERMINED = "und"
 NGRAMS = (1, 2, 3)
 BUCKET_BITS = 16
-# Bounds the model, which is collected and broadcast, at 64 MB.
-MAX_LANGUAGES = 256
 # A language is a candidate for words of a script that holds at least this share of its letters.
 MIN_SCRIPT_SHARE = 0.02
 # The share of each language's probability that is spread over all n-grams, seen or not.
@@ -31,48 +31,85 @@ _BUCKETS = 2**BUCKET_BITS
 _RULED_OUT = -1e4
 # Texts are decoded side by side, as many as make this product of bytes and languages.
 _LATTICE_SIZE = 2**24
+# At most this many scores of words and languages are held. Beyond that, they are made block by block when needed.
+_SCORES_HELD = 2**22
+# A task holds the counts of this many languages, and hands on those of any more at once.
+_LANGUAGES_HELD = 128
 _FIELDS = "lang_pred string, score double, lang_spans array<struct<start: long, end: long, lang: string>>"
 
 
+@dataclass(frozen=True)
+class _Words:
+    """The words of some texts, which have ``counts`` of them. A word's ``letter_buckets`` begin at ``firsts``."""
+
+    counts: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    scripts: np.ndarray
+    letter_buckets: np.ndarray
+    firsts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Words":
+        def read(some: pa.Array) -> tuple[np.ndarray, ...]:
+            points, offsets = Texts(some).code_points()
+            letters = Letters.of(points)
+            counts = np.diff(np.searchsorted(letters.word_starts, offsets))
+            origins, scripts = np.repeat(offsets[:-1], counts), letters.scripts[letters.word_starts]
+            return counts, letters.word_starts - origins, letters.word_ends - origins, scripts, _letter_buckets(letters)
+
+        parts = zip(*(read(texts[part]) for part in slices(texts)))
+        counts, starts, ends, *others = (np.concatenate(column, axis=-1) for column in parts)
+        return cls(counts, starts, ends, *others, arrays.offsets_of(ends - starts)[:-1])
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, commonest first: the scripts it is written in and the log-probabilities of its n-grams."""
+    """For each language, commonest first: the scripts it is written in, and the n-grams seen in it.
+
+    A profile holds their buckets and log-probabilities, six bytes for each and so at most 384 KB.
+    """
 
     languages: list[str]
     written_in: np.ndarray
-    log_probabilities: np.ndarray
+    profiles: list[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def fit(cls, docs: DataFrame, *, text: str = "text", lang: str = "lang") -> "LanguageModel":
         """Count scripts and hashed character n-grams in all rows that have a ``lang`` and a letter.
 
-        Tasks add up their own rows, so only their tables are shuffled, however common a language is.
+        There may be any number of languages. Tasks add up their own rows, so only their tables are shuffled, however
+        common a language is.
         """
-        labelled = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
-        labelled = labelled.where(F.col("lang").isNotNull())
-        if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-            raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages; is {lang!r} the right column?")
-        partial_counts = map_batches(labelled, _count_features, "lang string, feature long, n long")
-        totals = partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
-        sizes = totals.group_by("lang").aggregate([("n", "sum")])
-        names = sizes.sort_by([("n_sum", "descending"), ("lang", "ascending")])["lang"].combine_chunks()
-        counts = np.zeros((len(names), _BUCKETS + len(SCRIPTS)))
-        counts[pc.index_in(totals["lang"], names).to_numpy(), totals["feature"].to_numpy()] = totals["n"].to_numpy()
-        ngrams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [_BUCKETS]))
-        smoothed = np.log((1 - SMOOTHING) * ngrams + SMOOTHING / _BUCKETS).astype(np.float32)
-        return cls(names.to_pylist(), scripts >= MIN_SCRIPT_SHARE, smoothed)
-
-    def score_words(self, letters: Letters) -> np.ndarray:
-        """For each language and word, how much worse the language explains the word than the best candidate does.
+        labelled = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna(subset="lang")
+        partial_counts = map_batches(labelled, _count_features, "lang string, feature int, n long")
+        totals = partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n"))
+        seen = F.sort_array(F.collect_list(F.struct("feature", "n")))
+        table = totals.groupBy("lang").agg(F.sum("n").alias("size"), seen["feature"], seen["n"]).toArrow()
+        names, _, features, numbers = table.sort_by([("size", "descending"), ("lang", "ascending")]).columns
+
+        written_in, profiles = np.zeros((len(names), len(SCRIPTS)), bool), []
+        for own_scripts, own_features, own_numbers in zip(written_in, features, numbers):
+            counts = np.bincount(own_features.values, own_numbers.values.to_numpy(), _BUCKETS + len(SCRIPTS))
+            ngrams, scripts = (part / part.sum() for part in np.split(counts, [_BUCKETS]))
+            own_scripts[:], buckets = scripts >= MIN_SCRIPT_SHARE, np.flatnonzero(ngrams)
+            profiles.append((buckets.astype(np.uint16), _smoothed_log(ngrams[buckets])))
+        return cls(names.to_pylist(), written_in, profiles)
+
+    def score_words(self, words: _Words, chosen: np.ndarray) -> np.ndarray:
+        """For each language and ``chosen`` word, how much worse it explains the word than the best candidate does.
 
         The candidates are the languages written in the word's script. If there are none, all score alike.
         """
-        candidates = self.written_in[:, letters.scripts[letters.word_starts]]
-        firsts = arrays.offsets_of(letters.word_ends - letters.word_starts)[:-1]
-        buckets = _letter_buckets(letters)
+        candidates = self.written_in[:, words.scripts[chosen]]
+        lengths = words.ends[chosen] - words.starts[chosen]
+        firsts = arrays.offsets_of(lengths)[:-1]
+        buckets = words.letter_buckets.take(arrays.ranges(words.firsts[chosen], lengths), axis=1).astype(np.intp)
         scores = np.full(candidates.shape, np.finfo(np.float32).min)
         for language in np.flatnonzero(candidates.any(axis=1)):
-            by_letter = sum(self.log_probabilities[language].take(family) for family in buckets) / len(NGRAMS)
+            log_probabilities = np.full(_BUCKETS, _smoothed_log(0))
+            log_probabilities.put(*self.profiles[language])
+            by_letter = sum(log_probabilities.take(family) for family in buckets) / len(NGRAMS)
             np.copyto(scores[language], np.add.reduceat(by_letter, firsts), where=candidates[language])
         scores = np.maximum(scores - scores.max(axis=0), -MAX_WORD_EVIDENCE)
         scores[~candidates & candidates.any(axis=0)] = _RULED_OUT
@@ -91,9 +128,10 @@ def identify_languages(
 
     A text that is null or has no letter is ``und``, with score 0 and no spans; so is every text if the model
     has learned nothing. One in an unknown script gets the commonest language and the score of a blind guess.
+    Of a long text, a task keeps one bit for each word and language.
     """
     if not model.languages:
-        model = LanguageModel([UNDETERMINED], np.zeros((1, len(SCRIPTS)), bool), np.zeros((1, _BUCKETS), np.float32))
+        model = LanguageModel([UNDETERMINED], np.zeros((1, len(SCRIPTS)), bool), [])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(texts: pa.Array) -> pa.StructArray:
@@ -102,40 +140,69 @@ def identify_languages(
     return annotate(docs, identify, _FIELDS, F.col(text), slice_bytes=_LATTICE_SIZE // max(len(model.languages), 4))
 
 
-def viterbi(scores: np.ndarray, lengths: np.ndarray, switch_penalty: float) -> np.ndarray:
-    """The best state for each column of ``scores``, which holds sequences of these ``lengths`` end to end.
+def viterbi(
+    scores_of: Callable[[np.ndarray], np.ndarray], lengths: np.ndarray, switch_penalty: float, block: int
+) -> np.ndarray:
+    """The best state for each item of sequences of these ``lengths``, which are numbered end to end.
+
+    ``scores_of`` gives a row for each state and a column for each of some items. It is asked for about a ``block`` of
+    them at a time, of which only a bit for each state is kept: whether a path that goes on in it stays in it.
 
-    All sequences advance in step. Columns are regrouped by step, longest sequence first, so the sequences
+    All sequences advance in step. Items are regrouped by step, longest sequence first, so the sequences
     that are still running always form one slice.
     """
     running = np.cumsum(np.bincount(lengths)[:0:-1])[::-1]
     step_offsets = arrays.offsets_of(running)
-    rank = np.argsort(np.argsort(-lengths, kind="stable"))
-    places = step_offsets[arrays.ranges(0, lengths)] + np.repeat(rank, lengths)
-    best = np.empty_like(scores)
-    best[:, places] = scores
-    steps = list(zip(step_offsets.tolist(), step_offsets[1:].tolist(), running[1:].tolist()))
-
-    for before, now, count in steps:
-        previous = best[:, before : before + count]
-        best[:, now : now + count] += np.maximum(previous - previous.max(axis=0), -switch_penalty)
-
-    states, columns = best.argmax(axis=0), np.arange(len(places))
-    stays = best >= best.max(axis=0) - switch_penalty
-    for before, now, count in reversed(steps):
-        following = states[now : now + count]
-        np.copyto(states[before : before + count], following, where=stays[following, columns[before : before + count]])
+    places = step_offsets[arrays.ranges(0, lengths)] + np.repeat(np.argsort(np.argsort(-lengths, kind="stable")), lengths)
+    items, states = np.empty_like(places), np.empty_like(places)
+    items[places] = np.arange(len(places))
+    first_steps = np.flatnonzero(arrays.run_heads(step_offsets[:-1] // block)).tolist()
+
+    blocks, previous = [], None
+    for first, stop in pairwise([*first_steps, len(running)]):
+        own, cuts = slice(step_offsets[first], step_offsets[stop]), step_offsets[first : stop + 1]
+        best = scores_of(items[own])
+        for start, end in pairwise((cuts - own.start).tolist()):
+            if previous is not None:
+                previous = previous[:, : end - start]
+                best[:, start:end] += np.maximum(previous - previous.max(axis=0), -switch_penalty)
+            previous = best[:, start:end]
+        states[own] = best.argmax(axis=0)
+        blocks.append((own, cuts, np.packbits(best >= best.max(axis=0) - switch_penalty, axis=1)))
+
+    following = states[:0]
+    for own, cuts, bits in reversed(blocks):
+        stays, chosen = np.unpackbits(bits, axis=1).view(bool), states[own]
+        columns = np.arange(len(chosen))
+        for end, start in pairwise((cuts - own.start)[::-1].tolist()):
+            going_on = slice(start, start + len(following))
+            np.copyto(chosen[going_on], following, where=stays[following, columns[going_on]])
+            following = chosen[start:end]
     return states[places]
 
 
-def _letter_buckets(letters: Letters) -> list[np.ndarray]:
+def _smoothed_log(shares: np.ndarray | float) -> np.ndarray:
+    return np.log((1 - SMOOTHING) * shares + SMOOTHING / _BUCKETS).astype(np.float32)
+
+
+def _letter_buckets(letters: Letters) -> np.ndarray:
     """For each width, the bucket of the n-gram around every letter. It may take in the blank beside a word."""
-    places = np.flatnonzero(letters.scripts)
-    return [ngram_buckets(letters.points, width, BUCKET_BITS)[places - width // 2].astype(np.intp) for width in NGRAMS]
+    is_letter = letters.scripts > 0
+    buckets = np.empty((len(NGRAMS), is_letter.sum()), np.uint16)
+    for family, width in zip(buckets, NGRAMS):
+        around = ngram_buckets(letters.points, width, BUCKET_BITS)
+        family[:] = around[is_letter[width // 2 :][: len(around)]]
+    return buckets
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(lambda: np.zeros(_BUCKETS + len(SCRIPTS), np.int64))
+
+    def hand_on() -> pa.RecordBatch:
+        lang, total = counts.popitem()
+        seen = np.flatnonzero(total)
+        return pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen.astype(np.int32), "n": total[seen]})
+
     by_language = (batch.filter(pc.equal(batch["lang"], lang)) for batch in batches for lang in batch["lang"].unique())
     for batch in text_slices(by_language):
         letters = Letters.of(Texts(batch["text"]).code_points()[0])
@@ -143,29 +210,28 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for buckets in _letter_buckets(letters):
             total[:_BUCKETS] += np.bincount(buckets, minlength=_BUCKETS)
         np.add.at(total[_BUCKETS:], letters.scripts[letters.word_starts], letters.word_ends - letters.word_starts)
-    for lang, total in counts.items():
-        seen = np.flatnonzero(total)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": total[seen]})
-
-
-def _scored_words(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, ...]:
-    """Each text's number of words, and each word's start and end within its text and its scores."""
-    points, offsets = Texts(texts).code_points()
-    letters = Letters.of(points)
-    counts = np.diff(np.searchsorted(letters.word_starts, offsets))
-    origins = np.repeat(offsets[:-1], counts)
-    return counts, letters.word_starts - origins, letters.word_ends - origins, model.score_words(letters)
+        if len(counts) == _LANGUAGES_HELD:
+            yield hand_on()
+    while counts:
+        yield hand_on()
 
 
 def _label(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa.StructArray:
-    parts = [_scored_words(texts[part], model) for part in slices(texts)]
-    counts, starts, ends, scores = (np.concatenate(column, axis=-1) for column in zip(*parts))
-    states, owners = viterbi(scores, counts, switch_penalty), arrays.owners_of(counts)
-
-    votes = np.bincount(owners * len(scores) + states, minlength=len(texts) * len(scores)).reshape(len(texts), -1)
+    words, languages = _Words.of(texts), len(model.languages)
+    counts, starts, ends = words.counts, words.starts, words.ends
+    scores_of, block = partial(model.score_words, words), _SCORES_HELD // max(languages, 64) + 1
+    blocks = np.array_split(np.arange(len(starts)), len(starts) // block + 1)
+    if len(starts) * languages <= _SCORES_HELD:
+        scores_of = partial(np.hstack([*map(scores_of, blocks)]).take, axis=1)
+    states, owners = viterbi(scores_of, counts, switch_penalty, block), arrays.owners_of(counts)
+
+    votes = np.bincount(owners * languages + states, minlength=len(texts) * languages).reshape(len(texts), -1)
     winners = votes.argmax(axis=1)
     agreeing, offsets = states == winners[owners], arrays.offsets_of(counts)
-    evidence = np.array([arrays.segment_sums(row * agreeing, offsets, float) for row in scores])
+    evidence = np.zeros((languages, len(texts)))
+    for chosen in blocks:
+        heads = np.flatnonzero(arrays.run_heads(owners[chosen]))
+        evidence[:, owners[chosen[heads]]] += np.add.reduceat(scores_of(chosen) * agreeing[chosen], heads, 1, float)
     odds = np.exp(evidence - evidence.max(axis=0))
     posterior = odds[winners, np.arange(len(texts))] / odds.sum(axis=0)
 

@@ -1,4 +1,8 @@
-from itertools import product
+import math
+import tracemalloc
+from collections import Counter
+from itertools import pairwise, product
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -6,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from folkscope.llm import inputs, queries
+from folkscope.llm import inputs, language, queries
 from folkscope.llm.language import LanguageModel, identify_languages, viterbi
 from tests.llm.corpus import frame, numbered, prose
 
@@ -22,15 +26,16 @@ def model(spark, rng):
     return LanguageModel.fit(frame(spark, rows + odd, LABELLED))
 
 
-def test_viterbi_finds_the_best_of_all_paths():
+@pytest.mark.parametrize("block", [1, 6, 100])
+def test_viterbi_finds_the_best_of_all_paths(block):
     lengths = np.array([5, 0, 1, 7, 3, 7])
     scores = np.random.default_rng(1).normal(0, 2, (3, lengths.sum()))
 
     def worth(path, own):
         return own[list(path), range(len(path))].sum() - 1.5 * np.count_nonzero(np.diff(path))
 
-    cuts = np.cumsum(lengths)[:-1]
-    for path, own in zip(np.split(viterbi(scores, lengths, 1.5), cuts), np.split(scores, cuts, axis=1)):
+    cuts, states = np.cumsum(lengths)[:-1], viterbi(lambda items: scores[:, items], lengths, 1.5, block)
+    for path, own in zip(np.split(states, cuts), np.split(scores, cuts, axis=1)):
         best = max(worth(other, own) for other in product(range(3), repeat=len(path)))
         assert worth(path, own) == pytest.approx(best)
 
@@ -43,6 +48,53 @@ def test_mixed_text_is_cut_where_the_language_changes_but_not_at_a_loan_word(spa
     assert (row.lang_pred, row.score) == ("bb", pytest.approx(30 / 52))
 
 
+def ngrams(word: str) -> list[str]:
+    return [f" {word} "[start:end] for n in range(len(word)) for start, end in ((n + 1, n + 2), (n, n + 2), (n, n + 3))]
+
+
+def test_predictions_and_scores_equal_counting_and_trying_every_path(spark, rng):
+    training = {"aa": prose(rng, 300, "aab"), "bb": prose(rng, 200, "abbc"), "cc": prose(rng, 100, "acc")}
+    counts = {lang: Counter(gram for word in text.split() for gram in ngrams(word)) for lang, text in training.items()}
+
+    def scores(word: str) -> dict[str, float]:
+        own = {
+            lang: sum(math.log(0.99 * seen[gram] / seen.total() + 0.01 / 2**16) for gram in ngrams(word)) / 3
+            for lang, seen in counts.items()
+        }
+        return {lang: max(score - max(own.values()), -6) for lang, score in own.items()}
+
+    def by_hand(text: str) -> tuple:
+        words = list(map(scores, text.split()))
+        path = max(
+            product(training, repeat=len(words)),
+            key=lambda path: sum(map(dict.get, words, path)) - 0.7 * sum(a != b for a, b in pairwise(path)),
+        )
+        winner = max(training, key=path.count)
+        odds = {lang: math.exp(sum(word[lang] for word, on in zip(words, path) if on == winner)) for lang in training}
+        return winner, pytest.approx(odds[winner] / sum(odds.values()) * path.count(winner) / len(path), abs=1e-4)
+
+    fitted = LanguageModel.fit(frame(spark, [(text, lang) for lang, text in training.items()], LABELLED))
+    texts = numbered(spark, [prose(rng, rng.randint(1, 6), "abc") for _ in range(60)])
+    for row in identify_languages(texts, fitted, switch_penalty=0.7).collect():
+        assert (row.lang_pred, row.score) == by_hand(row.text)
+
+
+def test_three_hundred_languages_are_learned_and_cost_a_long_text_little_memory(spark, rng, monkeypatch):
+    alphabets = {f"lang{number}": rng.sample(ascii_lowercase, 8) for number in range(300)}
+    rows = [(prose(rng, 300, letters), lang) for lang, letters in alphabets.items()]
+    many = LanguageModel.fit(frame(spark, rows, LABELLED, partitions=2))
+    unseen = frame(spark, [(prose(rng, 40, letters), lang) for lang, letters in alphabets.items()], LABELLED)
+    assert identify_languages(unseen, many).where("lang = lang_pred").count() == 300
+
+    long = f"{prose(rng, 20_000, alphabets['lang7'])} {prose(rng, 10_000, alphabets['lang299'])}"
+    monkeypatch.setattr(language, "_SCORES_HELD", 2**17)
+    language._label(pa.array(["loads the script tables"]), many, 10)
+    tracemalloc.start()
+    (labelled,), (_, peak) = language._label(pa.array([long]), many, 10).to_pylist(), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [span["lang"] for span in labelled["lang_spans"]] == ["lang7", "lang299"] and peak < 50 * len(long)
+
+
 def test_odd_rows_and_clashing_columns(spark, rng, model):
     long = prose(rng, 100_000, ALPHABETS["cc"])
     expected = {None: "und", "": "und", "12 ?! ́ 😀": "und", "漢字": "aa", long: "cc", "dobu": "bb"}
