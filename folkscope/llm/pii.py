@@ -35,9 +35,11 @@ class PiiModel:
 
         At most ``max_candidates`` unproven candidates, picked by a hash, are collected. A candidate is right if it
         equals a true span. Each kind gets the lowest threshold at which its held-back candidates reach
-        ``min_precision``. Null texts and spans count as empty, and a model of nothing accepts nothing.
+        ``min_precision``. Rows that share a ``template``, if there is such a column, are held back together, so that
+        the trees have not seen their like. Null texts and spans count as empty, and a model of nothing accepts nothing.
         """
-        texts = annotated.select(_searchable(F.col("text")).alias("text"), "spans")
+        origin = F.concat_ws("", "template" if "template" in annotated.columns else "text")
+        texts = annotated.select(_searchable(F.col("text")).alias("text"), "spans", origin.alias("origin"))
         found = F.col("found")
 
         def is_found(span: Column) -> Column:
@@ -45,7 +47,7 @@ class PiiModel:
 
         examples = texts.withColumn("found", F.explode(propose(F.col("text")))).where(~found["proven"]).select(
             F.xxhash64("text", "found").alias("draw"),
-            F.crc32("text") % CALIBRATION_FOLDS == 0,
+            F.crc32("origin") % CALIBRATION_FOLDS == 0,
             found["kind"],
             describe(found),
             F.coalesce(F.exists("spans", is_found), F.lit(False)),

@@ -19,16 +19,21 @@ CUES = {
     "email": ("email", "mail", "contact", "write to"),
     "ip": ("ip", "host", "client", "server"),
     "card": ("card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"),
-    "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
+    "phone": ("phone", "tel", "call", "dial", "reach", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono"),
     "iban": ("iban", "account", "konto", "compte", "cuenta"),
     "ssn": ("ssn", "social security", "taxpayer"),
-    "secret": ("password", "passwd", "pwd", "secret", "token", "key", "bearer", "passwort", "contraseña"),
+    "secret": ("secret", "token", "key", "credentials", "password"),
 }
 HARMLESS_CUES = ("order", "invoice", "isbn", "version", "build", "serial", "part", "ticket", "total", "commit", "sha")
+# "Key" and "secret" are everyday words too. Only these name a credential when they stand right before a value.
+PASSWORD_NAMES = ("password", "passwd", "pwd", "passphrase", "passcode", "passwort", "contraseña")
+CREDENTIAL_NAMES = (*PASSWORD_NAMES, "api_key", "secret_key", "access_token", "auth_token", "client_secret", "bearer")
 # How the access keys of some well-known services begin.
 KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "sk_live_", "xoxb-")
 
 _DIGITS = tuple("0123456789")
+# A value in running text or in a setting. A full stop belongs to it unless it ends the sentence.
+_VALUE = r"""(?:[^\s"',;=:.]|\.(?=\w)){6,}+"""
 
 
 def _digits(value: Column) -> Column:
@@ -97,7 +102,12 @@ GENERATORS = (
     Generator(
         "secret", rf"(?<![\w-])(?={'|'.join(KEY_PREFIXES)}|[A-Za-z_-]*+[0-9])[\w-]{{16,}}+", (*_DIGITS, *KEY_PREFIXES)
     ),
-    Generator("secret", r"""(?<=[=:][ "']{0,2})[^\s"',;=:]{6,}+""", ("=", ":")),
+    Generator("secret", rf"""(?<=[=:][ "']{{0,2}}){_VALUE}""", ("=", ":")),
+    Generator(
+        "secret",
+        rf"""(?<=[ "'])(?<=(?i:{"|".join(PASSWORD_NAMES)})(?: is| was| to)? ["']?){_VALUE}""",
+        ("assw", "pwd", "assphrase", "asscode", "ontraseña", "PASS"),
+    ),
     Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}(?::\p{XDigit}{0,4}){2,7}(?![\w:])", (":",)),
     Generator(
         "email", r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++", ("[at", "(at")
@@ -134,6 +144,8 @@ def describe(candidate: Column) -> Column:
         F.length(value),
         *map(count, ("[0-9]", "[A-Z]", "[a-z]", "[0-9]+", " ", "-", r"\.", ":", "[+(]", r"[^\w .:+()-]")),
         F.length(F.regexp_extract(value, r"\A[0-9]*", 0)),
+        *map(count, (r"\p{L}(?=[0-9])|[0-9](?=\p{L})", "[a-z][A-Z]", "::")),
+        value.rlike(r"\A[(\[*]*+(?:[-_./’]?(?:\p{Lu}?\p{Ll}++|\p{Lu}{2,}+(?!\p{Ll})))++[!?()\]*]*+\z"),
         value.rlike(r"\A\p{XDigit}++\z"),
         value.rlike(rf"\A(?:{'|'.join(KEY_PREFIXES)})"),
         value.rlike(r"\A(?:(?:19|20)\d\d[.-][01]\d[.-][0-3]\d|[0-3]\d[.-][0-3]\d[.-](?:19|20)\d\d)"),
@@ -142,6 +154,7 @@ def describe(candidate: Column) -> Column:
     of_context = [
         reduce(or_, ((kind == name) & announced_by(words) for name, words in CUES.items())),
         announced_by(HARMLESS_CUES),
+        before.rlike(rf"""(?iu)(?:{"|".join(CREDENTIAL_NAMES).replace("_", "[ _-]?")})(?: is| was| to)?[ =:"']++\z"""),
         before.rlike(r"""[=:][ "']*\z"""),
         before.rlike(r"[\w/.$€£-]\z|[0-9)] \z"),
         after.rlike(r"\A(?:[\w/%]|[ .,-][0-9])"),

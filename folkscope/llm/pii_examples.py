@@ -10,16 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folkscope.llm.expressions import let
-from folkscope.llm.pii_candidates import CUES, HARMLESS_CUES, KEY_PREFIXES, iban_remainder, is_card
+from folkscope.llm.pii_candidates import CREDENTIAL_NAMES, CUES, HARMLESS_CUES, KEY_PREFIXES, iban_remainder, is_card
 
 
 class Personal(IntEnum):
-    """In how many of the three settings a format is personal: after its cue, after none, after a harmless one."""
+    """In how many of four settings a format is personal: named outright, after its cue, after none, after another."""
 
     NEVER = 0
-    IF_ANNOUNCED = 1
-    UNLESS_EXPLAINED = 2
-    ALWAYS = 3
+    IF_NAMED = 1
+    IF_ANNOUNCED = 2
+    UNLESS_EXPLAINED = 3
+    ALWAYS = 4
 
 
 # In a format, each of these signs stands for a random character of its alphabet.
@@ -34,6 +35,7 @@ FORMATS = [
     ("email", Personal.ALWAYS, ["~~~~ [at] ~~~~~ [dot] ~~~", "~~~.~~~~(at)~~~~.~~", "~~~~##[at]~~~~~~.~~~"]),
     ("ip", Personal.ALWAYS, ["2%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%", "2%%%:%%%:%%::#"]),
     ("ip", Personal.NEVER, ["##:##:##", "#:##:##", "#.#.9###.#", "##.#.3####.###"]),
+    ("ip", Personal.NEVER, ["20##:0#:1#", "20##:0#:2#:1#:##:##", "0#:##:##:###", "#:#:#:#", "####:#:##:###:##"]),
     ("card", Personal.ALWAYS, ["4### #### #### ###<", "5###-####-####-###<", "#" * 15 + "<", "#" * 14 + "<"]),
     ("card", Personal.IF_ANNOUNCED, ["#### #### #### ###>", "####-####-####-###>", "#" * 15 + ">", "#" * 13]),
     ("card", Personal.NEVER, ["978-#-##-######-#", "## ## ## ## ## ## ## ## ## ##", "20##-0#-1# ##", "#" * 24]),
@@ -49,31 +51,39 @@ FORMATS = [
     ("secret", Personal.ALWAYS, [*(prefix + "*" * 28 for prefix in KEY_PREFIXES), KEY_PREFIXES[0] + "^" * 16]),
     ("secret", Personal.ALWAYS, [KEY_PREFIXES[0] + "^^#^^^^#^^^^^#^^"]),
     ("secret", Personal.IF_ANNOUNCED, ["%" * 16, "%" * 24, "%" * 40, "%" * 64, "*" * 20, "*" * 32]),
-    ("secret", Personal.IF_ANNOUNCED, ["^~~~~~##!", "~~~~~~#"]),
-    ("secret", Personal.NEVER, ["~" * 6, "~" * 9, "^~~~~~~", "~~~~-~~~~~~-~~~-20##"]),
-    ("secret", Personal.NEVER, ["//~~~.~~~~~~.~~~/~~~~", "~~~~.~~~()"]),
+    ("secret", Personal.IF_NAMED, ["^~~~~~##!", "~~~~~~#", "^~~~~~~##", "~^~~~~##", "^~#~~#~~~!", "~~~~#~#~~#~~"]),
+    ("secret", Personal.IF_NAMED, ["^~~~~~~~~~20##", "^@~~~#~~", "~~~###", "*#*^*~#***", "^^^###", "~~~~_~~~~#"]),
+    ("secret", Personal.NEVER, ["~" * 6, "~" * 9, "~" * 13, "~" * 18, "^" + "~" * 6, "^" + "~" * 14, "^" * 9]),
+    ("secret", Personal.NEVER, ["~~~~~~~~!", "(~~~~~~~)", "~~~~-~~~~~~~~", "~~~^~~~^~~~~", "^^^_^^^^_^^^^^^^^^"]),
+    ("secret", Personal.NEVER, ["~~~~-~~~~~~-~~~-20##", "//~~~.~~~~~~.~~~/~~~~", "~~~~.~~~()", "~~~~_~~~~~.~~~"]),
+    ("secret", Personal.NEVER, ["20##-0#-1#", "/~~~/~~~~~/~~~~", "${^^_^^^^}", "~~é~~~~~", "~#.##.#"]),
 ]
 OPENINGS = ("", "and so ", "Here is my ", "It was there. ", "see below\n", "the ")
-JOINTS = (" ", ": ", "=", ' = "', " is ", " number ")
+# What joins a cue to its value. The last two put a word between them, which the name of a credential cannot have.
+JOINTS = (" ", ": ", "=", ' = "', " is ", '": "', " number ", " here: ")
 ENDINGS = ("", " and more", ", thanks", ". Then", "\nnext line", '" ')
 
 
-def annotated_examples(spark: SparkSession, per_format: int = 90) -> DataFrame:
-    """``text, spans``: ``per_format`` sentences around each of the ``FORMATS``, the same on every call."""
+def annotated_examples(spark: SparkSession, per_format: int = 80) -> DataFrame:
+    """``text, spans, template``: ``per_format`` sentences around each of the ``FORMATS``, the same on every call."""
     formats = [(kind, int(when), mask) for kind, when, masks in FORMATS for mask in masks]
     kind, personal, mask = (F.lit(list(column))[F.col("id") % len(formats)] for column in zip(*formats))
-    setting = F.floor(F.col("id") / len(formats)) % 3
+    setting = F.floor(F.col("id") / len(formats)) % int(Personal.ALWAYS)
     rows = spark.range(per_format * len(formats)).select(
         "id", kind.alias("kind"), (setting < personal).alias("personal"), setting.alias("setting"), mask.alias("mask")
     )
-    own_cues = F.create_map(*(F.lit(part) for name, words in CUES.items() for part in (name, list(words))))
-    cues = F.array(own_cues[F.col("kind")], F.lit(["", "of", "that", "und"]), F.lit(list(HARMLESS_CUES)))
-    lead = F.concat(_any_of(OPENINGS, "opening"), _any_of(cues[F.col("setting")], "cue"), _any_of(JOINTS, "joint"))
-    parts = rows.withColumns({"lead": lead, "value": _filled(F.col("mask"))})
+    own_cues = F.create_map(*(F.lit(part) for name, words in CUES.items() for part in (name, list(words))))[F.col("kind")]
+    cues = F.array(own_cues, own_cues, F.lit(["", "of", "that", "und"]), F.lit(list(HARMLESS_CUES)))[F.col("setting")]
+    credential = (F.col("kind") == "secret") & (F.col("setting") == 0)
+    cue = F.when(credential, _any_of(CREDENTIAL_NAMES, "cue")).otherwise(_any_of(cues, "cue"))
+    joint = F.when(credential, _any_of(JOINTS[:-2], "joint")).otherwise(_any_of(JOINTS, "joint"))
+    lead = F.concat(_any_of(OPENINGS, "opening"), cue, joint)
+    parts = rows.withColumns({"lead": lead, "value": _filled(F.col("mask")), "template": F.concat(joint, "mask")})
     span = F.struct("kind", F.length("lead").alias("start"), (F.length("lead") + F.length("value")).alias("end"))
     return parts.select(
         F.concat("lead", "value", _any_of(ENDINGS, "ending")).alias("text"),
         F.when(F.col("personal"), F.array(span)).otherwise(F.array()).alias("spans"),
+        "template",
     )
 
 

@@ -1,6 +1,7 @@
 """All addresses, numbers and keys here are made up for the tests."""
 
 import re
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -12,6 +13,7 @@ from folkscope.llm import queries
 from folkscope.llm.boosting import BoostedTrees
 from folkscope.llm.pii import PiiModel, find_personal_data
 from folkscope.llm.pii_examples import annotated_examples
+from tests.llm.annotated_sentences import annotated
 from tests.llm.brute_force import proven_spans
 from tests.llm.corpus import ODD_TEXTS, frame, numbered
 
@@ -63,6 +65,21 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
     assert {row.text: row.redacted_text for row in rows} == REDACTIONS | {text: text for text in HARMLESS}
 
 
+def test_precision_and_recall_on_sentences_that_training_never_saw(spark, model):
+    truth, outcomes = annotated(), Counter()
+    for row in find_personal_data(numbered(spark, list(truth)), model).collect():
+        found = {(span.kind, row.text[span.start : span.end]) for span in row.pii_spans}
+        outcomes.update(right=len(found & truth[row.text]), found=len(found), true=len(truth[row.text]))
+    assert outcomes["right"] >= 0.95 * outcomes["found"] and outcomes["right"] >= 0.85 * outcomes["true"]
+
+
+def test_ordinary_words_after_a_cue_are_left_alone(spark, model):
+    words = "understanding patience Communication self-discipline internationalization CONSISTENCY Übung decade".split()
+    frames = "The key: {} matters.", "Our secret: {}!", "Key takeaway: {}", "token = {}", "The password is {} here."
+    texts = [sentence.format(word) for sentence in frames for word in words]
+    assert find_personal_data(numbered(spark, texts), model).where("text != redacted_text").collect() == []
+
+
 def test_proven_spans_equal_those_of_the_plain_patterns(spark, rng, model):
     pieces = [*"a_@.- +(é😀1", "25", "256", "007", "x@y.z", "1.2.3", "4111111111111111"]
     texts = ["".join(rng.choices(pieces, k=40)) for _ in range(500)] + ["a@b.c_d@e.f", "1.2.3.999.4.5.6.7"]
