@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py SOURCE OUTPUT``.
 
-Each stage takes the documents that the one before it kept, and the folder of input tables. All but the last
-return the columns they were given. Null, empty and repeated rows fare as each operator describes: the first
-stage drops texts that are null or empty, and the second keeps one of any repeated rows.
+Each stage takes the documents that the one before it kept, and the folder of input tables. A table needs only
+``doc_id`` and ``text``. All stages but the last return the columns they were given, unchanged even where one has the name
+of an operator's result. Every stage reads texts whole, however long, and makes an empty table of an empty one.
 """
 
 import argparse
@@ -24,32 +24,48 @@ from folkscope.workspace import temporary_stages
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the quality rules or a model learned from the folder's ``labels``."""
+    """Drop the documents that fail the quality rules or a model learned from the folder's ``labels``.
+
+    Null and empty texts fail. Repeated rows share a verdict, a null id is judged like any other, and a tie is kept.
+    """
     model = QualityModel.fit(docs, inputs.labels(spark, sf_dir))
     return _unwrap(judge_quality(_wrap(docs), model).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents linked by a similarity of 0.8 or more, keep the one with the smallest id."""
+    """Of each group of documents linked by a similarity of 0.8 or more, keep the one with the smallest id.
+
+    A null id counts as the largest, and of repeated rows one stays. Texts that are null or have no word all stay.
+    """
     return _unwrap(near_duplicate_groups(_wrap(docs), threshold=0.8).where("kept"), docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring ``n_chars`` of the changed texts up to date."""
+    """Replace personal data by tags and, if there is an ``n_chars``, bring it up to date for the changed texts.
+
+    Every row stays, repeated ones too, and a null or empty text stays as it is.
+    """
     found = find_personal_data(_wrap(docs), PiiModel.fit(annotated_examples(spark)))
-    n_chars = F.when(F.size("pii_spans") > 0, F.length("redacted_text")).otherwise(F.col("rest.n_chars"))
-    changes = {"text": F.col("redacted_text"), "rest": F.col("rest").withField("n_chars", n_chars)}
+    changes = {"text": F.col("redacted_text")}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.when(F.size("pii_spans") > 0, F.length("redacted_text")).otherwise(F.col("n_chars"))
     return _unwrap(found.withColumns(changes), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle documents so that each source's share follows the square root of its size."""
-    rates = repetition_rates(docs, temperature=2.0)
-    return _unwrap(mix_sources(_wrap(docs), rates, source="rest.source"), docs)
+    """Repeat and shuffle documents so that each source's share follows the square root of its size.
+
+    Rows without a ``source`` form one. Null and empty texts have no size, and repeated rows are drawn equally often.
+    """
+    sourced = _wrap(docs) if "source" in docs.columns else _wrap(docs).withColumn("source", F.lit(""))
+    return _unwrap(mix_sources(sourced, repetition_rates(sourced, temperature=2.0)), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and pack it into sequences of 1,024 tokens. One row per piece, with its token ids."""
+    """Tokenize every row and pack it into sequences of 1,024 tokens. One row per piece, with its token ids.
+
+    A long text is cut, a null or empty one is just its end token, and repeated rows are each packed.
+    """
     return pack_documents(docs, TokenLookup.build(docs, inputs.tokenizer_file(), with_ids=True))
 
 
@@ -80,18 +96,18 @@ def main(arguments: list[str] | None = None) -> None:
     run(SparkSession.getActiveSession() or build_session(), options.source, options.output)
 
 
-def _wrap(docs: DataFrame) -> DataFrame:
-    """Put all columns but id and text out of the way of those that an operator adds."""
-    rest = (_column(name) for name in docs.columns if name not in ("doc_id", "text"))
-    return docs.select("doc_id", "text", F.struct(*rest).alias("rest"))
+def _safe_names(docs: DataFrame) -> list[str]:
+    """Names that put the columns that no stage reads out of the way of those that an operator adds."""
+    read = ("doc_id", "text", "source", "n_chars")
+    return [name if name in read else f"carried_{place}" for place, name in enumerate(docs.columns)]
 
 
-def _unwrap(rows: DataFrame, like: DataFrame) -> DataFrame:
-    return rows.select("doc_id", "text", "rest.*").select(*map(_column, like.columns))
+def _wrap(docs: DataFrame) -> DataFrame:
+    return docs.toDF(*_safe_names(docs))
 
 
-def _column(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
+def _unwrap(rows: DataFrame, like: DataFrame) -> DataFrame:
+    return rows.select(*_safe_names(like)).toDF(*like.columns)
 
 
 if __name__ == "__main__":
