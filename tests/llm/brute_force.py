@@ -3,8 +3,10 @@
 import re
 import string
 from collections import Counter
+from hashlib import blake2b
 from itertools import combinations
 
+from folkscope.llm.arrays import MULTIPLIERS
 from tests.llm.corpus import words_of
 
 
@@ -79,3 +81,32 @@ def proven_spans(text):
         if valid(match[0])
     ]
     return sorted(spans, key=lambda span: span[1])
+
+
+def ngram_families(text, bits):
+    """The buckets of a text's words, word pairs, and character pairs and fours, by whole-number arithmetic."""
+
+    def mix(value):
+        for shift, multiplier in ((30, MULTIPLIERS[1]), (27, MULTIPLIERS[2]), (31, 1)):
+            value = (value % 2**64 ^ value % 2**64 >> shift) * multiplier
+        return value
+
+    def word_hash(word):
+        state = 0
+        for start in range(0, len(word), 8):
+            state = mix(state ^ int.from_bytes(word[start : start + 8], "little"))
+        if len(word) > 64:
+            state = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        return mix(state + len(word))
+
+    def gram_bucket(gram):
+        state = len(gram)
+        for character in gram:
+            state = ((state ^ state >> 15) + ord(character)) * (MULTIPLIERS[len(gram) % 3] >> 32) % 2**32
+        return state >> (32 - bits)
+
+    words, text = [word_hash(word.encode()) for word in words_of(text)], text or ""
+    yield [word >> (64 - bits) for word in words]
+    yield [mix(second - first) >> (64 - bits) for first, second in zip(words, words[1:])]
+    for width in (2, 4):
+        yield [gram_bucket(text[start : start + width]) for start in range(len(text) - width + 1)]

@@ -61,6 +61,14 @@ def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, folder,
         assert set(result) <= set(rows) and (name == "mixing" or len(result) == len(rows))
 
 
+@pytest.mark.parametrize("name", ["near_duplicates", "personal_data", "mixing"])
+def test_ids_and_texts_alone_are_enough_also_with_a_repeated_row(spark, folder, name):
+    rows = [(1, "to ann@example.org")] * 2 + [(doc_id, f"text {doc_id}") for doc_id in range(2, 30)]
+    result = sorted(map(tuple, dict(corpus_pipeline.STAGES)[name](spark, frame(spark, rows), folder).collect()))
+    expected = {"near_duplicates": rows[1:], "personal_data": [(1, "to [EMAIL]")] * 2 + rows[2:]}
+    assert result == expected[name] if name in expected else set() < set(result) < set(rows)
+
+
 def test_an_empty_corpus_runs_through_from_the_command_line(spark, folder, output):
     corpus_pipeline.main([folder, output.folder])
     assert [output.read(name).count() for name, _ in corpus_pipeline.STAGES] == [0] * 5

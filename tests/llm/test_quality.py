@@ -1,9 +1,14 @@
+import math
+
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from folkscope.llm import inputs, queries
-from folkscope.llm.quality import QualityModel, judge_quality
-from tests.llm.brute_force import quality_measures
+from folkscope.llm.calibration import Calibration
+from folkscope.llm.quality import BUCKET_BITS, QualityModel, judge_quality
+from tests.llm.brute_force import ngram_families, quality_measures
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose
 
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
@@ -54,3 +59,11 @@ def test_without_both_classes_only_the_rules_decide(spark, rng):
     assert sorted(judge_quality(docs, model).select("doc_id", "kept").collect()) == [(0, True), (1, False)]
     empty = numbered(spark, [])
     assert judge_quality(empty, QualityModel.fit(empty, frame(spark, [], LABELS))).collect() == []
+
+
+def test_probabilities_equal_hashing_and_adding_up_in_plain_python(spark, rng, sample_texts):
+    weights = np.random.default_rng(0).normal(0, 3, 2**BUCKET_BITS).astype(np.float32)
+    texts = [*ODD_TEXTS, "long" * 16, "long" * 17, prose(rng, 500), *list(sample_texts.values())[:30]]
+    for row in judge_quality(numbered(spark, texts), QualityModel(weights, Calibration(0.7, -0.2))).collect():
+        margin = sum(weights[buckets].mean(dtype=float) for buckets in ngram_families(row.text, BUCKET_BITS) if buckets)
+        assert row.quality_probability == pytest.approx(1 / (1 + math.exp(0.2 - 0.7 * margin)))
