@@ -15,6 +15,7 @@ from folkscope.llm.frames import Keyed, join_summary, map_batches, settle, text_
 from folkscope.llm.shingles import PARITY_WORDS, TensoredBands, parities, shingle_sets
 from folkscope.operators.sizes import use_all_cores
 from folkscope.operators.skew import grid_join
+from folkscope.workspace import distil
 
 _DIGEST = ["digest_a", "digest_b"]
 _SIGNATURE = "doc long, size long, digest_a long, digest_b long, halves array<long>"
@@ -52,7 +53,14 @@ def near_duplicate_groups(
     similarity = Fraction(threshold).limit_denominator(10_000)
     keyed = Keyed.by(docs, id_column, F.xxhash64(text))
     texts = keyed.select(text=F.col(text))
+    grouped = distil(docs.sparkSession, partial(_groups, texts, shingle_words, bands, similarity))
+    named = grouped.join(keyed.select(component_id=F.col(id_column)).withColumnRenamed("doc", "group"), "group")
+    kept = F.col("doc") == F.col("group")
+    return keyed.finish(named.select("doc", F.col("size").alias("n_shingles"), "component_id", kept.alias("kept")))
+
 
+def _groups(texts: DataFrame, shingle_words: int, bands: TensoredBands, similarity: Fraction) -> DataFrame:
+    """Stage each ``doc`` with the ``size`` of its set and the first of its ``group``."""
     signatures = settle(map_batches(texts, partial(_sign, width=shingle_words, bands=bands), _SIGNATURE))
     of_first = [F.min("doc").alias("doc"), F.first("size").alias("size"), F.first("halves").alias("halves")]
     originals = settle(signatures.where(F.col("size") > 0).groupBy(*_DIGEST).agg(*of_first))
@@ -71,9 +79,7 @@ def near_duplicate_groups(
 
     represented = signatures.join(originals.select(*_DIGEST, F.col("doc").alias("group")), _DIGEST, "left")
     grouped = _regroup(_regroup(represented.withColumn("group", F.coalesce("group", "doc")), first_roots), final_roots)
-    named = grouped.join(keyed.select(component_id=F.col(id_column)).withColumnRenamed("doc", "group"), "group")
-    kept = F.col("doc") == F.col("group")
-    return keyed.finish(named.select("doc", F.col("size").alias("n_shingles"), "component_id", kept.alias("kept")))
+    return settle(grouped.select("doc", "size", "group"))
 
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int, bands: TensoredBands) -> Iterator[pa.RecordBatch]:
