@@ -22,7 +22,7 @@ CUES = {
     "phone": ("phone", "tel", "call", "dial", "reach", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono"),
     "iban": ("iban", "account", "konto", "compte", "cuenta"),
     "ssn": ("ssn", "social security", "taxpayer"),
-    "secret": ("secret", "token", "key", "credentials", "password"),
+    "secret": ("secret", "token", "key", "credentials"),
 }
 HARMLESS_CUES = ("order", "invoice", "isbn", "version", "build", "serial", "part", "ticket", "total", "commit", "sha")
 # "Key" and "secret" are everyday words too. Only these name a credential when they stand right before a value.

@@ -31,9 +31,12 @@ ALPHABETS = {
     "%": "0123456789abcdef",
     "*": string.ascii_letters + string.digits,
 }
+# In formats of these kinds, these signs may also be left out or doubled, so that the trees cannot learn exact lengths.
+ELASTIC = {"email": "~", "secret": "~^%*"}
 FORMATS = [
     ("email", Personal.ALWAYS, ["~~~~ [at] ~~~~~ [dot] ~~~", "~~~.~~~~(at)~~~~.~~", "~~~~##[at]~~~~~~.~~~"]),
     ("ip", Personal.ALWAYS, ["2%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%", "2%%%:%%%:%%::#"]),
+    ("ip", Personal.ALWAYS, ["2###:%%%:#:%%:#:#:#:%%", "f%%#::%:%%%%"]),
     ("ip", Personal.NEVER, ["##:##:##", "#:##:##", "#.#.9###.#", "##.#.3####.###"]),
     ("ip", Personal.NEVER, ["20##:0#:1#", "20##:0#:2#:1#:##:##", "0#:##:##:###", "#:#:#:#", "####:#:##:###:##"]),
     ("card", Personal.ALWAYS, ["4### #### #### ###<", "5###-####-####-###<", "#" * 15 + "<", "#" * 14 + "<"]),
@@ -45,7 +48,7 @@ FORMATS = [
     ("phone", Personal.NEVER, ["20##-0#-1#", "2#.0#.19##", "19##-20##", "## ### ###", "###.###.###", "##.######"]),
     ("phone", Personal.NEVER, ["+#.##", "+##.#", "+# ###", "#" * 7, "#####-####"]),
     ("iban", Personal.ALWAYS, ["^^?? #### #### #### #### ##", "^^??" + "#" * 20, "^^?? ^^^^ #### #### ##"]),
-    ("iban", Personal.IF_ANNOUNCED, ["^^## #### #### #### #### ##", "^^" + "#" * 18]),
+    ("iban", Personal.IF_ANNOUNCED, ["^^## #### #### #### #### ##", "^^" + "#" * 18, "^^## ^^^^ #### #### ##"]),
     ("ssn", Personal.UNLESS_EXPLAINED, ["###-##-####"]),
     ("ssn", Personal.IF_ANNOUNCED, ["#" * 9, "### ## ####"]),
     ("secret", Personal.ALWAYS, [*(prefix + "*" * 28 for prefix in KEY_PREFIXES), KEY_PREFIXES[0] + "^" * 16]),
@@ -53,6 +56,7 @@ FORMATS = [
     ("secret", Personal.IF_ANNOUNCED, ["%" * 16, "%" * 24, "%" * 40, "%" * 64, "*" * 20, "*" * 32]),
     ("secret", Personal.IF_NAMED, ["^~~~~~##!", "~~~~~~#", "^~~~~~~##", "~^~~~~##", "^~#~~#~~~!", "~~~~#~#~~#~~"]),
     ("secret", Personal.IF_NAMED, ["^~~~~~~~~~20##", "^@~~~#~~", "~~~###", "*#*^*~#***", "^^^###", "~~~~_~~~~#"]),
+    ("secret", Personal.IF_NAMED, [*("~" * (n + 1) + "#" * n for n in (3, 4, 6)), "^~~~#^~~~", "~~~~~~##~~~~~~"]),
     ("secret", Personal.NEVER, ["~" * 6, "~" * 9, "~" * 13, "~" * 18, "^" + "~" * 6, "^" + "~" * 14, "^" * 9]),
     ("secret", Personal.NEVER, ["~~~~~~~~!", "(~~~~~~~)", "~~~~-~~~~~~~~", "~~~^~~~^~~~~", "^^^_^^^^_^^^^^^^^^"]),
     ("secret", Personal.NEVER, ["~~~~-~~~~~~-~~~-20##", "//~~~.~~~~~~.~~~/~~~~", "~~~~.~~~()", "~~~~_~~~~~.~~~"]),
@@ -72,13 +76,14 @@ def annotated_examples(spark: SparkSession, per_format: int = 80) -> DataFrame:
     rows = spark.range(per_format * len(formats)).select(
         "id", kind.alias("kind"), (setting < personal).alias("personal"), setting.alias("setting"), mask.alias("mask")
     )
-    own_cues = F.create_map(*(F.lit(part) for name, words in CUES.items() for part in (name, list(words))))[F.col("kind")]
+    own_cues = _look_up({name: list(words) for name, words in CUES.items()}, F.col("kind"))
     cues = F.array(own_cues, own_cues, F.lit(["", "of", "that", "und"]), F.lit(list(HARMLESS_CUES)))[F.col("setting")]
     credential = (F.col("kind") == "secret") & (F.col("setting") == 0)
     cue = F.when(credential, _any_of(CREDENTIAL_NAMES, "cue")).otherwise(_any_of(cues, "cue"))
     joint = F.when(credential, _any_of(JOINTS[:-2], "joint")).otherwise(_any_of(JOINTS, "joint"))
     lead = F.concat(_any_of(OPENINGS, "opening"), cue, joint)
-    parts = rows.withColumns({"lead": lead, "value": _filled(F.col("mask")), "template": F.concat(joint, "mask")})
+    value = _filled(_stretched(F.col("mask"), _look_up(ELASTIC, F.col("kind"))))
+    parts = rows.withColumns({"lead": lead, "value": value, "template": F.concat(joint, "mask")})
     span = F.struct("kind", F.length("lead").alias("start"), (F.length("lead") + F.length("value")).alias("end"))
     return parts.select(
         F.concat("lead", "value", _any_of(ENDINGS, "ending")).alias("text"),
@@ -87,15 +92,27 @@ def annotated_examples(spark: SparkSession, per_format: int = 80) -> DataFrame:
     )
 
 
-def _any_of(choices: tuple[str, ...] | Column, salt: str | Column) -> Column:
+def _any_of(choices: tuple | Column, salt: str | Column) -> Column:
     choices = choices if isinstance(choices, Column) else F.lit(list(choices))
     return choices[F.pmod(F.xxhash64("id", F.lit(salt)), F.size(choices))]
 
 
+def _look_up(table: dict, key: Column) -> Column:
+    return F.create_map(*(F.lit(part) for pair in table.items() for part in pair))[key]
+
+
+def _stretched(mask: Column, elastic: Column) -> Column:
+    def repeated(sign: Column, place: Column) -> Column:
+        return F.when(elastic.contains(sign), F.repeat(sign, _any_of((0, 1, 1, 1, 2), -1 - place))).otherwise(sign)
+
+    return F.array_join(F.transform(F.split(mask, ""), repeated), "")
+
+
 def _filled(mask: Column) -> Column:
     """A random value of a format. ``??`` are an account's check digits, ``<`` a card's, and ``>`` a wrong one."""
-    alphabets = F.create_map(*(F.lit(part) for pair in ALPHABETS.items() for part in pair))
-    drawn = F.transform(F.split(mask, ""), lambda sign, i: F.coalesce(_any_of(F.split(alphabets[sign], ""), i), sign))
+
+    def drawn(sign: Column, place: Column) -> Column:
+        return F.coalesce(_any_of(F.split(_look_up(ALPHABETS, sign), ""), place), sign)
 
     def checked(value: Column) -> Column:
         check_digits = F.format_string("%02d", 98 - iban_remainder(F.replace(value, F.lit("??"), F.lit("00"))))
@@ -104,4 +121,4 @@ def _filled(mask: Column) -> Column:
         account = F.replace(value, F.lit("??"), check_digits)
         return F.when(value.contains("??"), account).when(value.rlike("[<>]"), card).otherwise(value)
 
-    return let(F.array_join(drawn, ""), checked)
+    return let(F.array_join(F.transform(F.split(mask, ""), drawn), ""), checked)

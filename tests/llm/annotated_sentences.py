@@ -90,6 +90,36 @@ The lease runs 2021-2024 at 1250.00 a month.
 Part DE12 ABCD 3456 7890 is out of stock.
 Postal code 94103-1234 covers that block.
 Update to build 10.0.22621.1702 first.
+Login as admin, password «secret|Winter2024!», then change it.
+smtp_pwd = '«secret|mail4you77»'
+Our passphrase is «secret|maple9river3» until May.
+X-Api-Key: «secret|4c1d9e0b7a2f48c6953e1b0d»
+The secret «secret|Kq3Vb8Zt1Xn6Rw0Lp5Yc2Hd7» signs every cookie.
+Dial «phone|8005550123» and ask for Maria.
+Lost dog! Cell: «phone|(646) 555-0108»
+Tickets from the box office, «phone|020 7946 0958».
+The clerk copied «ssn|321-54-9876» onto the wrong form.
+Rent goes to «iban|BE68 5390 0754 7034» on the first.
+Paid by Mastercard «card|5105 1051 0510 5101», declined twice.
+DNS is «ip|2001:db8:4860::8888» on this network.
+Send drafts to «email|editor [at] example.com», please.
+The key: preparation, preparation, preparation.
+Trade secret: fermentation at low temperature.
+Key stage: Year10 and above.
+Each token: lowercase, stemmed, and counted.
+The password is case-sensitive and expires monthly.
+password: ********
+secret_key = settings.SECRET_KEY
+MAX_TOKENS=DEFAULT_CONTEXT_LENGTH
+Processor: Ryzen7-5800X with stock cooler.
+Colour: #a1b2c3 on white.
+Doors open 18:30:00, last entry 21:45:00.
+Scores were 6:4:7:5 over four rounds.
+Ticket 20240611 was closed as a duplicate.
+The comet passed at 149597870 km.
+Turnover rose from 12.450.000 to 13.900.000.
+Pages 1123-1147 of volume 88 cover it.
+Tracking shows 9400 1000 0000 0000 0000 00 as delivered.
 """
 
 _MARK = re.compile(r"«(\w+)\|(.+?)»")

@@ -32,6 +32,7 @@ REDACTIONS = {
     "seen at 2001:db8:85a3::8a2e:370:7334 twice": "seen at [IP] twice",
     'api_key = "0123456789abcdef0123456789abcdef"': 'api_key = "[SECRET]"',
     "log in with password=Tr0ub4dor!": "log in with password=[SECRET]",
+    "my password is hunter2x9": "my password is [SECRET]",
 }
 HARMLESS = [
     "Your order 2025550143 ships on 2024-06-15 at 12:30:45.",
