@@ -97,7 +97,7 @@ class _Passes:
         return self._fold(F.substring("rest", 1, width)).alias("digit")
 
     def _split(self, rows: DataFrame, shards: Column) -> DataFrame:
-        """The ``rows`` that share ``bucket`` and ``digit`` with another, with the ``size`` and ``keeper`` of all who do.
+        """The ``rows`` that share ``bucket`` and ``digit`` with another, and their new bucket's ``size, keeper``.
 
         Tasks count their own rows first. The counts then go to just the ``shards`` that hold a member, so no task
         gets a whole group, and the digit of a small group is not copied.

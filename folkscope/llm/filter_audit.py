@@ -69,7 +69,8 @@ def mark_later_copies(docs: DataFrame, content: str, *, id_column: str = "doc_id
     ``docs`` are read twice, so they should be narrow and staged.
     """
     copied, first = spare_name(), spare_name()
-    spans = docs.groupBy(F.col(content).alias(copied)).agg(F.min(id_column).alias(first), F.max(id_column).alias("last"))
+    alike = docs.groupBy(F.col(content).alias(copied))
+    spans = alike.agg(F.min(id_column).alias(first), F.max(id_column).alias("last"))
     firsts = spans.where(F.col("last") > F.col(first)).drop("last")
     joined = join_summary(docs, firsts, F.col(content) == F.col(copied), "left")
     return joined.withColumn("later_copy", (F.col(id_column) > F.col(first)).eqNullSafe(True)).drop(copied, first)

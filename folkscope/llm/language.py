@@ -81,8 +81,8 @@ class LanguageModel:
         There may be any number of languages. Tasks add up their own rows, so only their tables are shuffled, however
         common a language is.
         """
-        labelled = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna(subset="lang")
-        partial_counts = map_batches(labelled, _count_features, "lang string, feature int, n long")
+        labelled = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
+        partial_counts = map_batches(labelled.dropna(subset="lang"), _count_features, "lang string, feature int, n long")
         totals = partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n"))
         seen = F.sort_array(F.collect_list(F.struct("feature", "n")))
         table = totals.groupBy("lang").agg(F.sum("n").alias("size"), seen["feature"], seen["n"]).toArrow()
@@ -153,7 +153,8 @@ def viterbi(
     """
     running = np.cumsum(np.bincount(lengths)[:0:-1])[::-1]
     step_offsets = arrays.offsets_of(running)
-    places = step_offsets[arrays.ranges(0, lengths)] + np.repeat(np.argsort(np.argsort(-lengths, kind="stable")), lengths)
+    rank = np.argsort(np.argsort(-lengths, kind="stable"))
+    places = step_offsets[arrays.ranges(0, lengths)] + np.repeat(rank, lengths)
     items, states = np.empty_like(places), np.empty_like(places)
     items[places] = np.arange(len(places))
     first_steps = np.flatnonzero(arrays.run_heads(step_offsets[:-1] // block)).tolist()

@@ -75,7 +75,9 @@ class Sublists:
 
         # One row for each list of the first level, whose number is bounded.
         shards = F.broadcast(rows.groupBy("list").agg(F.ceil(F.count("*") / ROWS_PER_TASK_GROUP).alias("shards")))
-        dealt = rows.join(shards, "list").select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "shards").alias("shard"))
-        copies = dealt.select("list", "shard").distinct().join(self.table, "list").toDF("of_list", "of_shard", "centroids")
+        shard = F.pmod(F.xxhash64(*rows.columns), "shards").alias("shard")
+        dealt = rows.join(shards, "list").select(*rows.columns, shard)
+        occupied = dealt.select("list", "shard").distinct()
+        copies = occupied.join(self.table, "list").toDF("of_list", "of_shard", "centroids")
         groups = dealt.groupBy("list", "shard").cogroup(copies.groupBy("of_list", "of_shard"))
         return groups.applyInArrow(lambda some, held: in_steps(some.drop_columns("shard"), held), schema)

@@ -18,6 +18,7 @@ from folkscope.llm.tokenizer_pair import TokenizerPair, Tokens
 from tests.frames import plan_of
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, numbered, prose
 
+SCORES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 FRAGMENTS = [*" \n\t\r\0\1'.,1aZé漢😀\xa0 ▁", "  ", "'s", "the", "<|endoftext|>", "<s>", "</s>", "<0x41>"]
 
 
@@ -111,7 +112,8 @@ def test_tokenizers_that_stay_out_of_step_make_few_pairs():
 
 
 def test_the_sample_equals_brute_force(spark, medium_tables, sample_texts, whole):
-    expected = [(*row, sha256(groups.encode()).hexdigest()) for *row, groups in whole.scores(list(sample_texts.items()))]
+    scores = whole.scores(list(sample_texts.items()))
+    expected = [(*row, sha256(groups.encode()).hexdigest()) for *row, groups in scores]
     assert in_order(queries.token_alignment(spark, medium_tables).collect()) == in_order(expected)
 
 
@@ -122,7 +124,7 @@ def test_odd_rows_score_alike_however_many_pairs_are_broadcast(spark, tiny_batch
     rows += [rows[-1], (None, "no id")]
     docs = frame(spark, rows).withColumns({"n_best": F.lit("old"), "a.b": F.lit(1), "pair": F.lit(2)})
     scored = score_alignments(docs, pair, count_links(docs, pair), broadcast_pairs=broadcast_pairs)
-    found = scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "`a.b`", "pair")
+    found = scored.select("doc_id", *SCORES, "groups", "`a.b`", "pair")
     assert in_order(found.collect()) == in_order((*row, 1, 2) for row in whole.scores(rows))
 
 

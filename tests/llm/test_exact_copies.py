@@ -38,7 +38,8 @@ def test_texts_that_differ_or_end_at_the_borders_of_digits(spark, as_if_large, r
     texts += [*ODD_TEXTS, "É" * 70, "é" * 70, "é" * 70, "x\0", "x "]
     options = {"ignore_ascii_case": ignore_case, "keep_largest_id": keep_largest}
     found = exact_duplicate_groups(numbered(spark, texts), **options).select(*VERDICT).collect()
-    expected = by_dictionary(dict(enumerate(texts)), bytes.lower if ignore_case else bytes, max if keep_largest else min)
+    fold, pick = bytes.lower if ignore_case else bytes, max if keep_largest else min
+    expected = by_dictionary(dict(enumerate(texts)), fold, pick)
     assert sorted(map(tuple, found)) == [row[:-1] for row in expected]
 
 

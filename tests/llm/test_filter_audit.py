@@ -86,7 +86,7 @@ def test_own_filters_null_conditions_weights_and_clashing_columns(spark):
 
 
 def test_only_a_larger_id_is_a_later_copy(spark):
-    expected = [(1, "a", False), (1, "a", False), (2, "a", True), (None, "a", False), (3, None, False), (4, None, False)]
+    expected = [(1, "a", False)] * 2 + [(2, "a", True), (None, "a", False), (3, None, False), (4, None, False)]
     docs = frame(spark, expected).withColumn("later_copy", F.lit("old"))
     assert in_order(mark_later_copies(docs, "text").collect()) == in_order(expected)
 

@@ -77,7 +77,8 @@ def test_rates_and_copies_of_the_sample_equal_plain_python(spark, medium_tables)
     rows, sizes = docs.withColumn("draw", F.xxhash64(F.lit(0), "doc_id", "text")).collect(), Counter()
     for row in rows:
         sizes[row.source] += len(row.text)
-    rates = {source: sizes.total() / math.sqrt(size) / sum(map(math.sqrt, sizes.values())) for source, size in sizes.items()}
+    roots = sum(map(math.sqrt, sizes.values()))
+    rates = {source: sizes.total() / math.sqrt(size) / roots for source, size in sizes.items()}
     assert {row.source: row.rate for row in repetition_rates(docs).collect()} == pytest.approx(rates)
     copies = {row.doc_id: quantile_by_hand(row.draw % 2**64 / 2**64, rates[row.source]) for row in rows}
     assert Counter(row.doc_id for row in queries.source_mix(spark, medium_tables).collect()) == Counter(copies)
