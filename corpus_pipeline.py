@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py SOURCE OUTPUT``.
 
 Each stage takes the documents that the one before it kept, and the folder of input tables. A table needs only
-``doc_id`` and ``text``. All stages but the last return the columns they were given, unchanged even where one has the name
-of an operator's result. Every stage reads texts whole, however long, and makes an empty table of an empty one.
+``doc_id`` and ``text``. All stages but the last return the columns they were given, also those that have the name of
+an operator's result. Every stage reads texts whole, however long, and makes an empty table of an empty one.
 """
 
 import argparse
