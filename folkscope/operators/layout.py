@@ -1,8 +1,10 @@
 """Drawing coordinates for friendship graphs that are too large for a browser to lay out.
 
-All connected components, of whatever size, are drawn together by the same joins and aggregates. Each round pulls
-vertices towards their neighbours, stretches every component back to full size (Koren, 2005), and pushes the
-vertices of crowded grid cells apart. A component is then put on a square tile of its own.
+All connected components, of whatever size, are drawn together by the same joins and aggregates. A component is
+contracted again and again until a few vertices are left, and each level starts from the drawing of the one above it,
+so the overall shape is settled before the details (Walshaw, 2003). On every level vertices are pulled towards their
+neighbours and the component is stretched back to full size (Koren, 2005). Last, the vertices of crowded grid cells are
+pushed apart, and each component is put on a square tile of its own.
 """
 
 import math
@@ -13,14 +15,19 @@ from pyspark.sql import functions as F
 
 from folkscope.operators import friendships
 from folkscope.operators.components import components
+from folkscope.operators.multilevel import choose_parents, contract
 from folkscope.operators.ranking import running_total
-from folkscope.operators.skew import HotKeys, key_loads
+from folkscope.operators.skew import HotKeys, key_loads, skew_join, with_group_size
 from folkscope.workspace import stage
 
-ROUNDS = 6
-PULLS_PER_ROUND = 4
-# The part of its way towards the middle of its neighbours that a vertex moves in one pull.
-PULL = 0.7
+# A component of at most this many vertices is not contracted further.
+COARSEST = 8
+ROUNDS = 2
+# The parts of its way towards the middle of its neighbours that a vertex moves in the pulls of a round. As the
+# reciprocal roots of a Chebyshev polynomial, four of them smooth as much as seven equal ones.
+PULLS = (0.52, 0.68, 1.21, 2.74)
+# A cell is crowded if its vertices need more than this many times their width.
+CROWDING = 2.0
 # The part of a tile's width that its drawing may use.
 TILE_FILL = 0.9
 
@@ -33,15 +40,13 @@ def layout(edge_rows: DataFrame, by: Sequence[str], rounds: int = ROUNDS) -> Dat
     """``id, component, x, y`` of every vertex of stored or staged ``edge_rows``.
 
     Friends lie close together, components never overlap, and the largest one lies next to the origin.
-    More ``rounds`` untangle long, thin graphs further.
+    More ``rounds`` spread crowded parts more evenly.
     """
     vertices = stage(components(edge_rows, by))
     drawing = _Drawing(vertices, edge_rows, by)
-    points = vertices.withColumns({axis: _noise(axis) for axis in "xy"})
+    points = drawing.sketch()
     for done in range(1, rounds + 1):
-        for _ in range(PULLS_PER_ROUND):
-            points = drawing.pull(points)
-        points = drawing.push(stage(drawing.stretch(stage(points))), done / rounds)
+        points = drawing.push(drawing.relax(points), done / rounds)
     return drawing.fit(stage(points), _tiles(vertices, by))
 
 
@@ -51,19 +56,42 @@ class _Drawing:
     def __init__(self, vertices: DataFrame, edge_rows: DataFrame, by: Sequence[str]):
         self._by, self._graph = list(by), [*by, "component"]
         self._identity = [*self._graph, "component_size", "id"]
-        arcs = friendships.arcs(friendships.between_two(edge_rows), by)
+        self._vertices, self._edges = vertices, friendships.between_two(edge_rows)
+        arcs = friendships.arcs(self._edges, by)
         self._arcs = stage(arcs.union(vertices.select(*by, "id", "id")))
         self._hubs = HotKeys(key_loads(self._arcs, [*by, "id"]))
         self._giants = HotKeys(key_loads(vertices, self._graph))
 
-    def pull(self, points: DataFrame) -> DataFrame:
+    def sketch(self, level: int = 0) -> DataFrame:
+        """Where the vertices start: beside the one that they were contracted into, or else at random."""
+        by, vertex = self._by, [*self._by, "id"]
+        jitter = {axis: _spacing() * _noise(f"{axis}{level}") / 4 for axis in "xy"}
+        large = self._vertices.where(F.col("component_size") > COARSEST)
+        if large.isEmpty():
+            return self._vertices.withColumns(jitter)
+        parents = stage(choose_parents(self._edges, by, level).join(large.drop("component_size"), vertex))
+        merged = parents.select(*self._graph, F.col("parent").alias("id")).distinct()
+        merged = stage(with_group_size(merged, self._graph, "component_size", ["id"]))
+        coarse = _Drawing(merged, stage(contract(self._edges, parents.drop("component"), by)), by)
+        drawn = coarse.relax(coarse.sketch(level + 1)).select(*by, F.col("id").alias("parent"), "x", "y")
+        inherited = skew_join(parents.select(*vertex, "parent"), drawn, [*by, "parent"], spread_by=["id"])
+        beside = ((F.zeroifnull(axis) + jitter[axis]).alias(axis) for axis in "xy")
+        return self._vertices.join(inherited, vertex, "left").select(*self._identity, *beside)
+
+    def relax(self, points: DataFrame) -> DataFrame:
+        """A few pulls and a stretch, staged."""
+        for strength in PULLS:
+            points = self.pull(points, strength)
+        return stage(self.stretch(stage(points)))
+
+    def pull(self, points: DataFrame, strength: float) -> DataFrame:
         """Attraction along edges. Each vertex also has an arc to itself, which brings it its own position."""
         sent = self._hubs.join(self._arcs, points, [*self._by, "id"], spread_by=["neighbor"])
         own = F.col("id") == F.col("neighbor")
 
         def moved(axis: str) -> Column:
             here = F.max(F.when(own, F.col(axis)))
-            return (here + PULL * F.coalesce(_mean(F.when(~own, F.col(axis))) - here, F.lit(0))).alias(axis)
+            return (here + strength * F.coalesce(_mean(F.when(~own, F.col(axis))) - here, F.lit(0))).alias(axis)
 
         received = sent.groupBy(*self._graph, "component_size", "neighbor").agg(moved("x"), moved("y"))
         return received.withColumnRenamed("neighbor", "id")
@@ -80,10 +108,10 @@ class _Drawing:
         along = x - F.col("mid_x")
         offsets = {"x": along, "y": y - F.col("mid_y") - F.col("slope") * along}
         scaled = {axis: offsets[axis] / F.sqrt(F.greatest(f"var_{axis}", F.lit(1e-7))) for axis in "xy"}
-        return measured.select(*self._identity, *((scaled[a] + _spacing() * _noise(a) / 4).alias(a) for a in "xy"))
+        return measured.select(*self._identity, *((scaled[a] + _spacing() * _noise(a) / 50).alias(a) for a in "xy"))
 
     def push(self, points: DataFrame, progress: float) -> DataFrame:
-        """Repulsion: the vertices of a cell move away from their middle until they have their share of the area.
+        """Repulsion: the vertices of a crowded cell move away from their middle until they have their share of room.
 
         Cells shrink with ``progress`` from half the drawing to a few vertices, and shift so that no border lasts.
         """
@@ -93,7 +121,8 @@ class _Drawing:
         spread = _covariance(x, x) + _covariance(y, y)
         totals = {"mid_x": _mean(x), "mid_y": _mean(y), "spread": spread, "crowd": F.count("*")}
         due = (F.col("crowd") - 1) * _spacing() ** 2 / (2 * math.pi)
-        factor = F.greatest(F.sqrt(due / F.greatest("spread", F.lit(1e-7))), F.lit(1))
+        needed = F.sqrt(due / F.greatest("spread", F.lit(1e-7)))
+        factor = F.when(needed > CROWDING, needed).otherwise(1)
         pushed = ((F.col(f"mid_{a}") + factor * (F.col(a) - F.col(f"mid_{a}"))).alias(a) for a in "xy")
         return self._with_totals(cells, ["cell_x", "cell_y"], **totals).select(*self._identity, *pushed)
 
@@ -127,9 +156,9 @@ def _spacing() -> Column:
     return F.sqrt(_AREA / F.col("component_size"))
 
 
-def _noise(axis: str) -> Column:
-    """A number between -1 and 1 that depends on the vertex alone."""
-    return F.xxhash64("id", F.lit(axis)) / float(2**63)
+def _noise(salt: str) -> Column:
+    """A number between -1 and 1 that depends on the vertex and the ``salt`` alone."""
+    return F.xxhash64("id", F.lit(salt)) / float(2**63)
 
 
 def _alternate_bits(number: Column, lowest: int) -> Column:

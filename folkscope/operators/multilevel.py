@@ -53,8 +53,8 @@ def solve_graphs(edges: DataFrame, problem: GraphProblem, max_edges: int = MAX_T
         return skew_join(edges, sizes.where(oversized), by, how, spread_by=EDGE, loads=sizes)
 
     large = stage(among_oversized("left_semi")) if small_edges else edges
-    parents = stage(_choose_parents(large, by, level))
-    coarse = solve_graphs(stage(_contract(large, parents, by)), problem, max_edges, level + 1)
+    parents = stage(choose_parents(large, by, level))
+    coarse = solve_graphs(stage(contract(large, parents, by)), problem, max_edges, level + 1)
     children = skew_join(
         parents.drop("load"), coarse.withColumnRenamed("id", "parent"), [*by, "parent"], "left", spread_by=["id"]
     )
@@ -64,7 +64,7 @@ def solve_graphs(edges: DataFrame, problem: GraphProblem, max_edges: int = MAX_T
     return solved
 
 
-def _choose_parents(edges: DataFrame, by: list[str], seed: int) -> DataFrame:
+def choose_parents(edges: DataFrame, by: list[str], seed: int) -> DataFrame:
     """Each vertex joins whichever of itself and its neighbours hashes lowest.
 
     Whatever the ids, that removes a constant share of the vertices on average (Bögeholz et al., 2020).
@@ -74,7 +74,8 @@ def _choose_parents(edges: DataFrame, by: list[str], seed: int) -> DataFrame:
     return friendships.arcs(edges, by).groupBy(*by, "id").agg(parent.alias("parent"), F.count("*").alias("load"))
 
 
-def _contract(edges: DataFrame, parents: DataFrame, by: list[str]) -> DataFrame:
+def contract(edges: DataFrame, parents: DataFrame, by: list[str]) -> DataFrame:
+    """The edges between different ``parents``, once each."""
     for end in EDGE:
         named = parents.withColumnsRenamed({"id": end, "parent": f"{end}_parent"})
         edges = skew_join(edges, named.drop("load"), [*by, end], spread_by=EDGE, loads=named)

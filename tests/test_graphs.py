@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 from pathlib import Path
 from statistics import mean
 
+import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -163,6 +164,26 @@ def test_layout_keeps_friends_close_and_components_apart(spark):
     assert all(lies_before(a, b) or lies_before(b, a) for a, b in combinations(groups, 2))
 
 
+def crossings(edges: list[tuple], at: dict[int, complex]) -> int:
+    starts, ends = np.array([(at[a], at[b]) for a, b in edges]).T
+
+    def separates(start, end, one, other):
+        along = np.conj(end - start)
+        return (along * (one - start)).imag * (along * (other - start)).imag < -1e-18
+
+    crossed = (separates(*edge, starts, ends) & separates(starts, ends, *edge) for edge in zip(starts, ends))
+    return sum(map(np.count_nonzero, crossed)) // 2
+
+
+def test_layout_untangles_a_large_grid_and_a_long_path(spark):
+    lines = [range(100 * n, 100 * n + 60) for n in range(60)] + [range(n, 6_000, 100) for n in range(60)]
+    flat = {"grid": [edge for line in lines for edge in pairwise(line)], "path": list(pairwise(range(1_000)))}
+    drawn = layout(edge_rows(spark, flat), BY).collect()
+    for name, edges in flat.items():
+        at = {row.id: complex(row.x, row.y) for row in drawn if row.graph == name}
+        assert len(set(at.values())) == len(at) and crossings(edges, at) < len(edges) / 2
+
+
 def test_layout_does_not_depend_on_partitioning(spark):
     rows = edge_rows(spark, tangled_graphs())
     assert rows_of(layout(rows.repartition(5), BY)) == rows_of(layout(rows.coalesce(1), BY))
