@@ -1,7 +1,5 @@
 """What is known of a DataFrame's size before it runs. It saves work on small inputs, and forces no broadcast."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,12 +16,12 @@ def has_small_inputs(rows: DataFrame) -> bool:
 
 def is_small_table(rows: DataFrame) -> bool:
     """Whether ``rows`` are at most the rows of one small stored table, which Spark broadcasts unasked."""
-    return has_small_inputs(rows) and not _has_step(rows, "Generate|Expand|Join|Union")
+    return has_small_inputs(rows) and not _has_step(rows, "GENERATE", "JOIN", "UNION")
 
 
 def guard_expanded(side: DataFrame) -> DataFrame:
     """Keep an exploded join side from being broadcast: Spark's estimate takes a whole array for one row."""
-    return side.hint("merge") if _has_step(side, "Generate") else side
+    return side.hint("merge") if _has_step(side, "GENERATE") else side
 
 
 def split_bytes(spark: SparkSession) -> int:
@@ -48,8 +46,10 @@ def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().analyzed()
 
 
-def _has_step(rows: DataFrame, names: str) -> bool:
-    return bool(re.search(rf"^[ :+-]*(?:{names})\b", _plan(rows).toString(), re.MULTILINE))
+def _has_step(rows: DataFrame, *kinds: str) -> bool:
+    """Asks the plan itself, which fails loudly for a kind of step that Spark no longer knows."""
+    plan, known = _plan(rows), getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return any(plan.containsPattern(known.withName(kind)) for kind in kinds)
 
 
 def _settings(spark: SparkSession):
