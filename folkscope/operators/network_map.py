@@ -1,8 +1,8 @@
 """A map of the whole friendship network, on which every circle of friends is a compact district.
 
 A drawing made by forces crushes a social network into a ball around its hubs. Here people are instead put in a row, by
-region, circle and clique, and the row is laid along a Hilbert curve. Any stretch of that curve fills a compact patch, so
-friends lie close together and everybody has the same room.
+region, circle and clique, and the row is laid along a Hilbert curve. Any stretch of that curve fills a compact patch,
+so friends lie close together and everybody has the same room.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,8 +38,9 @@ class NetworkMap:
             lambda: _regions(labels, self.links, region_levels),
             lambda: circles(network, CLIQUE_STEPS).select("id", F.col("circle").alias("clique")),
         )
-        people = skew_join(labels, regions, ["circle"], spread_by=["id"]).join(cliques, "id").join(network.degrees, "id")
-        self.people = stage(_along_curve(stage(people), ["regions", "clique", "id"]).drop("regions", "clique"))
+        people = skew_join(labels, regions, ["circle"], spread_by=["id"])
+        people = stage(people.join(cliques, "id").join(network.degrees, "id"))
+        self.people = stage(_along_curve(people, ["regions", "clique", "id"]).drop("regions", "clique"))
 
     def overview(self) -> DataFrame:
         """``circle, size, x, y``: each circle as one node, at the mean position of its people."""

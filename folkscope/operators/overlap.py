@@ -205,8 +205,9 @@ class StoredOverlaps(Overlaps):
         self.requests, self._memberships = comparisons(requests), memberships
         self._few = self.requests.count() <= BROADCAST_REQUESTS
         find = _shared_within_buckets if self._few else shared_ids
+        shared = find(community_pairs(requests), memberships, sizes)
         with configured(requests.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
-            self._keep(find(community_pairs(requests), memberships, sizes).select(*PAIR, "id", "a_profiles", "b_copies"))
+            self._keep(shared.select(*PAIR, "id", "a_profiles", "b_copies"))
 
     @cached_property
     def listed(self) -> DataFrame:

@@ -74,7 +74,7 @@ def review_sentiment(spark: SparkSession, source: str) -> DataFrame:
 
 
 def save_sentiment(reviews: DataFrame, scorer: Scorer, output: Output, name: str) -> tuple[DataFrame, DataFrame]:
-    """Run a model once: save its scores as ``{name}_sentences``, and the labels made from them as ``{name}_reviews``."""
+    """Run a model once: save its scores as ``{name}_sentences``, and the reviews' labels as ``{name}_reviews``."""
     scores = scorer.sentences(reviews, REVIEW).withColumnRenamed("sentence_pos", "pos")
     sentences = output.write(f"{name}_sentences", scores)
     labelled = label_reviews(reviews, sentences, REVIEW).select(*SENTIMENT_COLUMNS)

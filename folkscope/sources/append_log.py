@@ -31,7 +31,8 @@ class AppendLog:
     def read(self) -> DataFrame:
         """All rows of the batches that are complete."""
         edition = self._catalogue.current()
-        return self._catalogue.read(self.schema, edition.files if edition.number else self._catalogue.find(_ALL_BATCHES))
+        files = edition.files if edition.number else self._catalogue.find(_ALL_BATCHES)
+        return self._catalogue.read(self.schema, files)
 
     def stream(self) -> DataFrame:
         """The rows as a stream, for a next step to follow."""
@@ -64,7 +65,8 @@ class AppendLog:
         edition = self._catalogue.current()
         reached = edition.note.get("reached", {})
         earlier = (name for name in self._catalogue.find(_ALL_BATCHES) if _batch(name) < _reached(reached, name)[0])
-        return sorted(f"{self.path}/{name}" for name in {*earlier, *self._catalogue.find("_parts/*")} - {*edition.files})
+        unlisted = {*earlier, *self._catalogue.find("_parts/*")}.difference(edition.files)
+        return sorted(f"{self.path}/{name}" for name in unlisted)
 
     @property
     def _catalogue(self) -> Catalogue:

@@ -30,9 +30,10 @@ class MemberStore:
         """Replace the store by the members of these pages, by default in a bucket for each shuffle partition."""
         buckets = buckets or fixed_partitions(self.spark)
         version = qualified(self.spark, versions.upcoming(self.spark, self.path, str(buckets)))
-        writer = overlap.memberships_with_profiles(member_pages).repartition(buckets, "id").write
+        memberships = overlap.memberships_with_profiles(member_pages).repartition(buckets, "id")
+        writer = memberships.write.bucketBy(buckets, "id").sortBy("group_id", "id")
         with self._table_name() as name:
-            writer.bucketBy(buckets, "id").sortBy("group_id", "id").saveAsTable(name, "parquet", path=f"{version}/members")
+            writer.saveAsTable(name, "parquet", path=f"{version}/members")
             key_loads(self.spark.table(name), ["group_id"]).write.parquet(f"{version}/sizes")
         write_file(self.spark, f"{version}/_SUCCESS", b"")
 

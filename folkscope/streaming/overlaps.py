@@ -20,6 +20,7 @@ from folkscope.workspace import stage
 
 PAGE_KEY = ["group_id", "page_offset"]
 MEMBER_KEY = ["group_id", "id"]
+FOR_GOOD = GroupStateTimeout.NoTimeout
 
 CURRENT_PAGE = "fetch_id bigint, ids array<bigint>"
 MOVE = "group_id string, id bigint, pages bigint"
@@ -49,11 +50,11 @@ class OverlapSizes(StreamJob):
         pages = landed.select(*PAGE_KEY, "fetch_id", F.array_compact("items.id").alias("ids"))
         named = stage(overlap.named_communities(self.requests).distinct())
         by_page = pages.join(named, "group_id", "left_semi").groupBy(*PAGE_KEY)
-        moves = by_page.applyInPandasWithState(_turn_page, MOVE, CURRENT_PAGE, "append", GroupStateTimeout.NoTimeout)
+        moves = by_page.applyInPandasWithState(_turn_page, MOVE, CURRENT_PAGE, "append", FOR_GOOD)
         log = AppendLog(self.spark, handover, MOVE, MEMBER_KEY, compacted=False)
         yield Step("moves", moves, lambda batch: batch.append(log, summed(MEMBER_KEY)(batch.rows)))
         by_person = log.stream().groupBy("id")
-        moved = by_person.applyInPandasWithState(_move, MOVED_PERSON, MEMBERSHIPS, "append", GroupStateTimeout.NoTimeout)
+        moved = by_person.applyInPandasWithState(_move, MOVED_PERSON, MEMBERSHIPS, "append", FOR_GOOD)
         yield Step("memberships", moved, self._recount)
 
     def result(self) -> DataFrame:

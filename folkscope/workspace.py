@@ -114,7 +114,8 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
 def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     """The files that match a glob, with their bytes."""
     file_system, glob = _locate(spark, pattern)
-    return {match.getPath().toString(): match.getLen() for match in file_system.globStatus(glob) or [] if match.isFile()}
+    matches = file_system.globStatus(glob) or []
+    return {match.getPath().toString(): match.getLen() for match in matches if match.isFile()}
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:

@@ -13,7 +13,7 @@ def test_no_match_is_lost_and_only_an_overfull_filter_lets_many_others_pass(spar
 
 
 def test_keys_of_several_columns_other_integer_types_and_none_at_all(spark, as_if_large):
-    rows = frame(spark, "n int, name string, rest string", [(1, "a", "x"), (1, "a", "y"), (1, "b", ""), (None, "a", "")])
+    rows = frame(spark, "n int, name string, s string", [(1, "a", "x"), (1, "a", "y"), (1, "b", ""), (None, "a", "")])
     keys = frame(spark, "name string, n bigint", [("a", 1), ("a", 1), ("c", 2)])
     assert rows_of(likely_matches(rows, keys)) == [(1, "a", "x"), (1, "a", "y")]
     assert rows_of(likely_matches(rows, keys.limit(0))) == []
