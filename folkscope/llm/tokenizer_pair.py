@@ -3,7 +3,7 @@
 import json
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, count
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -15,13 +15,13 @@ from folkscope.llm import arrays
 from folkscope.llm.pretokens import Encoder, PreTokenizer, TokenTable, spelled_bytes
 from folkscope.llm.texts import Texts
 
-WORKER_CACHE_ENTRIES = 2**20
+WORKER_CACHE_ENTRIES = 2**21
 # The character that stands for a space in a piece.
 PIECE_SPACE = "▁"
 
 # A pre-token is remembered as its ids of both tokenizers, those of the second with this bit set.
 _SECOND = 2**31
-# Remembered instead for a pre-token that either tokenizer fails to spell.
+# Stands in for the first id of a pre-token that either tokenizer fails to spell.
 _MISSPELLED = 2**31 - 1
 
 
@@ -56,7 +56,7 @@ class TokenizerPair:
         return len(_loaded(self).spellings[0]), len(_loaded(self).spellings[1])
 
     def encode(self, texts: pa.Array) -> tuple[Tokens, Tokens]:
-        """The tokens of A and of B. A text has none if it is null or empty, or if either's bytes differ from its own."""
+        """The tokens of A and of B. A text has none if it is null or empty, or if either fails to spell it."""
         spaced = [text and b" " + text for text in texts.cast(pa.large_binary()).to_pylist()]
         return _loaded(self).encode(Texts(pa.array(spaced, pa.large_binary())))
 
@@ -113,19 +113,20 @@ class _LoadedPair:
         return offsets, ids
 
     def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """What is to be remembered of these pre-tokens: how many ids each has, and all of them end to end."""
         a_counts, a_ids = self._a.encode(pieces)
-        by_a = arrays.lists(arrays.offsets_of(a_counts), a_ids)
-        fenced = (self._b.encode(self._fence + piece.decode(errors="replace")) for piece in pieces)
-        by_b = pa.array([ids[self._fence_tokens :] for ids in fenced], pa.list_(pa.uint32()))
-        a_bytes, b_bytes = (
-            pc.binary_join(arrays.lists(ids.offsets, spellings.take(ids.values)), b"").to_pylist()
-            for ids, spellings in zip((by_a, by_b), self.spellings)
-        )
-        both = [
-            [*a, *(number | _SECOND for number in b)] if piece == from_a == from_b else [_MISSPELLED]
-            for piece, a, b, from_a, from_b in zip(pieces, by_a.to_pylist(), by_b.to_pylist(), a_bytes, b_bytes)
-        ]
-        return np.fromiter(map(len, both), np.int64), np.fromiter(chain.from_iterable(both), np.uint32)
+        fenced = self._b.encode([self._fence + piece.decode(errors="replace") for piece in pieces], num_threads=1)
+        by_b = pc.list_slice(pa.array(fenced, pa.list_(pa.uint32())), self._fence_tokens)
+        b_counts, b_ids = by_b.value_lengths().to_numpy(), by_b.flatten().to_numpy()
+        starts = arrays.offsets_of(a_counts + b_counts)[:-1]
+        both = np.empty(len(a_ids) + len(b_ids), np.uint32)
+        both[arrays.ranges(starts, a_counts)] = a_ids
+        both[arrays.ranges(starts + a_counts, b_counts)] = b_ids | _SECOND
+
+        for counts, ids, spellings in zip((a_counts, b_counts), (a_ids, b_ids), self.spellings):
+            spelled = pc.binary_join(arrays.lists(arrays.offsets_of(counts), spellings.take(ids)), b"")
+            both[starts[np.asarray(pc.not_equal(spelled, pa.array(pieces, pa.binary())))]] = _MISSPELLED
+        return a_counts + b_counts, both
 
     def _piece_bytes(self, number: int) -> bytes:
         piece = self._b.id_to_piece(number)
