@@ -17,8 +17,11 @@ from folkscope.llm.frames import Keyed, annotate, join_summary, map_batches, set
 from folkscope.llm.repeats import shared_spans, span_lists, spans_by_document, unpack_spans
 from folkscope.llm.suffix_segments import FIELDS, Segmenter, SuffixSorter
 from folkscope.llm.texts import Texts
+from folkscope.session import fixed_partitions
+from folkscope.workspace import distil
 
-# A group with more segments is sorted in shards of about this many.
+# A group with more segments than a task's share is sorted in shards of that size, which lies between these two.
+MIN_SEGMENTS_PER_SHARD = 64
 SEGMENTS_PER_SHARD = 1_024
 # By this factor segments get narrower, and so their groups smaller, from one pass to the next.
 NARROWING = 6
@@ -48,10 +51,13 @@ def remove_repeated_bytes(
     if length < 1:
         raise ValueError("A repeated string has at least one byte.")
     keyed = Keyed.by(docs, id_column, F.xxhash64(text))
-    findings = _find_copies(keyed.select(text=F.col(text)), Segmenter(length))
-    unwanted = findings.where("later") if keep_first else findings
-    spans = spans_by_document(unwanted.select("doc", (F.shiftleft("start", 32) + F.col("count")).alias("span")))
-    cut = partial(_cut, length=length)
+
+    def find_spans() -> DataFrame:
+        findings = _find_copies(keyed.select(text=F.col(text)), Segmenter(length))
+        unwanted, span = findings.where("later") if keep_first else findings, F.shiftleft("start", 32) + F.col("count")
+        return settle(spans_by_document(unwanted.select("doc", span.alias("span"))))
+
+    spans, cut = distil(docs.sparkSession, find_spans), partial(_cut, length=length)
     result = keyed.finish(spans, lambda rows, found: annotate(rows, cut, _RESULT, F.col(text), found["spans"]))
     return result.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
@@ -68,7 +74,8 @@ def _find_copies(texts: DataFrame, segmenter: Segmenter) -> DataFrame:
 
 def _grouped(segments: DataFrame) -> DataFrame:
     """Bring each key's segments together. ``shard`` is -1 unless there are too many for that."""
-    shards = segments.groupBy("key").agg(F.ceil(F.count("*") / SEGMENTS_PER_SHARD).alias("shards"))
+    share = max(segments.count() // fixed_partitions(segments.sparkSession), MIN_SEGMENTS_PER_SHARD)
+    shards = segments.groupBy("key").agg(F.ceil(F.count("*") / min(share, SEGMENTS_PER_SHARD)).alias("shards"))
     sized = join_summary(segments, shards.where(F.col("shards") > 1), "key", "left")
     shard = F.coalesce(F.pmod(F.xxhash64("doc", "start"), "shards"), F.lit(-1))
     dealt = sized.withColumn("shard", shard).drop("shards", "later")
