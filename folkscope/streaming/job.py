@@ -134,16 +134,3 @@ class StreamJob(ABC):
         known = self.spark.readStream.schema(rows.select(*key).schema).parquet(versions.current(self.spark, seeds))
         both = rows.unionByName(known.withColumn("_seed", F.lit(True)), allowMissingColumns=True)
         return both.dropDuplicates(key).where(F.col("_seed").isNull()).drop("_seed")
-
-
-def with_history(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """In update mode: each key that a batch touches, with its rows ``before`` the batch and ``after`` it, as lists.
-
-    The rows are held in the state store, so a key should have few. They are stamped with their batch's time,
-    which Spark keeps for a replay.
-    """
-    values = F.struct(*stream.drop(*keys).columns).alias("values")
-    stamped = stream.select(*keys, F.struct(values, F.current_timestamp().alias("batch_time")).alias("row"))
-    earlier = F.filter("rows", lambda row: row["batch_time"] != F.current_timestamp())
-    histories = stamped.groupBy(*keys).agg(F.collect_list("row").alias("rows"))
-    return histories.select(*keys, earlier["values"].alias("before"), F.col("rows.values").alias("after"))

@@ -1,6 +1,5 @@
 """Following the sizes of communities and their overlaps while member pages land."""
 
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,6 +15,7 @@ from folkscope.sources.append_log import AppendLog
 from folkscope.sources.change_table import ChangeTable, summed
 from folkscope.sources.output import Output
 from folkscope.streaming.job import Batch, Step, StreamJob
+from folkscope.streaming.net_state import net_changes
 from folkscope.workspace import stage
 
 PAGE_KEY = ["group_id", "page_offset"]
@@ -24,8 +24,6 @@ FOR_GOOD = GroupStateTimeout.NoTimeout
 
 CURRENT_PAGE = "fetch_id bigint, ids array<bigint>"
 MOVE = "group_id string, id bigint, pages bigint"
-MEMBERSHIPS = "groups array<string>, pages array<bigint>"
-MOVED_PERSON = "id bigint, before array<string>, after array<string>"
 SIZES = "request_id bigint, a_people bigint, b_people bigint, shared bigint"
 
 
@@ -53,20 +51,14 @@ class OverlapSizes(StreamJob):
         moves = by_page.applyInPandasWithState(_turn_page, MOVE, CURRENT_PAGE, "append", FOR_GOOD)
         log = AppendLog(self.spark, handover, MOVE, MEMBER_KEY, compacted=False)
         yield Step("moves", moves, lambda batch: batch.append(log, summed(MEMBER_KEY)(batch.rows)))
-        by_person = log.stream().groupBy("id")
-        moved = by_person.applyInPandasWithState(_move, MOVED_PERSON, MEMBERSHIPS, "append", FOR_GOOD)
-        yield Step("memberships", moved, self._recount)
+        yield Step("memberships", net_changes(log.stream(), "id", _net_memberships, handover), self._recount)
 
     def result(self) -> DataFrame:
         return self.requests.drop(*PAIR).join(self.sizes.read(), "request_id", "left").fillna(0)
 
     def _recount(self, batch: Batch) -> None:
         """Count each moved person twice, as they are now with sign 1 and as they were with sign -1."""
-        now, then = (
-            batch.rows.select(F.struct("id", F.lit(sign).alias("sign")).alias("id"), F.explode(moment))
-            for moment, sign in (("after", 1), ("before", -1))
-        )
-        signed = stage(now.union(then).toDF("id", "group_id"))
+        signed = stage(batch.rows.where(F.col("pages") > 0).select(F.struct("id", "sign").alias("id"), "group_id"))
         net = signed.groupBy("group_id", "id.id").agg(F.sum("id.sign").alias("change")).where(F.col("change") != 0)
         changed = stage(net.groupBy("group_id").agg(F.sum("change").alias("people")))
 
@@ -95,16 +87,7 @@ def _turn_page(page: tuple[str, int], fetches: Iterator[pd.DataFrame], state: Gr
             yield pd.DataFrame({"group_id": page[0], "id": sorted(people), "pages": sign})
 
 
-def _move(person: tuple[int], moves: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep on how many pages of each community a person is, and nothing once they have left all."""
-    pages = Counter(dict(zip(*state.get)) if state.exists else {})
-    before = sorted(+pages)
-    for some in moves:
-        for group, change in zip(some["group_id"].tolist(), some["pages"].tolist()):
-            pages[group] += change
-    if net := {group: count for group, count in pages.items() if count}:
-        state.update((list(net), list(net.values())))
-    else:
-        state.remove()
-    if (after := sorted(+pages)) != before:
-        yield pd.DataFrame({"id": person, "before": [before], "after": [after]})
+def _net_memberships(moves: pd.DataFrame) -> pd.DataFrame:
+    """On how many pages of each community a person is; no row for a community that they have left."""
+    pages = moves.groupby(MEMBER_KEY, as_index=False, sort=False)["pages"].sum()
+    return pages[pages["pages"] != 0]

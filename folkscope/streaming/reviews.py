@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +10,8 @@ from folkscope.operators.sentiment import LABELS, Scorer
 from folkscope.sources.append_log import AppendLog
 from folkscope.sources.change_table import ChangeTable, summed
 from folkscope.sources.output import Output
-from folkscope.streaming.job import Batch, Step, StreamJob, with_history
+from folkscope.streaming.job import Batch, Step, StreamJob
+from folkscope.streaming.net_state import net_changes
 
 VERSION = ["review_id", "revision"]
 
@@ -22,7 +24,7 @@ FILM_COUNTS = (
 class FilmSentiment(StreamJob):
     """Keeps each film's reviews by label in ``film_sentiment``. An edit withdraws the version before it.
 
-    The first step labels every version of a review once, and the second compares it with the review's others.
+    The first step labels every version of a review once, and the second keeps only each review's highest.
     """
 
     def __init__(self, output: Output, scorer: Scorer):
@@ -34,21 +36,19 @@ class FilmSentiment(StreamJob):
         labelled = AppendLog(self.spark, handover, LABELLED, VERSION, compacted=False)
         new = source.select(*VERSION, "film_id", "text").dropDuplicates(VERSION)
         yield Step("labels", new, lambda batch: batch.append(labelled, self.scorer.reviews(batch.rows, VERSION)))
-        yield Step("counts", with_history(labelled.stream(), ["review_id"]), self._count, "update")
+        yield Step("counts", net_changes(labelled.stream(), "review_id", _highest_revisions, handover), self._count)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
     def _count(self, batch: Batch) -> None:
-        added, withdrawn = _contributions(batch.rows, "after", 1), _contributions(batch.rows, "before", -1)
-        batch.merge(self.counts, added.unionByName(withdrawn))
-
-
-def _contributions(histories: DataFrame, moment: str, sign: int) -> DataFrame:
-    """What the highest revision of each review at that ``moment`` adds to its film's counts, times ``sign``."""
-    current = histories.where(F.size(moment) > 0).select(F.array_max(moment).alias("version")).select("version.*")
-    counts = (
-        F.when(F.col("result").eqNullSafe(label), sign).otherwise(0).alias(f"n_{name}")
-        for name, label in {**LABELS, "unscored": None}.items()
-    )
-    return current.select("film_id", F.lit(sign).alias("reviews"), *counts)
+        """Withdraw what each review of the batch added to its film's counts, and add what it does now."""
+        counts = (
+            F.when(F.col("result").eqNullSafe(label), F.col("sign")).otherwise(0).alias(f"n_{name}")
+            for name, label in {**LABELS, "unscored": None}.items()
+        )
+        batch.merge(self.counts, batch.rows.select("film_id", F.col("sign").alias("reviews"), *counts))
+
+
+def _highest_revisions(versions: pd.DataFrame) -> pd.DataFrame:
+    return versions.sort_values("revision", ascending=False).drop_duplicates("review_id")
