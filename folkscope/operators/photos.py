@@ -9,6 +9,7 @@ from folkscope.functions import urls
 from folkscope.functions.numeric import percent
 from folkscope.operators import responses
 from folkscope.operators.bloom import likely_matches
+from folkscope.operators.key_ranges import within_key_ranges
 from folkscope.operators.ranking import latest
 from folkscope.operators.responses import ALBUM, API_PAGE_SIZE
 from folkscope.operators.skew import HotKeys, key_loads, skew_join
@@ -74,11 +75,12 @@ def files_to_store(fetched_manifest: DataFrame) -> DataFrame:
 def with_content(files: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add the ``content`` of each ``fetch_id`` of the staged ``files``.
 
-    Which download becomes which file was settled on narrow rows, and a Bloom filter of those downloads leaves the
-    rest of the log where it lies. So only the images wanted are shuffled, and just once. An image that very many
-    files share, such as a placeholder, is copied to several tasks.
+    Which download becomes which file was settled on narrow rows. Only the stretches of the log that hold those
+    downloads are read, and a Bloom filter leaves the rest of them where it lies. So only the images wanted are
+    shuffled, and just once. An image that very many files share, such as a placeholder, is copied to several tasks.
     """
-    wanted = likely_matches(fetches.select("fetch_id", "content").dropna(), files.select("fetch_id"))
+    stretches = within_key_ranges(fetches.select("fetch_id", "content").dropna(), files, "fetch_id")
+    wanted = likely_matches(stretches, files.select("fetch_id"))
     images = wanted.dropDuplicates(["fetch_id"])
     popular = HotKeys(key_loads(files, ["fetch_id"]))
     if popular.loads is None:

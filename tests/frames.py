@@ -56,6 +56,14 @@ def shuffled_bytes(spark: SparkSession, action: Callable) -> int:
     return written.getCount() - before
 
 
+def bytes_read(spark: SparkSession, action: Callable) -> int:
+    """How many bytes ``action`` reads from local files. Vectored reads are not counted, so they should be off."""
+    files = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    before = files.getLong("bytesRead")
+    action()
+    return files.getLong("bytesRead") - before
+
+
 def job_count(spark: SparkSession, action: Callable) -> int:
     """How many jobs ``action`` starts."""
     context, group = spark.sparkContext, uuid4().hex

@@ -9,7 +9,7 @@ import pytest
 from folkscope.sources import catalogue, versions
 from folkscope.sources.catalogue import Catalogue
 from folkscope.sources.image_archive import FILE_SCHEMA, ImageArchive
-from tests.frames import arrow_table, frame, plan_of, rows_of, shuffled_bytes
+from tests.frames import arrow_table, bytes_read, frame, plan_of, rows_of, shuffled_bytes
 
 IMAGE_BYTES = 4_000
 LOG = "fetch_id bigint, content binary"
@@ -75,6 +75,16 @@ def test_shuffled_bytes_follow_the_images_wanted_and_not_the_log(spark, as_if_la
     assert holds(archive, first_downloads(460))
 
 
+def test_only_the_row_groups_of_the_log_that_hold_new_images_are_read(spark, as_if_large, configure, archive, tmp_path):
+    configure("parquet.hadoop.vectored.io.enabled", False)
+    log, logged = tmp_path / "grouped.parquet", arrow_table(LOG, [(fetch, image(fetch)) for fetch in range(4_000)])
+    # Images as small as these would be copied into the footer as statistics, which every task reads.
+    pq.write_table(logged, log, row_group_size=100, write_statistics=["fetch_id"])
+    fetches, downloads = spark.read.parquet(str(log)), {name: name for name in (3, 4, 2_050, 3_998, 3_999)}
+    read = bytes_read(spark, lambda: archive.add(files(spark, downloads), fetches))
+    assert 300 * IMAGE_BYTES < read < 400 * IMAGE_BYTES and holds(archive, downloads)
+
+
 def test_a_run_that_is_killed_before_its_last_step_publishes_nothing(spark, archive, fetches):
     def killed(*_):
         raise RuntimeError("killed by the test")
