@@ -8,18 +8,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from folkscope.sources.schemas import SCHEMAS
-
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of ``sql``, with the folder's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
