@@ -12,7 +12,9 @@ from folkscope.operators.bloom import likely_matches
 from folkscope.operators.key_ranges import within_key_ranges
 from folkscope.operators.ranking import latest
 from folkscope.operators.responses import ALBUM, API_PAGE_SIZE
+from folkscope.operators.sizes import has_small_inputs
 from folkscope.operators.skew import HotKeys, key_loads, skew_join
+from folkscope.workspace import release, stage
 
 PHOTO = [*ALBUM, "pos"]
 FILE = [*ALBUM, "file_name"]
@@ -67,6 +69,16 @@ def with_fetches(photos: DataFrame, fetches: DataFrame) -> DataFrame:
     return skew_join(photos, latest(sizes, ["url"], "fetch_id"), ["url"], "left", spread_by=PHOTO)
 
 
+def stage_with_fetches(photos: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Stage :func:`with_fetches` for a selection of photos. A large log's other urls are dropped before any shuffle."""
+    if has_small_inputs(fetches):
+        return stage(with_fetches(photos, fetches))
+    selection = stage(photos)
+    fetched = stage(with_fetches(selection, likely_matches(fetches, selection.select("url"))))
+    release(selection)
+    return fetched
+
+
 def files_to_store(fetched_manifest: DataFrame) -> DataFrame:
     """The photos that end up as files: of the successful ones with the same path, the last."""
     return latest(fetched_manifest.where(F.col("fetch_id").isNotNull()), FILE, "pos")

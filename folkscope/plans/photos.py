@@ -26,7 +26,7 @@ def _refs(tables: Tables, links: DataFrame | None = None) -> DataFrame:
 def _albums_and_manifest(tables: Tables, refs: DataFrame, flow: Flow) -> tuple[DataFrame, DataFrame]:
     albums = stage(photos.selected_albums(refs, responses.albums(tables.read("album_pages")), flow))
     listed = photos.manifest(albums, tables.read("photo_pages"), flow)
-    return albums, stage(photos.with_fetches(listed, tables.read("photo_fetches")))
+    return albums, photos.stage_with_fetches(listed, tables.read("photo_fetches"))
 
 
 def archive(tables: Tables, refs: DataFrame, flow: Flow, output: Output) -> DataFrame:

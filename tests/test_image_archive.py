@@ -1,14 +1,19 @@
 """An archive run costs what it changes. The images here are made-up bytes."""
 
 import random
+import shutil
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from folkscope.plans.photos import album_download
+from folkscope.plans.photos_sql import ALBUM_ARCHIVE_TOTALS
 from folkscope.sources import catalogue, versions
 from folkscope.sources.catalogue import Catalogue
 from folkscope.sources.image_archive import FILE_SCHEMA, ImageArchive
+from tests.compare import assert_matches_sql
 from tests.frames import arrow_table, bytes_read, frame, plan_of, rows_of, shuffled_bytes
 
 IMAGE_BYTES = 4_000
@@ -85,6 +90,19 @@ def test_only_the_row_groups_of_the_log_that_hold_new_images_are_read(spark, as_
     assert 300 * IMAGE_BYTES < read < 400 * IMAGE_BYTES and holds(archive, downloads)
 
 
+def test_a_whole_run_does_not_even_shuffle_the_urls_of_other_downloads(
+    spark, configure, made_up_tables, tmp_path, output
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    source, dice = str(shutil.copytree(made_up_tables, tmp_path / "source")), random.Random(1)
+    log, urls = f"{source}/photo_fetches.parquet", [dice.randbytes(50).hex() for _ in range(50_000)]
+    others = [{"fetch_id": 10**9 + n, "url": url, "content": b"x"} for n, url in enumerate(urls)]
+    pq.write_table(pa.concat_tables([pq.read_table(log), arrow_table("photo_fetches", others)]), log)
+    moved = shuffled_bytes(spark, lambda: album_download(spark, source, output.folder))
+    assert moved < sum(map(len, urls)) / 20
+    assert_matches_sql(output.read("album_totals"), ALBUM_ARCHIVE_TOTALS, source)
+
+
 def test_a_run_that_is_killed_before_its_last_step_publishes_nothing(spark, archive, fetches):
     def killed(*_):
         raise RuntimeError("killed by the test")
