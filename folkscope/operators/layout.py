@@ -18,7 +18,8 @@ from folkscope.operators.components import components
 from folkscope.operators.multilevel import choose_parents, contract
 from folkscope.operators.ranking import running_total
 from folkscope.operators.skew import HotKeys, key_loads, skew_join, with_group_size
-from folkscope.workspace import stage
+from folkscope.session import concurrently
+from folkscope.workspace import distil, stage
 
 # A component of at most this many vertices is not contracted further.
 COARSEST = 8
@@ -37,11 +38,15 @@ _FIXED_POINT = 2**28
 
 
 def layout(edge_rows: DataFrame, by: Sequence[str], rounds: int = ROUNDS) -> DataFrame:
-    """``id, component, x, y`` of every vertex of stored or staged ``edge_rows``.
+    """Stage ``id, component, x, y`` of every vertex of stored or staged ``edge_rows``.
 
     Friends lie close together, components never overlap, and the largest one lies next to the origin.
     More ``rounds`` spread crowded parts more evenly.
     """
+    return distil(edge_rows.sparkSession, lambda: stage(_draw(edge_rows, by, rounds)))
+
+
+def _draw(edge_rows: DataFrame, by: Sequence[str], rounds: int) -> DataFrame:
     vertices = stage(components(edge_rows, by))
     drawing = _Drawing(vertices, edge_rows, by)
     points = drawing.sketch()
@@ -70,10 +75,8 @@ class _Drawing:
         if large.isEmpty():
             return self._vertices.withColumns(jitter)
         parents = stage(choose_parents(self._edges, by, level).join(large.drop("component_size"), vertex))
-        merged = parents.select(*self._graph, F.col("parent").alias("id")).distinct()
-        merged = stage(with_group_size(merged, self._graph, "component_size", ["id"]))
-        coarse = _Drawing(merged, stage(contract(self._edges, parents.drop("component"), by)), by)
-        drawn = coarse.relax(coarse.sketch(level + 1)).select(*by, F.col("id").alias("parent"), "x", "y")
+        drawn = distil(parents.sparkSession, lambda: self._draw_contracted(parents, level + 1))
+        drawn = drawn.select(*by, F.col("id").alias("parent"), "x", "y")
         inherited = skew_join(parents.select(*vertex, "parent"), drawn, [*by, "parent"], spread_by=["id"])
         beside = ((F.zeroifnull(axis) + jitter[axis]).alias(axis) for axis in "xy")
         return self._vertices.join(inherited, vertex, "left").select(*self._identity, *beside)
@@ -136,6 +139,17 @@ class _Drawing:
         tiled = self._giants.join(boxed, tiles, self._graph, spread_by=["id"])
         return tiled.select(*self._by, "id", "component", *placed)
 
+    def _draw_contracted(self, parents: DataFrame, level: int) -> DataFrame:
+        """Stage the points of the graph in which every vertex is merged into its parent."""
+        merged = parents.select(*self._graph, F.col("parent").alias("id")).distinct()
+        vertices, edges = concurrently(
+            parents.sparkSession,
+            lambda: stage(with_group_size(merged, self._graph, "component_size", ["id"])),
+            lambda: stage(contract(self._edges, parents.drop("component"), self._by)),
+        )
+        coarse = _Drawing(vertices, edges, self._by)
+        return coarse.relax(coarse.sketch(level))
+
     def _with_totals(self, points: DataFrame, within: list[str], **totals: Column) -> DataFrame:
         """Add aggregates over each component, or over its parts ``within``. Staged, they let a hot key be split."""
         keys = [*self._graph, *within]

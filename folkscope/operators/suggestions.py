@@ -12,7 +12,7 @@ from folkscope.operators import friendships
 from folkscope.operators.network import Network
 from folkscope.operators.ranking import running_total, top_per_group
 from folkscope.operators.skew import HotKeys, grid_join, skew_join
-from folkscope.workspace import stage
+from folkscope.workspace import distil, stage
 
 HUB_ABOVE = 256
 SKIPPED_HUBS = 4
@@ -28,8 +28,12 @@ def suggest_friends(
     """``id, suggested_id, place, mutual_friends``: everybody's ``k`` strangers with most mutual friends, ties by id.
 
     A hub has more than ``hub_above`` friends, and each person skips up to ``skipped_hubs``. Both decide only the
-    cost: further hubs are walked through, spread over a grid of tasks.
+    cost: further hubs are walked through, spread over a grid of tasks. Only the result stays staged.
     """
+    return distil(network.edges.sparkSession, lambda: stage(_suggest(network, k, hub_above, skipped_hubs)))
+
+
+def _suggest(network: Network, k: int, hub_above: int, skipped_hubs: int) -> DataFrame:
     arcs, hubs = friendships.arcs(network.edges, []), network.degrees.where(F.col("degree") > hub_above)
     fans = stage(network.attach(arcs, "neighbor", hubs, ["id"]).withColumnRenamed("neighbor", "hub"))
     skipped = stage(top_per_group(fans, ["id"], [F.desc("degree"), "hub"], skipped_hubs))

@@ -1,6 +1,7 @@
 """Small DataFrames from Python rows, and back."""
 
 from collections.abc import Callable, Iterable
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from folkscope.sources.schemas import SCHEMAS
+from folkscope.workspace import shared_folder
 
 
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
@@ -64,6 +66,11 @@ def bytes_read(spark: SparkSession, action: Callable) -> int:
     return files.getLong("bytesRead") - before
 
 
+def staged_tables(spark: SparkSession) -> set[Path]:
+    """The tables that lie staged in the shared folder."""
+    return set(Path(shared_folder(spark)).glob("stage-*"))
+
+
 def job_count(spark: SparkSession, action: Callable) -> int:
     """How many jobs ``action`` starts."""
     context, group = spark.sparkContext, uuid4().hex

@@ -15,7 +15,7 @@ from folkscope.operators.layout import layout
 from folkscope.plans import graphs
 from folkscope.sources import graph_files, versions
 from folkscope.sources.tables import Tables
-from tests.frames import frame, rows_of
+from tests.frames import frame, rows_of, staged_tables
 
 BY = ["graph"]
 LISTS = "id bigint, error string, friends array<bigint>"
@@ -147,7 +147,9 @@ def test_components_are_the_same_in_a_task_and_by_contraction(spark, request, ma
 def test_layout_keeps_friends_close_and_components_apart(spark):
     mesh = [(100 * x + y, 100 * x + y + step) for x in range(12) for y in range(12) for step in (1, 100)]
     edges = [*mesh, *combinations(range(5_000, 5_005), 2), (6_000, 6_001), (7_000, None), (7_001, 7_001)]
-    drawn = layout(edge_rows(spark, {"g": edges}), BY).collect()
+    rows, staged_before = edge_rows(spark, {"g": edges}), staged_tables(spark)
+    drawn = layout(rows, BY).collect()
+    assert len(staged_tables(spark) - staged_before) == 1
     at = {row.id: (row.x, row.y) for row in drawn}
     groups = components_by_merging(edges)
     assert len(drawn) == len(set(at.values())) == sum(map(len, groups))

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from folkscope.operators.suggestions import suggest_friends
-from tests.frames import rows_of, shuffled_bytes
+from tests.frames import rows_of, shuffled_bytes, staged_tables
 from tests.test_network import network_of
 
 
@@ -29,8 +29,9 @@ def test_skipping_hubs_changes_no_suggestion(spark, request, hub_above, skipped_
     dice, reach = random.Random(1), {150: 0.8, 3: 0.5, 70: 0.4, 299: 0.3, 71: 0.3, 0: 0.1}
     edges = [(hub, person) for hub, share in reach.items() for person in range(300) if dice.random() < share]
     edges += [(dice.randrange(320), dice.randrange(320)) for _ in range(200)] + [(400, n) for n in [150, *range(18)]]
-    found = suggest_friends(network_of(spark, edges, alone=[-1]), 3, hub_above, skipped_hubs)
-    assert rows_of(found) == by_walking_everywhere(edges, 3)
+    network, staged_before = network_of(spark, edges, alone=[-1]), staged_tables(spark)
+    found = suggest_friends(network, 3, hub_above, skipped_hubs)
+    assert rows_of(found) == by_walking_everywhere(edges, 3) and len(staged_tables(spark) - staged_before) == 1
 
 
 def test_the_friends_of_a_hub_are_never_paired_off(spark):
