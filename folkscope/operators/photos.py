@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folkscope.functions import urls
@@ -63,9 +63,15 @@ def manifest(albums: DataFrame, photo_pages: DataFrame, flow: Flow) -> DataFrame
     )
 
 
+def download_sizes(fetches: DataFrame, *carried: Column) -> DataFrame:
+    """``url, fetch_id, bytes`` of every attempt, from a log or an index of one. ``bytes`` is null if it failed."""
+    size = F.length("content").cast("long") if "content" in fetches.columns else F.col("bytes")
+    return fetches.select("url", "fetch_id", size.alias("bytes"), *carried)
+
+
 def with_fetches(photos: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add ``fetch_id`` and ``bytes`` of the newest download of each ``url`` that succeeded; null if none did."""
-    sizes = fetches.select("url", "fetch_id", F.length("content").cast("long").alias("bytes")).dropna()
+    sizes = download_sizes(fetches).dropna()
     return skew_join(photos, latest(sizes, ["url"], "fetch_id"), ["url"], "left", spread_by=PHOTO)
 
 

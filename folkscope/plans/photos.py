@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from folkscope.functions.urls import album_folder
 from folkscope.operators import downloads, photos, responses
-from folkscope.operators.photos import PHOTO, SINGLE_ALBUM, WHOLE_OWNER, Flow
+from folkscope.operators.photos import FILE, PHOTO, SINGLE_ALBUM, WHOLE_OWNER, Flow
 from folkscope.operators.responses import ALBUM
 from folkscope.session import concurrently
 from folkscope.sources import image_files
+from folkscope.sources.download_index import DownloadIndex
 from folkscope.sources.image_archive import ImageArchive
 from folkscope.sources.output import Output
 from folkscope.sources.tables import Tables
@@ -16,6 +17,8 @@ from folkscope.workspace import releases_stages, stage
 
 
 def _archive_of(flow: str, output: Output) -> ImageArchive:
+    if flow not in (SINGLE_ALBUM.name, WHOLE_OWNER.name):
+        raise ValueError(f"There is no flow called {flow!r}")
     return ImageArchive(output.spark, output.path(f"{flow}_files"))
 
 
@@ -23,20 +26,29 @@ def _refs(tables: Tables, links: DataFrame | None = None) -> DataFrame:
     return photos.album_refs(tables.read("run_requests") if links is None else links)
 
 
-def _albums_and_manifest(tables: Tables, refs: DataFrame, flow: Flow) -> tuple[DataFrame, DataFrame]:
+def _albums_and_manifest(tables: Tables, refs: DataFrame, flow: Flow, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
     albums = stage(photos.selected_albums(refs, responses.albums(tables.read("album_pages")), flow))
     listed = photos.manifest(albums, tables.read("photo_pages"), flow)
-    return albums, photos.stage_with_fetches(listed, tables.read("photo_fetches"))
+    return albums, photos.stage_with_fetches(listed, sizes)
+
+
+def _download_sizes(fetches: DataFrame, output: Output) -> DataFrame:
+    return DownloadIndex(output.spark, output.path("download_index")).sizes(fetches)
 
 
-def archive(tables: Tables, refs: DataFrame, flow: Flow, output: Output) -> DataFrame:
+def _with_checksums(files: DataFrame) -> DataFrame:
+    size, checksum = F.length("content").cast("long"), F.sha2("content", 256)
+    return files.withColumns({"bytes": size, "sha256": checksum}).drop("content")
+
+
+def archive(tables: Tables, refs: DataFrame, flow: Flow, output: Output, log: str | None = None) -> DataFrame:
     """Store the selected albums' images, list those that failed, and total each album.
 
     Two flows give the same path different sizes of a photo, so each has its own datasets: ``album_files`` and
-    ``album_failed_photos``, or ``owner_files`` and ``owner_failed_photos``.
+    ``album_failed_photos``, or ``owner_files`` and ``owner_failed_photos``. They share the ``download_index``.
     """
-    albums, manifest = _albums_and_manifest(tables, refs, flow)
-    fetches = tables.read("photo_fetches")
+    fetches = Tables(tables.spark, log or tables.folder).read("photo_fetches")
+    albums, manifest = _albums_and_manifest(tables, refs, flow, _download_sizes(fetches, output))
     failed = manifest.where(F.col("fetch_id").isNull()).select(*PHOTO, "url")
     concurrently(
         output.spark,
@@ -48,14 +60,15 @@ def archive(tables: Tables, refs: DataFrame, flow: Flow, output: Output) -> Data
 
 @releases_stages
 def album_download(
-    spark: SparkSession, source: str, output: str | None = None, links: DataFrame | None = None
+    spark: SparkSession, source: str, output: str | None = None, links: DataFrame | None = None, log: str | None = None
 ) -> DataFrame:
     """Archive each linked album in its first size. The queue is taken to be as long as the album declares.
 
-    ``links`` is any table with an ``album_url``, by default the folder's ``run_requests``.
+    ``links`` is any table with an ``album_url``, by default the folder's ``run_requests``. ``log`` is the folder that
+    holds ``photo_fetches``, if the source does not.
     """
     tables, folder = Tables(spark, source), Output.at(spark, output)
-    totals = archive(tables, _refs(tables, links), SINGLE_ALBUM, folder).select(
+    totals = archive(tables, _refs(tables, links), SINGLE_ALBUM, folder, log).select(
         *ALBUM,
         album_folder(F.col("owner_id"), F.col("album_id")).alias("folder"),
         F.col("declared").alias("queued"),
@@ -69,15 +82,15 @@ def album_download(
 
 @releases_stages
 def owner_photo_archive(
-    spark: SparkSession, source: str, output: str | None = None, links: DataFrame | None = None
+    spark: SparkSession, source: str, output: str | None = None, links: DataFrame | None = None, log: str | None = None
 ) -> DataFrame:
     """Archive all albums of each linked owner in their last size, with totals per owner.
 
-    ``links`` is any table with an ``album_url``, by default the folder's ``run_requests``.
+    ``links`` and ``log`` are as for :func:`album_download`.
     """
     tables, folder = Tables(spark, source), Output.at(spark, output)
     refs = _refs(tables, links)
-    albums = archive(tables, refs, WHOLE_OWNER, folder)
+    albums = archive(tables, refs, WHOLE_OWNER, folder, log)
     totals = albums.groupBy("owner_id").agg(
         F.count("*").alias("albums"),
         F.sum("listed").alias("queued"),
@@ -88,10 +101,13 @@ def owner_photo_archive(
     return folder.write("owner_totals", owners.join(totals, "owner_id", "left").fillna(0))
 
 
+def archive_inventory(spark: SparkSession, source: str, flow: str = "album") -> DataFrame:
+    """List the files of the ``album`` or ``owner`` archive in ``source``, with checksums of their stored bytes."""
+    return _with_checksums(_archive_of(flow, Output(spark, source)).read().select(*FILE, "fetch_id", "content"))
+
+
 def unpack_archive(spark: SparkSession, source: str, output: str | None = None, flow: str = "album") -> DataFrame:
     """Write the ``album`` or ``owner`` archive in ``source`` out as files in album folders, logged in ``unpacked``."""
-    if flow not in (SINGLE_ALBUM.name, WHOLE_OWNER.name):
-        raise ValueError(f"There is no flow called {flow!r}")
     files, folder = _archive_of(flow, Output(spark, source)).read(), Output.at(spark, output)
     return folder.write("unpacked", image_files.write_images(files, folder.folder))
 
@@ -110,11 +126,11 @@ def album_folder_roundtrip(
     Images that cannot be written are recorded in ``unwritten``. ``links`` is as for :func:`album_download`.
     """
     tables, folder = Tables(spark, source), Output.at(spark, output)
-    _, manifest = _albums_and_manifest(tables, _refs(tables, links), SINGLE_ALBUM)
-    files = photos.with_content(stage(photos.files_to_store(manifest)), tables.read("photo_fetches"))
+    fetches = tables.read("photo_fetches")
+    _, manifest = _albums_and_manifest(tables, _refs(tables, links), SINGLE_ALBUM, _download_sizes(fetches, folder))
+    files = photos.with_content(stage(photos.files_to_store(manifest)), fetches)
     folder.write("unwritten", image_files.write_images(files, folder.folder).where(F.col("error").isNotNull()))
-    size, checksum = F.length("content").cast("long"), F.sha2("content", 256)
-    return load_album_folders(spark, folder.folder).withColumns({"bytes": size, "sha256": checksum}).drop("content")
+    return _with_checksums(load_album_folders(spark, folder.folder))
 
 
 def album_refs(spark: SparkSession, source: str) -> DataFrame:

@@ -50,6 +50,14 @@ SELECT owner_id, album_id, {_FOLDER} AS folder, coalesce(size, 0)::BIGINT AS que
 FROM albums SEMI JOIN refs USING (owner_id, album_id)
 LEFT JOIN (FROM outcomes WHERE flow = 'album') USING (owner_id, album_id) GROUP BY owner_id, album_id, size"""
 
+ALBUM_ARCHIVE_FILES = f"""
+WITH {_OUTCOMES},
+newest AS (
+    SELECT url, max(fetch_id) AS fetch_id, arg_max(sha256(content), fetch_id) AS sha256 FROM photo_fetches
+    WHERE content IS NOT NULL GROUP BY url)
+SELECT owner_id, album_id, string_split(url, '/')[-1] AS file_name, fetch_id, length AS bytes, sha256
+FROM outcomes JOIN newest USING (url) WHERE flow = 'album' AND stored"""
+
 OWNER_ARCHIVE_TOTALS = f"""
 WITH {_OUTCOMES},
 owners AS (
