@@ -58,18 +58,36 @@ def download_monitor_stream(
 
 
 def film_sentiment_stream(
-    spark: SparkSession, source: str, output: str | None = None, checkpoint: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    every: str | None = None,
+    expected_reviews: int = 0,
 ) -> DataFrame:
-    """Score reviews as they arrive, and keep each film's sentiment counts current through edits."""
-    job = FilmSentiment(Output.at(spark, output), word_weight_scorer(spark, source))
+    """Score reviews as they arrive, and keep each film's sentiment counts current through edits.
+
+    The first start sizes the state by the reviews on which it catches up. If it runs ``every`` interval instead, or
+    many more are to come, give ``expected_reviews``.
+    """
+    job = FilmSentiment(Output.at(spark, output), word_weight_scorer(spark, source), expected_reviews)
     return job.run(Tables(spark, source).stream("review_feed"), checkpoint, every)
 
 
 @releases_stages
 def overlap_size_stream(
-    spark: SparkSession, source: str, output: str | None = None, checkpoint: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    every: str | None = None,
+    expected_people: int = 0,
 ) -> DataFrame:
-    """Keep the sizes of the requested communities and their overlaps current while member pages land."""
+    """Keep the sizes of the requested communities and their overlaps current while member pages land.
+
+    The first start sizes the state by the people on whom it catches up. If it runs ``every`` interval instead, or
+    many more are to come, give ``expected_people``.
+    """
     tables = Tables(spark, source)
-    job = OverlapSizes(Output.at(spark, output), tables.read("run_requests"))
+    job = OverlapSizes(Output.at(spark, output), tables.read("run_requests"), expected_people)
     return job.run(tables.stream("member_pages"), checkpoint, every)

@@ -9,30 +9,35 @@ from functools import reduce
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from folkscope.session import fixed_partitions, ship_package
+from folkscope.sources.append_log import AppendLog
 from folkscope.workspace import find_paths, read_file, write_file
 
-# A batch rewrites the buckets that it touches, each this small a part of one partition of the state.
+# A batch rewrites the buckets that it touches, so a bucket is planned for no more keys than this.
+KEYS_PER_BUCKET = 64
+# However few keys are expected, each partition of the state has this many buckets to grow into.
 BUCKETS_PER_PARTITION = 256
 
 Fold = Callable[[pd.DataFrame], pd.DataFrame]
 
 
-def net_changes(stream: DataFrame, key: str, fold: Fold, folder: str) -> DataFrame:
+def net_changes(log: AppendLog, key: str, fold: Fold, expected_keys: int = 0) -> DataFrame:
     """The net rows of each ``key`` that a batch touches: as they were with ``sign`` -1, and as they are with 1.
 
     ``fold`` gives the net rows of some rows, key by key. It is applied to arrivals chunk by chunk, so it must give the
     same however they are grouped, and no key's history is ever held. A key without net rows takes no state.
     64-bit numbers must not be null, because pandas would round their column.
 
-    The number of buckets is settled at the first start and noted in ``folder``, which belongs to the checkpoint.
+    The number of buckets is settled at the first start, for the keys that the ``log`` holds by then or for
+    ``expected_keys`` if those are more. It is noted beside the log, which belongs to the checkpoint.
     """
-    ship_package(stream.sparkSession)
+    ship_package(log.spark)
+    stream = log.stream()
     columns = stream.columns
 
     def folded(some: pd.DataFrame, more: pd.DataFrame) -> pd.DataFrame:
@@ -50,7 +55,7 @@ def net_changes(stream: DataFrame, key: str, fold: Fold, folder: str) -> DataFra
             state.remove()
         yield _stacked(before.assign(sign=-1), after.assign(sign=1))
 
-    bucket = F.pmod(F.xxhash64(key), F.lit(_bucket_count(stream.sparkSession, folder)))
+    bucket = F.pmod(F.xxhash64(key), F.lit(_bucket_count(log, key, expected_keys)))
     signed = StructType([*stream.schema.toNullable(), *StructType.fromDDL("sign int")])
     buckets = stream.withColumn("_bucket", bucket).groupBy("_bucket")
     return buckets.applyInPandasWithState(update, signed, "rows binary", "append", GroupStateTimeout.NoTimeout)
@@ -65,9 +70,10 @@ def _stacked(some: pd.DataFrame, more: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([some, more], ignore_index=True) if len(some) else more
 
 
-def _bucket_count(spark: SparkSession, folder: str) -> int:
+def _bucket_count(log: AppendLog, key: str, expected_keys: int) -> int:
     """A restart on a cluster of another size must find every key in the bucket where it was left."""
-    note = f"{folder}/buckets"
+    spark, note = log.spark, f"{log.path}/buckets"
     if not find_paths(spark, note):
-        write_file(spark, note, b"%d" % (BUCKETS_PER_PARTITION * fixed_partitions(spark)))
+        keys = max(expected_keys, *log.read().agg(F.approx_count_distinct(key)).first())
+        write_file(spark, note, b"%d" % max(keys // KEYS_PER_BUCKET, BUCKETS_PER_PARTITION * fixed_partitions(spark)))
     return int(read_file(spark, note))

@@ -33,14 +33,16 @@ class OverlapSizes(StreamJob):
     A page fetched again replaces its earlier version, so people leave as well as join. The first step turns
     pages into such moves, and the second keeps each person's net memberships, in which moves cancel. Every size is a
     sum over people, so it recounts only those who moved, before and after, and only for the requests that name
-    a community in which somebody moved.
+    a community in which somebody moved. The memberships are laid out for the people who wait at the first start, or
+    for ``expected_people`` if those are more.
     """
 
-    def __init__(self, output: Output, requests: DataFrame):
+    def __init__(self, output: Output, requests: DataFrame, expected_people: int = 0):
         super().__init__(output)
         fold = summed(["request_id"], keep_zeros=True)
         self.sizes = ChangeTable(self.spark, output.path("overlap_sizes"), SIZES, fold)
         self.requests = overlap.comparisons(requests)
+        self.expected_people = expected_people
 
     def steps(self, source: DataFrame, handover: str) -> Iterator[Step]:
         ship_package(self.spark)
@@ -51,7 +53,7 @@ class OverlapSizes(StreamJob):
         moves = by_page.applyInPandasWithState(_turn_page, MOVE, CURRENT_PAGE, "append", FOR_GOOD)
         log = AppendLog(self.spark, handover, MOVE, MEMBER_KEY, compacted=False)
         yield Step("moves", moves, lambda batch: batch.append(log, summed(MEMBER_KEY)(batch.rows)))
-        yield Step("memberships", net_changes(log.stream(), "id", _net_memberships, handover), self._recount)
+        yield Step("memberships", net_changes(log, "id", _net_memberships, self.expected_people), self._recount)
 
     def result(self) -> DataFrame:
         return self.requests.drop(*PAIR).join(self.sizes.read(), "request_id", "left").fillna(0)

@@ -24,19 +24,21 @@ FILM_COUNTS = (
 class FilmSentiment(StreamJob):
     """Keeps each film's reviews by label in ``film_sentiment``. An edit withdraws the version before it.
 
-    The first step labels every version of a review once, and the second keeps only each review's highest.
+    The first step labels every version of a review once, and the second keeps only each review's highest. That state
+    is laid out for the reviews that wait at the first start, or for ``expected_reviews`` if those are more.
     """
 
-    def __init__(self, output: Output, scorer: Scorer):
+    def __init__(self, output: Output, scorer: Scorer, expected_reviews: int = 0):
         super().__init__(output)
         self.counts = ChangeTable(self.spark, output.path("film_sentiment"), FILM_COUNTS, summed(["film_id"]))
         self.scorer = scorer
+        self.expected_reviews = expected_reviews
 
     def steps(self, source: DataFrame, handover: str) -> Iterator[Step]:
         labelled = AppendLog(self.spark, handover, LABELLED, VERSION, compacted=False)
         new = source.select(*VERSION, "film_id", "text").dropDuplicates(VERSION)
         yield Step("labels", new, lambda batch: batch.append(labelled, self.scorer.reviews(batch.rows, VERSION)))
-        yield Step("counts", net_changes(labelled.stream(), "review_id", _highest_revisions, handover), self._count)
+        yield Step("counts", net_changes(labelled, "review_id", _highest_revisions, self.expected_reviews), self._count)
 
     def result(self) -> DataFrame:
         return self.counts.read()
