@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from folkscope.llm.frames import join_summary, spare_name
 from folkscope.session import ship_package
@@ -20,6 +21,7 @@ _FIELDS = (
     "part string, filter_order string, step int, filter string, "
     "kept long, removed long, redundant long, unique_fails long, shapley long"
 )
+_COST_FIELDS = ("cost", "cost_rank")
 
 
 def audit_filters(
@@ -28,6 +30,7 @@ def audit_filters(
     *,
     part: Column | str | None = None,
     losses: Mapping[str, Column] | None = None,
+    costs: Mapping[str, Column | int] | None = None,
     separator: str = ",",
 ) -> DataFrame:
     """One row for each ``part``, each ``filter_order`` and each ``step`` of it, from 1, with that step's ``filter``.
@@ -40,26 +43,37 @@ def audit_filters(
     * ``shapley`` is the filter's ``removed`` summed over all orders: its Shapley value times their number.
     * Each of ``losses`` sums a condition or whole number, such as a label or a token count, over the ``removed``.
 
-    A null condition is no failure, a null loss is 0, and a null part is ``''``. Repeated rows are each counted, other
-    columns are ignored, and an empty table has no parts. A part has ``k * k!`` rows for ``k`` filters, so more than
-    about eight should be audited in groups.
+    All orders keep the same documents, but not for the same work. ``costs`` says in whole units what each filter
+    takes to judge a document, such as its length for a classifier. They add ``cost``, the work of the step on the
+    documents that reach it, and ``cost_rank``, which is 1 for the part's cheapest orders; ties share a rank.
+
+    A null condition is no failure, a null loss or cost is 0, and a null part is ``''``. Repeated rows are each counted,
+    other columns are ignored, and an empty table has no parts. A loss may not be named like another result column.
+    A part has ``k * k!`` rows for ``k`` filters, so more than about eight should be audited in groups.
     """
     if not failures:
         raise ValueError("There must be a filter to audit.")
+    if costs is not None and costs.keys() != failures.keys():
+        raise ValueError("There must be a cost for each filter, and no other.")
     ship_package(docs.sparkSession)
     names, losses = list(failures), dict(losses or {})
+    prices = [F.lit(costs[name]) for name in names] if costs else []
+    schema = StructType.fromDDL(_FIELDS)
+    for name in [*losses, *(_COST_FIELDS if costs else ())]:
+        if name.lower() in map(str.lower, schema.names):
+            raise ValueError(f"Two result columns would be called {name!r}.")
+        schema.add(name, "long")
     part = F.col(part) if isinstance(part, str) else F.lit(part)
     mask = sum(F.when(failed, 1 << bit).otherwise(0) for bit, failed in enumerate(failures.values()))
-    weights = (F.coalesce(F.sum(weight.cast("long")), F.lit(0)) for weight in [F.lit(1), *losses.values()])
+    weights = (F.coalesce(F.sum(weight.cast("long")), F.lit(0)) for weight in [F.lit(1), *losses.values(), *prices])
     masks = docs.groupBy(F.coalesce(part.cast("string"), F.lit("")).alias("part"), mask.alias("mask"))
     tallies = masks.agg(*(weight.alias(f"weight_{place}") for place, weight in enumerate(weights)))
+    loss_count = len(losses)
 
     def play_orders(tally: pa.Table) -> pa.Table:
-        return _part_report(tally, names, separator)
+        return pa.table(_part_report(tally, names, loss_count, separator), schema.names)
 
-    fields = _FIELDS + "".join(f", loss_{place} long" for place in range(len(losses)))
-    report = tallies.groupBy("part").applyInArrow(play_orders, fields)
-    return report.withColumnsRenamed({f"loss_{place}": name for place, name in enumerate(losses)})
+    return tallies.groupBy("part").applyInArrow(play_orders, schema)
 
 
 def mark_later_copies(docs: DataFrame, content: str, *, id_column: str = "doc_id") -> DataFrame:
@@ -97,8 +111,8 @@ def _orders(count: int) -> tuple[np.ndarray, np.ndarray]:
     return orders, np.argsort(orders, axis=1).astype(np.int8)
 
 
-def _part_report(tally: pa.Table, names: Sequence[str], separator: str) -> pa.Table:
-    """The rows of one part, from its at most ``2 ** len(names)`` masks and their weights."""
+def _part_report(tally: pa.Table, names: Sequence[str], loss_count: int, separator: str) -> list:
+    """The columns of one part, from its at most ``2 ** len(names)`` masks and their sizes, losses and any costs."""
     count = len(names)
     orders, positions = _orders(count)
     fails = (tally["mask"].to_numpy()[:, None] >> np.arange(count)) & 1 == 1
@@ -107,22 +121,28 @@ def _part_report(tally: pa.Table, names: Sequence[str], separator: str) -> pa.Ta
 
     lost = np.zeros((len(orders), count + 1, weights.shape[1]), np.int64)
     np.add.at(lost, (np.arange(len(orders)), steps), weights[:, None])
-    removed, *losses = lost[:, :count].transpose(2, 0, 1)
+    removed, *losses = lost[:, :count, : 1 + loss_count].transpose(2, 0, 1)
+    work = lost[:, :, 1 + loss_count :]
     redundant = [sizes @ (fails[:, orders[:, place]] & (steps < place)) for place in range(count)]
     unique_fails = sizes @ (fails & (fails.sum(axis=1, keepdims=True) == 1))
     shapley = np.take_along_axis(removed, positions, axis=1).sum(axis=0)
 
     labels = np.array(names, object)[orders]
-    columns = {
-        "filter_order": np.repeat([separator.join(order) for order in labels], count),
-        "step": np.tile(np.arange(1, count + 1, dtype=np.int32), len(orders)),
-        "filter": labels,
-        "kept": sizes.sum() - removed.cumsum(axis=1),
-        "removed": removed,
-        "redundant": np.column_stack(redundant),
-        "unique_fails": unique_fails[orders],
-        "shapley": shapley[orders],
-        **{f"loss_{place}": loss for place, loss in enumerate(losses)},
-    }
-    flat = {name: values.ravel() for name, values in columns.items()}
-    return pa.table({"part": pa.repeat(tally["part"][0], orders.size), **flat})
+    filter_order = np.repeat([separator.join(order) for order in labels], count)
+    step = np.tile(np.arange(1, count + 1, dtype=np.int32), len(orders))
+    kept = sizes.sum() - removed.cumsum(axis=1)
+    counts = kept, removed, np.column_stack(redundant), unique_fails[orders], shapley[orders]
+    columns = filter_order, step, labels, *counts, *losses, *(_costs(work, orders) if work.size else ())
+    return [pa.repeat(tally["part"][0], orders.size), *(values.ravel() for values in columns)]
+
+
+def _costs(work: np.ndarray, orders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cost of each step of each order, and that order's rank.
+
+    ``work[order, place, filter]`` is what a filter would take for the documents that go at a place or, last, never.
+    A step is reached by those that go at its own place or later.
+    """
+    reaching = work[:, ::-1].cumsum(axis=1)[:, ::-1]
+    costs = np.take_along_axis(reaching[:, :-1], orders[:, :, None], axis=2)[:, :, 0]
+    totals = costs.sum(axis=1)
+    return costs, np.repeat(np.searchsorted(np.sort(totals), totals) + 1, orders.shape[1])

@@ -85,6 +85,40 @@ def test_own_filters_null_conditions_weights_and_clashing_columns(spark):
     ]
 
 
+def test_costs_equal_the_work_of_running_every_order(spark, rng):
+    texts = [None, "", *(prose(rng, rng.randint(1, 6), "ab!") for _ in range(80))]
+    docs = numbered(spark, texts).withColumns({"cost": F.lit("mine"), "half": F.col("doc_id") % 2})
+    banned = {"twin": "aa", "copy": "aa", "loud": "!!", "model": "bab"}
+    failures = {name: F.col("text").contains(letters) for name, letters in banned.items()}
+    costs = {"model": F.length("text"), "loud": 1, "copy": 3, "twin": 3}
+    report = audit_filters(docs, failures, part="half", losses={"a.b": F.lit(1)}, costs=costs)
+
+    def work_of(order: tuple, left: list[str]) -> list[int]:
+        work = []
+        for name in order:
+            work.append(sum(len(text) if name == "model" else costs[name] for text in left))
+            left = [text for text in left if banned[name] not in text]
+        return work
+
+    expected = []
+    for half in (0, 1):
+        works = {order: work_of(order, [text or "" for text in texts[half::2]]) for order in permutations(banned)}
+        for order, work in works.items():
+            rank = 1 + sum(sum(other) < sum(work) for other in works.values())
+            expected += [(str(half), ",".join(order), step, cost, rank) for step, cost in enumerate(work, 1)]
+    assert in_order(report.select("part", "filter_order", "step", "cost", "cost_rank").collect()) == in_order(expected)
+    assert report.where("`a.b` != removed").isEmpty()
+
+
+def test_missing_costs_and_clashing_losses_are_refused(spark):
+    docs, failures = numbered(spark, ["a"]), {"any": F.lit(True)}
+    with pytest.raises(ValueError, match="cost for each"):
+        audit_filters(docs, failures, costs={"other": 1})
+    for name in ("Kept", "cost"):
+        with pytest.raises(ValueError, match=name):
+            audit_filters(docs, failures, losses={name: F.lit(1)}, costs={"any": 1})
+
+
 def test_only_a_larger_id_is_a_later_copy(spark):
     expected = [(1, "a", False)] * 2 + [(2, "a", True), (None, "a", False), (3, None, False), (4, None, False)]
     docs = frame(spark, expected).withColumn("later_copy", F.lit("old"))
