@@ -112,9 +112,12 @@ def unpack_archive(spark: SparkSession, source: str, output: str | None = None,
     return folder.write("unpacked", image_files.write_images(files, folder.folder))
 
 
-def load_album_folders(spark: SparkSession, source: str) -> DataFrame:
-    """Load the files in the album folders under ``source`` as a table of owner, album, name and content."""
-    return image_files.read_images(spark, source)
+def load_album_folders(spark: SparkSession, source: str, links: DataFrame | None = None) -> DataFrame:
+    """Load the files in the album folders under ``source`` as a table of owner, album, name and content.
+
+    With ``links``, a table with an ``album_url``, only the linked albums are read, and no task lists all folders.
+    """
+    return image_files.read_images(spark, source, None if links is None else photos.album_refs(links))
 
 
 @releases_stages
@@ -170,9 +173,14 @@ def download_progress(spark: SparkSession, source: str) -> DataFrame:
     return photos.progress(load_albums(spark, source), Tables(spark, source).read("photo_pages"))
 
 
-def album_reconcile(spark: SparkSession, source: str) -> DataFrame:
-    """Check every album's declared size against the photos listed and the images fetched."""
+def album_reconcile(spark: SparkSession, source: str, archived_in: str | None = None) -> DataFrame:
+    """Check every album's declared size against the photos listed and the images fetched.
+
+    ``archived_in`` is the output of archive runs on this log. Its download index spares reading the images again.
+    """
     fetches = Tables(spark, source).read("photo_fetches")
+    if archived_in:
+        fetches = _download_sizes(fetches, Output(spark, archived_in))
     return photos.reconcile(load_albums(spark, source), load_photos(spark, source), fetches)
 
 

@@ -22,8 +22,9 @@ INDEX_SCHEMA = "url string, fetch_id bigint, bytes bigint, log_file bigint"
 class DownloadIndex:
     """The narrow rows of a download log, each with a hash of the path, size and time of the file that it came from.
 
-    Only files that have landed or changed since the last use are read, and the rows of files that are gone are
-    dropped. The index thus always answers as the log would, and losing it costs one scan of the log.
+    Files that have landed or changed since the last use are indexed, and the rows of files that are gone are dropped.
+    The index thus answers as the log would, and losing it costs one scan of the log. Of a Parquet or ORC file that is
+    already indexed only the footer is read; a JSON log is still read through.
     """
 
     def __init__(self, spark: SparkSession, path: str):

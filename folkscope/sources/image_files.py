@@ -49,10 +49,12 @@ def write_images(files: DataFrame, root: str) -> DataFrame:
     return files.select("path", "content").mapInPandas(write_batches, "path string, error string")
 
 
-def read_images(spark: SparkSession, root: str) -> DataFrame:
+def read_images(spark: SparkSession, root: str, albums: DataFrame | None = None) -> DataFrame:
     """``owner_id, album_id, file_name, content`` of every file in the album folders under ``root``.
 
     Albums are listed side by side, and their files are dealt out again, so a giant album is read by many tasks.
+    Finding the album folders is a single listing, which a file system cannot split. Where they are too many for that,
+    ``albums`` names the ``owner_id, album_id`` to read; one that has no folder gives no row.
     """
     uri = _reachable(spark, root)
 
@@ -76,8 +78,13 @@ def read_images(spark: SparkSession, root: str) -> DataFrame:
             for _, some in batch.groupby(batch.index // FILES_PER_BATCH):
                 yield some.assign(content=some["path"].map(read))
 
-    top = spark.range(1, numPartitions=1).select(F.lit(posixpath.dirname(urls.ALBUM_FOLDER)).alias("path"))
-    paths = entries(entries(top, fs.FileType.Directory), fs.FileType.File)
+    if albums is None:
+        top = spark.range(1, numPartitions=1).select(F.lit(posixpath.dirname(urls.ALBUM_FOLDER)).alias("path"))
+        album_folders = entries(top, fs.FileType.Directory)
+    else:
+        named = albums.select(urls.album_folder(F.col("owner_id"), F.col("album_id")).alias("path"))
+        album_folders = named.repartition(fixed_partitions(spark), "path").distinct()
+    paths = entries(album_folders, fs.FileType.File)
     folder = F.regexp_replace("path", r"/[^/]*\z", "")
     owner, album = urls.linked_owner(folder), urls.linked_album(folder)
     files = paths.where(owner.isNotNull() & album.isNotNull()).mapInPandas(read_batches, "path string, content binary")

@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from folkscope.operators.photos import download_sizes
-from folkscope.plans.photos import album_download, archive_inventory, owner_photo_archive
-from folkscope.plans.photos_sql import ALBUM_ARCHIVE_FILES, ALBUM_ARCHIVE_TOTALS, OWNER_ARCHIVE_TOTALS
+from folkscope.plans.photos import album_download, album_reconcile, archive_inventory, owner_photo_archive
+from folkscope.plans.photos_sql import ALBUM_ARCHIVE_FILES, ALBUM_ARCHIVE_TOTALS, OWNER_ARCHIVE_TOTALS, RECONCILIATION
 from folkscope.sources import catalogue
 from folkscope.sources.catalogue import Catalogue, Edition
 from folkscope.sources.download_index import DownloadIndex
@@ -114,3 +114,9 @@ def test_later_runs_of_either_flow_leave_the_old_images_unread(spark, log, made_
     assert_matches_sql(output.read("album_totals"), ALBUM_ARCHIVE_TOTALS, made_up_tables)
     assert_matches_sql(output.read("owner_totals"), OWNER_ARCHIVE_TOTALS, made_up_tables)
     assert_matches_sql(archive_inventory(spark, output.folder), ALBUM_ARCHIVE_FILES, made_up_tables)
+
+
+def test_albums_are_reconciled_from_the_index_alone(spark, as_if_large, made_up_tables, output):
+    checked = album_reconcile(spark, made_up_tables, archived_in=output.folder)
+    assert not any("photo_fetches" in file for file in checked.inputFiles())
+    assert_matches_sql(checked, RECONCILIATION, made_up_tables)

@@ -90,6 +90,15 @@ def test_empty_hidden_and_oddly_named_files_read_back(spark, tmp_path):
     assert dict(rows_of(image_files.read_images(spark, str(tmp_path)), "file_name", "content")) == contents
 
 
+def test_linked_albums_are_read_without_listing_all_folders(spark, tmp_path):
+    files = [(f"saved/album-1_{album}/{name}", b"1") for album in (2, 3) for name in "ab"]
+    image_files.write_images(frame(spark, "path string, content binary", files), str(tmp_path)).collect()
+    links = frame(spark, "album_url string", [(link,) for link in ("x/album-1_2", "album-1_2", "album5_5", "", None)])
+    linked, everything = (photo_jobs.load_album_folders(spark, str(tmp_path), some) for some in (links, None))
+    assert plan_of(linked).count("MapInPandas") == plan_of(everything).count("MapInPandas") - 1
+    assert rows_of(linked) == [(-1, 2, "a", b"1"), (-1, 2, "b", b"1")]
+
+
 def test_album_folders_hold_what_the_archive_holds_also_after_a_rerun(spark, small_tables, output):
     photo_jobs.album_download(spark, small_tables, output.folder)
     archived = rows_of(output.read("album_files").where("file_name != ''"), *photos.FILE, "bytes", "content")
