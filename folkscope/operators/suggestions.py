@@ -3,6 +3,8 @@
 Walking from everybody through every friend would cost the square of a hub's degree. So each person skips their biggest
 hubs. Whoever they reach through other friends is then checked against those hubs, and whoever they would have reached
 through the hubs alone can win only by a small id, so only the heads of the hubs' common friend lists are needed.
+
+Friend lists travel whole and are counted where they arrive, and only those who can still win are kept.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,7 @@ from folkscope.operators import friendships
 from folkscope.operators.network import Network
 from folkscope.operators.ranking import running_total, top_per_group
 from folkscope.operators.skew import HotKeys, grid_join, skew_join
+from folkscope.operators.tallies import BAR, NOMINATE, VOTE, ballots, gather, leaders
 from folkscope.workspace import distil, stage
 
 HUB_ABOVE = 256
@@ -34,24 +37,33 @@ def suggest_friends(
 
 
 def _suggest(network: Network, k: int, hub_above: int, skipped_hubs: int) -> DataFrame:
-    arcs, hubs = friendships.arcs(network.edges, []), network.degrees.where(F.col("degree") > hub_above)
+    arcs, hubs = friendships.arcs(network.edges, []), stage(network.degrees.where(F.col("degree") > hub_above))
     fans = stage(network.attach(arcs, "neighbor", hubs, ["id"]).withColumnRenamed("neighbor", "hub"))
     skipped = stage(top_per_group(fans, ["id"], [F.desc("degree"), "hub"], skipped_hubs))
 
-    first_steps = arcs.join(skipped.select("id", F.col("hub").alias("neighbor")), ["id", "neighbor"], "left_anti")
-    busy = HotKeys.for_grid(network.degrees.withColumnRenamed("degree", "load"))
-    walks = busy.grid_join(first_steps, arcs.toDF("neighbor", "suggested_id"), ["neighbor"], busy)
-    heads = _heads_of_common_lists(network, fans, skipped, k)
-    votes = _votes(walks, 1).union(_votes(heads, 0)).union(_votes(arcs.toDF(*_PAIR), 0, friends=True))
-    tallies = votes.groupBy(*_PAIR).agg(F.sum("votes").alias("mutual_friends"), F.max("friends").alias("friends"))
-    candidates = stage(tallies.where(~F.col("friends") & (F.col("id") != F.col("suggested_id"))).drop("friends"))
+    others = network.hubs.join(arcs, hubs, ["id"], "left_anti", spread_by=["neighbor"])
+    lists = stage(gather(others, "id", F.collect_list("neighbor").alias("friends"), whole=True))
+    hub_lists = stage(gather(fans.select("hub", "id"), "hub", F.collect_list("id").alias("friends")))
+    further = stage(fans.join(skipped, ["id", "hub"], "left_anti").select("hub", "id"))
+    hub_walks = stage(grid_join(gather(further, "hub", F.collect_list("id").alias("walkers")), hub_lists, ["hub"]))
+    heads = stage(_heads_of_common_lists(network, fans, skipped, k).select(*_PAIR, F.size("hubs").alias("skipped")))
+
+    friends, oneself = F.col("friends"), _owners(F.array("id"))
+    cast = (
+        ballots(lists, _owners(friends), friends, VOTE)
+        .union(ballots(hub_walks, _owners(F.col("walkers")), friends, VOTE))
+        .union(ballots(heads, oneself, F.array("suggested_id"), NOMINATE, margin=F.col("skipped")))
+        .union(ballots(lists.union(hub_lists), oneself, F.array_append(friends, F.col("id")), BAR))
+    )
+    candidates = stage(leaders(cast, k).toDF(*_PAIR, "mutual_friends"))
 
     tried = network.attach(candidates, "id", skipped.select("id", "hub"), ["suggested_id"])
     linked = fans.select(F.col("id").alias("suggested_id"), "hub")
     through_hubs = skew_join(tried, linked, ["suggested_id", "hub"], "left_semi", spread_by=["id"])
     raised = through_hubs.groupBy(*_PAIR).agg((F.max("mutual_friends") + F.count("*")).alias("mutual_friends"))
-    contenders = _best(candidates, k).drop("place").union(_best(raised, k).drop("place"))
-    return _best(contenders.groupBy(*_PAIR).agg(F.max("mutual_friends").alias("mutual_friends")), k)
+    contenders = candidates.union(_best(raised, k).drop("place"))
+    # Nobody is there more than twice, so the first 2k rows hold the k best.
+    return _best(_best(contenders, 2 * k).groupBy(*_PAIR).agg(F.max("mutual_friends").alias("mutual_friends")), k)
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
@@ -59,8 +71,8 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
     return top.select(*_PAIR, "place", "mutual_friends")
 
 
-def _votes(pairs: DataFrame, votes: int, friends: bool = False) -> DataFrame:
-    return pairs.select(*_PAIR, F.lit(votes).alias("votes"), F.lit(friends).alias("friends"))
+def _owners(ids: Column) -> Column:
+    return F.arrays_zip(ids).cast("array<struct<id: long>>")
 
 
 def _heads_of_common_lists(network: Network, fans: DataFrame, skipped: DataFrame, k: int) -> DataFrame:

@@ -39,3 +39,11 @@ def test_the_friends_of_a_hub_are_never_paired_off(spark):
     star = network_of(spark, [(fan, hub) for fan in range(fans) for hub in (-1, -2)])
     assert shuffled_bytes(spark, lambda: rows.extend(rows_of(suggest_friends(star, 2)))) < 2_000 * fans
     assert rows[:4] == [(-2, -1, 1, fans), (-1, -2, 1, fans), (0, 1, 1, 2), (0, 2, 2, 2)] and len(rows) == 2 + 2 * fans
+
+
+def test_friends_of_friends_are_not_shuffled_pair_by_pair(spark):
+    dice, rows = random.Random(1), []
+    edges = [(dice.randrange(3_000), dice.randrange(3_000)) for _ in range(45_000)]
+    network, walks = network_of(spark, edges), 3_000 * 30**2
+    assert shuffled_bytes(spark, lambda: rows.extend(rows_of(suggest_friends(network, 2)))) < 5 * walks
+    assert rows == by_walking_everywhere(edges, 2)
