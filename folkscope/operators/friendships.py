@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from folkscope.functions.numeric import pairs_among, whole_quotient
 from folkscope.operators.ranking import top_per_group
 from folkscope.operators.skew import HotKeys, grid_join, key_loads
+from folkscope.operators.tallies import BAR, VOTE, ballots, gather, leaders
+from folkscope.workspace import distil, stage
 
 EDGE = ["user_id", "friend_id"]
 
@@ -167,8 +169,22 @@ def hubs(audiences: DataFrame, by: Sequence[str], lists: DataFrame, k: int = 10)
 
 
 def prospects(audiences: DataFrame, by: Sequence[str], lists: DataFrame, k: int = 10) -> DataFrame:
-    """``id, place, friends_inside`` of the ``k`` people outside each audience who have most friends in it."""
-    links = arcs(between_two(undirected_edges(lists)), [])
-    friends = grid_join(links, audiences, ["id"]).groupBy(*by, F.col("neighbor").alias("id"))
-    outside = friends.agg(F.count("*").alias("friends_inside")).join(audiences, [*by, "id"], "left_anti")
-    return top_per_group(outside, by, [F.desc("friends_inside"), "id"], k).select(*by, "id", "place", "friends_inside")
+    """``id, place, friends_inside`` of the ``k`` people outside each audience who have most friends in it.
+
+    ``audiences`` and ``lists`` are read several times, so they should be stored or staged.
+    """
+    outside = distil(lists.sparkSession, lambda: stage(leaders(_friends_of_members(audiences, by, lists), k)))
+    best = top_per_group(outside.toDF(*by, "id", "friends_inside"), by, [F.desc("friends_inside"), "id"], k)
+    return best.select(*by, "id", "place", "friends_inside")
+
+
+def _friends_of_members(audiences: DataFrame, by: Sequence[str], lists: DataFrame) -> DataFrame:
+    """Ballots by which members vote for their friends in all their audiences, and rule themselves out there."""
+    links = arcs(between_two(lists.select("id", F.explode("friends")).toDF(*EDGE)), [])
+    friends = stage(gather(links, "id", F.collect_set("neighbor").alias("friends")))
+    joined = stage(gather(audiences.select(*by, "id"), "id", F.collect_list(F.struct(*by)).alias("audiences")))
+    members = stage(grid_join(friends, joined, ["id"]))
+    # As in a join, nobody is found inside an audience whose key is null.
+    named = F.filter("audiences", lambda key: F.least(F.lit(True), *(key[name].isNotNull() for name in by)))
+    votes = ballots(members, F.col("audiences"), F.col("friends"), VOTE)
+    return votes.union(ballots(members, named, F.array("id"), BAR))

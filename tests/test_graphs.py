@@ -15,7 +15,7 @@ from folkscope.operators.layout import layout
 from folkscope.plans import graphs
 from folkscope.sources import graph_files, versions
 from folkscope.sources.tables import Tables
-from tests.frames import frame, rows_of, staged_tables
+from tests.frames import frame, rows_of, shuffled_bytes, staged_tables
 
 BY = ["graph"]
 LISTS = "id bigint, error string, friends array<bigint>"
@@ -113,6 +113,15 @@ def test_prospects_are_outsiders_ranked_by_their_distinct_friends_inside(spark):
     assert rows_of(friendships.prospects(audience, BY, lists, k=2)) == [("g", 7, 2, 1), ("g", 9, 1, 2)]
 
 
+def test_prospects_are_counted_without_a_row_for_each_audience_and_outsider(spark):
+    members = [(f"g{n:02}", member) for n in range(80) for member in range(20)]
+    lists = frame(spark, LISTS, [(member, None, [99, *range(100 + member, 6_100, 20)]) for member in range(20)])
+    audience, rows, pairs = frame(spark, "graph string, id bigint", members), [], 80 * 6_000
+    shuffled = shuffled_bytes(spark, lambda: rows.extend(rows_of(friendships.prospects(audience, BY, lists, 2))))
+    assert shuffled < 3 * pairs
+    assert rows == [(f"g{n:02}", *best) for n in range(80) for best in [(99, 1, 20), (100, 2, 1)]]
+
+
 def tangled_graphs() -> dict[str, list[tuple]]:
     dice = random.Random(1)
     return {
