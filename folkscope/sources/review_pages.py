@@ -1,5 +1,7 @@
 """Reviews and review counts from crawled HTML pages."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +15,15 @@ PAGE = ["film_id", "page"]
 REVIEW_KEY = [*PAGE, "pos"]
 
 PARTS_TYPE = "array<struct<title: string, text: string, good_styled: boolean, bad_styled: boolean>>"
-PARTS_ARROW_TYPE = pa.list_(
-    pa.struct({"title": pa.string(), "text": pa.string(), "good_styled": pa.bool_(), "bad_styled": pa.bool_()})
-)
 
 
-def _review_parts(pages: pa.Array) -> pa.Array:
-    return pa.array([markup.review_parts(html) for html in pages.to_pylist()], PARTS_ARROW_TYPE)
+def _parsed(parse: Callable[[str], object], data_type: str) -> Column:
+    """``parse`` of each page's ``html``.
+
+    Without Arrow, Spark hands a worker a hundred pages at a time. An Arrow batch would hold up to ten thousand, and
+    save no time beside the parsing.
+    """
+    return F.udf(parse, data_type, useArrow=False)("html")
 
 
 def _counter_texts(pages: pa.Array) -> pa.Array:
@@ -41,7 +45,7 @@ def extract_reviews(review_pages: DataFrame) -> DataFrame:
     A review that lacks an element keeps its row, with nulls, and ``missing`` names what it lacks.
     """
     ship_package(review_pages.sparkSession)
-    parts = F.arrow_udf(_review_parts, PARTS_TYPE)("html")
+    parts = _parsed(markup.review_parts, PARTS_TYPE)
     good, bad = F.col("review.good_styled"), F.col("review.bad_styled")
     lacks = {
         "title": F.col("review.title").isNull(),

@@ -12,7 +12,7 @@ from folkscope.plans import crawl, crawled_reviews
 from folkscope.sources import markup, review_csv
 from folkscope.sources.review_pages import extract_reviews
 from tests import by_hand, odd_tables
-from tests.frames import frame, rows_of
+from tests.frames import frame, plan_of, rows_of
 
 TITLE, TEXT = '<p class="sub_title">T</p>', "<table><tr><td>B</td></tr></table>"
 
@@ -160,3 +160,10 @@ def test_file_that_pandas_saved_without_ids_is_imported_and_reported_on(spark, t
     assert rows_of(output.read("label_counts").where("by_mark > 0")) == [('Один, "два"', 1, 2, 2), ("Три", -1, 1, 1)]
     assert output.read("correlations").count() == 25
     assert rows_of(output.read("description"), "n") == [(3,)] * 5
+
+
+def test_pages_are_not_parsed_in_arrow_batches(spark):
+    pages = [{"fetch_id": n, "film_id": 1, "page": n, "html": review(TITLE, f"<table>{n}</table>")} for n in range(250)]
+    reviews = extract_reviews(frame(spark, "review_pages", pages))
+    assert "BatchEvalPython" in plan_of(reviews) and "ArrowEvalPython" not in plan_of(reviews)
+    assert rows_of(reviews, "page", "text") == [(n, str(n)) for n in range(250)]
