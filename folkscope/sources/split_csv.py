@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from folkscope.session import configured, ship_package
 from folkscope.workspace import stage
 
+# Lines reach Python in batches of about this size. Joining them into records makes several copies of a batch.
+BATCH_BYTES = 2**20
+
 _SPLIT = ["file", "split"]
 # A record, or the part of one that lies in a split: whether the record begins and ends in it says which.
 _PIECE = "file string, split long, place long, begins boolean, ends boolean, record string"
@@ -47,7 +50,8 @@ def read_split_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     sorted_out = pieces.withColumns({"part": F.when(~whole, F.col("record")), "record": F.when(whole, F.col("record"))})
     # Both passes must cut the files alike, even if the cluster grows between them.
     least_splits = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
-    with configured(spark, {"spark.sql.files.minPartitionNum": least_splits}):
+    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES}
+    with configured(spark, {"spark.sql.files.minPartitionNum": least_splits, **small_batches}):
         parsed = stage(_parse(sorted_out, fields))
     crossing = stage(_parse(_stitched(parsed.where(~whole)), fields))
     return parsed.select("row").union(crossing).where(F.col("row").isNotNull()).select("row.*")

@@ -9,7 +9,7 @@ import pytest
 
 from folkscope.operators.verdicts import NUMERIC_COLUMNS
 from folkscope.plans import crawl, crawled_reviews
-from folkscope.sources import markup, review_csv
+from folkscope.sources import markup, review_csv, split_csv
 from folkscope.sources.review_pages import extract_reviews
 from tests import by_hand, odd_tables
 from tests.frames import frame, plan_of, rows_of
@@ -167,3 +167,24 @@ def test_pages_are_not_parsed_in_arrow_batches(spark):
     reviews = extract_reviews(frame(spark, "review_pages", pages))
     assert "BatchEvalPython" in plan_of(reviews) and "ArrowEvalPython" not in plan_of(reviews)
     assert rows_of(reviews, "page", "text") == [(n, str(n)) for n in range(250)]
+
+
+@pytest.fixture
+def long_reviews(spark, monkeypatch):
+    """Six megabytes of scored reviews. Reading them fails if Python gets more than two at once."""
+    join_lines = split_csv._join_lines
+
+    def checked(batch):
+        if batch.nbytes > 2 * 2**20:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(split_csv, "_join_lines", lambda batches: join_lines(map(checked, batches)))
+    rows = [(1, 1, pos, "F", "T", "word " * 4_000, 1, 0.5, 0.25, 0.25, 1) for pos in range(300)]
+    return frame(spark, review_csv.SCORED_REVIEWS, rows).coalesce(1)
+
+
+def test_long_reviews_are_imported_in_small_batches(spark, long_reviews, output):
+    review_csv.write_reviews(long_reviews.drop("film_id", "page", "pos"), output.path("old"))
+    imported = crawled_reviews.import_review_file(spark, output.path("old"), output.folder)
+    assert rows_of(imported, "text") == rows_of(long_reviews, "text")
