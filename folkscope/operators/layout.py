@@ -1,24 +1,30 @@
 """Drawing coordinates for friendship graphs that are too large for a browser to lay out.
 
-All connected components, of whatever size, are drawn together by the same joins and aggregates. A component is
-contracted again and again until a few vertices are left, and each level starts from the drawing of the one above it,
-so the overall shape is settled before the details (Walshaw, 2003). On every level vertices are pulled towards their
-neighbours and the component is stretched back to full size (Koren, 2005). Last, the vertices of crowded grid cells are
-pushed apart, and each component is put on a square tile of its own.
+A connected component is contracted again and again until a few vertices are left, and each level starts from the
+drawing of the one above it, so the overall shape is settled before the details (Walshaw, 2003). On every level vertices
+are pulled towards their neighbours and the component is stretched back to full size (Koren, 2005). Last, the vertices
+of crowded grid cells are pushed apart, and each component is put on a square tile of its own.
+
+Large components are drawn by joins and aggregates. Once one fits a task, at the start or after some contractions, it
+takes all further levels there, which saves their shuffles. Both ways do the same arithmetic and give the same points.
 """
 
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folkscope.functions.hashing import xxhash64
 from folkscope.operators import friendships
 from folkscope.operators.components import components
-from folkscope.operators.multilevel import choose_parents, contract
+from folkscope.operators.friendships import EDGE
+from folkscope.operators.multilevel import MAX_TASK_EDGES, choose_parents, contract
 from folkscope.operators.ranking import running_total
 from folkscope.operators.skew import HotKeys, key_loads, skew_join, with_group_size
-from folkscope.session import concurrently
+from folkscope.session import concurrently, ship_package
 from folkscope.workspace import distil, stage
 
 # A component of at most this many vertices is not contracted further.
@@ -31,55 +37,114 @@ PULLS = (0.52, 0.68, 1.21, 2.74)
 CROWDING = 2.0
 # The part of a tile's width that its drawing may use.
 TILE_FILL = 0.9
+# A component with at most this many vertices and edges together fits a task.
+MAX_TASK_ROWS = 1_000_000
 
 # The area over which points with a variance of 1 on each axis lie evenly.
 _AREA = 12.0
 _FIXED_POINT = 2**28
+# While it is drawn, a component goes by the number of its tile, which is shorter than the keys of its graph.
+_TILE = ["tile"]
+_VERTEX = ["tile", "id"]
+_IDENTITY = ["tile", "component_size", "id"]
 
 
-def layout(edge_rows: DataFrame, by: Sequence[str], rounds: int = ROUNDS) -> DataFrame:
+def layout(
+    edge_rows: DataFrame, by: Sequence[str], rounds: int = ROUNDS, max_task_rows: int = MAX_TASK_ROWS
+) -> DataFrame:
     """Stage ``id, component, x, y`` of every vertex of stored or staged ``edge_rows``.
 
     Friends lie close together, components never overlap, and the largest one lies next to the origin.
-    More ``rounds`` spread crowded parts more evenly.
+    More ``rounds`` spread crowded parts more evenly. ``max_task_rows`` decides only the cost.
     """
-    return distil(edge_rows.sparkSession, lambda: stage(_draw(edge_rows, by, rounds)))
-
-
-def _draw(edge_rows: DataFrame, by: Sequence[str], rounds: int) -> DataFrame:
-    vertices = stage(components(edge_rows, by))
-    drawing = _Drawing(vertices, edge_rows, by)
-    points = drawing.sketch()
+    return distil(edge_rows.sparkSession, lambda: stage(_draw(edge_rows, by, rounds, max_task_rows)))
+
+
+def _draw(edge_rows: DataFrame, by: Sequence[str], rounds: int, max_task_rows: int) -> DataFrame:
+    members, graph = stage(components(edge_rows, by)), [*by, "component"]
+    tiles = stage(_tiles(members, by).withColumn("tile", F.monotonically_increasing_id()))
+    vertices = stage(skew_join(members, tiles.select(*graph, "tile"), graph, spread_by=["id"]))
+    users = vertices.select(*by, F.col("id").alias("user_id"), "tile")
+    edges = skew_join(friendships.between_two(edge_rows), users, [*by, "user_id"], spread_by=EDGE)
+    points = _place(vertices.select(*_IDENTITY), stage(edges.select("tile", *EDGE)), 0, rounds, max_task_rows)
+    return _fit(points, tiles).select(*by, "id", "component", "x", "y")
+
+
+def _place(vertices: DataFrame, edges: DataFrame, level: int, rounds: int, max_task_rows: int) -> DataFrame:
+    """Stage the points of one level: its vertices with ``x`` and ``y``."""
+    rows = friendships.with_vertices(edges, vertices, _TILE)
+    fits = F.col("load") <= max_task_rows
+    # There are fewer large components than tasks, which the driver lists anyway.
+    sizes = key_loads(rows, _TILE).agg(F.collect_list(F.when(~fits, F.col("tile"))), F.sum(F.when(fits, F.col("load"))))
+    large_tiles, small_rows = sizes.first()
+    large = F.col("tile").isin(large_tiles)
+    points = _place_in_tasks(rows.where(~large), small_rows or 0, level, rounds)
+    if large_tiles:
+        drawing = _Drawing(vertices.where(large), edges.where(large), max_task_rows)
+        points = points.union(_settle(drawing, level, rounds).select(points.columns))
+    return stage(points)
+
+
+def _settle(drawing: "_Drawing | _TaskDrawing", level: int, rounds: int = 0) -> DataFrame | np.ndarray:
+    """A contracted level is relaxed once, and the full graph is relaxed and pushed apart in every round."""
+    points = drawing.sketch(level)
+    if level:
+        return drawing.relax(points)
     for done in range(1, rounds + 1):
         points = drawing.push(drawing.relax(points), done / rounds)
-    return drawing.fit(stage(points), _tiles(vertices, by))
+    return points
+
+
+def _place_in_tasks(edge_rows: DataFrame, row_count: int, level: int, rounds: int) -> DataFrame:
+    ship_package(edge_rows.sparkSession)
+    batches = max(math.ceil(row_count / MAX_TASK_EDGES), edge_rows.sparkSession.sparkContext.defaultParallelism)
+
+    def draw(batch: pa.Table) -> pa.Table:
+        vertices = batch.filter(batch["friend_id"].is_null()).drop_columns("friend_id")
+        numbered = vertices.append_column("number", pa.array(np.arange(len(vertices))))
+        edges = batch.drop_null()
+        for end in EDGE:
+            numbers = numbered.select(["tile", "user_id", "number"]).rename_columns(["tile", end, f"{end}_number"])
+            edges = edges.join(numbers, ["tile", end], use_threads=False)
+        ends = np.array([edges[f"{end}_number"].to_numpy() for end in EDGE])
+        tiles, ids = vertices["tile"].to_numpy(), vertices["user_id"].to_numpy()
+        return pa.table([tiles, ids, *_settle(_TaskDrawing(tiles, ids, ends), level, rounds)], [*_VERTEX, "x", "y"])
+
+    dealt = edge_rows.withColumn("batch", F.pmod(F.xxhash64("tile"), F.lit(batches)).cast("int"))
+    tasks = dealt.repartitionById(batches, "batch").groupBy("batch")
+    return tasks.applyInArrow(draw, "tile long, id long, x double, y double")
+
+
+def _fit(points: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Scale each component into its tile."""
+    middles = (((F.min(axis) + F.max(axis)) / 2).alias(f"mid_{axis}") for axis in "xy")
+    extent = F.greatest(*(F.max(axis) - F.min(axis) for axis in "xy"), F.lit(1e-9)).alias("extent")
+    boxes = stage(points.groupBy("tile").agg(extent, *middles, F.count("*").alias("load")).join(tiles, "tile"))
+    scale = F.col("side") * TILE_FILL / F.col("extent")
+    placed = {a: F.col(f"tile_{a}") + scale * (F.col(a) - F.col(f"mid_{a}")) for a in "xy"}
+    return skew_join(points, boxes, _TILE, spread_by=["id"], loads=boxes).withColumns(placed)
 
 
 class _Drawing:
-    """The steps of :func:`layout`. Points are vertices with their ``component``, its size, and ``x`` and ``y``."""
-
-    def __init__(self, vertices: DataFrame, edge_rows: DataFrame, by: Sequence[str]):
-        self._by, self._graph = list(by), [*by, "component"]
-        self._identity = [*self._graph, "component_size", "id"]
-        self._vertices, self._edges = vertices, friendships.between_two(edge_rows)
-        arcs = friendships.arcs(self._edges, by)
-        self._arcs = stage(arcs.union(vertices.select(*by, "id", "id")))
-        self._hubs = HotKeys(key_loads(self._arcs, [*by, "id"]))
-        self._giants = HotKeys(key_loads(vertices, self._graph))
-
-    def sketch(self, level: int = 0) -> DataFrame:
+    """The steps of :func:`layout`. Points are vertices with their component's ``tile`` and size, ``x`` and ``y``."""
+
+    def __init__(self, vertices: DataFrame, edges: DataFrame, max_task_rows: int):
+        self._vertices, self._edges, self._max_task_rows = vertices, edges, max_task_rows
+        self._arcs = stage(friendships.arcs(edges, _TILE).union(vertices.select("tile", "id", "id")))
+        self._hubs = HotKeys(key_loads(self._arcs, _VERTEX))
+
+    def sketch(self, level: int) -> DataFrame:
         """Where the vertices start: beside the one that they were contracted into, or else at random."""
-        by, vertex = self._by, [*self._by, "id"]
         jitter = {axis: _spacing() * _noise(f"{axis}{level}") / 4 for axis in "xy"}
         large = self._vertices.where(F.col("component_size") > COARSEST)
         if large.isEmpty():
             return self._vertices.withColumns(jitter)
-        parents = stage(choose_parents(self._edges, by, level).join(large.drop("component_size"), vertex))
+        parents = stage(choose_parents(self._edges, _TILE, level).join(large.drop("component_size"), _VERTEX))
         drawn = distil(parents.sparkSession, lambda: self._draw_contracted(parents, level + 1))
-        drawn = drawn.select(*by, F.col("id").alias("parent"), "x", "y")
-        inherited = skew_join(parents.select(*vertex, "parent"), drawn, [*by, "parent"], spread_by=["id"])
+        drawn = drawn.withColumnRenamed("id", "parent")
+        inherited = skew_join(parents.select(*_VERTEX, "parent"), drawn, ["tile", "parent"], spread_by=["id"])
         beside = ((F.zeroifnull(axis) + jitter[axis]).alias(axis) for axis in "xy")
-        return self._vertices.join(inherited, vertex, "left").select(*self._identity, *beside)
+        return self._vertices.join(inherited, _VERTEX, "left").select(*_IDENTITY, *beside)
 
     def relax(self, points: DataFrame) -> DataFrame:
         """A few pulls and a stretch, staged."""
@@ -89,14 +154,14 @@ class _Drawing:
 
     def pull(self, points: DataFrame, strength: float) -> DataFrame:
         """Attraction along edges. Each vertex also has an arc to itself, which brings it its own position."""
-        sent = self._hubs.join(self._arcs, points, [*self._by, "id"], spread_by=["neighbor"])
+        sent = self._hubs.join(self._arcs, points, _VERTEX, spread_by=["neighbor"])
         own = F.col("id") == F.col("neighbor")
 
         def moved(axis: str) -> Column:
             here = F.max(F.when(own, F.col(axis)))
             return (here + strength * F.coalesce(_mean(F.when(~own, F.col(axis))) - here, F.lit(0))).alias(axis)
 
-        received = sent.groupBy(*self._graph, "component_size", "neighbor").agg(moved("x"), moved("y"))
+        received = sent.groupBy("tile", "component_size", "neighbor").agg(moved("x"), moved("y"))
         return received.withColumnRenamed("neighbor", "id")
 
     def stretch(self, points: DataFrame) -> DataFrame:
@@ -111,7 +176,7 @@ class _Drawing:
         along = x - F.col("mid_x")
         offsets = {"x": along, "y": y - F.col("mid_y") - F.col("slope") * along}
         scaled = {axis: offsets[axis] / F.sqrt(F.greatest(f"var_{axis}", F.lit(1e-7))) for axis in "xy"}
-        return measured.select(*self._identity, *((scaled[a] + _spacing() * _noise(a) / 50).alias(a) for a in "xy"))
+        return measured.select(*_IDENTITY, *((scaled[a] + _spacing() * _noise(a) / 50).alias(a) for a in "xy"))
 
     def push(self, points: DataFrame, progress: float) -> DataFrame:
         """Repulsion: the vertices of a crowded cell move away from their middle until they have their share of room.
@@ -127,35 +192,89 @@ class _Drawing:
         needed = F.sqrt(due / F.greatest("spread", F.lit(1e-7)))
         factor = F.when(needed > CROWDING, needed).otherwise(1)
         pushed = ((F.col(f"mid_{a}") + factor * (F.col(a) - F.col(f"mid_{a}"))).alias(a) for a in "xy")
-        return self._with_totals(cells, ["cell_x", "cell_y"], **totals).select(*self._identity, *pushed)
-
-    def fit(self, points: DataFrame, tiles: DataFrame) -> DataFrame:
-        """Scale each component into its tile."""
-        middles = {f"mid_{axis}": (F.min(axis) + F.max(axis)) / 2 for axis in "xy"}
-        extent = F.greatest(*(F.max(axis) - F.min(axis) for axis in "xy"), F.lit(1e-9))
-        boxed = self._with_totals(points, [], extent=extent, **middles)
-        scale = F.col("side") * TILE_FILL / F.col("extent")
-        placed = ((F.col(f"tile_{a}") + scale * (F.col(a) - F.col(f"mid_{a}"))).alias(a) for a in "xy")
-        tiled = self._giants.join(boxed, tiles, self._graph, spread_by=["id"])
-        return tiled.select(*self._by, "id", "component", *placed)
+        return self._with_totals(cells, ["cell_x", "cell_y"], **totals).select(*_IDENTITY, *pushed)
 
     def _draw_contracted(self, parents: DataFrame, level: int) -> DataFrame:
         """Stage the points of the graph in which every vertex is merged into its parent."""
-        merged = parents.select(*self._graph, F.col("parent").alias("id")).distinct()
+        merged = parents.select("tile", F.col("parent").alias("id")).distinct()
         vertices, edges = concurrently(
             parents.sparkSession,
-            lambda: stage(with_group_size(merged, self._graph, "component_size", ["id"])),
-            lambda: stage(contract(self._edges, parents.drop("component"), self._by)),
+            lambda: stage(with_group_size(merged, _TILE, "component_size", ["id"])),
+            lambda: stage(contract(self._edges, parents, _TILE)),
         )
-        coarse = _Drawing(vertices, edges, self._by)
-        return coarse.relax(coarse.sketch(level))
+        return _place(vertices, edges, level, 0, self._max_task_rows)
 
     def _with_totals(self, points: DataFrame, within: list[str], **totals: Column) -> DataFrame:
         """Add aggregates over each component, or over its parts ``within``. Staged, they let a hot key be split."""
-        keys = [*self._graph, *within]
+        keys = ["tile", *within]
         return points.join(stage(points.groupBy(*keys).agg(*(of.alias(name) for name, of in totals.items()))), keys)
 
 
+class _TaskDrawing:
+    """The steps of :class:`_Drawing` on arrays. ``ends`` are two rows of vertex numbers, and points rows of x and y."""
+
+    def __init__(self, tiles: np.ndarray, ids: np.ndarray, ends: np.ndarray):
+        _, self._tiles, sizes = np.unique(tiles, return_inverse=True, return_counts=True)
+        self._ids, self._ends, self._sizes = ids, ends, sizes[self._tiles]
+        self._sources, self._targets = ends.ravel(), ends[::-1].ravel()
+        self._spacing = np.sqrt(_AREA / self._sizes)
+
+    def sketch(self, level: int) -> np.ndarray:
+        points, large = self._spacing * self._noise(level) / 4, self._sizes > COARSEST
+        if large.any():
+            by_lot = np.argsort(xxhash64(level.to_bytes(4, "little"), self._ids))
+            lowest = np.argsort(by_lot)
+            np.minimum.at(lowest, self._targets, lowest[self._sources])
+            merged = np.unique(by_lot[lowest[large]])
+            parents = np.searchsorted(merged, by_lot[lowest])
+            one, other = np.sort(parents[self._ends[:, large[self._ends[0]]]], axis=0)
+            ends = np.array(np.divmod(np.unique((one * len(merged) + other)[one != other]), len(merged)))
+            coarse = _TaskDrawing(self._tiles[merged], self._ids[merged], ends)
+            points[:, large] += _settle(coarse, level + 1)[:, parents[large]]
+        return points
+
+    def relax(self, points: np.ndarray) -> np.ndarray:
+        linked = np.bincount(self._targets, minlength=len(self._ids)) > 0
+        for strength in PULLS:
+            middles = np.array([_group_means(axis[self._sources], self._targets, len(axis)) for axis in points])
+            points = points + strength * np.where(linked, middles - points, 0)
+        (x, y), tiles = points, self._tiles
+        var_x, both = _covariances(x, x, tiles), _covariances(x, y, tiles)
+        slope = np.divide(both, var_x, out=np.zeros(len(x)), where=var_x != 0)
+        along = x - _means(x, tiles)
+        offsets = np.array([along, y - _means(y, tiles) - slope * along])
+        spreads = np.maximum([var_x, _covariances(y, y, tiles) - slope * both], 1e-7)
+        return offsets / np.sqrt(spreads) + self._spacing * self._noise("") / 50
+
+    def push(self, points: np.ndarray, progress: float) -> np.ndarray:
+        cells = self._tiles
+        for places in np.floor(points / (2 * self._spacing**progress) + math.e * progress).astype(np.int64):
+            cells = np.unique(cells * (np.ptp(places) + 1) + places, return_inverse=True)[1]
+        spread = sum(_covariances(axis, axis, cells) for axis in points)
+        due = (np.bincount(cells)[cells] - 1) * self._spacing**2 / (2 * math.pi)
+        needed = np.sqrt(due / np.maximum(spread, 1e-7))
+        middles = np.array([_means(axis, cells) for axis in points])
+        return middles + np.where(needed > CROWDING, needed, 1) * (points - middles)
+
+    def _noise(self, salt: int | str) -> np.ndarray:
+        return np.array([xxhash64(self._ids, f"{axis}{salt}".encode()) for axis in "xy"]) / float(2**63)
+
+
+def _group_means(values: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
+    """:func:`_mean` of each group, or 0 if it is empty."""
+    sums = np.zeros(group_count, np.int64)
+    np.add.at(sums, groups, (values * _FIXED_POINT).astype(np.int64))
+    return sums / np.maximum(np.bincount(groups, minlength=group_count), 1) / _FIXED_POINT
+
+
+def _means(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    return _group_means(values, groups, groups.max() + 1)[groups]
+
+
+def _covariances(one: np.ndarray, other: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    return _means(one * other, groups) - _means(one, groups) * _means(other, groups)
+
+
 def _mean(value: Column) -> Column:
     """A mean that is added up in whole numbers, so that the order of the rows cannot change it."""
     return F.try_divide(F.sum((value * _FIXED_POINT).cast("long")), F.count(value)) / _FIXED_POINT

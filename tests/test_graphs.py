@@ -15,7 +15,7 @@ from folkscope.operators.layout import layout
 from folkscope.plans import graphs
 from folkscope.sources import graph_files, versions
 from folkscope.sources.tables import Tables
-from tests.frames import frame, rows_of, shuffled_bytes, staged_tables
+from tests.frames import frame, job_count, rows_of, shuffled_bytes, staged_tables
 
 BY = ["graph"]
 LISTS = "id bigint, error string, friends array<bigint>"
@@ -198,3 +198,10 @@ def test_layout_untangles_a_large_grid_and_a_long_path(spark):
 def test_layout_does_not_depend_on_partitioning(spark):
     rows = edge_rows(spark, tangled_graphs())
     assert rows_of(layout(rows.repartition(5), BY)) == rows_of(layout(rows.coalesce(1), BY))
+
+
+def test_layout_in_tasks_gives_the_same_points_in_far_fewer_jobs(spark):
+    rows, in_tasks, joined = edge_rows(spark, tangled_graphs()), [], []
+    few = job_count(spark, lambda: in_tasks.extend(rows_of(layout(rows, BY))))
+    many = job_count(spark, lambda: joined.extend(rows_of(layout(rows, BY, max_task_rows=140))))
+    assert in_tasks == joined and few < many / 2
