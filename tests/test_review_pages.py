@@ -188,3 +188,10 @@ def test_long_reviews_are_imported_in_small_batches(spark, long_reviews, output)
     review_csv.write_reviews(long_reviews.drop("film_id", "page", "pos"), output.path("old"))
     imported = crawled_reviews.import_review_file(spark, output.path("old"), output.folder)
     assert rows_of(imported, "text") == rows_of(long_reviews, "text")
+
+
+def test_a_large_saved_file_is_reported_on_in_small_batches(spark, long_reviews, output, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4m")
+    review_csv.write_reviews(long_reviews, output.path("saved"))
+    counts = crawled_reviews.report_saved_reviews(spark, output.path("saved"), output.folder)
+    assert rows_of(counts, "label", "by_mark", "by_result") == [(-1, 0, 0), (0, 0, 0), (1, 300, 300)]
