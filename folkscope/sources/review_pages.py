@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +25,6 @@ def _parsed(parse: Callable[[str], object], data_type: str) -> Column:
     return F.udf(parse, data_type, useArrow=False)("html")
 
 
-def _counter_texts(pages: pa.Array) -> pa.Array:
-    return pa.array([markup.counter_text(html) for html in pages.to_pylist()], pa.string())
-
-
 def _current_pages(review_pages: DataFrame) -> DataFrame:
     return latest(review_pages.where(F.col("html").isNotNull()).select(*PAGE, "fetch_id", "html"), PAGE, "fetch_id")
 
@@ -75,7 +70,7 @@ def advertised_totals(films: DataFrame, review_pages: DataFrame) -> DataFrame:
     """
     ship_package(review_pages.sparkSession)
     counters = _current_pages(review_pages.where(F.col("page") == 1)).select(
-        *PAGE, F.arrow_udf(_counter_texts, "string")("html").alias("counter")
+        *PAGE, _parsed(markup.counter_text, "string").alias("counter")
     )
     digits = strip(F.split_part("counter", F.lit(":"), F.lit(2)))
     status = (

@@ -195,3 +195,8 @@ def test_a_large_saved_file_is_reported_on_in_small_batches(spark, long_reviews,
     review_csv.write_reviews(long_reviews, output.path("saved"))
     counts = crawled_reviews.report_saved_reviews(spark, output.path("saved"), output.folder)
     assert rows_of(counts, "label", "by_mark", "by_result") == [(-1, 0, 0), (0, 0, 0), (1, 300, 300)]
+
+
+def test_the_audit_parses_no_pages_in_arrow_batches(spark, made_up_tables):
+    plan = plan_of(crawl.review_crawl_audit(spark, made_up_tables))
+    assert plan.count("BatchEvalPython") == 2 and "ArrowEvalPython" not in plan
