@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from folkscope.functions.numeric import pairs_among
 from folkscope.functions.profiles import FEMALE, MALE, UNKNOWN_AGE, UNKNOWN_CITY
 from folkscope.operators import friendships
 from folkscope.operators.friendships import EDGE
+from folkscope.operators.neighborhoods import Messages, Neighborhoods, Rule
 from folkscope.operators.ranking import running_total
 from folkscope.operators.sizes import task_count
 from folkscope.operators.skew import SALT, HotKeys, with_group_size
@@ -57,16 +59,24 @@ class Network:
             edges = self.attach(edges, end, packed, EDGE)
         return edges
 
+    def spread(self, rule: Rule, stops: Sequence[int], to_self: bool = False) -> list[DataFrame]:
+        """Stage ``id, value`` after each number of steps in ``stops``. With ``to_self`` people also hear themselves."""
+        with closing(Neighborhoods(self.degrees, self._arcs(to_self), self.hubs)) as neighborhoods:
+            return neighborhoods.spread(rule, [max(steps, 0) for steps in stops])
+
     @contextmanager
     def routes(self, to_self: bool = False) -> Iterator["Routes"]:
         """The arcs, and with ``to_self`` one from everybody to themselves, cached for an iterative computation."""
-        arcs = friendships.arcs(self.edges, [])
-        routes = Routes(arcs.union(self.degrees.select("id", "id")) if to_self else arcs, self.hubs)
+        routes = Routes(self._arcs(to_self), self.hubs)
         try:
             yield routes
         finally:
             routes.close()
 
+    def _arcs(self, to_self: bool) -> DataFrame:
+        arcs = friendships.arcs(self.edges, [])
+        return arcs.union(self.degrees.select("id", "id")) if to_self else arcs
+
 
 class Routes:
     """Arcs partitioned and sorted once by their source, so that a step shuffles only per-vertex values.
@@ -160,18 +170,22 @@ def pagerank(network: Network, steps: int = 20, damping: float = 0.85) -> DataFr
     """
     people, alone = network.degrees.agg(F.count("*"), F.count_if(F.col("degree") == 0)).first()
     people = max(people, 1)
-    base = 1 / people
-    scores = network.degrees.where(F.col("degree") > 0).withColumn("score", F.lit(base))
-    with network.routes() as routes:
-        for step in range(1, steps + 1):
-            base = (1 - damping + damping * alone * base) / people
-            shares = routes.send(scores.select("id", (F.col("score") / F.col("degree")).alias("share")))
-            scores = shares.groupBy("id").agg(
-                F.count("*").alias("degree"), (base + damping * F.sum("share")).alias("score")
-            )
-            scores = _after_step(scores, step, steps)
-    friendless = network.degrees.where(F.col("degree") == 0).withColumn("score", F.lit(base))
-    return scores.unionByName(friendless).drop("degree")
+    bases = [1 / people]
+    for _ in range(steps):
+        bases.append((1 - damping + damping * alone * bases[-1]) / people)
+    rule = Rule(
+        np.float64,
+        first=lambda ids: np.full(len(ids), bases[0]),
+        tell=lambda scores, degrees: scores / np.maximum(degrees, 1),
+        reduce=_add_up,
+        update=lambda shares, step: bases[step] + damping * shares,
+    )
+    return network.spread(rule, [steps])[0].toDF("id", "score")
+
+
+def _add_up(receivers: np.ndarray, shares: np.ndarray, weights: np.ndarray) -> Messages:
+    reached = np.flatnonzero(np.bincount(receivers))
+    return reached, np.bincount(receivers, shares * weights)[reached], np.ones_like(reached)
 
 
 def circles(network: Network, steps: int = 10) -> DataFrame:
