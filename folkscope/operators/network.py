@@ -11,14 +11,14 @@ from folkscope.functions.numeric import pairs_among
 from folkscope.functions.profiles import FEMALE, MALE, UNKNOWN_AGE, UNKNOWN_CITY
 from folkscope.operators import friendships
 from folkscope.operators.friendships import EDGE
-from folkscope.operators.neighborhoods import Messages, Neighborhoods, Rule
+from folkscope.operators.neighborhoods import Messages, Neighborhoods, Rule, add_equal
 from folkscope.operators.ranking import running_total
 from folkscope.operators.sizes import task_count
 from folkscope.operators.skew import SALT, HotKeys, with_group_size
 from folkscope.workspace import stage
 
 EDGE_BYTES_PER_TASK = 4 * 2**20
-STEPS_PER_STAGE = 5
+CIRCLE_STEPS = 10
 # A frontier of a search that is counted to have at most this many people is broadcast.
 BROADCAST_FRONTIER = 100_000
 SIMILAR_AGE_YEARS = 2
@@ -106,10 +106,6 @@ class Routes:
         self._arcs.unpersist()
 
 
-def _after_step(state: DataFrame, step: int, steps: int) -> DataFrame:
-    return stage(state) if step == steps or step % STEPS_PER_STAGE == 0 else state
-
-
 def clustering(network: Network) -> DataFrame:
     """``id, degree, triangles, clustering``: how many of a person's friends are friends with each other.
 
@@ -188,20 +184,30 @@ def _add_up(receivers: np.ndarray, shares: np.ndarray, weights: np.ndarray) -> M
     return reached, np.bincount(receivers, shares * weights)[reached], np.ones_like(reached)
 
 
-def circles(network: Network, steps: int = 10) -> DataFrame:
+def circles(network: Network, steps: int = CIRCLE_STEPS) -> DataFrame:
     """``id, circle, circle_size`` by synchronous label propagation (Raghavan et al., 2007).
 
     At each step everybody takes the commonest label among their friends and themselves, the smallest on a tie.
     """
-    labels = network.degrees.select("id", F.col("id").alias("circle"))
-    winner = F.min_by("circle", F.struct(-F.col("count"), "circle")).alias("circle")
-    with network.routes(to_self=True) as routes:
-        for step in range(1, steps + 1):
-            votes = routes.send(labels).groupBy("id", "circle").count()
-            labels = _after_step(votes.groupBy("id").agg(winner), step, steps)
+    (labels,) = spread_labels(network, [steps])
     return with_group_size(labels, ["circle"], "circle_size", ["id"]).select("id", "circle", "circle_size")
 
 
+def spread_labels(network: Network, stops: Sequence[int]) -> list[DataFrame]:
+    """Stage the ``id, circle`` of :func:`circles` after each number of steps in ``stops``, all from one run."""
+    rule = Rule(np.int64, first=lambda ids: ids, reduce=_commonest)
+    return [labels.toDF("id", "circle") for labels in network.spread(rule, stops, to_self=True)]
+
+
+def _commonest(receivers: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Messages:
+    receivers, labels, votes = add_equal(receivers, labels, weights)
+    most = np.zeros(receivers.max(initial=0) + 1, np.int64)
+    np.maximum.at(most, receivers, votes)
+    tied = np.flatnonzero(votes == most[receivers])
+    winners = tied[np.diff(receivers[tied], prepend=-1) > 0]
+    return receivers[winners], labels[winners], votes[winners]
+
+
 def hops(network: Network, source_id: int | None = None) -> DataFrame:
     """``id, source_id, hops``: everybody's distance from one person, by default the best connected.
 

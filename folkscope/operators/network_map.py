@@ -8,10 +8,9 @@ so friends lie close together and everybody has the same room.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folkscope.operators.network import Network, circles
+from folkscope.operators.network import CIRCLE_STEPS, Network, spread_labels
 from folkscope.operators.ranking import running_total
 from folkscope.operators.skew import skew_join
-from folkscope.session import concurrently
 from folkscope.workspace import stage
 
 # Labels that have spread for this few steps mark the cliques within a circle.
@@ -30,16 +29,12 @@ class NetworkMap:
     """
 
     def __init__(self, network: Network, region_levels: int = REGION_LEVELS):
-        labels = stage(circles(network).select("id", "circle"))
+        cliques, labels = spread_labels(network, [CLIQUE_STEPS, CIRCLE_STEPS])
         ends = network.with_both_ends(labels).select("user.circle", "friend.circle", F.lit(1)).toDF(*LINK, "edges")
         self.links = stage(_links_between(ends))
-        regions, cliques = concurrently(
-            labels.sparkSession,
-            lambda: _regions(labels, self.links, region_levels),
-            lambda: circles(network, CLIQUE_STEPS).select("id", F.col("circle").alias("clique")),
-        )
+        regions = _regions(labels, self.links, region_levels)
         people = skew_join(labels, regions, ["circle"], spread_by=["id"])
-        people = stage(people.join(cliques, "id").join(network.degrees, "id"))
+        people = stage(people.join(cliques.toDF("id", "clique"), "id").join(network.degrees, "id"))
         self.people = stage(_along_curve(people, ["regions", "clique", "id"]).drop("regions", "clique"))
 
     def overview(self) -> DataFrame:

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -8,11 +8,18 @@ from tests.frames import rows_of, shuffled_bytes
 from tests.test_network import network_of
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture
 def several_blocks(monkeypatch):
     monkeypatch.setattr(neighborhoods, "LEAST_ARCS_PER_BLOCK", 1)
 
 
+@pytest.fixture
+def graph(spark, monkeypatch):
+    """About 120,000 arcs in eight blocks, on any number of cores."""
+    monkeypatch.setattr(neighborhoods, "ARCS_PER_BLOCK", 17_500)
+    return network_of(spark, random_edges(20_000, 60_000))
+
+
 def random_edges(people: int, edges: int) -> list[tuple]:
     dice = random.Random(1)
     return [tuple(dice.sample(range(people), 2)) for _ in range(edges)]
@@ -32,7 +39,7 @@ STAR = [(20, leaf) for leaf in range(8)]
 
 
 @pytest.mark.parametrize("edges", [WITH_HUBS, STAR])
-def test_scores_across_blocks_equal_plain_iteration(spark, as_if_large, edges):
+def test_scores_across_blocks_equal_plain_iteration(spark, as_if_large, several_blocks, edges):
     friends = friends_in(edges, [100])
     scores = dict.fromkeys(friends, 1 / len(friends))
     for _ in range(2):
@@ -41,7 +48,21 @@ def test_scores_across_blocks_equal_plain_iteration(spark, as_if_large, edges):
     assert dict(rows_of(network.pagerank(network_of(spark, edges, [100]), 2))) == pytest.approx(scores, rel=1e-12)
 
 
-def test_a_step_of_pagerank_shuffles_no_ids(spark):
-    graph = network_of(spark, random_edges(20_000, 60_000))
+def test_a_step_of_pagerank_shuffles_no_ids(spark, graph):
     one, three = (shuffled_bytes(spark, lambda steps=steps: network.pagerank(graph, steps)) for steps in (1, 3))
     assert (three - one) / 2 < 6 * 120_000
+
+
+def test_one_run_gives_the_labels_of_every_stop(spark, as_if_large, several_blocks):
+    friends = friends_in(WITH_HUBS, [100])
+    labels = [{person: person for person in friends}]
+    for _ in range(3):
+        votes = {p: Counter(labels[-1][f] for f in {p, *own}) for p, own in friends.items()}
+        labels.append({p: max(sorted(counts), key=counts.get) for p, counts in votes.items()})
+    found = network.spread_labels(network_of(spark, WITH_HUBS, [100]), [0, 1, 3])
+    assert [dict(rows_of(stop)) for stop in found] == [labels[0], labels[1], labels[3]]
+
+
+def test_a_step_of_label_spreading_shuffles_no_ids(spark, graph):
+    one, three = (shuffled_bytes(spark, lambda steps=steps: network.circles(graph, steps)) for steps in (1, 3))
+    assert (three - one) / 2 < 3 * 120_000
