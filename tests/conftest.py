@@ -58,6 +58,12 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr(friendships, "AUDIENCES_PER_SHARD", 3)
 
 
+@pytest.fixture
+def eight_cores(spark, monkeypatch):
+    """Has work dealt out alike on every machine, for tests that measure it."""
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return Output(spark, str(tmp_path / "output"))

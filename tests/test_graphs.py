@@ -113,7 +113,7 @@ def test_prospects_are_outsiders_ranked_by_their_distinct_friends_inside(spark):
     assert rows_of(friendships.prospects(audience, BY, lists, k=2)) == [("g", 7, 2, 1), ("g", 9, 1, 2)]
 
 
-def test_prospects_are_counted_without_a_row_for_each_audience_and_outsider(spark):
+def test_prospects_are_counted_without_a_row_for_each_audience_and_outsider(spark, eight_cores):
     members = [(f"g{n:02}", member) for n in range(80) for member in range(20)]
     lists = frame(spark, LISTS, [(member, None, [99, *range(100 + member, 6_100, 20)]) for member in range(20)])
     audience, rows, pairs = frame(spark, "graph string, id bigint", members), [], 80 * 6_000

@@ -41,7 +41,7 @@ def test_the_friends_of_a_hub_are_never_paired_off(spark):
     assert rows[:4] == [(-2, -1, 1, fans), (-1, -2, 1, fans), (0, 1, 1, 2), (0, 2, 2, 2)] and len(rows) == 2 + 2 * fans
 
 
-def test_friends_of_friends_are_not_shuffled_pair_by_pair(spark):
+def test_friends_of_friends_are_not_shuffled_pair_by_pair(spark, eight_cores):
     dice, rows = random.Random(1), []
     edges = [(dice.randrange(3_000), dice.randrange(3_000)) for _ in range(45_000)]
     network, walks = network_of(spark, edges), 3_000 * 30**2

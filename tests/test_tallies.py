@@ -19,7 +19,7 @@ def test_only_those_who_can_still_win_are_kept(spark):
     assert rows_of(leaders(votes.union(others), 1)) == [("a", 2, 1), ("a", 5, 2), ("b", 7, 1), ("d", 4, 0)]
 
 
-def test_a_giant_owner_is_counted_exactly_in_many_tasks(spark, monkeypatch):
+def test_a_giant_owner_is_counted_exactly_in_many_tasks(spark, eight_cores, monkeypatch):
     monkeypatch.setattr(tallies, "ENTRIES_PER_TASK", 200)
     dice = random.Random(1)
     lists = [("giant", dice.sample(range(-200, 200), 20)) for _ in range(100)]
