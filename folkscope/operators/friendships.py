@@ -7,11 +7,12 @@ a vertex. ``lists`` are the rows of :func:`folkscope.operators.responses.friend_
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folkscope.functions.numeric import pairs_among, whole_quotient
 from folkscope.operators.ranking import top_per_group
+from folkscope.operators.sizes import guard_expanded
 from folkscope.operators.skew import HotKeys, grid_join, key_loads
 from folkscope.operators.tallies import BAR, VOTE, ballots, gather, leaders
 from folkscope.workspace import distil, stage
@@ -25,6 +26,8 @@ TITLE_SEPARATOR = "<br>"
 # Each of a person's audiences meets all of that person's friendships, so few of them fill a task.
 AUDIENCES_PER_SHARD = 64
 
+_ALL_BITS = -1
+
 
 def larger_first(one: Column, other: Column) -> list[Column]:
     """The columns of an edge row for two ends in any order. A null ``other`` stays null."""
@@ -46,14 +49,27 @@ def busy_people(audiences: DataFrame) -> HotKeys:
     return HotKeys(key_loads(audiences, ["id"]), AUDIENCES_PER_SHARD)
 
 
-def undirected_edges(lists: DataFrame) -> DataFrame:
-    """Each friendship once, with ``mutual`` if both sides list it, and one side that does as ``lister``."""
+def popular_people(lists: DataFrame) -> HotKeys:
+    """The people who are on very many friend lists. Each of their shards copies just one row, so shards are small."""
+    return HotKeys.for_grid(key_loads(lists.select(F.explode("friends").alias("id")), ["id"]))
+
+
+def undirected_edges(lists: DataFrame, popular: HotKeys | None = None) -> DataFrame:
+    """Each friendship once, with ``mutual`` if both sides list it, and one side that does as ``lister``.
+
+    Given the :func:`popular_people`, the rows keep the salt of their ``user_id`` and are partitioned by the two,
+    so that a join on them needs no further shuffle.
+    """
     listed = lists.select("id", F.explode("friends").alias("friend"))
-    return (
-        listed.groupBy(*larger_first(F.col("id"), F.col("friend")))
-        .agg(F.min("id").alias("lister"), F.count("*").alias("sides"))
-        .select(*EDGE, ((F.col("sides") == 2) | (F.col("user_id") == F.col("friend_id"))).alias("mutual"), "lister")
-    )
+    listed, salts = listed.select("id", *larger_first(F.col("id"), F.col("friend"))), []
+    if popular is not None:
+        salts = popular.salts()
+        listed = popular.split(listed, ["user_id"], ["friend_id"]).repartition("user_id", *salts)
+    # A window shares its sort with the join that follows, where an aggregate would hold hash tables besides.
+    sides = Window.partitionBy("user_id", *salts, "friend_id").orderBy("friend_id")
+    mutual = (F.count("*").over(sides) == 2) | (F.col("user_id") == F.col("friend_id"))
+    found = {"mutual": mutual, "lister": F.min("id").over(sides), "side": F.row_number().over(sides)}
+    return listed.withColumns(found).where(F.col("side") == 1).select(*EDGE, *salts, "mutual", "lister")
 
 
 def induced_edges(
@@ -61,31 +77,52 @@ def induced_edges(
 ) -> DataFrame:
     """The friendships with both ends in an audience, with ``mutual``. ``audiences`` lists each ``id`` once.
 
-    A friendship is tried in every audience of one end and kept where the other end is found too. That
-    first end is one that lists it, since lists are bounded while being listed is not, unless the lister
-    is in a great many audiences and the friend in fewer. A caller that already knows the :func:`busy_people`
-    or the ``large`` audiences saves counting them again.
+    A friendship is tried in every audience of one end and kept where the other end is found too. Most tries fail,
+    so those that the other end's signature rules out are dropped before they are shuffled. A caller that already
+    knows the :func:`busy_people` or the ``large`` audiences saves counting them again.
     """
     busy, large = busy or busy_people(audiences), large or HotKeys(key_loads(audiences, by))
-    edges, user_first = undirected_edges(lists), F.col("lister") == F.col("user_id")
+    popular = popular_people(lists)
+    signatures = audiences.groupBy(F.col("id").alias("user_id")).agg(F.bit_or(_audience_bit(by)).alias("signature"))
+    copies = guard_expanded(popular.replicate(signatures, ["user_id"]))
+    edges = undirected_edges(lists, popular).join(copies, ["user_id", *popular.salts()])
+    tried = busy.join(audiences, _oriented(edges, busy, popular), ["id"], spread_by=by)
+    likely = tried.where(F.col("signature").bitwiseAND(_audience_bit(by)) != 0)
+    found = _look_up(likely, audiences.withColumnRenamed("id", "other"), by, popular, large)
+    return found.select(*by, *larger_first(F.col("id"), F.col("other")), "mutual")
+
+
+def _audience_bit(by: Sequence[str]) -> Column:
+    """The bit that an audience sets in its members' signatures. Audiences share bits, so only an unset one is proof."""
+    place = F.pmod(F.xxhash64(F.struct(*by)), F.lit(64)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def _oriented(edges: DataFrame, busy: HotKeys, popular: HotKeys) -> DataFrame:
+    """Each edge from the ``id`` in whose audiences it is tried, to the ``other`` end with its ``signature``.
+
+    ``edges`` bring the signature of ``user_id``, so tries start at ``friend_id``, unless that is the busier end or
+    else a popular person. Then they start at ``user_id``, and nothing is ruled out.
+    """
+    turned = F.lit(False)
+    if popular.loads is not None:
+        edges = edges.join(popular.loads.toDF("friend_id", "listers"), "friend_id", "left")
+        turned = F.col("listers").isNotNull()
     if busy.loads is not None:
         for end in EDGE:
             edges = edges.join(busy.loads.toDF(end, f"{end}_load"), end, "left").fillna(0, [f"{end}_load"])
         lead = F.col("friend_id_load") - F.col("user_id_load")
-        user_first = (lead > 0) | ((lead == 0) & user_first)
-    oriented = edges.select(
-        F.when(user_first, F.col("user_id")).otherwise(F.col("friend_id")).alias("id"),
-        F.when(user_first, F.col("friend_id")).otherwise(F.col("user_id")).alias("other"),
+        turned = (lead > 0) | ((lead == 0) & turned)
+    return edges.select(
+        F.when(turned, F.col("user_id")).otherwise(F.col("friend_id")).alias("id"),
+        F.when(turned, F.col("friend_id")).otherwise(F.col("user_id")).alias("other"),
+        F.when(turned, _ALL_BITS).otherwise(F.col("signature")).alias("signature"),
         "mutual",
     )
-    tried = busy.join(audiences, oriented, ["id"], spread_by=by)
-    found = _look_up(tried, audiences.withColumnRenamed("id", "other"), by, lists, large)
-    return found.select(*by, *larger_first(F.col("id"), F.col("other")), "mutual")
 
 
-def _look_up(tried: DataFrame, others: DataFrame, by: Sequence[str], lists: DataFrame, large: HotKeys) -> DataFrame:
+def _look_up(tried: DataFrame, others: DataFrame, by: Sequence[str], popular: HotKeys, large: HotKeys) -> DataFrame:
     """The tries whose ``other`` is in the audience. Only a much-listed member of a large one is looked up often."""
-    popular = HotKeys(key_loads(lists.select(F.explode("friends").alias("other")), ["other"]))
     if large.loads is None or popular.loads is None:
         return tried.join(others, [*by, "other"], "left_semi")
     bounds = others.join(popular.loads.toDF("other", "listers"), "other").join(large.loads, list(by))
