community_cohesion: shuffle memberships fewer times

Symptom: community_cohesion shuffled 396 MB for 0.03 GB of input.
Evidence: Memberships were grouped by person three times (10, 10 and 14 MB), and all members were shuffled again to meet their degrees (37 MB).
Fix: One staged pass gives each person's signature and number of communities, and only readable members are joined to their degrees.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1327 -> 1064 s, shuffle 6.56 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.57 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 386 -> 537 MB; at 6 GB of input CPU 6524 -> 4720 s, shuffle 42.08 -> 30.11 GB, spill 0.77 -> 0.70 GB, read 9.92 -> 10.60 GB, longest task 63 -> 26 s, peak JVM execution memory of a task 841 -> 1177 MB; with hot keys, at 1 GB of input CPU 1336 -> 1121 s, shuffle 6.56 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.57 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 386 -> 537 MB.

@@ -44,9 +44,9 @@ def fetched_for(friend_lists: DataFrame, audiences: DataFrame) -> DataFrame:
     return friend_lists.join(audiences.select(F.col("id").alias("user_id")).distinct(), "user_id", "left_semi")
 
 
-def busy_people(audiences: DataFrame) -> HotKeys:
-    """The people who are in very many audiences."""
-    return HotKeys(key_loads(audiences, ["id"]), AUDIENCES_PER_SHARD)
+def busy_people(audiences: DataFrame, weight: Column | int = 1) -> HotKeys:
+    """The people who are in very many audiences. A row stands for ``weight`` audiences of its ``id``."""
+    return HotKeys(key_loads(audiences, ["id"], weight), AUDIENCES_PER_SHARD)
 
 
 def popular_people(lists: DataFrame) -> HotKeys:
@@ -73,18 +73,24 @@ def undirected_edges(lists: DataFrame, popular: HotKeys | None = None) -> DataFr
 
 
 def induced_edges(
-    audiences: DataFrame, by: Sequence[str], lists: DataFrame, busy: HotKeys | None = None, large: HotKeys | None = None
+    audiences: DataFrame,
+    by: Sequence[str],
+    lists: DataFrame,
+    busy: HotKeys | None = None,
+    large: HotKeys | None = None,
+    signatures: DataFrame | None = None,
 ) -> DataFrame:
     """The friendships with both ends in an audience, with ``mutual``. ``audiences`` lists each ``id`` once.
 
     A friendship is tried in every audience of one end and kept where the other end is found too. Most tries fail,
     so those that the other end's signature rules out are dropped before they are shuffled. A caller that already
-    knows the :func:`busy_people` or the ``large`` audiences saves counting them again.
+    knows the :func:`busy_people`, the ``large`` audiences or the ``signatures`` saves working them out again.
     """
     busy, large = busy or busy_people(audiences), large or HotKeys(key_loads(audiences, by))
     popular = popular_people(lists)
-    signatures = audiences.groupBy(F.col("id").alias("user_id")).agg(F.bit_or(_audience_bit(by)).alias("signature"))
-    copies = guard_expanded(popular.replicate(signatures, ["user_id"]))
+    signatures = _signatures(audiences, by) if signatures is None else signatures
+    signed = signatures.select(F.col("id").alias("user_id"), "signature")
+    copies = guard_expanded(popular.replicate(signed, ["user_id"]))
     edges = undirected_edges(lists, popular).join(copies, ["user_id", *popular.salts()])
     tried = busy.join(audiences, _oriented(edges, busy, popular), ["id"], spread_by=by)
     likely = tried.where(F.col("signature").bitwiseAND(_audience_bit(by)) != 0)
@@ -92,6 +98,17 @@ def induced_edges(
     return found.select(*by, *larger_first(F.col("id"), F.col("other")), "mutual")
 
 
+def _signatures(audiences: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Everybody's ``id``, the ``signature`` of their audiences, and as ``load`` how many these are."""
+    return audiences.groupBy("id").agg(F.bit_or(_audience_bit(by)).alias("signature"), F.count("*").alias("load"))
+
+
+def _busy_and_signatures(audiences: DataFrame, by: Sequence[str]) -> tuple[HotKeys, DataFrame]:
+    """The :func:`busy_people` and everybody's signature, from one shuffle of the memberships."""
+    signatures = stage(_signatures(audiences, by))
+    return busy_people(signatures.where(F.col("load") > AUDIENCES_PER_SHARD), F.col("load")), signatures
+
+
 def _audience_bit(by: Sequence[str]) -> Column:
     """The bit that an audience sets in its members' signatures. Audiences share bits, so only an unset one is proof."""
     place = F.pmod(F.xxhash64(F.struct(*by)), F.lit(64)).cast("int")
@@ -183,14 +200,17 @@ def node_labels(neighbor_lists: DataFrame) -> DataFrame:
 
 def cohesion(audiences: DataFrame, by: Sequence[str], lists: DataFrame) -> DataFrame:
     """``members, readable, edges, isolated, density`` of each audience. Self-links are ignored."""
-    linked = degrees(between_two(induced_edges(audiences, by, lists)), by)
+    busy, signatures = _busy_and_signatures(audiences, by)
+    linked = degrees(between_two(induced_edges(audiences, by, lists, busy, signatures=signatures)), by)
+    # Only readable members can be isolated, so the others are counted where they are and never meet their degrees.
+    readable = with_readability(audiences, by, lists, busy).where("readable").select(*by, "id", "readable")
     return (
-        with_readability(audiences, by, lists)
-        .join(linked, [*by, "id"], "left")
+        readable.join(linked, [*by, "id"], "full")
+        .unionByName(audiences.select(*by, F.lit(True).alias("member")), allowMissingColumns=True)
         .fillna(0, ["degree"])
         .groupBy(*by)
         .agg(
-            F.count("*").alias("members"),
+            F.count_if("member").alias("members"),
             F.count_if("readable").alias("readable"),
             whole_quotient(F.sum("degree"), 2).alias("edges"),
             F.count_if(F.col("readable") & (F.col("degree") == 0)).alias("isolated"),

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from folkscope.operators import friendships
-from tests.frames import frame, largest_share, rows_of, shuffled_bytes
+from tests.frames import frame, largest_share, plan_of, rows_of, shuffled_bytes
 
 BY = ["graph"]
 MEMBERS = "graph string, id bigint"
@@ -65,6 +65,30 @@ def test_odd_rows_lose_and_add_no_friendship(spark, any_size):
     assert rows_of(friendships.hubs(audiences, BY, friends, 3)) == sorted(x for top in ranked.values() for x in top[:3])
 
 
+def test_cohesion_counts_odd_members_whether_readable_or_not(spark, any_size):
+    members, lists = odd_crawl()
+    members.append(("g1", 1_000))
+    lists.append((1_000, None, []))
+    linked, counts = degrees_by_hand(members, lists), defaultdict(Counter)
+    read = {person for person, error, _ in lists if error is None and person is not None}
+    for graph, person in members:
+        degree, readable = linked[graph, person], person in read
+        counts[graph].update(members=1, readable=int(readable), ends=degree, isolated=int(readable and not degree))
+    found = friendships.cohesion(frame(spark, MEMBERS, members), BY, frame(spark, LISTS, lists))
+    assert set(rows_of(found.drop("density"))) == {
+        (graph, n["members"], n["readable"], n["ends"] // 2, n["isolated"]) for graph, n in counts.items()
+    }
+
+
+def test_cohesion_counts_everybodys_audiences_once(spark, no_broadcasts, monkeypatch):
+    members, lists = odd_crawl()
+    counted, busy_people = [], friendships.busy_people
+    monkeypatch.setattr(friendships, "busy_people", lambda *given: counted.append(given[0]) or busy_people(*given))
+    found = friendships.cohesion(frame(spark, MEMBERS, members), BY, frame(spark, LISTS, lists))
+    assert [rows_of(rows, "id") for rows in counted] == [[(0,), (30,)]]
+    assert "bit_or" not in plan_of(found)
+
+
 def test_one_audience_needs_no_key_and_may_have_no_lists(spark):
     audience = frame(spark, "id bigint", [(1,), (2,)])
     assert rows_of(friendships.induced_edges(audience, [], frame(spark, LISTS, [(1, None, [2, 3])]))) == [(2, 1, False)]
