@@ -89,6 +89,11 @@ def test_cohesion_counts_everybodys_audiences_once(spark, no_broadcasts, monkeyp
     assert "bit_or" not in plan_of(found)
 
 
+def test_hubs_do_not_group_the_memberships_again_for_signatures(spark, no_broadcasts):
+    members, lists = odd_crawl()
+    assert "bit_or" not in plan_of(friendships.hubs(frame(spark, MEMBERS, members), BY, frame(spark, LISTS, lists)))
+
+
 def test_one_audience_needs_no_key_and_may_have_no_lists(spark):
     audience = frame(spark, "id bigint", [(1,), (2,)])
     assert rows_of(friendships.induced_edges(audience, [], frame(spark, LISTS, [(1, None, [2, 3])]))) == [(2, 1, False)]
