@@ -42,7 +42,8 @@ def _suggest(network: Network, k: int, hub_above: int, skipped_hubs: int) -> Dat
     skipped = stage(top_per_group(fans, ["id"], [F.desc("degree"), "hub"], skipped_hubs))
 
     others = network.hubs.join(arcs, hubs, ["id"], "left_anti", spread_by=["neighbor"])
-    lists = stage(gather(others, "id", F.collect_list("neighbor").alias("friends"), whole=True))
+    listed = network.degrees.where(F.col("degree") <= hub_above).agg(F.sum("degree")).first()[0] or 0
+    lists = stage(gather(others, "id", F.collect_list("neighbor").alias("friends"), whole=True, count=listed))
     hub_lists = stage(gather(fans.select("hub", "id"), "hub", F.collect_list("id").alias("friends")))
     further = stage(fans.join(skipped, ["id", "hub"], "left_anti").select("hub", "id"))
     hub_walks = stage(grid_join(gather(further, "hub", F.collect_list("id").alias("walkers")), hub_lists, ["hub"]))

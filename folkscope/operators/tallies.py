@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from folkscope.operators.sizes import input_bytes
 from folkscope.operators.skew import SALT, HotKeys, key_loads
 from folkscope.session import ship_package
 from folkscope.workspace import stage
@@ -25,11 +26,16 @@ BAR, NOMINATE, VOTE = range(3)
 _PASSING = 8
 # An owner is cut into shards if its lists would fill more than this share of a task.
 _SHARD_SHARE = 0.25
+# Until the lists have been weighed, this many of their stored bytes count as one entry.
+_BYTES_PER_ENTRY = 2
 
 
-def gather(rows: DataFrame, key: str, listed: Column, whole: bool = False) -> DataFrame:
-    """The aggregate ``listed`` for each ``key`` of staged ``rows``. Unless ``whole``, a long list comes in parts."""
-    tasks, part = _tasks(rows, rows.count()), [key]
+def gather(rows: DataFrame, key: str, listed: Column, whole: bool = False, count: int | None = None) -> DataFrame:
+    """The aggregate ``listed`` for each ``key`` of staged ``rows``. Unless ``whole``, a long list comes in parts.
+
+    A caller that knows the ``count`` of the rows saves a pass over them. It decides only the number of tasks.
+    """
+    tasks, part = _tasks(rows, rows.count() if count is None else count), [key]
     if not whole:
         hot = HotKeys.for_grid(key_loads(rows, [key]))
         rows, part = hot.split(rows, [key], rows.columns), [key, *hot.salts()]
@@ -45,7 +51,7 @@ def ballots(rows: DataFrame, owners: Column, people: Column, kind: int, margin:
 
 
 def leaders(cast: DataFrame, k: int) -> DataFrame:
-    """The owner's columns, ``person`` and ``votes`` from the :func:`ballots` ``cast``, which are read three times.
+    """The owner's columns, ``person`` and ``votes`` from the :func:`ballots` ``cast`` of staged rows, read twice.
 
     Everybody is there who can be among an owner's first ``k`` by votes and then by smaller id, even after gaining
     the owner's largest margin. A few others may be there too, so the caller ranks the rows.
@@ -53,13 +59,17 @@ def leaders(cast: DataFrame, k: int) -> DataFrame:
     ship_package(cast.sparkSession)
     owner = cast.schema["owners"].dataType.elementType
     by = owner.names
-    entries = cast.agg(F.sum(F.size("owners").cast("long") * F.size("people"))).first()[0] or 0
-    senders, counters = _tasks(cast, entries / _PASSING), _tasks(cast, entries)
 
-    lengths = cast.select("owners", F.size("people").alias("length")).repartition(senders)
+    weighers = _tasks(cast, input_bytes(cast) / _BYTES_PER_ENTRY)
+    lengths = cast.select("owners", F.size("people").alias("length")).repartition(weighers)
     loads = key_loads(lengths.select(F.inline("owners"), "length"), by, F.col("length"))
     shards = F.ceil(F.col("load") / (ENTRIES_PER_TASK * _SHARD_SHARE))
-    heavy = stage(loads.where(shards > 1).select(F.struct(*by).alias("owner"), shards.alias("shards")))
+    # All light owners share one row without an owner, so that this pass gives the total too.
+    named = loads.select(F.when(shards > 1, F.struct(*by)).alias("owner"), "load")
+    totals = stage(key_loads(named, ["owner"], F.col("load")))
+    heavy = totals.where(F.col("owner").isNotNull()).select("owner", shards.alias("shards"))
+    entries = totals.agg(F.sum("load")).first()[0] or 0
+    senders, counters = _tasks(cast, entries / _PASSING), _tasks(cast, entries)
 
     # A heavy owner's lists are taken apart, so that all votes for one person meet in one of its shards.
     sent = cast.repartition(senders).withColumn("owner", F.explode("owners")).join(F.broadcast(heavy), "owner", "left")

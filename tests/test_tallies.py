@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from folkscope.operators import tallies
 from folkscope.operators.tallies import BAR, NOMINATE, VOTE, ballots, leaders
-from tests.frames import frame, rows_of
+from tests.frames import frame, job_count, rows_of
 
 
 def cast(spark, lists: list[tuple], kind: int, margin: int = 0):
@@ -27,3 +27,19 @@ def test_a_giant_owner_is_counted_exactly_in_many_tasks(spark, eight_cores, monk
     found = rows_of(leaders(cast(spark, lists, VOTE), 2), "person", "votes")
     assert set(sorted(votes.items(), key=lambda pair: (-pair[1], pair[0]))[:2]) <= set(found) <= set(votes.items())
     assert len(found) == 2 * 10
+
+
+def test_ballots_are_read_twice_even_with_a_null_owner_and_repeats(spark):
+    rows = frame(spark, "name string, people array<bigint>", [("a", [1, 2]), ("a", [1, 2]), (None, [3]), ("b", [])])
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda people: reads.add(1) or people, "array<bigint>")
+    found = leaders(ballots(rows, F.array(F.struct("name")), counted("people"), VOTE), 1)
+    assert rows_of(found) == [(None, 3, 1), ("a", 1, 2)]
+    assert reads.value == 2 * 4
+
+
+def test_rows_of_a_known_count_are_gathered_without_counting_them(spark):
+    rows, gathered = frame(spark, "id bigint, friend bigint", [(1, 2), (1, 2), (None, 3)]), []
+    listed = F.collect_list("friend")
+    assert job_count(spark, lambda: gathered.append(tallies.gather(rows, "id", listed, whole=True, count=3))) == 0
+    assert rows_of(gathered[0]) == [(None, [3]), (1, [2, 2])]
